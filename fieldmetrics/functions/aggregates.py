@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fieldmetrics.functions.columns import ColumnOrName, as_column, row_sum
+from fieldmetrics.functions.numbers import finite
 
 # Sums of hundredths below this magnitude fit a 64-bit integer for any realistic group.
 _PLAIN_MAGNITUDE = 1e4
@@ -115,4 +116,6 @@ def rounded_mean(sums: ColumnOrName) -> Column:
     # their midpoint does. That leaves a division of whole quarters, which is exact.
     halves = sums["other"].cast("decimal(34,18)") * 200
     quarters = sums["hundredths"] * 4 + (F.floor(halves) + F.ceil(halves)).cast("bigint")
-    return F.rint(F.try_divide(quarters + sums["huge"] * 400, sums["values"] * 4)) / 100 + 0.0
+    mean = F.rint(F.try_divide(quarters + sums["huge"] * 400, sums["values"] * 4)) / 100
+    # Scaling overflows only near the largest doubles. Adding 0 turns a rounded -0.0 into 0.0.
+    return F.coalesce(finite(mean), F.try_divide(sums["huge"], sums["values"])) + 0.0

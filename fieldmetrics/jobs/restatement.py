@@ -9,7 +9,7 @@ from fieldmetrics import storage
 from fieldmetrics.functions.columns import all_of, first_match
 from fieldmetrics.functions.dates import Period, midnight
 from fieldmetrics.plans.sales.daily import daily_totals, with_run_rate
-from fieldmetrics.plans.sales.extract import extract_fact, sale_dates
+from fieldmetrics.plans.sales.extract import extract_sales, sale_dates
 from fieldmetrics.plans.sales.queries import HALF_YEAR
 from fieldmetrics.sources.stored_tables import SummaryTable
 from fieldmetrics.sources.tables import SalesTables
@@ -65,7 +65,7 @@ class DailyTotalsTable:
         return self._stored.read()
 
     def _totals(self, tables: SalesTables) -> DataFrame:
-        return daily_totals(extract_fact(tables, self._period)).select("sale_date", "visits", "total_sales")
+        return daily_totals(extract_sales(tables, self._period)).select("sale_date", "visits", "total_sales")
 
 
 def daily_totals_restatement(

@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a derived table that has few rows per key, letting Spark split hot keys.
 
-    Spark broadcasts the table if it measures it as small. Otherwise adaptive execution spreads a
-    hot key over many tasks, but only where both sides come straight from the join's own shuffle.
-    A table that was just grouped or joined on the same key wouldn't, so it is rebalanced first.
+    Spark broadcasts the table if it finds it small. Otherwise adaptive execution spreads a hot key
+    over many tasks, but only where both sides come straight from the join's own shuffle, and a
+    table that was just grouped on the key would skip it. Recomputing the keys hides that grouping.
     """
-    return rows.join(table.hint("rebalance"), on, how)
+    rekeyed = table.withColumns({key: F.coalesce(key, key) for key in keys})
+    return rows.join(rekeyed, list(keys), how)
 
 
 def with_group_value(

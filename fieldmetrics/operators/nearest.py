@@ -31,7 +31,7 @@ def with_nearest_site(
     few = sites.take(inline_sites + 1)
     if len(few) > inline_sites:
         nearest = _search_grids(points.select(*axes).dropna().distinct(), checkpoint(sites), axes)
-        matched = lookup(points, nearest, list(axes), "left")
+        matched = lookup(points, nearest, axes, "left")
         return matched.select(*points.columns, F.col("_best.site").alias(name))
     listed = constant([site.asDict() for site in sorted(few)], f"array<{sites.schema.simpleString()}>")
     distances = F.col("_distances")

@@ -20,14 +20,14 @@ from fieldmetrics.plans.sales.rules import FLEET, LONG_DAY, NON_RETAIL, is_long_
 _LABELLED_DATE = ("month_name", "sale_date", "weekday_name")
 
 
-def asset_daily_all(fact: DataFrame) -> DataFrame:
+def asset_daily_all(sales: DataFrame) -> DataFrame:
     """The daily activity of everything that sold, shops and other stand-ins included."""
-    return activity_report(fact, [*VEHICLE, *_LABELLED_DATE])
+    return activity_report(sales, [*VEHICLE, *_LABELLED_DATE])
 
 
-def asset_daily(fact: DataFrame, rule: Exclusion = FLEET) -> DataFrame:
+def asset_daily(sales: DataFrame, rule: Exclusion = FLEET) -> DataFrame:
     """The daily activity of each fleet vehicle."""
-    return asset_daily_all(fact.where(rule.keeps()))
+    return asset_daily_all(sales.where(rule.keeps()))
 
 
 def asset_report_with_totals(daily: DataFrame) -> DataFrame:
@@ -38,19 +38,19 @@ def asset_report_with_totals(daily: DataFrame) -> DataFrame:
 
 
 def asset_period(
-    fact: DataFrame, rule: Exclusion = NON_RETAIL, month_to_date: dt.date | None = None
+    sales: DataFrame, rule: Exclusion = NON_RETAIL, month_to_date: dt.date | None = None
 ) -> DataFrame:
-    """Each registration's daily activity, over the whole fact or one month up to a date."""
+    """Each registration's daily activity, over all the sales or one month up to a date."""
     if month_to_date:
-        fact = fact.where(Period.month_to(month_to_date).holds_date("sale_date"))
+        sales = sales.where(Period.month_to(month_to_date).holds_date("sale_date"))
     return activity_report(
-        fact.where(rule.keeps()), ["sale_date", "vehicle_reg"], extra=[measures.sold_outright()]
+        sales.where(rule.keeps()), ["sale_date", "vehicle_reg"], extra=[measures.sold_outright()]
     )
 
 
-def asset_yesterday(fact: DataFrame, run_date: dt.date, rule: Exclusion = NON_RETAIL) -> DataFrame:
+def asset_yesterday(sales: DataFrame, run_date: dt.date, rule: Exclusion = NON_RETAIL) -> DataFrame:
     """Each vehicle's activity on the day before the run."""
-    return activity_report(_yesterday(fact, run_date, rule), [*VEHICLE, "sale_date", "weekday_name"])
+    return activity_report(_yesterday(sales, run_date, rule), [*VEHICLE, "sale_date", "weekday_name"])
 
 
 def asset_terminal_yesterday(fact: DataFrame, run_date: dt.date, rule: Exclusion = FLEET) -> DataFrame:
@@ -83,7 +83,7 @@ def long_day_running_sales(report: DataFrame, minimum: str = LONG_DAY) -> DataFr
     )
 
 
-def asset_month_to_date(fact: DataFrame, rule: Exclusion = NON_RETAIL) -> DataFrame:
+def asset_month_to_date(sales: DataFrame, rule: Exclusion = NON_RETAIL) -> DataFrame:
     """Each registration's figures since the first of the month, as of each of its selling days.
 
     A customer is counted on the day of the month's first visit, which turns a distinct count over
@@ -91,7 +91,7 @@ def asset_month_to_date(fact: DataFrame, rule: Exclusion = NON_RETAIL) -> DataFr
     """
     month = ["vehicle_reg", "month_start"]
     days_and_customers = (
-        fact.where(rule.keeps())
+        sales.where(rule.keeps())
         .withColumns({"month_start": month_start("sale_date"), "day": F.col("sale_date")})
         .groupingSets([[*month, "day"], [*month, "customer_id"]], *month, "day", "customer_id")
         .agg(F.min("sale_date").alias("sale_date"), measures.total_sales(), measures.visits())

@@ -32,7 +32,7 @@ def dropped_sales(tables: SalesTables, period: Period) -> DataFrame:
     """The sales of the period, or without a time, that miss the extract, with the first reason why."""
     products = material_list(tables.materials, "product").groupBy("material_code").count()
     lines = (
-        lookup(tables.sale_details, products, "material_code", "left")
+        lookup(tables.sale_details, products, ["material_code"], "left")
         .groupBy("sale_id")
         .agg(F.count("count").alias("product_lines"))
     )
@@ -52,10 +52,9 @@ def dropped_sales(tables: SalesTables, period: Period) -> DataFrame:
             "no_route": F.isnull("route_id"),
         }
     )
+    considered = tables.sale_orders.where(F.isnull("trans_time") | period.holds_time("trans_time"))
     return (
-        tables.sale_orders.where(F.isnull("trans_time") | period.holds_time("trans_time"))
-        .join(lines, "sale_id", "left")
-        .join(trips, "trip_id", "left")
+        lookup(considered.join(lines, "sale_id", "left"), trips, ["trip_id"], "left")
         .join(outlets, "customer_id", "left")
         .select("sale_id", reason.alias("reason"), "trip_id", "customer_id", "trans_time", "trans_amount")
         .where(F.col("reason").isNotNull())
@@ -66,17 +65,17 @@ def terminal_fanout_audit(fact: DataFrame) -> DataFrame:
     """How far repeated loadings inflate each terminal's day, against crediting each sale once."""
     audit = fact.groupBy("sale_date", "terminal_id").agg(
         F.sum("loadings").alias("fact_rows"),
-        measures.loaded_sum("cylinders").alias("reported_sales"),
+        measures.loaded_sum("reported_sales", ["cylinders"]),
         F.count_if("is_credited").alias("credited_visits"),
         known_sum(F.when(F.col("is_credited"), F.col("cylinders"))).alias("credited_sales"),
     )
     return audit.withColumn("inflation", F.col("reported_sales") - F.col("credited_sales"))
 
 
-def exclusion_rule_audit(fact: DataFrame, rules: Mapping[str, Exclusion] = AUDITED_RULES) -> DataFrame:
+def exclusion_rule_audit(sales: DataFrame, rules: Mapping[str, Exclusion] = AUDITED_RULES) -> DataFrame:
     """Sales per vehicle model and combination of exclusion lists that keep them."""
     flags = [F.coalesce(rule.keeps(), F.lit(False)).alias(name) for name, rule in rules.items()]
-    return fact.groupBy("vehicle_model", *flags).agg(
+    return sales.groupBy("vehicle_model", *flags).agg(
         F.sum("loadings").alias("fact_rows"),
         distinct_count("vehicle_reg").alias("assets"),
         measures.total_sales(),

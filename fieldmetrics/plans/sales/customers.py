@@ -10,6 +10,7 @@ from fieldmetrics.functions.geo import great_circle_km, unit_vector, usable_posi
 from fieldmetrics.functions.numbers import whole_ratio
 from fieldmetrics.operators.nearest import with_nearest_site
 from fieldmetrics.plans.sales import measures
+from fieldmetrics.plans.sales.extract import credit_once
 
 CUSTOMER_TERMINAL_DAY = (
     "customer_name",
@@ -34,7 +35,7 @@ def customer_terminal_daily(fact: DataFrame) -> DataFrame:
 
 def customer_visit_frequency(sales: DataFrame, run_date: dt.date) -> DataFrame:
     """How often each customer is served, how much it takes, and how long ago it last bought."""
-    days = sales.groupBy("customer_id", "sale_date").agg(
+    days = credit_once(sales).groupBy("customer_id", "sale_date").agg(
         F.count("*").alias("visits"), F.sum("cylinders").alias("cylinders")
     )
     previous_date = F.lag("sale_date").over(Window.partitionBy("customer_id").orderBy("sale_date"))

@@ -14,16 +14,16 @@ from fieldmetrics.plans.sales.rules import SELLING, SELLING_ON_ROAD, is_long_day
 _ADDITIVE = ("visits", "total_sales", "sold_outright")
 
 
-def daily_totals(fact: DataFrame) -> DataFrame:
+def daily_totals(sales: DataFrame) -> DataFrame:
     """Cylinders, outright cylinders and visits per day, over all vehicles."""
-    return fact.groupBy("sale_date").agg(
+    return sales.groupBy("sale_date").agg(
         measures.total_sales(), measures.sold_outright(), measures.visits()
     )
 
 
-def sales_daily(fact: DataFrame) -> DataFrame:
+def sales_daily(sales: DataFrame) -> DataFrame:
     """Visits, vehicles, cylinders by size, averages and trading hours per day, over all vehicles."""
-    daily = fact.groupBy("sale_date").agg(
+    daily = sales.groupBy("sale_date").agg(
         measures.visits(),
         distinct_count("vehicle_reg").alias("assets"),
         *measures.cylinders_by_size(),
@@ -49,9 +49,9 @@ def long_day_asset_count(sales: DataFrame, rule: Exclusion = SELLING_ON_ROAD) ->
     return active_assets_daily(vehicle_hours(sales).where(is_long_day()), rule)
 
 
-def daily_run_rate(fact: DataFrame, rule: Exclusion = SELLING) -> DataFrame:
+def daily_run_rate(sales: DataFrame, rule: Exclusion = SELLING) -> DataFrame:
     """Daily totals and their run rate, beside the counts of selling vehicles and long days."""
-    return with_run_rate(daily_counts(vehicle_days(fact), rule)).select(
+    return with_run_rate(daily_counts(vehicle_days(sales), rule)).select(
         "sale_date",
         "visits",
         "total_sales",
@@ -62,9 +62,9 @@ def daily_run_rate(fact: DataFrame, rule: Exclusion = SELLING) -> DataFrame:
     )
 
 
-def daily_scorecard(fact: DataFrame, rule: Exclusion = SELLING) -> DataFrame:
+def daily_scorecard(sales: DataFrame, rule: Exclusion = SELLING) -> DataFrame:
     """The main daily report. Sales cover all vehicles, while vehicle counts follow ``rule``."""
-    return scorecard_from_counts(daily_counts(vehicle_days(fact), rule))
+    return scorecard_from_counts(daily_counts(vehicle_days(sales), rule))
 
 
 def vehicle_hours(sales: DataFrame) -> DataFrame:
@@ -72,9 +72,9 @@ def vehicle_hours(sales: DataFrame) -> DataFrame:
     return sales.groupBy(*VEHICLE, "sale_date").agg(*measures.market_hours())
 
 
-def vehicle_days(fact: DataFrame) -> DataFrame:
-    """Totals and market hours per vehicle and day: all that the scorecard needs from the fact."""
-    return fact.groupBy(*VEHICLE, "sale_date").agg(
+def vehicle_days(sales: DataFrame) -> DataFrame:
+    """Totals and market hours per vehicle and day: all that the scorecard needs from the sales."""
+    return sales.groupBy(*VEHICLE, "sale_date").agg(
         measures.visits(), measures.total_sales(), measures.sold_outright(), *measures.market_hours()
     )
 

@@ -6,21 +6,22 @@ It comes at three grains:
 * ``fact`` (:func:`extract_fact`) has one row per sale and terminal that its trip loaded from.
 * The flat table (:func:`flatten`) has one row per sale and loading.
 
-The business counts a sale's cylinders once per loading, as the flat table shows them. Reports get
-the same figures from ``fact``, which weights each row by its ``loadings`` instead of repeating it
-and flags one row per sale. Visits are then plain counts, where the flat table would need a distinct
-count over every sale id.
+The business counts a sale's cylinders once per loading, as the flat table shows them. The other
+two give the same figures without repeating rows: each row is weighted by its ``loadings``, and
+``is_credited`` marks exactly one row of every sale. Visits are then plain counts, where the flat
+table would need a distinct count over all sale ids. A report that takes ``sales`` also accepts a
+``fact``, so one extract can feed them all.
 
 No join is hinted: Spark broadcasts a side only if it finds it small, and splits hot keys otherwise.
+It also drops the joins to exchanges and loadings from any report that doesn't use them.
 """
 
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldmetrics.functions.aggregates import known_sum
 from fieldmetrics.functions.columns import row_sum
 from fieldmetrics.functions.dates import Period, month_name, time_of_day, weekday_name
 from fieldmetrics.functions.text import full_name
@@ -77,26 +78,31 @@ def extract_sales(tables: SalesTables, period: Period, ignore_case: bool = False
     """The period's sales with their quantities, customer, route, vehicle and its crew.
 
     A sale counts only if it has a line of a listed product, a staffed trip on a known vehicle, and
-    a customer on a route. ``ignore_case`` also accepts size codes in another case or padded.
+    a customer on a route. ``loadings`` is how often the trip loaded from a known terminal, and 1 if
+    it never did. ``ignore_case`` also accepts size codes in another case or padded.
     """
-    return lookup(_customer_sales(tables, period, ignore_case), _vehicle_trips(tables), "trip_id")
+    loadings = _loadings(tables).groupBy("trip_id").agg(F.expr("count(*) AS loadings"))
+    return _extract(tables, period, ignore_case, loadings).withColumn("is_credited", F.lit(True))
 
 
 def extract_fact(tables: SalesTables, period: Period, ignore_case: bool = False) -> DataFrame:
-    """The sales of :func:`extract_sales`, once for each terminal that their trip loaded from.
+    """The sales of :func:`extract_sales`, with their ``loadings`` split by terminal.
 
-    ``loadings`` is how often the trip loaded there; a trip without a loading has one row with a
-    null terminal and a weight of 1. ``is_credited`` marks the sale's lowest terminal id, and
-    ``is_first_of_name`` its lowest among terminals that share a name.
+    A sale without a loading has one row with a null terminal. ``is_credited`` marks a sale's lowest
+    terminal id, and ``is_first_of_name`` its lowest among terminals that share a name.
     """
-    trips = _vehicle_trips(tables).join(_trip_terminals(tables), "trip_id", "left")
-    trips = trips.fillna({"loadings": 1, "is_credited": True, "is_first_of_name": True})
-    return lookup(_customer_sales(tables, period, ignore_case), trips, "trip_id")
+    loadings = (
+        _loadings(tables)
+        .groupBy("trip_id", "terminal_id", "terminal_name", "con_lat", "con_lon")
+        .agg(F.expr("count(*) AS loadings"))
+    )
+    flags = _terminal_flags("trip_id")
+    return _extract(tables, period, ignore_case, loadings.withColumns(flags)).fillna(True, list(flags))
 
 
-def credit_once(fact: DataFrame) -> DataFrame:
-    """A fact in which every sale counts once, for its lowest terminal, however often it loaded."""
-    return fact.where("is_credited").withColumn("loadings", F.lit(1).cast("bigint"))
+def credit_once(sales: DataFrame) -> DataFrame:
+    """One row per sale, counting once and for its lowest terminal, however often its trip loaded."""
+    return sales.where("is_credited").withColumn("loadings", F.lit(1).cast("bigint"))
 
 
 def flatten(fact: DataFrame) -> DataFrame:
@@ -135,7 +141,7 @@ def sale_dates(orders: DataFrame, period: Period) -> set[dt.date]:
 
 def staffed_trips(trip_plans: DataFrame) -> DataFrame:
     """The trips that are driven by someone in the staff register, with that person's details."""
-    return trip_plans.where(F.col("driver_id").isNotNull()).select(
+    return trip_plans.where("driver_id IS NOT NULL").select(
         "trip_id",
         "vehicle_id",
         full_name("first_name", "middle_name", "last_name").alias("driver_name"),
@@ -154,71 +160,66 @@ def pivot_quantities(
 ) -> DataFrame:
     """One row per sale with a line of a listed material, and a quantity column per size code.
 
-    A line counts once for every time its material is listed. The list is reduced to those counts
-    first, so that a material listed many times doesn't multiply the lines.
+    A line counts once for every time that its material is listed.
     """
-    size = F.collate("size_code", "UTF8_LCASE_RTRIM") if ignore_case else F.col("size_code")
-    listings = listed.groupBy("material_code").agg(
-        *[F.count_if(size == code).alias(name) for name, code in codes.items()]
+    size = "size_code COLLATE UTF8_LCASE_RTRIM" if ignore_case else "size_code"
+    quantities = [
+        F.expr(f"coalesce(sum(quantity) FILTER (WHERE {size} = '{code}'), 0) AS {name}")
+        for name, code in codes.items()
+    ]
+    return lines.join(listed, "material_code").groupBy("sale_id").agg(*quantities)
+
+
+def _extract(tables: SalesTables, period: Period, ignore_case: bool, loadings: DataFrame) -> DataFrame:
+    """All that depends on the trip is put together first, so the sales meet it in a single join."""
+    customers = tables.outlets.where("route_id IS NOT NULL").withColumnsRenamed(
+        {"latitude": "cust_lat", "longitude": "cust_lon"}
     )
-    quantity = F.col("quantity")
-    return (
-        lookup(lines, listings, "material_code")
-        .groupBy("sale_id")
-        .agg(*[known_sum(quantity * F.col(name)).alias(name) for name in codes])
+    trips = (
+        staffed_trips(tables.trip_plans)
+        .join(tables.vehicles, "vehicle_id")
+        .join(loadings, "trip_id", "left")
+        .withColumns({"vehicle_model": F.trim("vehicle_model"), "loadings": F.expr("coalesce(loadings, 1)")})
     )
+    sales = _orders_with_quantities(tables, period, ignore_case).join(customers, "customer_id")
+    return lookup(sales, trips, ["trip_id"])
 
 
-def _customer_sales(tables: SalesTables, period: Period, ignore_case: bool) -> DataFrame:
+def _orders_with_quantities(tables: SalesTables, period: Period, ignore_case: bool) -> DataFrame:
     sold_codes = {f"sold_{size}": code for size, code in CYLINDER_CODES.items()}
-    refill_codes = dict(zip(REFILLS, CYLINDER_CODES.values()))
+    taken_codes = {f"taken_{size}": code for size, code in CYLINDER_CODES.items()}
     products, pool = (material_list(tables.materials, name) for name in ("product", "pool"))
     sold = pivot_quantities(tables.sale_details, products, sold_codes | ACCESSORY_CODES, ignore_case)
-    exchanged = pivot_quantities(tables.refill_exchanges, pool, refill_codes, ignore_case)
-
-    # Exchanges cancel out of ``cylinders``, so a report that needs no more never reads them.
-    derived = {**_sale_moment(), "cylinders": row_sum(sold_codes)}
-    for sold_name, refill, outright in zip(sold_codes, REFILLS, OUTRIGHTS):
-        derived[refill] = F.zeroifnull(refill)
-        derived[outright] = F.col(sold_name) - derived[refill]
-
-    sales = (
+    taken_back = pivot_quantities(tables.refill_exchanges, pool, taken_codes, ignore_case)
+    return (
         tables.sale_orders.where(period.holds_time("trans_time"))
         .join(sold, "sale_id")
-        .join(exchanged, "sale_id", "left")
-        .withColumns(derived)
-        .drop(*sold_codes)
-    )
-    customers = tables.outlets.where(F.col("route_id").isNotNull()).withColumnsRenamed(
-        {"latitude": "cust_lat", "longitude": "cust_lon"}
+        .join(taken_back, "sale_id", "left")
+        .selectExpr(
+            f"* EXCEPT ({', '.join(sold_codes | taken_codes)})",
+            *[f"coalesce(taken_{size}, 0) AS refill_{size}" for size in CYLINDER_CODES],
+            *[f"sold_{size} - coalesce(taken_{size}, 0) AS outright_{size}" for size in CYLINDER_CODES],
+            f"{' + '.join(sold_codes)} AS cylinders",
+        )
+        .withColumns(_sale_moment())
     )
-    return sales.join(customers, "customer_id")
-
 
-def _vehicle_trips(tables: SalesTables) -> DataFrame:
-    vehicles = tables.vehicles.withColumn("vehicle_model", F.trim("vehicle_model"))
-    return staffed_trips(tables.trip_plans).join(vehicles, "vehicle_id")
 
-
-def _trip_terminals(tables: SalesTables) -> DataFrame:
-    loadings = (
-        tables.stock_movements.where(F.col("movement_type") == LOADING)
-        .groupBy("trip_id", F.col("from_terminal_id").alias("terminal_id"))
-        .agg(F.count("*").alias("loadings"))
-    )
+def _loadings(tables: SalesTables) -> DataFrame:
     terminals = tables.terminals.withColumnsRenamed({"latitude": "con_lat", "longitude": "con_lon"})
-    return loadings.join(terminals, "terminal_id").withColumns(_terminal_flags("trip_id"))
+    movements = tables.stock_movements.where(F.col("movement_type") == LOADING)
+    return movements.join(terminals, F.expr("from_terminal_id = terminal_id"))
 
 
 def _terminal_flags(owner: str) -> dict[str, Column]:
     """Flags over a table with one row per owner and terminal, so each window is tiny."""
 
-    def is_lowest_in(*keys: str) -> Column:
-        return F.row_number().over(Window.partitionBy(*keys).orderBy("terminal_id")) == 1
+    def is_lowest_in(keys: str) -> Column:
+        return F.expr(f"row_number() OVER (PARTITION BY {keys} ORDER BY terminal_id) = 1")
 
     return {
         "is_credited": is_lowest_in(owner),
-        "is_first_of_name": is_lowest_in(owner, "terminal_name"),
+        "is_first_of_name": is_lowest_in(f"{owner}, terminal_name"),
     }
 
 

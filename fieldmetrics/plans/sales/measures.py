@@ -1,4 +1,4 @@
-"""Aggregates over the fact, and the activity report that several reports are presets of."""
+"""Aggregates over the extract, and the activity report that several reports are presets of."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldmetrics.functions.aggregates import distinct_count, known_sum
-from fieldmetrics.functions.columns import row_sum
 from fieldmetrics.functions.dates import month_name, weekday_name
 from fieldmetrics.plans.sales.extract import OUTRIGHTS, REFILLS
 
@@ -14,33 +13,29 @@ from fieldmetrics.plans.sales.extract import OUTRIGHTS, REFILLS
 VEHICLE = ("vehicle_reg", "vehicle_model", "load_capacity")
 
 
-def loaded_sum(*quantities: str) -> Column:
+def loaded_sum(name: str, quantities: Sequence[str]) -> Column:
     """The sum of quantities, each sale counting once per loading of its trip."""
-    return F.sum(row_sum(quantities) * F.col("loadings"))
+    return F.expr(f"sum(({' + '.join(quantities)}) * loadings) AS {name}")
 
 
 def total_sales() -> Column:
     """Cylinders of all sizes, refill and outright."""
-    return loaded_sum("cylinders").alias("total_sales")
+    return loaded_sum("total_sales", ["cylinders"])
 
 
 def sold_outright() -> Column:
     """Cylinders sold without an empty one in exchange."""
-    return loaded_sum(*OUTRIGHTS).alias("sold_outright")
+    return loaded_sum("sold_outright", OUTRIGHTS)
 
 
 def refills_and_outright() -> list[Column]:
     """Refill cylinders, outright cylinders and their total."""
-    return [
-        loaded_sum(*REFILLS).alias("refills"),
-        loaded_sum(*OUTRIGHTS).alias("outright"),
-        total_sales(),
-    ]
+    return [loaded_sum("refills", REFILLS), loaded_sum("outright", OUTRIGHTS), total_sales()]
 
 
 def cylinders_by_size() -> list[Column]:
     """The six cylinder quantities and their total."""
-    return [*[loaded_sum(sku).alias(sku) for sku in REFILLS + OUTRIGHTS], total_sales()]
+    return [*[loaded_sum(sku, [sku]) for sku in REFILLS + OUTRIGHTS], total_sales()]
 
 
 def visits(keys: Sequence[str] = ()) -> Column:
@@ -61,7 +56,7 @@ def revenue(amount: str = "trans_amount") -> Column:
     return known_sum(amount).cast("decimal(28,2)").alias("revenue")
 
 
-def activity_report(fact: DataFrame, keys: Sequence[str], extra: Sequence[Column] = ()) -> DataFrame:
+def activity_report(sales: DataFrame, keys: Sequence[str], extra: Sequence[Column] = ()) -> DataFrame:
     """Routes, trips, visits, cylinders by size, any ``extra`` measures and market hours per group.
 
     Beside ``sale_date``, the keys may name ``month_name`` and ``weekday_name``. These only label
@@ -72,7 +67,7 @@ def activity_report(fact: DataFrame, keys: Sequence[str], extra: Sequence[Column
         "weekday_name": lambda: weekday_name("sale_date"),
     }
     grouped_by = [key for key in keys if key not in labels]
-    report = fact.groupBy(*grouped_by).agg(
+    report = sales.groupBy(*grouped_by).agg(
         distinct_count("route_name").alias("routes_served"),
         F.count_distinct("trip_id").alias("trips"),
         visits(keys),

@@ -56,27 +56,27 @@ def approx_customers_served(spark: SparkSession, data_dir: str, period: Period =
 
 def daily_totals(spark: SparkSession, data_dir: str, period: Period = HALF_YEAR) -> DataFrame:
     """Cylinders, outright cylinders and visits per day."""
-    return daily.daily_totals(_fact(spark, data_dir, period))
+    return daily.daily_totals(_sales(spark, data_dir, period))
 
 
 def sales_daily(spark: SparkSession, data_dir: str, period: Period = HALF_YEAR) -> DataFrame:
     """Company-wide daily sales by size, with averages and trading hours."""
-    return daily.sales_daily(_fact(spark, data_dir, period))
+    return daily.sales_daily(_sales(spark, data_dir, period))
 
 
 def daily_run_rate(spark: SparkSession, data_dir: str, period: Period = HALF_YEAR) -> DataFrame:
     """Daily totals and their run rate, beside the counts of selling vehicles and long days."""
-    return daily.daily_run_rate(_fact(spark, data_dir, period))
+    return daily.daily_run_rate(_sales(spark, data_dir, period))
 
 
 def daily_scorecard(spark: SparkSession, data_dir: str, period: Period = HALF_YEAR) -> DataFrame:
     """The main daily report: totals, run rate, vehicles, long days and averages."""
-    return daily.daily_scorecard(_fact(spark, data_dir, period))
+    return daily.daily_scorecard(_sales(spark, data_dir, period))
 
 
 def credited_daily_scorecard(spark: SparkSession, data_dir: str, period: Period = HALF_YEAR) -> DataFrame:
     """The scorecard with every sale counted once, however often its trip loaded."""
-    return daily.daily_scorecard(extract.credit_once(_fact(spark, data_dir, period)))
+    return daily.daily_scorecard(extract.credit_once(_sales(spark, data_dir, period)))
 
 
 def fleet_utilisation(spark: SparkSession, data_dir: str, period: Period = HALF_YEAR) -> DataFrame:
@@ -96,12 +96,12 @@ def long_day_asset_count(spark: SparkSession, data_dir: str, period: Period = HA
 
 def asset_daily(spark: SparkSession, data_dir: str, period: Period = HALF_YEAR) -> DataFrame:
     """The daily activity of each fleet vehicle."""
-    return assets.asset_daily(_fact(spark, data_dir, period))
+    return assets.asset_daily(_sales(spark, data_dir, period))
 
 
 def asset_daily_all(spark: SparkSession, data_dir: str, period: Period = HALF_YEAR) -> DataFrame:
     """The daily activity of everything that sold, stand-in vehicles included."""
-    return assets.asset_daily_all(_fact(spark, data_dir, period))
+    return assets.asset_daily_all(_sales(spark, data_dir, period))
 
 
 def asset_report_with_totals(spark: SparkSession, data_dir: str, period: Period = HALF_YEAR) -> DataFrame:
@@ -111,24 +111,24 @@ def asset_report_with_totals(spark: SparkSession, data_dir: str, period: Period
 
 def asset_period(spark: SparkSession, data_dir: str, period: Period = HALF_YEAR) -> DataFrame:
     """Each registration's daily non-retail activity over the whole period."""
-    return assets.asset_period(_fact(spark, data_dir, period))
+    return assets.asset_period(_sales(spark, data_dir, period))
 
 
 def asset_current_month(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Each registration's daily non-retail activity in the month that yesterday belongs to."""
     month = Period.month_to(run_date - ONE_DAY)
-    fact = extract.extract_fact(_tables_for(spark, data_dir, month), month)
-    return assets.asset_period(fact, month_to_date=month.end)
+    sales = extract.extract_sales(_tables_for(spark, data_dir, month), month)
+    return assets.asset_period(sales, month_to_date=month.end)
 
 
 def asset_month_to_date(spark: SparkSession, data_dir: str, period: Period = HALF_YEAR) -> DataFrame:
     """Each registration's month-to-date figures, as they stood on each selling day."""
-    return assets.asset_month_to_date(_fact(spark, data_dir, period))
+    return assets.asset_month_to_date(_sales(spark, data_dir, period))
 
 
 def asset_yesterday(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Yesterday's non-retail activity of each vehicle."""
-    return assets.asset_yesterday(_yesterday_fact(spark, data_dir, run_date), run_date)
+    return assets.asset_yesterday(_yesterday_sales(spark, data_dir, run_date), run_date)
 
 
 def asset_terminal_yesterday(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
@@ -138,9 +138,7 @@ def asset_terminal_yesterday(spark: SparkSession, data_dir: str, run_date: dt.da
 
 def asset_count_yesterday(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """The number of vehicles that made non-retail sales yesterday."""
-    yesterday = Period.day_before(run_date)
-    sales = extract.extract_sales(_tables_for(spark, data_dir, yesterday), yesterday)
-    return assets.asset_count_yesterday(sales, run_date)
+    return assets.asset_count_yesterday(_yesterday_sales(spark, data_dir, run_date), run_date)
 
 
 def long_day_assets(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
@@ -214,7 +212,7 @@ def terminal_fanout_audit(spark: SparkSession, data_dir: str, period: Period = H
 
 def exclusion_rule_audit(spark: SparkSession, data_dir: str, period: Period = HALF_YEAR) -> DataFrame:
     """Which sales each exclusion list keeps, by vehicle model."""
-    return audits.exclusion_rule_audit(_fact(spark, data_dir, period))
+    return audits.exclusion_rule_audit(_sales(spark, data_dir, period))
 
 
 def sale_amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,6 +248,11 @@ def _fact(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
     return extract.extract_fact(SalesTables.read(spark, data_dir), period)
 
 
+def _yesterday_sales(spark: SparkSession, data_dir: str, run_date: dt.date) -> DataFrame:
+    yesterday = Period.day_before(run_date)
+    return extract.extract_sales(_tables_for(spark, data_dir, yesterday), yesterday)
+
+
 def _yesterday_fact(spark: SparkSession, data_dir: str, run_date: dt.date) -> DataFrame:
     yesterday = Period.day_before(run_date)
     return extract.extract_fact(_tables_for(spark, data_dir, yesterday), yesterday)

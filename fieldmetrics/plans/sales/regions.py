@@ -15,7 +15,7 @@ from fieldmetrics.functions.numbers import whole_ratio
 from fieldmetrics.operators.ordering import rank_descending, sum_to_date
 from fieldmetrics.operators.reshape import at_grains
 from fieldmetrics.plans.sales import measures
-from fieldmetrics.plans.sales.extract import ACCESSORIES, OUTRIGHTS, REFILLS
+from fieldmetrics.plans.sales.extract import ACCESSORIES, OUTRIGHTS, REFILLS, credit_once
 
 
 def region_route_rollup(sales: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def region_route_rollup(sales: DataFrame) -> DataFrame:
         "total_sales": F.col("cylinders"),
         **{name: F.col(name) for name in ACCESSORIES},
     }
-    reduced = sales.groupingSets(
+    reduced = credit_once(sales).groupingSets(
         [[*route, "customer_id"], [*route, "vehicle_reg"]], *route, "customer_id", "vehicle_reg"
     ).agg(
         (F.grouping("vehicle_reg") == 0).alias("is_vehicle"),
@@ -59,7 +59,7 @@ def weekly_sku_sales(sales: DataFrame) -> DataFrame:
     """Weekly and cumulative units per region, one row per SKU. Weeks start on Monday."""
     skus = [*REFILLS, *OUTRIGHTS, *ACCESSORIES]
     keys = ["region_name", "week_start"]
-    weekly = sales.groupBy("region_name", F.trunc("sale_date", "week").alias("week_start")).agg(
+    weekly = credit_once(sales).groupBy("region_name", F.trunc("sale_date", "week").alias("week_start")).agg(
         *[F.sum(sku).alias(sku) for sku in skus]
     )
     return weekly.unpivot(keys, skus, "sku", "units").select(
@@ -73,14 +73,14 @@ def weekly_sku_sales(sales: DataFrame) -> DataFrame:
 
 def approx_drop_size_quantiles(sales: DataFrame) -> DataFrame:
     """The typical and the large drop sizes per region and month, which the mean hides."""
-    return sales.groupBy("region_name", month_start("sale_date").alias("month_start")).agg(
+    return credit_once(sales).groupBy("region_name", month_start("sale_date").alias("month_start")).agg(
         F.count("*").alias("visits"), *approx_percentiles("cylinders", [50, 90, 99])
     )
 
 
 def driver_monthly(sales: DataFrame) -> DataFrame:
     """Drivers' monthly days, trips, visits, quantities and takings, ranked by cylinders sold."""
-    monthly = sales.groupBy(
+    monthly = credit_once(sales).groupBy(
         month_start("sale_date").alias("month_start"), "payroll_number", "driver_name"
     ).agg(
         days_in_month_count("sale_date").alias("days_active"),

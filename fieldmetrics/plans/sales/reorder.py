@@ -11,6 +11,7 @@ from fieldmetrics.functions.aggregates import known_sum
 from fieldmetrics.functions.columns import ascending, row_sum
 from fieldmetrics.functions.dates import Period, date_literal
 from fieldmetrics.operators.ordering import running_total
+from fieldmetrics.plans.sales.extract import credit_once
 from fieldmetrics.storage import checkpoint
 
 # How many earlier periods the model learns from, each seen from its own first day.
@@ -62,7 +63,7 @@ def _histories(sales: DataFrame, target: Period) -> DataFrame:
     """Per customer and cutoff: its history before that date, and whether it bought right after."""
     length = (target.end - target.start).days + 1
     cutoffs = [target.start - dt.timedelta(length * back) for back in range(TRAINING_PERIODS + 1)]
-    dated = sales.select(
+    dated = credit_once(sales).select(
         "customer_id", "sale_date", F.explode(F.array(*map(date_literal, cutoffs))).alias("cutoff")
     )
     age = F.datediff("cutoff", "sale_date")

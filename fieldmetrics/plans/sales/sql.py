@@ -35,7 +35,7 @@ def _distinct_with_null(column: str) -> str:
 
 def _usable(latitude: str, longitude: str) -> str:
     return f"""({latitude} BETWEEN -90 AND 90 AND {longitude} BETWEEN -180 AND 180
-        AND NOT ({latitude} = 0 AND {longitude} = 0))"""
+        AND NOT isnan({latitude} + {longitude}) AND NOT ({latitude} = 0 AND {longitude} = 0))"""
 
 
 def _kilometres_to(latitude: str, longitude: str) -> str:

@@ -131,42 +131,57 @@ def _spikes(values: DataFrame, hours: DataFrame, limits: FaultLimits) -> DataFra
 
 
 def _drift(hours: DataFrame, limits: FaultLimits) -> DataFrame:
-    probe = Window.partitionBy(*_PROBE)
-    in_time = probe.orderBy("date")
-    follows_directly = F.datediff("date", F.lag("date").over(in_time)) == 1
-    days = storage.materialize(
-        hours.dropna(subset="adjusted")
-        .groupBy(*_PROBE, F.col("hour").cast("date").alias("date"))
-        .agg(*_extent(), F.median("adjusted").alias("observed"))
-        .withColumn("step", F.when(follows_directly, F.col("observed") - F.lag("observed").over(in_time)))
-    )
-    # Built from day-to-day steps, the shared weather doesn't jump when probes come and go, and
-    # slow drift, which adds next to nothing to a step, can't pass for a different gain.
+    days = storage.materialize(_daily_levels(hours))
     weather = (
         days.groupBy("date")
         .agg(F.percentile_approx("step", 0.5).alias("weather_step"))
         .withColumn("weather", F.zeroifnull(sum_to_date("weather_step", "date")))
     )
-    gain = F.regr_slope("step", "weather_step").over(probe)
-    calibrating = F.row_number().over(in_time) <= limits.calibration_days
-    step_noise = F.abs(F.col("step") - F.col("gain") * F.col("weather_step"))
-    modelled = (
-        lookup(days, weather, "date")
-        .withColumns({"gain": gain, "calibrating": calibrating})
-        .withColumn("offset", F.col("observed") - F.col("gain") * F.col("weather"))
-        .withColumns(
-            {
-                "excess": F.col("offset") - F.median(F.when(F.col("calibrating"), F.col("offset"))).over(probe),
-                "sigma": _MAD_TO_SIGMA * F.median(step_noise).over(probe),
-            }
-        )
-        .withColumn("expected", F.col("observed") - F.col("excess"))
+    # Added up from typical steps, the weather doesn't jump when probes come and go, but its errors
+    # pile up. They show as an excess that all probes share, which is put back into the weather.
+    implied_weather = F.col("weather") + F.try_divide("excess", "gain")
+    weather = (
+        _with_excess(days, weather, limits)
+        .groupBy("date", "weather_step")
+        .agg(F.percentile_approx(implied_weather, 0.5).alias("weather"))
     )
     astray = F.abs("excess") > F.greatest(limits.drift_sigmas * F.col("sigma"), F.lit(limits.drift_degrees))
-    runs = _with_runs(modelled, F.when(astray, F.signum("excess")), "date", "spell").where(astray)
+    judged = _with_excess(days, weather, limits).withColumn("expected", F.col("observed") - F.col("excess"))
+    runs = _with_runs(judged, F.when(astray, F.signum("excess")), "date", "spell").where(astray)
     return _spells(runs, "spell").where(F.col("length") >= limits.drift_days)
 
 
+def _daily_levels(hours: DataFrame) -> DataFrame:
+    """Each probe's ``observed`` level per date, and its ``step`` from the day before."""
+    in_time = Window.partitionBy(*_PROBE).orderBy("date")
+    follows_directly = F.datediff("date", F.lag("date").over(in_time)) == 1
+    return (
+        hours.dropna(subset="adjusted")
+        .groupBy(F.col("hour").cast("date").alias("date"), *_PROBE)
+        .agg(*_extent(), F.median("adjusted").alias("observed"))
+        .withColumn("step", F.when(follows_directly, F.col("observed") - F.lag("observed").over(in_time)))
+    )
+
+
+def _with_excess(days: DataFrame, weather: DataFrame, limits: FaultLimits) -> DataFrame:
+    """Add how far each level lies from its probe's line through the weather, and the probe's noise.
+
+    The gain is fitted to day-to-day steps, to which slow drift adds next to nothing. The offset
+    is taken from the probe's first days.
+    """
+    probe = Window.partitionBy(*_PROBE)
+    fitted = lookup(days, weather, ["date"]).withColumns(
+        {
+            "gain": F.regr_slope("step", "weather_step").over(probe),
+            "day_no": F.row_number().over(probe.orderBy("date")),
+        }
+    )
+    offset = F.col("observed") - F.col("gain") * F.col("weather")
+    first_offset = F.median(F.when(F.col("day_no") <= limits.calibration_days, offset)).over(probe)
+    noise = F.median(F.abs(F.col("step") - F.col("gain") * F.col("weather_step"))).over(probe)
+    return fitted.withColumns({"excess": offset - first_offset, "sigma": _MAD_TO_SIGMA * noise})
+
+
 def _with_runs(rows: DataFrame, value: Column, order: str, name: str) -> DataFrame:
     """Number each probe's runs of rows with one value; a null is always a run of its own."""
     continues = value == F.lag(value).over(Window.partitionBy(*_PROBE).orderBy(order))

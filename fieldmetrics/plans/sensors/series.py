@@ -87,7 +87,7 @@ def sensor_series_correlation(days: DataFrame, baseline: Probe = BASELINE) -> Da
     baseline_days = days.where(F.col("site") == site).select(
         "reading_date", F.col(CHANNELS[channel]).alias("baseline")
     )
-    compared = by_probe(lookup(days, baseline_days, "reading_date", "left"), "baseline")
+    compared = by_probe(lookup(days, baseline_days, ["reading_date"], "left"), "baseline")
     return compared.groupBy("site", "channel").agg(
         F.regr_count("temperature", "baseline").alias("baseline_days"),
         pearson("temperature", "baseline").alias("baseline_correlation"),

@@ -112,13 +112,13 @@ def read_csv_folders(
 
 def stream_csv_folders(
     spark: SparkSession, root: str, glob: str = "*.csv", files_per_batch: int | None = None
-) -> CsvFiles:
-    """The files below ``root`` as a stream, each read once when it appears."""
+) -> DataFrame:
+    """A stream with a row for each file that appears below ``root``, as in ``CsvFiles.whole``."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     reader = reader.options(recursiveFileLookup=True, pathGlobFilter=glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return CsvFiles(reader.load(root).select(*_origin(spark, root), _text_content()))
+    return reader.load(root).select(*_origin(spark, root), _text_content())
 
 
 def _origin(spark: SparkSession, root: str) -> list[Column]:

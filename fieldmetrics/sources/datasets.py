@@ -9,20 +9,32 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldmetrics import storage
+from fieldmetrics.session import session_setting
 
 Result = TypeVar("Result")
 
 
 def write_dataset(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write Parquet in place of any earlier dataset, and return it as read back."""
-    writer = cluster_for_writing(rows, partition_by).write.partitionBy(*partition_by)
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    write_parquet(rows, path, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def cluster_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Bring each output folder's rows together, so that files are few but a hot folder is split."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
+def write_parquet(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    mode: str = "overwrite",
+    overwrite_mode: str = "static",
+) -> None:
+    """Write with each folder's rows brought together, so that files are few but a hot folder is split."""
+    if not partition_by:
+        rows.write.parquet(path, mode)
+        return
+    writer = rows.hint("rebalance", *partition_by).write.option("partitionOverwriteMode", overwrite_mode)
+    # Opening a file takes longer than filling a small one, so even few rows are left on all cores.
+    with session_setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
+        writer.parquet(path, mode, list(partition_by))
 
 
 def write_datasets(datasets: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:

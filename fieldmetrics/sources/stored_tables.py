@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldmetrics import storage
-from fieldmetrics.sources.datasets import cluster_for_writing
+from fieldmetrics.sources.datasets import write_parquet
 
 
 def distinct_dates(rows: DataFrame, date_column: str) -> set[dt.date]:
@@ -55,9 +55,7 @@ class StoredTable:
         return reader.parquet(*paths).select(*self._schema.names)
 
     def _write(self, rows: DataFrame, mode: str, overwrite_mode: str = "static") -> None:
-        clustered = cluster_for_writing(rows.select(*self._schema.names), self._folders)
-        writer = clustered.write.mode(mode).option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(*self._folders).parquet(self._path)
+        write_parquet(rows.select(*self._schema.names), self._path, self._folders, mode, overwrite_mode)
 
     def _finish_interrupted(self, apply: Callable[[DataFrame], None]) -> None:
         for copy in self._copies.unfinished():

@@ -26,9 +26,10 @@ class Feed(ABC):
             .start()
         )
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Apply everything that has arrived and is not applied yet."""
-        self.start(stream).awaitTermination()
+    def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
+        """Start the feed, wait until it stops, and return the maintained table."""
+        self.start(stream, every).awaitTermination()
+        return self.read()
 
     @abstractmethod
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:

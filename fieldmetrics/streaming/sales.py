@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fieldmetrics.functions.dates import Period, parse_hms
 from fieldmetrics.operators.filters import Exclusion
 from fieldmetrics.plans.sales import daily
-from fieldmetrics.plans.sales.extract import extract_fact, extract_sales, sale_dates
+from fieldmetrics.plans.sales.extract import extract_sales, sale_dates
 from fieldmetrics.plans.sales.measures import VEHICLE
 from fieldmetrics.plans.sales.rules import LONG_DAY, NON_RETAIL
 from fieldmetrics.sources.stored_tables import BatchLog, DatedBatchLog, SummaryTable
@@ -43,8 +43,8 @@ class ScorecardFeed(Feed):
         dates = sale_dates(rows, self._period)
         if not dates:
             return
-        fact = extract_fact(self._tables.narrowed_to(rows), self._period)
-        self._vehicle_days.put(daily.vehicle_days(fact), batch_id)
+        sales = extract_sales(self._tables.narrowed_to(rows), self._period)
+        self._vehicle_days.put(daily.vehicle_days(sales), batch_id)
 
         touched = daily.daily_counts(daily.merge_vehicle_days(self._vehicle_days.read_dates(dates)))
         untouched = self._scorecard.read().where(~F.col("sale_date").isin(dates))

@@ -22,11 +22,17 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]
         return list(zip(result.columns, spark_types)), result.fetchall()
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    """Columns, types and rows are those of the statement, in any row order."""
+def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> int:
+    """Columns, types and rows are those of the statement, in any row order. Returns the row count."""
     columns, rows = run_sql(data_dir, sql)
     assert result.dtypes == columns
     assert_rows(result, rows)
+    return len(rows)
+
+
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan, as adapted at run time if the result has been collected."""
+    return result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
 
 
 def assert_rows(result: DataFrame, expected: DataFrame | Iterable[tuple]) -> None:
