@@ -6,6 +6,7 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,9 @@ from fieldmetrics.streaming.sensors import LoggerFileFeed, SensorHourlyFeed
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
-_REPORT_MODULES = (sales_queries, dashboard_queries, sensor_queries, sales_exports, restatement, sensor_archive)
+_REPORT_MODULES = (
+    sales_queries, dashboard_queries, sensor_queries, sales_exports, restatement, sensor_archive
+)
 _WRITERS = {"parquet": write_dataset, "csv": write_csv}
 _SALES_FEEDS = {"scorecard": ScorecardFeed, "long-days": LongDayAlertFeed}
 
@@ -72,7 +75,9 @@ def _parser() -> argparse.ArgumentParser:
     report = add("report", _report, "tables", dated=True)
     for command in (sales, report):
         command.add_argument("--run-date", type=dt.date.fromisoformat, help="default: the day after --end")
-    report.add_argument("name", choices=sorted(reports()), metavar="name", help="one of: %(choices)s")
+    report.add_argument("name", choices=sorted(reports()), metavar="name")
+    report.formatter_class = argparse.RawDescriptionHelpFormatter
+    report.epilog = "\n".join(f"{name:30}{function.__doc__}" for name, function in reports().items())
     report.add_argument("--output", metavar="PATH")
     report.add_argument("--format", choices=_WRITERS, default="parquet")
 
@@ -136,7 +141,8 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _sales_feed(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Keep the scorecard or the long-day alerts current from an inbox of sale orders."""
-    feed = _SALES_FEEDS[options.feed](SalesTables.read(spark, options.tables), _period(options), options.output)
+    load_tables = partial(SalesTables.read, spark, options.tables)
+    feed = _SALES_FEEDS[options.feed](spark, load_tables, _period(options), options.output)
     return feed.run(stream_table(spark, "sale_orders", options.inbox), options.every)
 
 

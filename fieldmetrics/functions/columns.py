@@ -27,6 +27,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """True where at least one condition is; false if there are none."""
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
 def first_match(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The name of the first condition that holds."""
     names = [F.when(condition, name) for name, condition in conditions.items()]

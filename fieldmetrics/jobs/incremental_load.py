@@ -1,5 +1,6 @@
 """A stored sales extract that is kept up to date batch by batch."""
 
+import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +14,11 @@ from fieldmetrics.sources.tables import SalesTables
 
 
 class IncrementalLoad:
-    """Merges batches of orders into ``sales_fact/`` and lists the finished ones in ``batches_done/``.
+    """Merges batches of orders into ``sales_fact/``, and records them in ``batches_done/``.
 
     A batch is recorded only after it is written, and writing it again changes nothing, so a load
-    may stop anywhere and simply be run again.
+    may stop anywhere and simply be run again. Before it is written, a batch's range of sale ids is
+    noted in ``id_ranges/``; one that overlaps no earlier range needn't look at the table at all.
     """
 
     def __init__(self, tables: SalesTables, period: Period, output_dir: str):
@@ -24,6 +26,7 @@ class IncrementalLoad:
         self._tables = tables
         self._period = period
         self._ledger = f"{output_dir}/batches_done"
+        self._id_ranges = f"{output_dir}/id_ranges"
         schema = self._extract(tables).schema
         self._stored = DatedTable(self._spark, f"{output_dir}/sales_fact", schema, "sale_date")
 
@@ -47,11 +50,14 @@ class IncrementalLoad:
         that is stored already, which may have moved to another date or dropped out since.
         """
         self._stored.recover()
-        rows = self._extract(self._tables.narrowed_to(orders))
         ids = orders.select("sale_id")
         first, last = ids.agg(F.min("sale_id"), F.max("sale_id")).first()
-        in_range = self._stored.read().where(F.col("sale_id").between(first, last))
-        stale_dates = distinct_dates(in_range.join(ids, "sale_id", "left_semi"), "sale_date")
+        if first is None:
+            return
+        stale_dates = self._dates_holding(ids, first, last)
+        storage.touch(self._spark, f"{self._id_ranges}/{first}_{last}")
+
+        rows = self._extract(self._tables.narrowed_to(orders))
         if not stale_dates:
             self._stored.append(rows)
             return
@@ -59,6 +65,13 @@ class IncrementalLoad:
         others = self._stored.read_dates(dates).join(ids, "sale_id", "left_anti")
         self._stored.rewrite_dates(dates, others.unionByName(rows))
 
+    def _dates_holding(self, ids: DataFrame, first: int, last: int) -> set[dt.date]:
+        noted = [map(int, name.split("_")) for name in storage.list_names(self._spark, self._id_ranges)]
+        if all(high < first or low > last for low, high in noted):
+            return set()
+        in_range = self._stored.read().where(F.col("sale_id").between(first, last))
+        return distinct_dates(in_range.join(ids, "sale_id", "left_semi"), "sale_date")
+
     def _extract(self, tables: SalesTables) -> DataFrame:
         flat = flatten(extract_fact(tables, self._period))
         return flat.withColumn("sale_date", F.col("trans_time").cast("date"))

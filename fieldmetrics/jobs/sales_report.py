@@ -95,7 +95,11 @@ def _control_totals(reports: Mapping[str, DataFrame]) -> DataFrame:
         report.agg(
             F.lit(name).alias("report"),
             F.count("*").alias("row_count"),
-            *[known_sum(total).alias(total) for total in ("total_sales", "visits") if total in report.columns],
+            *[
+                known_sum(total).alias(total)
+                for total in ("total_sales", "visits")
+                if total in report.columns
+            ],
         )
         for name, report in reports.items()
     )

@@ -1,13 +1,15 @@
 """Row filters whose criteria are data: exclusion lists, column filters and free-text search."""
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from fieldmetrics.functions.columns import all_of
+from fieldmetrics.functions.columns import all_of, any_of
 from fieldmetrics.functions.text import ascii_lower
 
 ColumnFilter = str | tuple[Any, Any] | list[Any]
@@ -38,18 +40,34 @@ def filter_columns(rows: DataFrame, filters: Mapping[str, ColumnFilter]) -> Data
 
 
 def search(rows: DataFrame, text: str, columns: Sequence[str]) -> DataFrame:
-    """Keep the rows in which every space-separated term occurs within one of the columns."""
-    # No term holds a space, so none can match across the space between two columns.
-    content = ascii_lower(F.concat_ws(" ", *[F.col(name).cast("string") for name in columns]))
-    terms = F.array(*[ascii_lower(F.lit(term)) for term in text.split(" ")])
-    return rows.where(
-        F.exists(F.array(content), lambda row_text: F.forall(terms, lambda t: row_text.contains(t)))
-    )
+    """Keep the rows in which every space-separated term occurs within one of the columns.
+
+    Words are tried before numbers, and only a number is looked for in the integer columns.
+    """
+    not_integers = [name for name in columns if not isinstance(rows.schema[name].dataType, IntegralType)]
+
+    def occurs(term: str) -> Column:
+        candidates = columns if _could_be_in_integer(term) else not_integers
+        return any_of(_contains(F.col(name), term) for name in candidates)
+
+    terms = sorted(filter(None, text.split(" ")), key=_could_be_in_integer)
+    return rows.where(all_of(map(occurs, terms)))
+
+
+def _could_be_in_integer(term: str) -> bool:
+    return re.fullmatch("-?[0-9]*", term) is not None
+
+
+def _contains(value: Column, term: str) -> Column:
+    text = value.cast("string")
+    if re.search("[A-Za-z]", term):
+        return ascii_lower(text).contains(ascii_lower(F.lit(term)))
+    return text.contains(term)
 
 
 def _passes(value: Column, wanted: ColumnFilter) -> Column:
     if isinstance(wanted, str):
-        return ascii_lower(value.cast("string")).contains(ascii_lower(F.lit(wanted)))
+        return _contains(value, wanted)
     if isinstance(wanted, list):
         return value.isin(wanted)
     low, high = wanted

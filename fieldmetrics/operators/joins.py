@@ -5,6 +5,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldmetrics.session import shuffle_partitions
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a derived table that has few rows per key, letting Spark split hot keys.
@@ -31,7 +33,7 @@ def with_group_value(
     salted by ``spread_by``, a column that varies within it; only one partial result per salt meets
     the others. Rows with a null key are dropped.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
+    salts = 4 * shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     partials = salted.groupBy(*keys, "_salt").agg(combine(value).alias(name))
     totals = partials.withColumn(name, combine(F.col(name)).over(Window.partitionBy(*keys)))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldmetrics import storage
-from fieldmetrics.functions.dates import hour_start, month_start, seconds_between
+from fieldmetrics.functions.dates import hour_start, month_start
 from fieldmetrics.operators.joins import lookup
 from fieldmetrics.operators.ordering import sum_to_date
 from fieldmetrics.operators.reshape import union_by_name
@@ -25,8 +25,11 @@ from fieldmetrics.plans.sensors.readings import ERROR_CODES, by_probe, timed
 _PROBE = ("site", "channel")
 # The hours on either side of an hour that its level is the median of.
 _LEVEL_REACH = 4
-# The standard deviation of a normal distribution whose median absolute deviation is 1.
-_MAD_TO_SIGMA = 1.4826
+# A day with fewer recorded hours has no level to judge drift by.
+_FEWEST_HOURS = 3
+# The standard deviation of normal errors whose median size, or mean size, is 1.
+_MEDIAN_ERROR_TO_SIGMA = 1.4826
+_MEAN_ERROR_TO_SIGMA = 1.2533
 
 
 @dataclass(frozen=True)
@@ -85,27 +88,31 @@ def _hourly(values: DataFrame) -> DataFrame:
 
 
 def _with_stuck_spells(hours: DataFrame, limits: FaultLimits) -> DataFrame:
+    """Mark the hours in long enough runs of one value, using only windows in time order."""
     flat_value = F.when((F.col("low") == F.col("high")) & ~F.col("has_code"), F.col("low"))
-    spell = Window.partitionBy(*_PROBE, "spell")
-    duration = seconds_between(F.min("hour").over(spell), F.max("hour").over(spell)) / 3600 + 1
-    # A sparse logger repeats a value by chance, so a spell also needs several recorded hours.
-    is_stuck = (duration >= limits.stuck_hours) & (F.count("*").over(spell) >= 4)
-    return _with_runs(hours, flat_value, "hour", "spell").withColumn("is_stuck", is_stuck)
+    in_time = Window.partitionBy(*_PROBE).orderBy("hour")
+    reach = limits.stuck_hours - 1
+    return (
+        _with_runs(hours, flat_value, "hour", "spell")
+        .withColumn("is_stuck", F.lag("spell", reach).over(in_time).eqNullSafe(F.col("spell")))
+        .withColumn("is_stuck", F.max("is_stuck").over(in_time.rowsBetween(0, reach)))
+    )
 
 
 def _with_expectation(hours: DataFrame) -> DataFrame:
     """Add each hour's ``adjusted`` mean, with the profile taken out, and its ``expected`` mean."""
     date = F.col("hour").cast("date")
     trusted = F.when(~F.col("is_stuck"), F.col("observed"))
-    in_time = Window.partitionBy(*_PROBE).orderBy("hour")
     same_hour_of_month = Window.partitionBy(*_PROBE, month_start(date), F.hour("hour"))
+    in_time = Window.partitionBy(*_PROBE).orderBy("hour")
     nearby = [F.lag("adjusted", step).over(in_time) for step in range(-_LEVEL_REACH, _LEVEL_REACH + 1)]
+    level = F.get("nearby", F.shiftright(F.size("nearby"), 1))
     return (
         hours.withColumn("swing", trusted - F.avg(trusted).over(Window.partitionBy(*_PROBE, date)))
         .withColumn("profile", F.median("swing").over(same_hour_of_month))
         .withColumn("adjusted", trusted - F.col("profile"))
         .withColumn("nearby", F.sort_array(F.array_compact(F.array(*nearby))))
-        .withColumn("expected", F.get("nearby", F.shiftright(F.size("nearby"), 1)) + F.col("profile"))
+        .withColumn("expected", level + F.col("profile"))
         .drop("swing", "profile", "nearby")
     )
 
@@ -113,12 +120,16 @@ def _with_expectation(hours: DataFrame) -> DataFrame:
 def _spikes(values: DataFrame, hours: DataFrame, limits: FaultLimits) -> DataFrame:
     """Go back to the readings only for the few hours whose extremes are out of bounds."""
     expected = F.col("expected")
-    furthest = F.greatest(F.col("high") - expected, expected - F.col("low"))
-    sigma = _MAD_TO_SIGMA * F.median(furthest).over(Window.partitionBy(*_PROBE))
+    furthest = F.when(~F.col("is_stuck"), F.greatest(F.col("high") - expected, expected - F.col("low")))
+    # Clipping keeps the spikes themselves from widening the tolerance.
+    usual_error = F.avg(F.when(furthest.isNotNull(), F.least(furthest, F.lit(limits.spike_degrees))))
+    tolerance = F.greatest(
+        limits.spike_sigmas * _MEAN_ERROR_TO_SIGMA * usual_error, F.lit(limits.spike_degrees)
+    )
+    tolerances = hours.groupBy(*_PROBE).agg(tolerance.alias("tolerance"))
+    suspects = hours.where(F.col("has_code") | (furthest > limits.spike_degrees))
     suspect_hours = storage.materialize(
-        hours.withColumn("tolerance", F.greatest(limits.spike_sigmas * sigma, F.lit(limits.spike_degrees)))
-        .where(F.col("has_code") | (~F.col("is_stuck") & (furthest > F.col("tolerance"))))
-        .select(*_PROBE, "hour", "expected", "tolerance")
+        lookup(suspects, tolerances, _PROBE).select(*_PROBE, "hour", "expected", "tolerance")
     )
     observed = F.col("temperature")
     return (
@@ -158,7 +169,8 @@ def _daily_levels(hours: DataFrame) -> DataFrame:
     return (
         hours.dropna(subset="adjusted")
         .groupBy(F.col("hour").cast("date").alias("date"), *_PROBE)
-        .agg(*_extent(), F.median("adjusted").alias("observed"))
+        .agg(*_extent(), F.median("adjusted").alias("observed"), F.count("*").alias("hours"))
+        .where(F.col("hours") >= _FEWEST_HOURS)
         .withColumn("step", F.when(follows_directly, F.col("observed") - F.lag("observed").over(in_time)))
     )
 
@@ -179,7 +191,7 @@ def _with_excess(days: DataFrame, weather: DataFrame, limits: FaultLimits) -> Da
     offset = F.col("observed") - F.col("gain") * F.col("weather")
     first_offset = F.median(F.when(F.col("day_no") <= limits.calibration_days, offset)).over(probe)
     noise = F.median(F.abs(F.col("step") - F.col("gain") * F.col("weather_step"))).over(probe)
-    return fitted.withColumns({"excess": offset - first_offset, "sigma": _MAD_TO_SIGMA * noise})
+    return fitted.withColumns({"excess": offset - first_offset, "sigma": _MEDIAN_ERROR_TO_SIGMA * noise})
 
 
 def _with_runs(rows: DataFrame, value: Column, order: str, name: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The Spark session that the command line runs its jobs in."""
+"""Starting a Spark session, and reading and changing its settings."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -44,3 +44,8 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

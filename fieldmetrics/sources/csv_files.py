@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from fieldmetrics.functions.columns import ascending
 from fieldmetrics.functions.text import MISSING_TEXT
 from fieldmetrics.operators.ordering import number_rows
+from fieldmetrics.sources.datasets import require_replaceable
 
 _DIALECT = {
     "header": True,
@@ -41,6 +42,7 @@ def read_csv(
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write a folder of CSV files in place of any earlier one, and return it as read back."""
+    require_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").options(**_DIALECT, timestampNTZFormat=_TIME_FORMAT).csv(path)
     return read_csv(rows.sparkSession, path, rows.schema)
 

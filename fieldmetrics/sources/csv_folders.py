@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from fieldmetrics import storage
 from fieldmetrics.functions.columns import constant
 from fieldmetrics.functions.fields import header_names, split_fields, typed_value, unquote
+from fieldmetrics.session import shuffle_partitions
 
 # A file up to this size is read by one task; a larger one is split among many.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 # A folder with more different headers than this holds files that have no header at all.
 MAX_DISCOVERED_COLUMNS = 1000
 
+_RUN_LINES = 5000
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -30,10 +32,12 @@ class CsvFiles:
 
     ``whole`` has one row per file, with its ``content``. ``split`` has one row per non-empty line
     of the files too large for that, with the header's ``names``; the header's own ``line`` is null.
+    Unless whole files are known to be ``small``, their lines are dealt out in runs for parsing.
     """
 
     whole: DataFrame
     split: DataFrame | None = None
+    small: bool = False
 
     def headers(self) -> DataFrame:
         """One row per file that has a header, with its column ``names``."""
@@ -48,8 +52,16 @@ class CsvFiles:
             constant(list(wanted), "array<string>"),
             lambda name: F.array_position("names", name).cast("int") - 1,
         ).alias("places")
-        data_lines = F.explode(F.slice("lines", 2, F.size("lines"))).alias("line")
-        lines = self._whole_files().select("*", places).select(*self._origin, "places", data_lines)
+        run_starts = F.explode(F.sequence(F.lit(2), F.size("lines") + 2, F.lit(_RUN_LINES)))
+        runs = (
+            self._whole_files()
+            .select("*", places)
+            .withColumn("start", run_starts)
+            .select(*self._origin, "places", "start", F.slice("lines", "start", _RUN_LINES).alias("run"))
+        )
+        if not self.small:
+            runs = runs.repartition(shuffle_partitions(runs.sparkSession), "file_path", "start")
+        lines = runs.select(*self._origin, "places", F.explode("run").alias("line"))
         if self.split is not None:
             lines = lines.unionByName(self.split.dropna(subset="line").select(*self._origin, places, "line"))
         return lines.select(*self._origin, "places", split_fields("line").alias("fields"))
@@ -105,9 +117,9 @@ def read_csv_folders(
     is_large = F.col("_metadata.file_size") > whole_file_bytes
     whole = files.where(~is_large).select(*origin, _text_content())
     if files.where(is_large).select("length").isEmpty():
-        return CsvFiles(whole)
+        return CsvFiles(whole, small=True)
     lines = spark.read.options(**listing).text(root, lineSep="\n").where(is_large)
-    return CsvFiles(whole, _attach_headers(lines, origin))
+    return CsvFiles(whole, _attach_headers(lines, origin), small=True)
 
 
 def stream_csv_folders(

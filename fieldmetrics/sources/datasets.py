@@ -1,5 +1,6 @@
 """Published results: single Parquet datasets, and bundles that change all at once."""
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -12,6 +13,11 @@ from fieldmetrics import storage
 from fieldmetrics.session import session_setting
 
 Result = TypeVar("Result")
+# Writes rows to a path in some format and layout, and returns them as read back.
+Writer = Callable[[DataFrame, str], DataFrame]
+
+# The names that a finished or interrupted Spark write leaves in its folder.
+_SPARK_OUTPUT = re.compile(r"part-|_temporary|\.spark-staging|\w+=")
 
 
 def write_dataset(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -28,6 +34,8 @@ def write_parquet(
     overwrite_mode: str = "static",
 ) -> None:
     """Write with each folder's rows brought together, so that files are few but a hot folder is split."""
+    if (mode, overwrite_mode) == ("overwrite", "static"):
+        require_replaceable(rows.sparkSession, path)
     if not partition_by:
         rows.write.parquet(path, mode)
         return
@@ -37,13 +45,22 @@ def write_parquet(
         writer.parquet(path, mode, list(partition_by))
 
 
-def write_datasets(datasets: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but an earlier Spark write, so a typo can't wipe a folder."""
+    if storage.exists(spark, f"{path}/_SUCCESS"):
+        return
+    foreign = [name for name in storage.list_names(spark, path) if not _SPARK_OUTPUT.match(name)]
+    if foreign:
+        raise FileExistsError(f"{path} is not an earlier result: it holds {foreign[0]}")
+
+
+def write_datasets(
+    datasets: Mapping[str, DataFrame], folder: str, write: Writer = write_dataset
+) -> dict[str, DataFrame]:
     """Write each dataset to the subfolder of its name, and return them as read back."""
     spark = next(iter(datasets.values())).sparkSession
-    return run_together(
-        spark,
-        {name: partial(write_dataset, rows, f"{folder}/{name}") for name, rows in datasets.items()},
-    )
+    steps = {name: partial(write, rows, f"{folder}/{name}") for name, rows in datasets.items()}
+    return run_together(spark, steps)
 
 
 def run_together(spark: SparkSession, steps: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
@@ -67,19 +84,25 @@ class Bundle:
         self._spark = spark
         self._folder = folder
 
-    def publish(self, datasets: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    def publish(
+        self, datasets: Mapping[str, DataFrame], write: Writer = write_dataset
+    ) -> dict[str, DataFrame]:
         """Replace the live edition, and return its datasets as read back."""
         edition = self._live_edition() + 1
-        written = write_datasets(datasets, self._edition_folder(edition))
+        written = write_datasets(datasets, self._edition_folder(edition), write)
         storage.touch(self._spark, f"{self._folder}/_published/{edition:08d}")
         return written
 
-    def read(self, name: str) -> DataFrame:
-        """One dataset of the live edition."""
+    def path(self, name: str) -> str:
+        """Where a dataset of the live edition lies."""
         edition = self._live_edition()
         if edition == 0:
             raise FileNotFoundError(f"nothing has been published in {self._folder}")
-        return self._spark.read.parquet(f"{self._edition_folder(edition)}/{name}")
+        return f"{self._edition_folder(edition)}/{name}"
+
+    def read(self, name: str) -> DataFrame:
+        """A Parquet dataset of the live edition."""
+        return self._spark.read.parquet(self.path(name))
 
     def _live_edition(self) -> int:
         markers = storage.list_names(self._spark, f"{self._folder}/_published")

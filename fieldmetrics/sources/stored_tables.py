@@ -97,7 +97,7 @@ class DatedTable(StoredTable):
             self.overwrite_dates(copy)
             nothing = copy.drop(self._date_column).limit(0)
             for emptied in dates - distinct_dates(copy, self._date_column):
-                nothing.write.mode("overwrite").parquet(f"{self._path}/{self._date_column}={emptied}")
+                write_parquet(nothing, f"{self._path}/{self._date_column}={emptied}")
 
     def recover(self) -> None:
         """Finish a rewrite that an earlier run stopped in. Call it before reading for a change."""
@@ -112,8 +112,7 @@ class BatchLog(StoredTable):
 
     def put(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows."""
-        batch = rows.select(*self._schema.names[:-1])
-        batch.write.mode("overwrite").parquet(f"{self._path}/batch_id={batch_id}")
+        write_parquet(rows.select(*self._schema.names[:-1]), f"{self._path}/batch_id={batch_id}")
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch."""

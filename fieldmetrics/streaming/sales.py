@@ -1,6 +1,11 @@
-"""Feeds on the stream of sale orders. Each sale arrives once; the other tables are static."""
+"""Feeds on the stream of sale orders, in which each sale arrives once.
 
-from pyspark.sql import DataFrame
+The other tables are loaded afresh for every batch, and must hold a sale's lines and trip by then.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmetrics.functions.dates import Period, parse_hms
@@ -30,10 +35,15 @@ class ScorecardFeed(Feed):
     are rolled up again from there, which keeps the distinct counts exact.
     """
 
-    def __init__(self, tables: SalesTables, period: Period, folder: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        load_tables: Callable[[], SalesTables],
+        period: Period,
+        folder: str,
+    ):
         super().__init__(folder)
-        spark = tables.sale_orders.sparkSession
-        self._tables = tables
+        self._load_tables = load_tables
         self._period = period
         self._vehicle_days = DatedBatchLog(spark, f"{folder}/vehicle_days", _TOTALS, "sale_date")
         self._scorecard = SummaryTable(spark, f"{folder}/scorecard", _SCORECARD)
@@ -43,7 +53,7 @@ class ScorecardFeed(Feed):
         dates = sale_dates(rows, self._period)
         if not dates:
             return
-        sales = extract_sales(self._tables.narrowed_to(rows), self._period)
+        sales = extract_sales(self._load_tables().narrowed_to(rows), self._period)
         self._vehicle_days.put(daily.vehicle_days(sales), batch_id)
 
         touched = daily.daily_counts(daily.merge_vehicle_days(self._vehicle_days.read_dates(dates)))
@@ -56,19 +66,19 @@ class ScorecardFeed(Feed):
 
 
 class LongDayAlertFeed(Feed):
-    """Adds a vehicle and date to ``alerts/`` in the batch in which its sales first span a long day."""
+    """Adds a vehicle's day to ``alerts/`` in the batch in which it first spans a long day."""
 
     def __init__(
         self,
-        tables: SalesTables,
+        spark: SparkSession,
+        load_tables: Callable[[], SalesTables],
         period: Period,
         folder: str,
         rule: Exclusion = NON_RETAIL,
         minimum: str = LONG_DAY,
     ):
         super().__init__(folder)
-        spark = tables.sale_orders.sparkSession
-        self._tables = tables
+        self._load_tables = load_tables
         self._period = period
         self._rule = rule
         self._minimum_seconds = parse_hms(minimum)
@@ -79,17 +89,12 @@ class LongDayAlertFeed(Feed):
         dates = sale_dates(rows, self._period)
         if not dates:
             return
-        sales = extract_sales(self._tables.narrowed_to(rows), self._period)
+        sales = extract_sales(self._load_tables().narrowed_to(rows), self._period)
         self._hours.put(daily.vehicle_hours(sales.where(self._rule.keeps())), batch_id)
 
-        def is_long_after(last_batch: int):
-            seen = F.col("batch_id") <= last_batch
-            span = F.max(F.when(seen, F.col("time_end"))) - F.min(F.when(seen, F.col("time_start")))
-            return F.coalesce(span >= self._minimum_seconds, F.lit(False))
-
-        became_long = is_long_after(batch_id) & ~is_long_after(batch_id - 1)
-        days = self._hours.read_dates(dates).groupBy(*VEHICLE, "sale_date").agg(became_long.alias("is_new"))
-        self._alerts.put(days.where("is_new"), batch_id)
+        is_new = self._is_long_after(batch_id) & ~self._is_long_after(batch_id - 1)
+        days = self._hours.read_dates(dates).groupBy(*VEHICLE, "sale_date")
+        self._alerts.put(days.agg(is_new.alias("is_new")).where("is_new"), batch_id)
 
     def read(self) -> DataFrame:
         return self.announcements().drop("batch_id")
@@ -97,3 +102,8 @@ class LongDayAlertFeed(Feed):
     def announcements(self) -> DataFrame:
         """The alerts, each with the ``batch_id`` that raised it, for consumers that poll."""
         return self._alerts.read()
+
+    def _is_long_after(self, last_batch: int) -> Column:
+        seen = F.col("batch_id") <= last_batch
+        span = F.max(F.when(seen, F.col("time_end"))) - F.min(F.when(seen, F.col("time_start")))
+        return F.coalesce(span >= self._minimum_seconds, F.lit(False))

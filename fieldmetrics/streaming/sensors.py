@@ -66,8 +66,8 @@ class LoggerFileFeed(Feed):
 class SensorHourlyFeed(Feed):
     """Keeps each site's hourly figures in ``hourly/``, counting a reading once however often it comes.
 
-    Each batch adds its distinct readings to ``readings/``, and the dates that it touches are
-    worked out again from all that were ever received for them.
+    Each batch adds its readings to ``readings/``, and the dates that it touches are worked out
+    again from the distinct readings ever received for them.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -78,7 +78,7 @@ class SensorHourlyFeed(Feed):
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
         reading = ["site", "reading_time", *TEMPERATURES]
         received = timed(rows).select(*reading, F.col("reading_time").cast("date").alias("reading_date"))
-        self._readings.put(received.distinct(), batch_id)
+        self._readings.put(received, batch_id)
 
         touched = self._readings.read_dates(distinct_dates(received, "reading_date"))
         hours = means.hourly_figures(touched.select(*reading).distinct())

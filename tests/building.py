@@ -122,7 +122,9 @@ def _awkward_sales(rng: random.Random) -> dict[str, Rows]:
     regions = ["North", "North", "north", "South", "Retail Shops", None]
     phones = [None, "", "000", "N/A", *[f"+1 {n}" for n in range(25)], *[f"1-{n}" for n in range(25)]]
     return {
-        "sale_orders": [(n, key(40), key(60), time(), money(), time()) for n in rng.sample(range(1, 601), 600)],
+        "sale_orders": [
+            (n, key(40), key(60), time(), money(), time()) for n in rng.sample(range(1, 601), 600)
+        ],
         "sale_details": [(key(600), pick(codes), pick(quantities), money()) for _ in range(2200)],
         "refill_exchanges": [(key(600), pick(codes), pick(quantities)) for _ in range(900)],
         "materials": materials,
@@ -143,7 +145,12 @@ def _awkward_sales(rng: random.Random) -> dict[str, Rows]:
             for n in range(1, 41)
         ],
         "vehicles": [
-            (n, "B2" if n == 9 else pick(registrations), models[n - 1] if n < 15 else "Truck", pick([None, 5, 100]))
+            (
+                n,
+                "B2" if n == 9 else pick(registrations),
+                models[n - 1] if n < 15 else "Truck",
+                pick([None, 5, 100]),
+            )
             for n in range(1, 31)
         ],
         "outlets": [
@@ -207,8 +214,26 @@ def _awkward_readings(rng: random.Random) -> Rows:
 def _awkward_uploads(rng: random.Random) -> Rows:
     pick = rng.choice
     usual = ["DateTime", "Date", "Month", "Year", "Temperature1", "Temperature2"]
-    extras = ["", "Note", "note", "NOTE", "temperature2", "Temperature1", "2nd probeID", 'a,"b"', " Date", "K"]
-    numbers = ["20.", "-.5", "+7", " 3.25 ", "1.015", "1e2", "1e999", "NA", " NA", "NaN", "", " ", "20f", "0x10", "inf"]
+    extras = [
+        "", "Note", "note", "NOTE", "temperature2", "Temperature1", "2nd probeID", 'a,"b"', " Date", "K"
+    ]
+    numbers = [
+        "20.",
+        "-.5",
+        "+7",
+        " 3.25 ",
+        "1.015",
+        "1e2",
+        "1e999",
+        "NA",
+        " NA",
+        "NaN",
+        "",
+        " ",
+        "20f",
+        "0x10",
+        "inf",
+    ]
 
     def quoted(text: str, always: bool) -> str:
         return '"' + text.replace('"', '""') + '"' if always or re.search('[",]', text) else text
@@ -220,7 +245,10 @@ def _awkward_uploads(rng: random.Random) -> Rows:
         fields = [quoted(values.get(name, pick([pick(numbers), "21.5", "22"])), always) for name in names]
         return ",".join(pick([*[fields] * 6, fields[:2], [*fields, "", "reset"]]))
 
-    uploads = [("rig_1/empty.csv", "rig_1", at("2021-08-01"), ""), ("rig_9/h.csv", "rig_9", at("2021-08-01"), "\nDate\n")]
+    uploads = [
+        ("rig_1/empty.csv", "rig_1", at("2021-08-01"), ""),
+        ("rig_9/h.csv", "rig_9", at("2021-08-01"), "\nDate\n"),
+    ]
     for number in range(30):
         site = pick(["rig_1", "rig_1", "rig_2", "rig_4", "", "_a b/c+%"])
         names = rng.sample(usual, pick([5, 6, 6])) + rng.sample(extras, pick([0, 2, 5]))

@@ -13,6 +13,8 @@ MANY_PARTITIONS = {
     "spark.sql.shuffle.partitions": "7",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
+# On a few rows, the JVM's optimising compiler costs more time than it saves.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 def local_session(scratch: Path) -> SparkSession:
@@ -21,7 +23,7 @@ def local_session(scratch: Path) -> SparkSession:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={scratch}",
+        "spark.driver.extraJavaOptions": f"{_QUICK_START} -Dderby.system.home={scratch}",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.session.timeZone": "America/New_York",

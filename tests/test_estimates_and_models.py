@@ -98,13 +98,18 @@ def test_reorder_model_beats_ranking_by_visits_on_the_held_out_month(spark, samp
     scores = customer_reorder_model(spark, sample_dir, str(tmp_path))
     assert_matches_sql(scores.drop("probability"), sample_dir, sales_sql.CUSTOMER_HISTORY_BEFORE_JUNE_SQL)
     table = scores.toArrow()
-    probability, visits, bought = (table[name].to_numpy() for name in ("probability", "visits", "bought_in_june"))
+    probability, visits, bought = (
+        table[name].to_numpy() for name in ("probability", "visits", "bought_in_june")
+    )
     assert ((probability >= 0) & (probability <= 1)).all()
     assert area_under_curve(probability, bought) > area_under_curve(visits, bought)
     assert abs(probability.mean() - bought.mean()) < 0.1
 
     quality = spark.read.parquet(f"{tmp_path}/reorder_model/quality").select("ranking", "auc")
-    assert_rows(quality, [("model", area_under_curve(probability, bought)), ("visits", area_under_curve(visits, bought))])
+    assert_rows(
+        quality,
+        [("model", area_under_curve(probability, bought)), ("visits", area_under_curve(visits, bought))],
+    )
 
 
 def test_sales_in_the_target_month_change_no_probability(spark, sample_dir):
@@ -125,12 +130,16 @@ def test_customers_are_scored_even_without_a_history_to_learn_from(spark):
 def simulated_readings() -> list[tuple]:
     """Made-up hourly readings of six sites under one weather, with one fault of each kind planted."""
     rng = random.Random(2)
-    weather = np.interp(np.arange(2400) / 24, range(101), [0.15 * day + rng.gauss(0, 2) for day in range(101)])
+    weather = np.interp(
+        np.arange(2400) / 24, range(101), [0.15 * day + rng.gauss(0, 2) for day in range(101)]
+    )
     rows = []
     for site in range(6):
         for hour in range(24 * 10 * (site == 5), 2400):
             air = 8 + site + weather[hour] + 4 * math.sin(math.pi * (hour % 24 - 8) / 12)
-            first, second = air + rng.gauss(0, 0.3), 1.3 * air + 14 * (11 <= hour % 24 <= 13) + rng.gauss(0, 0.5)
+            first, second = air + rng.gauss(0, 0.3), 1.3 * air + 14 * (
+                11 <= hour % 24 <= 13
+            ) + rng.gauss(0, 0.5)
             first = {(0, 500): first + 15, (1, 700): -127}.get((site, hour), first)
             first = 19.5 if site == 2 and 1000 <= hour < 1030 else first
             second += max(hour - 1440, 0) / 24 * 0.15 * (site == 3)
@@ -153,7 +162,9 @@ def test_planted_faults_are_found_and_nothing_else(spark):
     assert spike.start_time == at("2021-01-21 20:00")
     assert spike.observed - spike.expected == pytest.approx(15, abs=1.5)
     assert code.observed == -127
-    assert (stuck.start_time, stuck.end_time, stuck.readings) == (at("2021-02-11 16:00"), at("2021-02-12 21:00"), 30)
+    assert (stuck.start_time, stuck.end_time, stuck.readings) == (
+        at("2021-02-11 16:00"), at("2021-02-12 21:00"), 30
+    )
     assert at("2021-03-02") < drift.start_time < at("2021-03-22")
     assert drift.end_time == at("2021-04-10 23:00")
     assert drift.observed > drift.expected + 2

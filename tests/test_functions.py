@@ -76,14 +76,18 @@ def test_only_exact_and_real_times_are_read(spark):
 
 
 def test_times_in_another_pattern_keep_their_wall_clock(spark):
-    found = apply(spark, lambda v: dates.parse_time(v, "dd/MM/yyyy HH:mm"), "string", ["14/03/2021 02:30", "x"])
+    found = apply(
+        spark, lambda v: dates.parse_time(v, "dd/MM/yyyy HH:mm"), "string", ["14/03/2021 02:30", "x"]
+    )
     assert found == [at("2021-03-14 02:30"), None]
 
 
 def test_clock_arithmetic_ignores_daylight_saving(spark):
     rows = frame(spark, "a timestamp_ntz, b timestamp_ntz", [(at("2021-03-14"), at("2021-03-14 02:30:09.9"))])
     seconds = dates.time_of_day("b")
-    result = rows.select(seconds, dates.format_hms(seconds), dates.hour_start("b"), dates.seconds_between("a", "b"))
+    result = rows.select(
+        seconds, dates.format_hms(seconds), dates.hour_start("b"), dates.seconds_between("a", "b")
+    )
     assert_rows(result, [(9009, "02:30:09", at("2021-03-14 02:00"), 9009)])
     assert dates.parse_hms("02:30:09") == 9009
 

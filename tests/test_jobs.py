@@ -70,11 +70,15 @@ def test_each_terminal_gets_a_message_with_all_its_rows(spark, data_dir, tmp_pat
 
 def test_dashboard_refresh(spark, tmp_path):
     export = tmp_path / "export.csv"
-    lines = ['1,007,"East, Upper",V1,10,0,0,0,0,0,10', "2,007,,V1,15,0,0,5,0,0,20", "3,B,NA,NA,5,0,0,0,0,NA,5"]
+    lines = [
+        '1,007,"East, Upper",V1,10,0,0,0,0,0,10', "2,007,,V1,15,0,0,5,0,0,20", "3,B,NA,NA,5,0,0,0,0,NA,5"
+    ]
     export.write_text("\n".join([",".join(HEADERS), *lines]))
     output = f"{tmp_path}/dashboard"
     run_dashboard_refresh(spark, str(export), output, Thresholds(0, 0, 0, 0))
-    shown = run_dashboard_refresh(spark, str(export), output, Thresholds(area=9, top_area=10, truck=5, customer=29))
+    shown = run_dashboard_refresh(
+        spark, str(export), output, Thresholds(area=9, top_area=10, truck=5, customer=29)
+    )
     assert_rows(
         shown,
         [
@@ -103,7 +107,10 @@ def test_temperature_report(spark, tmp_path):
         (tmp_path / "sites" / name).write_text(content)
     for _ in range(2):
         daily = run_temperature_report(spark, f"{tmp_path}/sites", f"{tmp_path}/report", ["007"])
-    assert_rows(daily, [("007", "March", on("2021-03-01"), 2, 15.0, 21.0), ("pool", "Mar", on("2021-03-02"), 1, 5.0, None)])
+    assert_rows(
+        daily,
+        [("007", "March", on("2021-03-01"), 2, 15.0, 21.0), ("pool", "Mar", on("2021-03-02"), 1, 5.0, None)],
+    )
 
     def published(name):
         return spark.read.parquet(f"{tmp_path}/report/{name}")
@@ -116,7 +123,9 @@ def test_temperature_report(spark, tmp_path):
 def test_monthly_batches_hold_every_order_once(spark, awkward_dir):
     orders = read_table(spark, awkward_dir, "sale_orders")
     batches = monthly_batches(orders)
-    assert list(batches) == ["2020-12", "2021-01", "2021-03", "2021-04", "2021-05", "2021-06", "2021-07", "unsynced"]
+    assert list(batches) == [
+        "2020-12", "2021-01", "2021-03", "2021-04", "2021-05", "2021-06", "2021-07", "unsynced"
+    ]
     assert_rows(orders, [row for batch in batches.values() for row in batch.collect()])
 
 
@@ -165,7 +174,9 @@ def test_the_archive_does_not_depend_on_the_order_or_number_of_merges(spark, awk
 
     all_rows = parsed_readings_sql(f"(FROM sensor_readings UNION ALL FROM ({MERGED_LOGGER_FILES_SQL}))")
     unreadable = f"SELECT site, source_file, date_time FROM ({all_rows}) WHERE reading_time IS NULL"
-    assert_matches_sql(archive.read_unreadable().select("site", "source_file", "date_time"), awkward_dir, unreadable)
+    assert_matches_sql(
+        archive.read_unreadable().select("site", "source_file", "date_time"), awkward_dir, unreadable
+    )
 
 
 def test_validation_writes_every_reading_to_one_of_two_tables(spark, awkward_dir, tmp_path):
@@ -180,6 +191,18 @@ def test_validation_writes_every_reading_to_one_of_two_tables(spark, awkward_dir
 def test_command_line_writes_a_report_for_the_given_dates(spark, awkward_dir, tmp_path, capsys):
     dates = ["--start", "2021-03-01", "--end", "2021-03-14"]
     with patch.object(cli, "build_session", return_value=spark):
-        cli.main(["report", "daily_totals", "--tables", awkward_dir, *dates, "--output", str(tmp_path), "--format", "csv"])
+        cli.main(
+            [
+                "report",
+                "daily_totals",
+                "--tables",
+                awkward_dir,
+                *dates,
+                "--output",
+                str(tmp_path),
+                "--format",
+                "csv",
+            ]
+        )
     assert "2021-03-14" in capsys.readouterr().out
     assert_rows(read_csv(spark, f"{tmp_path}/daily_totals").select("sale_date"), [(on("2021-03-14"),)])

@@ -67,7 +67,9 @@ def test_tied_values_share_a_rank(ledger, ledger_rows):
 
 
 def test_previous_row_is_found_across_gaps_of_any_width(spark):
-    keys = sorted({sign * (2**bits + step) for sign in (1, -1) for bits in range(0, 63, 4) for step in (-1, 0)})
+    keys = sorted(
+        {sign * (2**bits + step) for sign in (1, -1) for bits in range(0, 63, 4) for step in (-1, 0)}
+    )
     rows = frame(spark, "key bigint", [(key,) for key in keys])
     found = ordering.with_previous(rows, "key", ["key"], "previous").select("key", "previous.key")
     assert_rows(found, zip(keys, [None, *keys]))
@@ -113,8 +115,12 @@ def test_a_shared_key_gives_one_link_per_further_node(spark):
 @pytest.mark.parametrize("inline_sites", [1000, 10], ids=["few sites", "grid search"])
 def test_nearest_sites(spark, inline_sites):
     rng = random.Random(11)
-    sites = [(n, float(rng.randint(-20, 20)), float(rng.randint(-20, 20))) for n in rng.sample(range(150), 150)]
-    points = [(rng.randint(-50, 50) / 2, rng.randint(-50, 50) / 2) for _ in range(300)] + [(900.0, -900.0)] * 2
+    sites = [
+        (n, float(rng.randint(-20, 20)), float(rng.randint(-20, 20))) for n in rng.sample(range(150), 150)
+    ]
+    points = [
+        (rng.randint(-50, 50) / 2, rng.randint(-50, 50) / 2) for _ in range(300)
+    ] + [(900.0, -900.0)] * 2
     expected = [(x, y, min(((x - a) ** 2 + (y - b) ** 2, n) for n, a, b in sites)[1]) for x, y in points]
     found = with_nearest_site(
         frame(spark, "x double, y double", [*points, (None, 1.0)]),
@@ -159,7 +165,9 @@ def test_search_terms_are_literal_and_never_span_columns(spark, words, kept):
 
 
 def test_thresholds_are_strict_and_shares_cover_what_is_left(spark):
-    rows = frame(spark, "key string, n bigint", [("a", 5000), ("b", 6000), (None, 18000), ("d", 9000), ("d", None)])
+    rows = frame(
+        spark, "key string, n bigint", [("a", 5000), ("b", 6000), (None, 18000), ("d", 9000), ("d", None)]
+    )
     totals = totals_above(rows, "key", ["n"], 5000, "total")
     assert_rows(share_of_total(totals, "total", "share"), [("b", 6000, 0.25), (None, 18000, 0.75)])
     assert totals_above(rows, "key", ["n"], 5000, "total", skip_nulls=True).count() == 3
@@ -175,7 +183,9 @@ def test_tables_are_stacked_by_name_and_aligned_by_key(spark):
     left = frame(spark, "key int, a int", [(1, 10), (None, 20)])
     right = frame(spark, "b int, key int", [(30, None), (40, 2)])
     assert_rows(align_by_key(left, [right], ["key"], fill={"b": 0}), [(1, 10, 0), (None, 20, 30)])
-    assert_rows(union_by_name([left, right]), [(1, 10, None), (None, 20, None), (None, None, 30), (2, None, 40)])
+    assert_rows(
+        union_by_name([left, right]), [(1, 10, None), (None, 20, None), (None, None, 30), (2, None, 40)]
+    )
 
 
 def test_profile_treats_all_nans_and_both_zeros_as_one_value(spark):
@@ -194,6 +204,8 @@ def test_digest_lists_rows_in_order_inside_the_template(spark):
     message = report_digest(rows, [], ["name"], {"<Name>": "name"}, template).first()
     assert message.table_rows == "<tr><td>a&amp;</td></tr><tr><td>b</td></tr><tr><td></td></tr>"
     assert message.body.startswith("<style>p {margin: 0}</style><table")
-    assert message.body.endswith(f"<th>&lt;Name&gt;</th></tr></thead><tbody>{message.table_rows}</tbody></table>100%")
+    assert message.body.endswith(
+        f"<th>&lt;Name&gt;</th></tr></thead><tbody>{message.table_rows}</tbody></table>100%"
+    )
     with pytest.raises(ValueError, match="exactly once"):
         MessageTemplate("Hello", "no place for it")

@@ -76,6 +76,8 @@ def test_a_hot_customer_and_a_hot_trip_are_split_over_tasks(spark, sample_dir):
         }
     )
     with settings(spark, as_if_large):
-        totals = daily.daily_totals(extract.extract_sales(replace(tables, sale_orders=orders), sales.HALF_YEAR))
+        totals = daily.daily_totals(
+            extract.extract_sales(replace(tables, sale_orders=orders), sales.HALF_YEAR)
+        )
         totals.collect()
     assert {"customer_id", "trip_id"} <= set(re.findall(r"Join\(skew=true\) \[(\w+)", executed_plan(totals)))

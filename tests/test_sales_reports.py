@@ -61,7 +61,11 @@ def test_a_sale_is_listed_per_loading_with_a_possibly_negative_outright(tables):
     flat = extract.flatten(extract.extract_fact(tables, HALF_YEAR)).where("sale_id IN (3, 4)")
     assert_rows(
         flat.select("sale_id", "terminal_name", "vehicle_model", "driver_name", "refill_6kg", "outright_6kg"),
-        [(3, "T1", "Truck", "a  c", 3, -1), (3, "T2", "Truck", "a  c", 3, -1), (4, None, "STAFF", "a  c", 0, 0)],
+        [
+            (3, "T1", "Truck", "a  c", 3, -1),
+            (3, "T2", "Truck", "a  c", 3, -1),
+            (4, None, "STAFF", "a  c", 0, 0),
+        ],
     )
 
 
@@ -92,7 +96,9 @@ def test_exactly_six_hours_is_a_long_day(tables):
     report = assets.asset_daily_all(extract.extract_sales(tables, HALF_YEAR))
     shown = ["vehicle_reg", "time_in_market_text"]
     assert_rows(assets.long_day_assets(report).select(shown), [("V1", "06:00:00")])
-    assert_rows(assets.long_day_assets(report, "05:59:59").select(shown), [("V1", "06:00:00"), ("V3", "05:59:59")])
+    assert_rows(
+        assets.long_day_assets(report, "05:59:59").select(shown), [("V1", "06:00:00"), ("V3", "05:59:59")]
+    )
 
 
 def test_every_considered_sale_is_either_extracted_or_dropped(spark, awkward_dir):

@@ -26,7 +26,7 @@ from tests.sessions import MANY_PARTITIONS, settings
 
 
 @hypothesis_settings(max_examples=8, deadline=None, database=None, derandomize=True)
-@given(texts=st.lists(st.text(' ,"\\\r\n\t#\'NAé﻿\U0001f525', max_size=6), min_size=60, max_size=60))
+@given(texts=st.lists(st.text(' ,"\\\r\n\t#\'NAé\ufeff\U0001f525', max_size=6), min_size=60, max_size=60))
 @example(texts=[*AWKWARD_TEXT, "x" * 50_000, '""', '"', "\r", "\0", "a\0b"])
 def test_text_survives_csv(spark, tmp_path_factory, texts):
     rows = frame(spark, "a string, n int, b string", [(text, n, text) for n, text in enumerate(texts)])
@@ -73,7 +73,7 @@ def test_headers_become_plain_unique_names(spark):
 def site_folders(tmp_path):
     root = tmp_path / "site data+1"
     files = {
-        "roof/a.csv": "﻿T1,T2\n" + "".join(f"{n},{-n}\n" for n in range(300)) + "T1,T2\n",
+        "roof/a.csv": "\ufeffT1,T2\n" + "".join(f"{n},{-n}\n" for n in range(300)) + "T1,T2\n",
         "roof/b 100%.csv": '\r\nNote,"T2",T1\r\n' + '"x,y",2,1\r\n\r\n' * 40 + "short",
         "pool/2021/c.csv": "T2\n7\n",
         "pool/header only.csv": "T1,T2\n",
@@ -143,14 +143,19 @@ def test_extract_joins_two_databases(spark, sales_database, tmp_path):
     staff_database = embedded_database(
         spark,
         """CREATE TABLE trips (trip_id BIGINT, vehicle_id BIGINT, driver_id BIGINT, first_name VARCHAR(9),
-           middle_name VARCHAR(9), last_name VARCHAR(9), payroll_number VARCHAR(9), phone_number VARCHAR(9))""",
-        "INSERT INTO trips VALUES (1, 8, 1, 'Zoë ', NULL, '李', '007', NULL), (2, 8, NULL, '', '', '', '', '')",
+           middle_name VARCHAR(9), last_name VARCHAR(9), payroll_number VARCHAR(9),
+           phone_number VARCHAR(9))""",
+        "INSERT INTO trips VALUES (1, 8, 1, 'Zoë ', NULL, '李', '007', NULL)",
+        "INSERT INTO trips VALUES (2, 8, NULL, '', '', '', '', '')",
     )
     sources = sales_database.table("orders", "sale_id"), staff_database.table("trips", "trip_id")
     crew = (8, "Zoë   李", "007", None)
     assert_rows(
         run_database_extract(spark, *sources, HALF_YEAR, str(tmp_path)),
-        [(-5, 1, 7, at("2021-01-01"), Decimal("0.01"), *crew), (2, 1, None, at("2021-06-30 23:59:59.999999"), None, *crew)],
+        [
+            (-5, 1, 7, at("2021-01-01"), Decimal("0.01"), *crew),
+            (2, 1, None, at("2021-06-30 23:59:59.999999"), None, *crew),
+        ],
     )
 
 

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldmetrics import storage
-from fieldmetrics.sources.datasets import Bundle
+from fieldmetrics.sources.csv_files import read_csv, write_csv
+from fieldmetrics.sources.datasets import Bundle, write_dataset
 from fieldmetrics.sources.stored_tables import DatedTable, SummaryTable
 from tests.building import frame, on
 from tests.comparing import assert_rows
@@ -31,6 +32,23 @@ def test_a_failed_edition_leaves_the_published_bundle_whole(spark, tmp_path):
         assert (bundle.read("a").count(), bundle.read("b").count()) == (size, size)
 
 
+def test_a_bundle_can_be_published_as_csv(spark, tmp_path):
+    bundle = Bundle(spark, str(tmp_path))
+    bundle.publish({"a": spark.range(2)}, write=write_csv)
+    assert_rows(read_csv(spark, bundle.path("a")), [(0,), (1,)])
+
+
+@pytest.mark.parametrize("write", [write_dataset, write_csv])
+def test_only_an_earlier_result_is_ever_replaced(spark, tmp_path, write):
+    (tmp_path / "interrupted/_temporary").mkdir(parents=True)
+    assert write(spark.range(2), f"{tmp_path}/interrupted").count() == 2
+    (tmp_path / "notes.txt").write_text("not a result")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write(spark.range(2), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "not a result"
+
+
 def test_a_rewrite_that_stops_after_clearing_the_table_is_finished_later(spark, tmp_path):
     table = SummaryTable(spark, f"{tmp_path}/table", "id bigint")
     table.overwrite(spark.range(2))

@@ -45,12 +45,14 @@ def replay(spark, awkward_dir, tmp_path):
 
 
 def test_streamed_scorecard_equals_the_batch_one(spark, awkward_dir, replay):
-    feed = replay("sale_orders", partial(ScorecardFeed, SalesTables.read(spark, awkward_dir), HALF_YEAR))
+    load_tables = partial(SalesTables.read, spark, awkward_dir)
+    feed = replay("sale_orders", partial(ScorecardFeed, spark, load_tables, HALF_YEAR))
     assert_matches_sql(feed.read(), awkward_dir, sales_sql.DAILY_SCORECARD_SQL)
 
 
 def test_each_long_day_is_announced_once(spark, awkward_dir, replay):
-    feed = replay("sale_orders", partial(LongDayAlertFeed, SalesTables.read(spark, awkward_dir), HALF_YEAR))
+    load_tables = partial(SalesTables.read, spark, awkward_dir)
+    feed = replay("sale_orders", partial(LongDayAlertFeed, spark, load_tables, HALF_YEAR))
     long_days = f"""SELECT vehicle_reg, vehicle_model, load_capacity, sale_date
         FROM ({sales_sql.NON_RETAIL_VEHICLE_DAYS_SQL}) WHERE time_in_market >= 21600"""
     assert assert_matches_sql(feed.read(), awkward_dir, long_days) > 0
@@ -60,10 +62,13 @@ def test_each_long_day_is_announced_once(spark, awkward_dir, replay):
 def test_streamed_files_give_the_batch_readings_and_statistics(spark, awkward_dir, replay):
     feed = replay("logger_files", partial(LoggerFileFeed, spark))
     lines = f"({sensors_sql.MERGED_LOGGER_FILES_SQL})"
-    inventory = f"SELECT site, count(DISTINCT source_file) file_count, count(*) row_count FROM {lines} GROUP BY 1"
+    inventory = f"""SELECT site, count(DISTINCT source_file) AS file_count, count(*) AS row_count
+        FROM {lines} GROUP BY site"""
     assert_matches_sql(feed.readings(), awkward_dir, sensors_sql.MERGED_LOGGER_FILES_SQL)
     assert_matches_sql(feed.read().select("site", "file_count", "row_count"), awkward_dir, inventory)
-    assert_matches_sql(feed.read().drop("file_count", "row_count"), awkward_dir, sensors_sql.site_statistics_sql(lines))
+    assert_matches_sql(
+        feed.read().drop("file_count", "row_count"), awkward_dir, sensors_sql.site_statistics_sql(lines)
+    )
 
 
 def test_files_are_picked_up_from_site_folders(spark, tmp_path):
@@ -72,14 +77,19 @@ def test_files_are_picked_up_from_site_folders(spark, tmp_path):
     for name, content in {"a.csv": "Temperature1\n10\n20\n", "b.csv": "Year,Temperature1\n2021,30\n"}.items():
         (tmp_path / "sites/roof" / name).write_text(content)
         statistics = feed.run(stream_csv_folders(spark, f"{tmp_path}/sites"))
-    assert_rows(statistics.select("site", "file_count", "row_count", "mean1", "sd1"), [("roof", 2, 3, 20.0, 10.0)])
+    assert_rows(
+        statistics.select("site", "file_count", "row_count", "mean1", "sd1"), [("roof", 2, 3, 20.0, 10.0)]
+    )
 
 
 def test_a_reading_counts_once_across_files_batches_and_replays(spark, tmp_path):
     first = reading("roof", "2021-03-14 02:10:00", 1.01, None)
     batches = [
         [first, first, reading("roof", "2021-03-15 09:00:00", 5, 6)],
-        [reading("roof", "2021-03-14 02:10:00", 1.01, float("nan"), file="b.csv"), ("roof", "b.csv", "no time")],
+        [
+            reading("roof", "2021-03-14 02:10:00", 1.01, float("nan"), file="b.csv"),
+            ("roof", "b.csv", "no time"),
+        ],
         [reading("roof", "2021-03-14 02:10:00", 1.02, None)],
         [],
     ]
