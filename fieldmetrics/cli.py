@@ -16,7 +16,7 @@ from fieldmetrics.jobs import restatement, sales_exports, sensor_archive
 from fieldmetrics.jobs.dashboard_refresh import run_dashboard_refresh
 from fieldmetrics.jobs.database_extract import run_database_extract
 from fieldmetrics.jobs.incremental_load import backfill_sales_fact
-from fieldmetrics.jobs.sales_report import sales_report_job
+from fieldmetrics.jobs.sales_report import run_sales_report
 from fieldmetrics.jobs.temperature_report import run_temperature_report
 from fieldmetrics.plans.dashboard import queries as dashboard_queries
 from fieldmetrics.plans.dashboard.panels import Thresholds
@@ -28,7 +28,7 @@ from fieldmetrics.sources.csv_files import write_csv
 from fieldmetrics.sources.csv_folders import stream_csv_folders
 from fieldmetrics.sources.database import Database, DatabaseTable
 from fieldmetrics.sources.datasets import write_dataset
-from fieldmetrics.sources.tables import SalesTables, stream_table
+from fieldmetrics.sources.tables import Location, SalesTables, stream_table
 from fieldmetrics.streaming.sales import LongDayAlertFeed, ScorecardFeed
 from fieldmetrics.streaming.sensors import LoggerFileFeed, SensorHourlyFeed
 
@@ -71,7 +71,10 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--end", type=dt.date.fromisoformat, default=sales_queries.HALF_YEAR.end)
         return command
 
-    sales = add("sales-report", _sales_report, "tables", "output", dated=True)
+    sales = add("sales-report", _sales_report, "output", dated=True)
+    inputs = sales.add_mutually_exclusive_group(required=True)
+    inputs.add_argument("--tables", metavar="PATH", help="a folder of Parquet tables")
+    inputs.add_argument("--sources", metavar="PATH", help="a JSON file that says where each table is")
     report = add("report", _report, "tables", dated=True)
     for command in (sales, report):
         command.add_argument("--run-date", type=dt.date.fromisoformat, help="default: the day after --end")
@@ -88,8 +91,11 @@ def _parser() -> argparse.ArgumentParser:
 
     temperature = add("temperature-report", _temperature_report, "input", "output")
     temperature.add_argument("--main-sites", nargs="+", default=MAIN_SITES, metavar="SITE")
+    temperature.add_argument(
+        "--time-pattern", help="for loggers that don't write ISO times: 'dd/MM/yyyy HH:mm'"
+    )
 
-    add("database-extract", _database_extract, "sales-source", "staff-source", "output", dated=True)
+    add("database-extract", _database_extract, "sources", "output", dated=True)
     add("backfill", _backfill, "tables", "output", dated=True)
 
     sales_feed = add("sales-feed", _sales_feed, "inbox", "tables", "output", dated=True)
@@ -103,7 +109,11 @@ def _parser() -> argparse.ArgumentParser:
 
 def _sales_report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Publish the daily sales reports, their bundle and the message."""
-    return sales_report_job(spark, options.tables, options.output, _period(options), _run_date(options))
+    if options.sources:
+        tables = SalesTables.load(spark, _locations(options.sources))
+    else:
+        tables = SalesTables.read(spark, options.tables)
+    return run_sales_report(tables, _period(options), _run_date(options), options.output)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -125,13 +135,17 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _temperature_report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Merge the sites' folders of logger files and publish the temperature report."""
-    return run_temperature_report(spark, options.input, options.output, options.main_sites)
+    return run_temperature_report(
+        spark, options.input, options.output, options.main_sites, options.time_pattern
+    )
 
 
 def _database_extract(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Land sales and their crews from two databases, each described by a JSON file."""
-    sources = _database_table(options.sales_source), _database_table(options.staff_source)
-    return run_database_extract(spark, *sources, _period(options), options.output)
+    """Land sales and their crews from the two databases that a JSON file names."""
+    sources = _locations(options.sources)
+    return run_database_extract(
+        spark, sources["sale_orders"], sources["trip_plans"], _period(options), options.output
+    )
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -166,8 +180,11 @@ def _run_date(options: argparse.Namespace) -> dt.date:
     return options.run_date or options.end + dt.timedelta(days=1)
 
 
-def _database_table(settings_file: str) -> DatabaseTable:
+def _locations(sources_file: str) -> dict[str, Location]:
     """Connection details come from a file, which keeps passwords out of the process list."""
-    settings = json.loads(Path(settings_file).read_text())
-    table, split_by = settings.pop("table"), settings.pop("split_by", None)
-    return Database(**settings).table(table, split_by)
+
+    def database_table(table: str, split_by: str | None = None, **connection) -> DatabaseTable:
+        return Database(**connection).table(table, split_by)
+
+    sources = json.loads(Path(sources_file).read_text())
+    return {name: at if isinstance(at, str) else database_table(**at) for name, at in sources.items()}

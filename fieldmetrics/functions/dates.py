@@ -27,6 +27,7 @@ WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturd
 
 ONE_DAY = dt.timedelta(days=1)
 
+_EPOCH = dt.date(1970, 1, 1)
 _ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 
 
@@ -82,18 +83,17 @@ def parse_date(text: ColumnOrName) -> Column:
     return F.when(text.rlike(rf"\A{_ISO_DATE}\z"), text.try_cast("date"))
 
 
-def parse_time(text: ColumnOrName, pattern: str | None = None) -> Column:
-    """A wall-clock time; null for other text and impossible times.
-
-    The text must be exactly ``YYYY-MM-DD HH:MM:SS``, or follow the Spark datetime ``pattern``.
-    """
+def parse_time(text: ColumnOrName) -> Column:
+    """A time written exactly as ``YYYY-MM-DD HH:MM:SS``; null for other text and impossible times."""
     text = as_column(text)
-    if pattern is None:
-        return F.when(text.rlike(rf"\A{_ISO_DATE} \d\d:\d\d:\d\d\z"), text.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(rf"\A{_ISO_DATE} \d\d:\d\d:\d\d\z"), text.try_cast("timestamp_ntz"))
+
+
+def parse_time_as(text: ColumnOrName, pattern: str) -> Column:
+    """A time in a Spark datetime pattern, cut to whole seconds; null for other text."""
     # Read as UTC, a time that the session's zone skips in spring is still a time.
     instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
-    since_epoch = F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
-    return midnight(dt.date(1970, 1, 1)) + since_epoch
+    return midnight(_EPOCH) + F.unix_seconds(instant) * F.expr("INTERVAL 1 SECOND")
 
 
 def time_of_day(time: ColumnOrName) -> Column:
@@ -114,7 +114,7 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 def time_slot(time: ColumnOrName, seconds: int) -> Column:
     """Number the consecutive spans of equal length into which wall-clock times fall."""
-    return F.floor(seconds_between(midnight(dt.date(1970, 1, 1)), time) / seconds)
+    return F.floor(seconds_between(midnight(_EPOCH), time) / seconds)
 
 
 def month_start(date: ColumnOrName) -> Column:

@@ -6,25 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldmetrics.plans.sensors import means, series, statistics
 from fieldmetrics.plans.sensors.logger_files import merge_logger_files
+from fieldmetrics.plans.sensors.readings import with_iso_times
 from fieldmetrics.plans.sensors.series import MAIN_SITES
 from fieldmetrics.sources.csv_folders import read_csv_folders
 from fieldmetrics.sources.datasets import write_dataset, write_datasets
 
 
-def run_folder_merge(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def run_folder_merge(
+    spark: SparkSession, input_dir: str, output_dir: str, time_pattern: str | None = None
+) -> DataFrame:
     """Merge ``<input_dir>/<site>/*.csv`` into ``readings/``, laid out by site, and return it.
 
-    A file that lies outside any site's folder has the empty text as its site.
+    Times written in ``time_pattern`` are made readable. A file that lies outside any site's folder
+    has the empty text as its site.
     """
     readings = merge_logger_files(read_csv_folders(spark, input_dir))
+    if time_pattern:
+        readings = with_iso_times(readings, time_pattern)
     return write_dataset(readings, f"{output_dir}/readings", ["site"]).fillna({"site": ""})
 
 
 def run_temperature_report(
-    spark: SparkSession, input_dir: str, output_dir: str, main_sites: Sequence[str] = MAIN_SITES
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    main_sites: Sequence[str] = MAIN_SITES,
+    time_pattern: str | None = None,
 ) -> DataFrame:
     """Merge the folders, publish the four tables of the report, and return the daily means."""
-    readings = run_folder_merge(spark, input_dir, output_dir)
+    readings = run_folder_merge(spark, input_dir, output_dir, time_pattern)
     published = write_datasets(
         {
             "sensor_inventory": statistics.sensor_inventory(readings),

@@ -9,14 +9,14 @@ from fieldmetrics.session import shuffle_partitions
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to a derived table that has few rows per key, letting Spark split hot keys.
+    """Join rows to a table that has few rows per key, in a way that lets Spark split hot keys.
 
     Spark broadcasts the table if it finds it small. Otherwise adaptive execution spreads a hot key
-    over many tasks, but only where both sides come straight from the join's own shuffle, and a
-    table that was just grouped on the key would skip it. Recomputing the keys hides that grouping.
+    over many tasks, but not if the step before or after the join shares its partitioning, as an
+    aggregate on the same key would. Recomputing the keys on both ends keeps the join to itself.
     """
-    rekeyed = table.withColumns({key: F.coalesce(key, key) for key in keys})
-    return rows.join(rekeyed, list(keys), how)
+    recomputed = {key: F.coalesce(key, key) for key in keys}
+    return rows.join(table.withColumns(recomputed), list(keys), how).withColumns(recomputed)
 
 
 def with_group_value(

@@ -91,7 +91,8 @@ def with_previous(rows: DataFrame, key: str, columns: Sequence[str], name: str)
     ``key`` is a unique integer and may have gaps. Rows that share its leading bits form a block
     of bounded size, and a block's first row looks at the last row of the block before it.
     """
-    valued = rows.withColumns({"_key": F.col(key).cast("bigint"), "_value": F.struct(*columns)})
+    # Known not to be null, the key draws no extra filters, and the levels share one pass.
+    valued = rows.withColumns({"_key": F.zeroifnull(key).cast("bigint"), "_value": F.struct(*columns)})
     return _lag_in_blocks(valued, _BLOCK_BITS).select(*rows.columns, F.col("_previous").alias(name))
 
 

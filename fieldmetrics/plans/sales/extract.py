@@ -181,7 +181,7 @@ def _extract(tables: SalesTables, period: Period, ignore_case: bool, loadings: D
         .join(loadings, "trip_id", "left")
         .withColumns({"vehicle_model": F.trim("vehicle_model"), "loadings": F.expr("coalesce(loadings, 1)")})
     )
-    sales = _orders_with_quantities(tables, period, ignore_case).join(customers, "customer_id")
+    sales = lookup(_orders_with_quantities(tables, period, ignore_case), customers, ["customer_id"])
     return lookup(sales, trips, ["trip_id"])
 
 

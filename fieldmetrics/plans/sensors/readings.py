@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldmetrics.functions.dates import parse_time
+from fieldmetrics.functions.dates import parse_time, parse_time_as
 from fieldmetrics.functions.numbers import finite
 
 CHANNELS = {1: "temperature1", 2: "temperature2"}
@@ -22,6 +22,17 @@ def blank_missing(readings: DataFrame) -> DataFrame:
     return readings.withColumns({name: finite(name) for name in TEMPERATURES})
 
 
+def with_iso_times(readings: DataFrame, pattern: str) -> DataFrame:
+    """Rewrite the time and date of the rows whose ``date_time`` follows another pattern."""
+    time = parse_time_as("date_time", pattern)
+    return readings.withColumns(
+        {
+            "date_time": F.coalesce(time.cast("string"), "date_time"),
+            "date_text": F.coalesce(time.cast("date").cast("string"), "date_text"),
+        }
+    )
+
+
 def timed(readings: DataFrame) -> DataFrame:
     """The rows with a readable time, parsed as ``reading_time``, and missing temperatures null."""
     # Behind a generator the filter stays above the parsing, instead of parsing each row again.

@@ -67,12 +67,14 @@ class DatabaseTable:
 
 
 def jvm_time_zone(spark: SparkSession) -> str:
-    """The zone in which JDBC interprets timestamps that have none."""
-    return spark._jvm.java.util.TimeZone.getDefault().getID()
+    """The zone in which JDBC interprets timestamps that have none; ``Z`` for UTC."""
+    return spark._jvm.java.time.ZoneId.systemDefault().normalized().toString()
 
 
 def _as_wall_clock(rows: DataFrame) -> DataFrame:
     """Undo the shift from the JVM's zone to UTC that timestamps undergo on their way in."""
-    zone = F.lit(jvm_time_zone(rows.sparkSession))
+    zone = jvm_time_zone(rows.sparkSession)
+    if zone == "Z":
+        return rows
     times = [name for name, data_type in rows.dtypes if data_type == "timestamp_ntz"]
-    return rows.withColumns({name: F.convert_timezone(F.lit("UTC"), zone, name) for name in times})
+    return rows.withColumns({name: F.convert_timezone(F.lit("Z"), F.lit(zone), name) for name in times})

@@ -67,7 +67,7 @@ class SalesTables:
     @classmethod
     def load(cls, spark: SparkSession, locations: Mapping[str, Location]) -> "SalesTables":
         """Read each table from a location of its own."""
-        return cls(**{name: load_source(spark, name, at) for name, at in locations.items()})
+        return cls(*[load_source(spark, table.name, locations[table.name]) for table in fields(cls)])
 
     def by_name(self) -> dict[str, DataFrame]:
         """The tables under their names."""

@@ -77,7 +77,7 @@ def test_only_exact_and_real_times_are_read(spark):
 
 def test_times_in_another_pattern_keep_their_wall_clock(spark):
     found = apply(
-        spark, lambda v: dates.parse_time(v, "dd/MM/yyyy HH:mm"), "string", ["14/03/2021 02:30", "x"]
+        spark, lambda v: dates.parse_time_as(v, "dd/MM/yyyy HH:mm"), "string", ["14/03/2021 02:30", "x"]
     )
     assert found == [at("2021-03-14 02:30"), None]
 

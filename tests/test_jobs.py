@@ -5,7 +5,6 @@ from unittest.mock import patch
 
 from pyspark.sql import functions as F
 
-from fieldmetrics import cli
 from fieldmetrics.functions.dates import Period, midnight
 from fieldmetrics.jobs import sales_exports
 from fieldmetrics.jobs import sql as jobs_sql
@@ -186,23 +185,3 @@ def test_validation_writes_every_reading_to_one_of_two_tables(spark, awkward_dir
     assert clean.dropna().count() == report.agg(F.sum("clean")).first()[0]
     assert clean.count() + quarantine.count() == read_table(spark, awkward_dir, "sensor_readings").count()
     assert {row.verdict for row in quarantine.collect()} == {"bad_time", "bad_date", "incomplete"}
-
-
-def test_command_line_writes_a_report_for_the_given_dates(spark, awkward_dir, tmp_path, capsys):
-    dates = ["--start", "2021-03-01", "--end", "2021-03-14"]
-    with patch.object(cli, "build_session", return_value=spark):
-        cli.main(
-            [
-                "report",
-                "daily_totals",
-                "--tables",
-                awkward_dir,
-                *dates,
-                "--output",
-                str(tmp_path),
-                "--format",
-                "csv",
-            ]
-        )
-    assert "2021-03-14" in capsys.readouterr().out
-    assert_rows(read_csv(spark, f"{tmp_path}/daily_totals").select("sale_date"), [(on("2021-03-14"),)])

@@ -3,11 +3,14 @@
 import re
 from collections import Counter
 from dataclasses import replace
+from unittest.mock import patch
 
+import pytest
 from pyspark.sql import functions as F
 
+from fieldmetrics.operators import ordering
 from fieldmetrics.plans.dashboard import queries as dashboard
-from fieldmetrics.plans.sales import daily, extract
+from fieldmetrics.plans.sales import daily, extract, regions
 from fieldmetrics.plans.sales import queries as sales
 from fieldmetrics.plans.sensors import queries as sensors
 from fieldmetrics.sources.tables import SalesTables
@@ -59,7 +62,12 @@ def test_an_early_page_needs_no_full_sort(spark, sample_dir):
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
-def test_a_hot_customer_and_a_hot_trip_are_split_over_tasks(spark, sample_dir):
+def test_checking_neighbouring_lines_takes_two_passes(spark, sample_dir):
+    assert len(scans(dashboard.dashboard_total_check(spark, sample_dir))) == 2
+
+
+@pytest.mark.parametrize("report", [daily.daily_totals, regions.driver_monthly])
+def test_a_hot_customer_and_a_hot_trip_are_split_over_tasks(spark, sample_dir, report):
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "24",
@@ -75,9 +83,8 @@ def test_a_hot_customer_and_a_hot_trip_are_split_over_tasks(spark, sample_dir):
             "trip_id": F.when(sale % 3 == 1, 700).otherwise(F.col("trip_id")),
         }
     )
-    with settings(spark, as_if_large):
-        totals = daily.daily_totals(
-            extract.extract_sales(replace(tables, sale_orders=orders), sales.HALF_YEAR)
-        )
-        totals.collect()
-    assert {"customer_id", "trip_id"} <= set(re.findall(r"Join\(skew=true\) \[(\w+)", executed_plan(totals)))
+    # Without checkpoints, the joins stay visible in the result's plan.
+    with settings(spark, as_if_large), patch.object(ordering, "checkpoint", lambda rows: rows):
+        result = report(extract.extract_sales(replace(tables, sale_orders=orders), sales.HALF_YEAR))
+        result.collect()
+    assert {"customer_id", "trip_id"} <= set(re.findall(r"Join\(skew=true\) \[(\w+)", executed_plan(result)))

@@ -60,6 +60,15 @@ def test_csv_types_can_be_inferred_and_a_declared_header_is_enforced(spark, tmp_
         read_csv(spark, str(path), "Total string, Area string").collect()
 
 
+def test_a_file_without_line_breaks_in_its_values_is_read_in_splits(spark, tmp_path):
+    path = tmp_path / "export.csv"
+    path.write_text("n,area\n" + "".join(f'{n},"East, {n}"\n' for n in range(200)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "512"}):
+        rows = read_csv(spark, str(path), "n int, area string", line_breaks=False)
+        assert rows.select(F.spark_partition_id()).distinct().count() > 1
+        assert_rows(rows, [(n, f"East, {n}") for n in range(200)])
+
+
 def test_headers_become_plain_unique_names(spark):
     headers = ["Sales.Area Name", "VRegNo", "Battery (V)", "", "6Kg", "Größe", "Note", "note", "NOTE"]
     plain = ["sales_area_name", "vreg_no", "battery_v", "x", "x6kg", "gr_e", "note", "note", "note"]
@@ -103,6 +112,16 @@ def test_uploaded_files_are_parsed_as_their_statement_says(spark, data_dir):
     assert assert_matches_sql(merged, data_dir, MERGED_LOGGER_FILES_SQL) > 0
 
 
+def test_a_long_upload_is_parsed_by_several_tasks(spark):
+    content = "Year\n" + "\n".join(map(str, range(30_001)))
+    uploads = frame(spark, "logger_files", [("roof/a.csv", "roof", at("2021-08-01"), content)])
+    years = merge_logger_files(uploaded_files(uploads)).select(
+        "year_number", F.spark_partition_id()
+    ).collect()
+    assert sorted(year for year, _ in years) == list(range(30_001))
+    assert len({task for _, task in years}) > 1
+
+
 def embedded_database(spark, *statements: str) -> Database:
     """An in-memory Derby database inside this process."""
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
