@@ -17,7 +17,7 @@ from fieldmetrics.jobs.dashboard_refresh import run_dashboard_refresh
 from fieldmetrics.jobs.database_extract import run_database_extract
 from fieldmetrics.jobs.incremental_load import backfill_sales_fact
 from fieldmetrics.jobs.sales_report import run_sales_report
-from fieldmetrics.jobs.temperature_report import run_temperature_report
+from fieldmetrics.jobs.temperature_report import run_folder_merge, run_temperature_report
 from fieldmetrics.plans.dashboard import queries as dashboard_queries
 from fieldmetrics.plans.dashboard.panels import Thresholds
 from fieldmetrics.plans.sales import queries as sales_queries
@@ -85,15 +85,21 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--format", choices=_WRITERS, default="parquet")
 
     dashboard = add("dashboard", _dashboard, "export", "output")
+    dashboard.add_argument(
+        "--no-line-breaks",
+        dest="line_breaks",
+        action="store_false",
+        help="no value holds a line break, so one large file can be read by many tasks",
+    )
     for panel in fields(Thresholds):
         flag = f"--{panel.name.replace('_', '-')}-threshold"
         dashboard.add_argument(flag, dest=panel.name, type=int, default=panel.default)
 
     temperature = add("temperature-report", _temperature_report, "input", "output")
     temperature.add_argument("--main-sites", nargs="+", default=MAIN_SITES, metavar="SITE")
-    temperature.add_argument(
-        "--time-pattern", help="for loggers that don't write ISO times: 'dd/MM/yyyy HH:mm'"
-    )
+    folder_merge = add("merge-folders", _merge_folders, "input", "output")
+    for command in (temperature, folder_merge):
+        command.add_argument("--time-pattern", help="for times that aren't ISO, such as 'dd/MM/yyyy HH:mm'")
 
     add("database-extract", _database_extract, "sources", "output", dated=True)
     add("backfill", _backfill, "tables", "output", dated=True)
@@ -130,7 +136,7 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Refresh the dashboard's datasets from its CSV export."""
     thresholds = Thresholds(*[getattr(options, panel.name) for panel in fields(Thresholds)])
-    return run_dashboard_refresh(spark, options.export, options.output, thresholds)
+    return run_dashboard_refresh(spark, options.export, options.output, thresholds, options.line_breaks)
 
 
 def _temperature_report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -140,6 +146,11 @@ def _temperature_report(spark: SparkSession, options: argparse.Namespace) -> Dat
     )
 
 
+def _merge_folders(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Merge the sites' folders of logger files into one typed table."""
+    return run_folder_merge(spark, options.input, options.output, options.time_pattern)
+
+
 def _database_extract(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Land sales and their crews from the two databases that a JSON file names."""
     sources = _locations(options.sources)

@@ -20,13 +20,18 @@ _CHART_ITEMS = {
 
 
 def run_dashboard_refresh(
-    spark: SparkSession, export: str, output_dir: str, thresholds: Thresholds = Thresholds()
+    spark: SparkSession,
+    export: str,
+    output_dir: str,
+    thresholds: Thresholds = Thresholds(),
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Publish the data table and every panel, and list each figure shown as ``panel, item, amount``.
 
-    The CSV is parsed once, into ``sales_table/``; the panels read their columns from there.
+    The CSV is parsed once, into ``sales_table/``; the panels read their columns from there. Each
+    file of the export is one task, unless ``line_breaks=False`` promises that no value holds one.
     """
-    rows = write_dataset(load_export(spark, export), f"{output_dir}/sales_table")
+    rows = write_dataset(load_export(spark, export, line_breaks), f"{output_dir}/sales_table")
     published = write_datasets(
         {
             "dashboard_kpis": panels.dashboard_kpis(rows),

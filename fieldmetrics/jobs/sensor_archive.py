@@ -79,11 +79,11 @@ def sensor_archive_upsert(spark: SparkSession, data_dir: str, output_dir: str |
 
 def sensor_reading_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the readings into ``clean/`` and ``quarantine/``, and report each file's faults."""
-    judged = quality.with_verdict(read_table(spark, data_dir, "sensor_readings"))
+    classified = quality.with_verdict(read_table(spark, data_dir, "sensor_readings"))
     is_clean = F.col("verdict") == "clean"
-    clean = judged.where(is_clean).select("site", "source_file", "reading_time", *TEMPERATURES)
+    clean = classified.where(is_clean).select("site", "source_file", "reading_time", *TEMPERATURES)
     written = write_datasets(
-        {"clean": clean, "quarantine": judged.where(~is_clean)},
+        {"clean": clean, "quarantine": classified.where(~is_clean)},
         storage.output_path(spark, output_dir, "sensor_validation"),
     )
     all_rows = written["quarantine"].unionByName(written["clean"], allowMissingColumns=True)

@@ -1,9 +1,14 @@
-"""The temperature report: from the sites' folders to inventory, means and statistics."""
+"""The temperature report: from the sites' folders to inventory, means and statistics.
+
+The input is laid out as ``<input_dir>/<site>/*.csv``; a file outside any site's folder has the
+empty text as its site. ``time_pattern`` makes times readable that loggers write in another form.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldmetrics import storage
 from fieldmetrics.plans.sensors import means, series, statistics
 from fieldmetrics.plans.sensors.logger_files import merge_logger_files
 from fieldmetrics.plans.sensors.readings import with_iso_times
@@ -15,14 +20,9 @@ from fieldmetrics.sources.datasets import write_dataset, write_datasets
 def run_folder_merge(
     spark: SparkSession, input_dir: str, output_dir: str, time_pattern: str | None = None
 ) -> DataFrame:
-    """Merge ``<input_dir>/<site>/*.csv`` into ``readings/``, laid out by site, and return it.
-
-    Times written in ``time_pattern`` are made readable. A file that lies outside any site's folder
-    has the empty text as its site.
-    """
-    readings = merge_logger_files(read_csv_folders(spark, input_dir))
-    if time_pattern:
-        readings = with_iso_times(readings, time_pattern)
+    """Merge the folders into one table in ``readings/``, laid out by site, and return it."""
+    readings = _read_sites(spark, input_dir, time_pattern)
+    # An empty site has no folder name of its own, and would come back as null.
     return write_dataset(readings, f"{output_dir}/readings", ["site"]).fillna({"site": ""})
 
 
@@ -33,15 +33,17 @@ def run_temperature_report(
     main_sites: Sequence[str] = MAIN_SITES,
     time_pattern: str | None = None,
 ) -> DataFrame:
-    """Merge the folders, publish the four tables of the report, and return the daily means."""
-    readings = run_folder_merge(spark, input_dir, output_dir, time_pattern)
-    published = write_datasets(
-        {
+    """Parse the folders once, publish the four tables of the report, and return the daily means."""
+    with storage.staged(_read_sites(spark, input_dir, time_pattern)) as readings:
+        tables = {
             "sensor_inventory": statistics.sensor_inventory(readings),
             "sensor_daily_mean": means.sensor_daily_mean(readings),
             "sensor_stats": statistics.sensor_stats(readings),
             "sensor_wide": series.sensor_wide(means.site_days(readings), main_sites),
-        },
-        output_dir,
-    )
-    return published["sensor_daily_mean"]
+        }
+        return write_datasets(tables, output_dir)["sensor_daily_mean"]
+
+
+def _read_sites(spark: SparkSession, input_dir: str, time_pattern: str | None) -> DataFrame:
+    readings = merge_logger_files(read_csv_folders(spark, input_dir))
+    return with_iso_times(readings, time_pattern) if time_pattern else readings

@@ -65,7 +65,7 @@ def _search_grids(places: DataFrame, sites: DataFrame, axes: Sequence[str]) -> D
 
 
 def _typical_spacing(sites: DataFrame, axes: Sequence[str]) -> float:
-    """The gap between sites spread over a surface, judged from quartiles to ignore outliers."""
+    """The gap between sites spread over a surface, taken from quartiles to ignore outliers."""
     quartiles = [F.percentile_approx(axis, [0.25, 0.75]) for axis in axes]
     extent = row_sum(pair[1] - pair[0] for pair in quartiles)
     return max(sites.agg(extent / F.sqrt(F.count("*"))).first()[0], 1e-6)

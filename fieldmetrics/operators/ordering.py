@@ -73,8 +73,8 @@ def date_ordinal(date: str, partition_by: Sequence[str] = ()) -> Column:
 def rank_descending(rows: DataFrame, value: str, partition_by: Sequence[str], name: str) -> DataFrame:
     """Add 1 plus the number of the partition's rows with a higher ``value``; ties share a rank.
 
-    Ranks are worked out on each partition's distinct values, which for counts are few. Neither
-    the value nor the partition may be null.
+    Ranks are worked out on each partition's distinct values. For counts these are few: k different
+    ones add up to at least k(k - 1) / 2. Neither the value nor the partition may be null.
     """
     rows = checkpoint(rows)
     keys = [*partition_by, value]

@@ -25,7 +25,7 @@ from fieldmetrics.plans.sensors.readings import ERROR_CODES, by_probe, timed
 _PROBE = ("site", "channel")
 # The hours on either side of an hour that its level is the median of.
 _LEVEL_REACH = 4
-# A day with fewer recorded hours has no level to judge drift by.
+# A day with fewer recorded hours has no level to measure drift by.
 _FEWEST_HOURS = 3
 # The standard deviation of normal errors whose median size, or mean size, is 1.
 _MEDIAN_ERROR_TO_SIGMA = 1.4826
@@ -143,23 +143,30 @@ def _spikes(values: DataFrame, hours: DataFrame, limits: FaultLimits) -> DataFra
 
 def _drift(hours: DataFrame, limits: FaultLimits) -> DataFrame:
     days = storage.materialize(_daily_levels(hours))
-    weather = (
+    weather = _shared_weather(days, limits)
+    astray = F.abs("excess") > F.greatest(limits.drift_sigmas * F.col("sigma"), F.lit(limits.drift_degrees))
+    compared = _with_excess(days, weather, limits).withColumn("expected", F.col("observed") - F.col("excess"))
+    runs = _with_runs(compared, F.when(astray, F.signum("excess")), "date", "spell").where(astray)
+    return _spells(runs, "spell").where(F.col("length") >= limits.drift_days)
+
+
+def _shared_weather(days: DataFrame, limits: FaultLimits) -> DataFrame:
+    """Per date, the ``weather`` that all probes follow and its ``weather_step`` from the day before.
+
+    Added up from typical steps, the weather doesn't jump when probes come and go, but its errors
+    pile up. They show as an excess that all probes share, which is put back into the weather.
+    """
+    first_guess = (
         days.groupBy("date")
         .agg(F.percentile_approx("step", 0.5).alias("weather_step"))
         .withColumn("weather", F.zeroifnull(sum_to_date("weather_step", "date")))
     )
-    # Added up from typical steps, the weather doesn't jump when probes come and go, but its errors
-    # pile up. They show as an excess that all probes share, which is put back into the weather.
-    implied_weather = F.col("weather") + F.try_divide("excess", "gain")
-    weather = (
-        _with_excess(days, weather, limits)
+    implied = F.col("weather") + F.try_divide("excess", "gain")
+    return (
+        _with_excess(days, first_guess, limits)
         .groupBy("date", "weather_step")
-        .agg(F.percentile_approx(implied_weather, 0.5).alias("weather"))
+        .agg(F.percentile_approx(implied, 0.5).alias("weather"))
     )
-    astray = F.abs("excess") > F.greatest(limits.drift_sigmas * F.col("sigma"), F.lit(limits.drift_degrees))
-    judged = _with_excess(days, weather, limits).withColumn("expected", F.col("observed") - F.col("excess"))
-    runs = _with_runs(judged, F.when(astray, F.signum("excess")), "date", "spell").where(astray)
-    return _spells(runs, "spell").where(F.col("length") >= limits.drift_days)
 
 
 def _daily_levels(hours: DataFrame) -> DataFrame:

@@ -35,19 +35,19 @@ def with_verdict(readings: DataFrame) -> DataFrame:
     return readings.withColumn("reading_time", parse_time("date_time")).withColumn("verdict", verdict)
 
 
-def file_faults(judged: DataFrame) -> DataFrame:
+def file_faults(classified: DataFrame) -> DataFrame:
     """Per file, its rows by verdict, and those whose time is in another file of the site too.
 
     The overlap is found by subtraction. A time that only one file has names that file when it is
     aggregated, so the readings never have to be joined back to their times.
     """
     file = ["site", "source_file"]
-    counts = judged.groupBy(*file).agg(
+    counts = classified.groupBy(*file).agg(
         F.count("*").alias("row_count"),
         *[F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in VERDICTS],
     )
     unshared = (
-        judged.dropna(subset="reading_time")
+        classified.dropna(subset="reading_time")
         .groupBy("site", "reading_time")
         .agg(
             F.min("source_file").alias("source_file"),

@@ -178,7 +178,7 @@ FROM probe LEFT JOIN line USING (site, channel)
 WHERE temperature IS NULL AND sibling NOT IN (-127, 85)
 """
 
-FILE_FAULTS_SQL = f"""{_WITH_READINGS}, judged AS (
+FILE_FAULTS_SQL = f"""{_WITH_READINGS}, classified AS (
     SELECT site, source_file,
            CASE WHEN reading_time IS NULL THEN 'bad_time'
                 WHEN date_text IS DISTINCT FROM date_time[:10] THEN 'bad_date'
@@ -195,7 +195,7 @@ SELECT site, source_file, count(*) AS row_count,
        count(*) FILTER (verdict = 'incomplete') AS incomplete,
        count(*) FILTER (verdict = 'clean') AS clean,
        count(*) FILTER (is_shared) AS overlapping
-FROM judged GROUP BY ALL
+FROM classified GROUP BY ALL
 """
 
 # ``file`` has each file's header names, and ``record`` those beside each data line's fields.

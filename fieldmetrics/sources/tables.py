@@ -13,6 +13,11 @@ from fieldmetrics.sources.schemas import SCHEMAS
 # A Parquet path (it holds a slash), the name of a catalog table, or a table in a database.
 Location = str | DatabaseTable
 
+# The most sale ids that are ever broadcast, and how much wider than their number a range must be
+# for that to pay.
+_BROADCAST_IDS = 1_000_000
+_SPARSE_RANGE = 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
@@ -74,22 +79,29 @@ class SalesTables:
         return {table.name: getattr(self, table.name) for table in fields(self)}
 
     def narrowed_to(self, orders: DataFrame) -> "SalesTables":
-        """The same database with only these orders, and only the id ranges that they refer to.
+        """The same database with only these orders, and little more than their lines and trips.
 
-        Ids rise with time, so a day or a batch of orders spans a thin range of them. Passing
-        that range to the scans spares reading and shuffling every other day's lines and trips.
-        Ids in any other order make this slower but never wrong.
+        Ids usually rise with time, so a day or a batch of orders spans a thin range of them, and
+        the scans can skip everything outside it. Where a few orders are scattered over a wide
+        range, their ids are broadcast to drop the other lines before the shuffle.
         """
-        first_sale, last_sale, first_trip, last_trip = orders.agg(
-            F.min("sale_id"), F.max("sale_id"), F.min("trip_id"), F.max("trip_id")
+        count, first_sale, last_sale, first_trip, last_trip = orders.agg(
+            F.count("*"), F.min("sale_id"), F.max("sale_id"), F.min("trip_id"), F.max("trip_id")
         ).first()
-        their_sales = F.col("sale_id").between(first_sale, last_sale)
+        are_scattered = 0 < count <= _BROADCAST_IDS and last_sale - first_sale > _SPARSE_RANGE * count
+
+        def their_lines(lines: DataFrame) -> DataFrame:
+            lines = lines.where(F.col("sale_id").between(first_sale, last_sale))
+            if are_scattered:
+                return lines.join(F.broadcast(orders.select("sale_id")), "sale_id", "left_semi")
+            return lines
+
         their_trips = F.col("trip_id").between(first_trip, last_trip)
         return replace(
             self,
             sale_orders=orders,
-            sale_details=self.sale_details.where(their_sales),
-            refill_exchanges=self.refill_exchanges.where(their_sales),
+            sale_details=their_lines(self.sale_details),
+            refill_exchanges=their_lines(self.refill_exchanges),
             stock_movements=self.stock_movements.where(their_trips),
             trip_plans=self.trip_plans.where(their_trips),
         )

@@ -3,6 +3,7 @@
 from dataclasses import replace
 from unittest.mock import patch
 
+import pytest
 from pyspark.sql import functions as F
 
 from fieldmetrics.functions.dates import Period, midnight
@@ -13,7 +14,7 @@ from fieldmetrics.jobs.incremental_load import IncrementalLoad, monthly_batches
 from fieldmetrics.jobs.restatement import DailyTotalsTable, daily_totals_restatement
 from fieldmetrics.jobs.sales_report import sales_report_job
 from fieldmetrics.jobs.sensor_archive import SensorArchive, sensor_reading_validation
-from fieldmetrics.jobs.temperature_report import run_temperature_report
+from fieldmetrics.jobs.temperature_report import run_folder_merge, run_temperature_report
 from fieldmetrics.plans.dashboard.export import HEADERS
 from fieldmetrics.plans.dashboard.panels import Thresholds
 from fieldmetrics.plans.sales import sql as sales_sql
@@ -95,7 +96,8 @@ def test_dashboard_refresh(spark, tmp_path):
     assert spark.read.parquet(f"{output}/area_heatmap").count() == 3
 
 
-def test_temperature_report(spark, tmp_path):
+@pytest.fixture
+def site_folders(tmp_path):
     files = {
         "007/a.csv": "DateTime,Date,Month,Year,Temperature1,Temperature2\n,2021-03-01,March,2021,10,20\n",
         "007/b.csv": "Temperature2,Temperature1,Battery,Month,Date\n22,20,3.7,March,2021-03-01\n",
@@ -104,8 +106,25 @@ def test_temperature_report(spark, tmp_path):
     for name, content in files.items():
         (tmp_path / "sites" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "sites" / name).write_text(content)
+    return f"{tmp_path}/sites"
+
+
+def test_merged_readings_are_laid_out_by_site(spark, site_folders, tmp_path):
+    merged = run_folder_merge(spark, site_folders, f"{tmp_path}/merged")
+    assert_rows(
+        merged.select("site", "source_file", "temperature1", "temperature2"),
+        [
+            ("007", "007/a.csv", 10.0, 20.0),
+            ("007", "007/b.csv", 20.0, 22.0),
+            ("pool", "pool/a.csv", 5.0, None),
+        ],
+    )
+    assert {path.name for path in tmp_path.glob("merged/readings/site=*")} == {"site=007", "site=pool"}
+
+
+def test_temperature_report(spark, site_folders, tmp_path):
     for _ in range(2):
-        daily = run_temperature_report(spark, f"{tmp_path}/sites", f"{tmp_path}/report", ["007"])
+        daily = run_temperature_report(spark, site_folders, f"{tmp_path}/report", ["007"])
     assert_rows(
         daily,
         [("007", "March", on("2021-03-01"), 2, 15.0, 21.0), ("pool", "Mar", on("2021-03-02"), 1, 5.0, None)],

@@ -14,7 +14,7 @@ from fieldmetrics.plans.sales import daily, extract, regions
 from fieldmetrics.plans.sales import queries as sales
 from fieldmetrics.plans.sensors import queries as sensors
 from fieldmetrics.sources.tables import SalesTables
-from tests.comparing import executed_plan
+from tests.comparing import assert_rows, executed_plan
 from tests.sessions import settings
 
 
@@ -47,6 +47,15 @@ def test_a_single_day_reads_only_its_range_of_lines_and_trips(spark, sample_dir)
     assert "GreaterThanOrEqual(trip_id" in read["stock_movements"]
 
 
+def test_scattered_orders_drop_other_sales_lines_before_the_shuffle(spark, sample_dir):
+    tables = SalesTables.read(spark, sample_dir)
+    is_wanted = F.col("sale_id").isin(1000, 6000, 11_000)
+    narrowed = tables.narrowed_to(tables.sale_orders.where(is_wanted))
+    assert_rows(narrowed.sale_details, tables.sale_details.where(is_wanted))
+    whole, part = (extract.extract_fact(source, sales.HALF_YEAR) for source in (tables, narrowed))
+    assert_rows(part, whole.where(is_wanted))
+
+
 def test_the_total_row_reuses_the_report(spark, sample_dir):
     read = [name for name, _ in scans(sales.asset_report_with_totals(spark, sample_dir))]
     assert read.count("sale_details") == 1

@@ -11,6 +11,7 @@ from fieldmetrics.plans.sales import sql as sales_sql
 from fieldmetrics.plans.sensors import queries as sensors
 from fieldmetrics.plans.sensors import sql as sensors_sql
 from tests.comparing import assert_matches_sql, executed_plan
+from tests.sessions import settings
 
 STATEMENTS = {
     sales.sales_fact: sales_sql.SALES_FACT_SQL,
@@ -97,13 +98,19 @@ NEVER_EMPTY = [
 
 
 @pytest.mark.parametrize("report", STATEMENTS)
-def test_report_matches_its_statement_without_cross_joins_or_python(spark, data_dir, report):
-    result = report(spark, data_dir)
-    assert assert_matches_sql(result, data_dir, STATEMENTS[report]) > 0
+def test_report_on_realistic_tables_without_cross_joins_or_python(spark, sample_dir, report):
+    result = report(spark, sample_dir)
+    assert assert_matches_sql(result, sample_dir, STATEMENTS[report]) > 0
     plan = executed_plan(result)
     assert not any(slow in plan for slow in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas"))
 
 
+@pytest.mark.parametrize("report", STATEMENTS)
+def test_report_on_awkward_tables_in_several_partitions(spark, awkward_dir, report):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "4"}):
+        assert assert_matches_sql(report(spark, awkward_dir), awkward_dir, STATEMENTS[report]) > 0
+
+
 @pytest.mark.parametrize("report", NEVER_EMPTY)
 def test_fixed_rows_are_there_for_empty_tables(spark, empty_dir, report):
     assert assert_matches_sql(report(spark, empty_dir), empty_dir, STATEMENTS[report]) > 0
