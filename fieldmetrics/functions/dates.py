@@ -117,6 +117,11 @@ def time_slot(time: ColumnOrName, seconds: int) -> Column:
     return F.floor(seconds_between(midnight(_EPOCH), time) / seconds)
 
 
+def week_start(date: ColumnOrName) -> Column:
+    """The Monday on or before a date."""
+    return F.trunc(date, "week")
+
+
 def month_start(date: ColumnOrName) -> Column:
     """The first day of a date's month."""
     return F.trunc(date, "month")

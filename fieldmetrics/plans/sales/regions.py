@@ -10,7 +10,7 @@ from fieldmetrics.functions.aggregates import (
     known_sum,
 )
 from fieldmetrics.functions.columns import row_sum
-from fieldmetrics.functions.dates import month_start
+from fieldmetrics.functions.dates import month_start, week_start
 from fieldmetrics.functions.numbers import whole_ratio
 from fieldmetrics.operators.ordering import rank_descending, sum_to_date
 from fieldmetrics.operators.reshape import at_grains
@@ -59,7 +59,7 @@ def weekly_sku_sales(sales: DataFrame) -> DataFrame:
     """Weekly and cumulative units per region, one row per SKU. Weeks start on Monday."""
     skus = [*REFILLS, *OUTRIGHTS, *ACCESSORIES]
     keys = ["region_name", "week_start"]
-    weekly = credit_once(sales).groupBy("region_name", F.trunc("sale_date", "week").alias("week_start")).agg(
+    weekly = credit_once(sales).groupBy("region_name", week_start("sale_date").alias("week_start")).agg(
         *[F.sum(sku).alias(sku) for sku in skus]
     )
     return weekly.unpivot(keys, skus, "sku", "units").select(

@@ -1,8 +1,13 @@
 """Feeds on logger uploads and on live readings."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldmetrics import storage
+from fieldmetrics.functions.dates import hour_start, week_start
+from fieldmetrics.operators.joins import lookup
 from fieldmetrics.plans.sensors import means, statistics
 from fieldmetrics.plans.sensors.logger_files import merge_logger_files, uploaded_files
 from fieldmetrics.plans.sensors.readings import TEMPERATURES, timed
@@ -22,14 +27,15 @@ _SITE_SUMMARY = """
     min1 double, max1 double, mean1 double, sd1 double, values1 bigint,
     min2 double, max2 double, mean2 double, sd2 double, values2 bigint, through_batch bigint
 """
+_HOUR = ["site", "hour_start"]
 _READING = """
-    site string, reading_time timestamp_ntz, temperature1 double, temperature2 double,
-    reading_date date
+    site string, hour_start timestamp_ntz, reading_time timestamp_ntz,
+    temperature1 double, temperature2 double, reading_date date, week_start date
 """
 _HOURLY = """
     site string, hour_start timestamp_ntz, readings bigint,
     min1 double, max1 double, mean1 double, min2 double, max2 double, mean2 double,
-    reading_date date
+    week_start date
 """
 
 
@@ -66,23 +72,38 @@ class LoggerFileFeed(Feed):
 class SensorHourlyFeed(Feed):
     """Keeps each site's hourly figures in ``hourly/``, counting a reading once however often it comes.
 
-    Each batch adds its readings to ``readings/``, and the dates that it touches are worked out
-    again from the distinct readings ever received for them.
+    Each batch adds its readings to ``readings/``. The hours that it touches are worked out again
+    from the distinct readings ever received for them, and replace their stored rows. Both tables
+    have a folder per week, since a late file spans months and would otherwise scatter tiny files.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        self._readings = DatedBatchLog(spark, f"{folder}/readings", _READING, "reading_date")
-        self._hourly = DatedTable(spark, f"{folder}/hourly", _HOURLY, "reading_date")
+        self._readings = DatedBatchLog(spark, f"{folder}/readings", _READING, "week_start")
+        self._hourly = DatedTable(spark, f"{folder}/hourly", _HOURLY, "week_start")
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
-        reading = ["site", "reading_time", *TEMPERATURES]
-        received = timed(rows).select(*reading, F.col("reading_time").cast("date").alias("reading_date"))
-        self._readings.put(received, batch_id)
-
-        touched = self._readings.read_dates(distinct_dates(received, "reading_date"))
-        hours = means.hourly_figures(touched.select(*reading).distinct())
-        self._hourly.overwrite_dates(hours.withColumn("reading_date", F.col("hour_start").cast("date")))
+        self._hourly.recover()
+        received = _with_dates(timed(rows).withColumn("hour_start", hour_start("reading_time")))
+        with storage.staged(received.select(*_HOUR, "reading_date", "week_start").distinct()) as touched:
+            weeks = distinct_dates(touched, "week_start")
+            if not weeks:
+                return
+            self._readings.put(received, batch_id)
+            untouched = self._hourly.read_dates(weeks).join(touched, _HOUR, "left_anti")
+            self._hourly.rewrite_dates(weeks, untouched.unionByName(self._recount(touched, weeks)))
 
     def read(self) -> DataFrame:
-        return self._hourly.read().drop("reading_date")
+        return self._hourly.read().drop("week_start")
+
+    def _recount(self, touched: DataFrame, weeks: set[dt.date]) -> DataFrame:
+        # The filter on dates lets the scan skip the files of these weeks' other days.
+        on_dates = F.col("reading_date").isin(distinct_dates(touched, "reading_date"))
+        so_far = lookup(self._readings.read_dates(weeks).where(on_dates), touched, _HOUR, "left_semi")
+        figures = means.hourly_figures(so_far.select("site", "reading_time", *TEMPERATURES).distinct())
+        return _with_dates(figures).drop("reading_date")
+
+
+def _with_dates(hours: DataFrame) -> DataFrame:
+    date = F.col("hour_start").cast("date")
+    return hours.withColumns({"reading_date": date, "week_start": week_start(date)})
