@@ -30,15 +30,19 @@ class SensorArchive:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._seeded_marker = f"{folder}/_SEEDED"
         self._readings = DatedTable(spark, f"{folder}/readings", _SCHEMA, "reading_date")
         self._unreadable = StoredTable(spark, f"{folder}/unreadable", SCHEMAS["sensor_readings"])
 
     def seed(self, readings: DataFrame) -> None:
-        """Start the archive from the readings loaded so far."""
-        self._readings.recover()
+        """Start the archive from the readings loaded so far, unless it has been started already."""
+        if storage.exists(self._spark, self._seeded_marker):
+            return
         self._set_aside(readings)
         archived = readings.withColumn("uploaded_at", F.lit(None).cast("timestamp_ntz"))
         self._readings.overwrite(_winners(_candidates(archived, was_archived=True)))
+        storage.touch(self._spark, self._seeded_marker)
 
     def merge(self, uploads: DataFrame) -> None:
         """Upsert the readings of uploaded logger files, rewriting only the dates that they cover."""
@@ -70,7 +74,7 @@ class SensorArchive:
 
 
 def sensor_archive_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the archive from the loaded readings and merge the uploaded logger files into it."""
+    """Merge the uploaded logger files into the archive, which a first run builds from the readings."""
     archive = SensorArchive(spark, storage.output_path(spark, output_dir, "sensor_archive"))
     archive.seed(read_table(spark, data_dir, "sensor_readings"))
     archive.merge(read_table(spark, data_dir, "logger_files"))

@@ -7,7 +7,7 @@ number of links never grows, and no step lists a node's neighbours in one task.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldmetrics.operators.joins import with_group_value
+from fieldmetrics.operators.joins import lookup, with_group_value
 from fieldmetrics.storage import checkpoint
 
 
@@ -16,9 +16,9 @@ def link_by_shared_key(keyed: DataFrame, node: str, key: str) -> DataFrame:
 
     A key shared by n nodes gives n - 1 links, which connect them as well as all pairs would.
     """
-    members = keyed.select(F.col(node).alias("node"), key)
-    rooted = with_group_value(members, "root", F.min, F.col("node"), [key], spread_by="node")
-    return rooted.where(F.col("root") < F.col("node")).select("node", "root")
+    roots = keyed.groupBy(key).agg(F.min(node).alias("root"), F.count("*").alias("members"))
+    rooted = lookup(keyed, roots.where(F.col("members") > 1), [key])
+    return rooted.where(F.col("root") < F.col(node)).select(F.col(node).alias("node"), "root")
 
 
 def component_roots(links: DataFrame) -> DataFrame:

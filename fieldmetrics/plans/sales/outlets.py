@@ -23,12 +23,14 @@ def duplicate_outlet_groups(outlets: DataFrame) -> DataFrame:
     and so are all records that a chain of such matches connects.
     """
     links = link_by_shared_key(_identities(outlets), "customer_id", "identity")
-    roots = component_roots(links).withColumnRenamed("node", "customer_id")
-    grouped = outlets.join(roots, "customer_id", "left").select(
-        "customer_id", F.coalesce("root", "customer_id").alias("group_id")
+    joined = component_roots(links).toDF("customer_id", "group_id")
+    members = joined.union(joined.select("group_id", "group_id").distinct())
+    sized = with_group_value(members, "group_size", F.sum, F.lit(1), ["group_id"], spread_by="customer_id")
+    return outlets.join(sized, "customer_id", "left").select(
+        "customer_id",
+        F.coalesce("group_id", "customer_id").alias("group_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )
-    sized = with_group_value(grouped, "group_size", F.sum, F.lit(1), ["group_id"], "customer_id")
-    return sized.select("customer_id", "group_id", "group_size")
 
 
 def terminal_catchment_centres(

@@ -34,7 +34,10 @@ def build_session(
 
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one setting for the length of a ``with`` block."""
+    """Change one setting for the length of a ``with`` block.
+
+    Of blocks that overlap in several threads, only the one that made the change undoes it.
+    """
     before = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
@@ -42,7 +45,7 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
     finally:
         if before is None:
             spark.conf.unset(key)
-        else:
+        elif before != value:
             spark.conf.set(key, before)
 
 

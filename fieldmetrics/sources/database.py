@@ -1,11 +1,13 @@
 """Tables and queries in SQL databases, read in parallel over JDBC."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from fieldmetrics.functions.dates import ONE_DAY, Period
+
 
 @dataclass(frozen=True)
 class Database:
@@ -30,22 +32,23 @@ class Database:
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """Rows in a database. ``split_by`` is spelt as in its SQL, with quotes if it needs them."""
+    """Rows in a database. Column names match whatever their case there."""
 
     database: Database
     source: str
     split_by: str | None = None
 
-    def read(self, spark: SparkSession, where: Column | None = None) -> DataFrame:
-        """Fetch the rows that pass ``where``, which the database evaluates.
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Fetch the rows, over as many connections as the database allows.
 
         The first and last ranges are open and the first takes nulls, so every row is read once
         whatever the bounds are.
         """
         reader = self._reader(spark, self.source)
         if self.split_by:
-            bounds = f"SELECT MIN({self.split_by}) lo, MAX({self.split_by}) hi FROM {self.source}"
-            low, high = self._reader(spark, f"({bounds}) bounds").load().first()
+            key = self._quoted(spark, self.split_by)
+            bounds = f"(SELECT MIN({key}) lo, MAX({key}) hi FROM {self.source}) bounds"
+            low, high = self._reader(spark, bounds).load().first()
             if low is not None:
                 reader = reader.options(
                     partitionColumn=self.split_by,
@@ -53,8 +56,20 @@ class DatabaseTable:
                     upperBound=int(high),
                     numPartitions=self.database.connections,
                 )
-        rows = reader.load()
-        return _as_wall_clock(rows if where is None else rows.where(where))
+        return _as_wall_clock(reader.load())
+
+    def read_period(self, spark: SparkSession, time_column: str, period: Period) -> DataFrame:
+        """Fetch only the rows dated in a period, with the ranges cut to fit just those rows."""
+        time = self._quoted(spark, time_column)
+        # The JDBC escape for a timestamp, which every database accepts.
+        start, end = (f"{{ts '{date} 00:00:00'}}" for date in (period.start, period.end + ONE_DAY))
+        in_period = f"(SELECT * FROM {self.source} WHERE {time} >= {start} AND {time} < {end}) in_period"
+        return replace(self, source=in_period).read(spark)
+
+    def _quoted(self, spark: SparkSession, column: str) -> str:
+        names = {name.lower(): name for name in self._reader(spark, self.source).load().columns}
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.database.url)
+        return dialect.quoteIdentifier(names.get(column.lower(), column))
 
     def _reader(self, spark: SparkSession, source: str) -> DataFrameReader:
         return spark.read.format("jdbc").options(

@@ -1,37 +1,49 @@
-"""Declared schemas of the input tables. Timestamps are local wall-clock time."""
+"""Declared schemas of the input tables. Timestamps are wall-clock time, and coordinates degrees."""
 
 SCHEMAS = {
+    # One row per sale. ``synced_at`` is when the handheld's upload reached the database.
     "sale_orders": """
         sale_id bigint, trip_id bigint, customer_id bigint, trans_time timestamp_ntz,
         trans_amount decimal(18,2), synced_at timestamp_ntz
     """,
+    # The lines of each sale. Returns have a negative quantity.
     "sale_details": """
         sale_id bigint, material_code string, quantity bigint, sku_trans_amount decimal(18,2)
     """,
+    # The empty cylinders taken back in each sale.
     "refill_exchanges": "sale_id bigint, material_code string, quantity bigint",
+    # The ``product`` list and the exchange ``pool`` list, which give each material its size code.
     "materials": "material_code string, list_name string, size_code string",
+    # Stock moved onto or off a vehicle, any number of times per trip.
     "stock_movements": "trip_id bigint, from_terminal_id bigint, movement_type int",
+    # One row per depot.
     "terminals": "terminal_id bigint, terminal_name string, latitude double, longitude double",
+    # One row per trip, with the staff register's entry for whoever drove it, if there is one.
     "trip_plans": """
         trip_id bigint, vehicle_id bigint, driver_id bigint, first_name string,
         middle_name string, last_name string, payroll_number string, phone_number string
     """,
+    # One row per vehicle, shop counter or other stand-in. Capacity is in cylinders.
     "vehicles": """
         vehicle_id bigint, vehicle_reg string, vehicle_model string, load_capacity int,
         usage_type string
     """,
+    # One row per customer, with its route if that is in the route list.
     "outlets": """
         customer_id bigint, customer_name string, contact_person string, contact_number string,
         latitude double, longitude double, route_id bigint, route_name string, region_name string
     """,
+    # One row per line of the dashboard's export. ``total_sales`` is as the export states it.
     "dashboard_rows": """
         row_no bigint, customer_code string, sales_area_name string, vehicle_reg string,
         refill_6kg bigint, refill_13kg bigint, refill_50kg bigint,
         outright_6kg bigint, outright_13kg bigint, outright_50kg bigint, total_sales bigint
     """,
+    # One row per line of the logger files loaded so far, with times unparsed, in degrees Celsius.
     "sensor_readings": """
         site string, source_file string, date_time string, date_text string, month_text string,
         year_number int, temperature1 double, temperature2 double
     """,
+    # One row per uploaded logger file that isn't loaded yet, with its whole text.
     "logger_files": "file_path string, site string, uploaded_at timestamp_ntz, content string",
 }

@@ -40,12 +40,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     Only a single-machine session may leave it unset, and is then given a temporary folder.
     """
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="fieldmetrics-")
-    if not context.getCheckpointDir():
+    if not in_use or not absolute_path(spark, in_use).startswith(absolute_path(spark, root)):
         context.setCheckpointDir(root)
     return root
 

@@ -13,7 +13,7 @@ from fieldmetrics.jobs.dashboard_refresh import run_dashboard_refresh
 from fieldmetrics.jobs.incremental_load import IncrementalLoad, monthly_batches
 from fieldmetrics.jobs.restatement import DailyTotalsTable, daily_totals_restatement
 from fieldmetrics.jobs.sales_report import sales_report_job
-from fieldmetrics.jobs.sensor_archive import SensorArchive, sensor_reading_validation
+from fieldmetrics.jobs.sensor_archive import SensorArchive, sensor_archive_upsert, sensor_reading_validation
 from fieldmetrics.jobs.temperature_report import run_folder_merge, run_temperature_report
 from fieldmetrics.plans.dashboard.export import HEADERS
 from fieldmetrics.plans.dashboard.panels import Thresholds
@@ -24,7 +24,7 @@ from fieldmetrics.plans.sensors.sql import MERGED_LOGGER_FILES_SQL, parsed_readi
 from fieldmetrics.sources.csv_files import read_csv
 from fieldmetrics.sources.datasets import Bundle
 from fieldmetrics.sources.tables import SalesTables, read_table
-from tests.building import on
+from tests.building import at, on, reading, write_tables
 from tests.comparing import assert_matches_sql, assert_rows
 
 MARCH = Period.month_of(on("2021-03-01"))
@@ -197,6 +197,22 @@ def test_the_archive_does_not_depend_on_the_order_or_number_of_merges(spark, awk
     )
 
 
+def test_a_later_archive_run_keeps_what_earlier_ones_merged(spark, tmp_path):
+    def upload(name: str, time: str) -> tuple:
+        return name, "roof", at("2021-08-01"), f"DateTime,Temperature1\n{time},5"
+
+    archived = [reading("roof", "2021-03-01 00:00:00", 1, 2), reading("roof", "2021-03-02 00:00:00", 1, 2)]
+    for name, time in (("b.csv", "2021-03-03 00:00:00"), ("c.csv", "2021-03-02 00:00:00")):
+        tables = write_tables(
+            tmp_path / name, {"sensor_readings": archived, "logger_files": [upload(name, time)]}
+        )
+        archive = sensor_archive_upsert(spark, tables, str(tmp_path))
+    assert_rows(
+        archive.select("source_file", "outcome"),
+        [("a.csv", "kept"), ("c.csv", "replaced"), ("b.csv", "inserted")],
+    )
+
+
 def test_validation_writes_every_reading_to_one_of_two_tables(spark, awkward_dir, tmp_path):
     report = sensor_reading_validation(spark, awkward_dir, str(tmp_path))
     clean = spark.read.parquet(f"{tmp_path}/sensor_validation/clean")

@@ -1,5 +1,7 @@
 """Every report that SQL can state gives the rows of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from fieldmetrics.jobs import restatement, sales_exports, sales_report, sensor_archive
@@ -83,6 +85,11 @@ STATEMENTS = {
     sensor_archive.sensor_archive_upsert: jobs_sql.SENSOR_ARCHIVE_SQL,
     sensor_archive.sensor_reading_validation: sensors_sql.FILE_FAULTS_SQL,
 }
+# Adaptive execution would gather the few awkward rows in one partition.
+SETTINGS_BY_TABLES = {
+    "sample": {},
+    "awkward": {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "4"},
+}
 # These promise rows, such as a grand total, even when there is nothing to report on.
 NEVER_EMPTY = [
     sales.asset_count_yesterday,
@@ -97,18 +104,26 @@ NEVER_EMPTY = [
 ]
 
 
-@pytest.mark.parametrize("report", STATEMENTS)
-def test_report_on_realistic_tables_without_cross_joins_or_python(spark, sample_dir, report):
-    result = report(spark, sample_dir)
-    assert assert_matches_sql(result, sample_dir, STATEMENTS[report]) > 0
-    plan = executed_plan(result)
-    assert not any(slow in plan for slow in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas"))
+def compare(spark, data_dir, report) -> tuple[int, str]:
+    result = report(spark, data_dir)
+    return assert_matches_sql(result, data_dir, STATEMENTS[report]), executed_plan(result)
+
+
+@pytest.fixture(scope="module", params=SETTINGS_BY_TABLES)
+def comparisons(request, spark):
+    """Compares the selected reports side by side, as one alone leaves most cores idle."""
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    tests = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    selected = dict.fromkeys(test.callspec.params["report"] for test in tests)
+    with settings(spark, SETTINGS_BY_TABLES[request.param]), ThreadPoolExecutor(4) as pool:
+        return {report: pool.submit(compare, spark, data_dir, report) for report in selected}
 
 
 @pytest.mark.parametrize("report", STATEMENTS)
-def test_report_on_awkward_tables_in_several_partitions(spark, awkward_dir, report):
-    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "4"}):
-        assert assert_matches_sql(report(spark, awkward_dir), awkward_dir, STATEMENTS[report]) > 0
+def test_report_matches_its_statement_without_cross_joins_or_python(comparisons, report):
+    row_count, plan = comparisons[report].result()
+    assert row_count > 0
+    assert not any(slow in plan for slow in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas"))
 
 
 @pytest.mark.parametrize("report", NEVER_EMPTY)

@@ -178,15 +178,24 @@ def test_extract_joins_two_databases(spark, sales_database, tmp_path):
     )
 
 
+@pytest.mark.parametrize("jvm_zone", ["UTC"], indirect=True)
+@pytest.mark.usefixtures("jvm_zone")
 def test_split_reads_keep_null_keys_and_leave_filtering_to_the_database(spark, sales_database):
     by_trip = sales_database.query("SELECT sale_id, trip_id * 100 AS part FROM orders", split_by="part")
     rows = by_trip.read(spark)
     assert rows.select(F.spark_partition_id()).distinct().count() > 1
     assert_rows(rows.select("sale_id"), [(-5,), (2,), (3,), (4,), (5,), (9000,)])
-    in_period = sales_database.table("orders").read(spark, HALF_YEAR.holds_time("trans_time"))
+    in_period = sales_database.table("orders").read(spark).where(HALF_YEAR.holds_time("trans_time"))
     assert "*GreaterThanOrEqual(TRANS_TIME" in executed_plan(in_period)
 
 
+def test_a_period_is_spread_over_the_connections_whatever_ids_lie_outside_it(spark, sales_database):
+    with_outlier = "SELECT CASE WHEN sale_id = 3 THEN 9000000 ELSE sale_id END AS id, trans_time FROM orders"
+    rows = sales_database.query(with_outlier, split_by="id").read_period(spark, "trans_time", HALF_YEAR)
+    assert_rows(rows.select("id"), [(-5,), (2,), (5,), (9000,)])
+    assert rows.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_connection_secrets_are_not_printed():
     # The address and password are made up for the test.
     database = Database("jdbc:example://host;password=made-up", {"password": "made-up"})

@@ -90,6 +90,18 @@ def test_staged_rows_live_in_the_shared_folder_until_the_block_ends(spark):
     assert not file.parent.exists() and file.parent.parent.exists()
 
 
+def test_checkpoints_follow_the_sessions_setting(spark, tmp_path):
+    before = spark.sparkContext.getCheckpointDir() or str(tmp_path)
+    session = SimpleNamespace(
+        conf={"spark.checkpoint.dir": str(tmp_path)}, sparkContext=spark.sparkContext, _jvm=spark._jvm
+    )
+    try:
+        assert storage.checkpoint_root(session) == str(tmp_path)
+        assert str(tmp_path) in spark.sparkContext.getCheckpointDir()
+    finally:
+        spark.sparkContext.setCheckpointDir(before)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
