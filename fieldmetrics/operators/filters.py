@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from fieldmetrics.functions.columns import all_of, any_of
-from fieldmetrics.functions.text import ascii_lower
 
 ColumnFilter = str | tuple[Any, Any] | list[Any]
 
@@ -59,10 +58,8 @@ def _could_be_in_integer(term: str) -> bool:
 
 
 def _contains(value: Column, term: str) -> Column:
-    text = value.cast("string")
-    if re.search("[A-Za-z]", term):
-        return ascii_lower(text).contains(ascii_lower(F.lit(term)))
-    return text.contains(term)
+    # In a Java pattern, (?i) ignores the case of A to Z only.
+    return value.cast("string").rlike(f"(?i){re.escape(term)}")
 
 
 def _passes(value: Column, wanted: ColumnFilter) -> Column:

@@ -3,6 +3,7 @@
 import math
 import random
 import statistics
+import string
 from itertools import accumulate
 
 import pytest
@@ -164,6 +165,13 @@ def test_search_terms_are_literal_and_never_span_columns(spark, words, kept):
     assert_rows(search(rows, words, rows.columns).select("size"), [(size,) for size in kept])
 
 
+def test_text_filters_take_any_character_literally_and_fold_only_a_to_z(spark):
+    odd = string.punctuation + " \t\n\\E\U0001f525"
+    rows = frame(spark, "name string", [(f"x{odd}y",), ("École",), ("école",)])
+    assert_rows(filter_columns(rows, {"name": odd}), [(f"x{odd}y",)])
+    assert_rows(filter_columns(rows, {"name": "éCOLE"}), [("école",)])
+
+
 def test_thresholds_are_strict_and_shares_cover_what_is_left(spark):
     rows = frame(
         spark, "key string, n bigint", [("a", 5000), ("b", 6000), (None, 18000), ("d", 9000), ("d", None)]
