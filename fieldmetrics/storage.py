@@ -1,9 +1,12 @@
 """Shared storage: marker files, scratch folders and checkpoints that outlive any executor."""
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +37,12 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath()
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """A location with its scheme and host, which means the same on every machine."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -87,6 +96,25 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         file_system.delete(location, True)
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the executors' Python workers, once per application."""
+    package = Path(__file__).parent
+    archive_name = f"{package.name}.zip"
+    context = spark.sparkContext
+    # A package that is itself an archive came with ``--py-files``, which has shipped it already.
+    if not package.is_dir() or any(name.endswith(f"/{archive_name}") for name in context.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for module in sorted(package.rglob("*.py")):
+            archive.write(module, module.relative_to(package.parent))
+    path = qualified_path(spark, f"{new_folder(spark, 'code')}/{archive_name}")
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(content.getvalue())
+    context.addPyFile(path)
+
+
 class RecoveryCopies:
     """Copies of rows that are about to replace stored ones.
 
