@@ -103,7 +103,7 @@ def score_documents(docs: DataFrame, held_out: Column, settings: Settings = Sett
         "doc_id",
         "held_out",
         tokens,
-        (tokens - F.zeroifnull("n_unknown")).alias("n_known"),
+        F.when(F.lit(lexicon.tokens > 0), tokens - F.zeroifnull("n_unknown")).otherwise(0).alias("n_known"),
         F.lit(lexicon.tokens).cast("bigint").alias("train_tokens"),
         (log_counts - tokens * math.log10(lexicon.tokens + lexicon.distinct + 1)).alias("base_score"),
         score.alias("score"),
@@ -146,7 +146,8 @@ class _Lexicon:
         words, smoothed = common["word"].combine_chunks(), common["count_max"].to_numpy() + 1.0
 
         own = min(settings.word_units, len(words))
-        taken = np.bincount(_endings(words[:own], settings.ending_units), smoothed[:own], settings.ending_units)
+        seen = np.where(smoothed[:own] > 1, smoothed[:own], 0)
+        taken = np.bincount(_endings(words[:own], settings.ending_units), seen, settings.ending_units)
         shared = np.bincount(endings, tokens + distinct, settings.ending_units) - taken + 1
         masses = np.concatenate([smoothed[:own], shared])
         return cls(words, np.log10(smoothed), own, masses, int(tokens.sum()), int(distinct.sum()))
