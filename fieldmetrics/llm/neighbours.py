@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from fieldmetrics.llm.kmeans_tree import KMeansTree
 from fieldmetrics.llm.tables import with_row_keys
@@ -28,6 +29,7 @@ _VISITS_AT_ONCE = 1 << 18
 # Matrix products round differently from place to place, so whatever they put this close to the
 # cut is scored again, pair by pair.
 _ROUNDING = 1e-9
+_FOUND = pa.schema({"row_key": "i8", "query_id": "i8", "vec_id": "i8", "leaf": "i4", "score": "f8"})
 
 
 @dataclass(frozen=True)
@@ -147,10 +149,7 @@ class VectorIndex:
         found = (
             stored.groupBy("shard", "block")
             .cogroup(probes.groupBy("shard", "block"))
-            .applyInArrow(
-                lambda rows, visitors: _search_shard(rows, visitors, k),
-                "row_key bigint, query_id bigint, vec_id bigint, leaf int, score double",
-            )
+            .applyInArrow(lambda rows, visitors: _search_shard(rows, visitors, k), from_arrow_schema(_FOUND))
         )
         nearest_first = Window.partitionBy("row_key").orderBy(F.desc("score"), "vec_id")
         return found.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
@@ -226,6 +225,8 @@ def _visit(layout: _Layout, query: np.ndarray, k: int, visits: int) -> list[int]
 
 def _search_shard(rows: pa.Table, probes: pa.Table, k: int) -> pa.Table:
     """Each query's best ``k`` among the rows of the leaves that it visits in this shard."""
+    if not len(rows) or not len(probes):
+        return _FOUND.empty_table()
     dimension = len(rows["embedding"][0])
     rows = _without_surplus_copies(rows.sort_by([("leaf", "ascending"), ("vec_id", "ascending")]), k)
     ids, leaves = rows["vec_id"].to_numpy(), rows["leaf"].to_numpy()
@@ -247,12 +248,7 @@ def _search_shard(rows: pa.Table, probes: pa.Table, k: int) -> pa.Table:
         order = np.lexsort((ids[row], -scores, query))
         best = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
         asked = block.select(["row_key", "vec_id"]).take(query[best]).columns
-        found.append(
-            pa.table(
-                [*asked, ids[row[best]], leaves[row[best]], scores[best]],
-                ["row_key", "query_id", "vec_id", "leaf", "score"],
-            )
-        )
+        found.append(pa.table([*asked, ids[row[best]], leaves[row[best]], scores[best]], schema=_FOUND))
     return pa.concat_tables(found)
 
 
