@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldmetrics.operators.joins import lookup, with_group_value
-from fieldmetrics.storage import checkpoint
+from fieldmetrics.storage import checkpoint, settled
 
 
 def link_by_shared_key(keyed: DataFrame, node: str, key: str) -> DataFrame:
@@ -26,6 +26,10 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     The lowest node itself has no row, and neither has a node without links.
     """
+    return settled(links.sparkSession, lambda: _contract_to_stars(links))
+
+
+def _contract_to_stars(links: DataFrame) -> DataFrame:
     ends = ("node", "root")
     links = checkpoint(
         links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))

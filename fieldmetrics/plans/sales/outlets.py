@@ -11,7 +11,7 @@ from fieldmetrics.operators.joins import with_group_value
 from fieldmetrics.operators.nearest import with_nearest_site
 from fieldmetrics.operators.reshape import union_by_name
 from fieldmetrics.session import shuffle_partitions
-from fieldmetrics.storage import checkpoint
+from fieldmetrics.storage import checkpoint, settled
 
 _POSITION = ["latitude", "longitude"]
 
@@ -45,10 +45,14 @@ def terminal_catchment_centres(
         raise ValueError("the centres must move at least once")
     weights = sale_orders.groupBy("customer_id").agg(F.count("*").alias("weight"))
     located = outlets.where(usable_position(*_POSITION)).join(weights, "customer_id")
+    start = terminals.where(usable_position(*_POSITION))
+    return settled(outlets.sparkSession, lambda: _k_means(located, start, iterations))
+
+
+def _k_means(located: DataFrame, centres: DataFrame, iterations: int) -> DataFrame:
     # The points are few bytes but much arithmetic, so they are spread wider than their size asks.
-    tasks = shuffle_partitions(outlets.sparkSession)
+    tasks = shuffle_partitions(located.sparkSession)
     demand = checkpoint(located.select(*_POSITION, "weight").repartition(tasks))
-    centres = terminals.where(usable_position(*_POSITION))
     for _ in range(iterations):
         centres = checkpoint(_move_centres(centres.select("terminal_id", *_POSITION), demand))
     return centres

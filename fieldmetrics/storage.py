@@ -1,15 +1,20 @@
 """Shared storage: marker files, scratch folders and checkpoints that outlive any executor."""
 
 import io
+import re
 import tempfile
 import uuid
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The tables and checkpoints made within the innermost ``scratch`` block, if there is one.
+_scratch_folders: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system that Spark can reach."""
@@ -25,6 +30,30 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def hidden_paths(spark: SparkSession, root: str, glob: str) -> tuple[list[str], list[str]]:
+    """What Spark's readers pass over below ``root``: folders, and files that match ``glob``.
+
+    They skip every name that starts with ``_`` or ``.``. Only such names are fetched here.
+    """
+    file_system, _ = _resolve(spark, root)
+    wanted = spark._jvm.org.apache.hadoop.fs.GlobFilter(glob)
+    folders, files = [], []
+    level = literal_glob(qualified_path(spark, root))
+    while file_system.globStatus(_resolve(spark, f"{level}/*")[1]):
+        for entry in file_system.globStatus(_resolve(spark, f"{level}/[_.]*")[1]):
+            if entry.isDirectory():
+                folders.append(entry.getPath().toString())
+            elif wanted.accept(entry.getPath()):
+                files.append(entry.getPath().toString())
+        level += "/*"
+    return folders, files
+
+
+def literal_glob(path: str) -> str:
+    """A pattern that matches just this path, whatever characters it holds."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file. Having no content, it appears whole or not at all."""
     file_system, location = _resolve(spark, path)
@@ -63,7 +92,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them, partition by partition, in shared storage."""
     checkpoint_root(rows.sparkSession)
-    return rows.checkpoint()
+    kept = rows.checkpoint()
+    _as_scratch(kept._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return kept
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -82,7 +113,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a table has a measured size for Spark to choose joins by, and lets each
     reader skip the columns and rows that it doesn't need.
     """
-    return _write_and_read(rows, new_folder(rows.sparkSession, "table"))
+    return _write_and_read(rows, _as_scratch(new_folder(rows.sparkSession, "table")))
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, what :func:`checkpoint` and :func:`materialize` made within it.
+
+    Anything that must outlive the block has to be written elsewhere before then.
+    """
+    made: list[str] = []
+    outer = _scratch_folders.set(made)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(outer)
+        for folder in made:
+            file_system, location = _resolve(spark, folder)
+            file_system.delete(location, True)
+
+
+def settled(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of a computation with many steps, and release what those steps stored."""
+    folder = _as_scratch(new_folder(spark, "table"))
+    with scratch(spark):
+        return _write_and_read(compute(), folder)
 
 
 @contextmanager
@@ -152,6 +207,12 @@ class RecoveryCopies:
         touch(self._spark, f"{copy}/_APPLIED")
 
 
+def _as_scratch(own_folder: str) -> str:
+    if (made := _scratch_folders.get()) is not None:
+        made.append(own_folder)
+    return own_folder
+
+
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -106,3 +106,14 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.checkpoint_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_scratch_is_released_and_a_settled_result_stays(spark):
+    def stored() -> set[Path]:
+        return set(Path(urlparse(storage.checkpoint_root(spark)).path).rglob("part-*"))
+
+    earlier = storage.materialize(spark.range(3))
+    before = stored()
+    result = storage.settled(spark, lambda: storage.checkpoint(storage.materialize(earlier)))
+    assert len({path.parent for path in stored() - before}) == 1
+    assert_rows(result, earlier)
