@@ -10,8 +10,13 @@ from fieldmetrics.functions.numbers import finite
 
 # Sums of hundredths below this magnitude fit a 64-bit integer for any realistic group.
 _PLAIN_MAGNITUDE = 1e4
-# Values below this magnitude fit the decimal type in which all other values are added.
-_DECIMAL_MAGNITUDE = 1e9
+# From this magnitude on a double has no fraction, and from the next it doesn't fit a decimal sum.
+_WHOLE_MAGNITUDE = 1e16
+_DECIMAL_MAGNITUDE = 1e25
+_SUM_PARTS = ("values", "hundredths", "whole", "fraction", "tiny", "huge")
+EXACT_SUM_TYPE = """struct<
+    values bigint, hundredths bigint, whole decimal(35,0), fraction decimal(36,24), tiny double, huge double
+>"""
 
 
 def distinct_count(value: ColumnOrName, where: Column | None = None) -> Column:
@@ -22,10 +27,14 @@ def distinct_count(value: ColumnOrName, where: Column | None = None) -> Column:
     return F.count_distinct(F.when(where, value)) + has_null.cast("bigint")
 
 
+def day_mask(date: ColumnOrName) -> Column:
+    """The days of the month that occur in a group, as one bit each."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1), F.dayofmonth(date) - 1))
+
+
 def days_in_month_count(date: ColumnOrName) -> Column:
-    """Distinct dates of a group that lies within one month, counted in a 31-bit mask."""
-    day_bit = F.call_function("shiftleft", F.lit(1), F.dayofmonth(date) - 1)
-    return F.bit_count(F.bit_or(day_bit)).cast("bigint")
+    """Distinct dates of a group that lies within one month."""
+    return F.bit_count(day_mask(date)).cast("bigint")
 
 
 def known_sum(value: ColumnOrName) -> Column:
@@ -72,38 +81,38 @@ def approx_percentiles(value: ColumnOrName, percents: Sequence[int]) -> list[Col
 def exact_sum(value: ColumnOrName) -> Column:
     """Add finite doubles as they are written in decimal, giving a struct of partial sums.
 
-    Nearly every reading has two places and is added as an integer of ``hundredths``. Only the
-    ``other`` values pay for decimal arithmetic, and ``huge`` ones beyond its range stay doubles.
+    Nearly every reading has two places and is added as an integer of ``hundredths``. Only the others
+    pay for decimal arithmetic, as a ``whole`` part and a ``fraction`` of 24 places. Values that are
+    too ``tiny`` or too ``huge`` for those stay doubles.
     """
     value = as_column(value)
-    hundredths = F.rint(value * 100)
-    plain = (hundredths / 100 == value) & (F.abs(value) < _PLAIN_MAGNITUDE)
-    huge = F.abs(value) >= _DECIMAL_MAGNITUDE
+    size, hundredths = F.abs(value), F.rint(value * 100)
+    plain = (hundredths / 100 == value) & (size < _PLAIN_MAGNITUDE)
+    other = F.when(~plain, value)
+    whole = F.when(size < _WHOLE_MAGNITUDE, other.try_cast("bigint").cast("decimal(25,0)"))
+    fraction = F.when(size < 1, other.try_cast("decimal(25,24)")).when(
+        size < _WHOLE_MAGNITUDE, other.try_cast("decimal(34,17)") % 1
+    )
     return F.struct(
         F.count(value).alias("values"),
         known_sum(F.when(plain, hundredths.cast("bigint"))).alias("hundredths"),
-        known_sum(F.when(~plain & ~huge, value.try_cast("decimal(27,18)"))).alias("other"),
-        known_sum(F.when(huge, value)).alias("huge"),
-    )
+        known_sum(whole.otherwise(other.try_cast("decimal(25,0)"))).alias("whole"),
+        F.sum(fraction.cast("decimal(26,24)")).alias("fraction"),
+        known_sum(F.when(size < 5e-25, value)).alias("tiny"),
+        known_sum(F.when(size >= _DECIMAL_MAGNITUDE, value)).alias("huge"),
+    ).cast(EXACT_SUM_TYPE)
 
 
 def merge_exact_sums(sums: ColumnOrName) -> Column:
     """Aggregate the results of :func:`exact_sum` over finer groups into one."""
-    sums = as_column(sums)
-    parts = ("values", "hundredths", "other", "huge")
-    return F.struct(*[F.sum(sums[part]).alias(part) for part in parts])
+    return F.struct(*[F.sum(as_column(sums)[part]) for part in _SUM_PARTS]).cast(EXACT_SUM_TYPE)
 
 
 def subtract_exact_sums(minuend: ColumnOrName, subtrahend: ColumnOrName) -> Column:
     """The exact sum of row-wise differences, from two exact sums over the same rows."""
     minuend, subtrahend = as_column(minuend), as_column(subtrahend)
-    narrow = "decimal(37,18)"
-    return F.struct(
-        minuend["values"].alias("values"),
-        (minuend["hundredths"] - subtrahend["hundredths"]).alias("hundredths"),
-        (minuend["other"].cast(narrow) - subtrahend["other"].cast(narrow)).alias("other"),
-        (minuend["huge"] - subtrahend["huge"]).alias("huge"),
-    )
+    differences = [F.zeroifnull(minuend[part]) - F.zeroifnull(subtrahend[part]) for part in _SUM_PARTS[1:]]
+    return F.struct(minuend["values"], *differences).cast(EXACT_SUM_TYPE)
 
 
 def rounded_mean(sums: ColumnOrName) -> Column:
@@ -114,8 +123,10 @@ def rounded_mean(sums: ColumnOrName) -> Column:
     sums = as_column(sums)
     # Ties fall on multiples of half a hundredth, so a sum between two such multiples rounds as
     # their midpoint does. That leaves a division of whole quarters, which is exact.
-    halves = sums["other"].cast("decimal(34,18)") * 200
-    quarters = sums["hundredths"] * 4 + (F.floor(halves) + F.ceil(halves)).cast("bigint")
+    halves = F.zeroifnull(sums["fraction"]).cast("decimal(34,24)") * 200
+    below, above = F.floor(halves).cast("bigint"), F.ceil(halves).cast("bigint")
+    nudge = F.when(below == above, F.signum(sums["tiny"]).cast("bigint")).otherwise(0)
+    quarters = sums["whole"] * 400 + (sums["hundredths"] * 4 + below + above + nudge)
     mean = F.rint(F.try_divide(quarters + sums["huge"] * 400, sums["values"] * 4)) / 100
     # Scaling overflows only near the largest doubles. Adding 0 turns a rounded -0.0 into 0.0.
     return F.coalesce(finite(mean), F.try_divide(sums["huge"], sums["values"])) + 0.0

@@ -45,6 +45,7 @@ def test_exact_means_equal_rational_arithmetic(spark):
     groups = [[round(rng.uniform(-50, 50), rng.choice([2, 2, 3])) for _ in range(2)] for _ in range(600)]
     groups += [[1.015], [1.025], [-1.015], [1.025, 1.025, 1.0250000000000001], [0.1 + 0.2, -0.29]]
     groups += [[123456.785], [999999999.995, -999999999.985], [0.01, 1e-18]]
+    groups += [[1000000000.03, -1e9], [0.01, 1e-20], [0.03, -1e-300], [1e22, 1000000001.0, 0.035, -1e22]]
     rows = frame(spark, "key int, value double", [(n, v) for n, group in enumerate(groups) for v in group])
     found = dict(rows.groupBy("key").agg(aggregates.rounded_mean(aggregates.exact_sum("value"))).collect())
     for key, group in enumerate(groups):
