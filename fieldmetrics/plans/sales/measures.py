@@ -45,9 +45,9 @@ def visits(keys: Sequence[str] = ()) -> Column:
     return F.count_if("is_first_of_name" if "terminal_name" in keys else "is_credited").alias("visits")
 
 
-def market_hours() -> list[Column]:
+def market_hours(first: str = "time_of_day", last: str = "time_of_day") -> list[Column]:
     """The first and last time of day, in seconds, and the time in market between them."""
-    start, end = F.min("time_of_day"), F.max("time_of_day")
+    start, end = F.min(first), F.max(last)
     return [start.alias("time_start"), end.alias("time_end"), (end - start).alias("time_in_market")]
 
 
@@ -60,20 +60,22 @@ def activity_report(sales: DataFrame, keys: Sequence[str], extra: Sequence[Colum
     """Routes, trips, visits, cylinders by size, any ``extra`` measures and market hours per group.
 
     Beside ``sale_date``, the keys may name ``month_name`` and ``weekday_name``. These only label
-    the date, so they are filled in after the grouping.
+    the date, so they are filled in after the grouping. Sales are first added up per trip and route,
+    so that the two distinct counts don't multiply every sale; ``extra`` measures must be sums.
     """
     labels = {
         "month_name": lambda: month_name(F.month("sale_date")),
         "weekday_name": lambda: weekday_name("sale_date"),
     }
     grouped_by = [key for key in keys if key not in labels]
-    report = sales.groupBy(*grouped_by).agg(
+    stretch = [*grouped_by, "trip_id", "route_name"]
+    stretches = sales.groupBy(*stretch).agg(visits(keys), *cylinders_by_size(), *extra, *market_hours())
+    sums = stretches.drop(*stretch, "time_start", "time_end", "time_in_market").columns
+    report = stretches.groupBy(*grouped_by).agg(
         distinct_count("route_name").alias("routes_served"),
         F.count_distinct("trip_id").alias("trips"),
-        visits(keys),
-        *cylinders_by_size(),
-        *extra,
-        *market_hours(),
+        *[F.sum(name).alias(name) for name in sums],
+        *market_hours("time_start", "time_end"),
     )
     return report.select(
         *[labels[key]().alias(key) if key in labels else key for key in keys],

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldmetrics.functions.aggregates import known_sum
+from fieldmetrics.functions.aggregates import day_mask, known_sum
 from fieldmetrics.functions.columns import row_sum
 from fieldmetrics.functions.dates import WEEKDAY_NAMES, Period, month_name, month_start
 from fieldmetrics.functions.numbers import whole_ratio
@@ -23,17 +23,22 @@ def terminal_monthly(fact: DataFrame, rule: Exclusion = FLEET, by_year: bool = F
 
     Months are known by name alone; ``by_year`` keeps those of different years apart.
     """
-    year = [F.year("sale_date").alias("year_number")] if by_year else []
-    monthly = (
+    keys = ["terminal_name", *(["year_number"] if by_year else []), "month"]
+    sums = ["visits", "refills", "outright", "total_sales"]
+    date = F.col("sale_date")
+    customer_months = (
         fact.where(rule.keeps())
-        .groupBy("terminal_name", *year, F.month("sale_date").alias("month"))
-        .agg(
-            F.count_distinct("sale_date").alias("days_active"),
-            measures.visits(["terminal_name"]),
-            F.count_distinct("customer_id").alias("customers_served"),
-            *measures.refills_and_outright(),
-        )
+        .withColumns({"year_number": F.year(date), "year": F.year(date), "month": F.month(date)})
+        .groupBy(*keys, "year", "customer_id")
+        .agg(day_mask(date).alias("days"), measures.visits(["terminal_name"]), *measures.refills_and_outright())
+    )
+    # Days add up over years and customers don't, so each month is summarised both ways.
+    both_ways = customer_months.groupingSets([[*keys, "year"], [*keys, "customer_id"]], *keys, "year", "customer_id")
+    parts = both_ways.agg(F.bit_count(F.bit_or("days")).alias("days_active"), *[F.sum(n).alias(n) for n in sums])
+    days, visits, *cylinders = (
+        F.sum(F.when(F.col("year").isNotNull(), F.col(name))).alias(name) for name in ["days_active", *sums]
     )
+    monthly = parts.groupBy(*keys).agg(days, visits, F.count("customer_id").alias("customers_served"), *cylinders)
     return monthly.withColumns(
         {
             "month": month_name("month"),

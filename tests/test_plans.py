@@ -97,3 +97,11 @@ def test_a_hot_customer_and_a_hot_trip_are_split_over_tasks(spark, sample_dir, r
         result = report(extract.extract_sales(replace(tables, sale_orders=orders), sales.HALF_YEAR))
         result.collect()
     assert {"customer_id", "trip_id"} <= set(re.findall(r"Join\(skew=true\) \[(\w+)", executed_plan(result)))
+
+
+@pytest.mark.parametrize(
+    "report", [sales.terminal_monthly, sales.asset_daily, sales.asset_daily_all, sales.asset_period]
+)
+def test_sales_are_added_up_before_distinct_counts_multiply_them(spark, sample_dir, report):
+    plan = executed_plan(report(spark, sample_dir))
+    assert "Aggregate" in plan[plan.rindex("Expand") : plan.index("Join")]
