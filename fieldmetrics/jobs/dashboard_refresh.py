@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldmetrics import storage
 from fieldmetrics.operators.reshape import union_by_name
 from fieldmetrics.plans.dashboard import panels, pivots
 from fieldmetrics.plans.dashboard.export import load_export
@@ -28,10 +29,10 @@ def run_dashboard_refresh(
 ) -> DataFrame:
     """Publish the data table and every panel, and list each figure shown as ``panel, item, amount``.
 
-    The CSV is parsed once, into ``sales_table/``; the panels read their columns from there. Each
-    file of the export is one task, unless ``line_breaks=False`` promises that no value holds one.
+    The CSV is parsed once, into ``sales_table/``; the panels read their columns from there.
     """
-    rows = write_dataset(load_export(spark, export, line_breaks), f"{output_dir}/sales_table")
+    with storage.scratch(spark):
+        rows = write_dataset(load_export(spark, export, line_breaks), f"{output_dir}/sales_table")
     published = write_datasets(
         {
             "dashboard_kpis": panels.dashboard_kpis(rows),

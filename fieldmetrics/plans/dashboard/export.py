@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from fieldmetrics.sources.csv_files import normalize_columns, read_csv
+from fieldmetrics.sources.large_csv import read_large_csv
 from fieldmetrics.sources.schemas import SCHEMAS
 
 # The export's headers, in its column order, with the name that each column is loaded under.
@@ -29,7 +30,12 @@ SKUS = REFILLS + OUTRIGHTS
 
 
 def load_export(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
-    """Read the export into typed, plainly named columns. Codes stay text and keep leading zeros."""
+    """Read the export into typed, plainly named columns. Codes stay text and keep leading zeros.
+
+    Many tasks share each file. ``line_breaks=False`` promises that no value holds one, which saves
+    the passes that find such values.
+    """
     types = StructType.fromDDL(SCHEMAS["dashboard_rows"])
     schema = StructType([StructField(header, types[name].dataType) for header, name in HEADERS.items()])
-    return normalize_columns(read_csv(spark, path, schema, line_breaks), HEADERS)
+    rows = read_large_csv(spark, path, schema) if line_breaks else read_csv(spark, path, schema, False)
+    return normalize_columns(rows, HEADERS)

@@ -7,12 +7,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fieldmetrics import storage
 from fieldmetrics.functions.columns import ascending
 from fieldmetrics.functions.text import MISSING_TEXT
 from fieldmetrics.operators.ordering import number_rows
 from fieldmetrics.sources.datasets import require_replaceable
 
-_DIALECT = {
+DIALECT = {
     "header": True,
     "escape": '"',
     "nullValue": MISSING_TEXT,
@@ -28,10 +29,11 @@ def read_csv(
     """Read a CSV file, or a folder of files with equal headers; types are inferred without a schema.
 
     A header that disagrees with the schema, or a value that doesn't fit its type, stops the read.
-    If no value holds a line break, ``line_breaks=False`` lets many tasks share one large file.
+    If no value holds a line break, ``line_breaks=False`` lets many tasks share one large file;
+    otherwise each file is one task, and ``large_csv`` is the reader for large ones.
     """
     reader = spark.read.options(
-        **_DIALECT,
+        **DIALECT,
         emptyValue=MISSING_TEXT,
         multiLine=line_breaks,
         enforceSchema=False,
@@ -43,13 +45,14 @@ def read_csv(
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write a folder of CSV files in place of any earlier one, and return it as read back."""
     require_replaceable(rows.sparkSession, path)
-    rows.write.mode("overwrite").options(**_DIALECT, timestampNTZFormat=_TIME_FORMAT).csv(path)
+    rows.write.mode("overwrite").options(**DIALECT, timestampNTZFormat=_TIME_FORMAT).csv(path)
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
 def write_numbered_csv(rows: DataFrame, path: str, order: Sequence[str]) -> DataFrame:
     """Write sorted CSV with a leading ``row_no`` that runs on from each file to the next."""
-    return write_csv(number_rows(rows, ascending(*order), "row_no"), path)
+    with storage.scratch(rows.sparkSession):
+        return write_csv(number_rows(rows, ascending(*order), "row_no"), path)
 
 
 def normalize_columns(rows: DataFrame, known: Mapping[str, str] | None = None) -> DataFrame:
