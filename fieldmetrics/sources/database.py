@@ -60,11 +60,15 @@ class DatabaseTable:
 
     def read_period(self, spark: SparkSession, time_column: str, period: Period) -> DataFrame:
         """Fetch only the rows dated in a period, with the ranges cut to fit just those rows."""
+        return self.within(spark, time_column, period).read(spark)
+
+    def within(self, spark: SparkSession, time_column: str, period: Period) -> "DatabaseTable":
+        """The rows dated in a period. The database applies the bounds, whatever the JVM's zone."""
         time = self._quoted(spark, time_column)
         # The JDBC escape for a timestamp, which every database accepts.
         start, end = (f"{{ts '{date} 00:00:00'}}" for date in (period.start, period.end + ONE_DAY))
         in_period = f"(SELECT * FROM {self.source} WHERE {time} >= {start} AND {time} < {end}) in_period"
-        return replace(self, source=in_period).read(spark)
+        return replace(self, source=in_period)
 
     def _quoted(self, spark: SparkSession, column: str) -> str:
         names = {name.lower(): name for name in self._reader(spark, self.source).load().columns}

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fieldmetrics.functions.dates import Period
 from fieldmetrics.sources.database import DatabaseTable
 from fieldmetrics.sources.schemas import SCHEMAS
 
@@ -70,8 +71,13 @@ class SalesTables:
         return cls(*[read_table(spark, data_dir, table.name) for table in fields(cls)])
 
     @classmethod
-    def load(cls, spark: SparkSession, locations: Mapping[str, Location]) -> "SalesTables":
-        """Read each table from a location of its own."""
+    def load(
+        cls, spark: SparkSession, locations: Mapping[str, Location], period: Period | None = None
+    ) -> "SalesTables":
+        """Read each table from a location of its own. A database sends only the period's orders."""
+        orders = locations["sale_orders"]
+        if period and isinstance(orders, DatabaseTable):
+            locations = {**locations, "sale_orders": orders.within(spark, "trans_time", period)}
         return cls(*[load_source(spark, table.name, locations[table.name]) for table in fields(cls)])
 
     def by_name(self) -> dict[str, DataFrame]:
