@@ -1,7 +1,8 @@
 """The temperature report: from the sites' folders to inventory, means and statistics.
 
 The input is laid out as ``<input_dir>/<site>/*.csv``; a file outside any site's folder has the
-empty text as its site. ``time_pattern`` makes times readable that loggers write in another form.
+empty text as its site. ``time_pattern`` makes times readable that loggers write in another form,
+and ``strip_mark`` drops the byte-order mark that spreadsheets put before the first header.
 """
 
 from collections.abc import Sequence
@@ -13,17 +14,20 @@ from fieldmetrics.plans.sensors import means, series, statistics
 from fieldmetrics.plans.sensors.logger_files import merge_logger_files
 from fieldmetrics.plans.sensors.readings import with_iso_times
 from fieldmetrics.plans.sensors.series import MAIN_SITES
-from fieldmetrics.sources.csv_folders import read_csv_folders
+from fieldmetrics.sources.csv_folders import CsvFolders
 from fieldmetrics.sources.datasets import write_dataset, write_datasets
 
 
 def run_folder_merge(
-    spark: SparkSession, input_dir: str, output_dir: str, time_pattern: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    time_pattern: str | None = None,
+    strip_mark: bool = False,
 ) -> DataFrame:
     """Merge the folders into one table in ``readings/``, laid out by site, and return it."""
-    readings = _read_sites(spark, input_dir, time_pattern)
-    # An empty site has no folder name of its own, and would come back as null.
-    return write_dataset(readings, f"{output_dir}/readings", ["site"]).fillna({"site": ""})
+    with storage.scratch(spark):
+        return store_by_site(read_sites(spark, input_dir, time_pattern, strip_mark), output_dir)
 
 
 def run_temperature_report(
@@ -32,18 +36,34 @@ def run_temperature_report(
     output_dir: str,
     main_sites: Sequence[str] = MAIN_SITES,
     time_pattern: str | None = None,
+    strip_mark: bool = False,
 ) -> DataFrame:
     """Parse the folders once, publish the four tables of the report, and return the daily means."""
-    with storage.staged(_read_sites(spark, input_dir, time_pattern)) as readings:
-        tables = {
-            "sensor_inventory": statistics.sensor_inventory(readings),
-            "sensor_daily_mean": means.sensor_daily_mean(readings),
-            "sensor_stats": statistics.sensor_stats(readings),
-            "sensor_wide": series.sensor_wide(means.site_days(readings), main_sites),
-        }
-        return write_datasets(tables, output_dir)["sensor_daily_mean"]
+    with storage.scratch(spark):
+        return publish_report(read_sites(spark, input_dir, time_pattern, strip_mark), output_dir, main_sites)
 
 
-def _read_sites(spark: SparkSession, input_dir: str, time_pattern: str | None) -> DataFrame:
-    readings = merge_logger_files(read_csv_folders(spark, input_dir))
+def read_sites(
+    spark: SparkSession, input_dir: str, time_pattern: str | None = None, strip_mark: bool = False
+) -> DataFrame:
+    """Every data line of every site's files as a typed reading."""
+    readings = merge_logger_files(CsvFolders(spark, input_dir, strip_mark=strip_mark).read())
     return with_iso_times(readings, time_pattern) if time_pattern else readings
+
+
+def store_by_site(readings: DataFrame, output_dir: str) -> DataFrame:
+    """Write readings to ``readings/``, with a folder per site, and return them as stored."""
+    # An empty site has no folder name of its own, and would come back as null.
+    return write_dataset(readings, f"{output_dir}/readings", ["site"]).fillna({"site": ""})
+
+
+def publish_report(readings: DataFrame, output_dir: str, main_sites: Sequence[str] = MAIN_SITES) -> DataFrame:
+    """Publish inventory, daily means, statistics and the wide table, and return the daily means."""
+    with storage.staged(readings) as parsed:
+        tables = {
+            "sensor_inventory": statistics.sensor_inventory(parsed),
+            "sensor_daily_mean": means.sensor_daily_mean(parsed),
+            "sensor_stats": statistics.sensor_stats(parsed),
+            "sensor_wide": series.sensor_wide(means.site_days(parsed), main_sites),
+        }
+        return write_datasets(tables, output_dir)["sensor_daily_mean"]

@@ -18,10 +18,10 @@ LOGGER_COLUMNS = {
 }
 
 
-def uploaded_files(uploads: DataFrame) -> CsvFiles:
+def uploaded_files(uploads: DataFrame, strip_mark: bool = False) -> CsvFiles:
     """The CSV files among uploads that are kept as rows of a table rather than in folders."""
     csv_files = uploads.where(F.col("file_path").endswith(".csv"))
-    return CsvFiles(csv_files.withColumnRenamed("site", "folder"))
+    return CsvFiles(csv_files.withColumnRenamed("site", "folder"), strip_mark=strip_mark)
 
 
 def merge_logger_files(files: CsvFiles, *carried: str) -> DataFrame:

@@ -79,22 +79,32 @@ def sensor_hourly_profile(readings: DataFrame) -> DataFrame:
     )
 
 
-def hourly_figures(readings: DataFrame) -> DataFrame:
-    """Per site and hour of ``reading_time``, the readings and each channel's range and mean."""
-    ranges = [
-        bound(name).alias(f"{label}{channel}")
-        for channel, name in CHANNELS.items()
-        for label, bound in (("min", F.min), ("max", F.max))
-    ]
-    hours = readings.groupBy("site", hour_start("reading_time").alias("hour_start")).agg(
-        F.count("*").alias("readings"), *ranges, *_exact_sums()
+def hourly_sums(readings: DataFrame) -> DataFrame:
+    """Per site and hour of ``reading_time``, the readings and each channel's range and exact sum."""
+    hours = readings.groupBy("site", hour_start("reading_time").alias("hour_start"))
+    return hours.agg(F.count("*").alias("readings"), *_ranges(of_readings=True), *_exact_sums())
+
+
+def merge_hourly_sums(sums: DataFrame) -> DataFrame:
+    """Combine rows of :func:`hourly_sums` that cover different readings of the same hours."""
+    return sums.groupBy("site", "hour_start").agg(
+        F.sum("readings").alias("readings"),
+        *_ranges(of_readings=False),
+        *[merge_exact_sums(name).alias(name) for name in TEMPERATURES],
     )
-    figures = [
-        figure
+
+
+def with_hourly_means(sums: DataFrame) -> DataFrame:
+    """Add ``mean1`` and ``mean2`` to hourly sums."""
+    return sums.withColumns({f"mean{channel}": rounded_mean(name) for channel, name in CHANNELS.items()})
+
+
+def _ranges(of_readings: bool) -> list[Column]:
+    return [
+        bound(name if of_readings else f"{label}{channel}").alias(f"{label}{channel}")
         for channel, name in CHANNELS.items()
-        for figure in (f"min{channel}", f"max{channel}", rounded_mean(name).alias(f"mean{channel}"))
+        for label, bound in (("min", F.min), ("max", F.max))
     ]
-    return hours.select("site", "hour_start", "readings", *figures)
 
 
 def _exact_sums() -> list[Column]:

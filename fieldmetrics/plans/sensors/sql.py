@@ -258,3 +258,31 @@ SELECT file_path, header.column_no, site, raw_name,
        coalesce(filled, 0) AS filled, coalesce(inferred_type, 'empty') AS inferred_type
 FROM header LEFT JOIN content USING (file_path, column_no)
 """
+
+CHART_POINTS_SQL = f"""{_WITH_DAYS}, axis AS (
+    SELECT reading_date, (row_number() OVER (ORDER BY reading_date))::INTEGER AS ordinal
+    FROM point WHERE {_IS_MAIN_SITE} AND reading_date >= DATE '2021-02-01' GROUP BY reading_date
+), shown AS (
+    SELECT 'rig_' || number AS site, channel::INTEGER AS channel
+    FROM range(1, 9) AS sites(number), range(1, 3) AS channels(channel) WHERE (number, channel) <> (3, 2)
+)
+SELECT 'site' AS chart_kind, site, channel, reading_date, site AS title,
+       if(site = 'rig_1', ['ShadeTemperature', 'SunTemperature'][channel], 'Temperature' || channel) AS label,
+       ordinal, temperature
+FROM point
+UNION ALL
+SELECT 'combined', site, channel, reading_date, 'All Temperature Plots', site || ' ' || channel,
+       axis.ordinal, temperature
+FROM shown CROSS JOIN axis LEFT JOIN point USING (site, channel, reading_date)
+"""
+
+HOURLY_FIGURES_SQL = f"""
+SELECT site, date_trunc('hour', reading_time) AS hour_start, count(*) AS readings,
+       min(temperature1) AS min1, max(temperature1) AS max1,
+       {exact_mean_sql("temperature1")} AS mean1,
+       min(temperature2) AS min2, max(temperature2) AS max2,
+       {exact_mean_sql("temperature2")} AS mean2
+FROM (SELECT DISTINCT site, reading_time, temperature1, temperature2
+      FROM ({parsed_readings_sql("sensor_readings")}) WHERE reading_time IS NOT NULL)
+GROUP BY 1, 2
+"""

@@ -3,7 +3,8 @@
 Spark's CSV reader binds all files to one schema by position, and so would silently swap the
 columns of a file that lists them in another order. Here every line carries its own file's header
 and is bound to it on the executors, in one plan however many layouts there are. Lines end in LF
-or CRLF, empty lines are skipped, and fields never span lines.
+or CRLF, empty lines are skipped, and fields never span lines. These rules are the same for files of
+any size, and for files that are rows of a table.
 """
 
 from collections.abc import Mapping, Sequence
@@ -23,6 +24,7 @@ WHOLE_FILE_BYTES = 32 * 1024 * 1024
 MAX_DISCOVERED_COLUMNS = 1000
 
 _RUN_LINES = 5000
+_BYTE_ORDER_MARK = "\ufeff"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -32,12 +34,14 @@ class CsvFiles:
 
     ``whole`` has one row per file, with its ``content``. ``split`` has one row per non-empty line
     of the files too large for that, with the header's ``names``; the header's own ``line`` is null.
-    Unless whole files are known to be ``small``, their lines are dealt out in runs for parsing.
+    Unless whole files are known to be ``small``, their lines are dealt out in runs for parsing. A
+    byte-order mark is part of a file's first line, unless ``strip_mark`` is set.
     """
 
     whole: DataFrame
     split: DataFrame | None = None
     small: bool = False
+    strip_mark: bool = False
 
     def headers(self) -> DataFrame:
         """One row per file that has a header, with its column ``names``."""
@@ -86,7 +90,10 @@ class CsvFiles:
         return [name for name in self.whole.columns if name != "content"]
 
     def _whole_files(self) -> DataFrame:
-        lines = F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")
+        text = F.col("content")
+        if self.strip_mark:
+            text = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+        lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
         files = self.whole.select(*self._origin, F.array_remove(lines, "").alias("lines"))
         return files.withColumn("names", header_names(F.get("lines", 0)))
 
@@ -104,33 +111,64 @@ class CsvFiles:
         return [row["name"] for row in found]
 
 
-def read_csv_folders(
-    spark: SparkSession, root: str, glob: str = "*.csv", whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> CsvFiles:
+@dataclass(frozen=True)
+class CsvFolders:
     """The files below ``root`` whose names match ``glob``, with paths relative to the root.
 
-    As everywhere in Spark, names that start with ``_`` or ``.`` are hidden.
+    Spark hides names that start with ``_`` or ``.``. Such folders are read all the same, except by a
+    stream. What can't be read is never passed over: it stops the job with an error that names it.
     """
-    listing = {"recursiveFileLookup": True, "pathGlobFilter": glob}
-    origin = _origin(spark, root)
-    files = spark.read.format("binaryFile").schema(_FILE_SCHEMA).options(**listing).load(root)
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
-    whole = files.where(~is_large).select(*origin, _text_content())
-    if files.where(is_large).select("length").isEmpty():
-        return CsvFiles(whole, small=True)
-    lines = spark.read.options(**listing).text(root, lineSep="\n").where(is_large)
-    return CsvFiles(whole, _attach_headers(lines, origin), small=True)
-
-
-def stream_csv_folders(
-    spark: SparkSession, root: str, glob: str = "*.csv", files_per_batch: int | None = None
-) -> DataFrame:
-    """A stream with a row for each file that appears below ``root``, as in ``CsvFiles.whole``."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    reader = reader.options(recursiveFileLookup=True, pathGlobFilter=glob)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(root).select(*_origin(spark, root), _text_content())
+
+    spark: SparkSession
+    root: str
+    glob: str = "*.csv"
+    strip_mark: bool = False
+    whole_file_bytes: int = WHOLE_FILE_BYTES
+
+    def read(self) -> CsvFiles:
+        """All the files."""
+        hidden_folders, hidden_files = storage.hidden_paths(self.spark, self.root, self.glob)
+        _refuse(hidden_files)
+        return self._read([self.root, *hidden_folders])
+
+    def arrivals(self, files_per_batch: int = 1000) -> DataFrame:
+        """A stream with the ``path`` of each file that appears, for :meth:`read_arrivals`."""
+        self._refuse_hidden()
+        reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+        return reader.options(**self._listing, maxFilesPerTrigger=files_per_batch).load(self.root).select("path")
+
+    def read_arrivals(self, batch: DataFrame) -> CsvFiles:
+        """The files that one batch of :meth:`arrivals` names."""
+        self._refuse_hidden()
+        return self._read([row.path for row in batch.collect()])
+
+    @property
+    def _listing(self) -> dict[str, str | bool]:
+        return {"recursiveFileLookup": True, "pathGlobFilter": self.glob}
+
+    def _files(self, paths: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.format("binaryFile").schema(_FILE_SCHEMA).options(**self._listing)
+        return reader.load([storage.literal_glob(path) for path in paths])
+
+    def _read(self, paths: Sequence[str]) -> CsvFiles:
+        files, origin = self._files(paths), _origin(self.spark, self.root)
+        is_large = F.col("_metadata.file_size") > self.whole_file_bytes
+        whole = files.where(~is_large).select(*origin, F.col("content").cast("string"))
+        split = None
+        if not files.where(is_large).select("length").isEmpty():
+            reader = self.spark.read.options(**self._listing)
+            lines = reader.text([storage.literal_glob(path) for path in paths], lineSep="\n")
+            split = _attach_headers(_exact_lines(lines.where(is_large), origin, self.strip_mark))
+        return CsvFiles(whole, split, small=True, strip_mark=self.strip_mark)
+
+    def _refuse_hidden(self) -> None:
+        folders, files = storage.hidden_paths(self.spark, self.root, self.glob)
+        _refuse(files or folders and [row.path for row in self._files(folders).select("path").take(1)])
+
+
+def _refuse(unreadable: Sequence[str]) -> None:
+    if unreadable:
+        raise ValueError(f"can't read {unreadable[0]}: rename it so that no part starts with '_' or '.'")
 
 
 def _origin(spark: SparkSession, root: str) -> list[Column]:
@@ -141,24 +179,35 @@ def _origin(spark: SparkSession, root: str) -> list[Column]:
     return [F.regexp_extract(relative, r"\A([^/]*)/", 1).alias("folder"), relative.alias("file_path")]
 
 
-def _text_content() -> Column:
-    """A file's bytes as UTF-8 text, without the byte-order mark that spreadsheets put first."""
-    text = F.col("content").cast("string")
-    return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text).alias("content")
-
+def _exact_lines(scan: DataFrame, origin: list[Column], strip_mark: bool) -> DataFrame:
+    """The non-empty lines of files that are read in splits, just as reading them whole gives them.
 
-def _attach_headers(lines: DataFrame, origin: list[Column]) -> DataFrame:
-    """Find each file's first line among its splits. Positions are stored, as they are read twice."""
+    The text reader drops a byte-order mark and doesn't say whether the last line had its LF. Both
+    show in how many of the file's bytes the lines leave unexplained. Positions are stored, as they
+    are read more than once.
+    """
     position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line_no"))
-    line = F.regexp_replace("value", r"\r\z", "")
-    placed = storage.materialize(
-        lines.select(*origin, position.alias("position"), line.alias("line")).where("line != ''")
+    placed = storage.materialize(scan.select(*origin, position.alias("position"), "_metadata.file_size", "value"))
+    files = placed.groupBy("file_path").agg(
+        F.min("position").alias("first"),
+        F.max("position").alias("last"),
+        (F.max("file_size") - F.sum(F.octet_length("value") + 1)).alias("unexplained"),
     )
+    had_mark = (F.col("position") == F.col("first")) & (F.col("unexplained") > 0)
+    is_unfinished = (F.col("position") == F.col("last")) & F.col("unexplained").isin(-1, 2)
+    line = F.when(is_unfinished, F.col("value")).otherwise(F.regexp_replace("value", r"\r\z", ""))
+    mark = F.when(had_mark & F.lit(not strip_mark), _BYTE_ORDER_MARK)
+    lines = placed.join(storage.materialize(files), "file_path")
+    return lines.select("folder", "file_path", "position", F.concat_ws("", mark, line).alias("line")).where("line != ''")
+
+
+def _attach_headers(lines: DataFrame) -> DataFrame:
+    """Find each file's first line among its splits."""
     first = F.min(F.struct("position", "line"))
     headers = storage.materialize(
-        placed.groupBy("file_path").agg(
+        lines.groupBy("file_path").agg(
             first["position"].alias("header_position"), header_names(first["line"]).alias("names")
         )
     )
     data_line = F.when(F.col("position") != F.col("header_position"), F.col("line"))
-    return placed.join(headers, "file_path").select("folder", "file_path", "names", data_line.alias("line"))
+    return lines.join(headers, "file_path").select("folder", "file_path", "names", data_line.alias("line"))

@@ -99,10 +99,20 @@ class DatedTable(StoredTable):
             for emptied in dates - distinct_dates(copy, self._date_column):
                 write_parquet(nothing, f"{self._path}/{self._date_column}={emptied}")
 
+    def compact(self, dates: Collection[dt.date], max_writes: int) -> None:
+        """Rewrite those of these dates whose files stem from more than ``max_writes`` writes."""
+        if crowded := {date for date in dates if self._writes_in(date) > max_writes}:
+            self.rewrite_dates(crowded, self.read_dates(crowded))
+
     def recover(self) -> None:
         """Finish a rewrite that an earlier run stopped in. Call it before reading for a change."""
         self._finish_interrupted(self.overwrite_dates)
 
+    def _writes_in(self, date: dt.date) -> int:
+        names = storage.list_names(self._spark, f"{self._path}/{self._date_column}={date}")
+        # Spark names a file after its task and then after the write that it belongs to.
+        return len({name.split("-")[2] for name in names if name.startswith("part-")})
+
 
 class BatchLog(StoredTable):
     """What each batch of a stream added, in a folder that a replay of the batch writes over."""

@@ -1,24 +1,21 @@
 """Feeds on logger uploads and on live readings."""
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmetrics import storage
-from fieldmetrics.functions.dates import hour_start, week_start
-from fieldmetrics.operators.joins import lookup
+from fieldmetrics.functions.aggregates import EXACT_SUM_TYPE
+from fieldmetrics.functions.dates import time_slot
+from fieldmetrics.operators.joins import align_by_key
 from fieldmetrics.plans.sensors import means, statistics
 from fieldmetrics.plans.sensors.logger_files import merge_logger_files, uploaded_files
 from fieldmetrics.plans.sensors.readings import TEMPERATURES, timed
+from fieldmetrics.sources.csv_folders import CsvFiles
 from fieldmetrics.sources.schemas import SCHEMAS
-from fieldmetrics.sources.stored_tables import (
-    BatchLog,
-    DatedBatchLog,
-    DatedTable,
-    SummaryTable,
-    distinct_dates,
-)
+from fieldmetrics.sources.stored_tables import BatchLog, DatedTable, SummaryTable, distinct_dates
 from fieldmetrics.streaming.feed import Feed
 
 _SITE_SUMMARY = """
@@ -28,26 +25,32 @@ _SITE_SUMMARY = """
     min2 double, max2 double, mean2 double, sd2 double, values2 bigint, through_batch bigint
 """
 _HOUR = ["site", "hour_start"]
+# A reading's time is stored as a number, by which Parquet can skip files.
+_READING_KEY = ["site", "second", *TEMPERATURES]
 _READING = """
-    site string, hour_start timestamp_ntz, reading_time timestamp_ntz,
-    temperature1 double, temperature2 double, reading_date date, week_start date
+    site string, second bigint, temperature1 double, temperature2 double, first_batch bigint,
+    reading_date date
 """
-_HOURLY = """
+_HOURLY = f"""
     site string, hour_start timestamp_ntz, readings bigint,
     min1 double, max1 double, mean1 double, min2 double, max2 double, mean2 double,
-    week_start date
+    temperature1 {EXACT_SUM_TYPE}, temperature2 {EXACT_SUM_TYPE}, through_batch bigint, reading_date date
 """
 
 
 class LoggerFileFeed(Feed):
     """Parses each arriving file once into ``readings/``, and keeps ``site_statistics/`` current.
 
-    The stream holds one row per file, from a table of uploads or from the sites' folders. A batch's
-    summary is merged into the stored one, so earlier readings are never read again.
+    The stream holds one row per file, and ``open_files`` reads a batch of them: by default from a
+    table of uploads, or through ``CsvFolders`` from the sites' folders. A batch's summary is merged
+    into the stored one, so earlier readings are never read again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(
+        self, spark: SparkSession, folder: str, open_files: Callable[[DataFrame], CsvFiles] = uploaded_files
+    ):
         super().__init__(folder)
+        self._open_files = open_files
         self._readings = BatchLog(spark, f"{folder}/readings", SCHEMAS["sensor_readings"])
         self._summary = SummaryTable(spark, f"{folder}/site_statistics", _SITE_SUMMARY)
 
@@ -56,7 +59,8 @@ class LoggerFileFeed(Feed):
         stored = self._summary.read()
         if not stored.where(F.col("through_batch") >= batch_id).isEmpty():
             return
-        self._readings.put(merge_logger_files(uploaded_files(rows)), batch_id)
+        with storage.scratch(rows.sparkSession):
+            self._readings.put(merge_logger_files(self._open_files(rows)), batch_id)
         added = statistics.site_summary(self._readings.read_batch(batch_id))
         merged = statistics.merge_site_summaries(stored.drop("through_batch").unionByName(added))
         self._summary.rewrite(merged.withColumn("through_batch", F.lit(batch_id).cast("bigint")))
@@ -72,38 +76,51 @@ class LoggerFileFeed(Feed):
 class SensorHourlyFeed(Feed):
     """Keeps each site's hourly figures in ``hourly/``, counting a reading once however often it comes.
 
-    Each batch adds its readings to ``readings/``. The hours that it touches are worked out again
-    from the distinct readings ever received for them, and replace their stored rows. Both tables
-    have a folder per week, since a late file spans months and would otherwise scatter tiny files.
+    A batch looks up its own span of time in ``readings/`` and adds only what is new there. Those
+    readings' sums are merged into the stored hours, and only their dates are rewritten. Readings and
+    hours both remember their batch, so a replay finds the same news and merges it just once. A date's
+    readings are compacted once they lie in the files of more than ``max_writes`` batches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, max_writes: int = 32):
         super().__init__(folder)
-        self._readings = DatedBatchLog(spark, f"{folder}/readings", _READING, "week_start")
-        self._hourly = DatedTable(spark, f"{folder}/hourly", _HOURLY, "week_start")
+        self._readings = DatedTable(spark, f"{folder}/readings", _READING, "reading_date")
+        self._hourly = DatedTable(spark, f"{folder}/hourly", _HOURLY, "reading_date")
+        self._max_writes = max_writes
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
+        self._readings.recover()
         self._hourly.recover()
-        received = _with_dates(timed(rows).withColumn("hour_start", hour_start("reading_time")))
-        with storage.staged(received.select(*_HOUR, "reading_date", "week_start").distinct()) as touched:
-            weeks = distinct_dates(touched, "week_start")
-            if not weeks:
-                return
-            self._readings.put(received, batch_id)
-            untouched = self._hourly.read_dates(weeks).join(touched, _HOUR, "left_anti")
-            self._hourly.rewrite_dates(weeks, untouched.unionByName(self._recount(touched, weeks)))
+        with storage.scratch(rows.sparkSession):
+            news = storage.materialize(self._first_seen_in(rows, batch_id))
+            if dates := distinct_dates(news, "reading_date"):
+                unlogged = news.where(F.isnull("first_batch"))
+                self._readings.append(unlogged.withColumn("first_batch", F.lit(batch_id).cast("bigint")))
+                self._add_to_hours(means.hourly_sums(news), dates, batch_id)
+                self._readings.compact(dates, self._max_writes)
 
     def read(self) -> DataFrame:
-        return self._hourly.read().drop("week_start")
-
-    def _recount(self, touched: DataFrame, weeks: set[dt.date]) -> DataFrame:
-        # The filter on dates lets the scan skip the files of these weeks' other days.
-        on_dates = F.col("reading_date").isin(distinct_dates(touched, "reading_date"))
-        so_far = lookup(self._readings.read_dates(weeks).where(on_dates), touched, _HOUR, "left_semi")
-        figures = means.hourly_figures(so_far.select("site", "reading_time", *TEMPERATURES).distinct())
-        return _with_dates(figures).drop("reading_date")
-
-
-def _with_dates(hours: DataFrame) -> DataFrame:
-    date = F.col("hour_start").cast("date")
-    return hours.withColumns({"reading_date": date, "week_start": week_start(date)})
+        return self._hourly.read().drop(*TEMPERATURES, "through_batch", "reading_date")
+
+    def _first_seen_in(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's distinct readings that no earlier batch had."""
+        time = F.col("reading_time")
+        received = storage.materialize(
+            timed(rows)
+            .select("site", time, *TEMPERATURES)
+            .distinct()
+            .withColumns({"second": time_slot(time, 1), "reading_date": time.cast("date")})
+        )
+        first, last, dates = received.agg(F.min("second"), F.max("second"), F.collect_set("reading_date")).first()
+        logged = self._readings.read_dates(dates).where(F.col("second").between(first, last))
+        known = align_by_key(received, [logged.drop("reading_date")], _READING_KEY)
+        return known.where(F.isnull("first_batch") | (F.col("first_batch") == batch_id))
+
+    def _add_to_hours(self, sums: DataFrame, dates: set[dt.date], batch_id: int) -> None:
+        stored = self._hourly.read_dates(dates)
+        pending = storage.materialize(sums.join(stored.where(F.col("through_batch") >= batch_id), _HOUR, "left_anti"))
+        earlier = stored.join(pending, _HOUR, "left_semi").select(*sums.columns)
+        updated = means.with_hourly_means(means.merge_hourly_sums(earlier.unionByName(pending))).withColumns(
+            {"through_batch": F.lit(batch_id).cast("bigint"), "reading_date": F.col("hour_start").cast("date")}
+        )
+        self._hourly.rewrite_dates(dates, stored.join(pending, _HOUR, "left_anti").unionByName(updated))

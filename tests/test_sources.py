@@ -10,6 +10,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fieldmetrics.functions.fields import plain_name
 from fieldmetrics.jobs.database_extract import run_database_extract
@@ -17,8 +18,9 @@ from fieldmetrics.plans.sales.queries import HALF_YEAR
 from fieldmetrics.plans.sensors.logger_files import merge_logger_files, uploaded_files
 from fieldmetrics.plans.sensors.sql import MERGED_LOGGER_FILES_SQL
 from fieldmetrics.sources.csv_files import normalize_columns, read_csv, write_csv, write_numbered_csv
-from fieldmetrics.sources.csv_folders import read_csv_folders
+from fieldmetrics.sources.csv_folders import CsvFolders
 from fieldmetrics.sources.database import Database
+from fieldmetrics.sources.large_csv import read_large_csv
 from fieldmetrics.sources.tables import SalesTables, read_table
 from tests.building import AWKWARD_TEXT, at, frame, on
 from tests.comparing import assert_matches_sql, assert_rows, executed_plan
@@ -31,8 +33,9 @@ from tests.sessions import MANY_PARTITIONS, settings
 def test_text_survives_csv(spark, tmp_path_factory, texts):
     rows = frame(spark, "a string, n int, b string", [(text, n, text) for n, text in enumerate(texts)])
     kept = [None if text in ("", "NA") else text for text in texts]
-    read_back = write_csv(rows, str(tmp_path_factory.mktemp("csv") / "export"))
-    assert_rows(read_back, [(text, n, text) for n, text in enumerate(kept)])
+    path = str(tmp_path_factory.mktemp("csv") / "export")
+    for read_back in (write_csv(rows, path), read_large_csv(spark, path, rows.schema)):
+        assert_rows(read_back, [(text, n, text) for n, text in enumerate(kept)])
 
 
 def test_numbers_and_times_survive_csv(spark, tmp_path):
@@ -69,6 +72,34 @@ def test_a_file_without_line_breaks_in_its_values_is_read_in_splits(spark, tmp_p
         assert_rows(rows, [(n, f"East, {n}") for n in range(200)])
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_with_line_breaks_across_its_splits_is_read_by_many_tasks(spark, tmp_path, line_end):
+    areas = ["East", 'two\n"quoted"\r\n\nlines', "long\n" * 300, "a,b"]
+    rows = [(n, areas[n % 4]) for n in range(40)]
+    quoted = [f"{n},\"{area.replace(chr(34), 2 * chr(34))}\"" for n, area in rows]
+    (tmp_path / "export.csv").write_bytes(line_end.join(["", "n,area", "", *quoted]).encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1024"}):
+        loaded = read_large_csv(spark, f"{tmp_path}/export.csv", StructType.fromDDL("n int, area string"))
+        found = loaded.withColumn("task", F.spark_partition_id()).collect()
+    assert_rows([row[:2] for row in found], rows)
+    assert len({row.task for row in found}) >= 10
+
+
+@pytest.mark.parametrize(
+    ("content", "complaint"),
+    [
+        ("area,n\n", "does not conform"),
+        ('n,area\n1,"open\n2,East\n', "never closed"),
+        ('n,area\n1,5" pipe\n2,East\n3,6" pipe\n', "stray quote"),
+        ("n,area\nmany,East\n", "MALFORMED"),
+    ],
+)
+def test_a_damaged_large_file_stops_the_read(spark, tmp_path, content, complaint):
+    (tmp_path / "export.csv").write_text(content)
+    with pytest.raises(Exception, match=complaint):
+        read_large_csv(spark, f"{tmp_path}/export.csv", StructType.fromDDL("n int, area string")).collect()
+
+
 def test_headers_become_plain_unique_names(spark):
     headers = ["Sales.Area Name", "VRegNo", "Battery (V)", "", "6Kg", "Größe", "Note", "note", "NOTE"]
     plain = ["sales_area_name", "vreg_no", "battery_v", "x", "x6kg", "gr_e", "note", "note", "note"]
@@ -101,12 +132,41 @@ def test_folders_merge_by_column_name(spark, site_folders, whole_file_bytes):
     expected += [("roof", "roof/b 100%.csv", 1, 2)] * 40 + [("roof", "roof/b 100%.csv", None, None)]
     expected += [("pool", "pool/2021/c.csv", None, 7)]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "256"}):
-        files = read_csv_folders(spark, site_folders, whole_file_bytes=whole_file_bytes)
+        files = CsvFolders(spark, site_folders, strip_mark=True, whole_file_bytes=whole_file_bytes).read()
         assert_rows(files.merge({"T1": "int", "T2": "int"}), expected)
         assert files.merge().columns == ["folder", "file_path", "Note", "T1", "T2"]
         assert files.headers().count() == 4
 
 
+@pytest.mark.parametrize("strip_mark", [False, True])
+def test_marks_and_line_ends_mean_the_same_at_any_size_and_in_a_table(spark, tmp_path, strip_mark):
+    bodies = ["Temperature1\r\n4\r\n5\r", "Temperature1\n4\r\r\n5\r\n", "\nTemperature1\n4\n\r", "Temperature1\r", ""]
+    contents = {f"roof/{n}.csv": text for n, text in enumerate(mark + body for mark in ("", "\ufeff") for body in bodies)}
+    (tmp_path / "roof").mkdir()
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content.encode())
+    uploads = frame(spark, "logger_files", [(name, "roof", None, content) for name, content in contents.items()])
+    expected = merge_logger_files(uploaded_files(uploads, strip_mark)).collect()
+    assert sorted(row.temperature1 for row in expected if row.temperature1) == sorted([4, 4, 5] * (1 + strip_mark))
+    for limit in (10**6, 0):
+        files = CsvFolders(spark, str(tmp_path), strip_mark=strip_mark, whole_file_bytes=limit).read()
+        assert_rows(merge_logger_files(files), expected)
+
+
+def test_names_that_spark_hides_are_read_or_reported(spark, tmp_path):
+    names = ["a/x.csv", "_b/z.csv", "a/.old [1]/_older/w.csv"]
+    for name in [*names, "a/_notes.txt"]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("T1\n1\n")
+    folders = CsvFolders(spark, str(tmp_path))
+    assert_rows(folders.read().merge().select("file_path"), [(name,) for name in names])
+    with pytest.raises(ValueError, match="[zw].csv"):
+        folders.arrivals()
+    (tmp_path / "a/_y.csv").write_text("T1\n1\n")
+    with pytest.raises(ValueError, match="a/_y.csv"):
+        folders.read()
+
+
 def test_uploaded_files_are_parsed_as_their_statement_says(spark, data_dir):
     merged = merge_logger_files(uploaded_files(read_table(spark, data_dir, "logger_files")))
     assert assert_matches_sql(merged, data_dir, MERGED_LOGGER_FILES_SQL) > 0
@@ -211,3 +271,12 @@ def test_each_table_may_live_in_another_place(spark, awkward_dir, sales_database
     assert tables.sale_orders.dtypes == files.sale_orders.dtypes
     assert tables.sale_orders.count() == 6
     assert_rows(tables.vehicles, files.vehicles)
+
+
+@pytest.mark.usefixtures("jvm_zone")
+def test_a_database_is_asked_for_only_the_period_in_any_time_zone(spark, awkward_dir, sales_database):
+    locations = {name: f"{awkward_dir}/{name}.parquet" for name in SalesTables.read(spark, awkward_dir).by_name()}
+    locations["sale_orders"] = sales_database.table("orders", "sale_id")
+    orders = SalesTables.load(spark, locations, HALF_YEAR).sale_orders
+    assert_rows(orders.select("sale_id"), [(-5,), (2,), (5,), (9000,)])
+    assert all(f"{{ts '{bound} 00:00:00'}}" in executed_plan(orders) for bound in ("2021-01-01", "2021-07-01"))

@@ -1,5 +1,6 @@
 """Feeds give the batch results, although rows come out of order and a batch is cut short and replayed."""
 
+from decimal import Decimal
 from functools import partial
 from unittest.mock import patch
 
@@ -10,12 +11,13 @@ from pyspark.sql import functions as F
 from fieldmetrics.plans.sales import sql as sales_sql
 from fieldmetrics.plans.sales.queries import HALF_YEAR
 from fieldmetrics.plans.sensors import sql as sensors_sql
-from fieldmetrics.sources.csv_folders import stream_csv_folders
+from fieldmetrics.sources.csv_folders import CsvFolders
 from fieldmetrics.sources.tables import SalesTables, read_table, stream_table
 from fieldmetrics.streaming.sales import LongDayAlertFeed, ScorecardFeed
 from fieldmetrics.streaming.sensors import LoggerFileFeed, SensorHourlyFeed
 from tests.building import at, frame, reading
 from tests.comparing import assert_matches_sql, assert_rows
+from tests.sessions import settings
 
 
 @pytest.fixture
@@ -73,15 +75,26 @@ def test_streamed_files_give_the_batch_readings_and_statistics(spark, awkward_di
 
 def test_files_are_picked_up_from_site_folders(spark, tmp_path):
     (tmp_path / "sites/roof").mkdir(parents=True)
-    feed = LoggerFileFeed(spark, f"{tmp_path}/feed")
-    for name, content in {"a.csv": "Temperature1\n10\n20\n", "b.csv": "Year,Temperature1\n2021,30\n"}.items():
+    folders = CsvFolders(spark, f"{tmp_path}/sites")
+    feed = LoggerFileFeed(spark, f"{tmp_path}/feed", folders.read_arrivals)
+    for name, content in {"a.csv": "Temperature1\n10\n20\n", "[b] 1%.csv": "Year,Temperature1\n2021,30\n"}.items():
         (tmp_path / "sites/roof" / name).write_text(content)
-        statistics = feed.run(stream_csv_folders(spark, f"{tmp_path}/sites"))
+        statistics = feed.run(folders.arrivals())
     assert_rows(
         statistics.select("site", "file_count", "row_count", "mean1", "sd1"), [("roof", 2, 3, 20.0, 10.0)]
     )
 
 
+def test_a_large_arrival_is_split_over_tasks(spark, tmp_path):
+    (tmp_path / "sites/roof").mkdir(parents=True)
+    (tmp_path / "sites/roof/a.csv").write_text("Temperature1\n" + "".join(f"{n}\n" for n in range(1001)))
+    folders = CsvFolders(spark, f"{tmp_path}/sites", whole_file_bytes=100)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1024"}):
+        statistics = LoggerFileFeed(spark, f"{tmp_path}/feed", folders.read_arrivals).run(folders.arrivals())
+    assert_rows(statistics.select("file_count", "row_count", "mean1"), [(1, 1001, 500.0)])
+    assert len(list(tmp_path.glob("feed/readings/*/part-*"))) >= 4
+
+
 def test_a_reading_counts_once_across_files_batches_and_replays(spark, tmp_path):
     first = reading("roof", "2021-03-14 02:10:00", 1.01, None)
     batches = [
@@ -105,7 +118,35 @@ def test_a_reading_counts_once_across_files_batches_and_replays(spark, tmp_path)
     )
 
 
-def test_hourly_figures_do_not_depend_on_the_batches(spark, awkward_dir, replay, tmp_path):
-    at_once = SensorHourlyFeed(spark, f"{tmp_path}/at-once")
-    at_once.apply_batch(read_table(spark, awkward_dir, "sensor_readings"), 0)
-    assert_rows(replay("sensor_readings", partial(SensorHourlyFeed, spark)).read(), at_once.read())
+def test_hourly_figures_do_not_depend_on_the_batches(spark, awkward_dir, replay):
+    feed = replay("sensor_readings", partial(SensorHourlyFeed, spark))
+    assert_matches_sql(feed.read(), awkward_dir, sensors_sql.HOURLY_FIGURES_SQL)
+
+
+def test_many_small_batches_keep_few_files_and_leave_other_days_alone(spark, tmp_path):
+    def files(table: str, date: str) -> set:
+        return set(tmp_path.glob(f"{table}/reading_date={date}/part-*"))
+
+    feed = SensorHourlyFeed(spark, str(tmp_path), max_writes=4)
+    feed.apply_batch(frame(spark, "sensor_readings", [reading("roof", "2021-03-15 09:00:00", 5, 6)]), 0)
+    settled = files("*", "2021-03-15")
+    live = [reading("roof", f"2021-03-16 10:{minute:02d}:00", minute / 100, None) for minute in range(30)]
+    for batch_id in sorted([*range(1, 31), 5, 17]):
+        feed.apply_batch(frame(spark, "sensor_readings", live[max(batch_id - 2, 0) : batch_id]), batch_id)
+        assert len(files("readings", "2021-03-16")) <= 4 and len(files("hourly", "2021-03-16")) == 1
+    assert files("*", "2021-03-15") == settled
+    mean = float(round(sum(Decimal(minute) / 100 for minute in range(30)) / 30, 2))
+    assert_rows(
+        feed.read().select("hour_start", "readings", "min1", "max1", "mean1"),
+        [(at("2021-03-15 09:00"), 1, 5.0, 5.0, 5.0), (at("2021-03-16 10:00"), 30, 0.0, 0.29, mean)],
+    )
+
+
+def test_a_batch_that_stops_between_its_two_tables_is_finished_by_its_replay(spark, tmp_path):
+    feed = SensorHourlyFeed(spark, str(tmp_path))
+    batch = frame(spark, "sensor_readings", [reading("roof", "2021-03-15 09:00:00", 5, 6)])
+    with patch.object(feed, "_add_to_hours", side_effect=RuntimeError), pytest.raises(RuntimeError):
+        feed.apply_batch(batch, 0)
+    feed.apply_batch(batch, 0)
+    assert_rows(feed.read().select("readings", "mean1"), [(1, 5.0)])
+    assert spark.read.parquet(f"{tmp_path}/readings").count() == 1
