@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmetrics import storage
+from fieldmetrics.functions.aggregates import known_sum
 from fieldmetrics.functions.dates import Period, month_start
 from fieldmetrics.plans.sales.extract import extract_fact, flatten, sale_dates
 from fieldmetrics.sources.stored_tables import DatedTable, distinct_dates
@@ -16,9 +17,10 @@ from fieldmetrics.sources.tables import SalesTables
 class IncrementalLoad:
     """Merges batches of orders into ``sales_fact/``, and records them in ``batches_done/``.
 
-    A batch is recorded only after it is written, and writing it again changes nothing, so a load
-    may stop anywhere and simply be run again. Before it is written, a batch's range of sale ids is
-    noted in ``id_ranges/``; one that overlaps no earlier range needn't look at the table at all.
+    A batch is recorded, with a digest of its rows, only after it is written, and writing it again
+    changes nothing, so a load may stop anywhere and simply be run again. Before it is written, a
+    batch's range of sale ids is noted in ``id_ranges/``; one that overlaps no earlier range needn't
+    look at the table at all.
     """
 
     def __init__(self, tables: SalesTables, period: Period, output_dir: str):
@@ -27,16 +29,16 @@ class IncrementalLoad:
         self._period = period
         self._ledger = f"{output_dir}/batches_done"
         self._id_ranges = f"{output_dir}/id_ranges"
-        schema = self._extract(tables).schema
-        self._stored = DatedTable(self._spark, f"{output_dir}/sales_fact", schema, "sale_date")
+        self._stored = stored_extract(tables, period, output_dir)
 
     def run(self, batches: Mapping[str, DataFrame]) -> DataFrame:
-        """Merge the named batches that aren't recorded yet, in order, and return the stored table."""
-        done = self.finished_batches()
+        """Merge, in order, the named batches that are new or have changed; return the stored table."""
         for name, orders in batches.items():
-            if name not in done:
+            records = storage.list_names(self._spark, f"{self._ledger}/{name}")
+            digest = _digest(orders)
+            if not records or records[-1].partition("_")[2] != digest:
                 self.merge(orders)
-                storage.touch(self._spark, f"{self._ledger}/{name}")
+                storage.touch(self._spark, f"{self._ledger}/{name}/{len(records):08d}_{digest}")
         return self._stored.read()
 
     def finished_batches(self) -> set[str]:
@@ -57,7 +59,7 @@ class IncrementalLoad:
         stale_dates = self._dates_holding(ids, first, last)
         storage.touch(self._spark, f"{self._id_ranges}/{first}_{last}")
 
-        rows = self._extract(self._tables.narrowed_to(orders))
+        rows = dated_extract(self._tables.narrowed_to(orders), self._period)
         if not stale_dates:
             self._stored.append(rows)
             return
@@ -72,9 +74,16 @@ class IncrementalLoad:
         in_range = self._stored.read().where(F.col("sale_id").between(first, last))
         return distinct_dates(in_range.join(ids, "sale_id", "left_semi"), "sale_date")
 
-    def _extract(self, tables: SalesTables) -> DataFrame:
-        flat = flatten(extract_fact(tables, self._period))
-        return flat.withColumn("sale_date", F.col("trans_time").cast("date"))
+
+def dated_extract(tables: SalesTables, period: Period) -> DataFrame:
+    """The flat extract as it is stored: with the ``sale_date`` that names each row's folder."""
+    return flatten(extract_fact(tables, period)).withColumn("sale_date", F.col("trans_time").cast("date"))
+
+
+def stored_extract(tables: SalesTables, period: Period, output_dir: str) -> DatedTable:
+    """The table in which a job keeps the extract of these tables."""
+    schema = dated_extract(tables, period).schema
+    return DatedTable(tables.sale_orders.sparkSession, f"{output_dir}/sales_fact", schema, "sale_date")
 
 
 def monthly_batches(sale_orders: DataFrame) -> dict[str, DataFrame]:
@@ -88,6 +97,15 @@ def monthly_batches(sale_orders: DataFrame) -> dict[str, DataFrame]:
 
 
 def backfill_sales_fact(spark: SparkSession, data_dir: str, output_dir: str, period: Period) -> DataFrame:
-    """Load a closed backlog of orders month by month, resuming after the last finished month."""
+    """Load orders month by month, skipping the months that are as an earlier run found them.
+
+    Orders that have been deleted since stay in the table; ``sales_corrections`` removes those.
+    """
     tables = SalesTables.read(spark, data_dir)
     return IncrementalLoad(tables, period, output_dir).run(monthly_batches(tables.sale_orders))
+
+
+def _digest(orders: DataFrame) -> str:
+    """The number of rows and the sum of their hashes, which no order of the rows changes."""
+    row_hash = F.xxhash64(*orders.columns, *map(F.isnull, orders.columns)).cast("decimal(28,0)")
+    return "{}_{}".format(*orders.agg(F.count("*"), known_sum(row_hash)).first())
