@@ -39,6 +39,20 @@ def terminal_digest(
     return write_dataset(digest, storage.output_path(spark, output_dir, "terminal_messages"))
 
 
+def terminal_digest_pages(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: dt.date = RUN_DATE,
+    page_size: int = messages.PAGE_SIZE,
+) -> DataFrame:
+    """Store the terminals' messages in numbered pages, so that none grows with the fleet."""
+    report = queries.asset_terminal_yesterday(spark, data_dir, run_date)
+    path = storage.output_path(spark, output_dir, "terminal_message_pages")
+    with storage.scratch(spark):
+        return write_dataset(messages.terminal_digest_pages(report, page_size), path)
+
+
 def dropped_sales_audit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = HALF_YEAR
 ) -> DataFrame:
@@ -48,12 +62,17 @@ def dropped_sales_audit(
 
 
 def customer_reorder_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = HALF_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    period: Period = HALF_YEAR,
+    training_periods: int = reorder.TRAINING_PERIODS,
 ) -> DataFrame:
     """Store each customer's chance of buying in the period's last month, and the model's quality."""
     month = Period.month_to(period.end)
     folder = storage.output_path(spark, output_dir, "reorder_model")
     sales = extract.extract_sales(SalesTables.read(spark, data_dir), period)
-    scores = write_dataset(reorder.score_customers(sales, month), f"{folder}/scores")
-    write_dataset(reorder.score_quality(scores), f"{folder}/quality")
+    with storage.scratch(spark):
+        scores = write_dataset(reorder.score_customers(sales, month, training_periods), f"{folder}/scores")
+        write_dataset(reorder.score_quality(scores), f"{folder}/quality")
     return scores.withColumnRenamed("bought", f"bought_in_{MONTH_NAMES[month.start.month - 1].lower()}")

@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldmetrics.functions.columns import ColumnOrName
+from fieldmetrics.functions.columns import ColumnOrName, ascending
 from fieldmetrics.functions.text import html_row
+from fieldmetrics.operators.ordering import running_total
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,7 @@ def report_digest(
     """One message per group, holding all of its rows as a table; ``cells`` maps headings to values.
 
     Rows are listed ascending by ``order``, nulls last. A message is a single value, so this is for
-    finished reports whose groups a person would read, not for raw rows.
+    groups of a known, modest size; :func:`paged_digest` takes any.
     """
     sort_key = [part for name in order for part in (F.col(name).isNull(), F.col(name))]
     entry = F.struct(F.struct(*sort_key).alias("place"), html_row(cells.values()).alias("html"))
@@ -50,3 +51,22 @@ def report_digest(
         F.lit(f"</tbody></table>{closing}"),
     )
     return tables.withColumn("body", body)
+
+
+def paged_digest(
+    report: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    cells: Mapping[str, ColumnOrName],
+    template: MessageTemplate,
+    page_size: int,
+) -> DataFrame:
+    """Like :func:`report_digest`, with a message per group and ``page_no``, counted from 1.
+
+    Only a group's last page has fewer than ``page_size`` rows, and no task gathers a whole group.
+    """
+    if page_size < 1:
+        raise ValueError("a page must hold at least one row")
+    placed = running_total(report.withColumn("_one", F.lit(1)), "_one", ascending(*order), "_place", by)
+    paged = placed.withColumn("page_no", F.ceil(F.col("_place") / page_size))
+    return report_digest(paged, [*by, "page_no"], ["_place"], cells, template)

@@ -2,14 +2,18 @@
 
 from pyspark.sql import DataFrame
 
+from fieldmetrics.functions.columns import ColumnOrName
 from fieldmetrics.functions.dates import format_hms
-from fieldmetrics.operators.digest import MessageTemplate, report_digest
+from fieldmetrics.operators.digest import MessageTemplate, paged_digest, report_digest
 from fieldmetrics.plans.sales.measures import VEHICLE
 
 SALES_MESSAGE = MessageTemplate(
     subject="Daily Sales Report",
     body="<html><body><h1>Sales Performance</h1>{table}<p>Sales are in cylinders.</p></body></html>",
 )
+PAGE_SIZE = 100
+
+_VEHICLE_ORDER = (*VEHICLE, "region_name")
 
 
 def scorecard_message(scorecard: DataFrame, template: MessageTemplate = SALES_MESSAGE) -> DataFrame:
@@ -20,7 +24,18 @@ def scorecard_message(scorecard: DataFrame, template: MessageTemplate = SALES_ME
 
 def terminal_digest(report: DataFrame, template: MessageTemplate = SALES_MESSAGE) -> DataFrame:
     """One message per terminal, listing its rows of a day's vehicle-by-terminal report."""
-    cells = {
+    return report_digest(report, ["terminal_name"], _VEHICLE_ORDER, _vehicle_cells(), template)
+
+
+def terminal_digest_pages(
+    report: DataFrame, page_size: int = PAGE_SIZE, template: MessageTemplate = SALES_MESSAGE
+) -> DataFrame:
+    """The same rows in messages of at most ``page_size``, numbered within each terminal."""
+    return paged_digest(report, ["terminal_name"], _VEHICLE_ORDER, _vehicle_cells(), template, page_size)
+
+
+def _vehicle_cells() -> dict[str, ColumnOrName]:
+    return {
         "Vehicle": "vehicle_reg",
         "Model": "vehicle_model",
         "Region": "region_name",
@@ -28,4 +43,3 @@ def terminal_digest(report: DataFrame, template: MessageTemplate = SALES_MESSAGE
         "Cylinders": "total_sales",
         "Time in market": format_hms("time_in_market"),
     }
-    return report_digest(report, ["terminal_name"], [*VEHICLE, "region_name"], cells, template)

@@ -16,6 +16,7 @@ from fieldmetrics.plans.sales import (
     regions,
     reorder,
     terminals,
+    trips,
 )
 from fieldmetrics.sources.tables import SalesTables, read_table
 
@@ -234,12 +235,23 @@ def terminal_forecast_accuracy(spark: SparkSession, data_dir: str, period: Perio
     return forecast.forecast_accuracy(terminal_sales_forecast(spark, data_dir, period))
 
 
-def customer_reorder_quality(spark: SparkSession, data_dir: str, period: Period = HALF_YEAR) -> DataFrame:
+def customer_reorder_quality(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = HALF_YEAR,
+    training_periods: int = reorder.TRAINING_PERIODS,
+) -> DataFrame:
     """How well the reorder model foresaw the period's last month, beside ranking by visits."""
-    scores = reorder.score_customers(_sales(spark, data_dir, period), Period.month_to(period.end))
+    month = Period.month_to(period.end)
+    scores = reorder.score_customers(_sales(spark, data_dir, period), month, training_periods)
     return reorder.score_quality(scores)
 
 
+def trip_route_report(spark: SparkSession, data_dir: str, period: Period = HALF_YEAR) -> DataFrame:
+    """Each trip's distance between stops, longest pause, and cylinders against its vehicle's capacity."""
+    return trips.trip_route_report(_sales(spark, data_dir, period))
+
+
 def _sales(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
     return extract.extract_sales(SalesTables.read(spark, data_dir), period)
 

@@ -14,21 +14,24 @@ from fieldmetrics.operators.ordering import running_total
 from fieldmetrics.plans.sales.extract import credit_once
 from fieldmetrics.storage import checkpoint
 
-# How many earlier periods the model learns from, each seen from its own first day.
+# How many earlier periods the model learns from unless told otherwise.
 TRAINING_PERIODS = 2
 _RECENT_DAYS = 45
 # Keeps the weights finite when a small history happens to separate buyers from the rest.
 _RIDGE = 1e-3
 
 
-def score_customers(sales: DataFrame, target: Period) -> DataFrame:
+def score_customers(sales: DataFrame, target: Period, training_periods: int = TRAINING_PERIODS) -> DataFrame:
     """Each known customer's ``probability`` of buying in ``target``, and whether it ``bought``.
 
-    A logistic regression learns from the equally long periods before the target how a customer's
-    pace and recency at a period's start relate to buying in it. Sales from the target's first day
-    on decide ``bought`` and nothing else.
+    A logistic regression learns how a customer's pace and recency at a period's start relate to
+    buying in it. Its examples are the last ``training_periods`` equally long periods before the
+    target, and their features draw on all earlier sales. Sales from the target's first day on
+    decide ``bought`` and nothing else.
     """
-    histories = checkpoint(_histories(sales, target))
+    if training_periods < 1:
+        raise ValueError("the model needs at least one period to learn from")
+    histories = checkpoint(_histories(sales, target, training_periods))
     is_target = F.col("cutoff") == date_literal(target.start)
     probability = _fit(histories.where(~is_target))
     return histories.where(is_target).select(
@@ -39,7 +42,8 @@ def score_customers(sales: DataFrame, target: Period) -> DataFrame:
 def score_quality(scores: DataFrame) -> DataFrame:
     """How well the scores foresaw who bought: a row for the model and one for ranking by visits.
 
-    ``auc`` is the area under the ROC curve, ties counting half.
+    ``auc`` is the area under the ROC curve, ties counting half. ``mean_score`` is the model's mean
+    probability, to compare with ``share_bought``; visits are no probability, and have none.
     """
     rankings = scores.select(
         "bought", F.col("probability").alias("model"), F.col("visits").cast("double")
@@ -51,18 +55,19 @@ def score_quality(scores: DataFrame) -> DataFrame:
     outranked = F.col("others_so_far") - F.col("others") / 2
     customers = F.col("buyers") + F.col("others")
     pairs = F.sum("buyers").cast("double") * F.sum("others")
+    mean_score = F.sum(customers * F.col("score")) / F.sum(customers)
     return ordered.groupBy("ranking").agg(
         F.sum(customers).alias("customers"),
         (F.sum("buyers") / F.sum(customers)).alias("share_bought"),
-        (F.sum(customers * F.col("score")) / F.sum(customers)).alias("mean_score"),
+        F.when(F.col("ranking") == "model", mean_score).alias("mean_score"),
         F.try_divide(F.sum(F.col("buyers") * outranked), pairs).alias("auc"),
     )
 
 
-def _histories(sales: DataFrame, target: Period) -> DataFrame:
+def _histories(sales: DataFrame, target: Period, training_periods: int) -> DataFrame:
     """Per customer and cutoff: its history before that date, and whether it bought right after."""
     length = (target.end - target.start).days + 1
-    cutoffs = [target.start - dt.timedelta(length * back) for back in range(TRAINING_PERIODS + 1)]
+    cutoffs = [target.start - dt.timedelta(length * back) for back in range(training_periods + 1)]
     dated = credit_once(sales).select(
         "customer_id", "sale_date", F.explode(F.array(*map(date_literal, cutoffs))).alias("cutoff")
     )

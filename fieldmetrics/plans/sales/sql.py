@@ -456,3 +456,21 @@ WHERE problem IS NOT NULL
 TERMINAL_DAILY_TOTALS_SQL = f"""{_WITH_EXTRACT}
 SELECT terminal_id, sale_date, {_TOTAL} FROM flat WHERE terminal_id IS NOT NULL GROUP BY ALL
 """
+
+TRIP_ROUTE_REPORT_SQL = f"""
+WITH visit AS (SELECT DISTINCT ON (sale_id) * FROM ({SALES_FACT_SQL})), paused AS (
+    SELECT *, date_diff('second', lag(trans_time) OVER route, trans_time) AS pause
+    FROM visit WINDOW route AS (PARTITION BY trip_id ORDER BY trans_time, sale_id)
+), located AS (
+    SELECT sale_id, lag(cust_lat) OVER route AS from_lat, lag(cust_lon) OVER route AS from_lon
+    FROM visit WHERE {_usable("cust_lat", "cust_lon")}
+    WINDOW route AS (PARTITION BY trip_id ORDER BY trans_time, sale_id)
+)
+SELECT trip_id, vehicle_reg, load_capacity, count(*) AS visits, sum({_CYLINDERS})::BIGINT AS total_sales,
+       CASE WHEN load_capacity > 0 THEN total_sales / load_capacity END AS load_factor,
+       min(trans_time) AS first_time, max(trans_time) AS last_time, max(pause) AS longest_pause,
+       count(located.sale_id) AS located_visits,
+       coalesce(sum({_kilometres_to("from_lat", "from_lon")}) FILTER (from_lat IS NOT NULL), 0) AS route_km
+FROM paused LEFT JOIN located USING (sale_id)
+GROUP BY trip_id, vehicle_reg, load_capacity
+"""

@@ -162,6 +162,20 @@ def test_an_interrupted_load_resumes_with_the_unrecorded_batch(spark, awkward_di
     assert_matches_sql(stored.drop("sale_date"), awkward_dir, sales_sql.SALES_FACT_SQL)
 
 
+def test_a_later_backfill_merges_just_the_batches_that_changed(spark, awkward_dir, tmp_path):
+    tables = SalesTables.read(spark, awkward_dir)
+    month = F.month("synced_at")
+    orders = tables.sale_orders.where(month.isin(3, 4, 5) | month.isNull())
+    was_wrong = F.when(month == 4, midnight(on("2021-02-02"))).otherwise(F.col("trans_time"))
+    earlier = orders.where(month.isin(3, 4) | (F.col("sale_id") < 300)).withColumn("trans_time", was_wrong)
+    load = IncrementalLoad(tables, HALF_YEAR, str(tmp_path))
+    load.run(monthly_batches(earlier))
+    with patch.object(load, "merge", wraps=load.merge) as merge:
+        stored = load.run(monthly_batches(orders))
+    assert merge.call_count == 3
+    assert_rows(stored.drop("sale_date"), flatten(extract_fact(replace(tables, sale_orders=orders), HALF_YEAR)))
+
+
 def test_corrected_sales_replace_their_stored_rows(spark, awkward_dir, tmp_path):
     tables = SalesTables.read(spark, awkward_dir)
     load = IncrementalLoad(tables, HALF_YEAR, str(tmp_path))
@@ -220,3 +234,13 @@ def test_validation_writes_every_reading_to_one_of_two_tables(spark, awkward_dir
     assert clean.dropna().count() == report.agg(F.sum("clean")).first()[0]
     assert clean.count() + quarantine.count() == read_table(spark, awkward_dir, "sensor_readings").count()
     assert {row.verdict for row in quarantine.collect()} == {"bad_time", "bad_date", "incomplete"}
+
+
+def test_the_pages_of_a_digest_are_bounded_and_add_up_to_the_whole(spark, awkward_dir):
+    pages = sales_exports.terminal_digest_pages(spark, awkward_dir, page_size=2).orderBy("page_no").collect()
+    assert max(page.page_no for page in pages) > 2
+    for whole in sales_exports.terminal_digest(spark, awkward_dir).collect():
+        own = [page for page in pages if page.terminal_name == whole.terminal_name]
+        assert "".join(page.table_rows for page in own) == whole.table_rows
+        assert [page.page_no for page in own] == list(range(1, (whole.report_rows + 1) // 2 + 1))
+        assert all(page.report_rows <= 2 and page.table_rows in page.body for page in own)
