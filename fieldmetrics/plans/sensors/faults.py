@@ -11,6 +11,7 @@ themselves hardly disturb it:
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,8 +26,8 @@ from fieldmetrics.plans.sensors.readings import ERROR_CODES, by_probe, timed
 _PROBE = ("site", "channel")
 # The hours on either side of an hour that its level is the median of.
 _LEVEL_REACH = 4
-# A day with fewer recorded hours has no level to measure drift by.
-_FEWEST_HOURS = 3
+# It takes this many probes for the healthy ones to outvote one that drifts.
+_DECIDING_PROBES = 3
 # The standard deviation of normal errors whose median size, or mean size, is 1.
 _MEDIAN_ERROR_TO_SIGMA = 1.4826
 _MEAN_ERROR_TO_SIGMA = 1.2533
@@ -45,21 +46,34 @@ class FaultLimits:
     calibration_days: int = 28
 
 
-def sensor_fault_detection(readings: DataFrame, limits: FaultLimits = FaultLimits()) -> DataFrame:
+def sensor_fault_detection(
+    readings: DataFrame, limits: FaultLimits = FaultLimits(), witnesses: DataFrame | None = None
+) -> DataFrame:
     """One row per fault, with its probe, time span, readings, and observed and expected temperature.
 
     A ``spike`` is an error code or a single value far from what was expected in its hour. A probe
     is ``stuck`` while whole hours of readings show one value. It shows ``drift`` while its daily
-    level stays to one side of where its first weeks and the other probes' weather put it.
+    level stays to one side of where its first weeks and the other probes' weather put it. Where only
+    two probes record, neither can be blamed, and both are reported for ``disagreement``.
+
+    ``witnesses`` are readings of other sites. They help to tell the weather, and aren't reported on.
     """
-    values = by_probe(timed(readings), "reading_time").dropna(subset="temperature")
-    values = values.withColumn("hour", hour_start("reading_time"))
-    hours = storage.materialize(_with_expectation(_with_stuck_spells(_hourly(values), limits)))
+    return storage.settled(readings.sparkSession, partial(_faults, readings, limits, witnesses))
+
+
+def _faults(readings: DataFrame, limits: FaultLimits, witnesses: DataFrame | None) -> DataFrame:
+    values = _probe_values(readings)
+    hours = storage.materialize(_probe_hours(values, limits))
+    days = _daily_levels(hours).withColumn("is_witness", F.lit(False))
+    if witnesses is not None:
+        others = _daily_levels(_probe_hours(_probe_values(witnesses), limits))
+        days = days.unionByName(others.join(hours.select("site").distinct(), "site", "left_anti").withColumn("is_witness", F.lit(True)))
     faults = {
         "spike": _spikes(values, hours, limits),
         "stuck": _spells(hours.where("is_stuck"), "spell"),
-        "drift": _drift(hours, limits),
     }
+    strayed = storage.materialize(_drift(storage.materialize(days), limits))
+    faults |= {"drift": strayed.where("is_decided"), "disagreement": strayed.where("NOT is_decided")}
     return union_by_name(
         found.select(
             *_PROBE,
@@ -74,6 +88,15 @@ def sensor_fault_detection(readings: DataFrame, limits: FaultLimits = FaultLimit
     )
 
 
+def _probe_values(readings: DataFrame) -> DataFrame:
+    values = by_probe(timed(readings), "reading_time").dropna(subset="temperature")
+    return values.withColumn("hour", hour_start("reading_time"))
+
+
+def _probe_hours(values: DataFrame, limits: FaultLimits) -> DataFrame:
+    return _with_expectation(_with_stuck_spells(_hourly(values), limits))
+
+
 def _hourly(values: DataFrame) -> DataFrame:
     is_code = F.col("temperature").isin(*ERROR_CODES)
     return values.groupBy(*_PROBE, "hour").agg(
@@ -141,13 +164,19 @@ def _spikes(values: DataFrame, hours: DataFrame, limits: FaultLimits) -> DataFra
     )
 
 
-def _drift(hours: DataFrame, limits: FaultLimits) -> DataFrame:
-    days = storage.materialize(_daily_levels(hours))
+def _drift(days: DataFrame, limits: FaultLimits) -> DataFrame:
+    """Spells of days on which a probe strays to one side, and whether enough others say so."""
     weather = _shared_weather(days, limits)
-    astray = F.abs("excess") > F.greatest(limits.drift_sigmas * F.col("sigma"), F.lit(limits.drift_degrees))
-    compared = _with_excess(days, weather, limits).withColumn("expected", F.col("observed") - F.col("excess"))
+    is_decided = F.col("probes") >= _DECIDING_PROBES
+    # The weather of two probes lies midway between them, so each shows half of their difference.
+    strays_by = F.abs("excess") * F.when(is_decided, 1).otherwise(2)
+    astray = strays_by > F.greatest(limits.drift_sigmas * F.col("sigma"), F.lit(limits.drift_degrees))
+    compared = _with_excess(days.where("NOT is_witness"), weather, limits).withColumns(
+        {"expected": F.col("observed") - F.col("excess"), "is_decided": is_decided}
+    )
     runs = _with_runs(compared, F.when(astray, F.signum("excess")), "date", "spell").where(astray)
-    return _spells(runs, "spell").where(F.col("length") >= limits.drift_days)
+    mostly_decided = (2 * F.count_if("is_decided") > F.count("*")).alias("is_decided")
+    return _spells(runs, "spell", mostly_decided).where(F.col("length") >= limits.drift_days)
 
 
 def _shared_weather(days: DataFrame, limits: FaultLimits) -> DataFrame:
@@ -158,17 +187,23 @@ def _shared_weather(days: DataFrame, limits: FaultLimits) -> DataFrame:
     """
     first_guess = (
         days.groupBy("date")
-        .agg(F.percentile_approx("step", 0.5).alias("weather_step"))
+        .agg(_middle(F.col("step")).alias("weather_step"))
         .withColumn("weather", F.zeroifnull(sum_to_date("weather_step", "date")))
     )
     implied = F.col("weather") + F.try_divide("excess", "gain")
     return (
         _with_excess(days, first_guess, limits)
         .groupBy("date", "weather_step")
-        .agg(F.percentile_approx(implied, 0.5).alias("weather"))
+        .agg(_middle(implied).alias("weather"), F.count(implied).alias("probes"))
     )
 
 
+def _middle(value: Column) -> Column:
+    """The median from a mergeable sketch. Of two middle values it takes the mean, favouring neither."""
+    middles = F.percentile_approx(value, [0.4999, 0.5001])
+    return (middles[0] + middles[1]) / 2
+
+
 def _daily_levels(hours: DataFrame) -> DataFrame:
     """Each probe's ``observed`` level per date, and its ``step`` from the day before."""
     in_time = Window.partitionBy(*_PROBE).orderBy("date")
@@ -177,7 +212,6 @@ def _daily_levels(hours: DataFrame) -> DataFrame:
         hours.dropna(subset="adjusted")
         .groupBy(F.col("hour").cast("date").alias("date"), *_PROBE)
         .agg(*_extent(), F.median("adjusted").alias("observed"), F.count("*").alias("hours"))
-        .where(F.col("hours") >= _FEWEST_HOURS)
         .withColumn("step", F.when(follows_directly, F.col("observed") - F.lag("observed").over(in_time)))
     )
 
@@ -186,7 +220,7 @@ def _with_excess(days: DataFrame, weather: DataFrame, limits: FaultLimits) -> Da
     """Add how far each level lies from its probe's line through the weather, and the probe's noise.
 
     The gain is fitted to day-to-day steps, to which slow drift adds next to nothing. The offset
-    is taken from the probe's first days.
+    is taken from the probe's first days. A day with fewer hours than usual is taken to be noisier.
     """
     probe = Window.partitionBy(*_PROBE)
     fitted = lookup(days, weather, ["date"]).withColumns(
@@ -198,7 +232,8 @@ def _with_excess(days: DataFrame, weather: DataFrame, limits: FaultLimits) -> Da
     offset = F.col("observed") - F.col("gain") * F.col("weather")
     first_offset = F.median(F.when(F.col("day_no") <= limits.calibration_days, offset)).over(probe)
     noise = F.median(F.abs(F.col("step") - F.col("gain") * F.col("weather_step"))).over(probe)
-    return fitted.withColumns({"excess": offset - first_offset, "sigma": _MEDIAN_ERROR_TO_SIGMA * noise})
+    thinness = F.sqrt(F.greatest(F.median("hours").over(probe) / F.col("hours"), F.lit(1.0)))
+    return fitted.withColumns({"excess": offset - first_offset, "sigma": _MEDIAN_ERROR_TO_SIGMA * noise * thinness})
 
 
 def _with_runs(rows: DataFrame, value: Column, order: str, name: str) -> DataFrame:
@@ -208,8 +243,9 @@ def _with_runs(rows: DataFrame, value: Column, order: str, name: str) -> DataFra
     return starts.withColumn(name, sum_to_date(name, order, _PROBE))
 
 
-def _spells(rows: DataFrame, run: str) -> DataFrame:
+def _spells(rows: DataFrame, run: str, *extra: Column) -> DataFrame:
     return rows.groupBy(*_PROBE, run).agg(
+        *extra,
         *_extent(),
         F.count("*").alias("length"),
         F.avg("observed").alias("observed"),

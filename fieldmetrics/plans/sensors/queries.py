@@ -1,8 +1,10 @@
 """The temperature reports, run on a folder of Parquet tables."""
 
 import datetime as dt
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldmetrics.functions.dates import Period
 from fieldmetrics.plans.sensors import faults, logger_files, means, quality, series, statistics
@@ -48,9 +50,17 @@ def sensor_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return means.sensor_hourly_profile(_readings(spark, data_dir))
 
 
-def sensor_series(spark: SparkSession, data_dir: str, period: Period = CHART_PERIOD) -> DataFrame:
+def sensor_series(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = CHART_PERIOD,
+    sites: Sequence[str] | None = None,
+    labels: Mapping[series.Probe, str] | None = None,
+    hidden: Collection[str] = HIDDEN_SERIES,
+) -> DataFrame:
     """The labelled daily points behind the temperature charts."""
-    return series.sensor_series(_days(spark, data_dir), period, HIDDEN_SERIES)
+    days = _days(spark, data_dir)
+    return series.sensor_series(days.where(F.col("site").isin(*sites)) if sites else days, period, hidden, labels)
 
 
 def sensor_date_axis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,14 +68,16 @@ def sensor_date_axis(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.sensor_date_axis(_days(spark, data_dir))
 
 
-def sensor_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_wide(spark: SparkSession, data_dir: str, sites: Sequence[str] = series.MAIN_SITES) -> DataFrame:
     """The main sites' daily means side by side, aligned on the date."""
-    return series.sensor_wide(_days(spark, data_dir))
+    return series.sensor_wide(_days(spark, data_dir), sites)
 
 
-def sensor_wide_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_wide_by_position(
+    spark: SparkSession, data_dir: str, sites: Sequence[str] = series.MAIN_SITES
+) -> DataFrame:
     """The main sites' daily means side by side, aligned on the day of their campaigns."""
-    return series.sensor_wide_by_position(_days(spark, data_dir))
+    return series.sensor_wide_by_position(_days(spark, data_dir), sites)
 
 
 def sensor_series_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +100,12 @@ def sensor_fault_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return faults.sensor_fault_detection(_readings(spark, data_dir))
 
 
+def worn_probe_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The faults in the archive of worn probes, with the main archive's sites as further witnesses."""
+    worn = read_table(spark, data_dir, "worn_readings")
+    return faults.sensor_fault_detection(worn, witnesses=_readings(spark, data_dir))
+
+
 def sensor_file_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of every uploaded logger file, with plain names and inferred types."""
     uploads = read_table(spark, data_dir, "logger_files")

@@ -1,5 +1,10 @@
 """Declared schemas of the input tables. Timestamps are wall-clock time, and coordinates degrees."""
 
+_READINGS = """
+    site string, source_file string, date_time string, date_text string, month_text string,
+    year_number int, temperature1 double, temperature2 double
+"""
+
 SCHEMAS = {
     # One row per sale. ``synced_at`` is when the handheld's upload reached the database.
     "sale_orders": """
@@ -40,10 +45,9 @@ SCHEMAS = {
         outright_6kg bigint, outright_13kg bigint, outright_50kg bigint, total_sales bigint
     """,
     # One row per line of the logger files loaded so far, with times unparsed, in degrees Celsius.
-    "sensor_readings": """
-        site string, source_file string, date_time string, date_text string, month_text string,
-        year_number int, temperature1 double, temperature2 double
-    """,
+    "sensor_readings": _READINGS,
+    # A second archive like it, from further sites whose probes are wearing out.
+    "worn_readings": _READINGS,
     # One row per uploaded logger file that isn't loaded yet, with its whole text.
     "logger_files": "file_path string, site string, uploaded_at timestamp_ntz, content string",
 }

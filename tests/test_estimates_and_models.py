@@ -4,6 +4,7 @@ import datetime as dt
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -71,6 +72,16 @@ def test_forecast_accuracy(spark):
     assert_rows(forecast.forecast_accuracy(rows), [(1, 40, -2.0, 4.0, 0.2), (2, 0, 1.0, 1.0, None)])
 
 
+def test_each_terminals_accuracy_follows_from_its_forecast(spark, awkward_dir):
+    days = defaultdict(list)
+    for terminal, _, foreseen, sold in sales.terminal_sales_forecast(spark, awkward_dir).collect():
+        days[terminal].append((foreseen - sold, sold))
+    expected = []
+    for terminal, (errors, sold) in ((terminal, np.array(rows).T) for terminal, rows in days.items()):
+        expected.append((terminal, int(sold.sum()), float(errors.mean()), float(np.abs(errors).mean())))
+    assert_rows([row[:4] for row in sales.terminal_forecast_accuracy(spark, awkward_dir).collect()], expected)
+
+
 def test_catchment_centres_equal_plain_k_means(spark, data_dir):
     def located(table: str, key: str) -> dict:
         rows = run_sql(data_dir, f"SELECT {key}, latitude, longitude FROM {table} ORDER BY 1")[1]
@@ -112,6 +123,19 @@ def test_reorder_model_beats_ranking_by_visits_on_the_held_out_month(spark, samp
     )
 
 
+def test_reorder_quality_describes_the_model_of_the_chosen_training_window(spark, sample_dir):
+    scores = customer_reorder_model(spark, sample_dir, training_periods=3).toArrow()
+    probability, visits, bought = (scores[name].to_numpy() for name in ("probability", "visits", "bought_in_june"))
+    customers, share = len(bought), float(bought.mean())
+    assert_rows(
+        sales.customer_reorder_quality(spark, sample_dir, training_periods=3),
+        [
+            ("model", customers, share, float(probability.mean()), area_under_curve(probability, bought)),
+            ("visits", customers, share, None, area_under_curve(visits, bought)),
+        ],
+    )
+
+
 def test_sales_in_the_target_month_change_no_probability(spark, sample_dir):
     all_sales = extract_sales(SalesTables.read(spark, sample_dir), sales.HALF_YEAR)
     scores = [
@@ -170,6 +194,34 @@ def test_planted_faults_are_found_and_nothing_else(spark):
     assert drift.observed > drift.expected + 2
 
 
+@pytest.mark.parametrize(
+    ("sites", "every_hours", "per_day"),
+    [(1, 1, -0.15), (1, 12, 0.5), (2, 1, -0.15), (2, 2, 0.15), (2, 12, -0.5), (6, 12, 0.5), (6, 24, -0.5)],
+)
+def test_drift_is_blamed_on_the_right_probe_or_else_on_the_pair(spark, sites, every_hours, per_day):
+    rng = random.Random(sites)
+    weather = np.interp(np.arange(2400) / 24, range(101), [0.15 * day + rng.gauss(0, 2) for day in range(101)])
+    rows = []
+    for site, hour in product(range(sites), range(0, 2400, every_hours)):
+        air = 8 + site + weather[hour] + 4 * math.sin(math.pi * (hour % 24 - 8) / 12)
+        drift = max(hour - 1440, 0) / 24 * per_day * (site == 0)
+        temperatures = air + rng.gauss(0, 0.3), 1.3 * air + rng.gauss(0, 0.5) + drift
+        rows.append(reading(f"site_{site}", str(at("2021-01-01") + dt.timedelta(hours=hour)), *temperatures))
+    found = sensor_fault_detection(frame(spark, "sensor_readings", rows)).collect()
+    blamed = {(row.site, row.channel, row.fault, row.observed > row.expected) for row in found}
+    if sites == 1:
+        assert blamed == {("site_0", 1, "disagreement", per_day < 0), ("site_0", 2, "disagreement", per_day > 0)}
+    else:
+        assert blamed == {("site_0", 2, "drift", per_day > 0)}
+
+
+def test_worn_probes_show_every_kind_of_fault_and_witnesses_are_not_reported(spark, sample_dir):
+    found = sensors.worn_probe_faults(spark, sample_dir).collect()
+    assert {row.fault for row in found} == {"spike", "stuck", "drift"}
+    worn_sites = {site for (site,) in run_sql(sample_dir, "SELECT DISTINCT site FROM worn_readings")[1]}
+    assert {row.site for row in found} <= worn_sites
+
+
 def test_healthy_probes_raise_almost_no_alarms(spark, sample_dir):
     faults = sensors.sensor_fault_detection(spark, sample_dir)
     is_code = F.col("observed").isin(-127.0, 85.0)
