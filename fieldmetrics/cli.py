@@ -11,11 +11,13 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldmetrics import view_options
 from fieldmetrics.functions.dates import Period
-from fieldmetrics.jobs import restatement, sales_exports, sensor_archive
+from fieldmetrics.jobs import dashboard_views, restatement, sales_exports, sensor_archive, temperature_charts
 from fieldmetrics.jobs.dashboard_refresh import run_dashboard_refresh
 from fieldmetrics.jobs.database_extract import run_database_extract
 from fieldmetrics.jobs.incremental_load import backfill_sales_fact
+from fieldmetrics.jobs.sales_corrections import run_sales_corrections
 from fieldmetrics.jobs.sales_report import run_sales_report
 from fieldmetrics.jobs.temperature_report import run_folder_merge, run_temperature_report
 from fieldmetrics.plans.dashboard import queries as dashboard_queries
@@ -25,7 +27,7 @@ from fieldmetrics.plans.sensors import queries as sensor_queries
 from fieldmetrics.plans.sensors.series import MAIN_SITES
 from fieldmetrics.session import build_session
 from fieldmetrics.sources.csv_files import write_csv
-from fieldmetrics.sources.csv_folders import stream_csv_folders
+from fieldmetrics.sources.csv_folders import CsvFolders
 from fieldmetrics.sources.database import Database, DatabaseTable
 from fieldmetrics.sources.datasets import write_dataset
 from fieldmetrics.sources.tables import Location, SalesTables, stream_table
@@ -35,7 +37,14 @@ from fieldmetrics.streaming.sensors import LoggerFileFeed, SensorHourlyFeed
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 _REPORT_MODULES = (
-    sales_queries, dashboard_queries, sensor_queries, sales_exports, restatement, sensor_archive
+    sales_queries,
+    dashboard_queries,
+    sensor_queries,
+    sales_exports,
+    restatement,
+    sensor_archive,
+    dashboard_views,
+    temperature_charts,
 )
 _WRITERS = {"parquet": write_dataset, "csv": write_csv}
 _SALES_FEEDS = {"scorecard": ScorecardFeed, "long-days": LongDayAlertFeed}
@@ -72,12 +81,16 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     sales = add("sales-report", _sales_report, "output", dated=True)
-    inputs = sales.add_mutually_exclusive_group(required=True)
-    inputs.add_argument("--tables", metavar="PATH", help="a folder of Parquet tables")
-    inputs.add_argument("--sources", metavar="PATH", help="a JSON file that says where each table is")
+    corrections = add("sales-corrections", _sales_corrections, "output", dated=True)
+    corrections.add_argument("--recheck-all", action="store_true", help="also find changes outside the orders")
+    for command in (sales, corrections):
+        inputs = command.add_mutually_exclusive_group(required=True)
+        inputs.add_argument("--tables", metavar="PATH", help="a folder of Parquet tables")
+        inputs.add_argument("--sources", metavar="PATH", help="a JSON file that says where each table is")
     report = add("report", _report, "tables", dated=True)
-    for command in (sales, report):
+    for command in (sales, corrections, report):
         command.add_argument("--run-date", type=dt.date.fromisoformat, help="default: the day after --end")
+    view_options.add_to(report)
     report.add_argument("name", choices=sorted(reports()), metavar="name")
     report.formatter_class = argparse.RawDescriptionHelpFormatter
     report.epilog = "\n".join(f"{name:30}{function.__doc__}" for name, function in reports().items())
@@ -89,7 +102,7 @@ def _parser() -> argparse.ArgumentParser:
         "--no-line-breaks",
         dest="line_breaks",
         action="store_false",
-        help="no value holds a line break, so one large file can be read by many tasks",
+        help="no value holds a line break, which saves the passes that find such values",
     )
     for panel in fields(Thresholds):
         flag = f"--{panel.name.replace('_', '-')}-threshold"
@@ -110,24 +123,33 @@ def _parser() -> argparse.ArgumentParser:
     hourly_feed = add("hourly-feed", _hourly_feed, "inbox", "output")
     for command in (sales_feed, file_feed, hourly_feed):
         command.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 minute'")
+    for command in (temperature, folder_merge, file_feed):
+        command.add_argument("--strip-mark", action="store_true", help="drop a file's byte-order mark")
     return parser
 
 
 def _sales_report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Publish the daily sales reports, their bundle and the message."""
-    if options.sources:
-        tables = SalesTables.load(spark, _locations(options.sources))
-    else:
-        tables = SalesTables.read(spark, options.tables)
-    return run_sales_report(tables, _period(options), _run_date(options), options.output)
+    return run_sales_report(_sales_tables(spark, options), _period(options), _run_date(options), options.output)
+
+
+def _sales_corrections(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Bring the stored extract up to a snapshot of the orders, log the changes and report from it."""
+    return run_sales_corrections(
+        _sales_tables(spark, options), _period(options), _run_date(options), options.output, options.recheck_all
+    )
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run one report on a folder of Parquet tables."""
     report = reports()[options.name]
     offered = {"period": _period(options), "run_date": _run_date(options), "output_dir": options.output}
-    accepted = {name: offered[name] for name in inspect.signature(report).parameters if name in offered}
-    result = report(spark, options.tables, **accepted)
+    parameters = inspect.signature(report).parameters
+    accepted = {name: offered[name] for name in parameters if name in offered}
+    chosen = view_options.chosen(options)
+    if unknown := chosen.keys() - parameters.keys():
+        raise SystemExit(f"{options.name} has no use for {', '.join(sorted(unknown))}")
+    result = report(spark, options.tables, **accepted, **chosen)
     if options.output and "output_dir" not in accepted:
         return _WRITERS[options.format](result, f"{options.output}/{options.name}")
     return result
@@ -142,13 +164,13 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _temperature_report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Merge the sites' folders of logger files and publish the temperature report."""
     return run_temperature_report(
-        spark, options.input, options.output, options.main_sites, options.time_pattern
+        spark, options.input, options.output, options.main_sites, options.time_pattern, options.strip_mark
     )
 
 
 def _merge_folders(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Merge the sites' folders of logger files into one typed table."""
-    return run_folder_merge(spark, options.input, options.output, options.time_pattern)
+    return run_folder_merge(spark, options.input, options.output, options.time_pattern, options.strip_mark)
 
 
 def _database_extract(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -173,8 +195,8 @@ def _sales_feed(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _logger_feed(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Ingest logger files as they appear in the sites' folders."""
-    feed = LoggerFileFeed(spark, options.output)
-    return feed.run(stream_csv_folders(spark, options.inbox), options.every)
+    folders = CsvFolders(spark, options.inbox, strip_mark=options.strip_mark)
+    return LoggerFileFeed(spark, options.output, folders.read_arrivals).run(folders.arrivals(), options.every)
 
 
 def _hourly_feed(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -183,6 +205,12 @@ def _hourly_feed(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return feed.run(stream_table(spark, "sensor_readings", options.inbox), options.every)
 
 
+def _sales_tables(spark: SparkSession, options: argparse.Namespace) -> SalesTables:
+    if options.sources:
+        return SalesTables.load(spark, _locations(options.sources), _period(options))
+    return SalesTables.read(spark, options.tables)
+
+
 def _period(options: argparse.Namespace) -> Period:
     return Period(options.start, options.end)
 

@@ -1,44 +1,44 @@
 """Cross-tabulations of the export, and how its quantities move together."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldmetrics.functions.aggregates import distinct_count, known_sum, sum_columns
-from fieldmetrics.operators.joins import align_by_key
-from fieldmetrics.operators.reshape import at_grains, crosstab
-from fieldmetrics.operators.statistics import correlations, exact_median, value_frequencies
+from fieldmetrics.functions.aggregates import known_sum, sum_columns
+from fieldmetrics.operators.pivot import Measure, pivot_table
+from fieldmetrics.operators.statistics import correlations
 from fieldmetrics.plans.dashboard.export import SKUS
 
 
+@dataclass(frozen=True)
+class PivotView:
+    """A pivot as a viewer sets it up: any columns as axes, and what the cells show (see ``Measure``)."""
+
+    rows: Sequence[str] = ()
+    columns: Sequence[str] = ()
+    value: str | None = None
+    aggregator: str = "count"
+    share_of: str | None = None
+
+    def of(self, lines: DataFrame) -> DataFrame:
+        """The cells and totals, each with its ``row_count`` and ``cell_value``."""
+        measure = Measure(self.aggregator, self.value, self.share_of)
+        return pivot_table(lines, self.rows, self.columns, {"cell_value": measure})
+
+
 def area_heatmap(rows: DataFrame) -> DataFrame:
     """How many lines each area has of each stated total, one row per occupied cell."""
-    return crosstab(rows, ["sales_area_name"], "total_sales", F.count("*").alias("row_count"))
+    return pivot_table(rows, ["sales_area_name"], ["total_sales"], totals=False).drop("grain")
 
 
 def area_vehicle_pivot(rows: DataFrame) -> DataFrame:
     """Lines, customers and statistics of the stated total for areas against vehicles, with totals."""
-    axes = ["sales_area_name", "vehicle_reg"]
-    keys = ["grain", *axes]
-    grains = {"cell": axes, "area": ["sales_area_name"], "vehicle": ["vehicle_reg"], "all": []}
-    lines = at_grains(rows.select(*axes, "customer_code", "total_sales", F.lit(1).alias("lines")), grains)
-
-    sales, weight = F.col("total_sales"), F.col("lines")
-    statistics = {
-        "sum_sales": F.sum(sales * weight),
-        "min_sales": F.min(sales),
-        "max_sales": F.max(sales),
-        "mean_sales": F.sum(sales * weight) / F.sum(F.when(sales.isNotNull(), weight)),
-        "median_sales": exact_median("total_sales"),
-    }
-    sizes = (
-        value_frequencies(lines, keys, "total_sales", "lines")
-        .groupBy(*keys)
-        .agg(known_sum(weight).alias("row_count"), *[c.alias(name) for name, c in statistics.items()])
-    )
-    customers = lines.groupBy(*keys).agg(
-        distinct_count("customer_code", where=weight.isNotNull()).alias("customers")
-    )
-    return align_by_key(sizes, [customers], keys).select(*keys, "row_count", "customers", *statistics)
+    measures = {"customers": Measure("distinct", "customer_code")}
+    measures |= {f"{name}_sales": Measure(name, "total_sales") for name in ("sum", "min", "max", "mean", "median")}
+    table = pivot_table(rows, ["sales_area_name"], ["vehicle_reg"], measures)
+    return table.replace({"row": "area", "column": "vehicle"}, subset="grain")
 
 
 def area_sku_mix(rows: DataFrame) -> DataFrame:

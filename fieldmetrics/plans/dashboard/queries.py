@@ -1,7 +1,10 @@
 """The dashboard's reports, run on a folder of Parquet tables."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldmetrics.operators.filters import ColumnFilter
 from fieldmetrics.plans.dashboard import panels, pivots, table
 from fieldmetrics.sources.tables import read_table
 
@@ -35,14 +38,22 @@ def customer_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.customer_performance(_rows(spark, data_dir))
 
 
-def sales_table_page(spark: SparkSession, data_dir: str, page: int = 3) -> DataFrame:
-    """A page of the data table's view of mid-sized sales in market areas."""
-    return table.sales_table_page(_rows(spark, data_dir), MARKET_FILTERS, MARKET_SORT, page)
+def sales_table_page(
+    spark: SparkSession,
+    data_dir: str,
+    page: int = 3,
+    search: str = "",
+    filters: Mapping[str, ColumnFilter] = MARKET_FILTERS,
+    sort_by: Sequence[str] = MARKET_SORT,
+    page_size: int = table.PAGE_SIZE,
+) -> DataFrame:
+    """A page of the data table; by default, of its view of mid-sized sales in market areas."""
+    return table.TableView(search, filters, sort_by, page_size).page(_rows(spark, data_dir), page)
 
 
-def sales_table_search(spark: SparkSession, data_dir: str, text: str = "East 13") -> DataFrame:
+def sales_table_search(spark: SparkSession, data_dir: str, search: str = "East 13") -> DataFrame:
     """The lines of the data table that hold every word of a search text."""
-    return table.sales_table_search(_rows(spark, data_dir), text)
+    return table.sales_table_search(_rows(spark, data_dir), search)
 
 
 def dashboard_total_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,3 +110,40 @@ SKU_CORRELATION_SQL = " UNION ALL ".join(
     FROM dashboard_rows WHERE {a} IS NOT NULL AND {b} IS NOT NULL"""
     for a, b in combinations([*_SKUS, "total_sales"], 2)
 )
+
+
+def _pivot_view(name: str, rows: list[str], columns: list[str], figure: str) -> str:
+    slots = [*rows, "NULL"][:2] + [*columns, "NULL"][:2]
+    names = ["row_1", "row_2", "column_1", "column_2"]
+    return f"""
+    SELECT '{name}' AS view_name,
+           ['cell', 'row', 'column', 'all'][grouping({rows[0]}, {columns[0]}) + 1] AS grain,
+           {", ".join(f"{axis}::VARCHAR AS {slot}" for axis, slot in zip(slots, names))},
+           count(*) AS row_count, ({figure})::DOUBLE AS cell_value
+    FROM dashboard_rows GROUP BY CUBE (({", ".join(rows)}), ({", ".join(columns)}))"""
+
+
+_SUMS = _pivot_view("share", ["sales_area_name", "vehicle_reg"], ["refill_50kg", "outright_50kg"], "sum(total_sales)")
+SAVED_PIVOTS_SQL = f"""
+SELECT * REPLACE (
+    cell_value / nullif(max(cell_value) FILTER (grain IN ('row', 'all'))
+        OVER (PARTITION BY grain IN ('cell', 'row'), row_1, row_2), 0) AS cell_value
+) FROM ({_SUMS})
+UNION ALL {_pivot_view("spread", ["vehicle_reg"], ["outright_13kg"], "stddev_samp(refill_6kg)")}
+UNION ALL {_pivot_view("reach", ["customer_code"], ["sales_area_name"], "count(DISTINCT [vehicle_reg])")}
+"""
+
+
+def _table_view(name: str, condition: str, order: str, page_size: int) -> str:
+    return f"""
+    SELECT '{name}' AS view_name, row_number() OVER (ORDER BY {order} row_no) AS place,
+           (place - 1) // {page_size} + 1 AS page_no, *, count(*) OVER () AS matching_rows
+    FROM dashboard_rows WHERE {condition}"""
+
+
+_IS_LARGE = f"({_in_any_column('[Mm][Aa][Rr][Kk][Ee][Tt]')}) AND ({_in_any_column('[Xx]')}) AND refill_13kg >= 5"
+_IS_RETURN = "outright_6kg <= -1 AND regexp_matches(customer_code, '[Cc]0')"
+SAVED_TABLE_PAGES_SQL = f"""{_table_view("browse", "true", "", 25)}
+UNION ALL {_table_view("large", _IS_LARGE, "vehicle_reg DESC NULLS LAST, total_sales NULLS LAST,", 50)}
+UNION ALL {_table_view("returns", _IS_RETURN, "sales_area_name NULLS LAST,", 10)}
+"""

@@ -1,37 +1,54 @@
 """The data table: pages, search and a check of its lines."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldmetrics.functions.columns import row_sum
 from fieldmetrics.operators.filters import ColumnFilter, filter_columns, search
-from fieldmetrics.operators.ordering import page, with_previous
+from fieldmetrics.operators.ordering import number_rows, page, with_previous
 from fieldmetrics.plans.dashboard.export import CONTENT_COLUMNS, SKUS
 
 PAGE_SIZE = 25
 
 
-def sales_table_page(
-    rows: DataFrame,
-    filters: Mapping[str, ColumnFilter],
-    sort_by: Sequence[str],
-    number: int,
-    size: int = PAGE_SIZE,
-) -> DataFrame:
-    """One page of the filtered lines, with their places and the number of lines that match.
+@dataclass(frozen=True)
+class TableView:
+    """The data table as a viewer sets it up; ``filter_columns`` explains the filters.
 
     A leading ``-`` sorts a column descending. Nulls come last, and ties keep the export's order.
     """
-    order = [
-        F.desc_nulls_last(name[1:]) if name.startswith("-") else F.asc_nulls_last(name)
-        for name in [*sort_by, "row_no"]
-    ]
-    matching = filter_columns(rows, filters)
-    return page(matching, order, number, size, "place").withColumn(
-        "matching_rows", matching.agg(F.count("*")).scalar()
-    )
+
+    search: str = ""
+    filters: Mapping[str, ColumnFilter] = field(default_factory=dict)
+    sort_by: Sequence[str] = ()
+    page_size: int = PAGE_SIZE
+
+    def __post_init__(self) -> None:
+        if self.page_size < 1:
+            raise ValueError("a page must hold at least one line")
+
+    def page(self, rows: DataFrame, number: int) -> DataFrame:
+        """One page of the matching lines, with their places and the number of lines that match."""
+        matching = self._matching(rows)
+        return _with_count(page(matching, self._order(), number, self.page_size, "place"), matching)
+
+    def all_pages(self, rows: DataFrame) -> DataFrame:
+        """All matching lines, with their places, their pages and their number."""
+        placed = number_rows(self._matching(rows), self._order(), "place")
+        page_no = F.ceil(F.col("place") / self.page_size).alias("page_no")
+        return _with_count(placed.select("place", page_no, *rows.columns), placed)
+
+    def _matching(self, rows: DataFrame) -> DataFrame:
+        return sales_table_search(filter_columns(rows, self.filters), self.search)
+
+    def _order(self) -> list[Column]:
+        return [
+            F.desc_nulls_last(name[1:]) if name.startswith("-") else F.asc_nulls_last(name)
+            for name in [*self.sort_by, "row_no"]
+        ]
 
 
 def sales_table_search(rows: DataFrame, text: str) -> DataFrame:
@@ -53,3 +70,7 @@ def dashboard_total_check(rows: DataFrame) -> DataFrame:
         F.struct(*CONTENT_COLUMNS).eqNullSafe(F.col("previous")).alias("is_repeat"),
     )
     return checked.where("is_incomplete OR is_mismatch OR is_repeat")
+
+
+def _with_count(shown: DataFrame, matching: DataFrame) -> DataFrame:
+    return shown.withColumn("matching_rows", matching.agg(F.count("*")).scalar())

@@ -36,7 +36,7 @@ def sensor_series(
     date's place on the site's whole axis, so it doesn't shift when the period does.
     """
     default_label = F.concat("site", F.lit(" Temperature"), F.col("channel").cast("string"))
-    given_labels = [F.when(_is_probe(probe), label) for probe, label in (labels or {}).items()]
+    given_labels = [F.when(is_probe(probe), label) for probe, label in (labels or {}).items()]
     numbered = days.withColumn("ordinal", date_ordinal("reading_date", ["site"]))
     if period:
         numbered = numbered.where(period.holds_date("reading_date"))
@@ -96,7 +96,8 @@ def sensor_series_correlation(days: DataFrame, baseline: Probe = BASELINE) -> Da
     )
 
 
-def _is_probe(probe: Probe) -> Column:
+def is_probe(probe: Probe) -> Column:
+    """Whether a row belongs to this probe."""
     site, channel = probe
     return (F.col("site") == site) & (F.col("channel") == channel)
 

@@ -3,14 +3,14 @@
 import re
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from functools import partial, reduce
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldmetrics import storage
-from fieldmetrics.session import session_setting
 
 Result = TypeVar("Result")
 # Writes rows to a path in some format and layout, and returns them as read back.
@@ -26,6 +26,14 @@ def write_dataset(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def write_named_parts(parts: Mapping[str, DataFrame], path: str, name_column: str) -> DataFrame:
+    """Write tables as one dataset with a folder per name; no part of an earlier one stays behind."""
+    if not parts:
+        raise ValueError(f"nothing to write to {path}")
+    named = [rows.select(F.lit(name).alias(name_column), "*") for name, rows in parts.items()]
+    return write_dataset(reduce(DataFrame.unionByName, named), path, [name_column])
+
+
 def write_parquet(
     rows: DataFrame,
     path: str,
@@ -40,9 +48,7 @@ def write_parquet(
         rows.write.parquet(path, mode)
         return
     writer = rows.hint("rebalance", *partition_by).write.option("partitionOverwriteMode", overwrite_mode)
-    # Opening a file takes longer than filling a small one, so even few rows are left on all cores.
-    with session_setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
-        writer.parquet(path, mode, list(partition_by))
+    writer.parquet(path, mode, list(partition_by))
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:

@@ -10,7 +10,7 @@ from fieldmetrics.plans.dashboard.export import HEADERS
 from fieldmetrics.sources.csv_files import read_csv
 from fieldmetrics.sources.schemas import SCHEMAS
 from tests.building import at, frame, on, reading
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
 
 
 @pytest.fixture
@@ -83,3 +83,40 @@ def test_a_feed_catches_up_and_stops(spark, tmp_path, run):
         spark, "sensor_readings", [reading("roof", "2021-03-14 09:10:00", 1, 2)]
     ).write.parquet(f"{tmp_path}/inbox")
     assert "2021-03-14 09:00:00" in run("hourly-feed", "--inbox", tmp_path / "inbox")
+
+
+def test_the_table_takes_a_search_filters_a_sort_and_a_page(spark, awkward_dir, tmp_path, run):
+    filters = json.dumps({"total_sales": {"min": 20}, "outright_50kg": [1]})
+    view = ["--search", "v13", "--filters", filters, "--sort-by=-refill_13kg", "--page", 2, "--page-size", 3]
+    run("report", "sales_table_page", "--tables", awkward_dir, *view)
+    wanted = """SELECT row_no FROM dashboard_rows WHERE vehicle_reg = 'V13' AND total_sales >= 20
+        AND outright_50kg = 1 ORDER BY refill_13kg DESC NULLS LAST, row_no LIMIT 3 OFFSET 3"""
+    page = spark.read.parquet(f"{tmp_path}/out/sales_table_page")
+    assert assert_matches_sql(page.select("row_no"), awkward_dir, wanted) == 3
+    with pytest.raises(SystemExit, match="no use for page"):
+        run("report", "area_heatmap", "--tables", awkward_dir, "--page", 2)
+
+
+def test_series_can_be_chosen_named_and_hidden(spark, awkward_dir, tmp_path, run):
+    view = ["--sites", "rig_2", "rig_3", "--labels", '{"rig_2:1": "Pool"}', "--hidden", "rig_3 Temperature2"]
+    run("report", "sensor_series", "--tables", awkward_dir, *view)
+    names = spark.read.parquet(f"{tmp_path}/out/sensor_series").select("series").distinct()
+    assert_rows(names, [("Pool",), ("rig_2 Temperature2",), ("rig_3 Temperature1",)])
+
+
+@pytest.mark.parametrize(
+    ("job", "option", "view", "shown"),
+    [
+        ("dashboard_pivot_job", "--pivots", {"rows": ["refill_50kg"]}, "|     mine|   all|"),
+        ("dashboard_table_job", "--views", {"filters": {"row_no": {"max": -101}}}, str(-(2**63))),
+        (
+            "temperature_chart_job",
+            "--charts",
+            {"sites": ["rig_2"], "labels": {"rig_2:2": "Pool"}, "hidden": ["rig_2:1"], "start": "2021-11-01"},
+            "|rig_2| Pool|      1|       21.1|",
+        ),
+    ],
+)
+def test_views_come_from_a_file(awkward_dir, tmp_path, run, job, option, view, shown):
+    (tmp_path / "views.json").write_text(json.dumps({"mine": view}))
+    assert shown in run("report", job, "--tables", awkward_dir, option, tmp_path / "views.json")

@@ -4,7 +4,14 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from fieldmetrics.jobs import restatement, sales_exports, sales_report, sensor_archive
+from fieldmetrics.jobs import (
+    dashboard_views,
+    restatement,
+    sales_exports,
+    sales_report,
+    sensor_archive,
+    temperature_charts,
+)
 from fieldmetrics.jobs import sql as jobs_sql
 from fieldmetrics.plans.dashboard import queries as dashboard
 from fieldmetrics.plans.dashboard import sql as dashboard_sql
@@ -51,6 +58,7 @@ STATEMENTS = {
     sales.terminal_fanout_audit: sales_sql.TERMINAL_FANOUT_AUDIT_SQL,
     sales.exclusion_rule_audit: sales_sql.EXCLUSION_RULE_AUDIT_SQL,
     sales.sale_amount_reconciliation: sales_sql.SALE_AMOUNT_RECONCILIATION_SQL,
+    sales.trip_route_report: sales_sql.TRIP_ROUTE_REPORT_SQL,
     dashboard.dashboard_kpis: dashboard_sql.DASHBOARD_KPIS_SQL,
     dashboard.area_performance: dashboard_sql.AREA_PERFORMANCE_SQL,
     dashboard.top_area_share: dashboard_sql.TOP_AREA_SHARE_SQL,
@@ -84,6 +92,9 @@ STATEMENTS = {
     restatement.daily_totals_restatement: jobs_sql.DAILY_TOTALS_RESTATEMENT_SQL,
     sensor_archive.sensor_archive_upsert: jobs_sql.SENSOR_ARCHIVE_SQL,
     sensor_archive.sensor_reading_validation: sensors_sql.FILE_FAULTS_SQL,
+    dashboard_views.dashboard_pivot_job: dashboard_sql.SAVED_PIVOTS_SQL,
+    dashboard_views.dashboard_table_job: dashboard_sql.SAVED_TABLE_PAGES_SQL,
+    temperature_charts.temperature_chart_job: sensors_sql.CHART_POINTS_SQL,
 }
 # Adaptive execution would gather the few awkward rows in one partition.
 SETTINGS_BY_TABLES = {
@@ -101,6 +112,7 @@ NEVER_EMPTY = [
     dashboard.sku_correlation,
     sensors.sensor_wide_by_position,
     sales_report.sales_report_job,
+    dashboard_views.dashboard_pivot_job,
 ]
 
 
