@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fieldmetrics.llm import decontamination, pseudonyms, queries, simhash
 from fieldmetrics.llm.tables import read_table, without_ids
 from fieldmetrics.session import build_session
-from fieldmetrics.storage import new_folder
+from fieldmetrics.storage import new_folder, scratch
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,8 +63,9 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     folder = output_dir or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
+        with scratch(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
 
