@@ -3,6 +3,7 @@
 import io
 import re
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # The tables and checkpoints made within the innermost ``scratch`` block, if there is one.
 _scratch_folders: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
+_shipping = threading.Lock()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -153,21 +155,17 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the executors' Python workers, once per application."""
-    package = Path(__file__).parent
+    package, context = Path(__file__).parent, spark.sparkContext
     archive_name = f"{package.name}.zip"
-    context = spark.sparkContext
-    # A package that is itself an archive came with ``--py-files``, which has shipped it already.
-    if not package.is_dir() or any(name.endswith(f"/{archive_name}") for name in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.write(module, module.relative_to(package.parent))
-    path = qualified_path(spark, f"{new_folder(spark, 'code')}/{archive_name}")
-    file_system, location = _resolve(spark, path)
-    with closing(file_system.create(location)) as stream:
-        stream.write(content.getvalue())
-    context.addPyFile(path)
+    with _shipping:
+        # A package that is itself an archive came with ``--py-files``, which has shipped it already.
+        if not package.is_dir() or any(name.endswith(f"/{archive_name}") for name in context.listFiles):
+            return
+        path = qualified_path(spark, f"{new_folder(spark, 'code')}/{archive_name}")
+        file_system, location = _resolve(spark, path)
+        with closing(file_system.create(location)) as stream:
+            stream.write(_zipped(package))
+        context.addPyFile(path)
 
 
 class RecoveryCopies:
@@ -207,6 +205,14 @@ class RecoveryCopies:
         touch(self._spark, f"{copy}/_APPLIED")
 
 
+def _zipped(package: Path) -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for module in sorted(package.rglob("*.py")):
+            archive.write(module, module.relative_to(package.parent))
+    return content.getvalue()
+
+
 def _as_scratch(own_folder: str) -> str:
     if (made := _scratch_folders.get()) is not None:
         made.append(own_folder)
