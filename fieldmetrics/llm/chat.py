@@ -69,7 +69,9 @@ def expand_conversations(
         "conv_id",
         "last_cut",
         F.concat_ws("", F.lit(BEGIN), "parts").alias("transcript"),
-        F.explode(F.transform(firsts, lambda first: F.slice("cuts", first, _EXAMPLES_PER_TASK))).alias("cuts"),
+        F.explode(
+            F.transform(firsts, lambda first: F.slice("cuts", first, _EXAMPLES_PER_TASK))
+        ).alias("cuts"),
     )
 
     reply_length, end = F.col("reply_length").cast("bigint"), F.col("end")
@@ -143,7 +145,9 @@ def parse_turns(text: Column) -> Column:
         return F.coalesce(*readings, F.array(part(other, 1), part(other, 2)))
 
     turns = F.regexp_extract_all(text, F.lit(f"(?s){'|'.join([*known.values(), other])}"), 0)
-    return F.transform(F.transform(turns, parse), lambda pair: F.struct(pair[0].alias("role"), pair[1].alias("text")))
+    return F.transform(
+        F.transform(turns, parse), lambda pair: F.struct(pair[0].alias("role"), pair[1].alias("text"))
+    )
 
 
 def _render(role: Column, text: Column) -> Column:

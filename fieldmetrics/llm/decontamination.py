@@ -201,7 +201,9 @@ def _cut_windows(window_words: int, shingle_words: int, batches: Batches) -> Bat
                     "item_id": items["item_id"].take(owners),
                     "phrase": _runs(words.values.view(pa.string()), starts, sizes[owners]),
                     "width": np.full(len(owners), width),
-                    "shingles": _runs(pa.array(_shingle_hashes(hashes, width)), starts, sizes[owners] - width + 1),
+                    "shingles": _runs(
+                        pa.array(_shingle_hashes(hashes, width)), starts, sizes[owners] - width + 1
+                    ),
                 }
             )
 

@@ -20,6 +20,7 @@ from fieldmetrics.llm.tasks import Batches, map_batches, map_groups, text_slices
 from fieldmetrics.llm.wrappers import Node
 from fieldmetrics.storage import materialize, staged
 
+_WRAPPERS = "host string, n_pages bigint, wrapper string, pattern string"
 _HOSTS_IN_MEMORY = 1000
 _BROADCAST_BYTES = 64 << 20
 _HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6", "hgroup"})
@@ -39,8 +40,8 @@ def infer_wrappers(pages: DataFrame, max_nodes: int = 1000) -> DataFrame:
         # Two levels of merging, so that neither sees more than about the root of a host's parts.
         most_parts = parts.groupBy("host").count().agg(F.max("count")).first()[0] or 1
         salted = parts.withColumn("salt", F.pmod(F.xxhash64("wrapper"), F.lit(math.isqrt(most_parts))))
-        merge, schema = partial(_merge, max_nodes), "host string, n_pages bigint, wrapper string, pattern string"
-        return materialize(map_groups(map_groups(salted, ["host", "salt"], merge, schema), ["host"], merge, schema))
+        merged = map_groups(salted, ["host", "salt"], partial(_merge, max_nodes), _WRAPPERS)
+        return materialize(map_groups(merged, ["host"], partial(_merge, max_nodes), _WRAPPERS))
 
 
 def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None) -> DataFrame:
@@ -86,13 +87,19 @@ class _Match:
             known = node.children.get(wrappers.key_of(child)) or wrappers.infer(child)
             if isinstance(child, Text):
                 if tag == "h1" and in_article or not known.is_template_text:
-                    parts.append(cls("#text", False, (known.chars - known.linked) / known.count, False, [], child.text))
+                    usual_prose = (known.chars - known.linked) / known.count
+                    parts.append(cls("#text", False, usual_prose, False, [], child.text))
             elif (match := cls.of(child, known, in_article)).parts:
                 parts.extend(match.spared(in_article) if child.label[2] == FURNITURE else [match])
         prose = sum(part.prose for part in parts)
         has_headline = tag == "h1" and prose > 0 or any(part.has_headline for part in parts)
         return cls(tag, mark == ARTICLE, prose, has_headline, parts)
 
+    @property
+    def is_titled(self) -> bool:
+        """Whether it has a headline and something more."""
+        return self.has_headline and len(self.blocks()) > 1
+
     def spared(self, in_article: bool) -> list["_Match"]:
         """What stays of furniture: an article's own headline, or a whole article that it encloses."""
         if not self.has_headline:
@@ -112,28 +119,42 @@ class _Match:
 
 def _article(match: _Match) -> list[str]:
     """Go down for as long as one box holds the article, keeping the headline that stands over it."""
+    if match.tag == "article":
+        return match.blocks()
+    box = _box_with_article(match)
+    if box is None:
+        # What has only links is a menu, unless it is a paragraph, heading or list among prose.
+        kept = [part for part in match.parts if part.prose or match.prose and part.tag in _PROSE_TAGS]
+        return [block for part in kept for block in part.blocks()]
+    headlines = [] if box.has_headline else [inner for inner in match.walk() if inner.tag == "h1"]
+    return next((headline.blocks() for headline in headlines if headline.prose), []) + _article(box)
+
+
+def _box_with_article(match: _Match) -> _Match | None:
+    """The one child that holds the article; none if the article is spread over the children.
+
+    Tags count most, then names, then a headline, and the amount of prose decides the rest.
+    """
     boxes = [part for part in match.parts if part.tag not in _PROSE_TAGS]
-    if match.tag == "article" or not boxes:
-        return match.blocks() if match.prose or match.tag == "article" else []
     declared = [box for box in boxes if any(inner.tag in ("article", "main") for inner in box.walk())]
-    titled = [box for box in boxes if box.has_headline and len(box.blocks()) > 1]
     marked = [box for box in boxes if box.is_marked and box.prose >= _MARKED_SHARE * match.prose]
-    best = max(declared or marked or titled or boxes, key=lambda box: (box.has_headline and box in titled, box.prose))
-
-    loose = sum(part.prose for part in match.parts if part.tag == "p")
-    sections = sum(box.tag == best.tag for box in boxes) > 1 and best.tag == "section" and not best.has_headline
-    is_piecemeal = loose > 0 and (match.is_marked or not best.has_headline) or sections
-    if not declared and (is_piecemeal or not (marked or titled) and best.prose <= _UNMARKED_SHARE * match.prose):
-        return [block for part in match.parts if part.prose or part.tag == "p" for block in part.blocks()]
-    headlines = [] if best.has_headline else [inner for inner in match.walk() if inner.tag == "h1" and inner.prose]
-    return [block for headline in headlines[:1] for block in headline.blocks()] + _article(best)
+    best = max(declared or marked or boxes, key=lambda box: (box.is_titled, box.prose), default=None)
+    if declared or best is None:
+        return best
+    has_paragraphs = any(part.tag == "p" and part.prose for part in match.parts)
+    is_one_of_sections = best.tag == "section" and sum(box.tag == "section" for box in boxes) > 1
+    if has_paragraphs and match.is_marked or (has_paragraphs or is_one_of_sections) and not best.is_titled:
+        return None
+    return best if marked or best.is_titled or best.prose > _UNMARKED_SHARE * match.prose else None
 
 
 def _with_host(pages: DataFrame) -> DataFrame:
     url = F.col("url").cast("string")
     host = F.lower(F.regexp_extract(url, r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]*)", 1))
     page = F.coalesce(F.make_valid_utf8(F.col("html").cast("string")), F.lit(""))
-    return pages.select(F.col("page_id").cast("bigint"), url, F.nullif(host, F.lit("")).alias("host"), page.alias("html"))
+    return pages.select(
+        F.col("page_id").cast("bigint"), url, F.nullif(host, F.lit("")).alias("host"), page.alias("html")
+    )
 
 
 def _infer(max_nodes: int, batches: Batches) -> Batches:

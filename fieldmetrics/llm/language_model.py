@@ -23,7 +23,15 @@ from pyspark.sql import functions as F
 
 from fieldmetrics.llm.gru import END, Network
 from fieldmetrics.llm.tables import with_row_keys
-from fieldmetrics.llm.tasks import Batches, as_binary, as_lists, from_binary, map_batches, map_groups, text_slices
+from fieldmetrics.llm.tasks import (
+    Batches,
+    as_binary,
+    as_lists,
+    from_binary,
+    map_batches,
+    map_groups,
+    text_slices,
+)
 from fieldmetrics.llm.words import WHITE_SPACE, Words
 from fieldmetrics.storage import materialize
 
@@ -53,7 +61,8 @@ class Settings:
     common_words: int = 400_000
 
     def __post_init__(self):
-        if not 0 < self.word_units <= self.common_words or not 0 < self.ending_units <= 65536 - self.word_units:
+        units = self.word_units + self.ending_units
+        if not 0 < self.word_units < units <= 65536 or self.common_words < self.word_units:
             raise ValueError("there must be units of both kinds, 65,536 at most, and common words for them")
 
 
@@ -71,7 +80,9 @@ def score_documents(docs: DataFrame, held_out: Column, settings: Settings = Sett
     """
     context = docs.sparkSession.sparkContext
     docs = docs.select(
-        F.col("doc_id").cast("bigint"), F.coalesce(held_out, F.lit(True)).alias("held_out"), F.col("text").cast("string")
+        F.col("doc_id").cast("bigint"),
+        F.coalesce(held_out, F.lit(True)).alias("held_out"),
+        F.col("text").cast("string"),
     )
     partial_counts = map_batches(docs.where(~F.col("held_out")), _count_words, "word binary, count bigint")
     counts = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
@@ -89,13 +100,17 @@ def score_documents(docs: DataFrame, held_out: Column, settings: Settings = Sett
     scored = map_batches(
         encoded.select("row_key", "doc_id", "held_out", "log_counts", "units"),
         partial(_score, context.broadcast(network), np.log10(lexicon.masses)),
-        "row_key bigint, doc_id bigint, held_out boolean, log_counts double, n_tokens bigint, log_units double",
+        "row_key bigint, doc_id bigint, held_out boolean, log_counts double,"
+        " n_tokens bigint, log_units double",
     )
     rare = (
         encoded.select("row_key", F.explode("rare_words").alias("word"))
         .join(counts, "word", "left")
         .groupBy("row_key")
-        .agg(F.count_if(F.col("count").isNull()).alias("n_unknown"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))
+        .agg(
+            F.count_if(F.col("count").isNull()).alias("n_unknown"),
+            F.sum(F.log10(F.col("count") + 1)).alias("log_rare"),
+        )
     )
     tokens, log_counts = F.col("n_tokens"), F.col("log_counts") + F.zeroifnull("log_rare")
     score = log_counts + F.col("log_units")
@@ -142,7 +157,9 @@ class _Lexicon:
         unseen_end = pa.table({"word": [_END_WORD], "count": [0]}, common.schema)
         common = pa.concat_tables([common, unseen_end]).group_by("word").aggregate([("count", "max")])
         common = common.append_column("is_end", pc.equal(common["word"], _END_WORD))
-        common = common.sort_by([("is_end", "descending"), ("count_max", "descending"), ("word", "ascending")])
+        common = common.sort_by(
+            [("is_end", "descending"), ("count_max", "descending"), ("word", "ascending")]
+        )
         words, smoothed = common["word"].combine_chunks(), common["count_max"].to_numpy() + 1.0
 
         own = min(settings.word_units, len(words))
@@ -174,10 +191,14 @@ def _train(encoded: DataFrame, lexicon: _Lexicon, settings: Settings) -> Network
     network = Network.untrained(lexicon.masses, settings.hidden)
     shares = max(1, math.ceil(lexicon.tokens / settings.stages / settings.task_tokens))
     draw = F.xxhash64(F.lit("training"), "doc_id")
-    dealt = encoded.select(draw.alias("draw"), F.pmod(F.shiftright(draw, 16), F.lit(shares)).alias("share"), "units")
+    dealt = encoded.select(
+        draw.alias("draw"), F.pmod(F.shiftright(draw, 16), F.lit(shares)).alias("share"), "units"
+    )
     for stage in range(settings.stages):
         rate = settings.learning_rate * (1 - stage / settings.stages)
-        improve = partial(_improve, encoded.sparkSession.sparkContext.broadcast(network), settings.window, rate)
+        improve = partial(
+            _improve, encoded.sparkSession.sparkContext.broadcast(network), settings.window, rate
+        )
         own = dealt.where(F.pmod("draw", F.lit(settings.stages)) == stage)
         copies = map_groups(own, ["share"], improve, "place int, weight float, tokens bigint")
         mean = F.sum(F.col("weight").cast("double") * F.col("tokens")) / F.sum("tokens")

@@ -80,7 +80,9 @@ def parse(page: str) -> Element:
     pieces, linked, in_link = [], 0, False
     parts = _MARKUP.split(page)
     # A last break ends the text that follows the page's last tag.
-    for text, closes, tag, attributes in zip(parts[::5], [*parts[2::5], ""], [*parts[3::5], "br"], [*parts[4::5], ""]):
+    for text, closes, tag, attributes in zip(
+        parts[::5], [*parts[2::5], ""], [*parts[3::5], "br"], [*parts[4::5], ""]
+    ):
         if text:
             pieces.append(_decoded(text) if "&" in text else text)
             linked += len(pieces[-1]) * in_link

@@ -136,7 +136,9 @@ class VectorIndex:
 
     def _search(self, queries: DataFrame, k: int, visits: int, block_queries: int = 8192) -> DataFrame:
         probe = partial(_probe, self.layout, k, visits)
-        probes = materialize(map_batches(queries, probe, f"{queries.schema.toDDL()}, shard bigint, leaves array<int>"))
+        probes = materialize(
+            map_batches(queries, probe, f"{queries.schema.toDDL()}, shard bigint, leaves array<int>")
+        )
         # A shard with many visitors is copied, once for each block of them.
         blocks = probes.groupBy("shard").agg(F.ceil(F.count("*") / block_queries).alias("blocks"))
         place = partial(_assign_shards, self.layout)
@@ -191,8 +193,8 @@ def _assign_leaves(tree: Broadcast, batches: Batches) -> Batches:
 
 def _assign_shards(layout: Broadcast, batches: Batches) -> Batches:
     for batch in batches:
-        leaves = batch["leaf"].to_numpy()
-        shards = layout.value.first_shard[leaves] + batch["spread"].to_numpy() % layout.value.shard_count[leaves]
+        leaves, spread = batch["leaf"].to_numpy(), batch["spread"].to_numpy()
+        shards = layout.value.first_shard[leaves] + spread % layout.value.shard_count[leaves]
         yield batch.drop_columns("spread").append_column("shard", pa.array(shards))
 
 
@@ -236,7 +238,9 @@ def _search_shard(rows: pa.Table, probes: pa.Table, k: int) -> pa.Table:
     for first, end in runs_of_weight(np.full(len(probes), len(rows)), _SCORES_AT_ONCE):
         block = probes.slice(first, end - first)
         queries, query_norms = _scaled(block["embedding"], dimension)
-        rough = _leaf_scores(queries / query_norms[:, None], block["leaves"].combine_chunks(), directions, leaves)
+        rough = _leaf_scores(
+            queries / query_norms[:, None], block["leaves"].combine_chunks(), directions, leaves
+        )
         rough[block["vec_id"].to_numpy()[:, None] == ids] = -np.inf
         cut = np.partition(rough, -min(k, len(rows)), axis=1)[:, -min(k, len(rows)), None]
         query, row = np.nonzero(rough > cut - _ROUNDING)
@@ -263,7 +267,9 @@ def _without_surplus_copies(rows: pa.Table, k: int) -> pa.Table:
     return rows.take(np.sort(order[smaller_ids <= k]))
 
 
-def _leaf_scores(queries: np.ndarray, visited: pa.ListArray, vectors: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+def _leaf_scores(
+    queries: np.ndarray, visited: pa.ListArray, vectors: np.ndarray, leaves: np.ndarray
+) -> np.ndarray:
     """One matrix product per leaf with its visitors. Pairs that don't meet score minus infinity."""
     scores = np.full((len(queries), len(vectors)), -np.inf)
     wanted = visited.flatten().to_numpy()

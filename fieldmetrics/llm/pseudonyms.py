@@ -88,8 +88,12 @@ def _rewrite(docs: DataFrame, feistel: Feistel, column: str, kinds: Sequence[str
     text = F.col(column).cast("string")
 
     def spliced(changes: Column) -> Column:
-        parts = F.zip_with(F.split(text, any_value), changes["text"], lambda gap, new: F.concat_ws("", gap, new))
-        return F.struct(F.array_join(parts, "").alias("text"), F.array_compact(changes["kind"]).alias("kinds"))
+        parts = F.zip_with(
+            F.split(text, any_value), changes["text"], lambda gap, new: F.concat_ws("", gap, new)
+        )
+        return F.struct(
+            F.array_join(parts, "").alias("text"), F.array_compact(changes["kind"]).alias("kinds")
+        )
 
     matches = F.regexp_extract_all(text, F.lit(any_value), 0)
     changed = let(F.transform(matches, lambda match: _replacement(match, formats, feistel)), spliced)
@@ -198,11 +202,15 @@ def _ip_address() -> Format:
 
     def to_places(match: Column) -> Column:
         return F.transform(
-            octets(match), lambda octet: _place(octet - by_digits(octet, 0, 10, 100), by_digits(octet, 10, 90, 156))
+            octets(match), lambda octet: _place(
+                octet - by_digits(octet, 0, 10, 100), by_digits(octet, 10, 90, 156)
+            )
         )
 
     def from_places(match: Column, places: Column) -> Column:
-        new = F.zip_with(octets(match), places, lambda old, place: by_digits(old, 0, 10, 100) + place["value"])
+        new = F.zip_with(
+            octets(match), places, lambda old, place: by_digits(old, 0, 10, 100) + place["value"]
+        )
         return F.array_join(new.cast("array<string>"), ".")
 
     pattern = rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?![\p{{L}}\p{{N}}]|\.\d)"
@@ -232,7 +240,9 @@ def _date(pattern: str, layout: str) -> Format:
     def to_places(match: Column) -> Column:
         return let(
             F.datediff(F.try_to_date(match, layout), F.lit(_FIRST_DAY)),
-            lambda day: F.when(day.isNotNull(), F.array(_place(F.floor(day / low), high), _place(day % low, low))),
+            lambda day: F.when(
+                day.isNotNull(), F.array(_place(F.floor(day / low), high), _place(day % low, low))
+            ),
         )
 
     def from_places(match: Column, places: Column) -> Column:
@@ -254,7 +264,7 @@ _PHONE = _number(
     r"(?:\+\d{1,3}[ .-]?|1-)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}-\d{3}-|\d{3}\.\d{3}\.)\d{4}",
     r"\+\d{1,3}(?:[ .-]?\d){7,12}",
 )
-_IBAN = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4})(?: (?=[A-Z]{0,3}\d)[A-Z\d]{1,4}){2,7})(?![\p{L}\p{N}])"
+_IBAN = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}| [A-Z\d]{4}(?: (?=[A-Z]{0,3}\d)[A-Z\d]{1,4}){2,7})(?![\p{L}\p{N}])"
 _EMAIL = r"(?<![._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.){1,8}\p{L}{2,}+"
 _ACCESS_KEY = r"A[KS]IA[A-Z\d]{16}(?!\w)|" + _KEY_PREFIX + r"(?=[\w-]{0,64}\d)[\w-]{20,}+"
 # After a colon, a plain word is more likely prose than a secret.

@@ -75,7 +75,9 @@ class QualityModel:
         hashed = map_batches(rated, _list_features, "doc_id bigint, grade int, buckets array<int>")
         with staged(hashed.groupBy("doc_id", "grade").agg(F.min("buckets").alias("buckets"))) as examples:
             buckets, spreads = _telling_buckets(examples, max_features)
-            narrowed = map_batches(examples, partial(_narrow, buckets), "doc_id bigint, grade int, features array<int>")
+            narrowed = map_batches(
+                examples, partial(_narrow, buckets), "doc_id bigint, grade int, features array<int>"
+            )
             table = narrowed.toArrow().sort_by("doc_id")
         if not len(table):
             return cls(buckets, np.zeros(0), np.full(n_grades - 1, -np.inf))
@@ -106,7 +108,9 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     distinct, codes = words.distinct()
     owners, codes = np.divmod(_sorted_distinct(words.owners() << 32 | codes), 1 << 32)
     bare = pc.ascii_trim(distinct.view(pa.string()), string.punctuation).view(pa.binary())
-    views = (bare, pc.binary_slice(bare, 0, _BEGINNING_BYTES), pc.binary_slice(distinct, -_ENDING_BYTES, 1 << 30))
+    views = (
+        bare, pc.binary_slice(bare, 0, _BEGINNING_BYTES), pc.binary_slice(distinct, -_ENDING_BYTES, 1 << 30)
+    )
     pairs = []
     for kind, view in enumerate(view.dictionary_encode() for view in views):
         buckets = _bucket(kind, hash_values(view.dictionary))[view.indices.to_numpy()]
@@ -123,7 +127,10 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _character_shares(texts: pa.Array) -> list[np.ndarray]:
     bounds, data = from_binary(texts)
     counts = np.array([np.bincount(text, minlength=256) for text in np.split(data, bounds[1:-1])])
-    return [counts[:, list(kind.encode())].sum(axis=1) / np.maximum(np.diff(bounds), 1) for kind in _CHARACTER_KINDS]
+    return [
+        counts[:, list(kind.encode())].sum(axis=1) / np.maximum(np.diff(bounds), 1)
+        for kind in _CHARACTER_KINDS
+    ]
 
 
 def _bucket(kind: int, values: np.ndarray) -> np.ndarray:
@@ -165,7 +172,9 @@ def _telling_buckets(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.nd
     rows = sorted(chosen.collect())
     found = np.reshape([row.counts for row in rows], (-1, len(totals)))
     expected = found.sum(axis=1, keepdims=True) * np.array(list(totals.values())) / everyone
-    return np.array([row.bucket for row in rows], np.int64), np.ptp(np.log((found + 1) / (expected + 1)), axis=1)
+    return np.array([row.bucket for row in rows], np.int64), np.ptp(
+        np.log((found + 1) / (expected + 1)), axis=1
+    )
 
 
 def _list_features(batches: Batches) -> Batches:
@@ -181,7 +190,9 @@ def _narrow(chosen: np.ndarray, batches: Batches) -> Batches:
         places = pc.index_in(examples["buckets"].flatten(), pa.array(chosen, pa.int32()))
         kept_before = bounds_of(places.is_valid().to_numpy(zero_copy_only=False))
         bounds = kept_before[bounds_of(examples["buckets"].value_lengths().to_numpy())]
-        yield examples.select(["doc_id", "grade"]).append_column("features", as_lists(bounds, places.drop_null()))
+        yield examples.select(["doc_id", "grade"]).append_column(
+            "features", as_lists(bounds, places.drop_null())
+        )
 
 
 def _score(shared: Broadcast, min_grade: int, min_probability: float, batches: Batches) -> Batches:

@@ -5,7 +5,15 @@ import warnings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldmetrics.llm import decontamination, extraction, language_model, neighbours, packing, pseudonyms, simhash
+from fieldmetrics.llm import (
+    decontamination,
+    extraction,
+    language_model,
+    neighbours,
+    packing,
+    pseudonyms,
+    simhash,
+)
 from fieldmetrics.llm.quality import QualityModel, grades_from_labels
 from fieldmetrics.llm.tables import read_table
 from fieldmetrics.llm.token_store import TokenStore
@@ -77,7 +85,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each web page's main text and its length."""
     texts = extraction.extract_main_text(read_table(spark, data_dir, "pages"))
-    return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "fits_wrapper")
+    return texts.select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "fits_wrapper"
+    )
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -76,7 +76,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     """
     groups = materialize(near_duplicates(docs, shingle_words, radius))
     ids = groups.groupBy("doc_id").agg(
-        F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("stays"), F.count("*").alias("rows")
+        F.bool_or(
+            F.col("doc_id").eqNullSafe(F.col("component_id"))
+        ).alias("stays"), F.count("*").alias("rows")
     )
     special = materialize(ids.where(~F.col("stays") | (F.col("rows") > 1)))
     kept = without_ids(docs, special.where(~F.col("stays")))

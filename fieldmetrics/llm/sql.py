@@ -12,15 +12,16 @@ item_window AS (
 ), doc_word AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM doc
 ), stretch AS (
-    SELECT doc_id, place,
-           list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING) AS ahead
+    SELECT doc_id, place, list(word) OVER ten_words AS ahead
     FROM doc_word
+    WINDOW ten_words AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING)
 ), hit AS (
     SELECT doc_id, item_id::VARCHAR AS item, unnest(range(place, place + size)) AS word_no
     FROM (SELECT doc_id, place, ahead[:size] AS phrase FROM stretch, (SELECT DISTINCT size FROM item_window))
     JOIN item_window USING (phrase)
 )
-SELECT doc_id, any_value(n_words) AS n_words, count(DISTINCT word_no) AS n_hit, count(DISTINCT item) AS n_items,
+SELECT doc_id, any_value(n_words) AS n_words, count(DISTINCT word_no) AS n_hit,
+       count(DISTINCT item) AS n_items,
        sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
        n_hit > 0 AS contaminated
 FROM (SELECT doc_id, len(words) AS n_words FROM doc) LEFT JOIN hit USING (doc_id)

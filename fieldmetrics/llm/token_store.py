@@ -58,7 +58,9 @@ class TokenStore:
         spark = docs.sparkSession
         folder = qualified_path(spark, folder)
         ordered = id_and_text(docs).where(F.col("doc_id").isNotNull()).orderBy("doc_id", "text")
-        write = partial(_write_files, folder, spark.sparkContext.broadcast(encoder), frame_tokens, file_tokens)
+        write = partial(
+            _write_files, folder, spark.sparkContext.broadcast(encoder), frame_tokens, file_tokens
+        )
         map_batches(ordered, write, _DOCUMENTS).write.parquet(f"{folder}/documents")
 
         store = cls(spark, folder)
@@ -109,7 +111,9 @@ def _write_files(
             for _, doc_ids, sizes, ids in parts:
                 writer.append(doc_ids, sizes, ids)
                 place = [pa.repeat(value, len(sizes)) for value in (partition << 32 | number, name)]
-                yield pa.record_batch([doc_ids, sizes, *place], ["doc_id", "n_tokens", "file_order", "file_name"])
+                yield pa.record_batch(
+                    [doc_ids, sizes, *place], ["doc_id", "n_tokens", "file_order", "file_name"]
+                )
             writer.finish()
 
 

@@ -117,7 +117,9 @@ def matches(wrapper: Node, part: Element | Text) -> bool:
     keys = [key_of(child) for child in part.children]
     if not wrapper.children.keys() >= set(keys):
         return False
-    places, nodes = {key: place for place, key in enumerate(wrapper.children)}, list(wrapper.children.values())
+    places, nodes = {
+        key: place for place, key in enumerate(wrapper.children)
+    }, list(wrapper.children.values())
     passed = _passed_over([places[key] for key in keys], wrapper.groups, len(nodes))
     return all(place is not None and nodes[place].optional for place in passed) and all(
         matches(wrapper.children[key], child) for key, child in zip(keys, part.children)

@@ -65,7 +65,12 @@ def test_hostile_and_odd_turns_survive_the_round_trip(spark):
 
     roles = ["user", "assistant", "assistant", "system", "tool", "Assistant", None]
     rows = [
-        (rng.choice([None, *range(30)]), rng.choice([None, *range(8)]), rng.choice([*roles, hostile()]), hostile())
+        (
+            rng.choice([None, *range(30)]),
+            rng.choice([None, *range(8)]),
+            rng.choice([*roles, hostile()]),
+            hostile(),
+        )
         for _ in range(500)
     ]
     rows += [(40, turn, "assistant", text) for turn, text in enumerate(ODD_TEXTS)] + rows[:20]

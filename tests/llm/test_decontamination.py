@@ -25,7 +25,9 @@ def brute_force(text: str | None, items: list[tuple], containment: float) -> tup
         for window in [item[at : at + size] for at in range(len(item) - size + 1)] if item else []:
             starts = {at - n for at, word in enumerate(words) if word in window for n in range(size)}
             for start in [start for start in starts if 0 <= start <= len(words) - size]:
-                shared = sum(words[start + at : start + at + width] == window[at : at + width] for at in places)
+                shared = sum(
+                    words[start + at : start + at + width] == window[at : at + width] for at in places
+                )
                 if shared >= math.ceil(containment * len(places)):
                     hit.update(range(start, start + size))
                     found.add(item_id)
@@ -41,8 +43,12 @@ def test_the_query_matches_its_statement(spark, sample_dir):
 @pytest.mark.parametrize("containment", [1.0, 0.5])
 def test_odd_rows_give_what_brute_force_does(spark, containment):
     passage = prose(5, 14).split()
-    items = [(1, " ".join(passage)), (1, " ".join(passage)), (10, " ".join(passage[2:12])), (2, "two, words!")]
-    items += [(None, "ONE"), (3, None), (4, "?!"), (5, "a " * 10), (6, prose(6, 30, 3)), (7, "中文"), (8, "àéî")]
+    items = [
+        (1, " ".join(passage)), (1, " ".join(passage)), (10, " ".join(passage[2:12])), (2, "two, words!")
+    ]
+    items += [
+        (None, "ONE"), (3, None), (4, "?!"), (5, "a " * 10), (6, prose(6, 30, 3)), (7, "中文"), (8, "àéî")
+    ]
     texts = [
         "-".join(passage).upper(),
         " ".join(passage[:9]),
@@ -61,7 +67,8 @@ def test_odd_rows_give_what_brute_force_does(spark, containment):
     assert sorted((row.doc_id for row in found), key=str) == sorted((doc_id for doc_id, _ in docs), key=str)
     for row in found:
         hit = [word for start, end in row.spans for word in range(start, end)]
-        assert (row.n_words, set(hit), row.item_ids) == brute_force(dict(docs)[row.doc_id], items, containment)
+        expected = brute_force(dict(docs)[row.doc_id], items, containment)
+        assert (row.n_words, set(hit), row.item_ids) == expected
         assert row.n_hit == len(hit) == len(set(hit))
 
 

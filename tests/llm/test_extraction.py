@@ -17,14 +17,16 @@ NOTICE = "This site uses cookies, and by reading on you agree to all of them."
 LAYOUTS = {
     "semantic": """<header><h1>The Site</h1></header><nav><ul>{menu}</ul></nav><main><article>
         <header><h1>{title}</h1><p>By {other}</p></header>{body}<aside>{other}</aside>
-        <footer>{other}</footer></article><section id="comments"><article><p>{long}</p></article></section></main>""",
+        <footer>{other}</footer></article>
+        <section id="comments"><article><p>{long}</p></article></section></main>""",
     "named boxes": """<body class="has-sidebar"><div class="cookie-notice">{notice}</div>
         <div class="page with-sidebar"><div class="post"><h1>{title}</h1><div class="entry-content">{body}
         <div class="ad-slot">{other}</div></div></div><div id="sidebar"><p>{long}</p></div></div>
         <div class="commentList"><p>{long}</p></div><form><p>{other}</p><button>Send</button></form>""",
     "meaningless names": """<div class="xq"><ul>{menu}</ul></div><div class="zk">{notice}</div>
         <div class="pw"><div class="mv"><h1>{title}</h1>{body}<div class="tt">{notice}</div></div>
-        <div class="rr"><p>{other}</p></div></div><div class="cc"><div class="uu"><p>{long}</p></div></div>""",
+        <div class="rr"><p>{other}</p></div></div>
+        <div class="cc"><div class="uu"><p>{long}</p></div></div>""",
     "no names": """<div><ul>{menu}</ul></div><div>{other}</div><div><h2>{title}</h2>{body}</div>
         <div><h3>Popular</h3><a href="/1">{other}</a></div><div>{notice}</div>""",
     "tables": """<table><tr><td><a href="/">Home</a> <a href="/{other}">{other}</a><td><h1>{title}</h1>{body}
@@ -41,7 +43,9 @@ def site(layout: str, count: int) -> list[tuple[str, str]]:
         title, *blocks = [prose(rng.random(), rng.randint(20, 60)) for _ in range(rng.randint(4, 9))]
         tags = ["<p>{}</p>", "<p>{}", "<p><a href='/x'>{}</a></p>", "<h2>{}</h2>", "<ul><li>{}</ul>"]
         body = "".join(rng.choices(tags, [6, 2, 1, 1, 1])[0].format(block) for block in blocks)
-        filling = {"menu": MENU, "notice": NOTICE, "other": prose(-number, 8), "long": prose(number + 99, 600)}
+        filling = {
+            "menu": MENU, "notice": NOTICE, "other": prose(-number, 8), "long": prose(number + 99, 600)
+        }
         pages.append((layout.format(title=title, body=body, **filling), "\n".join([title, *blocks])))
     return pages
 
@@ -51,8 +55,11 @@ def learn(pages) -> wrappers.Node:
 
 
 def test_mismatches_become_slots_options_and_groups():
-    wrapper = learn(["<h1>Books</h1><dl><dt>A<dd>1<dt>B<dd>2</dl>", "<h1>Books</h1><p>Sale</p><dl><dt>C<dd>3</dl>"])
-    assert wrappers.pattern(wrapper) == "<h1>#FIXED</h1>(<p>#FIXED</p>)?<dl>(<dt>#SLOT</dt><dd>#SLOT</dd>)+</dl>"
+    wrapper = learn(
+        ["<h1>Books</h1><dl><dt>A<dd>1<dt>B<dd>2</dl>", "<h1>Books</h1><p>Sale</p><dl><dt>C<dd>3</dl>"]
+    )
+    expected = "<h1>#FIXED</h1>(<p>#FIXED</p>)?<dl>(<dt>#SLOT</dt><dd>#SLOT</dd>)+</dl>"
+    assert wrappers.pattern(wrapper) == expected
     assert wrappers.matches(wrapper, parse("<h1>Books</h1><dl>" + "<dt>X<dd>9" * 5))
     for stranger in ("<h1>Books</h1>", "<h1>Toys</h1><dl><dt>A<dd>1", "<h1>Books</h1><dl><dt>A<dt>B<dd>1"):
         assert not wrappers.matches(wrapper, parse(stranger))
@@ -60,13 +67,18 @@ def test_mismatches_become_slots_options_and_groups():
 
 def test_a_wrapper_matches_all_its_pages_however_it_was_put_together():
     rng = random.Random(0)
-    soup = ["<p>", "</p>", "<div>", "</div>", "<h2>t</h2>", "<ul><li>", "</ul>", "<pre>x</pre>", "a", "b", "<br>"]
+    soup = [
+        "<p>", "</p>", "<div>", "</div>", "<h2>t</h2>", "<ul><li>", "</ul>", "<pre>x</pre>", "a", "b", "<br>"
+    ]
     for _ in range(300):
         pages = ["".join(rng.choices(soup, k=rng.randrange(14))) for _ in range(6)]
         cut = rng.randint(1, 5)
         wrapper = wrappers.align(learn(pages[:cut]), wrappers.from_json(wrappers.to_json(learn(pages[cut:]))))
         assert all(wrappers.matches(wrapper, parse(page)) for page in pages), pages
-        texts = [[extraction.main_text(parse(page), each) for page in pages] for each in (wrapper, learn(pages[::-1]))]
+        texts = [
+            [extraction.main_text(parse(page), each) for page in pages]
+            for each in (wrapper, learn(pages[::-1]))
+        ]
         assert texts[0] == texts[1]
 
 
@@ -81,7 +93,8 @@ def test_the_wrapper_finds_an_article_that_is_shorter_than_its_advert():
     layout = '<div class="aa"><p>{other}</p></div><div class="bb"><p>{title}</p>{body}</div>'
     odd_one = layout.format(other=prose(1, 30), title="Brief.", body="")
     wrapper = learn([odd_one, *(page for page, _ in site(layout, 10))])
-    assert extraction.main_text(parse(odd_one), wrapper) == "Brief." != extraction.main_text(parse(odd_one), None)
+    assert extraction.main_text(parse(odd_one), wrapper) == "Brief."
+    assert extraction.main_text(parse(odd_one), None) != "Brief."
 
 
 def test_copies_of_one_page_do_not_turn_its_text_into_template():
@@ -90,7 +103,10 @@ def test_copies_of_one_page_do_not_turn_its_text_into_template():
 
 
 def test_a_pruned_wrapper_loses_no_text():
-    pages = [(f'<article><div class="{name}"><p>{name} text</p></div></article>', f"{name} text") for name in "abcdefgh"]
+    pages = [
+        (f'<article><div class="{name}"><p>{name} text</p></div></article>', f"{name} text")
+        for name in "abcdefgh"
+    ]
     wrapper = wrappers.prune(learn(page for page, _ in pages), max_nodes=5)
     assert len(list(wrapper.walk())) <= 5
     assert all(extraction.main_text(parse(page), wrapper) == text for page, text in pages)
@@ -111,7 +127,8 @@ def test_odd_pages(spark):
         "": "",
         "just  text &amp;amp; a < b": "just text &amp; a < b",
         "<p>&#233;&eacute;&#xE9; &lt;p&gt; &#" + "9" * 5000 + ";": "ééé <p> �",
-        '<P title="a>b">un<B>bro</B>ken<br>next\n line<script>"</p>"</script><!-- <p>no -->': "unbroken\nnext line",
+        '<P title="a>b">un<B>bro</B>ken<br>next\n line': "unbroken\nnext line",
+        '<p>shown<script>"</p>"</script><!-- <p>no -->': "shown",
         "<div>" * 20_000 + "deep" + "</p>" * 20_000: "deep",
         "<p>kept</p><script>never closed": "kept",
         "<p>kept</p>" + '<a href="' * 20_000: "kept",
@@ -126,7 +143,9 @@ def test_odd_pages(spark):
 
 def test_stored_wrappers_serve_new_pages_and_show_a_changed_layout(spark):
     known = site(LAYOUTS["meaningless names"], 40)
-    learnt = extraction.infer_wrappers(table(spark, "pages", [(0, "//a.example/", page) for page, _ in known[1:]]))
+    learnt = extraction.infer_wrappers(
+        table(spark, "pages", [(0, "//a.example/", page) for page, _ in known[1:]])
+    )
     assert_rows(learnt.select("host", "n_pages"), [("a.example", 39)])
     new = [known[0], site(LAYOUTS["semantic"], 1)[0]]
     pages = table(spark, "pages", [(n, "http://A.example/new", page) for n, (page, _) in enumerate(new)])

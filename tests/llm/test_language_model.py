@@ -39,7 +39,9 @@ def plain_log_likelihood(network: Network, units) -> float:
         state = keep * state + (1 - keep) * np.tanh(driven[2] + reset * recalled[2])
         group = np.searchsorted(network.class_bounds, unit, "right") - 1
         low, high = network.class_bounds[group : group + 2]
-        for logits, chosen in ((affine(network.to_class, state), group), (affine(network.to_unit[low:high], state), unit - low)):
+        for logits, chosen in (
+            (affine(network.to_class, state), group), (affine(network.to_unit[low:high], state), unit - low)
+        ):
             total += logits[chosen] - np.logaddexp.reduce(logits)
     return total
 
@@ -54,7 +56,9 @@ def test_whole_texts_score_the_same_in_any_windows_and_company(network, monkeypa
 
 def test_the_next_units_probabilities_add_up_to_one(network):
     before = plain_log_likelihood(network, [3, 5])
-    assert sum(math.exp(plain_log_likelihood(network, [3, 5, n]) - before) for n in range(12)) == pytest.approx(1)
+    assert sum(
+        math.exp(plain_log_likelihood(network, [3, 5, n]) - before) for n in range(12)
+    ) == pytest.approx(1)
 
 
 def test_backpropagation_gives_the_slope_of_the_loss(network):
@@ -63,7 +67,10 @@ def test_backpropagation_gives_the_slope_of_the_loss(network):
     gradient, _ = network.gradient(streams[:-1], streams[1:], counted, np.zeros((4, 2), np.float32))
 
     def loss(weights: np.ndarray) -> float:
-        return -sum(plain_log_likelihood(network.with_weights(weights), units) for units in (streams[1:, 0], streams[1:-1, 1]))
+        return -sum(
+            plain_log_likelihood(network.with_weights(weights), units)
+            for units in (streams[1:, 0], streams[1:-1, 1])
+        )
 
     steps = np.eye(len(network.flat)) * 1e-3
     slopes = [(loss(network.flat + step) - loss(network.flat - step)) / 2e-3 for step in steps]
@@ -104,7 +111,9 @@ def test_odd_rows_are_counted_exactly_and_held_out_text_teaches_nothing(spark):
 
     more = table(spark, "documents", [*docs, (21, "w1 w2 " * 500)]).repartition(2)
     again = score_documents(more, is_held_out, replace(SMALL, common_words=10_000)).where("NOT doc_id <=> 21")
-    assert {row.doc_id: row.score for row in again.collect()} == pytest.approx({row.doc_id: row.score for row in rows})
+    assert {
+        row.doc_id: row.score for row in again.collect()
+    } == pytest.approx({row.doc_id: row.score for row in rows})
 
 
 def test_texts_are_scored_even_with_nothing_to_learn_from(spark):

@@ -31,7 +31,13 @@ def recall(found: list, exact: list[tuple]) -> float:
 
 def clustered_vectors(count: int) -> list[tuple]:
     rng = np.random.default_rng(3)
-    return list(enumerate((rng.normal(size=(60, 12))[rng.integers(60, size=count)] + 0.4 * rng.normal(size=(count, 12))).tolist()))
+    return list(
+        enumerate(
+            (
+                rng.normal(size=(60, 12))[rng.integers(60, size=count)] + 0.4 * rng.normal(size=(count, 12))
+            ).tolist()
+        )
+    )
 
 
 def test_the_query_reaches_its_recall_with_exact_scores(spark, sample_dir):
@@ -41,7 +47,9 @@ def test_the_query_reaches_its_recall_with_exact_scores(spark, sample_dir):
     assert [row[:2] for row in found] == [row[:2] for row in exact]
     assert recall(found, exact) >= 0.9
     vectors = {vec_id: np.array(vector) / np.linalg.norm(vector) for vec_id, vector in rows}
-    assert [row.score for row in found] == pytest.approx([vectors[row[0]] @ vectors[row[2]] for row in found], abs=1e-12)
+    assert [row.score for row in found] == pytest.approx(
+        [vectors[row[0]] @ vectors[row[2]] for row in found], abs=1e-12
+    )
 
 
 def test_calibrated_visits_are_few_and_hold_for_other_queries(spark):

@@ -42,7 +42,9 @@ def fewest_bins(lengths: list[int], capacity: int, fills: tuple = ()) -> int:
     if not lengths:
         return len(fills)
     first, *rest = lengths
-    choices = {tuple(sorted((*fills[:n], fill + first, *fills[n + 1 :]))) for n, fill in enumerate((*fills, 0))}
+    choices = {
+        tuple(sorted((*fills[:n], fill + first, *fills[n + 1 :]))) for n, fill in enumerate((*fills, 0))
+    }
     return min(fewest_bins(rest, capacity, choice) for choice in choices if choice[-1] <= capacity)
 
 
@@ -58,7 +60,8 @@ def test_the_optimum_lies_between_the_bound_and_the_packing():
         bins, _ = best_fit_decreasing(np.array(lengths), capacity)
         assert sorted(np.bincount(bins, lengths)) == sorted(fills)
         volume = math.ceil(sum(lengths) / capacity)
-        assert volume <= lower_bound(np.array(lengths), capacity) <= fewest_bins(lengths, capacity) <= len(fills)
+        optimum = fewest_bins(lengths, capacity)
+        assert volume <= lower_bound(np.array(lengths), capacity) <= optimum <= len(fills)
 
 
 @pytest.mark.parametrize(("lengths", "bins"), [([51] * 10, 10), ([34] * 12, 6), ([70] * 4 + [35] * 4, 6)])
@@ -76,7 +79,9 @@ def test_the_query_places_every_piece_in_about_as_few_sequences_as_possible(spar
 def test_partitions_with_a_gap_gain_from_exchanging(spark):
     rng = random.Random(1)
     rows = [(n, 0, rng.randint(15, 60), "kept", "replaced") for n in range(1500)]
-    pieces = spark.createDataFrame(rows, "doc_id bigint, piece int, length int, row_key string, offset string")
+    pieces = spark.createDataFrame(
+        rows, "doc_id bigint, piece int, length int, row_key string, offset string"
+    )
     alone = count_valid_sequences(packing.pack(pieces, 100, 40, exchanges=0).pieces.collect(), 100)
     result = packing.pack(pieces, 100, 40, exchanges=2)
     placed = result.pieces.collect()
@@ -104,6 +109,8 @@ def test_sequences_of_odd_rows_can_be_cut_back_into_their_pieces(spark):
 
 
 def test_a_piece_that_cannot_fit_is_an_error(spark):
-    pieces = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(0).alias("piece"), F.lit(9).alias("length"))
+    pieces = spark.range(1).select(
+        F.col("id").alias("doc_id"), F.lit(0).alias("piece"), F.lit(9).alias("length")
+    )
     with pytest.raises(PythonException, match="from 1 to 8"):
         packing.pack(pieces, 8)

@@ -48,7 +48,9 @@ def test_planted_cases_go_at_their_own_stage_and_clean_documents_stay(spark, tmp
         queries.stored_tokens,
         queries.language_model_scores,
         queries.page_texts,
-        lambda spark, folder: chat.audit(chat.expand_conversations(read_table(spark, folder, "conversations"))),
+        lambda spark, folder: chat.audit(
+            chat.expand_conversations(read_table(spark, folder, "conversations"))
+        ),
     ],
 )
 def test_empty_tables_give_empty_results(spark, tmp_path, query):

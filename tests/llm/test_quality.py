@@ -31,7 +31,9 @@ def test_the_gradient_is_the_slope_of_the_loss():
     given = (*simulated_ratings(50, np.array([1.0, -1.0]), np.array([-1.0, 0.0, 1.0])), np.ones(2))
     point = np.array([0.3, -0.2, 0.1, -0.5, 0.7])
     slopes = [
-        (ordinal.penalised_loss(point + step, *given)[0] - ordinal.penalised_loss(point - step, *given)[0]) / 2e-6
+        (
+            ordinal.penalised_loss(point + step, *given)[0] - ordinal.penalised_loss(point - step, *given)[0]
+        ) / 2e-6
         for step in np.eye(5) * 1e-6
     ]
     assert ordinal.penalised_loss(point, *given)[1] == pytest.approx(slopes, rel=1e-5)
@@ -39,7 +41,8 @@ def test_the_gradient_is_the_slope_of_the_loss():
 
 def test_held_out_documents_are_graded_as_they_are_labelled(spark, sample_dir):
     data_dir = os.path.join(os.path.dirname(sample_dir), "sf0.1")
-    docs, ratings = read_table(spark, data_dir, "documents"), grades_from_labels(read_table(spark, data_dir, "labels"))
+    docs = read_table(spark, data_dir, "documents")
+    ratings = grades_from_labels(read_table(spark, data_dir, "labels"))
     model = QualityModel.fit(docs, ratings.where("doc_id % 4 != 0"))
     graded = model.score(docs.where("doc_id % 4 = 0")).join(ratings, "doc_id")
     summary = graded.groupBy("grade").agg(F.avg(F.col("keep").cast("int")), F.avg("expected_grade")).collect()
@@ -58,10 +61,14 @@ def test_the_query_grades_every_document_and_keeps_the_clean_ones(spark, sample_
 def test_odd_rows_and_ratings_on_a_longer_scale(spark):
     rng = random.Random(0)
     grades = {n: rng.randrange(4) for n in range(100, 500)}
-    rated = [(n, " ".join([prose(n, 30), *["fine", "great", "superb"][:grade]])) for n, grade in grades.items()]
+    rated = [
+        (n, " ".join([prose(n, 30), *["fine", "great", "superb"][:grade]])) for n, grade in grades.items()
+    ]
     docs = table(spark, "documents", [*odd_documents(), *rated, rated[0]])
     ratings = [*grades.items(), (100, 3), (9999, 0), (None, 1), (3, None), (4, 17)]
-    model = QualityModel.fit(docs, spark.createDataFrame(ratings, "doc_id bigint, grade int"), 4, max_examples=300)
+    model = QualityModel.fit(
+        docs, spark.createDataFrame(ratings, "doc_id bigint, grade int"), 4, max_examples=300
+    )
     assert (np.diff(model.thresholds) > 0).all()
 
     rows = model.score(docs, min_grade=2).collect()

@@ -72,7 +72,9 @@ def test_crowded_buckets_and_long_chains_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(simhash, "_LINKS_PER_TASK", 200)
     prints = clustered_fingerprints(900)
     ids = np.random.default_rng(2).permutation(900).tolist()
-    rows = spark.createDataFrame(zip(ids, prints.view(np.int64).tolist()), "doc_id bigint, fingerprint bigint")
+    rows = spark.createDataFrame(
+        zip(ids, prints.view(np.int64).tolist()), "doc_id bigint, fingerprint bigint"
+    )
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
         found = simhash.group_fingerprints(rows, tile_fingerprints=80).select("doc_id", "component_id")
         assert_rows(found, zip(ids, plain_components(ids, prints, 3)))

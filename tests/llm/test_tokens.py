@@ -41,12 +41,16 @@ def plain_ids(text: str | None, path: str | None = None) -> list[int]:
 
 def assert_encoded_as_whole(path: str, texts: list[str | None]) -> None:
     bounds, ids = both_encoders(path)[0].encode(pa.array(["before", *texts], pa.string())[1:])
-    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [plain_ids(text, path) for text in texts]
+    assert [
+        part.tolist() for part in np.split(ids, bounds[1:-1])
+    ] == [plain_ids(text, path) for text in texts]
 
 
 @pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 @settings(max_examples=150, deadline=None, database=None, derandomize=True)
-@given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=20, max_size=20))
+@given(
+    texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=20, max_size=20)
+)
 @example(texts=ODD_TEXTS)
 @example(texts=[None])
 def test_cutting_texts_changes_no_id(vocabulary, texts):
@@ -94,7 +98,9 @@ def test_a_document_is_read_from_its_own_frames_alone(token_file):
     stream.bytes_read = 0
     assert reader.document(200).tolist() == documents[200].tolist()
     assert stream.bytes_read < 2 * 450 < len(content) / 20
-    assert [reader.document(place).tolist() for place in reader.doc_ids] == [ids.tolist() for ids in documents]
+    assert [
+        reader.document(place).tolist() for place in reader.doc_ids
+    ] == [ids.tolist() for ids in documents]
 
 
 def test_any_zstandard_reader_gets_the_plain_ids(token_file):
@@ -130,7 +136,9 @@ def test_a_store_of_odd_rows_gives_all_or_only_the_wanted_ones(spark, tmp_path):
     docs = table(spark, "documents", [*odd_documents(), (-5, "first")])
     encoder = DocumentEncoder(tokenizer_path("byte_bpe_50k.json"), end_id=2)
     store = TokenStore.write(docs, str(folder), encoder, frame_tokens=64, file_tokens=20)
-    rows = sorted((row for row in docs.select("doc_id", "text").collect() if row[0] is not None), key=lambda row: row[0])
+    rows = sorted(
+        (row for row in docs.select("doc_id", "text").collect() if row[0] is not None), key=lambda row: row[0]
+    )
     encoded = [np.array(plain_ids(text), "<u4") for _, text in rows]
     starts = accumulate(map(len, encoded), initial=0)
     expected = [(row[0], start, len(ids), ids.tobytes()) for row, start, ids in zip(rows, starts, encoded)]
