@@ -82,7 +82,9 @@ def _parser() -> argparse.ArgumentParser:
 
     sales = add("sales-report", _sales_report, "output", dated=True)
     corrections = add("sales-corrections", _sales_corrections, "output", dated=True)
-    corrections.add_argument("--recheck-all", action="store_true", help="also find changes outside the orders")
+    corrections.add_argument(
+        "--recheck-all", action="store_true", help="also find changes outside the orders"
+    )
     for command in (sales, corrections):
         inputs = command.add_mutually_exclusive_group(required=True)
         inputs.add_argument("--tables", metavar="PATH", help="a folder of Parquet tables")
@@ -130,13 +132,20 @@ def _parser() -> argparse.ArgumentParser:
 
 def _sales_report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Publish the daily sales reports, their bundle and the message."""
-    return run_sales_report(_sales_tables(spark, options), _period(options), _run_date(options), options.output)
+    return run_sales_report(
+        _sales_tables(spark, options), _period(options), _run_date(options), options.output
+    )
 
 
 def _sales_corrections(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Bring the stored extract up to a snapshot of the orders, log the changes and report from it."""
     return run_sales_corrections(
-        _sales_tables(spark, options), _period(options), _run_date(options), options.output, options.recheck_all
+        _sales_tables(spark,
+        options),
+        _period(options),
+        _run_date(options),
+        options.output,
+        options.recheck_all,
     )
 
 

@@ -14,7 +14,11 @@ from fieldmetrics.sources.tables import read_table
 # The views that are published unless others are given.
 SAVED_PIVOTS = {
     "share": PivotView(
-        ["sales_area_name", "vehicle_reg"], ["refill_50kg", "outright_50kg"], "total_sales", "sum", share_of="row"
+        ["sales_area_name", "vehicle_reg"],
+        ["refill_50kg", "outright_50kg"],
+        "total_sales",
+        "sum",
+        share_of="row",
     ),
     "spread": PivotView(["vehicle_reg"], ["outright_13kg"], "refill_6kg", "deviation"),
     "reach": PivotView(["customer_code"], ["sales_area_name"], "vehicle_reg", "distinct"),

@@ -45,7 +45,8 @@ def run_sales_corrections(
         suspects = storage.materialize(_differing(orders, stored.read(), recheck_all))
         current = suspects.dropna(subset="current").select("sale_id", "current.*").distinct()
         fresh = storage.materialize(dated_extract(snapshot.narrowed_to(current), period))
-        stale = stored.read_dates(_dates(suspects, "earlier.trans_time")).join(suspects, "sale_id", "left_semi")
+        stored_dates = _dates(suspects, "earlier.trans_time")
+        stale = stored.read_dates(stored_dates).join(suspects, "sale_id", "left_semi")
         log = write_dataset(_changes(stale, fresh), f"{output_dir}/changes/run={run}")
         if dates := _dates(stale.join(log, "sale_id", "left_semi"), "trans_time") | _dates(log, "new_time"):
             untouched = stored.read_dates(dates).join(log, "sale_id", "left_anti")

@@ -27,7 +27,10 @@ SAVED_CHARTS = {
 
 
 def temperature_chart_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, charts: Mapping[str, Chart] = SAVED_CHARTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    charts: Mapping[str, Chart] = SAVED_CHARTS,
 ) -> DataFrame:
     """Publish the points of the named charts, a folder for each, in place of the last run's."""
     path = storage.output_path(spark, output_dir, "chart_points")

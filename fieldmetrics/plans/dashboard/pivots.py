@@ -36,7 +36,9 @@ def area_heatmap(rows: DataFrame) -> DataFrame:
 def area_vehicle_pivot(rows: DataFrame) -> DataFrame:
     """Lines, customers and statistics of the stated total for areas against vehicles, with totals."""
     measures = {"customers": Measure("distinct", "customer_code")}
-    measures |= {f"{name}_sales": Measure(name, "total_sales") for name in ("sum", "min", "max", "mean", "median")}
+    measures |= {
+        f"{name}_sales": Measure(name, "total_sales") for name in ("sum", "min", "max", "mean", "median")
+    }
     table = pivot_table(rows, ["sales_area_name"], ["vehicle_reg"], measures)
     return table.replace({"row": "area", "column": "vehicle"}, subset="grain")
 

@@ -123,7 +123,9 @@ def _pivot_view(name: str, rows: list[str], columns: list[str], figure: str) ->
     FROM dashboard_rows GROUP BY CUBE (({", ".join(rows)}), ({", ".join(columns)}))"""
 
 
-_SUMS = _pivot_view("share", ["sales_area_name", "vehicle_reg"], ["refill_50kg", "outright_50kg"], "sum(total_sales)")
+_SUMS = _pivot_view(
+    "share", ["sales_area_name", "vehicle_reg"], ["refill_50kg", "outright_50kg"], "sum(total_sales)"
+)
 SAVED_PIVOTS_SQL = f"""
 SELECT * REPLACE (
     cell_value / nullif(max(cell_value) FILTER (grain IN ('row', 'all'))
@@ -141,7 +143,8 @@ def _table_view(name: str, condition: str, order: str, page_size: int) -> str:
     FROM dashboard_rows WHERE {condition}"""
 
 
-_IS_LARGE = f"({_in_any_column('[Mm][Aa][Rr][Kk][Ee][Tt]')}) AND ({_in_any_column('[Xx]')}) AND refill_13kg >= 5"
+_IS_LARGE = f"""({_in_any_column("[Mm][Aa][Rr][Kk][Ee][Tt]")}) AND ({_in_any_column("[Xx]")})
+    AND refill_13kg >= 5"""
 _IS_RETURN = "outright_6kg <= -1 AND regexp_matches(customer_code, '[Cc]0')"
 SAVED_TABLE_PAGES_SQL = f"""{_table_view("browse", "true", "", 25)}
 UNION ALL {_table_view("large", _IS_LARGE, "vehicle_reg DESC NULLS LAST, total_sales NULLS LAST,", 50)}

@@ -30,15 +30,23 @@ def terminal_monthly(fact: DataFrame, rule: Exclusion = FLEET, by_year: bool = F
         fact.where(rule.keeps())
         .withColumns({"year_number": F.year(date), "year": F.year(date), "month": F.month(date)})
         .groupBy(*keys, "year", "customer_id")
-        .agg(day_mask(date).alias("days"), measures.visits(["terminal_name"]), *measures.refills_and_outright())
+        .agg(
+            day_mask(date).alias("days"), measures.visits(["terminal_name"]), *measures.refills_and_outright()
+        )
     )
     # Days add up over years and customers don't, so each month is summarised both ways.
-    both_ways = customer_months.groupingSets([[*keys, "year"], [*keys, "customer_id"]], *keys, "year", "customer_id")
-    parts = both_ways.agg(F.bit_count(F.bit_or("days")).alias("days_active"), *[F.sum(n).alias(n) for n in sums])
+    both_ways = customer_months.groupingSets(
+        [[*keys, "year"], [*keys, "customer_id"]], *keys, "year", "customer_id"
+    )
+    parts = both_ways.agg(
+        F.bit_count(F.bit_or("days")).alias("days_active"), *[F.sum(n).alias(n) for n in sums]
+    )
     days, visits, *cylinders = (
         F.sum(F.when(F.col("year").isNotNull(), F.col(name))).alias(name) for name in ["days_active", *sums]
     )
-    monthly = parts.groupBy(*keys).agg(days, visits, F.count("customer_id").alias("customers_served"), *cylinders)
+    monthly = parts.groupBy(*keys).agg(
+        days, visits, F.count("customer_id").alias("customers_served"), *cylinders
+    )
     return monthly.withColumns(
         {
             "month": month_name("month"),

@@ -57,11 +57,15 @@ def _join_up(parts: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     came_from = F.lag("last_place").over(in_order)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     linked = (
-        parts.withColumn("pause", time_slot("first_time", 1) - F.lag(time_slot("last_time", 1)).over(in_order))
+        parts.withColumn(
+            "pause", time_slot("first_time", 1) - F.lag(time_slot("last_time", 1)).over(in_order)
+        )
         .withColumns({"came_from": came_from, "step": F.row_number().over(in_order)})
         .withColumn("came_from", F.last("came_from", ignorenulls=True).over(so_far))
     )
-    distance = great_circle_km("came_from.cust_lat", "came_from.cust_lon", "first_place.cust_lat", "first_place.cust_lon")
+    distance = great_circle_km(
+        "came_from.cust_lat", "came_from.cust_lon", "first_place.cust_lat", "first_place.cust_lon"
+    )
     located_step = F.when(F.col("located_visits") > 0, F.col("step"))
     return linked.groupBy(*keys).agg(
         *[F.sum(name).alias(name) for name in ("visits", "total_sales", "located_visits")],

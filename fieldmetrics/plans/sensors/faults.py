@@ -67,7 +67,11 @@ def _faults(readings: DataFrame, limits: FaultLimits, witnesses: DataFrame | Non
     days = _daily_levels(hours).withColumn("is_witness", F.lit(False))
     if witnesses is not None:
         others = _daily_levels(_probe_hours(_probe_values(witnesses), limits))
-        days = days.unionByName(others.join(hours.select("site").distinct(), "site", "left_anti").withColumn("is_witness", F.lit(True)))
+        days = days.unionByName(
+            others.join(
+                hours.select("site").distinct(), "site", "left_anti"
+            ).withColumn("is_witness", F.lit(True))
+        )
     faults = {
         "spike": _spikes(values, hours, limits),
         "stuck": _spells(hours.where("is_stuck"), "spell"),
@@ -233,7 +237,9 @@ def _with_excess(days: DataFrame, weather: DataFrame, limits: FaultLimits) -> Da
     first_offset = F.median(F.when(F.col("day_no") <= limits.calibration_days, offset)).over(probe)
     noise = F.median(F.abs(F.col("step") - F.col("gain") * F.col("weather_step"))).over(probe)
     thinness = F.sqrt(F.greatest(F.median("hours").over(probe) / F.col("hours"), F.lit(1.0)))
-    return fitted.withColumns({"excess": offset - first_offset, "sigma": _MEDIAN_ERROR_TO_SIGMA * noise * thinness})
+    return fitted.withColumns(
+        {"excess": offset - first_offset, "sigma": _MEDIAN_ERROR_TO_SIGMA * noise * thinness}
+    )
 
 
 def _with_runs(rows: DataFrame, value: Column, order: str, name: str) -> DataFrame:

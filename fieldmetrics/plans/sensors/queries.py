@@ -60,7 +60,9 @@ def sensor_series(
 ) -> DataFrame:
     """The labelled daily points behind the temperature charts."""
     days = _days(spark, data_dir)
-    return series.sensor_series(days.where(F.col("site").isin(*sites)) if sites else days, period, hidden, labels)
+    return series.sensor_series(
+        days.where(F.col("site").isin(*sites)) if sites else days, period, hidden, labels
+    )
 
 
 def sensor_date_axis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -135,7 +135,9 @@ class CsvFolders:
         """A stream with the ``path`` of each file that appears, for :meth:`read_arrivals`."""
         self._refuse_hidden()
         reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-        return reader.options(**self._listing, maxFilesPerTrigger=files_per_batch).load(self.root).select("path")
+        return reader.options(
+            **self._listing, maxFilesPerTrigger=files_per_batch
+        ).load(self.root).select("path")
 
     def read_arrivals(self, batch: DataFrame) -> CsvFiles:
         """The files that one batch of :meth:`arrivals` names."""
@@ -187,7 +189,9 @@ def _exact_lines(scan: DataFrame, origin: list[Column], strip_mark: bool) -> Dat
     are read more than once.
     """
     position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line_no"))
-    placed = storage.materialize(scan.select(*origin, position.alias("position"), "_metadata.file_size", "value"))
+    placed = storage.materialize(
+        scan.select(*origin, position.alias("position"), "_metadata.file_size", "value")
+    )
     files = placed.groupBy("file_path").agg(
         F.min("position").alias("first"),
         F.max("position").alias("last"),
@@ -198,7 +202,9 @@ def _exact_lines(scan: DataFrame, origin: list[Column], strip_mark: bool) -> Dat
     line = F.when(is_unfinished, F.col("value")).otherwise(F.regexp_replace("value", r"\r\z", ""))
     mark = F.when(had_mark & F.lit(not strip_mark), _BYTE_ORDER_MARK)
     lines = placed.join(storage.materialize(files), "file_path")
-    return lines.select("folder", "file_path", "position", F.concat_ws("", mark, line).alias("line")).where("line != ''")
+    return lines.select(
+        "folder", "file_path", "position", F.concat_ws("", mark, line).alias("line")
+    ).where("line != ''")
 
 
 def _attach_headers(lines: DataFrame) -> DataFrame:

@@ -28,8 +28,12 @@ def read_large_csv(spark: SparkSession, path: str, schema: StructType) -> DataFr
     _check_headers(lines.where("is_header"), schema)
     tagged = lines.where("NOT is_header").join(_spanned_lines(lines), ["file", "line_no"], "left")
     parts = F.sort_array(F.collect_list(F.struct("line_no", "line")))
-    rejoined = tagged.dropna(subset="record").groupBy("file", "record").agg(F.array_join(parts["line"], "\n").alias("line"))
-    records = tagged.where(F.isnull("record")).select("line").union(rejoined.select(_if_well_quoted(F.col("line"))))
+    rejoined = tagged.dropna(subset="record").groupBy("file", "record").agg(
+        F.array_join(parts["line"], "\n").alias("line")
+    )
+    records = tagged.where(F.isnull("record")).select("line").union(
+        rejoined.select(_if_well_quoted(F.col("line")))
+    )
 
     options = {**DIALECT, "header": False, "emptyValue": MISSING_TEXT, "mode": "FAILFAST"}
     # The parser would take a U+FEFF at the very start for a byte-order mark, so a blank field leads.
@@ -61,7 +65,9 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         F.min(F.when(F.col("is_filled"), F.col("position"))).alias("first_filled"),
     )
     so_far = Window.partitionBy("file").orderBy("split")
-    splits = sizes.withColumn("shift", F.sum("lines").over(so_far) - F.col("lines") + 1 - F.col("first")).select(
+    splits = sizes.withColumn(
+        "shift", F.sum("lines").over(so_far) - F.col("lines") + 1 - F.col("first")
+    ).select(
         *_SPLIT,
         "shift",
         (F.sum("odd").over(so_far) - F.col("odd")).alias("odd_before"),
@@ -83,7 +89,9 @@ def _spanned_lines(lines: DataFrame) -> DataFrame:
         .agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"))
     )
     if unclosed := spans.where("first = last").first():
-        raise ValueError(f"a quote in or before line {unclosed['first']} of {unclosed['file']} is never closed")
+        raise ValueError(
+            f"a quote in or before line {unclosed['first']} of {unclosed['file']} is never closed"
+        )
     return spans.select("file", "record", F.explode(F.sequence("first", "last")).alias("line_no"))
 
 

@@ -111,16 +111,23 @@ class SensorHourlyFeed(Feed):
             .distinct()
             .withColumns({"second": time_slot(time, 1), "reading_date": time.cast("date")})
         )
-        first, last, dates = received.agg(F.min("second"), F.max("second"), F.collect_set("reading_date")).first()
+        first, last, dates = received.agg(
+            F.min("second"), F.max("second"), F.collect_set("reading_date")
+        ).first()
         logged = self._readings.read_dates(dates).where(F.col("second").between(first, last))
         known = align_by_key(received, [logged.drop("reading_date")], _READING_KEY)
         return known.where(F.isnull("first_batch") | (F.col("first_batch") == batch_id))
 
     def _add_to_hours(self, sums: DataFrame, dates: set[dt.date], batch_id: int) -> None:
         stored = self._hourly.read_dates(dates)
-        pending = storage.materialize(sums.join(stored.where(F.col("through_batch") >= batch_id), _HOUR, "left_anti"))
+        pending = storage.materialize(
+            sums.join(stored.where(F.col("through_batch") >= batch_id), _HOUR, "left_anti")
+        )
         earlier = stored.join(pending, _HOUR, "left_semi").select(*sums.columns)
         updated = means.with_hourly_means(means.merge_hourly_sums(earlier.unionByName(pending))).withColumns(
-            {"through_batch": F.lit(batch_id).cast("bigint"), "reading_date": F.col("hour_start").cast("date")}
+            {
+                "through_batch": F.lit(batch_id).cast("bigint"),
+                "reading_date": F.col("hour_start").cast("date"),
+            }
         )
         self._hourly.rewrite_dates(dates, stored.join(pending, _HOUR, "left_anti").unionByName(updated))

@@ -46,7 +46,9 @@ def _labels(given: dict[str, str]) -> dict[Probe, str]:
 def _saved_views(view_type: type, readers: dict[str, Callable], path: str) -> dict[str, Any]:
     """The views in a JSON file, which has an object with the view's fields under each name."""
     return {
-        name: view_type(**{key: readers[key](value) if key in readers else value for key, value in given.items()})
+        name: view_type(
+            **{key: readers[key](value) if key in readers else value for key, value in given.items()}
+        )
         for name, given in json.loads(Path(path).read_text()).items()
     }
 
@@ -79,7 +81,9 @@ _OPTIONS = {
     },
     "hidden": {"nargs": "*", "metavar": "SERIES", "help": "names of the series to leave out"},
     "training_periods": {"type": int, "help": "months that the reorder model learns from"},
-    "pivots": {"type": partial(_saved_views, PivotView, {}), "metavar": "PATH", "help": "a JSON file of pivots"},
+    "pivots": {
+        "type": partial(_saved_views, PivotView, {}), "metavar": "PATH", "help": "a JSON file of pivots"
+    },
     "views": {
         "type": partial(_saved_views, TableView, {"filters": _filters}),
         "metavar": "PATH",

@@ -25,17 +25,20 @@ def tables(spark, awkward_dir):
 def corrected(tables, awkward_dir, tmp_path_factory):
     """Two runs: three April sales are first missing, misdated and underpaid, and one is later struck out."""
     folder = tmp_path_factory.mktemp("corrections")
-    april = f"SELECT DISTINCT sale_id, trans_time FROM ({sql.SALES_FACT_SQL}) WHERE month(trans_time) = 4 ORDER BY 1"
-    missing, misdated, underpaid = sales = run_sql(awkward_dir, f"{april} LIMIT 3")[1]
+    april = f"SELECT DISTINCT sale_id, trans_time FROM ({sql.SALES_FACT_SQL}) WHERE month(trans_time) = 4"
+    missing, misdated, underpaid = sales = run_sql(awkward_dir, f"{april} ORDER BY 1 LIMIT 3")[1]
     sale, orders = F.col("sale_id"), tables.sale_orders
     earlier = orders.where(sale != missing[0]).withColumns(
         {
-            "trans_time": F.when(sale == misdated[0], midnight(on("2021-02-02"))).otherwise(F.col("trans_time")),
+            "trans_time": F.when(
+                sale == misdated[0], midnight(on("2021-02-02"))
+            ).otherwise(F.col("trans_time")),
             "trans_amount": F.when(sale == underpaid[0], 1).otherwise(F.col("trans_amount")),
         }
     )
     order, lines = (
-        rows.where(sale == missing[0]).withColumn("sale_id", F.lit(7000)) for rows in (orders, tables.sale_details)
+        rows.where(sale == missing[0]).withColumn("sale_id", F.lit(7000))
+        for rows in (orders, tables.sale_details)
     )
     first = replace(tables, sale_orders=earlier.union(order), sale_details=tables.sale_details.union(lines))
     run_sales_corrections(first, HALF_YEAR, RUN_DATE, str(folder))
@@ -54,11 +57,14 @@ def test_the_log_names_each_change_and_only_their_dates_are_rewritten(corrected)
             (7000, "deleted", missing[1], None),
         ],
     )
-    assert {path.parent.name for path in files if not path.exists()} == {"sale_date=2021-02-02", "sale_date=2021-04-20"}
+    assert {
+        path.parent.name for path in files if not path.exists()
+    } == {"sale_date=2021-02-02", "sale_date=2021-04-20"}
 
 
 def test_the_extract_and_the_reports_are_those_of_the_latest_snapshot(spark, tables, awkward_dir, corrected):
-    stored, published = stored_extract(tables, HALF_YEAR, str(corrected[0])), Bundle(spark, f"{corrected[0]}/reports")
+    stored = stored_extract(tables, HALF_YEAR, str(corrected[0]))
+    published = Bundle(spark, f"{corrected[0]}/reports")
     assert_matches_sql(stored.read().drop("sale_date"), awkward_dir, sql.SALES_FACT_SQL)
     assert_matches_sql(published.read("daily_scorecard"), awkward_dir, sql.DAILY_SCORECARD_SQL)
     assert assert_matches_sql(published.read("asset_yesterday"), awkward_dir, sql.ASSET_YESTERDAY_SQL) > 0

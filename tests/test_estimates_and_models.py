@@ -125,7 +125,9 @@ def test_reorder_model_beats_ranking_by_visits_on_the_held_out_month(spark, samp
 
 def test_reorder_quality_describes_the_model_of_the_chosen_training_window(spark, sample_dir):
     scores = customer_reorder_model(spark, sample_dir, training_periods=3).toArrow()
-    probability, visits, bought = (scores[name].to_numpy() for name in ("probability", "visits", "bought_in_june"))
+    probability, visits, bought = (
+        scores[name].to_numpy() for name in ("probability", "visits", "bought_in_june")
+    )
     customers, share = len(bought), float(bought.mean())
     assert_rows(
         sales.customer_reorder_quality(spark, sample_dir, training_periods=3),
@@ -200,7 +202,9 @@ def test_planted_faults_are_found_and_nothing_else(spark):
 )
 def test_drift_is_blamed_on_the_right_probe_or_else_on_the_pair(spark, sites, every_hours, per_day):
     rng = random.Random(sites)
-    weather = np.interp(np.arange(2400) / 24, range(101), [0.15 * day + rng.gauss(0, 2) for day in range(101)])
+    weather = np.interp(
+        np.arange(2400) / 24, range(101), [0.15 * day + rng.gauss(0, 2) for day in range(101)]
+    )
     rows = []
     for site, hour in product(range(sites), range(0, 2400, every_hours)):
         air = 8 + site + weather[hour] + 4 * math.sin(math.pi * (hour % 24 - 8) / 12)
@@ -210,7 +214,9 @@ def test_drift_is_blamed_on_the_right_probe_or_else_on_the_pair(spark, sites, ev
     found = sensor_fault_detection(frame(spark, "sensor_readings", rows)).collect()
     blamed = {(row.site, row.channel, row.fault, row.observed > row.expected) for row in found}
     if sites == 1:
-        assert blamed == {("site_0", 1, "disagreement", per_day < 0), ("site_0", 2, "disagreement", per_day > 0)}
+        assert blamed == {
+            ("site_0", 1, "disagreement", per_day < 0), ("site_0", 2, "disagreement", per_day > 0)
+        }
     else:
         assert blamed == {("site_0", 2, "drift", per_day > 0)}
 

@@ -173,7 +173,9 @@ def test_a_later_backfill_merges_just_the_batches_that_changed(spark, awkward_di
     with patch.object(load, "merge", wraps=load.merge) as merge:
         stored = load.run(monthly_batches(orders))
     assert merge.call_count == 3
-    assert_rows(stored.drop("sale_date"), flatten(extract_fact(replace(tables, sale_orders=orders), HALF_YEAR)))
+    assert_rows(
+        stored.drop("sale_date"), flatten(extract_fact(replace(tables, sale_orders=orders), HALF_YEAR))
+    )
 
 
 def test_corrected_sales_replace_their_stored_rows(spark, awkward_dir, tmp_path):

@@ -140,14 +140,27 @@ def test_folders_merge_by_column_name(spark, site_folders, whole_file_bytes):
 
 @pytest.mark.parametrize("strip_mark", [False, True])
 def test_marks_and_line_ends_mean_the_same_at_any_size_and_in_a_table(spark, tmp_path, strip_mark):
-    bodies = ["Temperature1\r\n4\r\n5\r", "Temperature1\n4\r\r\n5\r\n", "\nTemperature1\n4\n\r", "Temperature1\r", ""]
-    contents = {f"roof/{n}.csv": text for n, text in enumerate(mark + body for mark in ("", "\ufeff") for body in bodies)}
+    bodies = [
+        "Temperature1\r\n4\r\n5\r",
+        "Temperature1\n4\r\r\n5\r\n",
+        "\nTemperature1\n4\n\r",
+        "Temperature1\r",
+        "",
+    ]
+    contents = {
+        f"roof/{n}.csv": text
+        for n, text in enumerate(mark + body for mark in ("", "\ufeff") for body in bodies)
+    }
     (tmp_path / "roof").mkdir()
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content.encode())
-    uploads = frame(spark, "logger_files", [(name, "roof", None, content) for name, content in contents.items()])
+    uploads = frame(
+        spark, "logger_files", [(name, "roof", None, content) for name, content in contents.items()]
+    )
     expected = merge_logger_files(uploaded_files(uploads, strip_mark)).collect()
-    assert sorted(row.temperature1 for row in expected if row.temperature1) == sorted([4, 4, 5] * (1 + strip_mark))
+    assert sorted(
+        row.temperature1 for row in expected if row.temperature1
+    ) == sorted([4, 4, 5] * (1 + strip_mark))
     for limit in (10**6, 0):
         files = CsvFolders(spark, str(tmp_path), strip_mark=strip_mark, whole_file_bytes=limit).read()
         assert_rows(merge_logger_files(files), expected)
@@ -275,8 +288,12 @@ def test_each_table_may_live_in_another_place(spark, awkward_dir, sales_database
 
 @pytest.mark.usefixtures("jvm_zone")
 def test_a_database_is_asked_for_only_the_period_in_any_time_zone(spark, awkward_dir, sales_database):
-    locations = {name: f"{awkward_dir}/{name}.parquet" for name in SalesTables.read(spark, awkward_dir).by_name()}
+    locations = {
+        name: f"{awkward_dir}/{name}.parquet" for name in SalesTables.read(spark, awkward_dir).by_name()
+    }
     locations["sale_orders"] = sales_database.table("orders", "sale_id")
     orders = SalesTables.load(spark, locations, HALF_YEAR).sale_orders
     assert_rows(orders.select("sale_id"), [(-5,), (2,), (5,), (9000,)])
-    assert all(f"{{ts '{bound} 00:00:00'}}" in executed_plan(orders) for bound in ("2021-01-01", "2021-07-01"))
+    assert all(
+        f"{{ts '{bound} 00:00:00'}}" in executed_plan(orders) for bound in ("2021-01-01", "2021-07-01")
+    )

@@ -77,7 +77,9 @@ def test_files_are_picked_up_from_site_folders(spark, tmp_path):
     (tmp_path / "sites/roof").mkdir(parents=True)
     folders = CsvFolders(spark, f"{tmp_path}/sites")
     feed = LoggerFileFeed(spark, f"{tmp_path}/feed", folders.read_arrivals)
-    for name, content in {"a.csv": "Temperature1\n10\n20\n", "[b] 1%.csv": "Year,Temperature1\n2021,30\n"}.items():
+    for name, content in {
+        "a.csv": "Temperature1\n10\n20\n", "[b] 1%.csv": "Year,Temperature1\n2021,30\n"
+    }.items():
         (tmp_path / "sites/roof" / name).write_text(content)
         statistics = feed.run(folders.arrivals())
     assert_rows(

@@ -59,8 +59,12 @@ def test_a_rerun_replaces_all_earlier_views(spark, awkward_dir, tmp_path):
 def test_a_combined_chart_pads_its_series_and_hiding_one_keeps_the_axis(spark):
     first, second, late = on("2021-03-01"), on("2021-03-05"), on("2021-04-01")
     schema = "site string, reading_date date, readings bigint, temperature1 double, temperature2 double"
-    days = frame(spark, schema, [("roof", second, 1, 1.0, 2.0), ("pool", first, 1, 3.0, 4.0), ("roof", late, 1)])
-    chart = Chart("combined", "Both", labels={("roof", 2): "Sun"}, hidden=[("pool", 1), ("pool", 2)], end=second)
+    days = frame(
+        spark, schema, [("roof", second, 1, 1.0, 2.0), ("pool", first, 1, 3.0, 4.0), ("roof", late, 1)]
+    )
+    chart = Chart(
+        "combined", "Both", labels={("roof", 2): "Sun"}, hidden=[("pool", 1), ("pool", 2)], end=second
+    )
     assert_rows(
         chart.points(days).select("title", "label", "reading_date", "ordinal", "temperature"),
         [
