@@ -174,7 +174,7 @@ def _drift(days: DataFrame, limits: FaultLimits) -> DataFrame:
     is_decided = F.col("probes") >= _DECIDING_PROBES
     # The weather of two probes lies midway between them, so each shows half of their difference.
     strays_by = F.abs("excess") * F.when(is_decided, 1).otherwise(2)
-    astray = strays_by > F.greatest(limits.drift_sigmas * F.col("sigma"), F.lit(limits.drift_degrees))
+    astray = strays_by > _drift_tolerance(limits)
     compared = _with_excess(days.where("NOT is_witness"), weather, limits).withColumns(
         {"expected": F.col("observed") - F.col("excess"), "is_decided": is_decided}
     )
@@ -223,23 +223,29 @@ def _daily_levels(hours: DataFrame) -> DataFrame:
 def _with_excess(days: DataFrame, weather: DataFrame, limits: FaultLimits) -> DataFrame:
     """Add how far each level lies from its probe's line through the weather, and the probe's noise.
 
-    The gain is fitted to day-to-day steps, to which slow drift adds next to nothing. The offset
-    is taken from the probe's first days. A day with fewer hours than usual is taken to be noisier.
+    The gain is fitted to day-to-day steps, to which slow drift adds next to nothing, and fitted again
+    without the jumps of recalibrations. The offset is taken from the probe's first days. A day with
+    fewer hours than usual is taken to be noisier.
     """
     probe = Window.partitionBy(*_PROBE)
-    fitted = lookup(days, weather, ["date"]).withColumns(
-        {
-            "gain": F.regr_slope("step", "weather_step").over(probe),
-            "day_no": F.row_number().over(probe.orderBy("date")),
-        }
+    misfit = F.abs(F.col("step") - F.col("gain") * F.col("weather_step"))
+    noise = _MEDIAN_ERROR_TO_SIGMA * F.median(misfit).over(probe)
+    smooth_step = F.when(misfit <= _drift_tolerance(limits), F.col("step"))
+    fitted = (
+        lookup(days, weather, ["date"])
+        .withColumn("day_no", F.row_number().over(probe.orderBy("date")))
+        .withColumn("gain", F.regr_slope("step", "weather_step").over(probe))
+        .withColumn("sigma", noise)
+        .withColumn("gain", F.regr_slope(smooth_step, "weather_step").over(probe))
     )
     offset = F.col("observed") - F.col("gain") * F.col("weather")
     first_offset = F.median(F.when(F.col("day_no") <= limits.calibration_days, offset)).over(probe)
-    noise = F.median(F.abs(F.col("step") - F.col("gain") * F.col("weather_step"))).over(probe)
     thinness = F.sqrt(F.greatest(F.median("hours").over(probe) / F.col("hours"), F.lit(1.0)))
-    return fitted.withColumns(
-        {"excess": offset - first_offset, "sigma": _MEDIAN_ERROR_TO_SIGMA * noise * thinness}
-    )
+    return fitted.withColumns({"excess": offset - first_offset, "sigma": noise * thinness})
+
+
+def _drift_tolerance(limits: FaultLimits) -> Column:
+    return F.greatest(limits.drift_sigmas * F.col("sigma"), F.lit(limits.drift_degrees))
 
 
 def _with_runs(rows: DataFrame, value: Column, order: str, name: str) -> DataFrame:
