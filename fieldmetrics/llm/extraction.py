@@ -2,12 +2,11 @@
 
 Every page takes part in its host's wrapper (see ``wrappers``). Each task aligns the pages that it
 reads, and only wrappers are shuffled, so a host with a third of all pages is no slower than others.
-A page is then matched with the wrapper, whose record of each slot says where the article is.
+A page is then matched with the wrapper, whose record of each slot says where the article is
+(see ``articles``).
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import lru_cache, partial, reduce
 
 import pyarrow as pa
@@ -15,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldmetrics.llm import wrappers
-from fieldmetrics.llm.markup import ARTICLE, FURNITURE, Element, Text, parse
+from fieldmetrics.llm.articles import main_text
+from fieldmetrics.llm.markup import parse
 from fieldmetrics.llm.tasks import Batches, map_batches, map_groups, text_slices
 from fieldmetrics.llm.wrappers import Node
 from fieldmetrics.storage import materialize, staged
@@ -23,11 +23,6 @@ from fieldmetrics.storage import materialize, staged
 _WRAPPERS = "host string, n_pages bigint, wrapper string, pattern string"
 _HOSTS_IN_MEMORY = 1000
 _BROADCAST_BYTES = 64 << 20
-_HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6", "hgroup"})
-_PROSE_TAGS = _HEADINGS | {"#text", "blockquote", "dl", "figure", "ol", "p", "pre", "ul"}
-# The share of an element's prose with which one child is taken to hold the article, if it is marked
-# as an article and if it isn't.
-_MARKED_SHARE, _UNMARKED_SHARE = 0.25, 0.5
 
 
 def infer_wrappers(pages: DataFrame, max_nodes: int = 1000) -> DataFrame:
@@ -52,102 +47,12 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None)
     the page alone, so nothing is lost. A null or empty page has an empty text. Every row gets a
     result, repeated or not, and other columns are ignored.
     """
-    table = (host_wrappers or infer_wrappers(pages)).select("host", "wrapper")
+    table = (infer_wrappers(pages) if host_wrappers is None else host_wrappers).select("host", "wrapper")
     size = table.agg(F.sum(F.octet_length("host") + F.octet_length("wrapper"))).first()[0] or 0
     joined = _with_host(pages).join(F.broadcast(table) if size <= _BROADCAST_BYTES else table, "host", "left")
     return map_batches(joined, _extract, "page_id bigint, url string, text string, fits_wrapper boolean")
 
 
-def main_text(page: Element, wrapper: Node | None) -> str:
-    """The text of the slots that make up the article."""
-    return "\n".join(_article(_Match.of(page, wrapper or wrappers.infer(page), False)))
-
-
-@dataclass(slots=True)
-class _Match:
-    """A part of a page without its furniture and template text.
-
-    ``prose`` is the unlinked text that its slots hold on an average page of the host. An article is
-    therefore found by its place in the wrapper, even on a page where it is shorter than the advert.
-    """
-
-    tag: str
-    is_marked: bool
-    prose: float
-    has_headline: bool
-    parts: list["_Match"]
-    text: str = ""
-
-    @classmethod
-    def of(cls, element: Element, node: Node, in_article: bool) -> "_Match":
-        tag, _, mark = element.label
-        in_article = in_article or tag == "article"
-        parts = []
-        for child in element.children:
-            known = node.children.get(wrappers.key_of(child)) or wrappers.infer(child)
-            if isinstance(child, Text):
-                if tag == "h1" and in_article or not known.is_template_text:
-                    usual_prose = (known.chars - known.linked) / known.count
-                    parts.append(cls("#text", False, usual_prose, False, [], child.text))
-            elif (match := cls.of(child, known, in_article)).parts:
-                parts.extend(match.spared(in_article) if child.label[2] == FURNITURE else [match])
-        prose = sum(part.prose for part in parts)
-        has_headline = tag == "h1" and prose > 0 or any(part.has_headline for part in parts)
-        return cls(tag, mark == ARTICLE, prose, has_headline, parts)
-
-    @property
-    def is_titled(self) -> bool:
-        """Whether it has a headline and something more."""
-        return self.has_headline and len(self.blocks()) > 1
-
-    def spared(self, in_article: bool) -> list["_Match"]:
-        """What stays of furniture: an article's own headline, or a whole article that it encloses."""
-        if not self.has_headline:
-            return [match for match in self.walk() if match.tag == "main"][:1]
-        if self.tag in ("div", "form", "section") and any(match.is_marked for match in self.walk()):
-            return [self]
-        return [match for match in self.walk() if match.tag == "h1" and in_article]
-
-    def walk(self) -> Iterator["_Match"]:
-        yield self
-        for part in self.parts:
-            yield from part.walk()
-
-    def blocks(self) -> list[str]:
-        return [self.text] if self.text else [block for part in self.parts for block in part.blocks()]
-
-
-def _article(match: _Match) -> list[str]:
-    """Go down for as long as one box holds the article, keeping the headline that stands over it."""
-    if match.tag == "article":
-        return match.blocks()
-    box = _box_with_article(match)
-    if box is None:
-        # What has only links is a menu, unless it is a paragraph, heading or list among prose.
-        kept = [part for part in match.parts if part.prose or match.prose and part.tag in _PROSE_TAGS]
-        return [block for part in kept for block in part.blocks()]
-    headlines = [] if box.has_headline else [inner for inner in match.walk() if inner.tag == "h1"]
-    return next((headline.blocks() for headline in headlines if headline.prose), []) + _article(box)
-
-
-def _box_with_article(match: _Match) -> _Match | None:
-    """The one child that holds the article; none if the article is spread over the children.
-
-    Tags count most, then names, then a headline, and the amount of prose decides the rest.
-    """
-    boxes = [part for part in match.parts if part.tag not in _PROSE_TAGS]
-    declared = [box for box in boxes if any(inner.tag in ("article", "main") for inner in box.walk())]
-    marked = [box for box in boxes if box.is_marked and box.prose >= _MARKED_SHARE * match.prose]
-    best = max(declared or marked or boxes, key=lambda box: (box.is_titled, box.prose), default=None)
-    if declared or best is None:
-        return best
-    has_paragraphs = any(part.tag == "p" and part.prose for part in match.parts)
-    is_one_of_sections = best.tag == "section" and sum(box.tag == "section" for box in boxes) > 1
-    if has_paragraphs and match.is_marked or (has_paragraphs or is_one_of_sections) and not best.is_titled:
-        return None
-    return best if marked or best.is_titled or best.prose > _UNMARKED_SHARE * match.prose else None
-
-
 def _with_host(pages: DataFrame) -> DataFrame:
     url = F.col("url").cast("string")
     host = F.lower(F.regexp_extract(url, r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]*)", 1))

@@ -120,12 +120,22 @@ def _decoded(text: str) -> str:
 def _label(tag: str, attributes: str) -> Label:
     values = {found[0].lower(): "".join(found[1:]) for found in _NAMING.findall(attributes)}
     names = f"{values.get('class', '')} {values.get('id', '')}".split()
-    words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", " ".join(values.values()))}
-    if tag in ("article", "main") and not words & {"comment", "reply"}:
+    words, leading = _words(" ".join(values.values())), _words(" ".join(names[:1]))
+    if tag == "body":
+        mark = ""
+    elif tag in ("article", "main") and not words & {"comment", "reply"}:
         mark = ARTICLE
-    elif tag in _FURNITURE_TAGS or tag != "body" and (words & _FURNITURE_WORDS or _HIDDEN.search(attributes)):
+    elif tag in _FURNITURE_TAGS or leading & _FURNITURE_WORDS or _HIDDEN.search(attributes):
+        mark = FURNITURE
+    elif words & _FURNITURE_WORDS and not leading & _ARTICLE_WORDS:
         mark = FURNITURE
     else:
-        mark = ARTICLE if words & _ARTICLE_WORDS and tag != "body" else ""
+        mark = ARTICLE if words & _ARTICLE_WORDS else ""
     # Numbers differ from page to page, so they are no part of a template.
     return tag, re.sub(r"\d+", "", names[0][:40]) if names else "", mark
+
+
+def _words(names: str) -> set[str]:
+    """The words of these names, but for those like ``has-sidebar``, which are about something else."""
+    own = re.sub(r"(?i)\b(?:has|with|no)[-_]\S*", "", names)
+    return {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", own)}

@@ -46,6 +46,11 @@ class Node:
         """Whether this text belongs to the site rather than to any one page."""
         return self.text is not None and len(self.witnesses) >= _WITNESSES
 
+    def repeats(self, key: str) -> bool:
+        """Whether the child with this key lies in a repeated group."""
+        keys = list(self.children)
+        return any(key in keys[first : last + 1] for first, last in self.groups)
+
     def walk(self) -> Iterator["Node"]:
         """This node and all below it, parents first."""
         yield self

@@ -31,7 +31,14 @@ LAYOUTS = {
         <div><h3>Popular</h3><a href="/1">{other}</a></div><div>{notice}</div>""",
     "tables": """<table><tr><td><a href="/">Home</a> <a href="/{other}">{other}</a><td><h1>{title}</h1>{body}
         <tr><td>{notice}</table>""",
-    "bare": "<h1>{title}</h1>{body}<div>{notice}</div><footer>{other}</footer>",
+    "bare": "<ol>{menu}</ol><h1>{title}</h1>{body}<div>{notice}</div><footer>{other}</footer>",
+    "in two parts": """<div class="content"><p>{title}</p></div><div class="ad">{other}</div>
+        <div class="content">{body}</div>""",
+    "all in a form": "<form><nav>{other}</nav><div><h1>{title}</h1>{body}</div></form>",
+    "headline apart": """<div class="story"><div class="story-header"><h1>{title}</h1><p>{other}</p></div>
+        <div class="story-text share-enabled">{body}</div></div>""",
+    "unnamed comments beside": '<div class="aa"><h2>{title}</h2>{body}</div><div class="bb">{replies}</div>',
+    "unnamed comments within": '<div><h1>{title}</h1>{body}<div class="bb">{replies}</div></div>',
 }
 
 
@@ -46,6 +53,9 @@ def site(layout: str, count: int) -> list[tuple[str, str]]:
         filling = {
             "menu": MENU, "notice": NOTICE, "other": prose(-number, 8), "long": prose(number + 99, 600)
         }
+        filling["replies"] = "".join(
+            f'<div class="cc"><b>{prose(n, 2)}</b><p>{prose(n + number, 70)}</p></div>' for n in range(number)
+        )
         pages.append((layout.format(title=title, body=body, **filling), "\n".join([title, *blocks])))
     return pages
 
