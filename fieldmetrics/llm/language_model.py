@@ -38,6 +38,8 @@ from fieldmetrics.storage import materialize
 # No word is empty, so the empty word can stand for the end of a text.
 _END_WORD = b""
 _ENDING_BYTES = 3
+# Longer words are never among the common ones, which bounds the size of what is broadcast.
+_COMMON_WORD_BYTES = 64
 # Larger slices than usual: they hold fewer distinct words per byte, and more streams for the network.
 _SLICE_BYTES = 6 << 20
 
@@ -151,8 +153,9 @@ class _Lexicon:
         words_from_level = np.cumsum(np.bincount(levels, distinct, 1)[::-1])[::-1]
         is_common = level >= int((words_from_level > settings.common_words).sum())
         is_end = word == F.lit(_END_WORD)
-        leaders = counts.orderBy(is_end.desc(), count.desc(), word).limit(settings.word_units)
-        common = counts.where(is_common).union(leaders).toArrow()
+        short = counts.where(F.octet_length(word) <= _COMMON_WORD_BYTES)
+        leaders = short.orderBy(is_end.desc(), count.desc(), word).limit(settings.word_units)
+        common = short.where(is_common).union(leaders).toArrow()
 
         unseen_end = pa.table({"word": [_END_WORD], "count": [0]}, common.schema)
         common = pa.concat_tables([common, unseen_end]).group_by("word").aggregate([("count", "max")])
