@@ -1,7 +1,6 @@
-"""Starting a Spark session, and reading and changing its settings."""
+"""Starting a Spark session, and reading its settings."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -32,23 +31,6 @@ def build_session(
     return spark
 
 
-@contextmanager
-def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one setting for the length of a ``with`` block.
-
-    Of blocks that overlap in several threads, only the one that made the change undoes it.
-    """
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        elif before != value:
-            spark.conf.set(key, before)
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

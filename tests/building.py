@@ -245,9 +245,12 @@ def _awkward_uploads(rng: random.Random) -> Rows:
         fields = [quoted(values.get(name, pick([pick(numbers), "21.5", "22"])), always) for name in names]
         return ",".join(pick([*[fields] * 6, fields[:2], [*fields, "", "reset"]]))
 
+    unfinished = "Year,DateTime,Temperature1\r\n2021,2021-03-01 05:00:00,4\r\n2021,2021-03-01 05:01:00,5\r"
     uploads = [
         ("rig_1/empty.csv", "rig_1", at("2021-08-01"), ""),
         ("rig_9/h.csv", "rig_9", at("2021-08-01"), "\nDate\n"),
+        ("rig_2/marked.csv", "rig_2", at("2021-08-20"), f"\ufeff{unfinished}"),
+        ("rig_2/_unmarked.csv", "rig_2", at("2021-08-01"), unfinished),
     ]
     for number in range(30):
         site = pick(["rig_1", "rig_1", "rig_2", "rig_4", "", "_a b/c+%"])

@@ -6,8 +6,6 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from fieldmetrics.session import session_setting
-
 # Makes even a few rows spread over several partitions, as large tables do.
 MANY_PARTITIONS = {
     "spark.sql.shuffle.partitions": "7",
@@ -35,6 +33,23 @@ def local_session(scratch: Path) -> SparkSession:
     return session
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one setting for the length of a ``with`` block.
+
+    Of blocks that overlap in several threads, only the one that made the change undoes it.
+    """
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        elif before != value:
+            spark.conf.set(key, before)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change several session settings within a block."""

@@ -2,7 +2,8 @@ from unittest.mock import patch
 
 from pyspark.sql import SparkSession
 
-from fieldmetrics.session import build_session, session_setting
+from fieldmetrics.session import build_session
+from tests.sessions import session_setting
 
 SKEW_JOINS = "spark.sql.adaptive.skewJoin.enabled"
 
