@@ -62,7 +62,7 @@ def pack(pieces: DataFrame, capacity: int, partition_pieces: int = 20_000, excha
     is an error. Further columns are kept, except those named like the two new ones. Only lengths
     are packed, and a task holds about ``partition_pieces * 2 ** exchanges`` of them at most.
     """
-    keyed = with_row_keys(pieces.select("length", F.struct(*pieces.columns).alias("fields")))
+    keyed = with_row_keys(pieces.select("length", F.struct("*").alias("fields")))
     partitions = max(1, math.ceil(keyed.count() / partition_pieces))
     tie_break = F.xxhash64("fields.doc_id", "fields.piece")
     waiting = keyed.select(
@@ -88,7 +88,7 @@ def pack(pieces: DataFrame, capacity: int, partition_pieces: int = 20_000, excha
         waiting = paired.where(moves).withColumn("partition", F.col("pool"))
 
     places = reduce(DataFrame.unionByName, settled).select("row_key", "sequence_id", "offset")
-    kept = [name for name in pieces.columns if name not in ("sequence_id", "offset")]
+    kept = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
     placed = keyed.join(places, "row_key").select(
         *[F.col("fields")[name].alias(name) for name in kept], "sequence_id", "offset"
     )
