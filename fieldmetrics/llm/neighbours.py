@@ -75,7 +75,7 @@ class VectorIndex:
         cls,
         vectors: DataFrame,
         branching: int = 32,
-        leaf_rows: int = 32,
+        leaf_rows: int = 96,
         sample_values: int = 1 << 22,
         shard_values: int = 1 << 22,
     ) -> "VectorIndex":
