@@ -23,15 +23,19 @@ _SPARK_OUTPUT = re.compile(r"part-|_temporary|\.spark-staging|\w+=")
 def write_dataset(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write Parquet in place of any earlier dataset, and return it as read back."""
     write_parquet(rows, path, partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return _read_back(rows, path)
 
 
 def write_named_parts(parts: Mapping[str, DataFrame], path: str, name_column: str) -> DataFrame:
     """Write tables as one dataset with a folder per name; no part of an earlier one stays behind."""
     if not parts:
         raise ValueError(f"nothing to write to {path}")
-    named = [rows.select(F.lit(name).alias(name_column), "*") for name, rows in parts.items()]
-    return write_dataset(reduce(DataFrame.unionByName, named), path, [name_column])
+    named = [part.select(F.lit(name).alias(name_column), "*") for name, part in parts.items()]
+    rows = reduce(DataFrame.unionByName, named)
+    require_replaceable(rows.sparkSession, path)
+    # Each task holds rows of one part only, so they need no shuffle and a sorted part stays sorted.
+    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", name_column)
+    return _read_back(rows, path)
 
 
 def write_parquet(
@@ -116,3 +120,7 @@ class Bundle:
 
     def _edition_folder(self, edition: int) -> str:
         return f"{self._folder}/edition_{edition % 2}"
+
+
+def _read_back(rows: DataFrame, path: str) -> DataFrame:
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
