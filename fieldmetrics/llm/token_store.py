@@ -57,7 +57,9 @@ class TokenStore:
         """
         spark = docs.sparkSession
         folder = qualified_path(spark, folder)
-        ordered = id_and_text(docs).where(F.col("doc_id").isNotNull()).orderBy("doc_id", "text")
+        # Ranges are drawn from a sample of their keys, so the texts must not be among those.
+        ranges = id_and_text(docs).dropna(subset="doc_id").repartitionByRange("doc_id")
+        ordered = ranges.sortWithinPartitions("doc_id", "text")
         write = partial(
             _write_files, folder, spark.sparkContext.broadcast(encoder), frame_tokens, file_tokens
         )
