@@ -13,11 +13,19 @@ Batches = Iterable[pa.RecordBatch]
 
 # Working arrays take about twenty times the text that they are made from.
 SLICE_BYTES = 2 << 20
+# Spark and the worker each hold a batch several times over, and the default allows 64 MB.
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "5m"
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` for functions of this package, whether or not the executors have it installed."""
-    ship_package(rows.sparkSession)
+    """``mapInArrow`` for functions of this package, whether or not the executors have it installed.
+
+    A session that has no limit of its own for the size of Arrow batches is given a small one.
+    """
+    spark = rows.sparkSession
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
     return rows.mapInArrow(function, schema)
 
 
