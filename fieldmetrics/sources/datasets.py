@@ -44,15 +44,21 @@ def write_parquet(
     partition_by: Sequence[str] = (),
     mode: str = "overwrite",
     overwrite_mode: str = "static",
+    is_small: bool = False,
 ) -> None:
-    """Write with each folder's rows brought together, so that files are few but a hot folder is split."""
+    """Write with each folder's rows brought together, so that files are few but a hot folder is split.
+
+    Opening a file takes longer than filling a small one. The folders of a result that ``is_small``
+    are therefore dealt to all cores, where Spark would leave them to one.
+    """
     if (mode, overwrite_mode) == ("overwrite", "static"):
         require_replaceable(rows.sparkSession, path)
     if not partition_by:
         rows.write.parquet(path, mode)
         return
-    writer = rows.hint("rebalance", *partition_by).write.option("partitionOverwriteMode", overwrite_mode)
-    writer.parquet(path, mode, list(partition_by))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    grouped = rows.repartition(cores, *partition_by) if is_small else rows.hint("rebalance", *partition_by)
+    grouped.write.option("partitionOverwriteMode", overwrite_mode).parquet(path, mode, list(partition_by))
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:

@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 from fieldmetrics import storage
 from fieldmetrics.sources.datasets import write_parquet
 
+# A change up to this size needs no date split over tasks.
+_SMALL_CHANGE_BYTES = 64 << 20
+
 
 def distinct_dates(rows: DataFrame, date_column: str) -> set[dt.date]:
     """The dates that occur in a column. The calendar bounds them, however many rows there are."""
@@ -55,7 +58,9 @@ class StoredTable:
         return reader.parquet(*paths).select(*self._schema.names)
 
     def _write(self, rows: DataFrame, mode: str, overwrite_mode: str = "static") -> None:
-        write_parquet(rows.select(*self._schema.names), self._path, self._folders, mode, overwrite_mode)
+        rows = rows.select(*self._schema.names)
+        is_small = bool(self._folders) and storage.estimated_bytes(rows) <= _SMALL_CHANGE_BYTES
+        write_parquet(rows, self._path, self._folders, mode, overwrite_mode, is_small)
 
     def _finish_interrupted(self, apply: Callable[[DataFrame], None]) -> None:
         for copy in self._copies.unfinished():

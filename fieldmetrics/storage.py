@@ -74,6 +74,11 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the rows' size, which is close for stored tables and high after joins."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

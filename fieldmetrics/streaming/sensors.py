@@ -24,7 +24,6 @@ _SITE_SUMMARY = """
     min1 double, max1 double, mean1 double, sd1 double, values1 bigint,
     min2 double, max2 double, mean2 double, sd2 double, values2 bigint, through_batch bigint
 """
-_HOUR = ["site", "hour_start"]
 # A reading's time is stored as a number, by which Parquet can skip files.
 _READING_KEY = ["site", "second", *TEMPERATURES]
 _READING = """
@@ -119,15 +118,14 @@ class SensorHourlyFeed(Feed):
         return known.where(F.isnull("first_batch") | (F.col("first_batch") == batch_id))
 
     def _add_to_hours(self, sums: DataFrame, dates: set[dt.date], batch_id: int) -> None:
-        stored = self._hourly.read_dates(dates)
-        pending = storage.materialize(
-            sums.join(stored.where(F.col("through_batch") >= batch_id), _HOUR, "left_anti")
-        )
-        earlier = stored.join(pending, _HOUR, "left_semi").select(*sums.columns)
-        updated = means.with_hourly_means(means.merge_hourly_sums(earlier.unionByName(pending))).withColumns(
+        # Once recovered, a rewrite has reached all its dates or none, so one of them tells.
+        if not self._hourly.read_dates([min(dates)]).where(F.col("through_batch") >= batch_id).isEmpty():
+            return
+        merged = means.merge_hourly_sums(self._hourly.read_dates(dates).select(sums.columns).union(sums))
+        updated = means.with_hourly_means(merged).withColumns(
             {
                 "through_batch": F.lit(batch_id).cast("bigint"),
                 "reading_date": F.col("hour_start").cast("date"),
             }
         )
-        self._hourly.rewrite_dates(dates, stored.join(pending, _HOUR, "left_anti").unionByName(updated))
+        self._hourly.rewrite_dates(dates, updated)
