@@ -8,11 +8,14 @@ from collections.abc import Callable
 
 import numpy as np
 
+from fieldmetrics.llm.tasks import bounds_of, runs_of_weight
+
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 # Keeps a threshold finite when a grade has no examples.
 _THRESHOLD_PENALTY = 1e-3
 _REMEMBERED_STEPS = 20
+_FEATURES_AT_ONCE = 1 << 16
 
 
 def tail_probabilities(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
@@ -45,7 +48,13 @@ def penalised_loss(
 ) -> tuple[float, np.ndarray]:
     """The negative log posterior and its gradient. The unknowns are the weights, then the steps."""
     weights, steps = np.split(unknowns, [len(spreads)])
-    scores = np.diff(np.append(0, np.cumsum(weights[features]))[bounds])
+    blocks = [
+        (slice(first, end), features[bounds[first] : bounds[end]], np.diff(bounds[first : end + 1]))
+        for first, end in runs_of_weight(np.diff(bounds), _FEATURES_AT_ONCE)
+    ]
+    scores = np.concatenate(
+        [np.diff(np.append(0, np.cumsum(weights.take(own)))[bounds_of(sizes)]) for _, own, sizes in blocks]
+    )
     edges = np.concatenate([[-np.inf], _thresholds(steps), [np.inf]])
     below, above = edges[grades] - scores, edges[grades + 1] - scores
     width = np.diff(edges)[grades]
@@ -55,7 +64,10 @@ def penalised_loss(
     by_above = 0.5 * np.tanh(above / 2) - 0.5 - squeeze
     by_below = 0.5 * np.tanh(below / 2) + 0.5 + squeeze
 
-    by_weight = np.bincount(features, np.repeat(-by_above - by_below, np.diff(bounds)), len(weights))
+    by_score = -by_above - by_below
+    by_weight = sum(
+        np.bincount(own, by_score[rows].repeat(sizes), len(weights)) for rows, own, sizes in blocks
+    )
     by_edge = np.bincount(grades, by_below, len(edges)) + np.bincount(grades + 1, by_above, len(edges))
     by_step = np.cumsum(by_edge[-2:0:-1])[::-1] * np.append(1, 0.5 + 0.5 * np.tanh(steps[1:] / 2))
     pull = unknowns * np.append(spreads**-2.0, [_THRESHOLD_PENALTY] * len(steps))

@@ -67,8 +67,8 @@ class QualityModel:
         document or a grade in range are ignored. A document counts once, with its lowest rating.
         With no ratings at all, the model gives every text the highest grade.
         """
-        if n_grades < 2:
-            raise ValueError("an ordinal model needs at least two grades")
+        if n_grades < 2 or max_features > 1 << 15:
+            raise ValueError("a model has at least two grades, and at most 32,768 features")
         docs = id_and_text(docs)
         sample = _sample(docs, ratings.where(F.col("grade").isin(*range(n_grades))), max_examples)
         rated = docs.join(F.broadcast(sample), "doc_id")
@@ -76,13 +76,13 @@ class QualityModel:
         with staged(hashed.groupBy("doc_id", "grade").agg(F.min("buckets").alias("buckets"))) as examples:
             buckets, spreads = _telling_buckets(examples, max_features)
             narrowed = map_batches(
-                examples, partial(_narrow, buckets), "doc_id bigint, grade int, features array<int>"
+                examples, partial(_narrow, buckets), "doc_id bigint, grade int, features array<smallint>"
             )
             table = narrowed.toArrow().sort_by("doc_id")
         if not len(table):
             return cls(buckets, np.zeros(0), np.full(n_grades - 1, -np.inf))
         bounds = bounds_of(pc.list_value_length(table["features"]).to_numpy())
-        features = pc.list_flatten(table["features"]).to_numpy().astype(np.intp)
+        features = pc.list_flatten(table["features"]).to_numpy()
         return cls(buckets, *ordinal.fit(bounds, features, table["grade"].to_numpy(), n_grades, spreads))
 
     def score(self, docs: DataFrame, min_grade: int | None = None, min_probability: float = 0.5) -> DataFrame:
@@ -191,7 +191,7 @@ def _narrow(chosen: np.ndarray, batches: Batches) -> Batches:
         kept_before = bounds_of(places.is_valid().to_numpy(zero_copy_only=False))
         bounds = kept_before[bounds_of(examples["buckets"].value_lengths().to_numpy())]
         yield examples.select(["doc_id", "grade"]).append_column(
-            "features", as_lists(bounds, places.drop_null())
+            "features", as_lists(bounds, places.drop_null().cast(pa.int16()))
         )
 
 
