@@ -43,6 +43,7 @@ def expand_conversations(
     Turns after the last reply are in no example, unless ``keep_unanswered`` adds one with an empty
     mask for them. A null role or text counts as empty. Rows are ordered by ``turn``, nulls last,
     then by role and text, and repeated rows are all kept. Rows without an id are one conversation.
+    A conversation must fit in a task's memory, since its last example holds all of it.
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     opener, closer = MARKERS["assistant"]
