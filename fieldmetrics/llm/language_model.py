@@ -194,15 +194,15 @@ def _train(encoded: DataFrame, lexicon: _Lexicon, settings: Settings) -> Network
     network = Network.untrained(lexicon.masses, settings.hidden)
     shares = max(1, math.ceil(lexicon.tokens / settings.stages / settings.task_tokens))
     draw = F.xxhash64(F.lit("training"), "doc_id")
-    dealt = encoded.select(
-        draw.alias("draw"), F.pmod(F.shiftright(draw, 16), F.lit(shares)).alias("share"), "units"
-    )
+    share = F.pmod(F.shiftright(draw, 16), F.lit(shares)).cast("int")
+    dealt = encoded.select(draw.alias("draw"), share.alias("share"), "units")
     for stage in range(settings.stages):
         rate = settings.learning_rate * (1 - stage / settings.stages)
         improve = partial(
             _improve, encoded.sparkSession.sparkContext.broadcast(network), settings.window, rate
         )
-        own = dealt.where(F.pmod("draw", F.lit(settings.stages)) == stage)
+        # A share is few bytes but much work, so each gets a task to itself.
+        own = dealt.where(F.pmod("draw", F.lit(settings.stages)) == stage).repartitionById(shares, "share")
         copies = map_groups(own, ["share"], improve, "place int, weight float, tokens bigint")
         mean = F.sum(F.col("weight").cast("double") * F.col("tokens")) / F.sum("tokens")
         averaged = copies.groupBy("place").agg(mean.alias("weight")).toArrow().sort_by("place")
