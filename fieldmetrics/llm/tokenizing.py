@@ -8,7 +8,7 @@ segment only the first time that it meets it. The ids are those of encoding each
 import json
 import os
 from functools import cached_property
-from itertools import chain, repeat
+from itertools import chain, islice, repeat
 from pathlib import Path
 
 import numpy as np
@@ -17,9 +17,9 @@ from tokenizers import Tokenizer
 
 from fieldmetrics.llm.tasks import as_binary, bounds_of, from_binary, runs_of_weight, spread_ranges
 
-# A worker forgets its segments once they are this many, or have this many ids.
-_REMEMBERED_SEGMENTS = 1_200_000
-_REMEMBERED_IDS = 8_000_000
+# A worker forgets half of its segments once they are this many, or have this many ids.
+_REMEMBERED_SEGMENTS = 600_000
+_REMEMBERED_IDS = 4_000_000
 # The library needs some hundred bytes for each byte that it is given at once.
 _BYTES_PER_CALL = 64 << 10
 
@@ -148,12 +148,14 @@ class _SegmentMemory:
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
-        self._forget()
+        self._spans: dict[bytes, int] = {}
+        self._used = 0
+        self.ids = np.zeros(1 << 16, "<u4")
 
     def locate(self, segments: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """Where in ``ids`` each of these distinct segments starts, and how many ids it has."""
-        if len(self._spans) > _REMEMBERED_SEGMENTS or self._used > _REMEMBERED_IDS:
-            self._forget()
+        while len(self._spans) > _REMEMBERED_SEGMENTS or self._used > _REMEMBERED_IDS:
+            self._forget_later_half()
         keys = segments.to_numpy(zero_copy_only=False)
         spans = np.fromiter(map(self._spans.get, keys, repeat(-1)), np.int64, len(keys))
         unseen = np.flatnonzero(spans < 0)
@@ -175,10 +177,11 @@ class _SegmentMemory:
         self._spans.update(zip(keys, spans.tolist()))
         return spans
 
-    def _forget(self) -> None:
-        self._spans: dict[bytes, int] = {}
-        self.ids = np.zeros(1 << 16, "<u4")
-        self._used = 0
+    def _forget_later_half(self) -> None:
+        """Frequent segments are met early, so the earlier half is the one to keep."""
+        entries = iter(self._spans.items())
+        self._spans = dict(islice(entries, len(self._spans) // 2))
+        self._used = next(entries)[1] >> 32
 
 
 def _steps(stage: dict | None, key: str) -> list[dict]:
