@@ -10,13 +10,16 @@ from fieldmetrics.functions.numbers import finite
 
 # Sums of hundredths below this magnitude fit a 64-bit integer for any realistic group.
 _PLAIN_MAGNITUDE = 1e4
-# From this magnitude on a double has no fraction, and from the next it doesn't fit a decimal sum.
-_WHOLE_MAGNITUDE = 1e16
-_DECIMAL_MAGNITUDE = 1e25
-_SUM_PARTS = ("values", "hundredths", "whole", "fraction", "tiny", "huge")
-EXACT_SUM_TYPE = """struct<
-    values bigint, hundredths bigint, whole decimal(35,0), fraction decimal(36,24), tiny double, huge double
->"""
+# Multiples of this add up exactly as doubles, to sums of about 1e23.
+_LARGE_UNIT = float(1 << 24)
+_SUM_PARTS = {
+    "values": "bigint",
+    "hundredths": "bigint",
+    "fraction": "decimal(36,24)",
+    "tiny": "double",
+    "large": "double",
+}
+EXACT_SUM_TYPE = f"struct<{', '.join(f'{part} {data_type}' for part, data_type in _SUM_PARTS.items())}>"
 
 
 def distinct_count(value: ColumnOrName, where: Column | None = None) -> Column:
@@ -81,38 +84,37 @@ def approx_percentiles(value: ColumnOrName, percents: Sequence[int]) -> list[Col
 def exact_sum(value: ColumnOrName) -> Column:
     """Add finite doubles as they are written in decimal, giving a struct of partial sums.
 
-    Nearly every reading has two places and is added as an integer of ``hundredths``. Only the others
-    pay for decimal arithmetic, as a ``whole`` part and a ``fraction`` of 24 places. Values that are
-    too ``tiny`` or too ``huge`` for those stay doubles.
+    Nearly every reading has two places and is added as an integer of ``hundredths``. Any other is
+    taken apart without loss: into a ``large`` multiple of a power of two, whole units that join the
+    hundredths, and a decimal ``fraction`` of 24 places. Values too ``tiny`` for that only break ties.
     """
     value = as_column(value)
     size, hundredths = F.abs(value), F.rint(value * 100)
     plain = (hundredths / 100 == value) & (size < _PLAIN_MAGNITUDE)
-    other = F.when(~plain, value)
-    whole = F.when(size < _WHOLE_MAGNITUDE, other.try_cast("bigint").cast("decimal(25,0)"))
-    fraction = F.when(size < 1, other.try_cast("decimal(25,24)")).when(
-        size < _WHOLE_MAGNITUDE, other.try_cast("decimal(34,17)") % 1
+    rest = F.when(size < _LARGE_UNIT, value).otherwise(value % _LARGE_UNIT)
+    fraction = F.when(size < 1, value.try_cast("decimal(26,24)"))
+    fraction = fraction.otherwise(value.try_cast("decimal(34,17)") % 1)
+    return _as_exact_sum(
+        F.count(value),
+        known_sum(F.when(plain, hundredths.cast("bigint")).otherwise(rest.cast("bigint") * 100)),
+        F.sum(F.when(~plain, fraction)),
+        known_sum(F.when(size < 5e-25, value)),
+        known_sum(value - rest),
     )
-    return F.struct(
-        F.count(value).alias("values"),
-        known_sum(F.when(plain, hundredths.cast("bigint"))).alias("hundredths"),
-        known_sum(whole.otherwise(other.try_cast("decimal(25,0)"))).alias("whole"),
-        F.sum(fraction.cast("decimal(26,24)")).alias("fraction"),
-        known_sum(F.when(size < 5e-25, value)).alias("tiny"),
-        known_sum(F.when(size >= _DECIMAL_MAGNITUDE, value)).alias("huge"),
-    ).cast(EXACT_SUM_TYPE)
 
 
 def merge_exact_sums(sums: ColumnOrName) -> Column:
     """Aggregate the results of :func:`exact_sum` over finer groups into one."""
-    return F.struct(*[F.sum(as_column(sums)[part]) for part in _SUM_PARTS]).cast(EXACT_SUM_TYPE)
+    sums = as_column(sums)
+    return _as_exact_sum(*[F.sum(sums[part]) for part in _SUM_PARTS])
 
 
 def subtract_exact_sums(minuend: ColumnOrName, subtrahend: ColumnOrName) -> Column:
     """The exact sum of row-wise differences, from two exact sums over the same rows."""
     minuend, subtrahend = as_column(minuend), as_column(subtrahend)
-    differences = [F.zeroifnull(minuend[part]) - F.zeroifnull(subtrahend[part]) for part in _SUM_PARTS[1:]]
-    return F.struct(minuend["values"], *differences).cast(EXACT_SUM_TYPE)
+    count, *parts = _SUM_PARTS
+    differences = [F.zeroifnull(minuend[part]) - F.zeroifnull(subtrahend[part]) for part in parts]
+    return _as_exact_sum(minuend[count], *differences)
 
 
 def rounded_mean(sums: ColumnOrName) -> Column:
@@ -126,7 +128,13 @@ def rounded_mean(sums: ColumnOrName) -> Column:
     halves = F.zeroifnull(sums["fraction"]).cast("decimal(34,24)") * 200
     below, above = F.floor(halves).cast("bigint"), F.ceil(halves).cast("bigint")
     nudge = F.when(below == above, F.signum(sums["tiny"]).cast("bigint")).otherwise(0)
-    quarters = sums["whole"] * 400 + (sums["hundredths"] * 4 + below + above + nudge)
-    mean = F.rint(F.try_divide(quarters + sums["huge"] * 400, sums["values"] * 4)) / 100
+    quarters = sums["hundredths"] * 4 + below + above + nudge
+    mean = F.rint(F.try_divide(quarters + sums["large"] * 400, sums["values"] * 4)) / 100
     # Scaling overflows only near the largest doubles. Adding 0 turns a rounded -0.0 into 0.0.
-    return F.coalesce(finite(mean), F.try_divide(sums["huge"], sums["values"])) + 0.0
+    return F.coalesce(finite(mean), F.try_divide(sums["large"], sums["values"])) + 0.0
+
+
+def _as_exact_sum(*parts: Column) -> Column:
+    # Spark can pick a field out of a new struct, but would copy a cast struct whole for every use.
+    named = zip(parts, _SUM_PARTS.items(), strict=True)
+    return F.struct(*[part.cast(data_type).alias(name) for part, (name, data_type) in named])
