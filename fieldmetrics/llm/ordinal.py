@@ -24,9 +24,14 @@ def tail_probabilities(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray
 
 
 def fit(
-    bounds: np.ndarray, features: np.ndarray, grades: np.ndarray, n_grades: int, spreads: np.ndarray
+    bounds: np.ndarray,
+    features: np.ndarray,
+    grades: np.ndarray,
+    n_grades: int,
+    spreads: np.ndarray,
+    min_gap: float = 0.0,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The most probable weights and ascending thresholds.
+    """The most probable weights, and thresholds that ascend by more than ``min_gap`` each.
 
     Example ``i`` has the binary features listed from ``bounds[i]`` on. Each weight has a normal
     prior around 0, with its entry in ``spreads`` for the standard deviation.
@@ -36,15 +41,20 @@ def fit(
     scales = (np.append(spreads**-2.0, [1.0] * (n_grades - 1)) + examples / 100) ** -0.5
 
     def objective(scaled: np.ndarray) -> tuple[float, np.ndarray]:
-        loss, gradient = penalised_loss(scaled * scales, bounds, features, grades, spreads)
+        loss, gradient = penalised_loss(scaled * scales, bounds, features, grades, spreads, min_gap)
         return loss, gradient * scales
 
     weights, steps = np.split(_minimize(objective, np.zeros(len(scales))) * scales, [len(spreads)])
-    return weights, _thresholds(steps)
+    return weights, _thresholds(steps, min_gap)
 
 
 def penalised_loss(
-    unknowns: np.ndarray, bounds: np.ndarray, features: np.ndarray, grades: np.ndarray, spreads: np.ndarray
+    unknowns: np.ndarray,
+    bounds: np.ndarray,
+    features: np.ndarray,
+    grades: np.ndarray,
+    spreads: np.ndarray,
+    min_gap: float = 0.0,
 ) -> tuple[float, np.ndarray]:
     """The negative log posterior and its gradient. The unknowns are the weights, then the steps."""
     weights, steps = np.split(unknowns, [len(spreads)])
@@ -55,7 +65,7 @@ def penalised_loss(
     scores = np.concatenate(
         [np.diff(np.append(0, np.cumsum(weights.take(own)))[bounds_of(sizes)]) for _, own, sizes in blocks]
     )
-    edges = np.concatenate([[-np.inf], _thresholds(steps), [np.inf]])
+    edges = np.concatenate([[-np.inf], _thresholds(steps, min_gap), [np.inf]])
     below, above = edges[grades] - scores, edges[grades + 1] - scores
     width = np.diff(edges)[grades]
     # sigmoid(above) - sigmoid(below), as a product whose factors never cancel.
@@ -74,9 +84,10 @@ def penalised_loss(
     return losses.sum() + pull @ unknowns / 2, np.append(by_weight, by_step) + pull
 
 
-def _thresholds(steps: np.ndarray) -> np.ndarray:
-    """The first is free, and each later one lies a positive distance above the one before."""
-    return np.cumsum(np.append(steps[0], np.logaddexp(0, steps[1:]) + 1e-6))
+def _thresholds(steps: np.ndarray, min_gap: float) -> np.ndarray:
+    """The first is free, and each later one lies more than ``min_gap`` above the one before."""
+    lowest = steps[0] - min_gap * (len(steps) - 1)
+    return np.cumsum(np.append(lowest, min_gap + np.logaddexp(0, steps[1:]) + 1e-6))
 
 
 def _minimize(objective: Objective, point: np.ndarray, iterations: int = 150) -> np.ndarray:

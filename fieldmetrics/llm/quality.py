@@ -59,6 +59,7 @@ class QualityModel:
         n_grades: int = 3,
         max_examples: int = 40_000,
         max_features: int = 1024,
+        min_gap: float = 0.0,
     ) -> "QualityModel":
         """Learn from ``ratings``, which has ``doc_id`` and a ``grade`` from 0 to ``n_grades - 1``.
 
@@ -66,6 +67,10 @@ class QualityModel:
         buckets, the ``max_features`` that tell most about the grade get a weight. Ratings without a
         document or a grade in range are ignored. A document counts once, with its lowest rating.
         With no ratings at all, the model gives every text the highest grade.
+
+        Thresholds lie at least ``min_gap`` log odds apart. Set it where grades differ in kind, not in
+        degree: in a narrow grade, ten insults would make a text junk unless each weighs too little
+        to count on its own. Leave it at 0 for ratings on which raters often disagree.
         """
         if n_grades < 2 or max_features > 1 << 15:
             raise ValueError("a model has at least two grades, and at most 32,768 features")
@@ -83,7 +88,8 @@ class QualityModel:
             return cls(buckets, np.zeros(0), np.full(n_grades - 1, -np.inf))
         bounds = bounds_of(pc.list_value_length(table["features"]).to_numpy())
         features = pc.list_flatten(table["features"]).to_numpy()
-        return cls(buckets, *ordinal.fit(bounds, features, table["grade"].to_numpy(), n_grades, spreads))
+        grades = table["grade"].to_numpy()
+        return cls(buckets, *ordinal.fit(bounds, features, grades, n_grades, spreads, min_gap))
 
     def score(self, docs: DataFrame, min_grade: int | None = None, min_probability: float = 0.5) -> DataFrame:
         """Grade every whole text, and select those likely to reach ``min_grade`` (the highest).
@@ -149,10 +155,10 @@ def _sample(docs: DataFrame, ratings: DataFrame, size: int) -> DataFrame:
 
 
 def _telling_buckets(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets most dependent on the grade, and how far apart their log rates in the grades are.
+    """The buckets most dependent on the grade, and the prior spread of each one's weight.
 
-    That distance is the prior spread of a bucket's weight, so a word that is only a little rarer
-    in bad texts can't add up, with a thousand like it, to outweigh one that is found nowhere else.
+    The spread is half the squared range of a bucket's log rates in the grades, so a word that is only
+    a little rarer in bad texts can't, with a thousand like it, outweigh one that is found nowhere else.
     """
     totals = dict(examples.groupBy("grade").count().orderBy("grade").collect())
     if len(totals) < 2:
@@ -172,9 +178,8 @@ def _telling_buckets(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.nd
     rows = sorted(chosen.collect())
     found = np.reshape([row.counts for row in rows], (-1, len(totals)))
     expected = found.sum(axis=1, keepdims=True) * np.array(list(totals.values())) / everyone
-    return np.array([row.bucket for row in rows], np.int64), np.ptp(
-        np.log((found + 1) / (expected + 1)), axis=1
-    )
+    ranges = np.ptp(np.log((found + 1) / (expected + 1)), axis=1)
+    return np.array([row.bucket for row in rows], np.int64), ranges**2 / 2
 
 
 def _list_features(batches: Batches) -> Batches:

@@ -21,6 +21,8 @@ from fieldmetrics.llm.tokenizing import DocumentEncoder, tokenizer_path
 from fieldmetrics.storage import output_path
 
 SEQUENCE_TOKENS = 4096
+# Room between junk and clean, in log odds, for about ten signs of abuse that each decide on their own.
+TOXIC_GRADE_WIDTH = 50.0
 # Spark hides settings with "secret" in their name from its logs.
 PSEUDONYM_KEY_SETTING = "spark.fieldmetrics.pseudonym.secret"
 _DEMONSTRATION_KEY = "public demonstration key"
@@ -97,7 +99,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def graded(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Fit the quality model on the labelled documents, and score all of them."""
-    return QualityModel.fit(docs, grades_from_labels(labels)).score(docs)
+    return QualityModel.fit(docs, grades_from_labels(labels), min_gap=TOXIC_GRADE_WIDTH).score(docs)
 
 
 def packed(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -27,27 +27,37 @@ def test_fitting_recovers_weights_and_thresholds():
     assert np.concatenate(found) == pytest.approx([*weights, *thresholds], abs=0.1)
 
 
-def test_the_gradient_is_the_slope_of_the_loss():
-    given = (*simulated_ratings(50, np.array([1.0, -1.0]), np.array([-1.0, 0.0, 1.0])), np.ones(2))
+@pytest.mark.parametrize("min_gap", [0.0, 5.0])
+def test_the_gradient_is_the_slope_of_the_loss(min_gap):
+    given = (*simulated_ratings(50, np.array([1.0, -1.0]), np.array([-1.0, 0.0, 1.0])), np.ones(2), min_gap)
     point = np.array([0.3, -0.2, 0.1, -0.5, 0.7])
-    slopes = [
-        (
-            ordinal.penalised_loss(point + step, *given)[0] - ordinal.penalised_loss(point - step, *given)[0]
-        ) / 2e-6
-        for step in np.eye(5) * 1e-6
-    ]
+
+    def loss(unknowns: np.ndarray) -> float:
+        return ordinal.penalised_loss(unknowns, *given)[0]
+
+    slopes = [(loss(point + step) - loss(point - step)) / 2e-6 for step in np.eye(5) * 1e-6]
     assert ordinal.penalised_loss(point, *given)[1] == pytest.approx(slopes, rel=1e-5)
 
 
+def test_a_wide_grade_holds_texts_with_one_sign_as_well_as_those_with_many():
+    rng = np.random.default_rng(1)
+    signs = [[]] * 400 + [rng.choice(10, rng.integers(1, 11), replace=False) for _ in range(100)]
+    signs += [range(10, 20)] * 100
+    bounds, features = np.cumsum([0, *map(len, signs)]), np.concatenate(signs).astype(int)
+    grades = np.repeat([CLEAN, TOXIC, JUNK], [400, 100, 100])
+    weights, (lower, upper) = ordinal.fit(bounds, features, grades, 3, np.full(20, 8.0), min_gap=50)
+    assert weights[10:].sum() < lower < weights[:10].sum() < np.median(weights[:10]) < upper < 0
+
+
 def test_held_out_documents_are_graded_as_they_are_labelled(spark, sample_dir):
     data_dir = os.path.join(os.path.dirname(sample_dir), "sf0.1")
     docs = read_table(spark, data_dir, "documents")
     ratings = grades_from_labels(read_table(spark, data_dir, "labels"))
-    model = QualityModel.fit(docs, ratings.where("doc_id % 4 != 0"))
+    model = QualityModel.fit(docs, ratings.where("doc_id % 4 != 0"), min_gap=queries.TOXIC_GRADE_WIDTH)
     graded = model.score(docs.where("doc_id % 4 = 0")).join(ratings, "doc_id")
     summary = graded.groupBy("grade").agg(F.avg(F.col("keep").cast("int")), F.avg("expected_grade")).collect()
     kept = {grade: share for grade, share, _ in summary}
-    assert kept[CLEAN] > 0.99 and kept[JUNK] < 0.02 and kept[TOXIC] < 0.25
+    assert kept[CLEAN] > 0.99 and kept[JUNK] < 0.02 and kept[TOXIC] < 0.18
     assert all(abs(expected - grade) < 0.3 for grade, _, expected in summary)
 
 
