@@ -19,17 +19,18 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from fieldmetrics.llm.bit_planes import close_pairs
-from fieldmetrics.llm.tables import id_and_text, without_ids
+from fieldmetrics.llm.tables import id_and_text, with_ids, with_row_keys, without_ids
 from fieldmetrics.llm.tasks import Batches, from_binary, map_batches, map_groups, spread_ranges, text_slices
 from fieldmetrics.llm.words import WHITE_SPACE, Words
 from fieldmetrics.operators.components import component_roots
 from fieldmetrics.operators.joins import lookup
-from fieldmetrics.storage import materialize
+from fieldmetrics.storage import materialize, settled
 
 _SEED = 42
 _LINKS = "node bigint, root bigint"
 # Keys get more bits, at the price of more tables, until an average bucket is this small.
 _BUCKET_FINGERPRINTS = 256
+_TILE_FINGERPRINTS = 8192
 # Links that one task contracts before Spark follows the rest.
 _LINKS_PER_TASK = 250_000
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
@@ -52,37 +53,40 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) ->
     return group_fingerprints(materialize(fingerprints(docs, shingle_words)), radius)
 
 
-def group_fingerprints(prints: DataFrame, radius: int = 3, tile_fingerprints: int = 8192) -> DataFrame:
+def group_fingerprints(
+    prints: DataFrame, radius: int = 3, tile_fingerprints: int = _TILE_FINGERPRINTS
+) -> DataFrame:
     """Add ``component_id``: the smallest ``doc_id`` reachable by steps of at most ``radius`` bits.
 
     Every row is kept and linked by its own fingerprint, even if its id is repeated or null. The
     component is null only if all its ids are. A task holds about ``tile_fingerprints`` at a time.
     """
-    if not 0 <= radius < 32:
-        raise ValueError("the radius must be from 0 to 31")
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    roots = component_roots(_contracted(_links(distinct, radius, tile_fingerprints)))
-    rooted = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
-    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
+    rooted = _rooted(prints, radius, tile_fingerprints)
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     components = lookup(rooted, smallest, ["root"]).select("fingerprint", "component_id")
     return lookup(prints, components, ["fingerprint"]).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
-    """Keep the document with the smallest id of each component, with all its columns.
+    """Keep exactly one row of each component, with all its columns: that with the smallest id.
 
-    Rows that share an id, or have none, are taken for one document, of which one row stays.
+    Rows that share an id, or have none, are each judged by their own text. A null id counts as the
+    largest, and a tie goes to the smaller fingerprint and then to the smaller text.
     """
-    groups = materialize(near_duplicates(docs, shingle_words, radius))
-    ids = groups.groupBy("doc_id").agg(
-        F.bool_or(
-            F.col("doc_id").eqNullSafe(F.col("component_id"))
-        ).alias("stays"), F.count("*").alias("rows")
+    prints = materialize(fingerprints(docs, shingle_words))
+    rank = F.struct(F.isnull("first_id"), F.col("first_id").alias("doc_id"), "fingerprint")
+    firsts = _rooted(prints, radius, _TILE_FINGERPRINTS).groupBy("root").agg(F.min(rank).alias("first"))
+    chosen = firsts.select("first.doc_id", "first.fingerprint")
+
+    marked = prints.withColumn("is_chosen", F.lit(False)).union(chosen.withColumn("is_chosen", F.lit(True)))
+    ids = marked.groupBy("doc_id").agg(
+        F.count_if("is_chosen").alias("staying"), F.count_if(~F.col("is_chosen")).alias("rows")
     )
-    special = materialize(ids.where(~F.col("stays") | (F.col("rows") > 1)))
-    kept = without_ids(docs, special.where(~F.col("stays")))
-    return kept if special.where("stays").isEmpty() else kept.dropDuplicates(["doc_id"])
+    thinned = materialize(ids.where(F.col("staying") < F.col("rows")))
+    untouched, divided = without_ids(docs, thinned), thinned.where(F.col("staying") > 0)
+    if divided.isEmpty():
+        return untouched
+    return untouched.union(_chosen_rows(with_ids(docs, divided), chosen, shingle_words))
 
 
 def key_masks(fingerprint_count: int, radius: int) -> list[int]:
@@ -93,6 +97,33 @@ def key_masks(fingerprint_count: int, radius: int) -> list[int]:
     return [int(np.bitwise_or.reduce(np.concatenate(chosen))) for chosen in combinations(parts, agreeing)]
 
 
+def _rooted(prints: DataFrame, radius: int, tile_fingerprints: int) -> DataFrame:
+    """Each distinct ``fingerprint``, the ``first_id`` that has it, and its component's ``root``."""
+    if not 0 <= radius < 32:
+        raise ValueError("the radius must be from 0 to 31")
+
+    def follow_links() -> DataFrame:
+        distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+        roots = component_roots(_contracted(_links(distinct, radius, tile_fingerprints)))
+        rooted = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
+        return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+
+    return settled(prints.sparkSession, follow_links)
+
+
+def _chosen_rows(docs: DataFrame, chosen: DataFrame, shingle_words: int) -> DataFrame:
+    """One row for each chosen ``doc_id`` and ``fingerprint``, where ids alone don't tell rows apart."""
+    rows = with_row_keys(docs.select(F.struct("*").alias("row")))
+    prints = fingerprints(rows.select(F.col("row_key").alias("doc_id"), "row.text"), shingle_words)
+    versions = (
+        rows.join(prints.toDF("row_key", "own_print"), "row_key")
+        .groupBy(F.col("row.doc_id").alias("own_id"), "own_print")
+        .agg(F.min_by("row", F.struct("row.text", "row_key")).alias("row"))
+    )
+    is_chosen = F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_print") == F.col("fingerprint"))
+    return versions.join(chosen, is_chosen, "left_semi").select("row.*")
+
+
 def _links(distinct: DataFrame, radius: int, tile_fingerprints: int) -> DataFrame:
     """Links between fingerprints that connect every pair within the radius."""
     fingerprint = F.col("fingerprint")

@@ -34,11 +34,18 @@ def with_row_keys(rows: DataFrame) -> DataFrame:
 
 
 def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """Drop the documents whose ``doc_id`` is in ``unwanted``; null counts as one id.
+    """Drop the documents whose ``doc_id`` is in ``unwanted``; null counts as one id."""
+    return _filter_by_id(docs, unwanted, "left_anti")
 
-    A short list is broadcast, which saves shuffling the texts. A long one is joined as usual.
-    """
-    ids = materialize(unwanted.select("doc_id"))
+
+def with_ids(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Keep the documents whose ``doc_id`` is in ``wanted``; null counts as one id."""
+    return _filter_by_id(docs, wanted, "left_semi")
+
+
+def _filter_by_id(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    """A short list is broadcast, which saves shuffling the texts. A long one is joined as usual."""
+    ids = materialize(listed.select("doc_id"))
     if ids.count() <= _BROADCAST_IDS:
         ids = F.broadcast(ids)
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_anti")
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), how)

@@ -87,3 +87,11 @@ def test_one_row_of_each_group_stays(spark):
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id"), [(2,), (7,), (None,)])
+
+
+def test_different_texts_stay_although_they_share_an_id_or_have_none(spark):
+    one, two, three, four, five, six = (prose(seed, 50) for seed in range(6))
+    staying = [(1, one), (2, two), (2, None), (3, three), (3, four), (None, five), (None, six)]
+    copies = [(2, one), (2, None), (None, two), (None, five)]
+    kept = simhash.drop_near_duplicates(table(spark, "documents", staying + copies))
+    assert_rows(kept.select("doc_id", "text"), staying)
