@@ -6,14 +6,28 @@ An example is the conversation up to and including that turn, and only the reply
 
 A control string inside a text gets a backslash after its first character, and so does one that
 already has backslashes there. No text can therefore forge a turn, and the escape can be undone.
+
+A very long conversation is numbered by many tasks and cut into parts of a bounded number of turns, so
+neither a task nor a value ever holds all of it.
 """
 
+import hashlib
 import re
+from collections.abc import Iterable
+from itertools import groupby, islice
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from fieldmetrics.functions.columns import ascending
+from fieldmetrics.llm.tasks import Batches, map_batches
+from fieldmetrics.operators.joins import align_by_key
+from fieldmetrics.operators.ordering import number_rows
+from fieldmetrics.storage import materialize, settled
 
 # The template: what opens a conversation, and what opens and closes each role's turn.
 BEGIN = "<s>"
@@ -28,62 +42,48 @@ OTHER_MARKERS = ("[ROLE] ", " [TEXT] ", " [/TEXT]")
 _CONTROL_STRINGS = [each.strip() for each in (BEGIN, *sum(MARKERS.values(), ()), *OTHER_MARKERS)]
 # A long conversation's examples are made by several tasks, this many in each.
 _EXAMPLES_PER_TASK = 32
+_DIGESTS = (
+    "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
+)
+_DIGESTS_PER_BATCH = 10_000
 
 
 def expand_conversations(
-    turns: DataFrame, keep_unanswered: bool = False, train_end_marker: bool = False
+    turns: DataFrame, keep_unanswered: bool = False, train_end_marker: bool = False, part_turns: int = 1024
 ) -> DataFrame:
     """Make one example of each assistant turn, with all earlier turns as its context.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. Returns
-    ``conv_id``, ``n_turns`` (in this example), ``is_last`` (of its conversation), ``text``, and the
-    loss mask as ``loss_start`` and ``loss_length``, in code points from 0. The mask covers the
+    ``conv_id``, ``n_turns`` (in this example), ``is_last`` (of its conversation), ``part``, ``text``,
+    and the loss mask as ``loss_start`` and ``loss_length``, in code points from 0. The mask covers the
     reply's text and, with ``train_end_marker``, the marker after it.
 
+    An example of up to ``part_turns`` turns is one row, with ``part`` 0. A longer one has a row for
+    each run of that many turns; their texts in order are the example, and only the last has a mask.
+
     Turns after the last reply are in no example, unless ``keep_unanswered`` adds one with an empty
     mask for them. A null role or text counts as empty. Rows are ordered by ``turn``, nulls last,
     then by role and text, and repeated rows are all kept. Rows without an id are one conversation.
-    A conversation must fit in a task's memory, since its last example holds all of it.
     """
-    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-    opener, closer = MARKERS["assistant"]
-    in_order = Window.partitionBy("conv_id").orderBy(*ascending("turn", role, text))
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    size = F.length("rendered")
-    placed = turns.select("conv_id", "turn", "role", "text", _render(role, text).alias("rendered")).select(
-        "conv_id",
-        "rendered",
-        F.count("*").over(so_far).alias("n_turns"),
-        (len(BEGIN) + F.sum(size).over(so_far)).alias("end"),
-        F.when(role == "assistant", size - len(opener) - len(closer)).alias("reply_length"),
-        F.lead(size).over(in_order).isNull().alias("is_final"),
-    )
+    if part_turns < 1:
+        raise ValueError("a part holds at least one turn")
+    filled = [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")]
+    turns = turns.select("conv_id", "turn", *filled)
+    sizes = turns.groupBy(F.col("conv_id").alias("long_id")).count()
+    long_ids = materialize(sizes.where(F.col("count") > part_turns))
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
 
-    ends_example = F.col("reply_length").isNotNull() | (F.col("is_final") & F.lit(keep_unanswered))
-    conversations = placed.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(F.struct("n_turns", "rendered")))["rendered"].alias("parts"),
-        F.collect_list(F.when(ends_example, F.struct("n_turns", "end", "reply_length"))).alias("cuts"),
-        F.max(F.when(ends_example, F.col("n_turns"))).alias("last_cut"),
-    )
-    firsts = F.sequence(F.lit(1), F.greatest(F.size("cuts"), F.lit(1)), F.lit(_EXAMPLES_PER_TASK))
-    shares = conversations.select(
-        "conv_id",
-        "last_cut",
-        F.concat_ws("", F.lit(BEGIN), "parts").alias("transcript"),
-        F.explode(
-            F.transform(firsts, lambda first: F.slice("cuts", first, _EXAMPLES_PER_TASK))
-        ).alias("cuts"),
-    )
+    short = _numbered_in_one_task(turns.join(long_ids, is_long, "left_anti"))
+    examples = _closing_parts(_parts(short, part_turns, keep_unanswered), train_end_marker)
+    if long_ids.isEmpty():
+        return examples
 
-    reply_length, end = F.col("reply_length").cast("bigint"), F.col("end")
-    return shares.hint("rebalance").select("conv_id", "last_cut", "transcript", F.inline("cuts")).select(
-        "conv_id",
-        "n_turns",
-        (F.col("n_turns") == F.col("last_cut")).alias("is_last"),
-        F.left("transcript", end.cast("int")).alias("text"),
-        F.coalesce(end - len(closer) - reply_length, end).alias("loss_start"),
-        F.zeroifnull(reply_length + len(closer) * train_end_marker).alias("loss_length"),
-    )
+    def cut_long_ones() -> DataFrame:
+        numbered = _numbered_across_tasks(turns.join(long_ids, is_long, "left_semi"))
+        return _parts(numbered, part_turns, keep_unanswered)
+
+    parts = settled(turns.sparkSession, cut_long_ones)
+    return examples.union(_closing_parts(parts, train_end_marker)).union(_context_parts(parts))
 
 
 def audit(examples: DataFrame) -> DataFrame:
@@ -91,28 +91,27 @@ def audit(examples: DataFrame) -> DataFrame:
 
     ``turns_sha256`` covers each turn's role and text, both followed by a line feed. ``loss_chars``
     and ``loss_sha256`` cover all trainable text in order, and ``formatted_chars`` all examples.
+    SHA-256 can't be split, so one task streams through each conversation, a batch at a time.
     """
     read = examples.select(
-        "conv_id",
-        F.struct("n_turns", trainable_text().alias("text")).alias("reply"),
-        F.length("text").alias("chars"),
-        F.when(F.col("is_last"), parse_turns(F.col("text"))).alias("turns"),
-    )
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    conversations = read.groupBy("conv_id").agg(
-        F.max(F.array_size("turns")).cast("bigint").alias("n_turns"),
-        F.max(F.sha2(F.array_join(lines, ""), 256)).alias("turns_sha256"),
-        F.array_join(F.sort_array(F.collect_list("reply"))["text"], "").alias("replies"),
-        F.sum("chars").alias("formatted_chars"),
-    )
-    return conversations.select(
         "conv_id",
         "n_turns",
-        "turns_sha256",
-        F.length("replies").cast("bigint").alias("loss_chars"),
-        F.sha2("replies", 256).alias("loss_sha256"),
-        "formatted_chars",
+        "part",
+        trainable_text().alias("reply"),
+        F.length("text").alias("chars"),
+        F.when(F.col("is_last"), parse_turns(F.col("text"))).otherwise(F.array()).alias("turns"),
     )
+    schema = f"conv_id {examples.schema['conv_id'].dataType.simpleString()}, {_DIGESTS}"
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def digest_conversations(batches: Batches) -> Batches:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        digests = ({"conv_id": key, **_digest(own)} for key, own in groupby(rows, itemgetter("conv_id")))
+        while finished := list(islice(digests, _DIGESTS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(finished, arrow_schema)
+
+    ordered = read.repartition("conv_id").sortWithinPartitions("conv_id", "n_turns", "part")
+    return map_batches(ordered, digest_conversations, schema)
 
 
 def escape(text: Column) -> Column:
@@ -151,6 +150,98 @@ def parse_turns(text: Column) -> Column:
     )
 
 
+def _numbered_in_one_task(turns: DataFrame) -> DataFrame:
+    """Add each turn's number, ``n_turns``, and those of the ``last_turn`` and the ``last_reply``."""
+    whole = Window.partitionBy("conv_id")
+    number = F.row_number().over(whole.orderBy(*ascending("turn", "role", "text")))
+    return turns.withColumn("n_turns", number).withColumns(
+        {"last_turn": F.max("n_turns").over(whole), "last_reply": _last_reply("n_turns").over(whole)}
+    )
+
+
+def _numbered_across_tasks(turns: DataFrame) -> DataFrame:
+    """The same numbers, from a sort that spreads each conversation over many tasks."""
+    placed = number_rows(turns, ascending("conv_id", "turn", "role", "text"), "place")
+    before = F.min("place") - 1
+    spans = placed.groupBy("conv_id").agg(
+        before.alias("before"),
+        (F.max("place") - before).alias("last_turn"),
+        (_last_reply("place") - before).alias("last_reply"),
+    )
+    spanned = align_by_key(placed, [materialize(spans)], ["conv_id"])
+    return spanned.withColumn("n_turns", F.col("place") - F.col("before"))
+
+
+def _last_reply(number: str) -> Column:
+    return F.max(F.when(F.col("role") == "assistant", F.col(number)))
+
+
+def _parts(numbered: DataFrame, part_turns: int, keep_unanswered: bool) -> DataFrame:
+    """Each part's ``text``, and the ``cuts`` in it at which an example ends."""
+    n_turns, role, text = F.col("n_turns").cast("bigint"), F.col("role"), F.col("text")
+    last_cut = F.col("last_turn" if keep_unanswered else "last_reply")
+    rendered = F.concat(F.when(n_turns == 1, BEGIN).otherwise(""), _render(role, text))
+    so_far = Window.partitionBy("conv_id", "part").orderBy("n_turns")
+    placed = (
+        numbered.where(n_turns <= last_cut)
+        .withColumns({"part": F.floor((n_turns - 1) / part_turns), "rendered": rendered})
+        .withColumn("end", F.sum(F.length("rendered")).over(so_far))
+        .withColumn("reply_length", F.when(role == "assistant", F.length(escape(text))))
+    )
+    cut = F.struct(n_turns.alias("n_turns"), (n_turns == last_cut).alias("is_last"), "end", "reply_length")
+    return placed.groupBy("conv_id", "part").agg(
+        F.array_join(F.sort_array(F.collect_list(F.struct("end", "rendered")))["rendered"], "").alias("text"),
+        F.collect_list(F.when((role == "assistant") | (n_turns == last_cut), cut)).alias("cuts"),
+        F.floor((F.max(last_cut) - 1) / part_turns).alias("last_part"),
+    )
+
+
+def _closing_parts(parts: DataFrame, train_end_marker: bool) -> DataFrame:
+    """Each example's last part, which ends with its reply."""
+    closer = MARKERS["assistant"][1]
+    firsts = F.sequence(F.lit(1), F.greatest(F.size("cuts"), F.lit(1)), F.lit(_EXAMPLES_PER_TASK))
+    share = F.explode(F.transform(firsts, lambda first: F.slice("cuts", first, _EXAMPLES_PER_TASK)))
+    cuts = parts.withColumn("cuts", share).hint("rebalance").select("*", F.inline("cuts"))
+    reply_length, end = F.col("reply_length").cast("bigint"), F.col("end")
+    return cuts.select(
+        "conv_id",
+        "n_turns",
+        "is_last",
+        "part",
+        F.left("text", end.cast("int")).alias("text"),
+        F.coalesce(end - len(closer) - reply_length, end).alias("loss_start"),
+        F.zeroifnull(reply_length + len(closer) * train_end_marker).alias("loss_length"),
+    )
+
+
+def _context_parts(parts: DataFrame) -> DataFrame:
+    """Each example's earlier parts. A join key brings one part to the examples of one later part."""
+    part, last_part = F.col("part"), F.col("last_part")
+    offered = parts.where(part < last_part).select(
+        "conv_id", part, "text", F.explode(F.sequence(part + 1, last_part)).alias("closing_part")
+    )
+    wanted = parts.where(part > 0).select(
+        "conv_id", part.alias("closing_part"), "cuts", F.explode(F.sequence(F.lit(0), part - 1)).alias("part")
+    )
+    cuts = align_by_key(wanted, [offered], ["conv_id", "part", "closing_part"]).select("*", F.inline("cuts"))
+    return cuts.select("conv_id", "n_turns", "is_last", "part", "text").withColumns(
+        {"loss_start": F.length("text"), "loss_length": F.lit(0)}
+    )
+
+
+def _digest(rows: Iterable[dict]) -> dict:
+    """Fold what was read from one conversation's examples, in order."""
+    said, trained = hashlib.sha256(), hashlib.sha256()
+    totals = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars"), 0)
+    for row in rows:
+        said.update("".join(f"{turn['role']}\n{turn['text']}\n" for turn in row["turns"]).encode())
+        trained.update(row["reply"].encode())
+        totals["n_turns"] += len(row["turns"])
+        totals["loss_chars"] += len(row["reply"])
+        totals["formatted_chars"] += row["chars"]
+    return totals | {"turns_sha256": said.hexdigest(), "loss_sha256": trained.hexdigest()}
+
+
 def _render(role: Column, text: Column) -> Column:
     opener = F.concat(F.lit(OTHER_MARKERS[0]), escape(role), F.lit(OTHER_MARKERS[1]))
     closer = F.lit(OTHER_MARKERS[2])

@@ -4,12 +4,14 @@ import hashlib
 import random
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from fieldmetrics.llm import chat
 from fieldmetrics.llm.tables import read_table
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_TEXTS, stored_rows, table
+from tests.sessions import MANY_PARTITIONS, settings
 
 TURNS = [
     (1, 0, "system", "Be brief."),
@@ -42,7 +44,7 @@ def test_each_reply_gets_an_example_in_which_only_it_is_trainable(spark):
     second = first + "[INST] <\\/s>[\\REPLY] Yes [/INST][REPLY] No</s>"
     assert_rows(
         chat.expand_conversations(table(spark, "conversations", TURNS)),
-        [(1, 3, False, first, first.index("Hello"), 5), (1, 5, True, second, second.index("No"), 2)],
+        [(1, 3, False, 0, first, first.index("Hello"), 5), (1, 5, True, 0, second, second.index("No"), 2)],
     )
 
 
@@ -55,7 +57,7 @@ def test_the_end_marker_can_be_trained_and_unanswered_turns_kept(spark):
     )
 
 
-def test_hostile_and_odd_turns_survive_the_round_trip(spark):
+def hostile_and_odd_turns() -> list[tuple]:
     rng = random.Random(0)
     markers = [*sum(chat.MARKERS.values(), ()), *chat.OTHER_MARKERS, chat.BEGIN]
     fragments = [*markers, "[", "<", "\\", "INST]", "/s>", "[\\INST]", " ", "\n", "$1", "é"]
@@ -74,12 +76,36 @@ def test_hostile_and_odd_turns_survive_the_round_trip(spark):
         for _ in range(500)
     ]
     rows += [(40, turn, "assistant", text) for turn, text in enumerate(ODD_TEXTS)] + rows[:20]
-    rows += [(41, turn, ("user", "assistant")[turn % 2], str(turn)) for turn in range(300)]
+    return rows + [(41, turn, ("user", "assistant")[turn % 2], str(turn)) for turn in range(300)]
+
+
+def test_hostile_and_odd_turns_survive_the_round_trip(spark):
+    rows = hostile_and_odd_turns()
     examples = chat.expand_conversations(table(spark, "conversations", rows), keep_unanswered=True)
     assert_rows(chat.audit(examples).drop("formatted_chars"), digests(rows))
     assert examples.where(F.size(chat.parse_turns(F.col("text"))) != F.col("n_turns")).isEmpty()
 
 
+@pytest.mark.parametrize("keep_unanswered", [False, True])
+def test_long_conversations_come_in_bounded_parts_that_join_to_the_same_examples(spark, keep_unanswered):
+    rows = hostile_and_odd_turns() + [(42, turn, "user", "Hello?") for turn in range(40)]
+    turns = table(spark, "conversations", rows)
+
+    def joined(examples) -> dict:
+        texts = defaultdict(lambda: ("", ""))
+        for row in examples.withColumn("reply", chat.trainable_text()).orderBy("part").collect():
+            text, reply = texts[row[:3]]
+            texts[row[:3]] = text + row.text, reply + row.reply
+        return texts
+
+    with settings(spark, MANY_PARTITIONS):
+        in_parts = chat.expand_conversations(turns, keep_unanswered, part_turns=16)
+    assert joined(in_parts) == joined(chat.expand_conversations(turns, keep_unanswered))
+    assert in_parts.agg(F.max(F.size(chat.parse_turns(F.col("text"))))).first()[0] == 16
+    if keep_unanswered:
+        assert_rows(chat.audit(in_parts).drop("formatted_chars"), digests(rows))
+
+
 def test_stored_conversations_survive_the_round_trip(spark, sample_dir):
     examples = chat.expand_conversations(read_table(spark, sample_dir, "conversations"), keep_unanswered=True)
     rows = stored_rows(sample_dir, "conversations", "conv_id", "turn", "role", "text")
