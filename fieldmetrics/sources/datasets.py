@@ -16,13 +16,16 @@ Result = TypeVar("Result")
 # Writes rows to a path in some format and layout, and returns them as read back.
 Writer = Callable[[DataFrame, str], DataFrame]
 
+# Up to this much data needs no folder split over tasks.
+SMALL_WRITE_BYTES = 64 << 20
 # The names that a finished or interrupted Spark write leaves in its folder.
 _SPARK_OUTPUT = re.compile(r"part-|_temporary|\.spark-staging|\w+=")
 
 
 def write_dataset(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write Parquet in place of any earlier dataset, and return it as read back."""
-    write_parquet(rows, path, partition_by)
+    is_small = bool(partition_by) and storage.source_bytes(rows) <= SMALL_WRITE_BYTES
+    write_parquet(rows, path, partition_by, is_small=is_small)
     return _read_back(rows, path)
 
 

@@ -11,10 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldmetrics import storage
-from fieldmetrics.sources.datasets import write_parquet
-
-# A change up to this size needs no date split over tasks.
-_SMALL_CHANGE_BYTES = 64 << 20
+from fieldmetrics.sources.datasets import SMALL_WRITE_BYTES, write_parquet
 
 
 def distinct_dates(rows: DataFrame, date_column: str) -> set[dt.date]:
@@ -59,7 +56,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, mode: str, overwrite_mode: str = "static") -> None:
         rows = rows.select(*self._schema.names)
-        is_small = bool(self._folders) and storage.estimated_bytes(rows) <= _SMALL_CHANGE_BYTES
+        is_small = bool(self._folders) and storage.estimated_bytes(rows) <= SMALL_WRITE_BYTES
         write_parquet(rows, self._path, self._folders, mode, overwrite_mode, is_small)
 
     def _finish_interrupted(self, apply: Callable[[DataFrame], None]) -> None:
@@ -134,17 +131,25 @@ class BatchLog(StoredTable):
         return self._scan([f"{self._path}/batch_id={batch_id}"])
 
 
-class DatedBatchLog(StoredTable):
-    """What each batch of a stream added to each date, in folders that a replay writes over."""
+class DatedTotals(DatedTable):
+    """Totals per date into which each batch of a stream is merged just once.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, date_column: str):
-        super().__init__(spark, path, f"{schema}, batch_id bigint", [date_column, "batch_id"])
-        self._date_column = date_column
-
-    def put(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch's rows."""
-        self._write(rows.withColumn("batch_id", F.lit(batch_id)), "overwrite", "dynamic")
+    Neither the rows nor the files of a date grow with the number of batches that touch it.
+    """
 
-    def read_dates(self, dates: Collection[dt.date]) -> DataFrame:
-        """What all batches added to some dates."""
-        return self._read_folders([f"{self._date_column}={date}" for date in dates])
+    def __init__(self, spark: SparkSession, path: str, schema: str, date_column: str):
+        super().__init__(spark, path, f"{schema}, through_batch bigint", date_column)
+
+    def add(
+        self, rows: DataFrame, dates: set[dt.date], batch_id: int, merge: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Combine a batch's rows, which lie within ``dates``, with the stored ones by ``merge``."""
+        self.recover()
+        stored = self.read_dates(dates)
+        # Once recovered, a rewrite has reached all its dates or none.
+        if stored.where(F.col("through_batch") >= batch_id).count():
+            return
+        columns = self._schema.names[:-1]
+        merged = merge(stored.select(*columns).union(rows.select(*columns)))
+        with self._copies.holding(merged.withColumn("through_batch", F.lit(batch_id).cast("bigint"))) as copy:
+            self.overwrite_dates(copy)

@@ -4,8 +4,9 @@ The other tables are loaded afresh for every batch, and must hold a sale's lines
 """
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmetrics.functions.dates import Period, parse_hms
@@ -14,13 +15,14 @@ from fieldmetrics.plans.sales import daily
 from fieldmetrics.plans.sales.extract import extract_sales, sale_dates
 from fieldmetrics.plans.sales.measures import VEHICLE
 from fieldmetrics.plans.sales.rules import LONG_DAY, NON_RETAIL
-from fieldmetrics.sources.stored_tables import BatchLog, DatedBatchLog, SummaryTable
+from fieldmetrics.sources.stored_tables import BatchLog, DatedTotals, SummaryTable
 from fieldmetrics.sources.tables import SalesTables
 from fieldmetrics.streaming.feed import Feed
 
 _VEHICLE_DAY = "vehicle_reg string, vehicle_model string, load_capacity int, sale_date date"
 _HOURS = f"{_VEHICLE_DAY}, time_start int, time_end int"
 _TOTALS = f"{_HOURS}, visits bigint, total_sales bigint, sold_outright bigint"
+_WATCHED_HOURS = f"{_HOURS}, long_since bigint"
 _SCORECARD = """
     sale_date date, visits bigint, normalised_forecast bigint, total_sales bigint, run_rate bigint,
     sold_outright bigint, total_assets bigint, more_than_6hrs bigint, avg_sales_per_asset bigint,
@@ -31,8 +33,8 @@ _SCORECARD = """
 class ScorecardFeed(Feed):
     """Keeps the daily scorecard in ``scorecard/`` equal to a full run over all sales so far.
 
-    Each batch adds its totals per vehicle and day to ``vehicle_days/``. The dates that it touches
-    are rolled up again from there, which keeps the distinct counts exact.
+    Each batch is merged into the totals per vehicle and day in ``vehicle_days/``. The dates that it
+    touches are rolled up again from there, which keeps the distinct counts exact.
     """
 
     def __init__(
@@ -45,7 +47,7 @@ class ScorecardFeed(Feed):
         super().__init__(folder)
         self._load_tables = load_tables
         self._period = period
-        self._vehicle_days = DatedBatchLog(spark, f"{folder}/vehicle_days", _TOTALS, "sale_date")
+        self._vehicle_days = DatedTotals(spark, f"{folder}/vehicle_days", _TOTALS, "sale_date")
         self._scorecard = SummaryTable(spark, f"{folder}/scorecard", _SCORECARD)
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
@@ -54,9 +56,9 @@ class ScorecardFeed(Feed):
         if not dates:
             return
         sales = extract_sales(self._load_tables().narrowed_to(rows), self._period)
-        self._vehicle_days.put(daily.vehicle_days(sales), batch_id)
+        self._vehicle_days.add(daily.vehicle_days(sales), dates, batch_id, daily.merge_vehicle_days)
 
-        touched = daily.daily_counts(daily.merge_vehicle_days(self._vehicle_days.read_dates(dates)))
+        touched = daily.daily_counts(self._vehicle_days.read_dates(dates))
         untouched = self._scorecard.read().where(~F.col("sale_date").isin(dates))
         counts = untouched.select(*touched.columns).unionByName(touched)
         self._scorecard.rewrite(daily.scorecard_from_counts(counts))
@@ -66,7 +68,10 @@ class ScorecardFeed(Feed):
 
 
 class LongDayAlertFeed(Feed):
-    """Adds a vehicle's day to ``alerts/`` in the batch in which it first spans a long day."""
+    """Adds a vehicle's day to ``alerts/`` in the batch in which it first spans a long day.
+
+    ``vehicle_hours/`` remembers that batch, so a replay announces the same days again and no others.
+    """
 
     def __init__(
         self,
@@ -82,7 +87,7 @@ class LongDayAlertFeed(Feed):
         self._period = period
         self._rule = rule
         self._minimum_seconds = parse_hms(minimum)
-        self._hours = DatedBatchLog(spark, f"{folder}/vehicle_hours", _HOURS, "sale_date")
+        self._hours = DatedTotals(spark, f"{folder}/vehicle_hours", _WATCHED_HOURS, "sale_date")
         self._alerts = BatchLog(spark, f"{folder}/alerts", _VEHICLE_DAY)
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
@@ -90,11 +95,12 @@ class LongDayAlertFeed(Feed):
         if not dates:
             return
         sales = extract_sales(self._load_tables().narrowed_to(rows), self._period)
-        self._hours.put(daily.vehicle_hours(sales.where(self._rule.keeps())), batch_id)
+        hours = daily.vehicle_hours(sales.where(self._rule.keeps())).withColumn("long_since", F.lit(None))
+        self._hours.add(hours, dates, batch_id, partial(self._merge_hours, batch_id))
 
-        is_new = self._is_long_after(batch_id) & ~self._is_long_after(batch_id - 1)
-        days = self._hours.read_dates(dates).groupBy(*VEHICLE, "sale_date")
-        self._alerts.put(days.agg(is_new.alias("is_new")).where("is_new"), batch_id)
+        news = self._hours.read_dates(dates).where(F.col("long_since") == batch_id)
+        if not news.isEmpty():
+            self._alerts.put(news.hint("rebalance"), batch_id)
 
     def read(self) -> DataFrame:
         return self.announcements().drop("batch_id")
@@ -103,7 +109,11 @@ class LongDayAlertFeed(Feed):
         """The alerts, each with the ``batch_id`` that raised it, for consumers that poll."""
         return self._alerts.read()
 
-    def _is_long_after(self, last_batch: int) -> Column:
-        seen = F.col("batch_id") <= last_batch
-        span = F.max(F.when(seen, F.col("time_end"))) - F.min(F.when(seen, F.col("time_start")))
-        return F.coalesce(span >= self._minimum_seconds, F.lit(False))
+    def _merge_hours(self, batch_id: int, parts: DataFrame) -> DataFrame:
+        start, end = F.min("time_start"), F.max("time_end")
+        if_long = F.when(end - start >= self._minimum_seconds, batch_id)
+        return parts.groupBy(*VEHICLE, "sale_date").agg(
+            start.alias("time_start"),
+            end.alias("time_end"),
+            F.coalesce(F.min("long_since"), if_long).alias("long_since"),
+        )

@@ -1,5 +1,6 @@
 """Feeds give the batch results, although rows come out of order and a batch is cut short and replayed."""
 
+import datetime as dt
 from decimal import Decimal
 from functools import partial
 from unittest.mock import patch
@@ -12,6 +13,7 @@ from fieldmetrics.plans.sales import sql as sales_sql
 from fieldmetrics.plans.sales.queries import HALF_YEAR
 from fieldmetrics.plans.sensors import sql as sensors_sql
 from fieldmetrics.sources.csv_folders import CsvFolders
+from fieldmetrics.sources.stored_tables import DatedTotals
 from fieldmetrics.sources.tables import SalesTables, read_table, stream_table
 from fieldmetrics.streaming.sales import LongDayAlertFeed, ScorecardFeed
 from fieldmetrics.streaming.sensors import LoggerFileFeed, SensorHourlyFeed
@@ -61,6 +63,26 @@ def test_each_long_day_is_announced_once(spark, awkward_dir, replay):
     assert feed.announcements().agg(F.min("batch_id"), F.max("batch_id")).first() == (0, 2)
 
 
+def test_totals_keep_one_file_per_date_and_take_each_batch_once(spark, tmp_path):
+    monday, tuesday = dt.date(2021, 3, 15), dt.date(2021, 3, 16)
+    totals = DatedTotals(spark, f"{tmp_path}/totals", "day date, units bigint", "day")
+
+    def add(day: dt.date, batch_id: int) -> None:
+        rows = spark.range(10, 11).select(F.lit(day).alias("day"), F.col("id").alias("units"))
+        totals.add(rows, {day}, batch_id, lambda parts: parts.groupBy("day").sum().toDF("day", "units"))
+
+    add(monday, 0)
+    settled = set(tmp_path.glob(f"totals/day={monday}/part-*"))
+    add(tuesday, 1)
+    with patch.object(totals, "overwrite_dates", side_effect=RuntimeError), pytest.raises(RuntimeError):
+        add(tuesday, 2)
+    for batch_id in (2, 3, 3):
+        add(tuesday, batch_id)
+    assert_rows(totals.read().drop("through_batch"), [(monday, 10), (tuesday, 30)])
+    assert set(tmp_path.glob(f"totals/day={monday}/part-*")) == settled
+    assert len(list(tmp_path.glob(f"totals/day={tuesday}/part-*"))) == 1
+
+
 def test_streamed_files_give_the_batch_readings_and_statistics(spark, awkward_dir, replay):
     feed = replay("logger_files", partial(LoggerFileFeed, spark))
     lines = f"({sensors_sql.MERGED_LOGGER_FILES_SQL})"
@@ -77,9 +99,8 @@ def test_files_are_picked_up_from_site_folders(spark, tmp_path):
     (tmp_path / "sites/roof").mkdir(parents=True)
     folders = CsvFolders(spark, f"{tmp_path}/sites")
     feed = LoggerFileFeed(spark, f"{tmp_path}/feed", folders.read_arrivals)
-    for name, content in {
-        "a.csv": "Temperature1\n10\n20\n", "[b] 1%.csv": "Year,Temperature1\n2021,30\n"
-    }.items():
+    arrivals = {"a.csv": "Temperature1\n10\n20\n", "[b] 1%.csv": "Year,Temperature1\n2021,30\n"}
+    for name, content in arrivals.items():
         (tmp_path / "sites/roof" / name).write_text(content)
         statistics = feed.run(folders.arrivals())
     assert_rows(
