@@ -15,7 +15,7 @@ MANY_PARTITIONS = {
 _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
-def local_session(scratch: Path) -> SparkSession:
+def local_session(scratch: Path, master: str = "local[*]") -> SparkSession:
     """A session in a zone with daylight saving, so that any dependence on the zone shows."""
     settings = {
         "spark.ui.enabled": "false",
@@ -28,7 +28,7 @@ def local_session(scratch: Path) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    session = SparkSession.builder.master(master).config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     return session
 
