@@ -5,6 +5,7 @@ One score per example is shared by all grades, and ``P(grade > g) = sigmoid(scor
 
 from collections import deque
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 
@@ -36,12 +37,29 @@ def fit(
     Example ``i`` has the binary features listed from ``bounds[i]`` on. Each weight has a normal
     prior around 0, with its entry in ``spreads`` for the standard deviation.
     """
+    loss = partial(examples_loss, bounds, features, grades, len(spreads), min_gap)
+    counts = np.bincount(features, minlength=len(spreads))
+    return fit_to_loss(loss, counts, len(grades), n_grades, spreads, min_gap)
+
+
+def fit_to_loss(
+    of_examples: Objective,
+    counts: np.ndarray,
+    n_examples: int,
+    n_grades: int,
+    spreads: np.ndarray,
+    min_gap: float = 0.0,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`fit`, for examples held elsewhere.
+
+    ``of_examples`` sums :func:`examples_loss` over them, and ``counts`` says how many have each feature.
+    """
     # Scaling each unknown by its curvature lets rare and common features converge alike.
-    examples = np.append(np.bincount(features, minlength=len(spreads)), [len(grades)] * (n_grades - 1))
+    examples = np.append(counts, [n_examples] * (n_grades - 1))
     scales = (np.append(spreads**-2.0, [1.0] * (n_grades - 1)) + examples / 100) ** -0.5
 
     def objective(scaled: np.ndarray) -> tuple[float, np.ndarray]:
-        loss, gradient = penalised_loss(scaled * scales, bounds, features, grades, spreads, min_gap)
+        loss, gradient = _with_prior(of_examples, spreads, scaled * scales)
         return loss, gradient * scales
 
     weights, steps = np.split(_minimize(objective, np.zeros(len(scales))) * scales, [len(spreads)])
@@ -57,10 +75,23 @@ def penalised_loss(
     min_gap: float = 0.0,
 ) -> tuple[float, np.ndarray]:
     """The negative log posterior and its gradient. The unknowns are the weights, then the steps."""
-    weights, steps = np.split(unknowns, [len(spreads)])
+    loss = partial(examples_loss, bounds, features, grades, len(spreads), min_gap)
+    return _with_prior(loss, spreads, unknowns)
+
+
+def examples_loss(
+    bounds: np.ndarray,
+    features: np.ndarray,
+    grades: np.ndarray,
+    n_weights: int,
+    min_gap: float,
+    unknowns: np.ndarray,
+) -> tuple[float, np.ndarray]:
+    """The negative log likelihood and its gradient, both of which add up over sets of examples."""
+    weights, steps = np.split(unknowns, [n_weights])
     blocks = [
         (slice(first, end), features[bounds[first] : bounds[end]], np.diff(bounds[first : end + 1]))
-        for first, end in runs_of_weight(np.diff(bounds), _FEATURES_AT_ONCE)
+        for first, end in runs_of_weight(np.diff(bounds), max(_FEATURES_AT_ONCE, n_weights))
     ]
     scores = np.concatenate(
         [np.diff(np.append(0, np.cumsum(weights.take(own)))[bounds_of(sizes)]) for _, own, sizes in blocks]
@@ -80,8 +111,13 @@ def penalised_loss(
     )
     by_edge = np.bincount(grades, by_below, len(edges)) + np.bincount(grades + 1, by_above, len(edges))
     by_step = np.cumsum(by_edge[-2:0:-1])[::-1] * np.append(1, 0.5 + 0.5 * np.tanh(steps[1:] / 2))
-    pull = unknowns * np.append(spreads**-2.0, [_THRESHOLD_PENALTY] * len(steps))
-    return losses.sum() + pull @ unknowns / 2, np.append(by_weight, by_step) + pull
+    return losses.sum(), np.append(by_weight, by_step)
+
+
+def _with_prior(objective: Objective, spreads: np.ndarray, unknowns: np.ndarray) -> tuple[float, np.ndarray]:
+    loss, gradient = objective(unknowns)
+    pull = unknowns * np.append(spreads**-2.0, [_THRESHOLD_PENALTY] * (len(unknowns) - len(spreads)))
+    return loss + pull @ unknowns / 2, gradient + pull
 
 
 def _thresholds(steps: np.ndarray, min_gap: float) -> np.ndarray:

@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 
 from fieldmetrics.llm import ordinal
 from fieldmetrics.llm.tables import id_and_text
-from fieldmetrics.llm.tasks import Batches, as_lists, bounds_of, from_binary, map_batches, text_slices
+from fieldmetrics.llm.tasks import (
+    Batches,
+    as_binary,
+    as_lists,
+    bounds_of,
+    from_binary,
+    map_batches,
+    text_slices,
+)
 from fieldmetrics.llm.words import WHITE_SPACE, Words, hash_values
 from fieldmetrics.storage import materialize, staged
 
@@ -31,6 +39,8 @@ _CHARACTER_KINDS = (string.ascii_uppercase, string.digits, string.punctuation, "
 _LEVELS = np.array([0.02, 0.04, 0.06, 0.08, 0.1, 0.125, 0.15, 0.2, 0.25, 0.3, 0.4, 0.5, 0.7, 0.9])
 # Chance alone gives a chi-square this large to about one bucket in 20,000.
 _SIGNIFICANT = 20.0
+# Examples with more features than this between them stay on the executors, which sum the same gradient.
+_COLLECTED_FEATURES = 1 << 25
 
 
 def grades_from_labels(labels: DataFrame) -> DataFrame:
@@ -58,38 +68,43 @@ class QualityModel:
         ratings: DataFrame,
         n_grades: int = 3,
         max_examples: int = 40_000,
-        max_features: int = 1024,
         min_gap: float = 0.0,
     ) -> "QualityModel":
         """Learn from ``ratings``, which has ``doc_id`` and a ``grade`` from 0 to ``n_grades - 1``.
 
-        At most ``max_examples`` rated documents are used, chosen by a hash of their id. Of their
-        buckets, the ``max_features`` that tell most about the grade get a weight. Ratings without a
-        document or a grade in range are ignored. A document counts once, with its lowest rating.
+        A document and all exact copies of its text count once, with their lowest rating. At most
+        ``max_examples`` of these are used, chosen by a hash of their id, and every bucket that depends
+        significantly on the grade gets a weight. Ratings without a document or a grade in range are ignored.
         With no ratings at all, the model gives every text the highest grade.
 
         Thresholds lie at least ``min_gap`` log odds apart. Set it where grades differ in kind, not in
         degree: in a narrow grade, ten insults would make a text junk unless each weighs too little
         to count on its own. Leave it at 0 for ratings on which raters often disagree.
         """
-        if n_grades < 2 or max_features > 1 << 15:
-            raise ValueError("a model has at least two grades, and at most 32,768 features")
-        docs = id_and_text(docs)
+        if n_grades < 2:
+            raise ValueError("a model has at least two grades")
+        docs = id_and_text(docs).withColumn("digest", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)))
         sample = _sample(docs, ratings.where(F.col("grade").isin(*range(n_grades))), max_examples)
-        rated = docs.join(F.broadcast(sample), "doc_id")
+        rated = docs.join(F.broadcast(sample), ["doc_id", "digest"]).drop("digest")
         hashed = map_batches(rated, _list_features, "doc_id bigint, grade int, buckets array<int>")
         with staged(hashed.groupBy("doc_id", "grade").agg(F.min("buckets").alias("buckets"))) as examples:
-            buckets, spreads = _telling_buckets(examples, max_features)
+            totals = dict(examples.groupBy("grade").count().orderBy("grade").collect())
+            buckets, counts, spreads = _telling_buckets(examples, totals)
+            if not totals:
+                return cls(buckets, np.zeros(0), np.full(n_grades - 1, -np.inf))
             narrowed = map_batches(
-                examples, partial(_narrow, buckets), "doc_id bigint, grade int, features array<smallint>"
+                examples, partial(_narrow, buckets), "doc_id bigint, grade int, features binary"
             )
-            table = narrowed.toArrow().sort_by("doc_id")
-        if not len(table):
-            return cls(buckets, np.zeros(0), np.full(n_grades - 1, -np.inf))
-        bounds = bounds_of(pc.list_value_length(table["features"]).to_numpy())
-        features = pc.list_flatten(table["features"]).to_numpy()
-        grades = table["grade"].to_numpy()
-        return cls(buckets, *ordinal.fit(bounds, features, grades, n_grades, spreads, min_gap))
+            if counts.sum() > _COLLECTED_FEATURES:
+                with staged(narrowed) as stored:
+                    loss = partial(_summed_loss, stored, len(buckets), min_gap)
+                    n_examples = sum(totals.values())
+                    fitted = ordinal.fit_to_loss(loss, counts, n_examples, n_grades, spreads, min_gap)
+            else:
+                table = narrowed.toArrow().sort_by([("doc_id", "ascending"), ("grade", "ascending")])
+                [batch] = table.combine_chunks().to_batches()
+                fitted = ordinal.fit(*_unpacked(batch, len(buckets)), n_grades, spreads, min_gap)
+        return cls(buckets, *fitted)
 
     def score(self, docs: DataFrame, min_grade: int | None = None, min_probability: float = 0.5) -> DataFrame:
         """Grade every whole text, and select those likely to reach ``min_grade`` (the highest).
@@ -149,20 +164,21 @@ def _sorted_distinct(values: np.ndarray) -> np.ndarray:
 
 
 def _sample(docs: DataFrame, ratings: DataFrame, size: int) -> DataFrame:
+    """One row for each of up to ``size`` different rated texts, with its smallest id and lowest grade."""
     rated = ratings.groupBy("doc_id").agg(F.min("grade").cast("int").alias("grade"))
-    present = rated.join(docs, "doc_id", "left_semi")
-    return materialize(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size))
+    present = docs.select("doc_id", "digest").join(rated, "doc_id")
+    texts = present.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.min("grade").alias("grade"))
+    return materialize(texts.orderBy(F.xxhash64("doc_id"), "doc_id", "digest").limit(size))
 
 
-def _telling_buckets(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets most dependent on the grade, and the prior spread of each one's weight.
+def _telling_buckets(examples: DataFrame, totals: dict[int, int]) -> tuple[np.ndarray, ...]:
+    """All buckets that depend on the grade, how many examples have each, and its weight's prior spread.
 
     The spread is half the squared range of a bucket's log rates in the grades, so a word that is only
     a little rarer in bad texts can't, with a thousand like it, outweigh one that is found nowhere else.
     """
-    totals = dict(examples.groupBy("grade").count().orderBy("grade").collect())
     if len(totals) < 2:
-        return np.zeros(0, np.int64), np.zeros(0)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
     everyone = sum(totals.values())
     counts = [F.count_if(F.col("grade") == grade) for grade in totals]
     rate = F.count("*") / everyone
@@ -172,14 +188,12 @@ def _telling_buckets(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.nd
         .groupBy("bucket")
         .agg(F.array(*counts).alias("counts"), F.try_divide(deviation, rate * (1 - rate)).alias("chi_square"))
         .where(F.col("chi_square") >= _SIGNIFICANT)
-        .orderBy(F.desc("chi_square"), "bucket")
-        .limit(limit)
     )
-    rows = sorted(chosen.collect())
-    found = np.reshape([row.counts for row in rows], (-1, len(totals)))
+    table = chosen.select("bucket", "counts").toArrow().sort_by("bucket")
+    found = pc.list_flatten(table["counts"]).to_numpy().reshape(-1, len(totals))
     expected = found.sum(axis=1, keepdims=True) * np.array(list(totals.values())) / everyone
     ranges = np.ptp(np.log((found + 1) / (expected + 1)), axis=1)
-    return np.array([row.bucket for row in rows], np.int64), ranges**2 / 2
+    return table["bucket"].to_numpy().astype(np.int64), found.sum(axis=1), ranges**2 / 2
 
 
 def _list_features(batches: Batches) -> Batches:
@@ -195,9 +209,38 @@ def _narrow(chosen: np.ndarray, batches: Batches) -> Batches:
         places = pc.index_in(examples["buckets"].flatten(), pa.array(chosen, pa.int32()))
         kept_before = bounds_of(places.is_valid().to_numpy(zero_copy_only=False))
         bounds = kept_before[bounds_of(examples["buckets"].value_lengths().to_numpy())]
-        yield examples.select(["doc_id", "grade"]).append_column(
-            "features", as_lists(bounds, places.drop_null().cast(pa.int16()))
-        )
+        features = places.drop_null().to_numpy().astype(_place_type(len(chosen)))
+        yield examples.select(["doc_id", "grade"]).append_column("features", as_binary(bounds, features))
+
+
+def _place_type(n_weights: int) -> str:
+    return np.min_scalar_type(n_weights).str
+
+
+def _unpacked(examples: pa.RecordBatch, n_weights: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bounds, features and grades of narrowed examples."""
+    return *from_binary(examples["features"], _place_type(n_weights)), examples["grade"].to_numpy()
+
+
+def _summed_loss(
+    examples: DataFrame, n_weights: int, min_gap: float, unknowns: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """The loss of narrowed examples and its gradient, without collecting the examples."""
+    of_task = partial(_loss_terms, n_weights, min_gap, unknowns)
+    terms = map_batches(examples, of_task, "place int, term double")
+    summed = terms.groupBy("place").agg(F.sum("term").alias("term")).toArrow()
+    sums = np.bincount(summed["place"].to_numpy(), summed["term"].to_numpy(), 1 + len(unknowns))
+    return sums[0], sums[1:]
+
+
+def _loss_terms(n_weights: int, min_gap: float, unknowns: np.ndarray, batches: Batches) -> Batches:
+    """A task's share of the loss, at place 0, and of the gradient, at the places after it."""
+    sums = np.zeros(1 + len(unknowns))
+    for examples in batches:
+        given = _unpacked(examples, n_weights)
+        sums += np.append(*ordinal.examples_loss(*given, n_weights, min_gap, unknowns))
+    places = np.flatnonzero(sums)
+    yield pa.record_batch({"place": places.astype(np.int32), "term": sums[places]})
 
 
 def _score(shared: Broadcast, min_grade: int, min_probability: float, batches: Batches) -> Batches:

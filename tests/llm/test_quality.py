@@ -7,11 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fieldmetrics.llm import ordinal, queries
+from fieldmetrics.llm import ordinal, quality, queries
 from fieldmetrics.llm.quality import CLEAN, JUNK, TOXIC, QualityModel, grades_from_labels
 from fieldmetrics.llm.tables import read_table
 from tests.comparing import assert_rows
 from tests.llm.corpus import odd_documents, prose, stored_rows, table
+from tests.sessions import MANY_PARTITIONS, settings
 
 
 def simulated_ratings(count: int, weights: np.ndarray, thresholds: np.ndarray) -> tuple:
@@ -68,6 +69,58 @@ def test_the_query_grades_every_document_and_keeps_the_clean_ones(spark, sample_
     assert np.mean([kept[doc_id] == (quality and not toxic) for doc_id, quality, toxic in labels]) > 0.95
 
 
+def labelled_texts(ids: range) -> list[tuple]:
+    """Ids, texts and flags: a sixth junk, a sixth toxic. Junk and insults are made up for the test."""
+    rows = []
+    for n in ids:
+        text = prose(n, 60)
+        bad = [(text.upper().replace(" ", "!! "), 0, 0), (f"{text} {'abcdefghij'[n // 6 % 10] * 5}", 1, 1)]
+        rows.append((n, *(bad[n % 6] if n % 6 < 2 else (text, 1, 0))))
+    return rows
+
+
+def fitted(spark, rows: list[tuple], **options) -> QualityModel:
+    docs = table(spark, "documents", [row[:2] for row in rows])
+    labels = table(spark, "labels", [(n, *flags) for n, _, *flags in rows])
+    return QualityModel.fit(docs, grades_from_labels(labels), **options)
+
+
+@pytest.mark.parametrize("ending", ["", " copy{}"], ids=["exact copies", "near copies"])
+def test_insults_keep_their_weight_when_one_text_is_a_third_of_the_ratings(spark, ending):
+    common = prose(5000, 3000).replace("w", "v")
+    copies = [(n, common + ending.format(n), 1, 0) for n in range(600, 900)]
+    model = fitted(spark, labelled_texts(range(600)) + copies, min_gap=queries.TOXIC_GRADE_WIDTH)
+    unseen = labelled_texts(range(1200, 1320))
+    graded = model.score(table(spark, "documents", [row[:2] for row in unseen]))
+    assert_rows(graded.select("doc_id", "keep"), [(n, flags == [1, 0]) for n, _, *flags in unseen])
+
+
+def test_copies_count_once_and_take_one_place_in_the_sample(spark):
+    rows = labelled_texts(range(300))
+    once = fitted(spark, rows)
+    copied = fitted(spark, rows + [(n, *rows[2][1:]) for n in range(300, 450)], max_examples=300)
+    assert np.array_equal(copied.buckets, once.buckets) and np.array_equal(copied.weights, once.weights)
+
+
+def test_every_significant_bucket_gets_a_weight(spark):
+    words = " ".join(f"v{n}" for n in range(70_000))
+    model = fitted(spark, [(n, f"w{n} {words * (n % 2)}", 1, n % 2) for n in range(24)])
+    assert np.count_nonzero(model.weights) > 69_000
+
+
+def test_the_gradient_summed_over_tasks_gives_the_same_model(spark, monkeypatch):
+    signs = ["poor", "fair", "good"]
+    rows = [(n, f"w{n:03} {signs[n % 3]}", int(n % 3 > 0), int(n % 3 == 1)) for n in range(90)]
+    rows += [(n + 100, f"v{text[1:]}", *rows[n // 3][2:]) for n, text, *_ in rows]
+    collected = fitted(spark, rows)
+    monkeypatch.setattr(quality, "_COLLECTED_FEATURES", 0)
+    monkeypatch.delattr(ordinal, "fit")
+    with settings(spark, MANY_PARTITIONS):
+        summed = fitted(spark, rows)
+    assert summed.weights == pytest.approx(collected.weights, abs=1e-4)
+    assert summed.thresholds == pytest.approx(collected.thresholds, abs=1e-4)
+
+
 def test_odd_rows_and_ratings_on_a_longer_scale(spark):
     rng = random.Random(0)
     grades = {n: rng.randrange(4) for n in range(100, 500)}
