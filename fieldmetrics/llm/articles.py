@@ -98,7 +98,7 @@ def _is_record(node: Node, parent: Node) -> bool:
         and len(node.children) > 1
         and node.count > parent.count
         and parent.repeats(node.key)
-        and not any(child.label[0] in ("h1", "h2", "h3") for child in node.children.values())
+        and node.index.tags.isdisjoint(("h1", "h2", "h3"))
     )
 
 

@@ -3,11 +3,12 @@
 Every page takes part in its host's wrapper (see ``wrappers``). Each task aligns the pages that it
 reads, and only wrappers are shuffled, so a host with a third of all pages is no slower than others.
 A page is then matched with the wrapper, whose record of each slot says where the article is
-(see ``articles``).
+(see ``articles``). Pages are shuffled only if their wrapper is too large to go with each of them.
 """
 
 import math
-from functools import lru_cache, partial, reduce
+from collections.abc import Iterable
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,22 +22,28 @@ from fieldmetrics.llm.wrappers import Node
 from fieldmetrics.storage import materialize, staged
 
 _WRAPPERS = "host string, n_pages bigint, wrapper string, pattern string"
-_HOSTS_IN_MEMORY = 1000
+_TEXTS = "page_id bigint, url string, text string, fits_wrapper boolean"
+# A task that holds more than this hands its wrappers over to be merged, and begins new ones.
+_HOSTS_IN_MEMORY, _NODES_IN_MEMORY = 1000, 200_000
 _BROADCAST_BYTES = 64 << 20
+# A wrapper up to this size goes with every page. A larger one is sent once for a share of its host's pages.
+_INLINE_BYTES = 64 << 10
+_SHARE_BYTES = 4 << 20
 
 
-def infer_wrappers(pages: DataFrame, max_nodes: int = 1000) -> DataFrame:
+def infer_wrappers(pages: DataFrame) -> DataFrame:
     """One row per ``host``, with ``n_pages``, the stored ``wrapper`` and its readable ``pattern``.
 
-    A wrapper keeps its ``max_nodes`` most frequent parts. Pages without a host have no wrapper.
+    A wrapper keeps every part of its host's pages, however rare, so it grows with the number of different
+    parts, and a task must be able to hold it. Pages without a host have no wrapper.
     """
     known = _with_host(pages).where(F.col("host").isNotNull()).select("host", "html")
-    with staged(map_batches(known, partial(_infer, max_nodes), "host string, wrapper string")) as parts:
+    with staged(map_batches(known, _infer, "host string, wrapper string")) as parts:
         # Two levels of merging, so that neither sees more than about the root of a host's parts.
         most_parts = parts.groupBy("host").count().agg(F.max("count")).first()[0] or 1
         salted = parts.withColumn("salt", F.pmod(F.xxhash64("wrapper"), F.lit(math.isqrt(most_parts))))
-        merged = map_groups(salted, ["host", "salt"], partial(_merge, max_nodes), _WRAPPERS)
-        return materialize(map_groups(merged, ["host"], partial(_merge, max_nodes), _WRAPPERS))
+        merged = map_groups(salted, ["host", "salt"], _merge, _WRAPPERS)
+        return materialize(map_groups(merged, ["host"], _merge, _WRAPPERS))
 
 
 def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None) -> DataFrame:
@@ -48,9 +55,32 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None)
     result, repeated or not, and other columns are ignored.
     """
     table = (infer_wrappers(pages) if host_wrappers is None else host_wrappers).select("host", "wrapper")
-    size = table.agg(F.sum(F.octet_length("host") + F.octet_length("wrapper"))).first()[0] or 0
-    joined = _with_host(pages).join(F.broadcast(table) if size <= _BROADCAST_BYTES else table, "host", "left")
-    return map_batches(joined, _extract, "page_id bigint, url string, text string, fits_wrapper boolean")
+    table, pages = table.withColumn("size", F.octet_length("wrapper")), _with_host(pages)
+    is_large = F.coalesce("size", F.lit(0)) > _INLINE_BYTES
+    inline = table.withColumn("wrapper", F.when(~is_large, F.col("wrapper")))
+    row_bytes = F.octet_length(F.concat_ws("", "host", "wrapper"))
+    size, n_large = inline.agg(F.sum(row_bytes), F.count_if(is_large)).first()
+    joined = pages.join(F.broadcast(inline) if (size or 0) <= _BROADCAST_BYTES else inline, "host", "left")
+    texts = map_batches(joined.where(~is_large), _extract, _TEXTS)
+    if not n_large:
+        return texts
+    shares = _in_shares(joined.where(is_large).drop("wrapper"), table.select("host", "wrapper"))
+    return texts.unionByName(map_batches(shares, _extract_shares, _TEXTS))
+
+
+def _in_shares(pages: DataFrame, host_wrappers: DataFrame) -> DataFrame:
+    """Deal each host's pages into shares, each of which follows one row with the host's wrapper.
+
+    A share is about the wrapper's ``size`` at least, so that the copies weigh no more than the pages.
+    """
+    n_shares = F.floor(F.sum(F.octet_length("html")) / F.greatest(F.max("size"), F.lit(_SHARE_BYTES))) + 1
+    counts = materialize(pages.groupBy("host").agg(n_shares.alias("n_shares")))
+    own_share = F.pmod(F.xxhash64("page_id", "url", "html"), F.col("n_shares"))
+    each_share = F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1))
+    dealt = pages.join(counts, "host").withColumn("share", own_share)
+    copies = host_wrappers.join(counts, "host").withColumn("share", each_share)
+    rows = dealt.unionByName(copies, allowMissingColumns=True).repartition("host", "share")
+    return rows.sortWithinPartitions("host", "share", F.col("wrapper").isNull())
 
 
 def _with_host(pages: DataFrame) -> DataFrame:
@@ -62,31 +92,29 @@ def _with_host(pages: DataFrame) -> DataFrame:
     )
 
 
-def _infer(max_nodes: int, batches: Batches) -> Batches:
-    learnt: dict[str, Node] = {}
+def _infer(batches: Batches) -> Batches:
+    piles: dict[str, list[Node]] = {}
+    n_nodes: dict[str, int] = {}
 
     def handed_over() -> pa.RecordBatch:
-        columns = [list(learnt), [wrappers.to_json(wrapper) for wrapper in learnt.values()]]
-        learnt.clear()
+        columns = [list(piles), [wrappers.to_json(wrappers.align_all(pile)) for pile in piles.values()]]
+        piles.clear()
+        n_nodes.clear()
         return pa.record_batch([pa.array(column, pa.string()) for column in columns], ["host", "wrapper"])
 
     for pages in text_slices(batches, "html"):
         hosts = pages["host"].to_pylist()
         for host, page in zip(hosts, pages["html"].to_pylist()):
-            own = wrappers.infer(parse(page))
-            learnt[host] = wrappers.align(learnt[host], own) if host in learnt else own
+            wrappers.pile_up(piles.setdefault(host, []), wrappers.infer(parse(page)))
         for host in set(hosts):
-            wrappers.prune(learnt[host], max_nodes)
-        if len(learnt) > _HOSTS_IN_MEMORY:
+            n_nodes[host] = sum(1 for wrapper in piles[host] for _ in wrapper.walk())
+        if len(piles) > _HOSTS_IN_MEMORY or sum(n_nodes.values()) > _NODES_IN_MEMORY:
             yield handed_over()
     yield handed_over()
 
 
-def _merge(max_nodes: int, parts: pa.Table) -> pa.Table:
-    def combined(wrapper: Node, other: Node) -> Node:
-        return wrappers.prune(wrappers.align(wrapper, other), max_nodes)
-
-    wrapper = reduce(combined, map(wrappers.from_json, sorted(parts["wrapper"].to_pylist())))
+def _merge(parts: pa.Table) -> pa.Table:
+    wrapper = wrappers.align_all(map(wrappers.from_json, sorted(parts["wrapper"].to_pylist())))
     texts = {"wrapper": [wrappers.to_json(wrapper)], "pattern": [wrappers.pattern(wrapper)]}
     return pa.table({"host": parts["host"][:1], "n_pages": [wrapper.count], **texts})
 
@@ -94,10 +122,26 @@ def _merge(max_nodes: int, parts: pa.Table) -> pa.Table:
 def _extract(batches: Batches) -> Batches:
     load = lru_cache(maxsize=_HOSTS_IN_MEMORY)(wrappers.from_json)
     for pages in text_slices(batches, "html"):
-        texts, fits = [], []
-        for source, stored in zip(pages["html"].to_pylist(), pages["wrapper"].to_pylist()):
-            page, wrapper = parse(source), stored and load(stored)
-            texts.append(main_text(page, wrapper))
-            fits.append(wrapper is not None and wrappers.matches(wrapper, page))
-        found = pages.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
-        yield found.append_column("fits_wrapper", pa.array(fits, pa.bool_()))
+        yield _texts(pages, (stored and load(stored) for stored in pages["wrapper"].to_pylist()))
+
+
+def _extract_shares(batches: Batches) -> Batches:
+    wrapper = None
+    for rows in text_slices(batches, "html"):
+        page_wrappers = []
+        for stored in rows["wrapper"].to_pylist():
+            if stored is None:
+                page_wrappers.append(wrapper)
+            else:
+                wrapper = wrappers.from_json(stored)
+        yield _texts(rows.filter(rows["wrapper"].is_null()), page_wrappers)
+
+
+def _texts(pages: pa.RecordBatch, page_wrappers: Iterable[Node | None]) -> pa.RecordBatch:
+    texts, fits = [], []
+    for source, wrapper in zip(pages["html"].to_pylist(), page_wrappers):
+        page = parse(source)
+        texts.append(main_text(page, wrapper))
+        fits.append(wrapper is not None and wrappers.matches(wrapper, page))
+    found = pages.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+    return found.append_column("fits_wrapper", pa.array(fits, pa.bool_()))

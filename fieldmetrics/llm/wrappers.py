@@ -10,8 +10,11 @@ No key occurs twice among a node's children, which makes matching deterministic.
 
 import json
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import reduce
+from itertools import accumulate
 
 from fieldmetrics.llm.markup import Element, Label, Text
 
@@ -22,6 +25,15 @@ _GENERIC_TAGS = frozenset({"div", "section", "table", "td", "tr", "ul"})
 _WITNESSES = 3
 
 
+@dataclass(slots=True)
+class ChildIndex:
+    """Each child's place, the number of required children before each place, and the children's tags."""
+
+    places: dict[str, int]
+    required_before: list[int]
+    tags: set[str]
+
+
 @dataclass(slots=True)
 class Node:
     """An element with the expression for its content, or a text, and what was seen in its place.
@@ -40,6 +52,18 @@ class Node:
     optional: bool = False
     groups: list[tuple[int, int]] = field(default_factory=list)
     children: dict[str, "Node"] = field(default_factory=dict)
+    _index: ChildIndex | None = field(default=None, init=False, repr=False, compare=False)
+
+    @property
+    def index(self) -> ChildIndex:
+        """Made once, so that the time to match a page doesn't grow with the wrapper."""
+        if self._index is None:
+            self._index = ChildIndex(
+                {key: place for place, key in enumerate(self.children)},
+                list(accumulate((not child.optional for child in self.children.values()), initial=0)),
+                {child.label[0] for child in self.children.values()},
+            )
+        return self._index
 
     @property
     def is_template_text(self) -> bool:
@@ -48,8 +72,7 @@ class Node:
 
     def repeats(self, key: str) -> bool:
         """Whether the child with this key lies in a repeated group."""
-        keys = list(self.children)
-        return any(key in keys[first : last + 1] for first, last in self.groups)
+        return key in self.children and _group_at(self.groups, self.index.places[key]) is not None
 
     def walk(self) -> Iterator["Node"]:
         """This node and all below it, parents first."""
@@ -96,6 +119,7 @@ def infer(page: Element) -> Node:
 
 def align(wrapper: Node, other: Node) -> Node:
     """Generalise ``wrapper`` so that it also matches all that ``other`` does, which is used up."""
+    wrapper._index = None
     wrapper.count += other.count
     wrapper.chars += other.chars
     wrapper.linked += other.linked
@@ -115,6 +139,24 @@ def align(wrapper: Node, other: Node) -> Node:
     return wrapper
 
 
+def pile_up(pile: list[Node], wrapper: Node) -> None:
+    """Add a wrapper to a pile, in which those of about as many pages are aligned with each other.
+
+    Aligning each page with one growing wrapper would take quadratic time where every page brings new keys.
+    """
+    while pile and pile[-1].count < 2 * wrapper.count:
+        wrapper = align(pile.pop(), wrapper)
+    pile.append(wrapper)
+
+
+def align_all(parts: Iterable[Node]) -> Node:
+    """The wrapper that matches all that one or more parts do, which are used up."""
+    pile: list[Node] = []
+    for part in parts:
+        pile_up(pile, part)
+    return reduce(align, pile)
+
+
 def matches(wrapper: Node, part: Element | Text) -> bool:
     """Whether a page, or a part of one, is in the wrapper's language."""
     if isinstance(part, Text):
@@ -122,21 +164,21 @@ def matches(wrapper: Node, part: Element | Text) -> bool:
     keys = [key_of(child) for child in part.children]
     if not wrapper.children.keys() >= set(keys):
         return False
-    places, nodes = {
-        key: place for place, key in enumerate(wrapper.children)
-    }, list(wrapper.children.values())
-    passed = _passed_over([places[key] for key in keys], wrapper.groups, len(nodes))
-    return all(place is not None and nodes[place].optional for place in passed) and all(
+    places, required = wrapper.index.places, wrapper.index.required_before
+    passed = _passed_over([places[key] for key in keys], wrapper.groups, len(places))
+    return all(span is not None and required[span[0]] == required[span[1]] for span in passed) and all(
         matches(wrapper.children[key], child) for key, child in zip(keys, part.children)
     )
 
 
 def prune(wrapper: Node, max_nodes: int) -> Node:
-    """Forget the rarest parts of a wrapper that has grown beyond ``max_nodes``."""
-    counts = sorted((node.count for node in wrapper.walk()), reverse=True)
-    if len(counts) > max_nodes:
+    """Forget all but the most frequent parts, for a short :func:`pattern`. Extraction needs them all."""
+    _, *parts = wrapper.walk()
+    if len(parts) >= max_nodes:
+        frequent = set(map(id, sorted(parts, key=lambda node: -node.count)[: max_nodes - 1]))
         for node in wrapper.walk():
-            kept = [child.count > counts[max_nodes] for child in node.children.values()]
+            node._index = None
+            kept = [id(child) in frequent for child in node.children.values()]
             spans = [(sum(kept[:first]), sum(kept[: last + 1]) - 1) for first, last in node.groups]
             node.groups = [(first, last) for first, last in spans if first <= last]
             node.children = {key: child for (key, child), keep in zip(node.children.items(), kept) if keep}
@@ -157,7 +199,8 @@ def pattern(node: Node) -> str:
 
 def to_json(wrapper: Node) -> str:
     """The wrapper as text that can be stored in a table."""
-    return json.dumps(wrapper, default=lambda node: [getattr(node, name) for name in Node.__slots__])
+    names = [name for name in Node.__slots__ if name != "_index"]
+    return json.dumps(wrapper, default=lambda node: [getattr(node, name) for name in names])
 
 
 def from_json(stored: str) -> Node:
@@ -202,21 +245,30 @@ def _resolve(node: Node, sides: Iterable[tuple[list[str], list[tuple[int, int]]]
         if node.groups and first <= node.groups[-1][1]:
             first, last = node.groups[-1][0], max(last, node.groups.pop()[1])
         node.groups.append((first, last))
-    for walk in walks:
-        for place in _passed_over(walk, node.groups, len(children)):
-            children[place].optional = True
+    done = 0
+    for first, end in sorted(span for walk in walks for span in _passed_over(walk, node.groups, len(places))):
+        for child in children[max(first, done) : end]:
+            child.optional = True
+        done = max(done, end)
 
 
-def _passed_over(walk: list[int], groups: list[tuple[int, int]], size: int) -> Iterator[int | None]:
-    """The places that a walk skips; ``None`` for a step back that no group allows."""
+def _passed_over(
+    walk: list[int], groups: list[tuple[int, int]], size: int
+) -> Iterator[tuple[int, int] | None]:
+    """The ranges ``[first, end)`` of places that a walk skips; ``None`` for a step back outside a group."""
     for at, to in set(zip([-1, *walk], [*walk, size])):
         if to > at:
-            yield from range(at + 1, to)
-        elif group := next((group for group in groups if group[0] <= to and at <= group[1]), None):
-            yield from (*range(at + 1, group[1] + 1), *range(group[0], to))
+            yield at + 1, to
+        elif (group := _group_at(groups, to)) and at <= group[1]:
+            yield from ((at + 1, group[1] + 1), (group[0], to))
         else:
             yield None
 
 
+def _group_at(groups: list[tuple[int, int]], place: int) -> tuple[int, int] | None:
+    begun = bisect_right(groups, place, key=lambda group: group[0])
+    return groups[begun - 1] if begun and place <= groups[begun - 1][1] else None
+
+
 def _digest(text: str) -> int:
     return zlib.crc32(text.encode(errors="replace"))

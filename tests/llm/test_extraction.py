@@ -5,6 +5,7 @@ import random
 import re
 from functools import reduce
 
+import pyarrow as pa
 import pytest
 
 from fieldmetrics.llm import extraction, queries, wrappers
@@ -122,6 +123,67 @@ def test_a_pruned_wrapper_loses_no_text():
     assert all(extraction.main_text(parse(page), wrapper) == text for page, text in pages)
 
 
+def class_name(number: int) -> str:
+    """A name without digits, since those are no part of a template."""
+    return "x" + str(number).translate(str.maketrans("0123456789", "bcdfghjklm"))
+
+
+def many_layouts(count: int) -> list[tuple[str, str]]:
+    """Three pages in each layout, with a notice that only its fixed text tells from the article."""
+    pages = []
+    for n in range(3 * count):
+        box = f'<div class="{class_name(n // 3)}"><h1>{prose(-n, 5)}</h1><p>{prose(n, 40)}</p>'
+        pages.append((f'{box}<div class="tt">{NOTICE}</div></div>', f"{prose(-n, 5)}\n{prose(n, 40)}"))
+    return pages
+
+
+def large_template(count: int) -> list[tuple[str, str]]:
+    """Pages that all have the same 600 unnamed notices."""
+    notices = "".join(f'<div class="{class_name(n)}">Rule {n}</div>' for n in range(600))
+    return [(f"<p>{prose(n, 40)}</p>{notices}", prose(n, 40)) for n in range(count)]
+
+
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_hosts_of_over_a_thousand_nodes_keep_them_all(spark, partitions):
+    hosts = {"a": many_layouts(400), "b": large_template(6), "c": site(LAYOUTS["bare"], 6)}
+    rows = [(n, f"//{host}/", *page) for host, own in hosts.items() for n, page in enumerate(own)]
+    pages = table(spark, "pages", [row[:3] for row in rows]).repartition(partitions)
+    learnt = extraction.infer_wrappers(pages)
+    texts = extraction.extract_main_text(pages, learnt)
+    assert_rows(texts, [(n, url, text, True) for n, url, _, text in rows])
+
+    def statistics(wrapper: wrappers.Node) -> list[tuple]:
+        return sorted((node.key, node.count, node.chars, node.is_template_text) for node in wrapper.walk())
+
+    found = {row.host: statistics(wrappers.from_json(row.wrapper)) for row in learnt.collect()}
+    assert found == {host: statistics(learn(page for page, _ in own)) for host, own in hosts.items()}
+
+
+def test_every_share_of_a_host_gets_the_whole_wrapper(spark, monkeypatch):
+    monkeypatch.setattr(extraction, "_INLINE_BYTES", 0)
+    monkeypatch.setattr(extraction, "_SHARE_BYTES", 1)
+    sites = enumerate(site(layout, 12) for layout in LAYOUTS.values())
+    rows = [(n, f"//h{host}/", *page, True) for host, own in sites for n, page in enumerate(own)]
+    rows += [rows[0], (None, None, "<p>no host", "no host", False), (None, "//empty/", None, "", True)]
+    found = extraction.extract_main_text(table(spark, "pages", [row[:3] for row in rows]))
+    assert_rows(found, [(n, url, text, fits) for n, url, _, text, fits in rows])
+
+
+def test_a_full_task_hands_over_all_its_nodes(monkeypatch):
+    monkeypatch.setattr(extraction, "_NODES_IN_MEMORY", 20)
+    pages = many_layouts(20)
+    handed = extraction._infer(pa.record_batch({"host": ["a"], "html": [page]}) for page, _ in pages)
+    parts = [wrappers.from_json(stored) for batch in handed for stored in batch["wrapper"].to_pylist()]
+    assert len(parts) > 5
+    wrapper = wrappers.align_all(parts)
+    assert [extraction.main_text(parse(page), wrapper) for page, _ in pages] == [text for _, text in pages]
+
+
+def test_pruning_keeps_equally_frequent_parts_while_there_is_room():
+    wrapper = wrappers.prune(learn(page for page, _ in large_template(3)), max_nodes=50)
+    assert len(list(wrapper.walk())) == 50
+
+
 def test_the_query_returns_each_pages_article(spark, sample_dir):
     expected = []
     for page_id, url, page in stored_rows(sample_dir, "pages", "page_id", "url", "html"):
