@@ -1,6 +1,8 @@
 """The operators with their production settings, each over a folder of tables."""
 
 import warnings
+from collections.abc import Callable
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from fieldmetrics.llm import (
 )
 from fieldmetrics.llm.quality import QualityModel, grades_from_labels
 from fieldmetrics.llm.tables import read_table
+from fieldmetrics.llm.tasks import finished
 from fieldmetrics.llm.token_store import TokenStore
 from fieldmetrics.llm.tokenizing import DocumentEncoder, tokenizer_path
 from fieldmetrics.storage import output_path
@@ -28,6 +31,17 @@ PSEUDONYM_KEY_SETTING = "spark.fieldmetrics.pseudonym.secret"
 _DEMONSTRATION_KEY = "public demonstration key"
 
 
+def run_to_the_end(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a query store its result and release the tables that it made on the way."""
+
+    @wraps(query)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        return finished(spark, partial(query, spark, *arguments, **options))
+
+    return run
+
+
+@run_to_the_end
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the words that lie in ten-word passages of the benchmark, and their items."""
     found = decontamination.find_contamination(
@@ -44,6 +58,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@run_to_the_end
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, in hex, and the smallest id among its near-duplicates."""
     groups = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
@@ -57,12 +72,14 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return replaced.select("doc_id", "text", F.size("pseudonyms").cast("bigint").alias("n_pseudonyms"))
 
 
+@run_to_the_end
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors, by cosine, of every vector whose id is divisible by 50."""
     vectors = read_table(spark, data_dir, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
 
 
+@run_to_the_end
 def stored_tokens(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -73,17 +90,20 @@ def stored_tokens(
     return store.read().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+@run_to_the_end
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's expected grade and chance of being clean, learnt from the labelled ones."""
     return graded(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
 
 
+@run_to_the_end
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a model that is trained on six sevenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return language_model.score_documents(read_table(spark, data_dir, "documents"), held_out)
 
 
+@run_to_the_end
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each web page's main text and its length."""
     texts = extraction.extract_main_text(read_table(spark, data_dir, "pages"))
@@ -92,6 +112,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@run_to_the_end
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return packed(read_table(spark, data_dir, "documents"), tokenizer_dir)

@@ -1,13 +1,14 @@
 """Running numpy code on Arrow batches inside Spark's tasks, in bounded memory."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from fieldmetrics.storage import ship_package
+from fieldmetrics.storage import settled, ship_package
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -17,15 +18,28 @@ SLICE_BYTES = 2 << 20
 _BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "5m"
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Within the block, send rows to Python in small batches, unless the session has a limit of its own."""
+    if spark.conf.get(_BATCH_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_BATCH_SETTING)
+
+
+def finished(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Run operators to the end and store their result, leaving no other table or setting behind."""
+    with small_batches(spark):
+        return settled(spark, compute)
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` for functions of this package, whether or not the executors have it installed.
-
-    A session that has no limit of its own for the size of Arrow batches is given a small one.
-    """
-    spark = rows.sparkSession
-    ship_package(spark)
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
+    """``mapInArrow`` for functions of this package, whether or not the executors have it installed."""
+    ship_package(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 

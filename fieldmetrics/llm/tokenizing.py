@@ -7,6 +7,7 @@ segment only the first time that it meets it. The ids are those of encoding each
 
 import json
 import os
+from collections.abc import Callable, Sequence
 from functools import cached_property
 from itertools import chain, islice, repeat
 from pathlib import Path
@@ -54,14 +55,11 @@ class DocumentEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's bounds, and all ids end to end. A null or empty text is just the end id."""
-        text_bounds, segments = self._cutter.cut(texts)
-        coded = segments.dictionary_encode()
-        starts, sizes = self._memory.locate(coded.dictionary)
-        codes = coded.indices.to_numpy()
-        starts, sizes = starts[codes], sizes[codes]
-        bounds = bounds_of(sizes)[text_bounds]
-        ids = np.insert(self._memory.ids[spread_ranges(starts, sizes)], bounds[1:], self._end_id)
-        return bounds + np.arange(len(bounds)), ids
+        bounds, ids = self._memory.encode(*self._cutter.cut(texts))
+        return bounds + np.arange(len(bounds)), np.insert(ids, bounds[1:], self._end_id)
+
+    def _encode_segments(self, segments: list[str]) -> list[list[int]]:
+        return [each.ids for each in self._tokenizer.encode_batch_fast(segments, add_special_tokens=False)]
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -77,8 +75,8 @@ class DocumentEncoder:
         return _Cutter(json.loads(self._definition))
 
     @cached_property
-    def _memory(self) -> "_SegmentMemory":
-        return _SegmentMemory(self._tokenizer)
+    def _memory(self) -> "SegmentMemory":
+        return SegmentMemory(self._encode_segments)
 
 
 class _Cutter:
@@ -143,17 +141,25 @@ class _Cutter:
         return [span for span in spans if any(raw.find(token, *span) >= 0 for token in present)]
 
 
-class _SegmentMemory:
-    """The ids of the segments met so far, end to end in one array."""
+class SegmentMemory:
+    """The ids of the segments met so far, end to end in one array of bounded size."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
+    def __init__(self, encode_unseen: Callable[[list[str]], Sequence[Sequence[int]]]):
+        self._encode_unseen = encode_unseen
         self._spans: dict[bytes, int] = {}
         self._used = 0
-        self.ids = np.zeros(1 << 16, "<u4")
+        self._ids = np.zeros(1 << 16, "<u4")
+
+    def encode(self, text_bounds: np.ndarray, segments: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+        """From each text's bounds among the segments to its bounds among the ids, and those ids."""
+        coded = segments.dictionary_encode()
+        starts, sizes = self._locate(coded.dictionary)
+        codes = coded.indices.to_numpy()
+        starts, sizes = starts[codes], sizes[codes]
+        return bounds_of(sizes)[text_bounds], self._ids[spread_ranges(starts, sizes)]
 
-    def locate(self, segments: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
-        """Where in ``ids`` each of these distinct segments starts, and how many ids it has."""
+    def _locate(self, segments: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each of these distinct segments starts among the ids, and how many it has."""
         while len(self._spans) > _REMEMBERED_SEGMENTS or self._used > _REMEMBERED_IDS:
             self._forget_later_half()
         keys = segments.to_numpy(zero_copy_only=False)
@@ -165,13 +171,12 @@ class _SegmentMemory:
         return spans >> 32, spans & 0xFFFFFFFF
 
     def _learn(self, keys: list[bytes]) -> np.ndarray:
-        texts = [key.decode(errors="replace") for key in keys]
-        lists = [each.ids for each in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        lists = self._encode_unseen([key.decode(errors="replace") for key in keys])
         sizes = np.fromiter(map(len, lists), np.int64, len(lists))
         bounds = self._used + bounds_of(sizes)
-        if bounds[-1] > len(self.ids):
-            self.ids = np.resize(self.ids, bounds[-1] * 3 // 2)
-        self.ids[self._used : bounds[-1]] = np.fromiter(chain.from_iterable(lists), np.uint32)
+        if bounds[-1] > len(self._ids):
+            self._ids = np.resize(self._ids, bounds[-1] * 3 // 2)
+        self._ids[self._used : bounds[-1]] = np.fromiter(chain.from_iterable(lists), np.uint32)
         self._used = bounds[-1]
         spans = bounds[:-1] << 32 | sizes
         self._spans.update(zip(keys, spans.tolist()))
