@@ -40,3 +40,37 @@ SELECT doc_id, held_out, count(*) AS n_tokens, count(times) AS n_known, train_to
 FROM token LEFT JOIN seen USING (word), totals
 GROUP BY ALL
 """
+
+PHRASE_COLLOCATIONS_SQL = rf"""
+WITH piece AS (
+    SELECT coalesce(lang, 'und') AS lang,
+           regexp_extract_all(unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+')
+               AS words
+    FROM documents
+), occurrence AS (
+    SELECT lang, unnest([words[p : p + size - 1] FOR p IN range(1, len(words) - size + 2)]) AS words
+    FROM (SELECT *, unnest([1, 2, 3, 4, 5]) AS size FROM piece)
+), counted AS (SELECT lang, words, count(*) AS f FROM occurrence GROUP BY ALL),
+total AS (SELECT lang, sum(f)::BIGINT AS n FROM counted WHERE len(words) = 1 GROUP BY lang),
+candidate AS (
+    SELECT lang, words, array_to_string(words, ' ') AS phrase, f AS a
+    FROM counted WHERE len(words) > 1 AND f >= 100
+), cut AS (
+    SELECT *, unnest(range(1, len(words))) AS k FROM candidate
+    WHERE NOT EXISTS (
+        SELECT 1 FROM candidate AS longer
+        WHERE longer.lang = candidate.lang AND longer.a >= candidate.a AND longer.phrase <> candidate.phrase
+          AND contains(' ' || longer.phrase || ' ', ' ' || candidate.phrase || ' ')
+    )
+), scored AS (
+    SELECT cut.lang, phrase, a, one.f AS l, other.f AS r, n,
+           (1000 * a::HUGEINT * n // (one.f::HUGEINT * other.f))::BIGINT AS score
+    FROM cut JOIN total USING (lang)
+    JOIN counted AS one ON one.lang = cut.lang AND one.words = cut.words[:k]
+    JOIN counted AS other ON other.lang = cut.lang AND other.words = cut.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY cut.lang, phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored QUALIFY rank <= 2000
+"""
