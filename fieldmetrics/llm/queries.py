@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmetrics.llm import (
+    collocations,
     decontamination,
     extraction,
     language_model,
+    merkle,
     neighbours,
     packing,
     pseudonyms,
+    sentence_pieces,
     simhash,
 )
 from fieldmetrics.llm.quality import QualityModel, grades_from_labels
@@ -118,6 +121,31 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return packed(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
+@run_to_the_end
+def piece_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of SentencePiece ids, and digests of the ids and of their decoded text."""
+    model = sentence_pieces.PieceModel(tokenizer_path("piece_bpe_32k.model", tokenizer_dir))
+    docs = read_table(spark, data_dir, "documents")
+    return sentence_pieces.encode_documents(docs, model, decode_again=True).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+@run_to_the_end
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to five words, among those seen 100 times or more."""
+    return collocations.mine_collocations(read_table(spark, data_dir, "documents"))
+
+
+@run_to_the_end
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's leaf, its language's subroot, the corpus's root and the proof that links them."""
+    return merkle.build_manifest(read_table(spark, data_dir, "documents"))
+
+
 def graded(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Fit the quality model on the labelled documents, and score all of them."""
     return QualityModel.fit(docs, grades_from_labels(labels), min_gap=TOXIC_GRADE_WIDTH).score(docs)
