@@ -4,12 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results depend on none of these; they only make large runs faster.
+# Results depend on none of these; they only make large runs faster or leaner.
 _TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "5m",
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
 
