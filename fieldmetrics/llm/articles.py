@@ -1,159 +1,350 @@
-"""Choosing, among the slots of a page's wrapper, those that make up its article.
+"""Choosing, by the figures in a host's wrapper, the slots that make up a page's article.
 
-Texts that the wrapper holds fixed belong to the site, as does what tags and names mark as furniture.
-Among the rest, the article is where the host's pages usually have most of their prose. Repeated
-groups of records, such as comments, count for only one record each.
+1. The *body* is the slot whose boxes hold the most varying prose on an average page of the host, above
+   all if a varying headline stands over it. It is found even on a page where an advert is longer.
+2. The *region* is the element around the body and its headline, with any further parts of the article.
+3. All in the region stays, fixed table heads and headings too, except what the figures show to be
+   something else: notices, menus, lists of comments, adverts and by-lines.
+
+Tags such as ``nav`` declare what they hold. Class names and ids only tip the scales where figures can't
+tell, as on a host with a single page.
 """
 
-from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from itertools import accumulate
 
 from fieldmetrics.llm import wrappers
-from fieldmetrics.llm.markup import ARTICLE, FURNITURE, Element, Text
-from fieldmetrics.llm.wrappers import Node
+from fieldmetrics.llm.markup import ARTICLE, DECLARED, FURNITURE, PROSE_TAGS, TABLE_TAGS, TEXT, Part
+from fieldmetrics.llm.wrappers import Node, Wrapper
+
+# What a body's prose is multiplied by under a headline of the first or second level, and for its marks.
+_HEADLINE_FACTORS = {1: 3.0, 2: 2.0}
+_ARTICLE_FACTOR, _FURNITURE_FACTOR = 1.25, 0.25
+# The other prose, as a share of the body's, that may lie between such a headline and its body.
+_HEADLINE_REACH = {1: 1.0, 2: 0.1}
+# Texts that are shorter than this on average, and no sentences, are labels: names, dates and the like.
+_LABEL_CHARS = 60
+# A slot that is on this share of its parent's pages is put there by the template.
+_REGULAR_SHARE = 0.8
+# A box is a menu if its own text is at most this share of its links.
+_MENU_SHARE = 0.25
+# A further ``article`` element with this share of the first one's text is its continuation, not a teaser.
+_CONTINUATION_SHARE = 0.25
 
-_HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6", "hgroup"})
-_LISTS = frozenset({"dl", "ol", "ul"})
-_PROSE_TAGS = _HEADINGS | _LISTS | {"#text", "blockquote", "figure", "p", "pre"}
-# The share of an element's prose with which one child is taken to hold the article, if it is marked
-# as an article and if it isn't.
-_MARKED_SHARE, _UNMARKED_SHARE = 0.25, 0.5
-# What the elements around a part say about it: nothing, by a name, or by the article tag.
-_OUTSIDE, _IN_NAMED_ARTICLE, _IN_ARTICLE = range(3)
+_PAGE_TAGS = ("", "body")
+_LISTS = ("dl", "ol", "ul")
 
 
-def main_text(page: Element, wrapper: Node | None) -> str:
+def main_text(page: list[Part], slots: list[int], wrapper: Wrapper) -> str:
     """The article's blocks, one per line. Parts that the wrapper lacks are judged by this page alone."""
-    return "\n".join(_article(_match(page, wrapper or wrappers.infer(page), _OUTSIDE)))
+    nodes = wrappers.nodes_of(wrapper, page, slots)
+    # If only furniture varies, all the host's pages carry one article, and its text isn't the template's.
+    for is_fixed in ([node.fixes(part.text) for part, node in zip(page, nodes)], [False] * len(page)):
+        matched = _Matched(page, slots, nodes, is_fixed)
+        if body := max(_bodies(matched), key=lambda body: body.score, default=None):
+            return "\n".join(_Article(matched, body).blocks())
+    return ""
 
 
-@dataclass(slots=True)
-class _Match:
-    """A part of a page without its furniture and fixed texts.
+class _Matched:
+    """A page beside its slots' nodes, with sums from which any part's content can be told at once."""
 
-    ``prose`` is the unlinked text that its slots hold on an average page of the host. An article is
-    therefore found by its place in the wrapper, even on a page where it is shorter than the advert.
-    """
+    def __init__(self, parts: list[Part], slots: list[int], nodes: list[Node], is_fixed: list[bool]):
+        self.parts, self.slots, self.nodes, self.is_fixed = parts, slots, nodes, is_fixed
+        # For each part, the nearest element at or above it that is marked as no article, that is an
+        # ``article``, and that is a record; 0 if there is none.
+        self.doubted, self.article, self.record = [0], [0], [0]
+        for place, part in enumerate(parts[1:], 1):
+            self.doubted.append(place if part.mark in (DECLARED, FURNITURE) else self.doubted[part.parent])
+            self.article.append(place if part.tag == "article" else self.article[part.parent])
+            self.record.append(place if self._is_record(place) else self.record[part.parent])
+        self.weights = [wrappers.prose_weight(parts, part) if part.text else 0 for part in parts]
+        own = [0 if fixed else len(part.text) - part.linked for part, fixed in zip(parts, is_fixed)]
+        self.own_chars = _sums(own)
+        self.linked_chars = _sums(part.linked for part in parts)
+        self.listed_chars = _sums(chars * bool(record) for chars, record in zip(own, self.record))
+        self.plain_blocks = _sums(bool(part.text) and not part.level for part in parts)
+        paragraphs = (place for place, part in enumerate(parts) if part.tag == "p")
+        self.with_paragraphs = {parts[own].parent for own in paragraphs if self.within(own, self.own_chars)}
 
-    tag: str
-    prose: float
-    text: str = ""
-    key: str = ""
-    parts: list["_Match"] = field(default_factory=list)
-    is_marked: bool = False
-    has_headline: bool = False
-    is_listing: bool = False
+    def within(self, place: int, sums: list[float]) -> float:
+        return sums[self.parts[place].end] - sums[place]
+
+    def holds(self, outer: int, inner: int) -> bool:
+        return outer <= inner < self.parts[outer].end
+
+    def children(self, place: int) -> Iterator[int]:
+        child = place + 1
+        while child < self.parts[place].end:
+            yield child
+            child = self.parts[child].end
+
+    def _is_record(self, place: int) -> bool:
+        """Whether an element comes again and again, always with a label and a text, as comments do."""
+        part, node, above = self.parts[place], self.nodes[place], self.nodes[self.parts[place].parent]
+        if part.tag not in ("article", "div", "li") or node.blocks < 2 * node.count:
+            return False
+        if node.count == node.pages or not above.content.repeats(self.slots[place]):
+            return False
+        inner = (self.nodes[child] for child in self.children(place))
+        fields = [field for field in inner if field.count >= _REGULAR_SHARE * node.count]
+        is_division = any(field.tag in ("h1", "h2", "h3", *_LISTS) for field in fields)
+        return not is_division and 0 < sum(field.block_chars < _LABEL_CHARS for field in fields) < len(fields)
+
+
+@dataclass(frozen=True)
+class _Body:
+    """The boxes of one slot, the first block of prose in them, and the headline over them or 0."""
+
+    boxes: list[int]
+    first: int
+    headline: int
+    score: float
+
+
+def _bodies(page: _Matched) -> Iterator[_Body]:
+    """Every slot that might hold the article's prose."""
+    boxes, fixed_weights, firsts = defaultdict(list), defaultdict(int), {}
+    for place, part in enumerate(page.parts):
+        slot = page.slots[part.box]
+        if part.box == place:
+            boxes[slot].append(place)
+        elif page.is_fixed[place]:
+            fixed_weights[slot] += page.weights[place]
+        elif page.weights[place] and not part.level:
+            firsts.setdefault(slot, place)
+
+    weights, prose_at = {}, [0.0] * len(page.parts)
+    for slot, (box, *_) in boxes.items():
+        node = page.nodes[box]
+        if (weight := node.prose / node.pages - fixed_weights[slot]) > 0:
+            # A list of records counts as one of them, and any other repeated box somewhere in between.
+            weights[slot] = weight / (node.count / node.pages) ** (1 if page.record[box] else 0.5)
+            prose_at[firsts.setdefault(slot, page.parts[box].end - 1)] += weights[slot] * (not page.doubted[box])
+
+    headlines, prose_before = _latest_headlines(page), _sums(prose_at)
+    for slot, weight in weights.items():
+        own, first = boxes[slot], firsts[slot]
+        box, node = own[0], page.nodes[own[0]]
+        headline = _headline_over(page, headlines, box, first)
+        # The more other prose comes between the two, the less a headline speaks for a body.
+        distance = max(prose_before[first] - prose_before[headline], 0) / weight
+        level = page.parts[headline].level
+        if headline < box and distance > _HEADLINE_REACH.get(level, 0):
+            headline = 0
+        factor = max(_HEADLINE_FACTORS[level] * (1 - distance), 1) if headline else 1
+        if doubted := page.doubted[box]:
+            is_declared = page.parts[doubted].mark == DECLARED and page.parts[doubted].tag != "form"
+            is_prose = not is_declared and node.is_attested and box in page.with_paragraphs
+            if not (is_prose or page.holds(doubted, headline)):
+                continue
+            factor *= _FURNITURE_FACTOR
+        elif page.article[box] or page.parts[box].mark == ARTICLE:
+            factor *= _ARTICLE_FACTOR
+        yield _Body(own, first, headline, weight * factor)
+
+
+def _latest_headlines(page: _Matched) -> list[int]:
+    """For each place, the last text so far among the page's highest varying headings; 0 if there is none."""
+
+    def may_be_headline(place: int, part: Part) -> bool:
+        doubted = page.doubted[place]
+        if part.level == 2:
+            return not doubted and not part.linked
+        # Without other pages to compare with, a heading that stands alone in furniture is the site's name.
+        return not doubted or page.nodes[place].is_attested or part.box in page.with_paragraphs
+
+    levels = {
+        place: part.level
+        for place, part in enumerate(page.parts)
+        if part.text and part.level in _HEADLINE_FACTORS
+        if not page.is_fixed[place] and may_be_headline(place, part)
+    }
+    highest = min(levels.values(), default=0)
+    return list(accumulate((place * (levels.get(place) == highest) for place in range(len(page.parts))), max))
+
+
+def _headline_over(page: _Matched, headlines: list[int], box: int, first: int) -> int:
+    """The headline in a box, or else the last one before it that isn't another article's; 0 for none."""
+    headline, later = headlines[first], headlines[page.parts[box].end - 1]
+    if headline < box and page.parts[later].box == box:
+        return later
+    return headline if page.holds(page.article[headline], box) else 0
 
-    @property
-    def is_titled(self) -> bool:
-        return self.has_headline and len(self.blocks()) > 1
 
-    def walk(self) -> Iterator["_Match"]:
-        yield self
-        for part in self.parts:
-            yield from part.walk()
+class _Article:
+    """The region around a body, and the judgement of each part in it."""
+
+    def __init__(self, page: _Matched, body: _Body):
+        self._page, self._body = page, body
+        self._is_titled = page.parts[body.headline].level == 1
+        anchors = [*body.boxes, body.headline] if body.headline else list(body.boxes)
+        self._region = self._enclosing(min(anchors), max(anchors))
+        # In an element that isn't the article's own, other things may stand before and after it.
+        region = page.parts[self._region]
+        is_frame = page.within(self._region, page.plain_blocks) == page.plain_blocks[-1] and not region.mark
+        self._is_shared = region.tag in _PAGE_TAGS or is_frame and self._region not in body.boxes
+        if continuations := self._continuations():
+            anchors += [self._region, *continuations]
+            self._region, self._is_shared = region.parent, True
+
+        # The elements around the body and the headline, and the span of the prose that is directly in them.
+        self._spine = {0}
+        for place in anchors:
+            while place not in self._spine:
+                self._spine.add(place)
+                place = page.parts[place].parent
+        own_blocks = [
+            place
+            for place in range(self._region, page.parts[self._region].end)
+            if page.weights[place] and not page.is_fixed[place] and page.parts[place].box in self._spine
+        ] or [body.first]
+        self._start = min(body.headline, body.first) if self._is_titled else own_blocks[0]
+        self._last = own_blocks[-1]
 
     def blocks(self) -> list[str]:
-        return [self.text] if self.text else [block for part in self.parts for block in part.blocks()]
-
-
-def _match(element: Element, node: Node, context: int) -> _Match:
-    tag, name, mark = element.label
-    context = max(context, _IN_ARTICLE if tag == "article" else _IN_NAMED_ARTICLE * (mark == ARTICLE))
-    # An article's own headings may well read the same on every page.
-    keeps_fixed_text = context == _IN_ARTICLE and (tag == "h1" or tag in _PROSE_TAGS and not name)
-    keys = [wrappers.key_of(child) for child in element.children]
-    parts, records = [], []
-    for key, child in zip(keys, element.children):
-        known = node.children.get(key) or wrappers.infer(child)
-        if isinstance(child, Text):
-            if keeps_fixed_text or not known.is_template_text:
-                parts.append(_Match("#text", (known.chars - known.linked) / known.count, child.text))
-        elif (inner := _match(child, known, context)).parts:
-            parts.extend(_spared(inner, context) if child.label[2] == FURNITURE else [inner])
-            if child.label[2] != FURNITURE and _is_record(known, node):
-                records.append((key, inner))
-
-    repeats = Counter(key for key, _ in records) if records else {}
-    for key, record in records:
-        record.prose /= repeats[key]
-        record.is_listing = True
-    prose = sum(part.prose for part in parts)
-    return _Match(
-        tag,
-        prose,
-        key=node.key,
-        parts=parts,
-        is_marked=mark == ARTICLE,
-        has_headline=tag == "h1" and prose > 0 or any(part.has_headline for part in parts),
-        is_listing=2 * sum(part.prose for part in parts if part.is_listing) > prose,
-    )
-
-
-def _is_record(node: Node, parent: Node) -> bool:
-    """Whether a box has several fields and comes again and again. An article's sections have headings."""
-    return (
-        node.label[0] == "div"
-        and len(node.children) > 1
-        and node.count > parent.count
-        and parent.repeats(node.key)
-        and node.index.tags.isdisjoint(("h1", "h2", "h3"))
-    )
-
-
-def _spared(furniture: _Match, context: int) -> list[_Match]:
-    """What stays of furniture: an article's own headline, or a whole article that it encloses."""
-    if not furniture.has_headline:
-        return [inner for inner in furniture.walk() if inner.tag == "main"][:1]
-    if furniture.tag == "form" and furniture.is_titled:
-        return [furniture]
-    if furniture.tag in ("div", "section") and any(inner.is_marked for inner in furniture.walk()):
-        return [furniture]
-    return [inner for inner in furniture.walk() if inner.tag == "h1" and context != _OUTSIDE]
-
-
-def _article(match: _Match) -> list[str]:
-    """Go down for as long as one box holds the article, keeping the headline that stands over it."""
-    if match.tag == "article":
-        return match.blocks()
-    box = _box_with_article(match)
-    if box is None:
-        return [block for part in _without_menus_and_listings(match) for block in part.blocks()]
-    headlines = [] if box.has_headline else [inner for inner in match.walk() if inner.tag == "h1"]
-    return next((headline.blocks() for headline in headlines if headline.prose), []) + _article(box)
-
-
-def _box_with_article(match: _Match) -> _Match | None:
-    """The one child that holds the article; none if the article is spread over the children.
-
-    Tags count most, then names, then a headline, and the amount of prose decides the rest.
-    """
-    boxes = [part for part in match.parts if part.tag not in _PROSE_TAGS]
-    declared = [box for box in boxes if any(inner.tag in ("article", "main") for inner in box.walk())]
-    marked = [box for box in boxes if box.is_marked and box.prose >= _MARKED_SHARE * match.prose]
-    best = max(declared or marked or boxes, key=lambda box: (box.is_titled, box.prose), default=None)
-    if declared or best is None:
-        return best
-    has_paragraphs = _has_paragraphs(match)
-    is_one_of_several = sum(box.key == best.key or box.tag == best.tag == "section" for box in boxes) > 1
-    if has_paragraphs and match.is_marked or (has_paragraphs or is_one_of_several) and not best.is_titled:
-        return None
-    return best if marked or best.is_titled or best.prose > _UNMARKED_SHARE * match.prose else None
-
-
-def _without_menus_and_listings(match: _Match) -> list[_Match]:
-    """Drop boxes of nothing but links, such lists outside the prose, and listings beside paragraphs."""
-    with_prose = [place for place, part in enumerate(match.parts) if part.prose]
-    has_paragraphs = _has_paragraphs(match)
-
-    def stays(place: int, part: _Match) -> bool:
-        if part.prose:
-            return not (part.is_listing and has_paragraphs)
-        return part.tag in _PROSE_TAGS and (part.tag not in _LISTS or with_prose[0] < place < with_prose[-1])
-
-    return [part for place, part in enumerate(match.parts) if with_prose and stays(place, part)]
-
-
-def _has_paragraphs(match: _Match) -> bool:
-    return any(part.tag == "p" and part.prose for part in match.parts)
+        """The region's texts, without the fixed ones and the menus at either edge. Leading headings stay."""
+        parts, passages = self._page.parts, self._passages()
+        own = [place for place, blocks in passages.items() if not self._is_template(place, blocks)]
+        first, last = next((place for place in own if not parts[place].level), 0), max(own, default=0)
+        kept = (place for place in passages if place <= last and (place >= first or parts[place].level))
+        return [parts[block].text for place in kept for block in passages[place]]
+
+    def _passages(self) -> dict[int, list[int]]:
+        """The paragraphs, headings, lists and tables that stay, each with its blocks."""
+        parts, passages = self._page.parts, defaultdict(list)
+        place, passage = self._region, None
+        while place < parts[self._region].end:
+            is_in_passage = passage is not None and place < parts[passage].end
+            if place not in self._spine:
+                if self._is_furniture(place) or not is_in_passage and self._is_foreign(place):
+                    place = parts[place].end
+                    continue
+            if not is_in_passage and (parts[place].text or place not in self._spine and self._is_prose(place)):
+                passage = place
+            if parts[place].text:
+                passages[passage].append(place)
+            place += 1
+        return passages
+
+    def _enclosing(self, first: int, last: int) -> int:
+        """The lowest element around two places that is a whole article and not just a part of one."""
+        page, region = self._page, first
+        while not page.holds(region, last):
+            region = page.parts[region].parent
+        if page.article[region]:
+            return page.article[region]
+        while region:
+            part = page.parts[region]
+            is_division = part.tag == "section" or part.tag in TABLE_TAGS and len(self._body.boxes) > 1
+            is_in_prose = part.parent in page.with_paragraphs and page.parts[part.parent].tag not in _PAGE_TAGS
+            if not (is_division or is_in_prose and not self._is_titled):
+                break
+            region = part.parent
+        return region
+
+    def _continuations(self) -> list[int]:
+        page, own = self._page, self._page.nodes[self._region]
+        if own.tag != "article":
+            return []
+        least_chars = _CONTINUATION_SHARE * own.chars / own.count
+        return [
+            place
+            for place in page.children(page.parts[self._region].parent)
+            if page.parts[place].tag == "article" and place not in (self._region, page.doubted[place])
+            if not page.record[place] and page.nodes[place].chars >= least_chars * page.nodes[place].count
+        ]
+
+    def _is_prose(self, place: int) -> bool:
+        """Whether a part stays or goes as a whole. The cells beside a body's single cell are mere layout."""
+        tag = self._page.parts[place].tag
+        return tag in PROSE_TAGS or tag in ("table", "details") or tag in TABLE_TAGS and len(self._body.boxes) > 1
+
+    def _is_furniture(self, place: int) -> bool:
+        """Whether a mark settles it. A name doesn't where the figures show a division of the article."""
+        page, part = self._page, self._page.parts[place]
+        if part.mark != FURNITURE:
+            return part.mark == DECLARED
+        if part.tag == "header":
+            return place < self._start
+        is_inner_section = part.tag == "section" and self._start < place < self._last
+        is_named_by_page = not part.name and page.nodes[part.parent].is_attested
+        return not ((is_inner_section or is_named_by_page) and self._has_own_heading(place))
+
+    def _is_foreign(self, place: int) -> bool:
+        """Whether the figures show that a part in the region is no part of the article."""
+        page, part = self._page, self._page.parts[place]
+        is_beside = self._is_shared and part.parent in self._spine
+        is_beside &= part.parent == self._region or page.slots[part.parent] != page.slots[self._body.boxes[0]]
+        if self._is_prose(place) or not page.within(place, page.plain_blocks):
+            is_masthead = is_beside and place < self._start and (self._is_titled or part.level == 1)
+            return is_masthead or self._is_by_line(place) or self._is_notice(place)
+        if page.within(place, page.own_chars) <= _MENU_SHARE * page.within(place, page.linked_chars):
+            return True
+        if place > self._last and self._is_listing(place):
+            return True
+        if is_beside and not self._start <= place <= self._last:
+            return not (part.tag == "section" and page.parts[self._first_text(place)].level)
+        return self._is_by_line(place) or self._is_advert(place)
+
+    def _is_template(self, place: int, blocks: list[int]) -> bool:
+        """Whether a passage is all fixed text, or a list of nothing but links."""
+        page = self._page
+        is_menu = page.parts[place].tag in _LISTS and not page.within(place, page.own_chars)
+        return is_menu or all(page.is_fixed[block] for block in blocks)
+
+    def _is_notice(self, place: int) -> bool:
+        """A paragraph in a slot of its own that reads the same on every page."""
+        page, part = self._page, self._page.parts[place]
+        return part.tag in (TEXT, "p") and page.is_fixed[part.end - 1] and not page.nodes[part.end - 1].varies
+
+    def _is_by_line(self, place: int) -> bool:
+        """A slot for a label between the headline and the body."""
+        page, part = self._page, self._page.parts[place]
+        text = page.nodes[part.end - 1]
+        return (
+            0 < self._body.headline < place < self._body.first
+            and part.tag in (TEXT, "address", "div", "p")
+            and not page.parts[part.end - 1].level
+            and ARTICLE not in (part.mark, part.parent not in self._spine and page.parts[part.parent].mark)
+            and page.nodes[place].block_chars < min(_LABEL_CHARS, self._body_block_chars / 2)
+            and 2 * text.sentences < text.count
+        )
+
+    def _is_listing(self, place: int) -> bool:
+        page = self._page
+        is_listed = 2 * page.within(place, page.listed_chars) > page.within(place, page.own_chars)
+        return is_listed and not self._has_own_heading(place)
+
+    def _is_advert(self, place: int) -> bool:
+        """A box that the template puts on every page, with one text that is much shorter than the body's."""
+        page, part, node = self._page, self._page.parts[place], self._page.nodes[place]
+        is_bare = page.parts[page.parts[part.end - 1].parent].tag not in PROSE_TAGS
+        return (
+            part.tag == "div"
+            and part.mark != ARTICLE
+            and part.parent in self._spine
+            and node.is_attested
+            and node.pages >= _REGULAR_SHARE * page.nodes[part.parent].pages
+            and node.blocks <= node.count
+            and node.block_chars < self._body_block_chars / 2
+            and place > (self._body.first if is_bare else self._last)
+        )
+
+    def _has_own_heading(self, place: int) -> bool:
+        page, first = self._page, self._first_text(place)
+        return bool(page.parts[first].level) and not (page.is_fixed[first] or page.record[first])
+
+    def _first_text(self, place: int) -> int:
+        parts = self._page.parts
+        return next((inner for inner in range(place, parts[place].end) if parts[inner].text), 0)
+
+    @property
+    def _body_block_chars(self) -> float:
+        return self._page.nodes[self._body.first].block_chars
+
+
+def _sums(values: Iterable[float]) -> list[float]:
+    return list(accumulate(values, initial=0))

@@ -1,14 +1,16 @@
 """Extracting the main text of web pages through wrappers that are inferred host by host.
 
-Every page takes part in its host's wrapper (see ``wrappers``). Each task aligns the pages that it
-reads, and only wrappers are shuffled, so a host with a third of all pages is no slower than others.
-A page is then matched with the wrapper, whose record of each slot says where the article is
-(see ``articles``). Pages are shuffled only if their wrapper is too large to go with each of them.
+A first pass counts the class names and ids of each host, so that those which vary from page to page
+resolve into one slot. Each task then aligns the pages that it reads (see ``wrappers``) and hands over
+one row per slot, and Spark merges those rows slot by slot. A host with a third of all pages is therefore
+no slower than others, and its wrapper grows with its layouts and not with its pages. Last, each page is
+matched with its wrapper, whose figures say where the article is (see ``articles``).
 """
 
 import math
-from collections.abc import Iterable
-from functools import lru_cache
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,34 +18,40 @@ from pyspark.sql import functions as F
 
 from fieldmetrics.llm import wrappers
 from fieldmetrics.llm.articles import main_text
-from fieldmetrics.llm.markup import parse
-from fieldmetrics.llm.tasks import Batches, map_batches, map_groups, text_slices
-from fieldmetrics.llm.wrappers import Node
-from fieldmetrics.storage import materialize, staged
-
-_WRAPPERS = "host string, n_pages bigint, wrapper string, pattern string"
-_TEXTS = "page_id bigint, url string, text string, fits_wrapper boolean"
-# A task that holds more than this hands its wrappers over to be merged, and begins new ones.
-_HOSTS_IN_MEMORY, _NODES_IN_MEMORY = 1000, 200_000
-_BROADCAST_BYTES = 64 << 20
-# A wrapper up to this size goes with every page. A larger one is sent once for a share of its host's pages.
-_INLINE_BYTES = 64 << 10
-_SHARE_BYTES = 4 << 20
+from fieldmetrics.llm.expressions import Expression
+from fieldmetrics.llm.hosts import map_with_host_rows, with_host
+from fieldmetrics.llm.markup import names_in, parse
+from fieldmetrics.llm.tasks import Batches, map_batches, text_slices
+from fieldmetrics.llm.wrappers import Node, Wrapper
+from fieldmetrics.storage import materialize, settled
+
+_SUMS = ("pages", "count", "chars", "blocks", "prose", "sentences", "distinct")
+_NODES = (
+    "host string, slot bigint, tag string, name string, content string, constants array<bigint>,"
+    f" witnesses array<bigint>, {', '.join(f'{name} bigint' for name in _SUMS)}"
+)
+# A name belongs to the template if it is on two pages, and on at least this share of the host's pages.
+_TEMPLATE_SHARE = 0.001
+# A task that holds more nodes than this hands them over to be merged, and begins new wrappers.
+_NODES_IN_MEMORY = 100_000
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """One row per ``host``, with ``n_pages``, the stored ``wrapper`` and its readable ``pattern``.
+    """One row per ``host`` and ``slot``, with the fields of :class:`wrappers.Node`.
 
-    A wrapper keeps every part of its host's pages, however rare, so it grows with the number of different
-    parts, and a task must be able to hold it. Pages without a host have no wrapper.
+    Every part of every page is counted in some slot. Pages without a host have no wrapper.
     """
-    known = _with_host(pages).where(F.col("host").isNotNull()).select("host", "html")
-    with staged(map_batches(known, _infer, "host string, wrapper string")) as parts:
-        # Two levels of merging, so that neither sees more than about the root of a host's parts.
-        most_parts = parts.groupBy("host").count().agg(F.max("count")).first()[0] or 1
-        salted = parts.withColumn("salt", F.pmod(F.xxhash64("wrapper"), F.lit(math.isqrt(most_parts))))
-        merged = map_groups(salted, ["host", "salt"], _merge, _WRAPPERS)
-        return materialize(map_groups(merged, ["host"], _merge, _WRAPPERS))
+
+    def merged() -> DataFrame:
+        known = with_host(pages).where(F.col("host") != "")
+        nodes = materialize(map_with_host_rows(known, _template_names(known), _names, _infer, _NODES))
+        # Two levels of merging, so that neither sees more than about the root of a slot's rows.
+        roots = nodes.where(F.col("slot") == wrappers.ROOT)
+        most_rows = roots.groupBy("host").count().agg(F.max("count")).first()[0] or 1
+        salt = F.pmod(F.xxhash64("witnesses", "chars"), F.lit(math.isqrt(most_rows)))
+        return _merged(_merged(nodes.withColumn("salt", salt), "salt"))
+
+    return settled(pages.sparkSession, merged)
 
 
 def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None) -> DataFrame:
@@ -51,97 +59,107 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None)
 
     Wrappers are inferred from these pages unless they are given. ``fits_wrapper`` says whether the
     page is in its wrapper's language. If it isn't, or has no host, the unknown parts are judged by
-    the page alone, so nothing is lost. A null or empty page has an empty text. Every row gets a
-    result, repeated or not, and other columns are ignored.
+    the page alone, so nothing is lost. Pages may be of any length and depth, and a null or empty one has
+    an empty text. Every row gets a result, repeated or not; an empty table gives an empty one, and other
+    columns are ignored.
     """
-    table = (infer_wrappers(pages) if host_wrappers is None else host_wrappers).select("host", "wrapper")
-    table, pages = table.withColumn("size", F.octet_length("wrapper")), _with_host(pages)
-    is_large = F.coalesce("size", F.lit(0)) > _INLINE_BYTES
-    inline = table.withColumn("wrapper", F.when(~is_large, F.col("wrapper")))
-    row_bytes = F.octet_length(F.concat_ws("", "host", "wrapper"))
-    size, n_large = inline.agg(F.sum(row_bytes), F.count_if(is_large)).first()
-    joined = pages.join(F.broadcast(inline) if (size or 0) <= _BROADCAST_BYTES else inline, "host", "left")
-    texts = map_batches(joined.where(~is_large), _extract, _TEXTS)
-    if not n_large:
-        return texts
-    shares = _in_shares(joined.where(is_large).drop("wrapper"), table.select("host", "wrapper"))
-    return texts.unionByName(map_batches(shares, _extract_shares, _TEXTS))
-
-
-def _in_shares(pages: DataFrame, host_wrappers: DataFrame) -> DataFrame:
-    """Deal each host's pages into shares, each of which follows one row with the host's wrapper.
-
-    A share is about the wrapper's ``size`` at least, so that the copies weigh no more than the pages.
-    """
-    n_shares = F.floor(F.sum(F.octet_length("html")) / F.greatest(F.max("size"), F.lit(_SHARE_BYTES))) + 1
-    counts = materialize(pages.groupBy("host").agg(n_shares.alias("n_shares")))
-    own_share = F.pmod(F.xxhash64("page_id", "url", "html"), F.col("n_shares"))
-    each_share = F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1))
-    dealt = pages.join(counts, "host").withColumn("share", own_share)
-    copies = host_wrappers.join(counts, "host").withColumn("share", each_share)
-    rows = dealt.unionByName(copies, allowMissingColumns=True).repartition("host", "share")
-    return rows.sortWithinPartitions("host", "share", F.col("wrapper").isNull())
-
-
-def _with_host(pages: DataFrame) -> DataFrame:
-    url = F.col("url").cast("string")
-    host = F.lower(F.regexp_extract(url, r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]*)", 1))
-    page = F.coalesce(F.make_valid_utf8(F.col("html").cast("string")), F.lit(""))
-    return pages.select(
-        F.col("page_id").cast("bigint"), url, F.nullif(host, F.lit("")).alias("host"), page.alias("html")
+    nodes = infer_wrappers(pages) if host_wrappers is None else host_wrappers
+    schema = "page_id bigint, url string, text string, fits_wrapper boolean"
+    return map_with_host_rows(with_host(pages), nodes, _wrapper_and_names, _extract, schema)
+
+
+def host_pattern(host_wrappers: DataFrame, host: str) -> str:
+    """One host's wrapper, for a person to read."""
+    rows = host_wrappers.where(F.col("host") == host).toArrow().to_pylist()
+    return wrappers.pattern(_wrapper_and_names(rows)[0])
+
+
+def _template_names(pages: DataFrame) -> DataFrame:
+    """The names of each host with several pages. The empty name is among them, as every page counts it."""
+    counts = map_batches(pages.select("host", "html"), _count_names, "host string, name string, pages bigint")
+    counts = materialize(counts.groupBy("host", "name").agg(F.sum("pages").alias("pages")).where("pages > 1"))
+    totals = counts.where(F.col("name") == "").select("host", F.col("pages").alias("all_pages"))
+    names = counts.join(totals, "host").where(F.col("pages") >= _TEMPLATE_SHARE * F.col("all_pages"))
+    return materialize(names.select("host", "name"))
+
+
+def _merged(nodes: DataFrame, *further_keys: str) -> DataFrame:
+    constants = F.collect_set("constants")
+    witnesses = F.sort_array(F.array_distinct(F.flatten(F.collect_set("witnesses"))))
+    summed = nodes.groupBy("host", "slot", "tag", "name", *further_keys).agg(
+        F.sort_array(F.collect_set("content")).alias("content"),
+        F.aggregate(constants, constants[0], lambda kept, own: F.array_intersect(kept, own)).alias("constants"),
+        F.slice(witnesses, 1, 2 * wrappers.WITNESSES).alias("witnesses"),
+        *[F.sum(name).alias(name) for name in _SUMS],
     )
+    return map_batches(summed.drop(*further_keys), _align_contents, _NODES)
 
 
-def _infer(batches: Batches) -> Batches:
-    piles: dict[str, list[Node]] = {}
-    n_nodes: dict[str, int] = {}
-
-    def handed_over() -> pa.RecordBatch:
-        columns = [list(piles), [wrappers.to_json(wrappers.align_all(pile)) for pile in piles.values()]]
-        piles.clear()
-        n_nodes.clear()
-        return pa.record_batch([pa.array(column, pa.string()) for column in columns], ["host", "wrapper"])
-
+def _count_names(batches: Batches) -> Batches:
     for pages in text_slices(batches, "html"):
-        hosts = pages["host"].to_pylist()
-        for host, page in zip(hosts, pages["html"].to_pylist()):
-            wrappers.pile_up(piles.setdefault(host, []), wrappers.infer(parse(page)))
-        for host in set(hosts):
-            n_nodes[host] = sum(1 for wrapper in piles[host] for _ in wrapper.walk())
-        if len(piles) > _HOSTS_IN_MEMORY or sum(n_nodes.values()) > _NODES_IN_MEMORY:
-            yield handed_over()
-    yield handed_over()
+        sources = zip(pages["host"].to_pylist(), pages["html"].to_pylist())
+        counts = Counter((host, name) for host, source in sources for name in {"", *names_in(source)})
+        yield pa.record_batch([*map(list, zip(*counts)), list(counts.values())], ["host", "name", "pages"])
+
+
+def _infer(slices: Iterator[tuple[pa.RecordBatch, list[set[str] | None]]]) -> Batches:
+    learnt: dict[str, Wrapper] = defaultdict(dict)
+    for pages, names in slices:
+        for host, source, own_names in zip(pages["host"].to_pylist(), pages["html"].to_pylist(), names):
+            page = parse(source, own_names)
+            wrappers.align(learnt[host], page, wrappers.slots_of(page))
+        if sum(map(len, learnt.values())) > _NODES_IN_MEMORY:
+            yield _as_rows(learnt)
+            learnt.clear()
+    if learnt:
+        yield _as_rows(learnt)
+
+
+def _align_contents(batches: Batches) -> Batches:
+    for nodes in batches:
+        contents = [
+            str(reduce(Expression.aligned, map(Expression.parse, own))) if own[1:] else own[0]
+            for own in nodes["content"].to_pylist()
+        ]
+        yield nodes.set_column(nodes.column_names.index("content"), "content", pa.array(contents, pa.string()))
+
+
+def _extract(slices: Iterator[tuple[pa.RecordBatch, list[tuple[Wrapper, set[str] | None]]]]) -> Batches:
+    for pages, known in slices:
+        texts, fits = [], []
+        for source, (wrapper, names) in zip(pages["html"].to_pylist(), known):
+            page = parse(source, names)
+            slots = wrappers.slots_of(page)
+            texts.append(main_text(page, slots, wrapper))
+            fits.append(wrappers.matches(wrapper, page, slots))
+        found = pages.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+        yield found.append_column("fits_wrapper", pa.array(fits, pa.bool_()))
+
+
+def _as_rows(learnt: dict[str, Wrapper]) -> pa.RecordBatch:
+    hosts, slots, nodes = zip(*((host, *entry) for host, wrapper in learnt.items() for entry in wrapper.items()))
+    digests = pa.list_(pa.int64())
+    return pa.record_batch(
+        {
+            "host": list(hosts),
+            "slot": list(slots),
+            "tag": [node.tag for node in nodes],
+            "name": [node.name for node in nodes],
+            "content": [str(node.content) for node in nodes],
+            "constants": pa.array([sorted(node.constants) for node in nodes], digests),
+            "witnesses": pa.array([node.witnesses for node in nodes], digests),
+            **{name: [getattr(node, name) for node in nodes] for name in _SUMS},
+        }
+    )
 
 
-def _merge(parts: pa.Table) -> pa.Table:
-    wrapper = wrappers.align_all(map(wrappers.from_json, sorted(parts["wrapper"].to_pylist())))
-    texts = {"wrapper": [wrappers.to_json(wrapper)], "pattern": [wrappers.pattern(wrapper)]}
-    return pa.table({"host": parts["host"][:1], "n_pages": [wrapper.count], **texts})
+def _names(rows: list[dict]) -> set[str] | None:
+    return {row["name"] for row in rows} or None
 
 
-def _extract(batches: Batches) -> Batches:
-    load = lru_cache(maxsize=_HOSTS_IN_MEMORY)(wrappers.from_json)
-    for pages in text_slices(batches, "html"):
-        yield _texts(pages, (stored and load(stored) for stored in pages["wrapper"].to_pylist()))
-
-
-def _extract_shares(batches: Batches) -> Batches:
-    wrapper = None
-    for rows in text_slices(batches, "html"):
-        page_wrappers = []
-        for stored in rows["wrapper"].to_pylist():
-            if stored is None:
-                page_wrappers.append(wrapper)
-            else:
-                wrapper = wrappers.from_json(stored)
-        yield _texts(rows.filter(rows["wrapper"].is_null()), page_wrappers)
-
-
-def _texts(pages: pa.RecordBatch, page_wrappers: Iterable[Node | None]) -> pa.RecordBatch:
-    texts, fits = [], []
-    for source, wrapper in zip(pages["html"].to_pylist(), page_wrappers):
-        page = parse(source)
-        texts.append(main_text(page, wrapper))
-        fits.append(wrapper is not None and wrappers.matches(wrapper, page))
-    found = pages.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
-    return found.append_column("fits_wrapper", pa.array(fits, pa.bool_()))
+def _wrapper_and_names(rows: list[dict]) -> tuple[Wrapper, set[str] | None]:
+    def node_of(row: dict) -> Node:
+        learnt = Expression.parse(row["content"]), frozenset(row["constants"]), row["witnesses"]
+        return Node(row["tag"], row["name"], *learnt, **{name: row[name] for name in _SUMS})
+
+    return {row["slot"]: node_of(row) for row in rows}, _names(rows)

@@ -1,4 +1,4 @@
-"""A page as a stream of block tags and texts, nested by its tags.
+"""A page as a stream of block tags and texts.
 
 Inline tags dissolve into the text around them, and scripts, styles and comments are left out.
 Missing end tags are made up for, so any string gives a result, in time linear in its length.
@@ -7,16 +7,27 @@ Missing end tags are made up for, so any string gives a result, in time linear i
 import html
 import re
 from collections import Counter
-from dataclasses import dataclass, field
+from collections.abc import Container
+from dataclasses import dataclass
 from functools import lru_cache
 
-# Elements that part blocks of text, and those of them that have no content.
-_BLOCKS = frozenset(
-    "address article aside blockquote body button caption center dd details dialog div dl dt fieldset"
-    " figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre"
-    " section select summary table tbody td tfoot th thead tr ul".split()
+TEXT = "#text"
+HEADING_LEVELS = {f"h{level}": level for level in range(1, 7)}
+# Elements that shape prose. Any other block element is a *box*, which holds prose or further boxes.
+PROSE_TAGS = frozenset(
+    [TEXT, *HEADING_LEVELS, *"address blockquote dd dl dt figcaption figure hgroup li ol p pre ul".split()]
 )
+TABLE_TAGS = frozenset("caption table tbody td tfoot th thead tr".split())
+# What markup says about an element: its tag or role declares that it is no part of an article, its name
+# suggests the same, or either of them suggests an article.
+DECLARED, FURNITURE, ARTICLE = "declared", "furniture", "article"
+
+_DECLARING_TAGS = frozenset("aside button dialog footer form menu nav select".split())
+_DECLARING_ROLES = frozenset("alert banner complementary contentinfo dialog navigation search".split())
+_OTHER_BOXES = "article body center details div fieldset header legend main section summary".split()
+_BLOCKS = PROSE_TAGS.union(TABLE_TAGS, _DECLARING_TAGS, _OTHER_BOXES)
 _BREAKS = frozenset({"br", "hr"})
+_EMPTY_TAGS = frozenset("area base col embed img input link meta param source track wbr".split())
 # Elements whose content is never text for the reader.
 _UNREAD = "script|style|title|textarea|template|noscript|iframe|svg"
 # The open elements that a start tag ends; nearly all of them end a paragraph.
@@ -30,85 +41,155 @@ _ENDED_BY = {
     "button": set(),
     "select": set(),
 }
-# Tags, and words in class names, ids and roles, that mark a site's furniture or its article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies dialog discussion foot footer header masthead menu"
-    " modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply"
-    " search share side sidebar social sponsor sponsored subscribe toolbar widget".split()
-)
-_ARTICLE_WORDS = frozenset("article articlebody content entry main post story".split())
 
-FURNITURE, ARTICLE = "furniture", "article"
-# Elements below this depth only part blocks; their text goes to the deepest one that is kept.
-_MAX_DEPTH = 60
+# Words of class names and ids. A name suggests furniture only if all its other words are about layout,
+# so ``share-links`` does and ``market-share`` doesn't.
+_ADVERT_WORDS = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    "banner breadcrumb breadcrumbs comment comments consent cookie cookies foot footer masthead menu modal"
+    " nav navbar navigation newsletter notice pager pagination popup related replies reply share sidebar"
+    " social subscribe toolbar widget".split()
+)
+_ARTICLE_WORDS = frozenset(
+    "abstract article articlebody callout caption code content entry intro lead main note post quote"
+    " standfirst story subtitle summary".split()
+)
+_LAYOUT_WORDS = _ARTICLE_WORDS | frozenset(
+    "area articles bar block body bottom box buttons container form inline inner item items left links list"
+    " outer page posts reader right section signup site slot text top unit user wrap wrapper".split()
+)
 
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"<]*+"|=\s*+'[^'<]*+'|=\s*+"[^"]{0,2000}+"|=)*+"""
+# A value with a ``<`` counts as quoted only if it also ends like one, so a stray quote swallows no text.
+_QUOTED = r"""(?:"[^"<]*+"|'[^'<]*+'|(?:"[^"]*+"|'[^']*+')(?![^\s/>]))"""
 _MARKUP = re.compile(
     rf"<(?:!--.*?(?:-->|\Z)|({_UNREAD})(?=[\s>])[^>]*+(?<!/)>.*?(?:</\1\s*>|\Z)"
-    rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)|[!?/][^>]*+(?:>|\Z))",
+    rf"|(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+{_QUOTED}|=)*+)(?:>|\Z)|[!?/][^>]*+(?:>|\Z))",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
-_NAMING = re.compile(r"""(?<![\w-])(class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_HIDDEN = re.compile(r"""\shidden(?=[\s=]|$)(?=(?:[^"]*"[^"]*")*[^"]*$)|display\s*:\s*none""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_MAY_MUTE = re.compile("hidden|none|class|id", re.IGNORECASE)
+_NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
-
-Label = tuple[str, str, str]
-
-
-@dataclass(slots=True)
-class Text:
-    """A block of text, and how many of its characters are in links."""
-
-    text: str
-    linked: int
+# Longer attributes are worked out each time, so that the cache stays small.
+_CACHED_CHARS = 200
 
 
 @dataclass(slots=True)
-class Element:
-    """A block element. Its label is its tag, its first class or id, and what those mark it as."""
-
-    label: Label
-    children: list["Element | Text"] = field(default_factory=list)
-
-
-def parse(page: str) -> Element:
-    """The page's blocks, with references decoded and each run of white space made one space."""
-    root = Element(("", "", ""))
-    opened, open_counts = [("", root)], Counter()
-    pieces, linked, in_link = [], 0, False
-    parts = _MARKUP.split(page)
-    # A last break ends the text that follows the page's last tag.
-    for text, closes, tag, attributes in zip(
-        parts[::5], [*parts[2::5], ""], [*parts[3::5], "br"], [*parts[4::5], ""]
-    ):
+class Part:
+    """A block element, or a block of text with the number of its characters that are ``linked``.
+
+    Parts refer to each other by their places in the page; all inside a part come before its ``end``.
+    ``name`` is the first class or the id, ``box`` the nearest box at or above the part, and ``level``
+    that of the heading that it lies in, or 0.
+    """
+
+    tag: str
+    name: str
+    mark: str
+    parent: int
+    end: int
+    box: int
+    level: int
+    text: str = ""
+    linked: int = 0
+
+
+def parse(page: str, names: Container[str] | None = None) -> list[Part]:
+    """A root and the page's blocks in order, with references decoded and white space squeezed.
+
+    If the ``names`` of the host's template are given, any other name counts as none.
+    """
+    reader = _Reader(names)
+    found = _MARKUP.split(page)
+    for text, closes, tag, attributes in zip(found[::5], found[2::5], found[3::5], found[4::5]):
         if text:
-            pieces.append(_decoded(text) if "&" in text else text)
-            linked += len(pieces[-1]) * in_link
-        tag = tag and tag.lower()
-        if tag == "a":
-            in_link = not closes
-        if tag not in _BLOCKS and tag not in _BREAKS:
+            reader.add_text(text)
+        if not tag:
             continue
-        if pieces:
-            if block := " ".join("".join(pieces).split()):
-                opened[-1][1].children.append(Text(block, min(linked, len(block))))
-            pieces, linked = [], 0
-        if closes:
-            remaining = open_counts[tag] - 1
-            while open_counts[tag] > remaining >= 0:
-                open_counts[opened.pop()[0]] -= 1
-            in_link = False
-        elif tag in _BLOCKS:
-            while opened[-1][0] in _ENDED_BY.get(tag, ("p",)):
-                open_counts[opened.pop()[0]] -= 1
-            element = opened[-1][1]
-            if len(opened) < _MAX_DEPTH:
-                element.children.append(element := Element(_label(tag, attributes)))
-            opened.append((tag, element))
-            open_counts[tag] += 1
-    return root
+        tag = tag.lower()
+        if tag in _BREAKS:
+            reader.end_text()
+        elif tag not in _BLOCKS:
+            reader.pass_inline(tag, bool(closes), attributes)
+        elif closes:
+            reader.close(tag)
+        else:
+            reader.open(tag, attributes)
+    reader.add_text(found[-1])
+    reader.close("")
+    return reader.parts
+
+
+def names_in(page: str) -> set[str]:
+    """The names of a page's parts, found without building them."""
+    tags = {(tag.lower(), attributes) for _, closes, tag, attributes in _MARKUP.findall(page) if not closes}
+    return {_label(tag, attributes)[0] for tag, attributes in tags if tag in _BLOCKS}
+
+
+class _Reader:
+    def __init__(self, names: Container[str] | None):
+        self._names = names
+        self.parts = [Part("", "", "", 0, 1, 0, 0)]
+        # The place of each open element, and whether it lies in an article or a section.
+        self._opened = [(0, False)]
+        self._open_counts = Counter([""])
+        self._pieces: list[str] = []
+        self._linked = 0
+        self._in_link = False
+        # An inline element whose text is left out: its tag, how often that is open, and the blocks above it.
+        self._muted_tag, self._muted_count, self._muted_depth = "", 0, 0
+
+    def add_text(self, text: str) -> None:
+        if not self._muted_count:
+            self._pieces.append(_decoded(text) if "&" in text else text)
+            self._linked += len(self._pieces[-1]) * self._in_link
+
+    def end_text(self) -> None:
+        if not self._pieces:
+            return
+        if text := " ".join("".join(self._pieces).split()):
+            parent, linked = self._opened[-1][0], min(self._linked, len(text))
+            above = self.parts[parent]
+            self.parts.append(Part(TEXT, "", "", parent, len(self.parts) + 1, above.box, above.level, text, linked))
+        self._pieces, self._linked = [], 0
+
+    def pass_inline(self, tag: str, closes: bool, attributes: str) -> None:
+        if tag == "a":
+            self._in_link = not closes
+        if self._muted_count:
+            self._muted_count += (tag == self._muted_tag) * (-1 if closes else 1)
+        elif attributes and not closes and _MAY_MUTE.search(attributes) and _label(tag, attributes)[1]:
+            self._muted_tag, self._muted_count, self._muted_depth = tag, 1, len(self._opened)
+
+    def open(self, tag: str, attributes: str) -> None:
+        self.end_text()
+        while self.parts[self._opened[-1][0]].tag in _ENDED_BY.get(tag, ("p",)):
+            self._close_innermost()
+        (parent, in_article), place = self._opened[-1], len(self.parts)
+        name, mark = _label(tag, attributes)
+        if "header" in (tag, name.rpartition("-")[2]) and not (mark or in_article):
+            mark = FURNITURE
+        if self._names is not None and name not in self._names:
+            name = ""
+        above = self.parts[parent]
+        box, level = above.box if tag in PROSE_TAGS else place, HEADING_LEVELS.get(tag, above.level)
+        self.parts.append(Part(tag, name, mark, parent, place + 1, box, level))
+        self._opened.append((place, in_article or mark == ARTICLE or tag == "section"))
+        self._open_counts[tag] += 1
+
+    def close(self, tag: str) -> None:
+        self.end_text()
+        self._in_link = False
+        remaining = self._open_counts[tag] - 1
+        while self._open_counts[tag] > remaining >= 0:
+            self._close_innermost()
+
+    def _close_innermost(self) -> None:
+        element = self.parts[self._opened.pop()[0]]
+        element.end = len(self.parts)
+        self._open_counts[element.tag] -= 1
+        if len(self._opened) < self._muted_depth:
+            self._muted_count = 0
 
 
 def _decoded(text: str) -> str:
@@ -116,26 +197,36 @@ def _decoded(text: str) -> str:
     return html.unescape(_LONG_NUMBER.sub(r"&#\1", text) if "&#" in text else text)
 
 
+def _label(tag: str, attributes: str) -> tuple[str, str]:
+    """An element's name and mark. An inline element is marked only if it is hidden or an advert."""
+    return (_read_label if len(attributes) <= _CACHED_CHARS else _read_label.__wrapped__)(tag, attributes)
+
+
 @lru_cache(maxsize=4096)
-def _label(tag: str, attributes: str) -> Label:
-    values = {found[0].lower(): "".join(found[1:]) for found in _NAMING.findall(attributes)}
+def _read_label(tag: str, attributes: str) -> tuple[str, str]:
+    if tag in ("html", "body") or tag in _EMPTY_TAGS:
+        return "", ""
+    values = {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(attributes))}
     names = f"{values.get('class', '')} {values.get('id', '')}".split()
-    words, leading = _words(" ".join(values.values())), _words(" ".join(names[:1]))
-    if tag == "body":
-        mark = ""
-    elif tag in ("article", "main") and not words & {"comment", "reply"}:
-        mark = ARTICLE
-    elif tag in _FURNITURE_TAGS or leading & _FURNITURE_WORDS or _HIDDEN.search(attributes):
-        mark = FURNITURE
-    elif words & _FURNITURE_WORDS and not leading & _ARTICLE_WORDS:
+    is_hidden = "hidden" in values or _NOT_DISPLAYED.search(values.get("style", ""))
+    if tag not in _BLOCKS:
+        is_muted = is_hidden or any(_suggests(name, _ADVERT_WORDS) for name in names)
+        return "", DECLARED if is_muted and not attributes.endswith("/") else ""
+    if is_hidden or tag in _DECLARING_TAGS or values.get("role") in _DECLARING_ROLES:
+        mark = DECLARED
+    elif tag not in HEADING_LEVELS and any(_suggests(name, _FURNITURE_WORDS) for name in names):
         mark = FURNITURE
     else:
-        mark = ARTICLE if words & _ARTICLE_WORDS else ""
+        hints = [tag, *names, values.get("role", ""), values.get("itemprop", "")]
+        mark = ARTICLE if any(_words(hint) & _ARTICLE_WORDS for hint in hints) else ""
     # Numbers differ from page to page, so they are no part of a template.
-    return tag, re.sub(r"\d+", "", names[0][:40]) if names else "", mark
+    return re.sub(r"\d+", "", names[0]) if names else "", mark
+
+
+def _suggests(name: str, telling: frozenset[str]) -> bool:
+    own = _words(name) - _LAYOUT_WORDS
+    return bool(own) and own <= telling
 
 
-def _words(names: str) -> set[str]:
-    """The words of these names, but for those like ``has-sidebar``, which are about something else."""
-    own = re.sub(r"(?i)\b(?:has|with|no)[-_]\S*", "", names)
-    return {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", own)}
+def _words(name: str) -> set[str]:
+    return {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)}

@@ -1,273 +1,182 @@
-"""Wrappers: union-free regular expressions that describe the pages of one host.
+"""Wrappers: the nested expressions that describe one host's pages, with what was seen in each slot.
 
-After Crescenzi, Mecca and Merialdo, "RoadRunner" (VLDB 2001). A wrapper starts as one page and is
-aligned with further ones. Texts that differ become a slot, what only one side has becomes optional,
-and what comes again becomes a repeated group. Two wrappers align in the same way as a wrapper and a
-page, so parts of a host can be learnt apart and then combined.
-
-No key occurs twice among a node's children, which makes matching deterministic.
+A *slot* is a place in the host's template, identified by a hash of the way to it from the root. A wrapper
+has one node per slot. Each page is aligned with it in turn: an element's children with the node's
+expression (see ``expressions``), and a slot's texts with those that it has always held. Texts that
+mismatch drop out, which leaves a varying slot. Nodes add up, so they can be merged as rows of a table.
 """
 
-import json
+import heapq
+import math
 import zlib
-from bisect import bisect_right
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
 from dataclasses import dataclass, field
-from functools import reduce
-from itertools import accumulate
-
-from fieldmetrics.llm.markup import Element, Label, Text
 
-TEXT: Label = ("#text", "", "")
-# Unnamed elements with these tags are told apart by how they begin.
-_GENERIC_TAGS = frozenset({"div", "section", "table", "td", "tr", "ul"})
-# A text is part of the template once it is the same on this many pages with different articles.
-_WITNESSES = 3
+from xxhash import xxh3_64_intdigest
 
+from fieldmetrics.llm.expressions import Expression
+from fieldmetrics.llm.markup import TEXT, Part
 
-@dataclass(slots=True)
-class ChildIndex:
-    """Each child's place, the number of required children before each place, and the children's tags."""
+ROOT = 0
+# A slot's figures are trusted once it was seen with this many different articles. A text that shares its
+# slot with varying ones may recur by chance, and needs twice as many to count as fixed.
+WITNESSES = 3
 
-    places: dict[str, int]
-    required_before: list[int]
-    tags: set[str]
+# Unnamed elements with these tags are told apart by how they begin, up to this many tags deep.
+_GENERIC_TAGS = frozenset({"article", "div", "section", "table", "td", "tr", "ul"})
+_OPENING_TAGS = 3
+_SENTENCE_ENDS = tuple(".!?…\"”»。！？")
 
 
 @dataclass(slots=True)
 class Node:
-    """An element with the expression for its content, or a text, and what was seen in its place.
+    """A slot, and sums over the ``pages`` that have it and its ``count`` of occurrences on them.
 
-    ``groups`` holds the first and last child of each repeated group. ``text`` is the one text that
-    a text node has always had, or ``None`` for a slot; ``witnesses`` are pages that it was seen on.
+    ``chars`` and ``blocks`` measure all text at or below the slot, and ``prose`` weighs a box's own.
+    For a text slot, ``sentences`` counts the texts that end like one, ``distinct`` each page's different
+    texts, and ``constants`` has the digests of those that are on every page.
     """
 
-    key: str
-    label: Label
-    count: int = 1
-    chars: int = 0
-    linked: int = 0
-    text: int | None = None
+    tag: str
+    name: str
+    content: Expression
+    constants: frozenset[int]
     witnesses: list[int] = field(default_factory=list)
-    optional: bool = False
-    groups: list[tuple[int, int]] = field(default_factory=list)
-    children: dict[str, "Node"] = field(default_factory=dict)
-    _index: ChildIndex | None = field(default=None, init=False, repr=False, compare=False)
+    pages: int = 0
+    count: int = 0
+    chars: int = 0
+    blocks: int = 0
+    prose: int = 0
+    sentences: int = 0
+    distinct: int = 0
 
     @property
-    def index(self) -> ChildIndex:
-        """Made once, so that the time to match a page doesn't grow with the wrapper."""
-        if self._index is None:
-            self._index = ChildIndex(
-                {key: place for place, key in enumerate(self.children)},
-                list(accumulate((not child.optional for child in self.children.values()), initial=0)),
-                {child.label[0] for child in self.children.values()},
-            )
-        return self._index
+    def is_attested(self) -> bool:
+        """Whether enough different pages have the slot for its figures to mean anything."""
+        return len(self.witnesses) >= WITNESSES
 
     @property
-    def is_template_text(self) -> bool:
-        """Whether this text belongs to the site rather than to any one page."""
-        return self.text is not None and len(self.witnesses) >= _WITNESSES
-
-    def repeats(self, key: str) -> bool:
-        """Whether the child with this key lies in a repeated group."""
-        return key in self.children and _group_at(self.groups, self.index.places[key]) is not None
-
-    def walk(self) -> Iterator["Node"]:
-        """This node and all below it, parents first."""
-        yield self
-        for child in self.children.values():
-            yield from child.walk()
-
-
-def key_of(part: Element | Text, depth: int = 3) -> str:
-    """What must be equal for two parts of pages to be aligned."""
-    if isinstance(part, Text):
-        return "#text"
-    key = " ".join(part.label)
-    if part.label[0] in _GENERIC_TAGS and not part.label[1] and part.children and depth:
-        first = part.children[0]
-        is_link = isinstance(first, Text) and 2 * first.linked > len(first.text)
-        return f"{key}>{'#link' if is_link else key_of(first, depth - 1)}"
-    return key
-
-
-def infer(page: Element) -> Node:
-    """The wrapper of a single page, in which whatever repeats is already a group."""
-    texts: list[tuple[Node, str]] = []
-
-    def node_of(part: Element | Text) -> Node:
-        if isinstance(part, Text):
-            texts.append((Node("#text", TEXT, 1, len(part.text), part.linked, _digest(part.text)), part.text))
-            return texts[-1][0]
-        node = Node(key_of(part), part.label)
-        stream = [node_of(child) for child in part.children]
-        for child in stream:
-            if node.children.setdefault(child.key, child) is not child:
-                align(node.children[child.key], child)
-        if len(stream) > len(node.children):
-            _resolve(node, [([child.key for child in stream], [])])
-        return node
-
-    wrapper = node_of(page)
-    witness = _digest(max((text for _, text in texts), key=len, default=""))
-    for node, _ in texts:
-        node.witnesses = [witness]
-    return wrapper
-
+    def varies(self) -> bool:
+        """Whether any two pages have different texts here."""
+        return self.distinct > self.pages * len(self.constants)
 
-def align(wrapper: Node, other: Node) -> Node:
-    """Generalise ``wrapper`` so that it also matches all that ``other`` does, which is used up."""
-    wrapper._index = None
-    wrapper.count += other.count
-    wrapper.chars += other.chars
-    wrapper.linked += other.linked
-    wrapper.optional |= other.optional
-    if wrapper.text != other.text:
-        wrapper.text = None
-    if len(wrapper.witnesses) < _WITNESSES and other.witnesses:
-        wrapper.witnesses = sorted({*wrapper.witnesses, *other.witnesses})[:_WITNESSES]
-
-    ours, theirs = list(wrapper.children), list(other.children)
-    for key, child in other.children.items():
-        if wrapper.children.setdefault(key, child) is not child:
-            align(wrapper.children[key], child)
-    if ours != theirs or (other.groups and other.groups != wrapper.groups):
-        wrapper.children = {key: wrapper.children[key] for key in _interleave(ours, theirs)}
-        _resolve(wrapper, [(ours, wrapper.groups), (theirs, other.groups)])
-    return wrapper
-
-
-def pile_up(pile: list[Node], wrapper: Node) -> None:
-    """Add a wrapper to a pile, in which those of about as many pages are aligned with each other.
-
-    Aligning each page with one growing wrapper would take quadratic time where every page brings new keys.
-    """
-    while pile and pile[-1].count < 2 * wrapper.count:
-        wrapper = align(pile.pop(), wrapper)
-    pile.append(wrapper)
-
-
-def align_all(parts: Iterable[Node]) -> Node:
-    """The wrapper that matches all that one or more parts do, which are used up."""
-    pile: list[Node] = []
-    for part in parts:
-        pile_up(pile, part)
-    return reduce(align, pile)
-
-
-def matches(wrapper: Node, part: Element | Text) -> bool:
-    """Whether a page, or a part of one, is in the wrapper's language."""
-    if isinstance(part, Text):
-        return wrapper.text in (None, _digest(part.text))
-    keys = [key_of(child) for child in part.children]
-    if not wrapper.children.keys() >= set(keys):
-        return False
-    places, required = wrapper.index.places, wrapper.index.required_before
-    passed = _passed_over([places[key] for key in keys], wrapper.groups, len(places))
-    return all(span is not None and required[span[0]] == required[span[1]] for span in passed) and all(
-        matches(wrapper.children[key], child) for key, child in zip(keys, part.children)
-    )
-
-
-def prune(wrapper: Node, max_nodes: int) -> Node:
-    """Forget all but the most frequent parts, for a short :func:`pattern`. Extraction needs them all."""
-    _, *parts = wrapper.walk()
-    if len(parts) >= max_nodes:
-        frequent = set(map(id, sorted(parts, key=lambda node: -node.count)[: max_nodes - 1]))
-        for node in wrapper.walk():
-            node._index = None
-            kept = [id(child) in frequent for child in node.children.values()]
-            spans = [(sum(kept[:first]), sum(kept[: last + 1]) - 1) for first, last in node.groups]
-            node.groups = [(first, last) for first, last in spans if first <= last]
-            node.children = {key: child for (key, child), keep in zip(node.children.items(), kept) if keep}
+    @property
+    def block_chars(self) -> float:
+        """The mean length of a block of text."""
+        return self.chars / max(self.blocks, 1)
+
+    def fixes(self, text: str) -> bool:
+        """Whether a text in this slot belongs to the site rather than to any one page."""
+        if not self.constants or _digest(text) not in self.constants:
+            return False
+        if not self.varies:
+            return self.is_attested
+        # Where most texts of a varying slot recur, the pages are near copies of one article.
+        return len(self.witnesses) >= 2 * WITNESSES and 2 * self.pages * len(self.constants) <= self.distinct
+
+
+Wrapper = dict[int, Node]
+
+
+def slots_of(page: list[Part]) -> list[int]:
+    """The slot of each part."""
+    slots = [ROOT]
+    for place, part in enumerate(page[1:], 1):
+        key, outer = f"{part.tag} {part.name} {part.mark}", part
+        for inner in range(place + 1, place + 1 + _OPENING_TAGS):
+            if outer.tag not in _GENERIC_TAGS or outer.name or outer.end == inner:
+                break
+            outer = page[inner]
+            key += f">{outer.tag} {outer.name} {2 * outer.linked > len(outer.text)}"
+        slots.append(xxh3_64_intdigest(key.encode(), slots[part.parent]) >> 1)
+    return slots
+
+
+def prose_weight(page: list[Part], block: Part) -> int:
+    """How much a block speaks for its box holding an article. Several paragraphs outweigh one as long."""
+    size = len(block.text) - block.linked
+    if block.level:
+        return min(size, 1)
+    if block.parent == block.box:
+        return math.ceil(size**0.75 / 2)
+    return math.ceil(max(size, page[block.parent].tag == "p") ** 0.75)
+
+
+def align(wrapper: Wrapper, page: list[Part], slots: list[int]) -> Wrapper:
+    """Generalise a wrapper, in place, so that it also matches this page, and add the page's figures."""
+    texts: dict[int, set[int]] = defaultdict(set)
+    for part, slot in zip(page, slots):
+        if part.text:
+            texts[slot].add(_digest(part.text))
+    chars, blocks = [len(part.text) for part in page], [int(part.tag == TEXT) for part in page]
+    for place in range(len(page) - 1, 0, -1):
+        chars[page[place].parent] += chars[place]
+        blocks[page[place].parent] += blocks[place]
+
+    for place, (part, slot, stream) in enumerate(zip(page, slots, _streams(page, slots))):
+        if (node := wrapper.get(slot)) is None:
+            constants = frozenset(texts.get(slot, ()))
+            node = wrapper[slot] = Node(part.tag, part.name, Expression.of_stream(stream), constants)
+        elif not node.content.accepts(stream):
+            node.content = node.content.aligned(Expression.of_stream(stream))
+        node.count += 1
+        node.chars += chars[place]
+        node.blocks += blocks[place]
+        if part.text:
+            node.sentences += part.text.endswith(_SENTENCE_ENDS)
+            wrapper[slots[part.box]].prose += prose_weight(page, part)
+
+    witness = _digest("".join(heapq.nlargest(3, (part.text for part in page), len)))
+    for slot in set(slots):
+        node = wrapper[slot]
+        node.pages += 1
+        if slot in texts:
+            node.distinct += len(texts[slot])
+            node.constants &= texts[slot]
+        if len(node.witnesses) < 2 * WITNESSES and witness not in node.witnesses:
+            node.witnesses.append(witness)
     return wrapper
 
 
-def pattern(node: Node) -> str:
-    """The expression in the usual notation, such as ``<ul>(<li>#SLOT</li>)+</ul>``."""
-    if node.label == TEXT:
-        return "#SLOT" if node.text is None else "#FIXED"
-    terms = [f"({pattern(child)})?" if child.optional else pattern(child) for child in node.children.values()]
-    for first, last in node.groups:
-        terms[first] = f"({terms[first]}"
-        terms[last] += ")+"
-    tag, name, _ = node.label
-    return f"<{tag}{name and '.'}{name}>{''.join(terms)}</{tag}>" if tag else "".join(terms)
-
-
-def to_json(wrapper: Node) -> str:
-    """The wrapper as text that can be stored in a table."""
-    names = [name for name in Node.__slots__ if name != "_index"]
-    return json.dumps(wrapper, default=lambda node: [getattr(node, name) for name in names])
-
+def nodes_of(wrapper: Wrapper, page: list[Part], slots: list[int]) -> list[Node]:
+    """Each part's node. Where the wrapper has none, it is made from this page alone."""
+    own = {} if all(slot in wrapper for slot in slots) else align({}, page, slots)
+    return [wrapper.get(slot) or own[slot] for slot in slots]
 
-def from_json(stored: str) -> Node:
-    """The inverse of :func:`to_json`."""
-
-    def node_of(key, label, *rest) -> Node:
-        *plain, groups, children = rest
-        nodes = {name: node_of(*child) for name, child in children.items()}
-        return Node(key, tuple(label), *plain, [tuple(group) for group in groups], nodes)
-
-    return node_of(*json.loads(stored))
-
-
-def _interleave(ours: list[str], theirs: list[str]) -> list[str]:
-    """Our keys in their order, with each of their own ones after the shared key that it follows."""
-    followers: dict[str | None, list[str]] = {key: [] for key in (None, *ours)}
-    anchor = None
-    for key in theirs:
-        if key in followers:
-            anchor = key
-        else:
-            followers[anchor].append(key)
-    return [key for anchor, keys in followers.items() for key in (anchor, *keys) if key is not None]
 
+def matches(wrapper: Wrapper, page: list[Part], slots: list[int]) -> bool:
+    """Whether a page is in the wrapper's language."""
+    return all(
+        node is not None
+        and node.content.accepts(stream)
+        and (not part.text or node.varies or _digest(part.text) in node.constants)
+        for part, node, stream in zip(page, map(wrapper.get, slots), _streams(page, slots))
+    )
 
-def _resolve(node: Node, sides: Iterable[tuple[list[str], list[tuple[int, int]]]]) -> None:
-    """Set a node's groups and optional children so that each side's stream of keys fits.
 
-    Wherever a stream steps back, or a side had a group, the children in between are repeated.
-    Whatever a stream then passes over is optional.
-    """
-    places, children = {key: place for place, key in enumerate(node.children)}, list(node.children.values())
-    walks = []
-    for keys, groups in sides:
-        walk = [places[key] for key in keys]
-        # Going through a group twice takes every step that any number of repetitions would.
-        for first, last in reversed(groups):
-            walk[first:first] = walk[first : last + 1]
-        walks.append(walk)
-    node.groups = []
-    for first, last in sorted({(to, at) for walk in walks for at, to in zip(walk, walk[1:]) if to <= at}):
-        if node.groups and first <= node.groups[-1][1]:
-            first, last = node.groups[-1][0], max(last, node.groups.pop()[1])
-        node.groups.append((first, last))
-    done = 0
-    for first, end in sorted(span for walk in walks for span in _passed_over(walk, node.groups, len(places))):
-        for child in children[max(first, done) : end]:
-            child.optional = True
-        done = max(done, end)
-
-
-def _passed_over(
-    walk: list[int], groups: list[tuple[int, int]], size: int
-) -> Iterator[tuple[int, int] | None]:
-    """The ranges ``[first, end)`` of places that a walk skips; ``None`` for a step back outside a group."""
-    for at, to in set(zip([-1, *walk], [*walk, size])):
-        if to > at:
-            yield at + 1, to
-        elif (group := _group_at(groups, to)) and at <= group[1]:
-            yield from ((at + 1, group[1] + 1), (group[0], to))
-        else:
-            yield None
-
-
-def _group_at(groups: list[tuple[int, int]], place: int) -> tuple[int, int] | None:
-    begun = bisect_right(groups, place, key=lambda group: group[0])
-    return groups[begun - 1] if begun and place <= groups[begun - 1][1] else None
+def pattern(wrapper: Wrapper) -> str:
+    """The whole wrapper in the usual notation, such as ``<ul>(<li>#SLOT</li>)+</ul>``."""
+    parents_first, written = [ROOT], {}
+    for slot in parents_first:
+        parents_first.extend(wrapper[slot].content.tokens)
+    for slot in reversed(parents_first):
+        node = wrapper[slot]
+        optional = node.content.optional
+        inner = [("({})?" if child in optional else "{}").format(written.pop(child)) for child in node.content.tokens]
+        written[slot] = "".join(node.content.terms(inner))
+        if node.tag == TEXT:
+            written[slot] = "#SLOT" if node.varies else "#FIXED"
+        elif node.tag:
+            written[slot] = f"<{node.tag}{node.name and '.'}{node.name}>{written[slot]}</{node.tag}>"
+    return written[ROOT]
+
+
+def _streams(page: list[Part], slots: list[int]) -> list[list[int]]:
+    """The slots of each part's children."""
+    streams: list[list[int]] = [[] for _ in page]
+    for part, slot in zip(page[1:], slots[1:]):
+        streams[part.parent].append(slot)
+    return streams
 
 
 def _digest(text: str) -> int:

@@ -3,14 +3,16 @@
 import html
 import random
 import re
-from functools import reduce
+import zlib
 
 import pyarrow as pa
 import pytest
 
-from fieldmetrics.llm import extraction, queries, wrappers
+from fieldmetrics.llm import extraction, hosts, queries, wrappers
+from fieldmetrics.llm.articles import main_text
+from fieldmetrics.llm.expressions import Expression
 from fieldmetrics.llm.markup import parse
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, executed_plan
 from tests.llm.corpus import prose, stored_rows, table
 
 MENU = "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "News", "About us"))
@@ -61,8 +63,83 @@ def site(layout: str, count: int) -> list[tuple[str, str]]:
     return pages
 
 
-def learn(pages) -> wrappers.Node:
-    return reduce(wrappers.align, (wrappers.infer(parse(page)) for page in pages))
+def learn(pages) -> wrappers.Wrapper:
+    wrapper: wrappers.Wrapper = {}
+    for page in map(parse, pages):
+        wrappers.align(wrapper, page, wrappers.slots_of(page))
+    return wrapper
+
+
+def extract(source: str, wrapper: wrappers.Wrapper) -> str:
+    page = parse(source)
+    return main_text(page, wrappers.slots_of(page), wrapper)
+
+
+def fits(source: str, wrapper: wrappers.Wrapper) -> bool:
+    page = parse(source)
+    return wrappers.matches(wrapper, page, wrappers.slots_of(page))
+
+
+def class_name(number: int) -> str:
+    """A name without digits, since those are no part of a template."""
+    return "x" + str(number).translate(str.maketrans("0123456789", "bcdfghjklm"))
+
+
+def scrambled(layout: str) -> str:
+    def meaningless(found: re.Match) -> str:
+        return " ".join(class_name(zlib.crc32(name.encode())) for name in found[0].split())
+
+    return re.sub(r'(?:(?<=class=")|(?<=id="))[^"]*', meaningless, layout)
+
+
+def filled_in(layout: str, number: int) -> tuple[str, str]:
+    """A page and its main text. ``[+n]`` and ``[-n]`` are n varying words, and ``[=...]`` is kept text."""
+    kept = []
+
+    def text(found: re.Match) -> str:
+        words = found[2] if found[1] == "=" else prose(number * 1000 + found.start(), int(found[2]))
+        kept.extend([words] * (found[1] != "-"))
+        return words
+
+    return re.sub(r"\[([-+=])(.*?)\]", text, layout), "\n".join(kept)
+
+
+STORY = "<p>[+40]</p><p>[+35]</p><p>[+45]</p>"
+SUBSCRIBE = "Subscribe to our newsletter today!"
+HARD_CASES = {
+    "ids that sound like furniture": f"""<article><h1>[+6]</h1><h2 id="side-effects">[+3]</h2>{STORY}
+        <section id="market-share"><h2>[+3]</h2><p>[+20]</p></section></article>""",
+    "a section named like furniture": f"""<article><h1>[+6]</h1>{STORY}
+        <section id="cookies"><h2>[+3]</h2><p>[+20]</p></section><p>[+30]</p></article>""",
+    "headers of the article and its sections": f"""<header><h1>The Site</h1></header><article>
+        <header><h1>[+6]</h1><p>[+25]</p></header><section><header><h2>[+3]</h2></header>{STORY}</section>
+        <section><header><h2>[=Outlook]</h2></header><p>[+30]</p></section></article>""",
+    "fixed table heads": f"""<article><h1>[+6]</h1>{STORY}<h2>[=Figures]</h2>
+        <table><tr><th>[=Item]<th>[=Price]<tr><td>[+2]<td>[+1]<tr><td>[=Total]<td>[+1]</table></article>""",
+    "fixed headings": f"""<div class="content"><h2>[=Ingredients]</h2><ul><li>[+4]<li>[+4]</ul>
+        <h2>[=Method]</h2>{STORY}<h2>More recipes</h2></div>""",
+    "fixed headings of sections": f"""<h1>The Site</h1><section><h2>[=Ingredients]</h2><p>[+20]</p></section>
+        <section><h2>[=Method]</h2>{STORY}</section><div><p>[-20]</p></div>""",
+    "mostly a table": "<div><p>[+12]</p><table><tr><th>[=Name]<th>[=Remark]"
+    + "<tr><td>[+3]<td>[+30]" * 20
+    + "</table></div>",
+    "a teaser after the story": f"""<div id="content"><h1>[+6]</h1>{STORY}</div>
+        <article><h2>[-6]</h2><p>[-15]</p></article>""",
+    "a teaser before a story without a headline": f"""<article><h2>[-6]</h2><p>[-15]</p></article>
+        <div id="content">{STORY}</div>""",
+    "a teaser beside an article": f"<article><h1>[+6]</h1>{STORY}</article><article><p>[-9]<p>[-9]</article>",
+    "two parts": f"""<article><h1>[+6]</h1>{STORY}</article><div class="ad">[-8]</div>
+        <article><p>[+30]</p><p>[+30]</p></article><div><p>[-30]</p></div>""",
+    "two equal parts": f"<main><article>{STORY}</article><article>{STORY}</article></main>",
+    "named parts": f"""<div class="post"><h1>[+6]</h1><div class="intro"><p>[+30]</p></div>
+        <div class="text">{STORY}</div><div class="verdict"><h3>[=Verdict]</h3><p>[+15]</p></div></div>""",
+    "a notice among the paragraphs": f"<article><h1>[+6]</h1>{STORY}<p>{SUBSCRIBE}</p></article>",
+    "a notice under the headline": f"<article><h1>[+6]</h1><p>{SUBSCRIBE}</p>{STORY}</article>",
+    "notices within": f"""<article><h1>[+6]</h1>{STORY}<div><p>{SUBSCRIBE}</p></div><p>[+30]</p>
+        <p class="plea">{SUBSCRIBE}</p><p>[+30]</p></article>""",
+    "related links within": f"""<article><h1>[+6]</h1>{STORY}
+        <div class="more"><h3>See also</h3><ul><li><a>[-8]</a><li><a>[-8]</a></ul></div><p>[+30]</p></article>""",
+}
 
 
 def test_mismatches_become_slots_options_and_groups():
@@ -71,61 +148,105 @@ def test_mismatches_become_slots_options_and_groups():
     )
     expected = "<h1>#FIXED</h1>(<p>#FIXED</p>)?<dl>(<dt>#SLOT</dt><dd>#SLOT</dd>)+</dl>"
     assert wrappers.pattern(wrapper) == expected
-    assert wrappers.matches(wrapper, parse("<h1>Books</h1><dl>" + "<dt>X<dd>9" * 5))
+    assert fits("<h1>Books</h1><dl>" + "<dt>X<dd>9" * 5, wrapper)
     for stranger in ("<h1>Books</h1>", "<h1>Toys</h1><dl><dt>A<dd>1", "<h1>Books</h1><dl><dt>A<dt>B<dd>1"):
-        assert not wrappers.matches(wrapper, parse(stranger))
+        assert not fits(stranger, wrapper)
 
 
-def test_a_wrapper_matches_all_its_pages_however_it_was_put_together():
+def test_an_expression_accepts_its_streams_and_just_what_its_notation_says():
     rng = random.Random(0)
-    soup = [
-        "<p>", "</p>", "<div>", "</div>", "<h2>t</h2>", "<ul><li>", "</ul>", "<pre>x</pre>", "a", "b", "<br>"
-    ]
-    for _ in range(300):
+    for _ in range(500):
+        streams = [rng.choices(range(6), k=rng.randrange(6)) for _ in range(4)]
+        one, two, three, four = map(Expression.of_stream, streams)
+        merged = one.aligned(two).aligned(Expression.parse(str(three.aligned(four))))
+        assert all(map(merged.accepts, streams))
+        notation = re.compile(str(merged).replace(" ", ""))
+        for other in (rng.choices(range(7), k=rng.randrange(5)) for _ in range(20)):
+            assert merged.accepts(other) == bool(notation.fullmatch("".join(map(str, other))))
+
+
+def test_a_wrapper_matches_all_its_pages_and_their_order_changes_no_text():
+    rng = random.Random(0)
+    soup = "<p> </p> <div> </div> <h2>t</h2> <ul><li> </ul> <pre>x</pre> a b <br> <article> <nav> <td>".split()
+    soup += ["<h1>", "</h1>", "<section>", "<header>", '<div class="ad">', "<a>", "<table>", "<form>"]
+    for _ in range(600):
         pages = ["".join(rng.choices(soup, k=rng.randrange(14))) for _ in range(6)]
-        cut = rng.randint(1, 5)
-        wrapper = wrappers.align(learn(pages[:cut]), wrappers.from_json(wrappers.to_json(learn(pages[cut:]))))
-        assert all(wrappers.matches(wrapper, parse(page)) for page in pages), pages
-        texts = [
-            [extraction.main_text(parse(page), each) for page in pages]
-            for each in (wrapper, learn(pages[::-1]))
-        ]
-        assert texts[0] == texts[1]
+        wrapper, backwards = learn(pages), learn(pages[::-1])
+        assert all(fits(page, wrapper) for page in pages), pages
+        assert [extract(page, wrapper) for page in pages] == [extract(page, backwards) for page in pages]
 
 
+@pytest.mark.parametrize("naming", [str, scrambled])
 @pytest.mark.parametrize("layout", LAYOUTS)
-def test_only_the_article_is_extracted(layout):
-    pages = site(LAYOUTS[layout], 12)
+def test_only_the_article_is_extracted(layout, naming):
+    pages = site(naming(LAYOUTS[layout]), 12)
+    wrapper = learn(page for page, _ in pages)
+    assert [extract(page, wrapper) for page, _ in pages] == [text for _, text in pages]
+
+
+@pytest.mark.parametrize("naming", [str, scrambled])
+@pytest.mark.parametrize("case", HARD_CASES)
+def test_all_of_the_article_stays_and_nothing_else(case, naming):
+    layout = f"<body><nav><ul>{MENU}</ul></nav>{HARD_CASES[case]}<footer>[-9]</footer></body>"
+    pages = [filled_in(naming(layout), number) for number in range(8)]
     wrapper = learn(page for page, _ in pages)
-    assert [extraction.main_text(parse(page), wrapper) for page, _ in pages] == [text for _, text in pages]
+    assert [extract(page, wrapper) for page, _ in pages] == [text for _, text in pages]
+
+
+def test_the_figures_overrule_misleading_names():
+    layout = f'<div class="content"><p>[-9]</p></div><div class="sidebar"><h1>[+6]</h1>{STORY}</div>'
+    pages = [filled_in(layout, number) for number in range(8)]
+    assert extract(pages[0][0], learn(page for page, _ in pages)) == pages[0][1]
+
+
+@pytest.mark.parametrize("article", ["", "<h1>[+1]</h1>", "<p>[+1]</p>"])
+@pytest.mark.parametrize("count", [1, 8])
+def test_names_decide_between_an_advert_and_next_to_no_article(article, count):
+    layout = f'<div class="ad">[-30]</div><article>{article}</article><footer>[-30]</footer>'
+    pages = [filled_in(layout, number) for number in range(count)]
+    assert extract(pages[0][0], learn(page for page, _ in pages)) == pages[0][1]
+
+
+def test_hidden_and_advertising_spans_leave_their_paragraph_whole():
+    page = """<p>One <span class="ad">buy <span>now</span> too</span>two<span hidden>no</span>
+        <b style="display: none">no</b><img hidden><span class="ad-hoc">three</span><p><i hidden>no<p>four"""
+    assert extract(page, {}) == "One two three\nfour"
+
+
+@pytest.mark.parametrize("depth", [55, 65, 5000])
+def test_any_depth_gives_the_same_article(depth):
+    pages = site("<div>" * depth + LAYOUTS["semantic"], 4)
+    assert extract(pages[0][0], learn(page for page, _ in pages)) == pages[0][1]
+
+
+@pytest.mark.parametrize("size", [1900, 2100, 500_000])
+def test_markup_in_an_attribute_of_any_length_is_no_text(size):
+    for quote in "\"'":
+        assert extract(f"<p data-tip={quote}<b>{'x' * size}</b>{quote}>kept</p>", {}) == "kept"
+
+
+@pytest.mark.parametrize("shared", [30, 50])
+def test_names_with_a_long_common_beginning_are_different_slots(shared):
+    page = parse(f'<div class="{"x" * shared}a"></div><div class="{"x" * shared}b"></div>')
+    assert len(set(wrappers.slots_of(page))) == 3
 
 
 def test_the_wrapper_finds_an_article_that_is_shorter_than_its_advert():
     layout = '<div class="aa"><p>{other}</p></div><div class="bb"><p>{title}</p>{body}</div>'
     odd_one = layout.format(other=prose(1, 30), title="Brief.", body="")
     wrapper = learn([odd_one, *(page for page, _ in site(layout, 10))])
-    assert extraction.main_text(parse(odd_one), wrapper) == "Brief."
-    assert extraction.main_text(parse(odd_one), None) != "Brief."
+    assert extract(odd_one, wrapper) == "Brief." != extract(odd_one, {})
 
 
-def test_copies_of_one_page_do_not_turn_its_text_into_template():
+def test_copies_of_one_article_do_not_turn_its_text_into_template():
     [(page, text)] = site(LAYOUTS["semantic"], 1)
-    assert extraction.main_text(parse(page), learn([page] * 5)) == text
-
-
-def test_a_pruned_wrapper_loses_no_text():
-    pages = [
-        (f'<article><div class="{name}"><p>{name} text</p></div></article>', f"{name} text")
-        for name in "abcdefgh"
-    ]
-    wrapper = wrappers.prune(learn(page for page, _ in pages), max_nodes=5)
-    assert len(list(wrapper.walk())) <= 5
-    assert all(extraction.main_text(parse(page), wrapper) == text for page, text in pages)
-
-
-def class_name(number: int) -> str:
-    """A name without digits, since those are no part of a template."""
-    return "x" + str(number).translate(str.maketrans("0123456789", "bcdfghjklm"))
+    assert extract(page, learn([page] * 5)) == text
+    for layout in (
+        '<div class="ad">[-20]</div><article><h1>[=Same]</h1><p>[=Brief]</p></article>',
+        "<article><h1>[=Same]</h1><p>[=First]</p><p>[+30]</p><p>[=Last]</p></article>",
+    ):
+        pages = [filled_in(layout, number) for number in range(8)]
+        assert extract(pages[0][0], learn(page for page, _ in pages)) == pages[0][1]
 
 
 def many_layouts(count: int) -> list[tuple[str, str]]:
@@ -144,44 +265,58 @@ def large_template(count: int) -> list[tuple[str, str]]:
 
 
 @pytest.mark.parametrize("partitions", [1, 5])
-def test_hosts_of_over_a_thousand_nodes_keep_them_all(spark, partitions):
-    hosts = {"a": many_layouts(400), "b": large_template(6), "c": site(LAYOUTS["bare"], 6)}
-    rows = [(n, f"//{host}/", *page) for host, own in hosts.items() for n, page in enumerate(own)]
+def test_merged_rows_have_all_the_nodes_and_figures_of_aligning_page_by_page(spark, partitions):
+    sites = {"a": many_layouts(400), "b": large_template(6), "c": site(LAYOUTS["bare"], 6)}
+    rows = [(n, f"//{host}/", *page) for host, own in sites.items() for n, page in enumerate(own)]
     pages = table(spark, "pages", [row[:3] for row in rows]).repartition(partitions)
     learnt = extraction.infer_wrappers(pages)
-    texts = extraction.extract_main_text(pages, learnt)
-    assert_rows(texts, [(n, url, text, True) for n, url, _, text in rows])
+    assert_rows(extraction.extract_main_text(pages, learnt), [(n, url, text, True) for n, url, _, text in rows])
+    figures = "size(witnesses), size(constants), pages, count, chars, prose"
+    assert_rows(
+        learnt.selectExpr("host", "slot", *figures.split(",")),
+        [
+            (host, slot, len(node.witnesses), len(node.constants), node.pages, node.count, node.chars, node.prose)
+            for host, own in sites.items()
+            for slot, node in learn(page for page, _ in own).items()
+        ],
+    )
 
-    def statistics(wrapper: wrappers.Node) -> list[tuple]:
-        return sorted((node.key, node.count, node.chars, node.is_template_text) for node in wrapper.walk())
 
-    found = {row.host: statistics(wrappers.from_json(row.wrapper)) for row in learnt.collect()}
-    assert found == {host: statistics(learn(page for page, _ in own)) for host, own in hosts.items()}
+def test_names_that_vary_by_page_give_the_same_wrapper_for_ten_times_the_pages(spark, tmp_path):
+    def page(n: int) -> tuple[str, str]:
+        sections = "".join(f'<h2 id="{class_name(5 * n + k)}">[+2]</h2><p>[+5]</p>' for k in range(5))
+        return filled_in(f'<div class="frame"><div id="p{class_name(n)}">{sections}</div></div>', n)
+
+    rows = [(n, f"//{size}/", *page(n)) for size in (1000, 10_000) for n in range(size)]
+    table(spark, "pages", [row[:3] for row in rows]).write.parquet(f"{tmp_path}/pages")
+    pages = spark.read.parquet(f"{tmp_path}/pages")
+    learnt = extraction.infer_wrappers(pages)
+    expected = "<div.frame><div>(<h2>#SLOT</h2><p>#SLOT</p>)+</div></div>"
+    assert extraction.host_pattern(learnt, "1000") == extraction.host_pattern(learnt, "10000") == expected
+    texts = extraction.extract_main_text(pages, learnt)
+    assert_rows(texts, [(n, url, text, True) for n, url, _, text in rows])
+    assert not re.search("Join|Exchange", executed_plan(texts))
 
 
 def test_every_share_of_a_host_gets_the_whole_wrapper(spark, monkeypatch):
-    monkeypatch.setattr(extraction, "_INLINE_BYTES", 0)
-    monkeypatch.setattr(extraction, "_SHARE_BYTES", 1)
-    sites = enumerate(site(layout, 12) for layout in LAYOUTS.values())
+    monkeypatch.setattr(hosts, "_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(hosts, "_SHARE_BYTES", 1)
+    sites = enumerate(site(scrambled(layout), 12) for layout in LAYOUTS.values())
     rows = [(n, f"//h{host}/", *page, True) for host, own in sites for n, page in enumerate(own)]
     rows += [rows[0], (None, None, "<p>no host", "no host", False), (None, "//empty/", None, "", True)]
     found = extraction.extract_main_text(table(spark, "pages", [row[:3] for row in rows]))
     assert_rows(found, [(n, url, text, fits) for n, url, _, text, fits in rows])
 
 
-def test_a_full_task_hands_over_all_its_nodes(monkeypatch):
+def test_a_full_task_hands_over_all_its_nodes(spark, monkeypatch):
     monkeypatch.setattr(extraction, "_NODES_IN_MEMORY", 20)
     pages = many_layouts(20)
-    handed = extraction._infer(pa.record_batch({"host": ["a"], "html": [page]}) for page, _ in pages)
-    parts = [wrappers.from_json(stored) for batch in handed for stored in batch["wrapper"].to_pylist()]
-    assert len(parts) > 5
-    wrapper = wrappers.align_all(parts)
-    assert [extraction.main_text(parse(page), wrapper) for page, _ in pages] == [text for _, text in pages]
-
-
-def test_pruning_keeps_equally_frequent_parts_while_there_is_room():
-    wrapper = wrappers.prune(learn(page for page, _ in large_template(3)), max_nodes=50)
-    assert len(list(wrapper.walk())) == 50
+    slices = ((pa.record_batch({"host": ["a"], "html": [page]}), [None]) for page, _ in pages)
+    handed = list(extraction._infer(slices))
+    assert len(handed) > 5
+    learnt = extraction._merged(spark.createDataFrame(pa.Table.from_batches(handed)))
+    found = extraction.extract_main_text(table(spark, "pages", [(0, "//a/", page) for page, _ in pages]), learnt)
+    assert_rows(found, [(0, "//a/", text, True) for _, text in pages])
 
 
 def test_the_query_returns_each_pages_article(spark, sample_dir):
@@ -218,7 +353,7 @@ def test_stored_wrappers_serve_new_pages_and_show_a_changed_layout(spark):
     learnt = extraction.infer_wrappers(
         table(spark, "pages", [(0, "//a.example/", page) for page, _ in known[1:]])
     )
-    assert_rows(learnt.select("host", "n_pages"), [("a.example", 39)])
+    assert_rows(learnt.where(learnt.slot == wrappers.ROOT).select("host", "pages"), [("a.example", 39)])
     new = [known[0], site(LAYOUTS["semantic"], 1)[0]]
     pages = table(spark, "pages", [(n, "http://A.example/new", page) for n, (page, _) in enumerate(new)])
     found = extraction.extract_main_text(pages, learnt).select("page_id", "text", "fits_wrapper")
