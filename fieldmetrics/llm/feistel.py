@@ -6,18 +6,14 @@ SHA-256 digest of them and the key. It is not a certified cipher.
 """
 
 import hashlib
-from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PASSES = 10
-
+from fieldmetrics.llm.folds import let
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value worked out once however often the body uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+_PASSES = 10
 
 
 @dataclass(frozen=True)

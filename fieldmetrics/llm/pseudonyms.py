@@ -1,61 +1,29 @@
 """Replacing personal data and secrets with pseudonyms of the same format.
 
-A value is found by its pattern, validated, read as a mixed-radix number, put through the keyed
-permutation in ``feistel`` and written back in its own layout. Under one key, equal values get equal
-pseudonyms in every document and different values different ones, with no table and no shuffle. A
-pseudonym is valid too: it passes the same checksum, and a date is a real date.
-
-Only Spark's built-in functions are used.
+Every place at which a value could start is tried in every format (see ``value_formats``), so candidates
+may overlap, as a year and the card number after it do. Only after validation is the choice made: of the
+valid candidates, those that hide the most text without overlapping. Each is read as a mixed-radix number,
+put through the keyed permutation in ``feistel`` and written back in its own layout.
+
+Under one key, equal values get equal pseudonyms in every document and different values different ones,
+with no table and no shuffle. A pseudonym is valid too: it passes the same checksum, and a date is a real
+date. Only Spark's built-in functions are used.
 """
 
-import datetime as dt
-import string
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldmetrics.llm.feistel import Feistel, let
-
-# Alphabets within which characters are exchanged. Secrets keep a-f apart, so hex stays hex.
-_DIGITS = (string.digits,)
-_ACCENTED = "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"
-_LETTERS = (string.digits, string.ascii_lowercase, string.ascii_uppercase, _ACCENTED, _ACCENTED.upper())
-_HEX_AND_LETTERS = (string.digits, "abcdef", "ABCDEF", string.ascii_lowercase[6:], string.ascii_uppercase[6:])
-
-# The 73,049 days from 1900 to 2099, as two places.
-_FIRST_DAY = dt.date(1900, 1, 1)
-_DAY_RADICES = (17, 4297)
-_YEAR = r"(?:19|20)\d\d"
-_MONTH_NAME = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
-_OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-
-# Names that a secret is assigned to, and prefixes that give an access key away.
-_SECRET_NAME = r"""(?i:password|passwd|secret|token|api[_-]?key|access[_-]?key)["']? ?[=:] ?["']?"""
-_KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[pousr]_|xox[abps]-|sk_live_|sk-)"
-_COUNTRY_CODE = r"(?:\+\d{1,3}(?=\D)|\+[17]|\+\d\d)?"
-
-# No value starts or ends inside a word, and no number inside a longer one.
-_WORD_START = r"(?<![\p{L}\p{N}])"
-_NUMBER_START = r"(?<!\d[./-])"
-_NUMBER_END = r"(?![\p{L}\p{N}]|[./-]\d)"
+from fieldmetrics.llm.feistel import Feistel
+from fieldmetrics.llm.folds import let, scan
+from fieldmetrics.llm.value_formats import FORMATS, KINDS, LONGEST_NUMBER, NUMBER_OPENING, WORD_START, Format
+
 # Every value holds one of these, so most texts are passed over at little cost.
 _ANY_SIGN = r"[0-9@=:_-]|A[KSI][Iz][Aa]"
-
-
-@dataclass(frozen=True)
-class Format:
-    """One way of writing one kind of value.
-
-    ``to_places`` reads a match as an array of ``(value, radix)``, or null if it isn't valid.
-    ``from_places`` takes the match and such an array, and writes the array in the match's layout.
-    """
-
-    kind: str
-    pattern: str
-    to_places: Callable[[Column], Column]
-    from_places: Callable[[Column, Column], Column]
+# No pattern looks further back than this many characters.
+_LOOK_BACK = 6
+_BEYOND_ANY_TEXT = 2**31 - 1
 
 
 def pseudonymize(
@@ -63,9 +31,10 @@ def pseudonymize(
 ) -> DataFrame:
     """Replace the valid values of these kinds, by default all ``KINDS``, in a column of whole texts.
 
-    Adds ``pseudonyms``, the kind of each value replaced, in order; an earlier column of that name
-    gives way. All rows and other columns are kept. A null text stays null, with no pseudonyms, and
-    whatever fails validation, such as a card number with a wrong check digit, stays as it is.
+    Adds ``pseudonyms``, the kind of each value that was changed, in order; an earlier column of that
+    name gives way. All rows, repeated or not, and all other columns are kept, and an empty table stays
+    empty. A null text stays null, with no pseudonyms, and whatever fails validation, such as a card
+    number with a wrong check digit, stays as it is. Texts and values may be of any length.
 
     A digest of the key shows in the query plan and opens the pseudonyms, so guard the logs too.
     """
@@ -75,7 +44,9 @@ def pseudonymize(
 def restore(docs: DataFrame, key: str, column: str = "text", kinds: Sequence[str] | None = None) -> DataFrame:
     """Undo :func:`pseudonymize`, given its key.
 
-    One case can't be undone: a day-first date with slashes whose pseudonym also reads month-first.
+    That fails where a pseudonym can be read in a second way: a day-first date that also reads
+    month-first, or a number whose groups pass a checksum together with those beside it. A date without
+    leading zeros may come back with them.
     """
     return _rewrite(docs, Feistel(key, inverse=True), column, kinds)
 
@@ -84,206 +55,166 @@ def _rewrite(docs: DataFrame, feistel: Feistel, column: str, kinds: Sequence[str
     if kinds is not None and (not kinds or set(kinds) - set(KINDS)):
         raise ValueError(f"choose at least one kind, and only from {KINDS}")
     formats = [each for each in FORMATS if kinds is None or each.kind in kinds]
-    any_value = f"{_WORD_START}(?:{'|'.join(dict.fromkeys(each.pattern for each in formats))})"
-    text = F.col(column).cast("string")
 
-    def spliced(changes: Column) -> Column:
-        parts = F.zip_with(
-            F.split(text, any_value), changes["text"], lambda gap, new: F.concat_ws("", gap, new)
-        )
-        return F.struct(
-            F.array_join(parts, "").alias("text"), F.array_compact(changes["kind"]).alias("kinds")
-        )
+    # Columns go by their places meanwhile, so that no name of theirs can clash.
+    places = {name: f"column{place}" for place, name in enumerate(docs.columns)}
+    text, found = F.col(places[column]).cast("string"), F.col("found")
+    steps = [
+        _stops(text, formats),
+        _located(found),
+        F.flatten(F.transform(found, lambda stop: _readings(stop, formats))),
+        _worthwhile(found),
+        _without_overlaps(found),
+        F.transform(found, lambda value: _changed(value, formats, feistel)),
+    ]
+    rows = docs.toDF(*places.values())
+    for step in steps:
+        # Behind a generator a step is worked out once, however often the next one uses it.
+        rows = rows.select(*places.values(), F.explode(F.array(step)).alias("found"))
+    kept = {name: F.col(place) for name, place in places.items() if name.lower() != "pseudonyms"}
+    columns = kept | {
+        column: F.when(F.size(found) > 0, _spliced(F.make_valid_utf8(text), found)).otherwise(text),
+        "pseudonyms": F.coalesce(F.array_compact(found["kind"]), F.array()),
+    }
+    return rows.select([value.alias(name) for name, value in columns.items()])
+
+
+def _stops(text: Column, formats: Sequence[Format]) -> Column:
+    """The places where a value may start, each with the ``gap`` since the last; null if there are none.
+
+    An open-ended value is ``taken`` whole, since nothing within one needs a pseudonym of its own. Where a
+    number may start, the scanner takes nothing and only captures a ``window``, so it also stops inside that.
+    """
+    open_ended, numbers = (
+        "|".join(dict.fromkeys(each.pattern for each in formats if each.is_open_ended == wanted)) or "(?!)"
+        for wanted in (True, False)
+    )
+    window = rf"(?={NUMBER_OPENING})(?={numbers})(?=(.{{1,{LONGEST_NUMBER}}}))"
+    scanner = rf"{WORD_START}(?:{open_ended}|{window})"
+    # Without something before it, a stop at the very start wouldn't split the text.
+    padded = F.concat(F.lit(" "), F.make_valid_utf8(text))
 
-    matches = F.regexp_extract_all(text, F.lit(any_value), 0)
-    changed = let(F.transform(matches, lambda match: _replacement(match, formats, feistel)), spliced)
-    untouched = F.struct(text.alias("text"), F.array().cast("array<string>").alias("kinds"))
-    outcome = F.when(text.rlike(_ANY_SIGN), changed).otherwise(untouched)
-    # A generator keeps Spark from working the outcome out once for each of its two fields.
-    both = docs.select(F.struct("*").alias("row"), F.explode(F.array(outcome)).alias("outcome"))
-    kept = {name: F.col("row")[name] for name in docs.columns if name.lower() != "pseudonyms"}
-    columns = kept | {column: F.col("outcome.text"), "pseudonyms": F.col("outcome.kinds")}
-    return both.select([value.alias(name) for name, value in columns.items()])
+    def from_windows(windows: Column) -> Column:
+        gaps = F.slice(F.split(padded, scanner), 1, F.size(windows))
+        stops = F.arrays_zip(gaps, F.regexp_extract_all(padded, F.lit(scanner), 0), windows)
+        return F.when(F.size(windows) > 0, stops.cast("array<struct<gap string, taken string, window string>>"))
 
+    return F.when(text.rlike(_ANY_SIGN), let(F.regexp_extract_all(padded, F.lit(scanner), 1), from_windows))
 
-def _replacement(match: Column, formats: Sequence[Format], feistel: Feistel) -> Column:
-    """The ``text`` that takes a match's place, and its ``kind``, which is null if it isn't valid."""
 
-    def reading(number: int, each: Format) -> Column:
-        def if_valid(places: Column) -> Column:
-            fields = F.lit(number).alias("format"), F.lit(each.kind).alias("kind"), places.alias("places")
-            return F.when(places.isNotNull(), F.struct(*fields))
+def _located(stops: Column) -> Column:
+    """Add each stop's ``start``, in bytes of the text without its padding."""
 
-        return F.when(match.rlike(rf"\A(?:{each.pattern})\z"), let(each.to_places(match), if_valid))
+    def with_start(stop: Column, passed: Column) -> Column:
+        return stop.withField("start", passed + F.octet_length(stop["gap"]))
 
-    def rewritten(read: Column) -> Column:
-        def write(places: Column) -> Column:
-            layouts = [each.from_places(match, places) for each in formats]
-            return F.coalesce(*[F.when(read["format"] == n, layout) for n, layout in enumerate(layouts)])
+    sizes = F.transform(stops, lambda stop: F.octet_length(stop["gap"]) + F.octet_length(stop["taken"]))
+    passed = scan(sizes, F.lit(-1), lambda so_far, size: so_far + size)
+    return F.zip_with(stops, F.slice(passed, 1, F.size(stops)), with_start)
 
-        pseudonym = let(feistel.permute(read["places"], read["kind"]), write)
-        text = F.when(read.isNotNull(), pseudonym).otherwise(match)
-        return F.struct(text.alias("text"), read["kind"].alias("kind"))
 
-    return let(F.coalesce(*[reading(number, each) for number, each in enumerate(formats)]), rewritten)
+def _readings(stop: Column, formats: Sequence[Format]) -> Column:
+    """The valid values that begin at one stop, each with the bytes ``[start, end)`` that it takes up."""
 
+    def matches(number: int, each: Format, in_context: Column) -> Column:
+        if each.is_open_ended:
+            match = F.regexp_extract(stop["taken"], rf"\A(?:{each.pattern})\z", 0)
+        else:
+            match = F.regexp_extract(in_context, rf"(?s)\A.{{{_LOOK_BACK}}}({each.pattern})", 1)
+        texts = let(match, lambda whole: _beginnings(whole, each)) if each.may_end_early else F.array(match)
+        return F.transform(texts, lambda text: F.struct(F.lit(number).alias("format"), text.alias("text")))
 
-def _place(value: Column, radix: Column | int) -> Column:
-    return F.struct(value.cast("int").alias("value"), F.lit(radix).alias("radix"))
+    def all_matches(in_context: Column) -> Column:
+        found = F.concat(*[matches(number, each, in_context) for number, each in enumerate(formats)])
+        return F.filter(found, lambda match: match["text"] != "")
 
+    def read(match: Column) -> Column:
+        text, size = match["text"], F.octet_length(match["text"])
+        is_usual = F.regexp_like(text, F.lit([rf"\A{each.usual}" for each in formats])[match["format"]])
+        fields = {
+            "start": stop["start"],
+            "end": stop["start"] + size,
+            "worth": 2 * size.cast("bigint") + is_usual.cast("int"),
+            "format": match["format"],
+            "text": text,
+            "places": _by_format(match, formats, lambda each: each.to_places(text)),
+        }
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
 
-def _characters(
-    kind: str,
-    pattern: str,
-    alphabets: Sequence[str],
-    head: str = "",
-    tail: str = "",
-    with_checksum: Callable[[Column], Column] | None = None,
-) -> Format:
-    """A format whose characters are exchanged within their alphabets, but for a head and a tail.
+    before = F.lpad(F.right(stop["gap"], F.lit(_LOOK_BACK)), _LOOK_BACK, " ")
+    readings = F.transform(let(F.concat(before, stop["window"]), all_matches), read)
+    return F.filter(readings, lambda reading: reading["places"].isNotNull())
 
-    ``with_checksum`` puts the right check digits into a value; a value that it changes is invalid.
-    """
-    parts = rf"(?s)\A({head})(.*?)({tail})\z"
-    symbol = f"[{''.join(alphabets)}]"
 
-    def symbols(match: Column) -> Column:
-        return F.regexp_extract_all(F.regexp_extract(match, parts, 2), F.lit(symbol), 0)
+def _beginnings(match: Column, each: Format) -> Column:
+    """The match, and its beginnings that end before a space and are still of its format."""
+    groups = F.sequence(F.size(F.split(match, " ")), F.lit(1))
+    beginnings = F.transform(groups, lambda count: F.call_function("substring_index", match, F.lit(" "), count))
+    return F.filter(beginnings, lambda text: text.rlike(rf"\A(?:{each.pattern})\z"))
 
-    def alphabet_of(character: Column) -> Column:
-        return F.filter(F.lit(list(alphabets)), lambda alphabet: F.contains(alphabet, character))[0]
 
-    def to_place(character: Column) -> Column:
-        return let(alphabet_of(character), lambda own: _place(F.position(character, own) - 1, F.length(own)))
+def _worthwhile(candidates: Column) -> Column:
+    """The candidates that are best taken unless an earlier one overlaps them: weighted interval scheduling.
 
-    def to_places(match: Column) -> Column:
-        places = F.transform(symbols(match), to_place)
-        return F.when(with_checksum(match) == match, places) if with_checksum else places
+    Going backwards, each gets the ``best`` worth that is possible from it on. Of the later ones, only those
+    that it could overlap, and one more, are remembered.
+    """
 
-    def from_places(match: Column, places: Column) -> Column:
-        before, body, after = (F.regexp_extract(match, parts, group) for group in (1, 2, 3))
-        new = F.zip_with(
-            symbols(match), places, lambda old, place: F.substring(alphabet_of(old), place["value"] + 1, 1)
-        )
-        filled = F.zip_with(F.split(body, symbol), new, lambda gap, each: F.concat_ws("", gap, each))
-        text = F.concat_ws("", before, filled, after)
-        return let(text, with_checksum) if with_checksum else text
+    def plan(start: Column, best: Column, is_worthwhile: Column) -> Column:
+        return F.array(F.struct(start.alias("start"), best.alias("best"), is_worthwhile.alias("is_worthwhile")))
 
-    return Format(kind, pattern, to_places, from_places)
+    def weigh(later: Column, own: Column) -> Column:
+        with_it = own["worth"] + F.filter(later, lambda other: other["start"] >= own["end"])[0]["best"]
+        without_it = later[0]["best"]
+        within_reach = F.size(F.filter(later, lambda other: other["start"] - own["start"] < LONGEST_NUMBER))
+        own_plan = plan(own["start"], F.greatest(with_it, without_it), with_it >= without_it)
+        return F.concat(own_plan, F.slice(later, 1, within_reach + 1))
 
+    nothing = plan(F.lit(_BEYOND_ANY_TEXT), F.lit(0).cast("bigint"), F.lit(False))
+    plans = F.reverse(scan(F.reverse(candidates), nothing, weigh))
+    marked = F.zip_with(candidates, plans, lambda own, later: F.when(later[0]["is_worthwhile"], own))
+    return F.array_compact(marked)
 
-def _with_luhn_digit(number: Column) -> Column:
-    body = F.left(number, F.length(number) - 1)
-    digits = F.reverse(F.regexp_extract_all(body, F.lit(r"\d"), 0)).cast("array<int>")
-    weighed = F.transform(digits, lambda d, at: F.when((at % 2 == 0) & (d < 9), 2 * d % 9).otherwise(d))
-    total = F.aggregate(weighed, F.lit(0), lambda so_far, digit: so_far + digit)
-    return F.concat(body, F.pmod(-total, F.lit(10)).cast("string"))
 
+def _without_overlaps(candidates: Column) -> Column:
+    def advance(covered: Column, own: Column) -> Column:
+        return F.when(own["start"] >= covered, own["end"]).otherwise(covered)
 
-def _with_iban_digits(account: Column) -> Column:
-    country, body = F.left(account, F.lit(2)), F.substr(account, F.lit(5))
-    characters = F.regexp_extract_all(F.concat(body, country, F.lit("00")), F.lit(r"\w"), 0)
-    remainder = F.aggregate(
-        F.transform(characters, lambda character: F.conv(character, 36, 10).cast("int")),
-        F.lit(0),
-        lambda so_far, value: (so_far * F.when(value < 10, 10).otherwise(100) + value) % 97,
+    return let(
+        scan(candidates, F.lit(0), advance),
+        lambda covered: F.filter(candidates, lambda own, at: own["start"] >= covered[at]),
     )
-    return F.format_string("%s%02d%s", country, 98 - remainder, body)
 
 
-def _ip_address() -> Format:
-    """Each octet stays among those with as many digits."""
+def _changed(value: Column, formats: Sequence[Format], feistel: Feistel) -> Column:
+    """A value's ``start`` and ``end``, its pseudonym as ``text``, and its ``kind`` if the two differ."""
 
-    def octets(match: Column) -> Column:
-        return F.split(match, r"\.").cast("array<int>")
+    def written(places: Column) -> Column:
+        return _by_format(value, formats, lambda each: each.from_places(value["text"], places))
 
-    def by_digits(octet: Column, one: int, two: int, three: int) -> Column:
-        return F.when(octet < 10, one).when(octet < 100, two).otherwise(three)
+    def change(text: Column) -> Column:
+        span = [value[name].alias(name) for name in ("start", "end")]
+        return F.struct(*span, text.alias("text"), F.when(text != value["text"], kind).alias("kind"))
 
-    def to_places(match: Column) -> Column:
-        return F.transform(
-            octets(match), lambda octet: _place(
-                octet - by_digits(octet, 0, 10, 100), by_digits(octet, 10, 90, 156)
-            )
-        )
-
-    def from_places(match: Column, places: Column) -> Column:
-        new = F.zip_with(
-            octets(match), places, lambda old, place: by_digits(old, 0, 10, 100) + place["value"]
-        )
-        return F.array_join(new.cast("array<string>"), ".")
+    kind = F.lit([each.kind for each in formats])[value["format"]]
+    return let(let(feistel.permute(value["places"], kind), written), change)
 
-    pattern = rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?![\p{{L}}\p{{N}}]|\.\d)"
-    return Format("ip_address", pattern, to_places, from_places)
 
+def _spliced(text: Column, changes: Column) -> Column:
+    """The text with its changes. It is cut as bytes, since a character can only be found by counting."""
 
-def _social_security_number() -> Format:
-    """Areas run from 001 to 899 without 666; groups and serials are never all zeros."""
-
-    def to_places(match: Column) -> Column:
-        area, group, serial = (F.split(match, "-")[part].cast("int") for part in range(3))
-        area = area - 1 - (area > 666).cast("int")
-        return F.array(_place(area, 898), _place(group - 1, 99), _place(serial - 1, 9999))
-
-    def from_places(match: Column, places: Column) -> Column:
-        area, group, serial = (places[part]["value"] + 1 for part in range(3))
-        return F.format_string("%03d-%02d-%04d", area + (area >= 666).cast("int"), group, serial)
-
-    pattern = _number(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}")
-    return Format("social_security_number", pattern, to_places, from_places)
+    def joined(data: Column) -> Column:
+        def after(earlier: Column, end: Column) -> Column:
+            start = F.coalesce(earlier["end"], F.lit(0))
+            return F.substring(data, start + 1, end - start).cast("string")
 
+        pieces = F.transform(
+            changes, lambda own, at: F.concat(after(F.get(changes, at - 1), own["start"]), own["text"])
+        )
+        return F.concat_ws("", pieces, after(F.element_at(changes, -1), F.length(data)))
 
-def _date(pattern: str, layout: str) -> Format:
-    """The day is what is permuted, so one date has one pseudonym in all layouts."""
-    high, low = _DAY_RADICES
+    return let(text.cast("binary"), joined)
 
-    def to_places(match: Column) -> Column:
-        return let(
-            F.datediff(F.try_to_date(match, layout), F.lit(_FIRST_DAY)),
-            lambda day: F.when(
-                day.isNotNull(), F.array(_place(F.floor(day / low), high), _place(day % low, low))
-            ),
-        )
 
-    def from_places(match: Column, places: Column) -> Column:
-        day = F.date_add(F.lit(_FIRST_DAY), places[0]["value"] * low + places[1]["value"])
-        # Unlike ``date_format``, this never passes through the session's time zone.
-        return F.to_csv(F.struct(day), {"dateFormat": layout, "sep": "|"})
-
-    return Format("date", rf"{_NUMBER_START}{pattern}(?:(?=T\d\d)|{_NUMBER_END})", to_places, from_places)
-
-
-def _number(*layouts: str) -> str:
-    return f"{_NUMBER_START}(?:{'|'.join(layouts)}){_NUMBER_END}"
-
-
-_CARD = _number(
-    r"\d{13,19}", r"\d{4}(?: \d{4}){3}", r"\d{4}(?:-\d{4}){3}", r"\d{4} \d{6} \d{4,5}", r"\d{4}-\d{6}-\d{4,5}"
-)
-_PHONE = _number(
-    r"(?:\+\d{1,3}[ .-]?|1-)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}-\d{3}-|\d{3}\.\d{3}\.)\d{4}",
-    r"\+\d{1,3}(?:[ .-]?\d){7,12}",
-)
-_IBAN = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}| [A-Z\d]{4}(?: (?=[A-Z]{0,3}\d)[A-Z\d]{1,4}){2,7})(?![\p{L}\p{N}])"
-_EMAIL = r"(?<![._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.){1,8}\p{L}{2,}+"
-_ACCESS_KEY = r"A[KS]IA[A-Z\d]{16}(?!\w)|" + _KEY_PREFIX + r"(?=[\w-]{0,64}\d)[\w-]{20,}+"
-# After a colon, a plain word is more likely prose than a secret.
-_ASSIGNED_SECRET = _SECRET_NAME + r"""(?:(?<=[="']|= )|(?=[^\s"',;]{0,64}\d))[^\s"',;]{6,}+"""
-
-FORMATS = (
-    _characters("email", _EMAIL, _LETTERS, tail=r"\.\p{L}+"),
-    _characters("secret", _ASSIGNED_SECRET, _HEX_AND_LETTERS, head=f"{_SECRET_NAME}{_KEY_PREFIX}?"),
-    _characters("secret", _ACCESS_KEY, _HEX_AND_LETTERS, head=_KEY_PREFIX),
-    _characters("bank_account", _IBAN, _LETTERS, head=".{4}", with_checksum=_with_iban_digits),
-    _characters("phone", _PHONE, _DIGITS, head=f"1-|{_COUNTRY_CODE}"),
-    _characters("card", _CARD, _DIGITS, head=r"\d", tail=r"\d", with_checksum=_with_luhn_digit),
-    _social_security_number(),
-    _ip_address(),
-    _date(rf"{_YEAR}-\d\d-\d\d", "yyyy-MM-dd"),
-    _date(rf"\d\d/\d\d/{_YEAR}", "MM/dd/yyyy"),
-    _date(rf"\d\d/\d\d/{_YEAR}", "dd/MM/yyyy"),
-    _date(rf"\d\d\.\d\d\.{_YEAR}", "dd.MM.yyyy"),
-    _date(rf"{_MONTH_NAME} [1-9]\d?, {_YEAR}", "MMMM d, yyyy"),
-    _date(rf"[1-9]\d? {_MONTH_NAME} {_YEAR}", "d MMMM yyyy"),
-)
-KINDS = tuple(dict.fromkeys(each.kind for each in FORMATS))
+def _by_format(value: Column, formats: Sequence[Format], case: Callable[[Format], Column]) -> Column:
+    return F.coalesce(*[F.when(value["format"] == number, case(each)) for number, each in enumerate(formats)])
