@@ -5,7 +5,7 @@ After Muja and Lowe, "Scalable Nearest Neighbor Algorithms for High Dimensional
 
 import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,6 +37,27 @@ class KMeansTree:
             children.append(range(first, len(members)))
         return cls(np.array(centres), children)
 
+    @classmethod
+    def from_bytes(cls, stored: bytes, dimension: int) -> "KMeansTree":
+        """The inverse of :meth:`to_bytes`."""
+        nodes = np.frombuffer(stored, "<f8").reshape(-1, 2 + dimension)
+        return cls(nodes[:, 2:], [range(*below) for below in nodes[:, :2].astype(int).tolist()])
+
+    def to_bytes(self) -> bytes:
+        """Each node's range of children and its centre."""
+        ranges = [(below.start, below.stop) for below in self.children]
+        return np.hstack([ranges, self.centres]).astype("<f8").tobytes()
+
+    def grafted(self, subtrees: Mapping[int, "KMeansTree"]) -> "KMeansTree":
+        """This tree with a subtree in place of some of its leaves. No node changes its number."""
+        centres, children = [self.centres], list(self.children)
+        for leaf, subtree in sorted(subtrees.items()):
+            shift = len(children) - 1
+            children[leaf], *added = (range(own.start + shift, own.stop + shift) for own in subtree.children)
+            children += added
+            centres.append(subtree.centres[1:])
+        return KMeansTree(np.concatenate(centres), children)
+
     def leaves(self) -> list[int]:
         """All leaves, depth first, so that neighbours in the list are close in the tree."""
         found, pending = [], [0]

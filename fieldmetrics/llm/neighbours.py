@@ -1,157 +1,170 @@
-"""Approximate nearest neighbours by cosine, through the tree in ``kmeans_tree``.
+"""Approximate nearest neighbours by cosine, through a k-means tree (see ``kmeans_tree``) in two tiers.
 
-Every vector is stored under its leaf. Neighbouring leaves form shards of bounded size, and a leaf
-that is too large is spread over several. A query walks the tree for its best leaves and travels
-only to their shards. How many leaves it visits is calibrated against an exhaustive search.
+The top of the tree is broadcast, and its leaves are *cells*. The executors split any cell that is too
+large, each by a bounded sample of its own. A cell's vectors are stored together, as a *shard*, with a
+subtree that was fitted on all of them, so leaves stay small however large the table is. A cell that can't
+be split, such as one of copies, is spread over several shards.
+
+A query walks the top best bin first and travels only to its best cells, where the walk goes on in their
+subtrees. How far it goes is calibrated against an exhaustive search.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
-from itertools import islice
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fieldmetrics.llm.kmeans_tree import KMeansTree
+from fieldmetrics.llm.shard_search import FOUND, best_leaves, directions, fit_shard, search_shard
 from fieldmetrics.llm.tables import with_row_keys
-from fieldmetrics.llm.tasks import Batches, as_lists, map_batches, runs_of_weight, spread_ranges
+from fieldmetrics.llm.tasks import Batches, bounds_of, map_batches, map_groups, runs_of_weight, spread_ranges
 from fieldmetrics.storage import materialize
 
-# Scores, and leaf visits, that a task works on at once.
-_SCORES_AT_ONCE = 1 << 22
-_VISITS_AT_ONCE = 1 << 18
-# Matrix products round differently from place to place, so whatever they put this close to the
-# cut is scored again, pair by pair.
-_ROUNDING = 1e-9
-_FOUND = pa.schema({"row_key": "i8", "query_id": "i8", "vec_id": "i8", "leaf": "i4", "score": "f8"})
+# Numbers, in the copies of queries, that a task sends on at once.
+_VALUES_AT_ONCE = 1 << 21
+# Sampled rows for each cell that a split is to make.
+_SAMPLE_PER_CELL = 64
+_EVERYTHING = 2**31 - 1
+
+
+@dataclass(frozen=True)
+class TreeShape:
+    """A node's children and a leaf's rows at most, and the most numbers that any one process is given.
+
+    ``sample_values`` bounds each sample that nodes of the top are fitted on, ``top_values`` the top's
+    centres, and ``shard_values`` a shard. Once the top is full, cells grow and take more shards each.
+    """
+
+    branching: int = 32
+    leaf_rows: int = 96
+    sample_values: int = 1 << 22
+    shard_values: int = 1 << 22
+    top_values: int = 1 << 24
+
+
+@dataclass(frozen=True)
+class Reach:
+    """A query goes to its best ``cells``, and in the n-th of them to ``ceil(leaves / n)`` leaves."""
+
+    cells: int = _EVERYTHING
+    leaves: int = _EVERYTHING
 
 
 @dataclass(frozen=True)
 class Calibration:
-    """The leaves that a query should visit, out of how many, and the recall measured with that."""
+    """How far a query should go, and the recall that was measured with that."""
 
-    visits: int
-    leaves: int
+    reach: Reach
     recall: float
 
 
 @dataclass(frozen=True)
-class _Layout:
-    """The tree, and for each leaf its number of rows, the first of its shards and their number."""
+class _Top:
+    """The top of the tree, and for each cell its number of rows and the bounds of its shards' numbers."""
 
     tree: KMeansTree
     rows: np.ndarray
-    first_shard: np.ndarray
-    shard_count: np.ndarray
+    shard_bounds: np.ndarray
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, recall: float = 0.95) -> DataFrame:
-    """Index the vectors, calibrate for this recall and search; see :class:`VectorIndex`."""
-    index = VectorIndex.build(vectors)
-    return index.search(queries, k, index.calibrate(queries, k, recall).visits)
+    """Index the vectors, calibrate for this recall and search; see :class:`VectorIndex`.
+
+    Vectors of different lengths have no cosine, so each length is searched on its own.
+    """
+    lengths = _usable(queries).select(F.size("embedding")).distinct().collect()
+    found = []
+    for (dimension,) in lengths or [(1,)]:
+        index = VectorIndex.build(vectors, dimension)
+        found.append(index.search(queries, k, index.calibrate(queries, k, recall).reach))
+    return reduce(DataFrame.union, found)
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """An index over ``vec_id`` and ``embedding``; other columns are ignored.
+    """An index over the ``vec_id`` and ``embedding`` of the rows whose vectors have one length.
 
-    A row takes no part, as candidate or as query, if it has no id, or if its vector is null, zero,
-    has a null or non-finite component, or hasn't the commonest length. Repeated rows are separate
-    candidates and separate queries.
+    A row takes no part, as candidate or as query, if it has no id, or if its vector is null, zero or has
+    a null or non-finite component. Repeated rows are separate candidates and separate queries. Other
+    columns are ignored, and an empty table has no neighbours.
     """
 
     rows: DataFrame
     dimension: int
-    layout: Broadcast
+    top: Broadcast
 
     @classmethod
-    def build(
-        cls,
-        vectors: DataFrame,
-        branching: int = 32,
-        leaf_rows: int = 96,
-        sample_values: int = 1 << 22,
-        shard_values: int = 1 << 22,
-    ) -> "VectorIndex":
-        """Fit the tree on a sample of at most ``sample_values`` numbers, and index every row.
-
-        ``leaf_rows`` counts rows of the sample. A shard holds about ``shard_values`` numbers at most.
-        """
-        context = vectors.sparkSession.sparkContext
-        lengths = _usable(vectors).groupBy(F.size("embedding").alias("dimension")).count()
-        dimension, count = lengths.orderBy(F.desc("count"), "dimension").first() or (1, 0)
-        usable = _usable(vectors, dimension)
-        sample = _sample(usable, count, max(sample_values // dimension, 1)).toArrow()
-        tree = KMeansTree.fit(_directions(sample["embedding"], dimension), branching, leaf_rows)
-
-        assign = partial(_assign_leaves, context.broadcast(tree))
-        rows = materialize(map_batches(usable, assign, f"{usable.schema.toDDL()}, leaf int"))
-        sizes = dict(rows.groupBy("leaf").count().collect())
-        shard_rows = max(min(shard_values // dimension, count // (2 * context.defaultParallelism)), 1)
-        return cls(rows, dimension, context.broadcast(_lay_out(tree, sizes, shard_rows)))
+    def build(cls, vectors: DataFrame, dimension: int, shape: TreeShape = TreeShape()) -> "VectorIndex":
+        """Grow the top, and store every row in a leaf of its shard's subtree."""
+        usable = materialize(_usable(vectors, dimension).withColumn("draw", _draw()))
+        count, shard_rows = usable.count(), max(shape.shard_values // dimension, 1)
+        # Cells of this size share the work evenly between the two tiers.
+        cell_rows = min(max(math.isqrt(count * shape.leaf_rows), shape.leaf_rows), -(-shard_rows // 2))
+        tree, sizes = _grow_top(usable, count, dimension, cell_rows, shape)
+        top = usable.sparkSession.sparkContext.broadcast(_Top(tree, sizes, bounds_of(-(-sizes // shard_rows))))
+
+        columns = f"{usable.drop('draw').schema.toDDL()}, shard bigint"
+        sharded = map_batches(usable, partial(_assign_shards, top), columns)
+        fit = partial(fit_shard, shape.branching, shape.leaf_rows)
+        rows = map_groups(sharded, ["shard"], fit, f"{columns}, leaf int, subtree binary")
+        return cls(materialize(rows), dimension, top)
 
     def calibrate(self, queries: DataFrame, k: int, recall: float = 0.95, trials: int = 512) -> Calibration:
         """Widen the visits until, on up to ``trials`` of the queries, the recall is safely reached.
 
-        The true neighbours come from comparing those queries with every row. The mean recall must
-        reach the target even after two standard errors are taken off.
+        The true neighbours come from comparing those queries with every row. Cells may cost half of the
+        misses that are allowed. The mean recall must hold even after two standard errors are taken off.
         """
-        tree = self.layout.value.tree
-        leaves = len(tree.leaves())
         usable = _usable(queries, self.dimension)
         trial = with_row_keys(_sample(usable, usable.count(), trials))
-        truth = self._search(trial, k, leaves).groupBy("row_key").agg(F.collect_list("leaf"))
-        true_leaves = dict(truth.collect())
-        if not true_leaves:
-            return Calibration(leaves, leaves, 1.0)
-
-        tried = trial.toArrow()
-        needed = []
-        for key, query in zip(tried["row_key"].to_pylist(), _directions(tried["embedding"], self.dimension)):
-            if key in true_leaves:
-                visit_of = {leaf: visit for visit, leaf in enumerate(tree.best_bins(query), 1)}
-                needed.append(np.array([visit_of[leaf] for leaf in true_leaves[key]]))
-        visits = 1
-        while True:
-            recalls = np.array([(each <= visits).mean() for each in needed])
-            if visits == leaves or recalls.mean() - 2 * recalls.std() / math.sqrt(len(needed)) >= recall:
-                return Calibration(visits, leaves, float(recalls.mean()))
-            visits = min(math.ceil(visits * 1.1), leaves)
-
-    def search(self, queries: DataFrame, k: int, visits: int, block_queries: int = 8192) -> DataFrame:
-        """Each query's ``k`` nearest rows, other than its own id, in its best ``visits`` leaves.
+        truth = self._search(trial, k, Reach()).select("row_key", "cell_visit", "leaf_visit").toArrow()
+        if not len(truth):
+            return Calibration(Reach(), 1.0)
+        keys, cell_visits, leaf_visits = (column.to_numpy() for column in truth.columns)
+        owners = np.unique(keys, return_inverse=True)[1]
+
+        def widened(reach_of: Callable[[int], Reach], wanted: float) -> Calibration:
+            visits = 1
+            while True:
+                reach = reach_of(visits)
+                is_found = (cell_visits <= reach.cells) & (leaf_visits <= -(-reach.leaves // cell_visits))
+                recalls = np.bincount(owners, is_found) / np.bincount(owners)
+                if recalls.mean() - 2 * recalls.std() / math.sqrt(len(recalls)) >= min(wanted, 1):
+                    return Calibration(reach, float(recalls.mean()))
+                visits = math.ceil(visits * 1.1)
+
+        return widened(partial(Reach, widened(Reach, (1 + recall) / 2).reach.cells), recall)
+
+    def search(self, queries: DataFrame, k: int, reach: Reach, block_queries: int = 8192) -> DataFrame:
+        """Each query's ``k`` nearest rows within its reach, other than its own id.
 
         Returns ``query_id``, ``rank`` (from 1; ties go to the smaller id), ``vec_id`` and ``score``,
-        the cosine in double precision. A query visits more leaves if it needs them to find ``k``
+        the cosine in double precision. A query goes further if it needs to in order to find ``k``
         rows. A task compares one shard with about ``block_queries`` queries at most.
         """
         keyed = with_row_keys(_usable(queries, self.dimension))
-        return self._search(keyed, k, visits, block_queries).select("query_id", "rank", "vec_id", "score")
+        return self._search(keyed, k, reach, block_queries).select("query_id", "rank", "vec_id", "score")
 
-    def _search(self, queries: DataFrame, k: int, visits: int, block_queries: int = 8192) -> DataFrame:
-        probe = partial(_probe, self.layout, k, visits)
-        probes = materialize(
-            map_batches(queries, probe, f"{queries.schema.toDDL()}, shard bigint, leaves array<int>")
-        )
+    def _search(self, queries: DataFrame, k: int, reach: Reach, block_queries: int = 8192) -> DataFrame:
+        columns = f"{queries.schema.toDDL()}, shard bigint, cell_visit int, visits int"
+        probes = materialize(map_batches(queries, partial(_probe, self.top, k, reach), columns))
         # A shard with many visitors is copied, once for each block of them.
         blocks = probes.groupBy("shard").agg(F.ceil(F.count("*") / block_queries).alias("blocks"))
-        place = partial(_assign_shards, self.layout)
-        spread = self.rows.withColumn("spread", F.xxhash64("vec_id"))
-        stored = map_batches(spread, place, f"{self.rows.schema.toDDL()}, shard bigint")
-        stored = stored.join(blocks.toDF("shard", "copies"), "shard").withColumn(
+        stored = self.rows.join(blocks.toDF("shard", "copies"), "shard").withColumn(
             "block", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
         )
         probes = probes.join(blocks, "shard").withColumn("block", F.pmod(F.xxhash64("row_key"), "blocks"))
         found = (
             stored.groupBy("shard", "block")
             .cogroup(probes.groupBy("shard", "block"))
-            .applyInArrow(lambda rows, visitors: _search_shard(rows, visitors, k), from_arrow_schema(_FOUND))
+            .applyInArrow(lambda rows, visitors: search_shard(rows, visitors, k), from_arrow_schema(FOUND))
         )
         nearest_first = Window.partitionBy("row_key").orderBy(F.desc("score"), "vec_id")
         return found.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
@@ -167,128 +180,86 @@ def _usable(vectors: DataFrame, dimension: int | None = None) -> DataFrame:
     return rows if dimension is None else rows.where(F.size(embedding) == dimension)
 
 
-def _sample(rows: DataFrame, count: int, size: int) -> DataFrame:
-    """At most ``size`` of the ``count`` rows, whatever their partitioning."""
-    draw = F.xxhash64(F.lit("sample"), "vec_id") / 2.0**64 + 0.5
-    return rows.where(draw <= 1.25 * size / max(count, 1)).orderBy(draw, "embedding").limit(size)
-
-
-def _lay_out(tree: KMeansTree, sizes: dict[int, int], shard_rows: int) -> _Layout:
-    first_shard, shard_count, rows = np.zeros((3, len(tree.children)), np.int64)
-    shard, load = 0, 0
-    for leaf in tree.leaves():
-        rows[leaf] = sizes.get(leaf, 0)
-        if load and load + rows[leaf] > shard_rows:
-            shard, load = shard + math.ceil(load / shard_rows), 0
-        first_shard[leaf], shard_count[leaf] = shard, math.ceil(rows[leaf] / shard_rows)
-        load += rows[leaf]
-    return _Layout(tree, rows, first_shard, shard_count)
-
-
-def _assign_leaves(tree: Broadcast, batches: Batches) -> Batches:
-    for batch in batches:
-        directions = _directions(batch["embedding"], tree.value.centres.shape[1])
-        yield batch.append_column("leaf", pa.array(tree.value.descend(directions)))
-
-
-def _assign_shards(layout: Broadcast, batches: Batches) -> Batches:
-    for batch in batches:
-        leaves, spread = batch["leaf"].to_numpy(), batch["spread"].to_numpy()
-        shards = layout.value.first_shard[leaves] + spread % layout.value.shard_count[leaves]
-        yield batch.drop_columns("spread").append_column("shard", pa.array(shards))
+def _draw() -> Column:
+    """A number from 0 to 1 for each row that doesn't depend on the partitioning."""
+    return F.xxhash64(F.lit("sample"), "vec_id") / 2.0**64 + 0.5
 
 
-def _probe(shared: Broadcast, k: int, visits: int, batches: Batches) -> Batches:
-    """One row for each query and shard that it must search, with the leaves to search there."""
-    layout: _Layout = shared.value
+def _sample(rows: DataFrame, count: int, size: int) -> DataFrame:
+    """At most ``size`` of the ``count`` rows."""
+    return rows.where(_draw() <= 1.25 * size / max(count, 1)).orderBy(_draw(), "embedding").limit(size)
+
+
+def _grow_top(
+    rows: DataFrame, count: int, dimension: int, cell_rows: int, shape: TreeShape
+) -> tuple[KMeansTree, np.ndarray]:
+    """The top and the rows in each of its cells. Starting with the root, cells that are too large are split."""
+    context = rows.sparkSession.sparkContext
+    tree, sizes, n_tried = KMeansTree(np.zeros((1, dimension)), [range(0)]), np.array([count]), 0
+    while True:
+        # The share of each cell's rows that its split is fitted on. A cell is tried only once.
+        is_split = (sizes > 2 * cell_rows) & (np.arange(len(sizes)) >= n_tried)
+        rates = is_split * np.minimum(_SAMPLE_PER_CELL / cell_rows, shape.sample_values / dimension / (sizes + 1))
+        if not is_split.any():
+            return tree, sizes
+        draw = partial(_sample_cells, context.broadcast((tree, rates)))
+        samples = map_batches(rows, draw, f"{rows.schema.toDDL()}, cell int")
+        split = partial(_split_cell, shape.branching, cell_rows)
+        subtrees = materialize(map_groups(samples, ["cell"], split, "cell int, size bigint, subtree binary"))
+        if tree.centres.size + (subtrees.agg(F.sum("size")).first()[0] or 0) > shape.top_values:
+            return tree, sizes
+        n_tried = len(sizes)
+        tree = tree.grafted({row.cell: KMeansTree.from_bytes(row.subtree, dimension) for row in subtrees.collect()})
+        counts = map_batches(rows, partial(_count_cells, context.broadcast(tree)), "cell int, rows bigint")
+        cells, totals = counts.groupBy("cell").sum("rows").toArrow().columns
+        sizes = np.bincount(cells, totals, len(tree.children)).astype(np.int64)
+
+
+def _cells_of(tree: KMeansTree, rows: pa.RecordBatch) -> np.ndarray:
+    return tree.descend(directions(rows["embedding"], tree.centres.shape[1]))
+
+
+def _sample_cells(shared: Broadcast, batches: Batches) -> Batches:
+    tree, rates = shared.value
+    for rows in batches:
+        cells = _cells_of(tree, rows)
+        yield rows.append_column("cell", pa.array(cells)).filter(rows["draw"].to_numpy() < rates[cells])
+
+
+def _split_cell(branching: int, cell_rows: int, sample: pa.Table) -> pa.Table:
+    """A sample that is too thin to tell cells of the final size makes larger ones, which are split again."""
+    points = directions(sample.sort_by("vec_id")["embedding"], len(sample["embedding"][0]))
+    subtree = KMeansTree.fit(points, branching, min(cell_rows, _SAMPLE_PER_CELL))
+    return pa.table({"cell": sample["cell"][:1], "size": [subtree.centres.size], "subtree": [subtree.to_bytes()]})
+
+
+def _count_cells(tree: Broadcast, batches: Batches) -> Batches:
+    for rows in batches:
+        yield pa.record_batch(list(np.unique(_cells_of(tree.value, rows), return_counts=True)), ["cell", "rows"])
+
+
+def _assign_shards(shared: Broadcast, batches: Batches) -> Batches:
+    top: _Top = shared.value
+    for rows in batches:
+        cells = _cells_of(top.tree, rows)
+        first, end = top.shard_bounds[cells], top.shard_bounds[cells + 1]
+        shards = np.minimum(first + (rows["draw"].to_numpy() * (end - first)).astype(np.int64), end - 1)
+        yield rows.drop_columns("draw").append_column("shard", pa.array(shards))
+
+
+def _probe(shared: Broadcast, k: int, reach: Reach, batches: Batches) -> Batches:
+    """One row for each query and shard that it must search, with the leaves that it may visit there."""
+    top: _Top = shared.value
+    dimension, shard_counts = top.tree.centres.shape[1], np.diff(top.shard_bounds)
+    most_copies = min(reach.cells * int(shard_counts.max()), int(top.shard_bounds[-1]))
     for batch in batches:
-        for first, end in runs_of_weight(np.full(len(batch), visits), _VISITS_AT_ONCE):
+        for first, end in runs_of_weight(np.full(len(batch), most_copies * dimension), _VALUES_AT_ONCE):
             queries = batch.slice(first, end - first)
-            directions = _directions(queries["embedding"], layout.tree.centres.shape[1])
-            visited = [_visit(layout, query, k, visits) for query in directions]
-            leaves = np.concatenate(visited, dtype=np.int32)
-            copies = layout.shard_count[leaves]
-            owners = np.repeat(np.repeat(np.arange(len(visited)), list(map(len, visited))), copies)
-            shards = spread_ranges(layout.first_shard[leaves], copies)
-            order = np.lexsort((shards, owners))
-            owners, shards, leaves = owners[order], shards[order], np.repeat(leaves, copies)[order]
-            firsts = np.flatnonzero(np.diff(owners, prepend=-1) | np.diff(shards, prepend=-1))
-            probes = queries.take(owners[firsts]).append_column("shard", pa.array(shards[firsts]))
-            yield probes.append_column("leaves", as_lists(np.append(firsts, len(leaves)), leaves))
-
-
-def _visit(layout: _Layout, query: np.ndarray, k: int, visits: int) -> list[int]:
-    bins = layout.tree.best_bins(query)
-    leaves = list(islice(bins, max(visits, 1)))
-    while layout.rows[leaves].sum() <= k and (leaf := next(bins, None)) is not None:
-        leaves.append(leaf)
-    return leaves
-
-
-def _search_shard(rows: pa.Table, probes: pa.Table, k: int) -> pa.Table:
-    """Each query's best ``k`` among the rows of the leaves that it visits in this shard."""
-    if not len(rows) or not len(probes):
-        return _FOUND.empty_table()
-    dimension = len(rows["embedding"][0])
-    rows = _without_surplus_copies(rows.sort_by([("leaf", "ascending"), ("vec_id", "ascending")]), k)
-    ids, leaves = rows["vec_id"].to_numpy(), rows["leaf"].to_numpy()
-    vectors, norms = _scaled(rows["embedding"], dimension)
-    directions = vectors / norms[:, None]
-    found = []
-    for first, end in runs_of_weight(np.full(len(probes), len(rows)), _SCORES_AT_ONCE):
-        block = probes.slice(first, end - first)
-        queries, query_norms = _scaled(block["embedding"], dimension)
-        rough = _leaf_scores(
-            queries / query_norms[:, None], block["leaves"].combine_chunks(), directions, leaves
-        )
-        rough[block["vec_id"].to_numpy()[:, None] == ids] = -np.inf
-        cut = np.partition(rough, -min(k, len(rows)), axis=1)[:, -min(k, len(rows)), None]
-        query, row = np.nonzero(rough > cut - _ROUNDING)
-
-        scores = np.empty(len(query))
-        for low, high in runs_of_weight(np.full(len(query), dimension), _SCORES_AT_ONCE):
-            scores[low:high] = (queries[query[low:high]] * vectors[row[low:high]]).sum(axis=1)
-        scores /= query_norms[query] * norms[row]
-        order = np.lexsort((ids[row], -scores, query))
-        best = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
-        asked = block.select(["row_key", "vec_id"]).take(query[best]).columns
-        found.append(pa.table([*asked, ids[row[best]], leaves[row[best]], scores[best]], schema=_FOUND))
-    return pa.concat_tables(found)
-
-
-def _without_surplus_copies(rows: pa.Table, k: int) -> pa.Table:
-    """Of equal vectors, only those with the ``k + 1`` smallest ids can ever be returned."""
-    vectors, _ = _scaled(rows["embedding"], len(rows["embedding"][0]))
-    copy_of = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)[1]
-    ids = rows["vec_id"].to_numpy()
-    order = np.lexsort((ids, copy_of))
-    ids_so_far = np.cumsum(np.append(False, ids[order][1:] != ids[order][:-1]))
-    smaller_ids = ids_so_far - ids_so_far[np.searchsorted(copy_of[order], copy_of[order])]
-    return rows.take(np.sort(order[smaller_ids <= k]))
-
-
-def _leaf_scores(
-    queries: np.ndarray, visited: pa.ListArray, vectors: np.ndarray, leaves: np.ndarray
-) -> np.ndarray:
-    """One matrix product per leaf with its visitors. Pairs that don't meet score minus infinity."""
-    scores = np.full((len(queries), len(vectors)), -np.inf)
-    wanted = visited.flatten().to_numpy()
-    order = np.argsort(wanted, kind="stable")
-    visitors = np.repeat(np.arange(len(queries)), visited.value_lengths().to_numpy())[order]
-    distinct, firsts = np.unique(wanted[order], return_index=True)
-    starts, ends = np.searchsorted(leaves, distinct), np.searchsorted(leaves, distinct, "right")
-    for own, start, end in zip(np.split(visitors, firsts[1:]), starts, ends):
-        scores[own, start:end] = queries[own] @ vectors[start:end].T
-    return scores
-
-
-def _scaled(embeddings: pa.Array | pa.ChunkedArray, dimension: int) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors and their norms, scaled by powers of two, which is exact, so that none overflows."""
-    vectors = pc.list_flatten(embeddings).to_numpy().astype(np.float64).reshape(-1, dimension)
-    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-    return vectors, np.sqrt((vectors * vectors).sum(axis=1))
-
-
-def _directions(embeddings: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
-    vectors, norms = _scaled(embeddings, dimension)
-    return vectors / norms[:, None]
+            targets = directions(queries["embedding"], dimension)
+            walks = [best_leaves(top.tree, top.rows, target, reach.cells, k) for target in targets]
+            cells, lengths = np.concatenate(walks).astype(np.int64), np.array(list(map(len, walks)))
+            copies = shard_counts[cells]
+            turns = spread_ranges(np.ones_like(lengths), lengths).repeat(copies).astype(np.int32)
+            probes = queries.take(np.arange(len(walks)).repeat(lengths).repeat(copies))
+            added = [spread_ranges(top.shard_bounds[cells], copies), turns, -(-reach.leaves // turns)]
+            yield pa.record_batch([*probes.columns, *added], [*probes.column_names, "shard", "cell_visit", "visits"])

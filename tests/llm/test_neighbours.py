@@ -8,7 +8,7 @@ import pytest
 
 from fieldmetrics.llm import queries
 from fieldmetrics.llm.kmeans_tree import KMeansTree
-from fieldmetrics.llm.neighbours import VectorIndex, nearest_neighbours
+from fieldmetrics.llm.neighbours import Reach, TreeShape, VectorIndex, nearest_neighbours
 from tests.comparing import assert_rows
 from tests.llm.corpus import stored_rows, table
 
@@ -52,29 +52,37 @@ def test_the_query_reaches_its_recall_with_exact_scores(spark, sample_dir):
     )
 
 
-def test_calibrated_visits_are_few_and_hold_for_other_queries(spark):
-    rows = clustered_vectors(6000)
-    vectors = table(spark, "embeddings", rows)
-    index = VectorIndex.build(vectors, branching=8, leaf_rows=16, sample_values=12 * 2000)
-    calibration = index.calibrate(vectors.where("vec_id % 20 = 0"), 5, trials=200)
-    assert calibration.recall >= 0.95 and 1 < calibration.visits < calibration.leaves / 5
-    assert index.rows.count() == len(rows)
-    found = index.search(vectors.where("vec_id % 20 = 1"), 5, calibration.visits).collect()
-    assert recall(found, exact_neighbours(rows, range(1, 6000, 20), 5)) >= 0.9
+def test_leaves_stay_small_and_a_query_scans_a_falling_share_of_a_growing_table(spark):
+    shape, shares = TreeShape(branching=8, leaf_rows=16, sample_values=12 * 1000), []
+    for count in (2000, 20_000):
+        rows, step = clustered_vectors(count), count // 200
+        vectors = table(spark, "embeddings", rows)
+        index = VectorIndex.build(vectors, 12, shape)
+        leaves = [row["count"] for row in index.rows.groupBy("shard", "leaf").count().collect()]
+        assert sum(leaves) == count and max(leaves) <= shape.leaf_rows
+
+        calibration = index.calibrate(vectors.where(f"vec_id % {step} = 0"), 5)
+        found = index.search(vectors.where(f"vec_id % {step} = 1"), 5, calibration.reach).collect()
+        assert calibration.recall >= 0.95
+        assert recall(found, exact_neighbours(rows, range(1, count, step), 5)) >= 0.9
+        visits = sum(math.ceil(calibration.reach.leaves / n) for n in range(1, calibration.reach.cells + 1))
+        shares.append(visits / len(leaves))
+    assert shares[1] < shares[0] / 2 and shares[0] < 1 / 5, shares
 
 
-def test_a_hot_vector_is_spread_over_shards_and_ties_go_to_the_smaller_id(spark):
+@pytest.mark.parametrize("top_values", [12 * 1000, 12], ids=["room for the top", "a full top"])
+def test_a_hot_vector_is_spread_over_shards_and_ties_go_to_the_smaller_id(spark, top_values):
     rows = [(n, [1.0, 2.0, *[0.5] * 10] if n % 3 == 0 else vector) for n, vector in clustered_vectors(600)]
     vectors = table(spark, "embeddings", rows)
-    index = VectorIndex.build(vectors, shard_values=12 * 30)
-    assert index.layout.value.shard_count.max() > 3
-    found = index.search(vectors.where("vec_id < 40"), 5, visits=10_000, block_queries=16)
+    index = VectorIndex.build(vectors, 12, TreeShape(shard_values=12 * 30, top_values=top_values))
+    assert np.diff(index.top.value.shard_bounds).max() > 3 and index.top.value.tree.centres.size <= top_values
+    found = index.search(vectors.where("vec_id < 40"), 5, Reach(), block_queries=16)
     assert_rows(found, exact_neighbours(rows, range(40), 5))
 
 
 def test_a_query_goes_on_until_it_has_enough_candidates(spark):
     vectors = table(spark, "embeddings", clustered_vectors(100))
-    found = VectorIndex.build(vectors, leaf_rows=2).search(vectors, 7, visits=1).collect()
+    found = VectorIndex.build(vectors, 12, TreeShape(leaf_rows=2)).search(vectors, 7, Reach(1, 1)).collect()
     ranks = defaultdict(list)
     for row in found:
         ranks[row.query_id].append(row.rank)
@@ -83,11 +91,18 @@ def test_a_query_goes_on_until_it_has_enough_candidates(spark):
 
 def test_unusable_vectors_take_no_part(spark):
     usable = [(1, [1.0, 0.0]), (2, [3e38, 3e38]), (3, [-1e-40, 0.0]), (3, [-1e-40, 0.0])]
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 1.0, 1.0]]
+    unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     vectors = table(spark, "embeddings", [*usable, *enumerate(unusable, 10), (None, [1.0, 0.0])])
     assert_rows(nearest_neighbours(vectors, vectors, 5), exact_neighbours(usable, [1, 2, 3, 3], 5))
 
 
+def test_each_length_is_searched_on_its_own(spark):
+    long, short = clustered_vectors(8), [(20, [1.0, 0.0]), (21, [1.0, 1.0]), (22, [-1.0, 3.0])]
+    vectors = table(spark, "embeddings", [*long, *short, (30, [1.0])])
+    expected = exact_neighbours(long, range(8), 5) + exact_neighbours(short, [20, 21, 22], 5)
+    assert_rows(nearest_neighbours(vectors, vectors, 5), expected)
+
+
 def test_the_walk_starts_at_a_vectors_own_leaf_and_meets_each_leaf_once():
     points = np.array([vector for _, vector in clustered_vectors(500)])
     points /= np.linalg.norm(points, axis=1, keepdims=True)
