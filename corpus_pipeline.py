@@ -1,49 +1,72 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return documents. Run it with ``python corpus_pipeline.py TABLES OUTPUT``.
+Documents need only ``doc_id`` and ``text``. All stages but the last return them with every column that
+they came with, whatever its name. Texts are always judged whole, and an empty table stays empty.
+
+Run it with ``python corpus_pipeline.py TABLES OUTPUT``.
 """
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmetrics.llm import decontamination, pseudonyms, queries, simhash
+from fieldmetrics.llm.sequence_store import SequenceStore
 from fieldmetrics.llm.tables import read_table, without_ids
+from fieldmetrics.llm.tasks import small_batches
 from fieldmetrics.session import build_session
-from fieldmetrics.storage import new_folder, scratch
+from fieldmetrics.storage import new_folder, output_path, scratch
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop junk, toxic and blank texts, by a model of the labels. Rows that share an id go together."""
-    grades = queries.graded(docs, read_table(spark, sf_dir, "labels"))
-    return without_ids(docs, grades.where(~F.col("keep")))
+    """Drop junk, toxic, blank and null texts, by a model of the labels. Rows that share an id go together."""
+    with small_batches(spark):
+        grades = queries.graded(docs, read_table(spark, sf_dir, "labels"))
+        return without_ids(docs, grades.where(~F.col("keep")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of fingerprints linked within three bits."""
-    return simhash.drop_near_duplicates(docs, shingle_words=3, radius=3)
+    """Keep one row, with the smallest id, of each group of fingerprints linked within three bits.
+
+    Null and blank texts are copies of one another.
+    """
+    with small_batches(spark):
+        return simhash.drop_near_duplicates(docs, shingle_words=3, radius=3)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark. Rows that share an id go together."""
-    found = decontamination.find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return without_ids(docs, found.where(F.col("n_hit") > 0))
+    """Drop documents that hold a passage of the benchmark, which a null text doesn't.
+
+    Rows that share an id go together.
+    """
+    with small_batches(spark):
+        found = decontamination.find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
+        return without_ids(docs, found.where(F.col("n_hit") > 0))
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and secrets, and bring ``n_chars`` up to date. Every row stays."""
-    texts = docs.select(F.struct("*").alias("doc"), "text")
-    replaced = pseudonyms.pseudonymize(texts, queries.pseudonym_key(spark))
-    n_chars = F.when(F.size("pseudonyms") > 0, F.length("text")).otherwise(F.col("doc.n_chars"))
-    doc = F.col("doc").withField("text", F.col("text")).withField("n_chars", n_chars)
-    return replaced.select(doc.alias("doc")).select("doc.*")
+    """Replace personal data and secrets, and bring any ``n_chars`` up to date. All rows stay, nulls too."""
+    names = [name if name in ("text", "n_chars") else f"other{n}" for n, name in enumerate(docs.columns)]
+    replaced = pseudonyms.pseudonymize(docs.toDF(*names), queries.pseudonym_key(spark))
+    if "n_chars" in names:
+        length = F.when(F.size("pseudonyms") > 0, F.length("text")).cast(docs.schema["n_chars"].dataType)
+        replaced = replaced.withColumn("n_chars", F.coalesce(length, "n_chars"))
+    return replaced.select(*names).toDF(*docs.columns)
 
 
-def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a training sequence. A null text counts as empty."""
-    return queries.packed(docs)
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the training sequences to ``sequences`` in ``output_dir``, or in a new folder of shared storage.
+
+    Returns the place of every piece of every row, and the folder of the ``store`` that holds its ids.
+    A null text counts as empty, and one that is longer than a sequence is cut into pieces.
+    """
+    folder = output_path(spark, output_dir, "sequences")
+    with small_batches(spark):
+        store = SequenceStore.write(docs, folder, queries.sequence_encoder(), queries.SEQUENCE_TOKENS)
+    return store.pieces().withColumn("store", F.lit(folder))
 
 
 STAGES = [
@@ -58,21 +81,29 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, writing each result as Parquet for the next one to read.
 
-    The results go to subfolders of ``output_dir``, which must not exist yet, or to shared storage.
+    The results, and the ``sequences``, go to new subfolders of ``output_dir``, or to shared storage.
     """
     folder = output_dir or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         with scratch(spark):
-            result = stage(spark, docs, sf_dir)
+            result = pack(spark, docs, sf_dir, folder) if stage is pack else stage(spark, docs, sf_dir)
             result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
 
 
-if __name__ == "__main__":
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, which needs a key for the pseudonyms."""
     parser = argparse.ArgumentParser(description="Prepare a corpus for training.")
     parser.add_argument("tables", help="folder with the documents, labels and benchmark tables")
-    parser.add_argument("output", help="folder that gets one Parquet table per stage")
-    arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.tables, arguments.output)
+    parser.add_argument("output", help="folder that gets one Parquet table per stage, and the sequences")
+    arguments = parser.parse_args(argv)
+    spark = build_session("corpus-pipeline")
+    if not spark.conf.get(queries.PSEUDONYM_KEY_SETTING, None):
+        parser.error(f"set {queries.PSEUDONYM_KEY_SETTING}, or anyone could undo the pseudonyms")
+    run(spark, arguments.tables, arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,11 +1,14 @@
 """Cumulative-link (proportional odds) regression, after McCullagh (1980).
 
 One score per example is shared by all grades, and ``P(grade > g) = sigmoid(score - thresholds[g])``.
+The unknowns of a fit are the weights and then one *mark* per threshold. Thresholds follow marks that
+lie well apart, and stay in order wherever the marks go.
 """
 
 from collections import deque
 from collections.abc import Callable
-from functools import partial
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -14,131 +17,138 @@ from fieldmetrics.llm.tasks import bounds_of, runs_of_weight
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 # Keeps a threshold finite when a grade has no examples.
-_THRESHOLD_PENALTY = 1e-3
+_THRESHOLD_PRECISION = 1e-5
 _REMEMBERED_STEPS = 20
 _FEATURES_AT_ONCE = 1 << 16
 
 
+@dataclass(frozen=True)
+class Prior:
+    """An elastic net: weight ``w`` costs ``tolls * |w| + precisions * w ** 2 / 2``."""
+
+    tolls: np.ndarray
+    precisions: np.ndarray
+
+
+@dataclass(frozen=True)
+class Examples:
+    """Graded examples; number ``i`` has the binary features that are listed from ``bounds[i]`` on."""
+
+    bounds: np.ndarray
+    features: np.ndarray
+    grades: np.ndarray
+
+    def only(self, chosen: np.ndarray) -> "Examples":
+        """The examples that a mask chooses."""
+        sizes = np.diff(self.bounds)
+        return Examples(bounds_of(sizes[chosen]), self.features[chosen.repeat(sizes)], self.grades[chosen])
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        """The sum of each example's weights."""
+        scores = np.zeros(len(self.grades))
+        for rows, own, sizes in self._blocks:
+            scores[rows] = np.add.reduceat(weights.take(own), bounds_of(sizes)[:-1])
+        return scores
+
+    def loss(self, n_weights: int, unknowns: np.ndarray) -> tuple[float, np.ndarray]:
+        """The negative log likelihood and its gradient, both of which add up over sets of examples."""
+        weights, marks = np.split(unknowns, [n_weights])
+        loss, by_score, by_mark = _grade_loss(self.scores(weights), self.grades, marks)
+        by_weight = np.zeros(n_weights)
+        for rows, own, sizes in self._blocks:
+            np.add.at(by_weight, own, by_score[rows].repeat(sizes))
+        return loss, np.append(by_weight, by_mark)
+
+    @cached_property
+    def _blocks(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Runs of the examples that have any features, with those features and their numbers."""
+        sizes = np.diff(self.bounds)
+        filled = np.flatnonzero(sizes)
+        runs = (filled[first:end] for first, end in runs_of_weight(sizes[filled], _FEATURES_AT_ONCE))
+        return [(run, self.features[self.bounds[run[0]] : self.bounds[run[-1] + 1]], sizes[run]) for run in runs]
+
+
 def tail_probabilities(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     """``P(grade > g)`` for each score and each grade but the highest."""
-    return 0.5 + 0.5 * np.tanh((scores[:, None] - thresholds) / 2)
+    return _sigmoid(scores[:, None] - thresholds)
 
 
-def fit(
-    bounds: np.ndarray,
-    features: np.ndarray,
-    grades: np.ndarray,
-    n_grades: int,
-    spreads: np.ndarray,
-    min_gap: float = 0.0,
-) -> tuple[np.ndarray, np.ndarray]:
-    """The most probable weights, and thresholds that ascend by more than ``min_gap`` each.
+def fit(loss: Objective, prior: Prior, counts: np.ndarray, n_grades: int) -> tuple[np.ndarray, np.ndarray]:
+    """The most probable weights and thresholds.
 
-    Example ``i`` has the binary features listed from ``bounds[i]`` on. Each weight has a normal
-    prior around 0, with its entry in ``spreads`` for the standard deviation.
-    """
-    loss = partial(examples_loss, bounds, features, grades, len(spreads), min_gap)
-    counts = np.bincount(features, minlength=len(spreads))
-    return fit_to_loss(loss, counts, len(grades), n_grades, spreads, min_gap)
-
-
-def fit_to_loss(
-    of_examples: Objective,
-    counts: np.ndarray,
-    n_examples: int,
-    n_grades: int,
-    spreads: np.ndarray,
-    min_gap: float = 0.0,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Like :func:`fit`, for examples held elsewhere.
-
-    ``of_examples`` sums :func:`examples_loss` over them, and ``counts`` says how many have each feature.
+    ``loss`` sums :meth:`Examples.loss` over the examples, wherever they are held, and ``counts`` says
+    how many of them have each feature.
     """
+    precisions = np.append(prior.precisions, [_THRESHOLD_PRECISION] * (n_grades - 1))
     # Scaling each unknown by its curvature lets rare and common features converge alike.
-    examples = np.append(counts, [n_examples] * (n_grades - 1))
-    scales = (np.append(spreads**-2.0, [1.0] * (n_grades - 1)) + examples / 100) ** -0.5
+    examples = np.append(counts, [counts.max(initial=100) / 100] * (n_grades - 1))
+    scales = (precisions + examples / 100) ** -0.5
 
     def objective(scaled: np.ndarray) -> tuple[float, np.ndarray]:
-        loss, gradient = _with_prior(of_examples, spreads, scaled * scales)
-        return loss, gradient * scales
-
-    weights, steps = np.split(_minimize(objective, np.zeros(len(scales))) * scales, [len(spreads)])
-    return weights, _thresholds(steps, min_gap)
-
-
-def penalised_loss(
-    unknowns: np.ndarray,
-    bounds: np.ndarray,
-    features: np.ndarray,
-    grades: np.ndarray,
-    spreads: np.ndarray,
-    min_gap: float = 0.0,
-) -> tuple[float, np.ndarray]:
-    """The negative log posterior and its gradient. The unknowns are the weights, then the steps."""
-    loss = partial(examples_loss, bounds, features, grades, len(spreads), min_gap)
-    return _with_prior(loss, spreads, unknowns)
-
-
-def examples_loss(
-    bounds: np.ndarray,
-    features: np.ndarray,
-    grades: np.ndarray,
-    n_weights: int,
-    min_gap: float,
-    unknowns: np.ndarray,
-) -> tuple[float, np.ndarray]:
-    """The negative log likelihood and its gradient, both of which add up over sets of examples."""
-    weights, steps = np.split(unknowns, [n_weights])
-    blocks = [
-        (slice(first, end), features[bounds[first] : bounds[end]], np.diff(bounds[first : end + 1]))
-        for first, end in runs_of_weight(np.diff(bounds), max(_FEATURES_AT_ONCE, n_weights))
-    ]
-    scores = np.concatenate(
-        [np.diff(np.append(0, np.cumsum(weights.take(own)))[bounds_of(sizes)]) for _, own, sizes in blocks]
-    )
-    edges = np.concatenate([[-np.inf], _thresholds(steps, min_gap), [np.inf]])
+        unknowns = scaled * scales
+        value, gradient = loss(unknowns)
+        return value + precisions @ unknowns**2 / 2, (gradient + precisions * unknowns) * scales
+
+    tolls = np.append(prior.tolls, [0.0] * (n_grades - 1))
+    weights, marks = np.split(_minimize(objective, tolls * scales) * scales, [len(counts)])
+    return weights, _thresholds(marks)
+
+
+def fit_thresholds(scores: np.ndarray, grades: np.ndarray, n_grades: int) -> np.ndarray:
+    """The thresholds under which given scores make their grades most probable."""
+
+    def loss(marks: np.ndarray) -> tuple[float, np.ndarray]:
+        value, _, by_mark = _grade_loss(scores, grades, marks)
+        return value, by_mark
+
+    nothing = np.zeros(0)
+    return fit(loss, Prior(nothing, nothing), nothing, n_grades)[1]
+
+
+def _grade_loss(scores: np.ndarray, grades: np.ndarray, marks: np.ndarray) -> tuple:
+    """The negative log likelihood, with its slopes by each score and by each mark."""
+    edges = np.concatenate([[-np.inf], _thresholds(marks), [np.inf]])
     below, above = edges[grades] - scores, edges[grades + 1] - scores
     width = np.diff(edges)[grades]
     # sigmoid(above) - sigmoid(below), as a product whose factors never cancel.
     losses = np.logaddexp(0, -above) + np.logaddexp(0, below) - np.log(-np.expm1(-width))
     squeeze = np.exp(-width) / -np.expm1(-width)
-    by_above = 0.5 * np.tanh(above / 2) - 0.5 - squeeze
-    by_below = 0.5 * np.tanh(below / 2) + 0.5 + squeeze
-
-    by_score = -by_above - by_below
-    by_weight = sum(
-        np.bincount(own, by_score[rows].repeat(sizes), len(weights)) for rows, own, sizes in blocks
-    )
+    by_above, by_below = -_sigmoid(-above) - squeeze, _sigmoid(below) + squeeze
     by_edge = np.bincount(grades, by_below, len(edges)) + np.bincount(grades + 1, by_above, len(edges))
-    by_step = np.cumsum(by_edge[-2:0:-1])[::-1] * np.append(1, 0.5 + 0.5 * np.tanh(steps[1:] / 2))
-    return losses.sum(), np.append(by_weight, by_step)
+    by_step = np.cumsum(by_edge[-2:0:-1])[::-1] * np.append(1, _sigmoid(np.diff(marks)))
+    return losses.sum(), -by_above - by_below, -np.diff(by_step, append=0)
 
 
-def _with_prior(objective: Objective, spreads: np.ndarray, unknowns: np.ndarray) -> tuple[float, np.ndarray]:
-    loss, gradient = objective(unknowns)
-    pull = unknowns * np.append(spreads**-2.0, [_THRESHOLD_PENALTY] * (len(unknowns) - len(spreads)))
-    return loss + pull @ unknowns / 2, gradient + pull
+def _thresholds(marks: np.ndarray) -> np.ndarray:
+    return np.cumsum(np.append(marks[0], np.logaddexp(0, np.diff(marks)) + 1e-6))
 
 
-def _thresholds(steps: np.ndarray, min_gap: float) -> np.ndarray:
-    """The first is free, and each later one lies more than ``min_gap`` above the one before."""
-    lowest = steps[0] - min_gap * (len(steps) - 1)
-    return np.cumsum(np.append(lowest, min_gap + np.logaddexp(0, steps[1:]) + 1e-6))
+def _sigmoid(values: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(values / 2)
 
 
-def _minimize(objective: Objective, point: np.ndarray, iterations: int = 150) -> np.ndarray:
-    """Limited-memory BFGS with a backtracking line search."""
+def _minimize(objective: Objective, tolls: np.ndarray, iterations: int = 200) -> np.ndarray:
+    """Minimise ``objective(x) + tolls @ |x|`` by orthant-wise L-BFGS (Andrew and Gao, 2007)."""
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)
+    point = np.zeros(len(tolls))
     loss, gradient = objective(point)
     for _ in range(iterations):
-        step = -_by_inverse_curvature(gradient, history)
-        while (trial := objective(point + step))[0] > loss + 1e-4 * (gradient @ step):
+        slope = gradient + np.where(point != 0, tolls * np.sign(point), -np.clip(gradient, -tolls, tolls))
+        orthant = np.sign(np.where(point != 0, point, -slope))
+        step = -_by_inverse_curvature(slope, history)
+        while True:
+            # A weight that would cross zero, or leave it against its slope, stays there.
+            trial = np.where((tolls > 0) & (np.sign(point + step) != orthant), 0, point + step)
+            smooth_loss, trial_gradient = objective(trial)
+            gain = loss - smooth_loss - tolls @ np.abs(trial)
+            if gain >= max(1e-4 * slope @ (point - trial), 0):
+                break
             step /= 2
             if np.abs(step).max() < 1e-12:
                 return point
-        gain, change = loss - trial[0], trial[1] - gradient
-        point, (loss, gradient) = point + step, trial
-        if gain <= 1e-7 * max(loss, 1):
+        step, change = trial - point, (trial_gradient - gradient) * (trial != point)
+        point, loss, gradient = trial, loss - gain, trial_gradient
+        if gain <= 1e-6 * max(loss, 1):
             break
         if step @ change > 0:
             history.append((step, change))

@@ -1,32 +1,33 @@
 """Packing documents into training sequences, with a certificate of how well it went.
 
 Pieces are dealt into partitions of bounded size, and each is packed by best-fit decreasing. A
-partition whose bin count meets its lower bound is provably optimal and is finished. The others are
-paired off: each keeps its full bins, and the two pool their other pieces and pack them anew.
+partition whose bin count meets its lower bound is provably optimal and is finished. The others
+exchange pieces: they keep their full bins, and their other bins are dealt into new partitions and packed
+anew. That goes on until no gap is left or an exchange saves nothing.
 """
 
 import math
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fieldmetrics.llm.bins import best_fit_decreasing, lower_bound
 from fieldmetrics.llm.tables import id_and_text, with_row_keys
 from fieldmetrics.llm.tasks import Batches, as_binary, map_batches, map_groups, spread_ranges, text_slices
 from fieldmetrics.llm.tokenizing import DocumentEncoder
-from fieldmetrics.operators.joins import lookup
-from fieldmetrics.operators.ordering import number_rows
 from fieldmetrics.storage import materialize
 
 _PLACEMENTS = (
     "partition bigint, row_key bigint, tie_break bigint, length bigint, sequence_id bigint,"
-    " offset bigint, fill bigint, lower_bound bigint"
+    " offset bigint, fill bigint, draw bigint, lower_bound bigint, gap bigint, n_saved bigint"
 )
+_ADDED = ("sequence_id", "offset", "gap")
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,8 @@ class Packing:
     """The placed pieces, and one certificate for each partition of each exchange.
 
     A certificate has ``exchange`` (0 for the first packing), ``partition``, ``n_pieces``,
-    ``n_sequences`` and ``lower_bound``. Where the last two are equal, the partition is optimal.
+    ``n_sequences``, ``lower_bound``, and ``n_saved``, the sequences that the exchange did away with.
+    Where the sequences meet the bound, the partition is optimal.
     """
 
     pieces: DataFrame
@@ -55,44 +57,40 @@ def cut_pieces(docs: DataFrame, encoder: DocumentEncoder, capacity: int) -> Data
     )
 
 
-def pack(pieces: DataFrame, capacity: int, partition_pieces: int = 20_000, exchanges: int = 2) -> Packing:
+def pack(pieces: DataFrame, capacity: int, partition_pieces: int = 20_000) -> Packing:
     """Give each piece a ``sequence_id`` and an ``offset``, using as few sequences as can be found.
 
+    ``gap`` says by how many sequences the partition that placed the piece exceeds its lower bound.
     ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; any other length
-    is an error. Further columns are kept, except those named like the two new ones. Only lengths
-    are packed, and a task holds about ``partition_pieces * 2 ** exchanges`` of them at most.
+    is an error. Further columns are kept, except those named like the three new ones, and an empty table
+    stays empty. Only lengths are packed, and a task holds about ``2 * partition_pieces`` of them at most.
     """
     keyed = with_row_keys(pieces.select("length", F.struct("*").alias("fields")))
-    partitions = max(1, math.ceil(keyed.count() / partition_pieces))
     tie_break = F.xxhash64("fields.doc_id", "fields.piece")
-    waiting = keyed.select(
-        F.pmod(tie_break, F.lit(partitions)).alias("partition"),
-        "row_key",
-        tie_break.alias("tie_break"),
-        F.col("length").cast("bigint"),
-    )
+    lengths = keyed.select("row_key", tie_break.alias("tie_break"), F.col("length").cast("bigint"))
+    waiting = _dealt(lengths, F.col("tie_break"), partition_pieces)
     settled, certificates = [], []
-    for exchange in range(exchanges + 1):
-        packed = materialize(map_groups(waiting, ["partition"], partial(_pack, capacity), _PLACEMENTS))
-        certificates.append(_certificates(packed, exchange))
-        gaps = certificates[-1].where(F.col("n_sequences") > F.col("lower_bound")).select("partition")
-        if exchange == exchanges or partitions < 2 or gaps.count() < 2:
-            settled.append(packed)
+    for exchange in count():
+        packed = map_groups(waiting, ["partition"], partial(_pack, capacity), _PLACEMENTS)
+        packed = materialize(packed.withColumn("exchange", F.lit(exchange)))
+        settled.append(packed)
+        certificates.append(_certificates(packed))
+        has_gap = F.col("n_sequences") > F.col("lower_bound")
+        n_gaps, n_saved = certificates[-1].agg(F.count_if(has_gap), F.sum("n_saved")).first()
+        if not n_gaps or exchange and not n_saved:
             break
-        pools = number_rows(gaps, [F.asc("partition")], "place").select(
-            "partition", F.shiftright(F.col("place") - 1, 1).alias("pool")
-        )
-        paired = lookup(packed, pools, ["partition"], "left")
-        moves = F.col("pool").isNotNull() & (F.col("fill") < capacity)
-        settled.append(paired.where(~moves).drop("pool"))
-        waiting = paired.where(moves).withColumn("partition", F.col("pool"))
-
-    places = reduce(DataFrame.unionByName, settled).select("row_key", "sequence_id", "offset")
-    kept = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
-    placed = keyed.join(places, "row_key").select(
-        *[F.col("fields")[name].alias(name) for name in kept], "sequence_id", "offset"
-    )
-    return Packing(placed, reduce(DataFrame.unionByName, certificates))
+        trades = (F.col("exchange") == exchange) & (F.col("gap") > 0)
+        if n_gaps == 1:
+            if not (partner := _roomiest(_union(settled).where(~trades), capacity)):
+                break
+            trades |= (F.col("exchange") == partner.exchange) & (F.col("partition") == partner.partition)
+        moves = trades & (F.col("fill") < capacity)
+        waiting = _dealt(_union(settled).where(moves), F.xxhash64("draw", F.lit(exchange)), 2 * partition_pieces)
+        settled = [each.where(~moves) for each in settled]
+
+    places = materialize(_union(settled).select("row_key", *_ADDED))
+    kept = [F.col("fields")[name].alias(name) for name in pieces.columns if name.lower() not in _ADDED]
+    return Packing(keyed.join(places, "row_key").select(*kept, *_ADDED), _union(certificates))
 
 
 def assemble(placed: DataFrame) -> DataFrame:
@@ -132,28 +130,49 @@ def _pack(capacity: int, pieces: pa.Table) -> pa.Table:
     if lengths.min() < 1 or lengths.max() > capacity:
         raise ValueError(f"every piece must have a length from 1 to {capacity}")
     bins, offsets = best_fit_decreasing(lengths, capacity)
+    n_saved = 0
     if "sequence_id" in pieces.column_names:
         earlier_bins = np.unique(pieces["sequence_id"].to_numpy(), return_inverse=True)[1]
         if earlier_bins.max() < bins.max():
             bins, offsets = earlier_bins, pieces["offset"].to_numpy()
+        n_saved = earlier_bins.max() - bins.max()
     # A sequence is named after its first piece, so names are unique without any coordination.
-    names = np.empty(bins.max() + 1, np.int64)
-    names[bins[offsets == 0]] = pieces["row_key"].to_numpy()[offsets == 0]
-    columns = {name: pieces[name] for name in ("partition", "row_key", "tie_break", "length")}
+    firsts = np.empty(bins.max() + 1, np.int64)
+    firsts[bins[offsets == 0]] = np.flatnonzero(offsets == 0)
+    bound = lower_bound(lengths, capacity)
+    certificate = {"lower_bound": bound, "gap": len(firsts) - bound, "n_saved": n_saved}
     return pa.table(
         {
-            **columns,
-            "sequence_id": names[bins],
+            **{name: pieces[name] for name in ("partition", "row_key", "tie_break", "length")},
+            "sequence_id": pieces["row_key"].take(firsts[bins]),
             "offset": offsets,
             "fill": np.bincount(bins, lengths).astype(np.int64)[bins],
-            "lower_bound": np.full(len(lengths), lower_bound(lengths, capacity)),
+            "draw": pieces["tie_break"].take(firsts[bins]),
+            **{name: np.full(len(lengths), value) for name, value in certificate.items()},
         }
     )
 
 
-def _certificates(packed: DataFrame, exchange: int) -> DataFrame:
-    return packed.groupBy(F.lit(exchange).alias("exchange"), "partition").agg(
+def _dealt(pieces: DataFrame, draw: Column, partition_pieces: int) -> DataFrame:
+    partitions = max(1, math.ceil(pieces.count() / partition_pieces))
+    return pieces.withColumn("partition", F.pmod(draw, F.lit(partitions)))
+
+
+def _roomiest(placed: DataFrame, capacity: int) -> Row | None:
+    """The partition with the most free room, which is the best partner for the only one with a gap."""
+    bins = placed.where((F.col("offset") == 0) & (F.col("fill") < capacity))
+    rooms = bins.groupBy("exchange", "partition").agg(F.sum(capacity - F.col("fill")).alias("room"))
+    return rooms.orderBy(F.desc("room"), "exchange", "partition").first()
+
+
+def _certificates(packed: DataFrame) -> DataFrame:
+    return packed.groupBy("exchange", "partition").agg(
         F.count("*").alias("n_pieces"),
         F.count_if(F.col("offset") == 0).alias("n_sequences"),
         F.max("lower_bound").alias("lower_bound"),
+        F.max("n_saved").alias("n_saved"),
     )
+
+
+def _union(tables: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, tables)

@@ -1,11 +1,11 @@
 """Grading documents with an ordinal model over hashed text.
 
-A text is the set of its hashed words, word beginnings and word endings, and of the levels that a
-few of its ratios reach. One weight per hash bucket gives a score, and ordered thresholds turn the
-score into a probability for every grade (see ``ordinal``).
+One weight per hash bucket (see ``hashed_text``) gives a score, and ordered thresholds turn the score
+into a probability for every grade (see ``ordinal``). The examples are dealt into folds, and the weights
+are the mean of fits that each leave one fold out. Every example thus also has a score from a fit that
+never saw it, and the thresholds and the cut-off for selection are set on those scores.
 """
 
-import string
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,10 +13,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldmetrics.functions.columns import any_of, row_sum
 from fieldmetrics.llm import ordinal
+from fieldmetrics.llm.hashed_text import BUCKET_BITS, text_features
 from fieldmetrics.llm.tables import id_and_text
 from fieldmetrics.llm.tasks import (
     Batches,
@@ -27,20 +29,16 @@ from fieldmetrics.llm.tasks import (
     map_batches,
     text_slices,
 )
-from fieldmetrics.llm.words import WHITE_SPACE, Words, hash_values
-from fieldmetrics.storage import materialize, staged
+from fieldmetrics.storage import materialize, scratch
 
 JUNK, TOXIC, CLEAN = range(3)
 
-_BUCKET_BITS = 22
-_BEGINNING_BYTES, _ENDING_BYTES = 4, 2
-# Kinds of character whose shares of a text are features, and the levels that any ratio can reach.
-_CHARACTER_KINDS = (string.ascii_uppercase, string.digits, string.punctuation, " ", "\n")
-_LEVELS = np.array([0.02, 0.04, 0.06, 0.08, 0.1, 0.125, 0.15, 0.2, 0.25, 0.3, 0.4, 0.5, 0.7, 0.9])
-# Chance alone gives a chi-square this large to about one bucket in 20,000.
-_SIGNIFICANT = 20.0
+_FOLDS = 3
+# What a weight costs, in log likelihood per unit, if its spread is 1.
+_TOLL = 10.0
 # Examples with more features than this between them stay on the executors, which sum the same gradient.
 _COLLECTED_FEATURES = 1 << 25
+_SLICE_BYTES = 1 << 20
 
 
 def grades_from_labels(labels: DataFrame) -> DataFrame:
@@ -55,11 +53,15 @@ def grades_from_labels(labels: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The ascending hash buckets that have a weight, their weights, and the grades' thresholds."""
+    """The ascending buckets whose weight isn't zero, their weights, and the grades' thresholds.
+
+    ``cutoffs`` has, for each threshold, the score from which a text is taken to lie above it.
+    """
 
     buckets: np.ndarray
     weights: np.ndarray
     thresholds: np.ndarray
+    cutoffs: np.ndarray
 
     @classmethod
     def fit(
@@ -68,50 +70,49 @@ class QualityModel:
         ratings: DataFrame,
         n_grades: int = 3,
         max_examples: int = 40_000,
-        min_gap: float = 0.0,
+        max_loss: float = 0.01,
     ) -> "QualityModel":
         """Learn from ``ratings``, which has ``doc_id`` and a ``grade`` from 0 to ``n_grades - 1``.
 
         A document and all exact copies of its text count once, with their lowest rating. At most
-        ``max_examples`` of these are used, chosen by a hash of their id, and every bucket that depends
-        significantly on the grade gets a weight. Ratings without a document or a grade in range are ignored.
-        With no ratings at all, the model gives every text the highest grade.
+        ``max_examples`` of these are used, chosen by a hash of their id. Ratings without a document or a
+        grade in range are ignored. With no ratings at all, the model gives every text the highest grade.
 
-        Thresholds lie at least ``min_gap`` log odds apart. Set it where grades differ in kind, not in
-        degree: in a narrow grade, ten insults would make a text junk unless each weighs too little
-        to count on its own. Leave it at 0 for ratings on which raters often disagree.
+        Selection weighs the errors of each grade by its rarity, but never rejects more than ``max_loss``
+        of the good examples. Ratings that teach nothing therefore keep the corpus, and don't empty it.
         """
         if n_grades < 2:
             raise ValueError("a model has at least two grades")
-        docs = id_and_text(docs).withColumn("digest", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)))
-        sample = _sample(docs, ratings.where(F.col("grade").isin(*range(n_grades))), max_examples)
-        rated = docs.join(F.broadcast(sample), ["doc_id", "digest"]).drop("digest")
-        hashed = map_batches(rated, _list_features, "doc_id bigint, grade int, buckets array<int>")
-        with staged(hashed.groupBy("doc_id", "grade").agg(F.min("buckets").alias("buckets"))) as examples:
-            totals = dict(examples.groupBy("grade").count().orderBy("grade").collect())
-            buckets, counts, spreads = _telling_buckets(examples, totals)
-            if not totals:
-                return cls(buckets, np.zeros(0), np.full(n_grades - 1, -np.inf))
-            narrowed = map_batches(
-                examples, partial(_narrow, buckets), "doc_id bigint, grade int, features binary"
-            )
-            if counts.sum() > _COLLECTED_FEATURES:
-                with staged(narrowed) as stored:
-                    loss = partial(_summed_loss, stored, len(buckets), min_gap)
-                    n_examples = sum(totals.values())
-                    fitted = ordinal.fit_to_loss(loss, counts, n_examples, n_grades, spreads, min_gap)
-            else:
-                table = narrowed.toArrow().sort_by([("doc_id", "ascending"), ("grade", "ascending")])
-                [batch] = table.combine_chunks().to_batches()
-                fitted = ordinal.fit(*_unpacked(batch, len(buckets)), n_grades, spreads, min_gap)
-        return cls(buckets, *fitted)
-
-    def score(self, docs: DataFrame, min_grade: int | None = None, min_probability: float = 0.5) -> DataFrame:
+        with scratch(docs.sparkSession):
+            rated = ratings.where(F.col("grade").isin(*range(n_grades)))
+            examples = _hashed_sample(id_and_text(docs), rated, max_examples)
+            totals = np.zeros((_FOLDS, n_grades), np.int64)
+            for fold, grade, count in examples.groupBy("fold", "grade").count().collect():
+                totals[fold, grade] = count
+            if not totals.any():
+                everything = np.full(n_grades - 1, -np.inf)
+                return cls(np.zeros(0, np.int64), np.zeros(0), everything, everything)
+
+            buckets, counts, spreads = _movable_buckets(examples, totals)
+            narrowed = map_batches(examples, partial(_narrow, buckets), "fold int, grade int, features binary")
+            is_small = counts.sum() <= _COLLECTED_FEATURES * (_FOLDS - 1)
+            held = (_CollectedExamples if is_small else _StoredExamples)(narrowed, len(buckets))
+            priors = [ordinal.Prior(_TOLL / spread**2, (2 * spread) ** -2.0) for spread in spreads]
+            fits = [ordinal.fit(held.loss_without(n), priors[n], counts[n], n_grades) for n in range(_FOLDS)]
+            weights, thresholds = map(np.array, zip(*fits))
+            limits = _calibrated(held.scores(weights), thresholds, max_loss)
+        is_weighted = weights.any(axis=0)
+        return cls(buckets[is_weighted], weights.mean(axis=0)[is_weighted], *limits)
+
+    def score(
+        self, docs: DataFrame, min_grade: int | None = None, min_probability: float | None = None
+    ) -> DataFrame:
         """Grade every whole text, and select those likely to reach ``min_grade`` (the highest).
 
         Returns ``doc_id``, ``score``, ``expected_grade``, ``tail_probability`` (of ``min_grade`` or
-        above) and ``keep``. Every row gets a result, and other columns are ignored. A null or blank
-        text has no features, so it scores 0, and is never kept.
+        above) and ``keep``: whether that reaches ``min_probability``, by default the one at the model's
+        cut-off. Every row gets a result, repeated or not; an empty table gives an empty one, and other
+        columns are ignored. A null or blank text has no features, so it scores 0, and is never kept.
         """
         min_grade = len(self.thresholds) if min_grade is None else min_grade
         if not 1 <= min_grade <= len(self.thresholds):
@@ -123,84 +124,113 @@ class QualityModel:
         )
 
 
-def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and one of its hash buckets, in ascending order."""
-    words = Words.split(texts, WHITE_SPACE)
-    distinct, codes = words.distinct()
-    owners, codes = np.divmod(_sorted_distinct(words.owners() << 32 | codes), 1 << 32)
-    bare = pc.ascii_trim(distinct.view(pa.string()), string.punctuation).view(pa.binary())
-    views = (
-        bare, pc.binary_slice(bare, 0, _BEGINNING_BYTES), pc.binary_slice(distinct, -_ENDING_BYTES, 1 << 30)
-    )
-    pairs = []
-    for kind, view in enumerate(view.dictionary_encode() for view in views):
-        buckets = _bucket(kind, hash_values(view.dictionary))[view.indices.to_numpy()]
-        pairs.append(owners << _BUCKET_BITS | buckets[codes])
+class _CollectedExamples:
+    """Narrowed examples that are few enough for one process."""
+
+    def __init__(self, narrowed: DataFrame, n_weights: int):
+        in_order = narrowed.toArrow().sort_by([(name, "ascending") for name in narrowed.columns])
+        [self._rows] = in_order.combine_chunks().to_batches()
+        self._n_weights = n_weights
 
-    variety = np.bincount(owners, minlength=len(texts)) / np.maximum(words.counts, 1)
-    ratios = np.stack([variety, *_character_shares(texts)], axis=1)
-    reached = (ratios[:, :, None] >= _LEVELS).reshape(len(texts), -1)
-    owners, levels = np.nonzero(np.hstack([reached, ~reached]) & (words.counts > 0)[:, None])
-    pairs.append(owners << _BUCKET_BITS | _bucket(len(views), levels.astype(np.uint64) << 8))
-    return np.divmod(_sorted_distinct(np.concatenate(pairs)), 1 << _BUCKET_BITS)
+    def loss_without(self, fold: int) -> ordinal.Objective:
+        return partial(_unpacked(self._rows, self._n_weights, fold).loss, self._n_weights)
 
+    def scores(self, weights: np.ndarray) -> pa.Table:
+        return pa.Table.from_batches(_fold_scores(weights, [self._rows]))
 
-def _character_shares(texts: pa.Array) -> list[np.ndarray]:
-    bounds, data = from_binary(texts)
-    counts = np.array([np.bincount(text, minlength=256) for text in np.split(data, bounds[1:-1])])
-    return [
-        counts[:, list(kind.encode())].sum(axis=1) / np.maximum(np.diff(bounds), 1)
-        for kind in _CHARACTER_KINDS
-    ]
 
+class _StoredExamples:
+    """Narrowed examples in a table, over which Spark sums the loss and its gradient at every step."""
 
-def _bucket(kind: int, values: np.ndarray) -> np.ndarray:
-    return ((values + np.uint64(kind)) * np.uint64(0x9E3779B97F4A7C15) >> 64 - _BUCKET_BITS).astype(np.int64)
+    def __init__(self, narrowed: DataFrame, n_weights: int):
+        self._rows = materialize(narrowed)
+        self._n_weights = n_weights
 
+    def loss_without(self, fold: int) -> ordinal.Objective:
+        def loss(unknowns: np.ndarray) -> tuple[float, np.ndarray]:
+            of_task = partial(_loss_terms, self._n_weights, fold, unknowns)
+            terms = map_batches(self._rows, of_task, "place int, term double")
+            summed = terms.groupBy("place").agg(F.sum("term").alias("term")).toArrow()
+            sums = np.bincount(summed["place"].to_numpy(), summed["term"].to_numpy(), 1 + len(unknowns))
+            return sums[0], sums[1:]
 
-def _sorted_distinct(values: np.ndarray) -> np.ndarray:
-    values = np.sort(values)
-    return values[np.diff(values, prepend=-1) != 0]
+        return loss
 
+    def scores(self, weights: np.ndarray) -> pa.Table:
+        schema = "fold int, grade int, scores array<double>"
+        return map_batches(self._rows, partial(_fold_scores, weights), schema).toArrow()
 
-def _sample(docs: DataFrame, ratings: DataFrame, size: int) -> DataFrame:
-    """One row for each of up to ``size`` different rated texts, with its smallest id and lowest grade."""
+
+def _hashed_sample(docs: DataFrame, ratings: DataFrame, size: int) -> DataFrame:
+    """The ``fold``, lowest ``grade`` and ``buckets`` of up to ``size`` different rated texts."""
+    docs = docs.withColumn("digest", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)))
     rated = ratings.groupBy("doc_id").agg(F.min("grade").cast("int").alias("grade"))
     present = docs.select("doc_id", "digest").join(rated, "doc_id")
     texts = present.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.min("grade").alias("grade"))
-    return materialize(texts.orderBy(F.xxhash64("doc_id"), "doc_id", "digest").limit(size))
+    sample = materialize(texts.orderBy(F.xxhash64("doc_id"), "doc_id", "digest").limit(size))
+    chosen = docs.join(F.broadcast(sample), ["doc_id", "digest"]).drop("doc_id")
+    hashed = map_batches(chosen, _list_features, "digest binary, grade int, buckets array<int>")
+    fold = F.pmod(F.hash("digest"), F.lit(_FOLDS))
+    return materialize(hashed.dropDuplicates(["digest"]).select(fold.alias("fold"), "grade", "buckets"))
 
 
-def _telling_buckets(examples: DataFrame, totals: dict[int, int]) -> tuple[np.ndarray, ...]:
-    """All buckets that depend on the grade, how many examples have each, and its weight's prior spread.
+def _movable_buckets(examples: DataFrame, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The buckets whose weight may leave zero, with each fit's count of them and its prior's spread.
 
-    The spread is half the squared range of a bucket's log rates in the grades, so a word that is only
-    a little rarer in bad texts can't, with a thousand like it, outweigh one that is found nowhere else.
+    Every bucket is in the model. No example pulls at a weight with a slope of more than 1, though, so one
+    whose toll exceeds its number of examples is exactly zero at the optimum and needn't be carried along.
+    """
+    counted = examples.select("fold", "grade", F.explode("buckets").alias("bucket")).groupBy("bucket")
+    cell = F.col("fold") * totals.shape[1] + F.col("grade")
+    cells = counted.agg(F.array(*[F.count_if(cell == n) for n in range(totals.size)]).alias("cells"))
+    counts, spreads = [], []
+    for fold in range(_FOLDS):
+        training_cells = np.delete(np.arange(totals.size).reshape(totals.shape), fold, axis=0).T
+        found = [row_sum(F.col("cells")[n] for n in own.tolist()) for own in training_cells]
+        counts.append(row_sum(found))
+        spreads.append(_spread(found, totals.ravel()[training_cells].sum(axis=1).tolist()))
+    priors = cells.select("bucket", F.array(*counts).alias("counts"), F.array(*spreads).alias("spreads"))
+    can_move = any_of(F.col("counts")[n] * F.col("spreads")[n] ** 2 > _TOLL for n in range(_FOLDS))
+    table = priors.where(can_move).toArrow().sort_by("bucket")
+    by_fit = [pc.list_flatten(table[name]).to_numpy().reshape(-1, _FOLDS).T for name in ("counts", "spreads")]
+    return table["bucket"].to_numpy().astype(np.int64), *by_fit
+
+
+def _spread(found: list[Column], totals: list[int]) -> Column:
+    """How far a weight is expected to go: half the squared range of its bucket's log rates in the grades.
+
+    A word that is only a little rarer in bad texts then can't, with a thousand like it, outweigh one
+    that is found nowhere else. One example is added to each side of a rate, which shrinks rare buckets.
     """
-    if len(totals) < 2:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
-    everyone = sum(totals.values())
-    counts = [F.count_if(F.col("grade") == grade) for grade in totals]
-    rate = F.count("*") / everyone
-    deviation = sum((count - rate * total) ** 2 / total for count, total in zip(counts, totals.values()))
-    chosen = (
-        examples.select("grade", F.explode("buckets").alias("bucket"))
-        .groupBy("bucket")
-        .agg(F.array(*counts).alias("counts"), F.try_divide(deviation, rate * (1 - rate)).alias("chi_square"))
-        .where(F.col("chi_square") >= _SIGNIFICANT)
-    )
-    table = chosen.select("bucket", "counts").toArrow().sort_by("bucket")
-    found = pc.list_flatten(table["counts"]).to_numpy().reshape(-1, len(totals))
-    expected = found.sum(axis=1, keepdims=True) * np.array(list(totals.values())) / everyone
-    ranges = np.ptp(np.log((found + 1) / (expected + 1)), axis=1)
-    return table["bucket"].to_numpy().astype(np.int64), found.sum(axis=1), ranges**2 / 2
+    shares = [total / max(sum(totals), 1) for total in totals]
+    rates = [F.log((own + 1) / (row_sum(found) * share + 1)) for own, share in zip(found, shares)]
+    return F.greatest((F.greatest(*rates) - F.least(*rates)) ** 2 / 2, F.lit(1e-6))
+
+
+def _calibrated(scored: pa.Table, fits_thresholds: np.ndarray, max_loss: float) -> tuple[np.ndarray, ...]:
+    """The mean model's thresholds and cut-offs, from each example's score in the fit that left it out."""
+    folds, grades = scored["fold"].to_numpy(), scored["grade"].to_numpy()
+    scores = pc.list_flatten(scored["scores"]).to_numpy().reshape(-1, _FOLDS)
+    # A fit's scores and thresholds can shift together, so the fits are lined up at their last threshold.
+    shifts = fits_thresholds[:, -1] - fits_thresholds[:, -1].mean()
+    held_out = (scores - shifts)[np.arange(len(scores)), folds]
+    thresholds = ordinal.fit_thresholds(held_out, grades, fits_thresholds.shape[1] + 1)
+    cutoffs = np.full(len(thresholds), -np.inf)
+    for below, threshold in enumerate(thresholds):
+        is_good = grades > below
+        if is_good.any() and not is_good.all():
+            rarest_bad = np.unique(grades[~is_good], return_counts=True)[1].min()
+            good_scores = np.minimum(held_out, scores.mean(axis=1))[is_good]
+            affordable = np.quantile(good_scores, max_loss, method="lower") - 1e-6
+            cutoffs[below] = min(threshold + np.log(is_good.sum() / rarest_bad), affordable)
+    return thresholds, cutoffs
 
 
 def _list_features(batches: Batches) -> Batches:
-    for docs in text_slices(batches):
+    for docs in text_slices(batches, max_bytes=_SLICE_BYTES):
         owners, buckets = text_features(docs["text"])
         lists = as_lists(np.searchsorted(owners, np.arange(len(docs) + 1)), buckets.astype(np.int32))
-        yield docs.select(["doc_id", "grade"]).append_column("buckets", lists)
+        yield docs.select(["digest", "grade"]).append_column("buckets", lists)
 
 
 def _narrow(chosen: np.ndarray, batches: Batches) -> Batches:
@@ -210,54 +240,51 @@ def _narrow(chosen: np.ndarray, batches: Batches) -> Batches:
         kept_before = bounds_of(places.is_valid().to_numpy(zero_copy_only=False))
         bounds = kept_before[bounds_of(examples["buckets"].value_lengths().to_numpy())]
         features = places.drop_null().to_numpy().astype(_place_type(len(chosen)))
-        yield examples.select(["doc_id", "grade"]).append_column("features", as_binary(bounds, features))
+        yield examples.select(["fold", "grade"]).append_column("features", as_binary(bounds, features))
 
 
 def _place_type(n_weights: int) -> str:
     return np.min_scalar_type(n_weights).str
 
 
-def _unpacked(examples: pa.RecordBatch, n_weights: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bounds, features and grades of narrowed examples."""
-    return *from_binary(examples["features"], _place_type(n_weights)), examples["grade"].to_numpy()
+def _unpacked(rows: pa.RecordBatch, n_weights: int, without_fold: int | None = None) -> ordinal.Examples:
+    examples = ordinal.Examples(*from_binary(rows["features"], _place_type(n_weights)), rows["grade"].to_numpy())
+    return examples if without_fold is None else examples.only(rows["fold"].to_numpy() != without_fold)
 
 
-def _summed_loss(
-    examples: DataFrame, n_weights: int, min_gap: float, unknowns: np.ndarray
-) -> tuple[float, np.ndarray]:
-    """The loss of narrowed examples and its gradient, without collecting the examples."""
-    of_task = partial(_loss_terms, n_weights, min_gap, unknowns)
-    terms = map_batches(examples, of_task, "place int, term double")
-    summed = terms.groupBy("place").agg(F.sum("term").alias("term")).toArrow()
-    sums = np.bincount(summed["place"].to_numpy(), summed["term"].to_numpy(), 1 + len(unknowns))
-    return sums[0], sums[1:]
-
-
-def _loss_terms(n_weights: int, min_gap: float, unknowns: np.ndarray, batches: Batches) -> Batches:
+def _loss_terms(n_weights: int, without_fold: int, unknowns: np.ndarray, batches: Batches) -> Batches:
     """A task's share of the loss, at place 0, and of the gradient, at the places after it."""
     sums = np.zeros(1 + len(unknowns))
-    for examples in batches:
-        given = _unpacked(examples, n_weights)
-        sums += np.append(*ordinal.examples_loss(*given, n_weights, min_gap, unknowns))
+    for rows in batches:
+        sums += np.append(*_unpacked(rows, n_weights, without_fold).loss(n_weights, unknowns))
     places = np.flatnonzero(sums)
     yield pa.record_batch({"place": places.astype(np.int32), "term": sums[places]})
 
 
-def _score(shared: Broadcast, min_grade: int, min_probability: float, batches: Batches) -> Batches:
+def _fold_scores(weights: np.ndarray, batches: Batches) -> Batches:
+    for rows in batches:
+        examples = _unpacked(rows, weights.shape[1])
+        scores = np.stack([examples.scores(own) for own in weights], axis=1)
+        lists = as_lists(np.arange(len(rows) + 1) * len(weights), scores.ravel())
+        yield rows.select(["fold", "grade"]).append_column("scores", lists)
+
+
+def _score(shared: Broadcast, min_grade: int, min_probability: float | None, batches: Batches) -> Batches:
     model: QualityModel = shared.value
-    weights = np.zeros(1 << _BUCKET_BITS)
+    weights = np.zeros(1 << BUCKET_BITS)
     weights[model.buckets] = model.weights
-    for docs in text_slices(batches):
+    for docs in text_slices(batches, max_bytes=_SLICE_BYTES):
         owners, buckets = text_features(docs["text"])
         scores = np.bincount(owners, weights[buckets], len(docs)).astype(np.float64)
         tails = ordinal.tail_probabilities(scores, model.thresholds)
-        has_words = np.bincount(owners, minlength=len(docs)) > 0
+        tail = tails[:, min_grade - 1]
+        is_likely = scores >= model.cutoffs[min_grade - 1] if min_probability is None else tail >= min_probability
         yield pa.record_batch(
             {
                 "doc_id": docs["doc_id"],
                 "score": scores,
                 "expected_grade": tails.sum(axis=1),
-                "tail_probability": tails[:, min_grade - 1],
-                "keep": has_words & (tails[:, min_grade - 1] >= min_probability),
+                "tail_probability": tail,
+                "keep": is_likely & (np.bincount(owners, minlength=len(docs)) > 0),
             }
         )

@@ -27,8 +27,6 @@ from fieldmetrics.llm.tokenizing import DocumentEncoder, tokenizer_path
 from fieldmetrics.storage import output_path
 
 SEQUENCE_TOKENS = 4096
-# Room between junk and clean, in log odds, for about ten signs of abuse that each decide on their own.
-TOXIC_GRADE_WIDTH = 50.0
 # Spark hides settings with "secret" in their name from its logs.
 PSEUDONYM_KEY_SETTING = "spark.fieldmetrics.pseudonym.secret"
 _DEMONSTRATION_KEY = "public demonstration key"
@@ -117,8 +115,10 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @run_to_the_end
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packed(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    docs = read_table(spark, data_dir, "documents")
+    pieces = packing.cut_pieces(docs, sequence_encoder(tokenizer_dir), SEQUENCE_TOKENS)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS).pieces
 
 
 @run_to_the_end
@@ -148,14 +148,12 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graded(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Fit the quality model on the labelled documents, and score all of them."""
-    return QualityModel.fit(docs, grades_from_labels(labels), min_gap=TOXIC_GRADE_WIDTH).score(docs)
+    return QualityModel.fit(docs, grades_from_labels(labels)).score(docs)
 
 
-def packed(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents into sequences, with a checksum standing for each piece's ids."""
-    encoder = DocumentEncoder(tokenizer_path("word_bpe_49k.json", tokenizer_dir), end_id=1)
-    pieces = packing.cut_pieces(docs, encoder, SEQUENCE_TOKENS)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS).pieces
+def sequence_encoder(tokenizer_dir: str | None = None) -> DocumentEncoder:
+    """The vocabulary and end id of the training sequences."""
+    return DocumentEncoder(tokenizer_path("word_bpe_49k.json", tokenizer_dir), end_id=1)
 
 
 def pseudonym_key(spark: SparkSession) -> str:

@@ -7,7 +7,7 @@ the attempt that Spark commits gets into the tables, so a lost executor can't sp
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -22,7 +22,15 @@ from pyspark.sql import functions as F
 
 from fieldmetrics.llm.seekable import TokenFileReader, TokenFileWriter
 from fieldmetrics.llm.tables import id_and_text
-from fieldmetrics.llm.tasks import Batches, as_binary, bounds_of, map_batches, runs_of_weight, text_slices
+from fieldmetrics.llm.tasks import (
+    Batches,
+    as_binary,
+    bounds_of,
+    from_binary,
+    map_batches,
+    runs_of_weight,
+    text_slices,
+)
 from fieldmetrics.llm.tokenizing import DocumentEncoder
 from fieldmetrics.operators.ordering import running_total
 from fieldmetrics.session import shuffle_partitions
@@ -32,6 +40,17 @@ _DOCUMENTS = "doc_id bigint, n_tokens bigint, file_order bigint, file_name strin
 _FILES = "file_order bigint, file_name string, n_documents bigint, n_tokens bigint, start bigint"
 _TOKENS_PER_BATCH = 1 << 20
 
+# From batches of rows to runs of documents: their ids, their bounds, and their tokens end to end.
+_Runs = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
+_Encode = Callable[[Batches], _Runs]
+
+
+@dataclass(frozen=True)
+class _Layout:
+    id_type: str
+    frame_tokens: int = 1 << 15
+    file_tokens: int = 1 << 28
+
 
 @dataclass(frozen=True)
 class TokenStore:
@@ -46,26 +65,34 @@ class TokenStore:
         docs: DataFrame,
         folder: str,
         encoder: DocumentEncoder,
-        frame_tokens: int = 1 << 15,
-        file_tokens: int = 1 << 28,
+        frame_tokens: int = _Layout.frame_tokens,
+        file_tokens: int = _Layout.file_tokens,
     ) -> "TokenStore":
         """Encode every whole text and store the ids in ascending order of ``doc_id``.
 
         A null text counts as empty. Rows that share an id are all stored, ordered by text; a row
-        without an id could never be asked for and is left out. Other columns are ignored. A file is
-        closed once it has about ``file_tokens`` ids. An earlier store is never overwritten.
+        without an id could never be asked for and is left out. Other columns are ignored, and an empty
+        table gives an empty store. A file is closed once it has about ``file_tokens`` ids. An earlier
+        store is never overwritten.
         """
-        spark = docs.sparkSession
-        folder = qualified_path(spark, folder)
         # Ranges are drawn from a sample of their keys, so the texts must not be among those.
         ranges = id_and_text(docs).dropna(subset="doc_id").repartitionByRange("doc_id")
-        ordered = ranges.sortWithinPartitions("doc_id", "text")
-        write = partial(
-            _write_files, folder, spark.sparkContext.broadcast(encoder), frame_tokens, file_tokens
-        )
-        map_batches(ordered, write, _DOCUMENTS).write.parquet(f"{folder}/documents")
+        encode = partial(_encoded_texts, docs.sparkSession.sparkContext.broadcast(encoder))
+        layout = _Layout(encoder.id_type, frame_tokens, file_tokens)
+        return cls._write(ranges.sortWithinPartitions("doc_id", "text"), encode, folder, layout)
+
+    @classmethod
+    def write_encoded(cls, rows: DataFrame, folder: str, id_type: str) -> "TokenStore":
+        """Store rows that have a ``doc_id`` and ``ids`` like those of :meth:`read`, in the order they lie in."""
+        return cls._write(rows.select("doc_id", "ids"), _given_ids, folder, _Layout(id_type))
 
-        store = cls(spark, folder)
+    @classmethod
+    def _write(cls, rows: DataFrame, encode: _Encode, folder: str, layout: _Layout) -> "TokenStore":
+        folder = qualified_path(rows.sparkSession, folder)
+        write = partial(_write_files, folder, encode, layout)
+        map_batches(rows, write, _DOCUMENTS).write.parquet(f"{folder}/documents")
+
+        store = cls(rows.sparkSession, folder)
         files = store.documents().groupBy("file_order", "file_name").agg(
             F.count("*").alias("n_documents"), F.sum("n_tokens").alias("n_tokens")
         )
@@ -100,16 +127,14 @@ class TokenStore:
         )
 
 
-def _write_files(
-    folder: str, encoder: Broadcast, frame_tokens: int, file_tokens: int, batches: Batches
-) -> Batches:
+def _write_files(folder: str, encode: _Encode, layout: _Layout, batches: Batches) -> Batches:
     file_system, root = _token_folder(folder)
-    for number, parts in groupby(_encoded(encoder.value, file_tokens, batches), lambda part: part[0]):
+    for number, parts in groupby(_by_file(encode(batches), layout.file_tokens), lambda part: part[0]):
         partition = TaskContext.get().partitionId()
         name = f"{partition:06d}-{number:04d}-{uuid.uuid4().hex}.zst"
         file_system.create_dir(root)
         with file_system.open_output_stream(f"{root}/{name}", compression=None) as stream:
-            writer = TokenFileWriter(stream, encoder.value.id_type, frame_tokens)
+            writer = TokenFileWriter(stream, layout.id_type, layout.frame_tokens)
             for _, doc_ids, sizes, ids in parts:
                 writer.append(doc_ids, sizes, ids)
                 place = [pa.repeat(value, len(sizes)) for value in (partition << 32 | number, name)]
@@ -119,12 +144,21 @@ def _write_files(
             writer.finish()
 
 
-def _encoded(encoder: DocumentEncoder, file_tokens: int, batches: Batches) -> Iterator[tuple]:
+def _encoded_texts(encoder: Broadcast, batches: Batches) -> _Runs:
+    for docs in text_slices(batches):
+        yield docs["doc_id"].to_numpy(), *encoder.value.encode(docs["text"])
+
+
+def _given_ids(batches: Batches) -> _Runs:
+    for docs in text_slices(batches, "ids"):
+        yield docs["doc_id"].to_numpy(), *from_binary(docs["ids"], "<u4")
+
+
+def _by_file(runs: _Runs, file_tokens: int) -> Iterator[tuple]:
     """Runs of encoded documents, each with the number of the task's file that it starts in."""
     written = 0
-    for docs in text_slices(batches):
-        bounds, ids = encoder.encode(docs["text"])
-        doc_ids, sizes = docs["doc_id"].to_numpy(), np.diff(bounds)
+    for doc_ids, bounds, ids in runs:
+        sizes = np.diff(bounds)
         numbers, firsts = np.unique((written + bounds[:-1]) // file_tokens, return_index=True)
         for number, first, end in zip(numbers.tolist(), firsts, [*firsts[1:], len(sizes)]):
             yield number, doc_ids[first:end], sizes[first:end], ids[bounds[first] : bounds[end]]

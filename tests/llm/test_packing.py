@@ -82,17 +82,27 @@ def test_partitions_with_a_gap_gain_from_exchanging(spark):
     pieces = spark.createDataFrame(
         rows, "doc_id bigint, piece int, length int, row_key string, offset string"
     )
-    alone = count_valid_sequences(packing.pack(pieces, 100, 40, exchanges=0).pieces.collect(), 100)
-    result = packing.pack(pieces, 100, 40, exchanges=2)
-    placed = result.pieces.collect()
+    result = packing.pack(pieces, 100, 40)
+    placed, certificates = result.pieces.collect(), result.certificates.collect()
     assert_rows([row[:4] for row in placed], [row[:4] for row in rows])
-    assert count_valid_sequences(placed, 100) < alone
-
-    certificates = result.certificates.collect()
-    assert all(row.lower_bound <= row.n_sequences for row in certificates)
-    assert sum(row.n_sequences for row in certificates if row.exchange == 0) == alone
-    gaps = sum(row.lower_bound < row.n_sequences for row in certificates if row.exchange == 0)
-    assert sum(row.exchange == 1 for row in certificates) == math.ceil(gaps / 2)
+    assert all(row.lower_bound <= row.n_sequences and row.n_pieces < 4 * 40 for row in certificates)
+
+    exchanges = range(1, max(row.exchange for row in certificates) + 1)
+    *gains, last_gain = [sum(row.n_saved for row in certificates if row.exchange == n) for n in exchanges]
+    assert len(exchanges) > 2 and all(gains) and not last_gain
+    alone = sum(row.n_sequences for row in certificates if row.exchange == 0)
+    assert count_valid_sequences(placed, 100) == alone - sum(gains)
+
+
+@pytest.mark.parametrize(("others", "n_sequences", "gap"), [([], 3, 1), ([50], 3, 0)])
+def test_a_lone_gap_is_closed_with_the_room_of_an_optimal_partition(spark, others, n_sequences, gap):
+    partition = F.pmod(F.xxhash64("id", F.lit(0)), F.lit(2))
+    first, second = ([row.id for row in spark.range(40).where(partition == n).collect()] for n in (0, 1))
+    # Two sequences would hold these six, but best fit takes three.
+    rows = [*zip(first, [40, 40, 30, 30, 30, 30]), *zip(second, others)]
+    pieces = spark.createDataFrame(rows, "doc_id bigint, length int").withColumn("piece", F.lit(0))
+    placed = packing.pack(pieces, 100, partition_pieces=4).pieces.collect()
+    assert (count_valid_sequences(placed, 100), {row.gap for row in placed}) == (n_sequences, {gap})
 
 
 def test_sequences_of_odd_rows_can_be_cut_back_into_their_pieces(spark):

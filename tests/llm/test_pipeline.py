@@ -1,11 +1,21 @@
 """Each stage's decisions take effect, and empty tables pass through everything."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from fieldmetrics.llm import chat, queries
+from fieldmetrics.llm.sequence_store import SequenceStore
 from fieldmetrics.llm.tables import read_table
-from tests.llm.corpus import prose, write_tables
+from fieldmetrics.llm.tokenizing import tokenizer_path
+from fieldmetrics.storage import checkpoint_root
+from tests.comparing import assert_rows
+from tests.llm.corpus import odd_documents, prose, table, write_tables
 from tests.sessions import settings
 
 
@@ -37,7 +47,63 @@ def test_planted_cases_go_at_their_own_stage_and_clean_documents_stay(spark, tmp
     assert unseen == [row for row in docs if row[0] in (*range(100), 201, 205)]
     assert hidden[:-1] == unseen[:-1]
     assert "pat@mail" not in hidden[-1][1] and hidden[-1][4] == len(hidden[-1][1])
-    assert {piece.doc_id for piece in pieces} == {row[0] for row in hidden}
+    assert {(piece.doc_id, piece.store) for piece in pieces} == {
+        (row[0], f"{tmp_path}/out/sequences") for row in hidden
+    }
+
+    store = SequenceStore(spark, pieces[0].store)
+    tokenizer = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
+    expected = {row[0]: [*tokenizer.encode(row[1], add_special_tokens=False).ids, 1] for row in hidden}
+    assert documents_of(store.read_pieces()) == expected
+    assert documents_of(store.read_pieces(table(spark, "documents", [(201,)]))) == {201: expected[201]}
+    sizes = [row.n_tokens for row in store.read().collect()]
+    assert max(sizes) <= queries.SEQUENCE_TOKENS and sum(sizes) == sum(map(len, expected.values()))
+    assert store.certificates().first().n_sequences == len(sizes)
+
+
+def documents_of(pieces) -> dict[int, list[int]]:
+    documents: dict[int, list[int]] = {}
+    for piece in sorted(pieces.collect(), key=lambda piece: piece.start):
+        documents.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
+    return documents
+
+
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [
+        ("quality_classifier", [0, 1, 2]),
+        ("simhash_near_dedup", [1, 2, 10]),
+        ("benchmark_decontamination", [4]),
+        ("pii_pseudonyms", []),
+        ("best_fit_packing", []),
+    ],
+)
+def test_a_stage_takes_odd_rows_and_any_other_columns(spark, tmp_path, name, dropped):
+    rows = odd_documents()
+    clashing = ["doc", "pseudonyms", "keep", "n_hit", "digest", "store", "gap", "component_id", "dotted.name"]
+    docs = table(spark, "documents", rows).drop("n_chars").withColumns(dict.fromkeys(clashing, F.lit("clash")))
+    data_dir = write_tables(tmp_path, {"benchmark": [(1, "two words")]})
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, data_dir)
+    if name == "best_fit_packing":
+        assert_rows(result.where("piece = 0").select("doc_id"), [row[:1] for row in rows])
+    else:
+        others = tuple(docs.first()[2:])
+        assert result.dtypes == docs.dtypes
+        assert_rows(result, [row + others for place, row in enumerate(rows) if place not in dropped])
+
+
+def test_the_command_refuses_to_run_without_a_key(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda name: spark)
+    with settings(spark, {queries.PSEUDONYM_KEY_SETTING: ""}), pytest.raises(SystemExit):
+        corpus_pipeline.main([write_tables(tmp_path, {}), f"{tmp_path}/out"])
+    assert queries.PSEUDONYM_KEY_SETTING in capsys.readouterr().err and not (tmp_path / "out").exists()
+
+
+def test_a_query_leaves_only_its_result_behind(spark, sample_dir):
+    root = Path(urlparse(checkpoint_root(spark)).path)
+    tables, chosen = set(root.glob("table-*")), spark.conf.getAll
+    queries.simhash_components(spark, sample_dir)
+    assert len(set(root.glob("table-*")) - tables) == 1 and spark.conf.getAll == chosen
 
 
 @pytest.mark.parametrize(
@@ -48,6 +114,14 @@ def test_planted_cases_go_at_their_own_stage_and_clean_documents_stay(spark, tmp
         queries.stored_tokens,
         queries.language_model_scores,
         queries.page_texts,
+        queries.benchmark_contamination,
+        queries.simhash_components,
+        queries.pseudonymized_documents,
+        queries.quality_grades,
+        queries.packed_pieces,
+        queries.piece_round_trips,
+        queries.phrase_collocations,
+        queries.document_manifest,
         lambda spark, folder: chat.audit(
             chat.expand_conversations(read_table(spark, folder, "conversations"))
         ),

@@ -1,13 +1,18 @@
 """The ordinal model against known weights, and the classifier on documents that it hasn't seen."""
 
+import math
 import os
 import random
+import string
+from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from fieldmetrics.llm import ordinal, quality, queries
+from fieldmetrics.llm import hashed_text, ordinal, quality, queries
 from fieldmetrics.llm.quality import CLEAN, JUNK, TOXIC, QualityModel, grades_from_labels
 from fieldmetrics.llm.tables import read_table
 from tests.comparing import assert_rows
@@ -15,38 +20,67 @@ from tests.llm.corpus import odd_documents, prose, stored_rows, table
 from tests.sessions import MANY_PARTITIONS, settings
 
 
-def simulated_ratings(count: int, weights: np.ndarray, thresholds: np.ndarray) -> tuple:
+def simulated_ratings(count: int, weights: np.ndarray, thresholds: np.ndarray) -> ordinal.Examples:
     rng = np.random.default_rng(0)
     present = rng.random((count, len(weights))) < 0.4
     grades = np.searchsorted(thresholds, present @ weights + rng.logistic(size=count))
-    return np.append(0, present.sum(axis=1).cumsum()), np.nonzero(present)[1], grades
+    return ordinal.Examples(np.append(0, present.sum(axis=1).cumsum()), np.nonzero(present)[1], grades)
+
+
+def fit(examples: ordinal.Examples, n_grades: int, spread: float, toll: float = 0.0) -> tuple:
+    counts = np.bincount(examples.features)
+    prior = ordinal.Prior(np.full(len(counts), toll), np.full(len(counts), spread**-2))
+    return ordinal.fit(partial(examples.loss, len(counts)), prior, counts, n_grades)
+
+
+def plain_buckets(text: str | None) -> set[int]:
+    def bucket(kind: int, value: int) -> int:
+        return (value + kind) * 0x9E3779B97F4A7C15 % 2**64 >> 64 - hashed_text.BUCKET_BITS
+
+    data = (text or "").encode()
+    if not (words := data.lower().split()):
+        return set()
+    found = Counter()
+    for word in set(words):
+        bare = word.strip(string.punctuation.encode())
+        parts = {hashed_text.WORD: bare, hashed_text.ENDING: word[-2:]}
+        parts |= {size: bare[:size] for size in hashed_text.BEGINNING_BYTES if len(bare) >= size}
+        found.update(bucket(kind, xxh3_64_intdigest(part)) for kind, part in parts.items())
+    ratios = [len(set(words)) / len(words)]
+    ratios += [sum(map(data.count, kind.encode())) / len(data) for kind in hashed_text.CHARACTER_KINDS]
+    reached = [ratio >= level for ratio in ratios for level in hashed_text.LEVELS]
+    return {
+        *found,
+        *(bucket(hashed_text.REPEAT, each << 8) for each, count in found.items() if count > 1),
+        *(bucket(hashed_text.RATIO, n + len(reached) * (not is_met) << 8) for n, is_met in enumerate(reached)),
+    }
 
 
 def test_fitting_recovers_weights_and_thresholds():
     weights, thresholds = np.array([2.0, -1.0, 0.0, 0.5]), np.array([-1.0, 0.2, 1.0, 3.0])
-    found = ordinal.fit(*simulated_ratings(20_000, weights, thresholds), 5, np.full(4, 10.0))
+    found = fit(simulated_ratings(20_000, weights, thresholds), 5, spread=10.0)
     assert np.concatenate(found) == pytest.approx([*weights, *thresholds], abs=0.1)
 
 
-@pytest.mark.parametrize("min_gap", [0.0, 5.0])
-def test_the_gradient_is_the_slope_of_the_loss(min_gap):
-    given = (*simulated_ratings(50, np.array([1.0, -1.0]), np.array([-1.0, 0.0, 1.0])), np.ones(2), min_gap)
-    point = np.array([0.3, -0.2, 0.1, -0.5, 0.7])
+def test_a_toll_holds_only_idle_weights_at_zero():
+    examples = simulated_ratings(20_000, np.array([2.0, -1.0, 0.0, 0.5]), np.array([0.0]))
+    assert np.sign(fit(examples, 2, spread=10.0, toll=150.0)[0]).tolist() == [1, -1, 0, 1]
 
-    def loss(unknowns: np.ndarray) -> float:
-        return ordinal.penalised_loss(unknowns, *given)[0]
 
-    slopes = [(loss(point + step) - loss(point - step)) / 2e-6 for step in np.eye(5) * 1e-6]
-    assert ordinal.penalised_loss(point, *given)[1] == pytest.approx(slopes, rel=1e-5)
+def test_the_gradient_is_the_slope_of_the_loss():
+    loss = partial(simulated_ratings(50, np.array([1.0, -1.0]), np.array([-1.0, 0.0, 1.0])).loss, 2)
+    point = np.array([0.3, -0.2, 0.1, -0.5, 0.7])
+    slopes = [(loss(point + step)[0] - loss(point - step)[0]) / 2e-6 for step in np.eye(5) * 1e-6]
+    assert loss(point)[1] == pytest.approx(slopes, rel=1e-5)
 
 
-def test_a_wide_grade_holds_texts_with_one_sign_as_well_as_those_with_many():
+def test_a_grade_widens_to_hold_texts_with_one_sign_as_well_as_those_with_many():
     rng = np.random.default_rng(1)
     signs = [[]] * 400 + [rng.choice(10, rng.integers(1, 11), replace=False) for _ in range(100)]
     signs += [range(10, 20)] * 100
     bounds, features = np.cumsum([0, *map(len, signs)]), np.concatenate(signs).astype(int)
     grades = np.repeat([CLEAN, TOXIC, JUNK], [400, 100, 100])
-    weights, (lower, upper) = ordinal.fit(bounds, features, grades, 3, np.full(20, 8.0), min_gap=50)
+    weights, (lower, upper) = fit(ordinal.Examples(bounds, features, grades), 3, spread=8.0)
     assert weights[10:].sum() < lower < weights[:10].sum() < np.median(weights[:10]) < upper < 0
 
 
@@ -54,11 +88,11 @@ def test_held_out_documents_are_graded_as_they_are_labelled(spark, sample_dir):
     data_dir = os.path.join(os.path.dirname(sample_dir), "sf0.1")
     docs = read_table(spark, data_dir, "documents")
     ratings = grades_from_labels(read_table(spark, data_dir, "labels"))
-    model = QualityModel.fit(docs, ratings.where("doc_id % 4 != 0"), min_gap=queries.TOXIC_GRADE_WIDTH)
+    model = QualityModel.fit(docs, ratings.where("doc_id % 4 != 0"))
     graded = model.score(docs.where("doc_id % 4 = 0")).join(ratings, "doc_id")
     summary = graded.groupBy("grade").agg(F.avg(F.col("keep").cast("int")), F.avg("expected_grade")).collect()
     kept = {grade: share for grade, share, _ in summary}
-    assert kept[CLEAN] > 0.99 and kept[JUNK] < 0.02 and kept[TOXIC] < 0.18
+    assert kept[CLEAN] > 0.99 and kept[JUNK] < 0.02 and kept[TOXIC] <= 0.05, kept
     assert all(abs(expected - grade) < 0.3 for grade, _, expected in summary)
 
 
@@ -89,7 +123,7 @@ def fitted(spark, rows: list[tuple], **options) -> QualityModel:
 def test_insults_keep_their_weight_when_one_text_is_a_third_of_the_ratings(spark, ending):
     common = prose(5000, 3000).replace("w", "v")
     copies = [(n, common + ending.format(n), 1, 0) for n in range(600, 900)]
-    model = fitted(spark, labelled_texts(range(600)) + copies, min_gap=queries.TOXIC_GRADE_WIDTH)
+    model = fitted(spark, labelled_texts(range(600)) + copies)
     unseen = labelled_texts(range(1200, 1320))
     graded = model.score(table(spark, "documents", [row[:2] for row in unseen]))
     assert_rows(graded.select("doc_id", "keep"), [(n, flags == [1, 0]) for n, _, *flags in unseen])
@@ -102,7 +136,33 @@ def test_copies_count_once_and_take_one_place_in_the_sample(spark):
     assert np.array_equal(copied.buckets, once.buckets) and np.array_equal(copied.weights, once.weights)
 
 
-def test_every_significant_bucket_gets_a_weight(spark):
+@pytest.mark.parametrize(("n_clean", "n_junk"), [(1, 1), (2, 5), (12, 6), (20, 10)])
+def test_few_ratings_never_empty_the_corpus(spark, n_clean, n_junk):
+    clean, junk = ([row for row in labelled_texts(range(120)) if row[2:] == (flag, 0)] for flag in (1, 0))
+    model = fitted(spark, clean[:n_clean] + junk[:n_junk])
+    graded = model.score(table(spark, "documents", [row[:2] for row in clean + junk]))
+    kept = {row.doc_id for row in graded.collect() if row.keep}
+    assert kept >= {row[0] for row in clean}
+    assert n_clean < 12 or len(kept) == len(clean)
+
+
+def test_scores_and_probabilities_are_those_of_a_plain_scorer(spark):
+    rows = labelled_texts(range(120))
+    model = fitted(spark, rows)
+    docs = [*odd_documents(), (50, "Wordy words, wordily worded: (words)!"), *[row[:2] for row in rows[:12]]]
+    # With a weight on every bucket of the texts, each feature shows in a score.
+    buckets = np.array(sorted(set().union(*(plain_buckets(text) for _, text in docs))))
+    dense = QualityModel(buckets, np.sin(buckets) / 10, np.array([-1.0, 0.5]), np.array([-1.0, 0.0]))
+    for each in (model, dense):
+        weights, expected = dict(zip(each.buckets.tolist(), each.weights.tolist())), []
+        for n, text in docs:
+            score = math.fsum(weights.get(bucket, 0) for bucket in plain_buckets(text))
+            tails = [1 / (1 + math.exp(threshold - score)) for threshold in each.thresholds]
+            expected.append((n, score, sum(tails), tails[1], bool(plain_buckets(text) and score >= each.cutoffs[1])))
+        assert_rows(each.score(table(spark, "documents", docs)), expected)
+
+
+def test_every_telling_bucket_gets_a_weight(spark):
     words = " ".join(f"v{n}" for n in range(70_000))
     model = fitted(spark, [(n, f"w{n} {words * (n % 2)}", 1, n % 2) for n in range(24)])
     assert np.count_nonzero(model.weights) > 69_000
@@ -112,10 +172,13 @@ def test_the_gradient_summed_over_tasks_gives_the_same_model(spark, monkeypatch)
     signs = ["poor", "fair", "good"]
     rows = [(n, f"w{n:03} {signs[n % 3]}", int(n % 3 > 0), int(n % 3 == 1)) for n in range(90)]
     rows += [(n + 100, f"v{text[1:]}", *rows[n // 3][2:]) for n, text, *_ in rows]
+    # Every step is a Spark job, and equal gradients show as well in a few steps as in many.
+    monkeypatch.setattr(ordinal, "_minimize", partial(ordinal._minimize, iterations=5))
     collected = fitted(spark, rows)
+    assert len(collected.weights) > 0
     monkeypatch.setattr(quality, "_COLLECTED_FEATURES", 0)
-    monkeypatch.delattr(ordinal, "fit")
-    with settings(spark, MANY_PARTITIONS):
+    monkeypatch.delattr(quality, "_CollectedExamples")
+    with settings(spark, MANY_PARTITIONS | {"spark.sql.shuffle.partitions": "2"}):
         summed = fitted(spark, rows)
     assert summed.weights == pytest.approx(collected.weights, abs=1e-4)
     assert summed.thresholds == pytest.approx(collected.thresholds, abs=1e-4)
