@@ -63,7 +63,8 @@ def expand_conversations(
 
     Turns after the last reply are in no example, unless ``keep_unanswered`` adds one with an empty
     mask for them. A null role or text counts as empty. Rows are ordered by ``turn``, nulls last,
-    then by role and text, and repeated rows are all kept. Rows without an id are one conversation.
+    then by role and text, and repeated rows are all kept. Rows without an id are one conversation,
+    and an empty table gives no examples.
     """
     if part_turns < 1:
         raise ValueError("a part holds at least one turn")

@@ -47,7 +47,7 @@ def find_contamination(
     as disjoint ranges ``[start, end)`` from 0) and ``item_ids`` (sorted). A null text has no words,
     and an item without words matches nothing. Every document row gets its own result, even if it is
     repeated or has no id. An item id counts once, and a null one isn't listed although its words
-    are hit. Other columns are ignored.
+    are hit. Other columns are ignored. No documents give no rows, and an empty benchmark no hits.
     """
     if min(window_words, shingle_words) < 1 or not 0 < min_containment <= 1:
         raise ValueError("windows and shingles need a word, and the containment must be in (0, 1]")

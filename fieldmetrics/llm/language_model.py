@@ -78,7 +78,8 @@ def score_documents(docs: DataFrame, held_out: Column, settings: Settings = Sett
 
     A null text is just the end token. Every row is counted and scored, even if it is repeated or has
     no id; where ``held_out`` is null the row is held out. With nothing to learn from, the base score
-    is 0 and the model is uniform over its units. Other columns are ignored.
+    is 0 and the model is uniform over its units. Other columns are ignored, and an empty table gives
+    an empty one.
     """
     context = docs.sparkSession.sparkContext
     docs = docs.select(

@@ -60,6 +60,7 @@ def group_fingerprints(
 
     Every row is kept and linked by its own fingerprint, even if its id is repeated or null. The
     component is null only if all its ids are. A task holds about ``tile_fingerprints`` at a time.
+    An empty table gives an empty one.
     """
     rooted = _rooted(prints, radius, tile_fingerprints)
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fieldmetrics.llm import gru, queries
+from fieldmetrics.llm import gru, language_model, queries
 from fieldmetrics.llm.gru import END, Network
 from fieldmetrics.llm.language_model import Settings, score_documents
 from fieldmetrics.llm.sql import WORD_COUNT_SCORES_SQL
@@ -116,6 +116,31 @@ def test_odd_rows_are_counted_exactly_and_held_out_text_teaches_nothing(spark):
     } == pytest.approx({row.doc_id: row.score for row in rows})
 
 
+def test_the_score_is_the_trained_networks_probability_shared_out_by_word_counts(spark, monkeypatch):
+    networks, train = [], language_model._train
+    monkeypatch.setattr(language_model, "_train", lambda *given: networks.append(train(*given)) or networks[0])
+    docs = [(n, prose(n, 5 * n, vocabulary=20 + n)) for n in range(30)]
+    scored = score_documents(table(spark, "documents", docs), F.col("doc_id") >= 25, SMALL)
+
+    counts = Counter(word for n, text in docs if n < 25 for word in [*text.split(), ""])
+    leaders = sorted(counts, key=lambda word: (word != "", -counts[word], word))[: SMALL.word_units]
+
+    def unit_of(word: str) -> int:
+        by_ending = SMALL.word_units + zlib.crc32(word[-language_model._ENDING_BYTES :].encode()) % 8
+        return leaders.index(word) if word in leaders else by_ending
+
+    def share_of_its_unit(word: str) -> float:
+        fellows = sum(count + 1 for other, count in counts.items() if unit_of(other) == unit_of(word))
+        return (counts[word] + 1) / (fellows + (word not in leaders))
+
+    expected = {}
+    for n, text in docs:
+        words = [*text.split(), ""]
+        of_units = plain_log_likelihood(networks[0], list(map(unit_of, words))) / math.log(10)
+        expected[n] = of_units + sum(math.log10(share_of_its_unit(word)) for word in words)
+    assert dict(scored.select("doc_id", "score").collect()) == pytest.approx(expected, rel=1e-4)
+
+
 def test_texts_are_scored_even_with_nothing_to_learn_from(spark):
     row = score_documents(table(spark, "documents", [(1, "a b")]), F.lit(True), SMALL).first()
     assert row[:7] == pytest.approx((1, True, 3, 0, 0, 0.0, -3 * math.log10(9)))
