@@ -37,7 +37,8 @@ class Alphabets:
 
     def place_of(self, character: Column) -> Column:
         """The character's ``value`` in its alphabet, and that alphabet's size as the ``radix``."""
-        listed = let(self._listed_with(character), lambda own: place(F.position(character, own) - 1, F.length(own)))
+        alphabet = self._listed_with(character)
+        listed = let(alphabet, lambda own: place(F.position(character, own) - 1, F.length(own)))
         if not self.with_scripts:
             return listed
         in_script = let(_run_with(character), lambda run: place(_steps_into(run, character), run["size"]))

@@ -122,7 +122,8 @@ def _bodies(page: _Matched) -> Iterator[_Body]:
         if (weight := node.prose / node.pages - fixed_weights[slot]) > 0:
             # A list of records counts as one of them, and any other repeated box somewhere in between.
             weights[slot] = weight / (node.count / node.pages) ** (1 if page.record[box] else 0.5)
-            prose_at[firsts.setdefault(slot, page.parts[box].end - 1)] += weights[slot] * (not page.doubted[box])
+            first = firsts.setdefault(slot, page.parts[box].end - 1)
+            prose_at[first] += 0 if page.doubted[box] else weights[slot]
 
     headlines, prose_before = _latest_headlines(page), _sums(prose_at)
     for slot, weight in weights.items():
@@ -222,7 +223,8 @@ class _Article:
                 if self._is_furniture(place) or not is_in_passage and self._is_foreign(place):
                     place = parts[place].end
                     continue
-            if not is_in_passage and (parts[place].text or place not in self._spine and self._is_prose(place)):
+            is_whole = parts[place].text or place not in self._spine and self._is_prose(place)
+            if is_whole and not is_in_passage:
                 passage = place
             if parts[place].text:
                 passages[passage].append(place)
@@ -239,7 +241,8 @@ class _Article:
         while region:
             part = page.parts[region]
             is_division = part.tag == "section" or part.tag in TABLE_TAGS and len(self._body.boxes) > 1
-            is_in_prose = part.parent in page.with_paragraphs and page.parts[part.parent].tag not in _PAGE_TAGS
+            is_in_prose = part.parent in page.with_paragraphs
+            is_in_prose &= page.parts[part.parent].tag not in _PAGE_TAGS
             if not (is_division or is_in_prose and not self._is_titled):
                 break
             region = part.parent
@@ -260,7 +263,8 @@ class _Article:
     def _is_prose(self, place: int) -> bool:
         """Whether a part stays or goes as a whole. The cells beside a body's single cell are mere layout."""
         tag = self._page.parts[place].tag
-        return tag in PROSE_TAGS or tag in ("table", "details") or tag in TABLE_TAGS and len(self._body.boxes) > 1
+        is_in_data_table = tag in TABLE_TAGS and len(self._body.boxes) > 1
+        return tag in PROSE_TAGS or tag in ("table", "details") or is_in_data_table
 
     def _is_furniture(self, place: int) -> bool:
         """Whether a mark settles it. A name doesn't where the figures show a division of the article."""

@@ -70,7 +70,8 @@ def _with_cuts(candidates: DataFrame, phrases: DataFrame, words: DataFrame) -> D
 
 def _scored(cut: Column) -> Column:
     """Products of counts pass 64 bits, so they are worked out as decimals of 38 digits."""
-    a, n, left, right = (value.cast("decimal(38,0)") for value in (F.col("a"), F.col("n"), cut["l"], cut["r"]))
+    counts = F.col("a"), F.col("n"), cut["l"], cut["r"]
+    a, n, left, right = (count.cast("decimal(38,0)") for count in counts)
     score = F.call_function("div", a * n * 1000, left * right)
     return F.struct(score.alias("score"), *[cut[name].alias(name) for name in ("place", "l", "r")])
 

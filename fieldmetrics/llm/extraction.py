@@ -88,7 +88,7 @@ def _merged(nodes: DataFrame, *further_keys: str) -> DataFrame:
     witnesses = F.sort_array(F.array_distinct(F.flatten(F.collect_set("witnesses"))))
     summed = nodes.groupBy("host", "slot", "tag", "name", *further_keys).agg(
         F.sort_array(F.collect_set("content")).alias("content"),
-        F.aggregate(constants, constants[0], lambda kept, own: F.array_intersect(kept, own)).alias("constants"),
+        F.aggregate(constants, constants[0], F.array_intersect).alias("constants"),
         F.slice(witnesses, 1, 2 * wrappers.WITNESSES).alias("witnesses"),
         *[F.sum(name).alias(name) for name in _SUMS],
     )
@@ -121,7 +121,8 @@ def _align_contents(batches: Batches) -> Batches:
             str(reduce(Expression.aligned, map(Expression.parse, own))) if own[1:] else own[0]
             for own in nodes["content"].to_pylist()
         ]
-        yield nodes.set_column(nodes.column_names.index("content"), "content", pa.array(contents, pa.string()))
+        place = nodes.column_names.index("content")
+        yield nodes.set_column(place, "content", pa.array(contents, pa.string()))
 
 
 def _extract(slices: Iterator[tuple[pa.RecordBatch, list[tuple[Wrapper, set[str] | None]]]]) -> Batches:
@@ -137,7 +138,7 @@ def _extract(slices: Iterator[tuple[pa.RecordBatch, list[tuple[Wrapper, set[str]
 
 
 def _as_rows(learnt: dict[str, Wrapper]) -> pa.RecordBatch:
-    hosts, slots, nodes = zip(*((host, *entry) for host, wrapper in learnt.items() for entry in wrapper.items()))
+    hosts, slots, nodes = zip(*((host, *entry) for host, own in learnt.items() for entry in own.items()))
     digests = pa.list_(pa.int64())
     return pa.record_batch(
         {

@@ -1,6 +1,6 @@
 """Bringing what is known about each host to the tasks that read its pages, once per task."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache, partial
 from itertools import groupby
 from typing import TypeVar
@@ -91,7 +91,7 @@ def _from_shares(build: Callable[[list[dict]], Known], batches: Batches) -> _Sli
             yield rows.filter(rows["entry"].is_null()), beside
 
 
-def _runs(keys) -> Iterator[tuple]:
+def _runs(keys: Iterable) -> Iterator[tuple]:
     """Each run of equal keys, with its first place and its size."""
     first = 0
     for key, run in groupby(keys):

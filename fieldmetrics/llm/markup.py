@@ -150,7 +150,8 @@ class _Reader:
         if text := " ".join("".join(self._pieces).split()):
             parent, linked = self._opened[-1][0], min(self._linked, len(text))
             above = self.parts[parent]
-            self.parts.append(Part(TEXT, "", "", parent, len(self.parts) + 1, above.box, above.level, text, linked))
+            end = len(self.parts) + 1
+            self.parts.append(Part(TEXT, "", "", parent, end, above.box, above.level, text, linked))
         self._pieces, self._linked = [], 0
 
     def pass_inline(self, tag: str, closes: bool, attributes: str) -> None:

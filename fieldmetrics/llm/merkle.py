@@ -184,7 +184,8 @@ def _with_way_up(child: Column, place: Column) -> Column:
         F.slice(digests, 1, place).alias("left"), F.slice(digests, place + 2, F.size(digests)).alias("right")
     )
     is_root = child["digest"] == F.col("node.digest")
-    above = F.col("above").withField("proof", F.when(is_root, proof).otherwise(F.concat(F.array(step), proof)))
+    longer = F.when(is_root, proof).otherwise(F.concat(F.array(step), proof))
+    above = F.col("above").withField("proof", longer)
     return F.struct(child.alias("node"), above.alias("above"))
 
 

@@ -108,7 +108,8 @@ class VectorIndex:
         # Cells of this size share the work evenly between the two tiers.
         cell_rows = min(max(math.isqrt(count * shape.leaf_rows), shape.leaf_rows), -(-shard_rows // 2))
         tree, sizes = _grow_top(usable, count, dimension, cell_rows, shape)
-        top = usable.sparkSession.sparkContext.broadcast(_Top(tree, sizes, bounds_of(-(-sizes // shard_rows))))
+        shard_bounds = bounds_of(-(-sizes // shard_rows))
+        top = usable.sparkSession.sparkContext.broadcast(_Top(tree, sizes, shard_bounds))
 
         columns = f"{usable.drop('draw').schema.toDDL()}, shard bigint"
         sharded = map_batches(usable, partial(_assign_shards, top), columns)
@@ -193,13 +194,14 @@ def _sample(rows: DataFrame, count: int, size: int) -> DataFrame:
 def _grow_top(
     rows: DataFrame, count: int, dimension: int, cell_rows: int, shape: TreeShape
 ) -> tuple[KMeansTree, np.ndarray]:
-    """The top and the rows in each of its cells. Starting with the root, cells that are too large are split."""
+    """The top and the rows in each of its cells. From the root on, cells that are too large are split."""
     context = rows.sparkSession.sparkContext
     tree, sizes, n_tried = KMeansTree(np.zeros((1, dimension)), [range(0)]), np.array([count]), 0
     while True:
         # The share of each cell's rows that its split is fitted on. A cell is tried only once.
         is_split = (sizes > 2 * cell_rows) & (np.arange(len(sizes)) >= n_tried)
-        rates = is_split * np.minimum(_SAMPLE_PER_CELL / cell_rows, shape.sample_values / dimension / (sizes + 1))
+        affordable = shape.sample_values / dimension / (sizes + 1)
+        rates = is_split * np.minimum(_SAMPLE_PER_CELL / cell_rows, affordable)
         if not is_split.any():
             return tree, sizes
         draw = partial(_sample_cells, context.broadcast((tree, rates)))
@@ -209,7 +211,8 @@ def _grow_top(
         if tree.centres.size + (subtrees.agg(F.sum("size")).first()[0] or 0) > shape.top_values:
             return tree, sizes
         n_tried = len(sizes)
-        tree = tree.grafted({row.cell: KMeansTree.from_bytes(row.subtree, dimension) for row in subtrees.collect()})
+        fitted = {row.cell: KMeansTree.from_bytes(row.subtree, dimension) for row in subtrees.collect()}
+        tree = tree.grafted(fitted)
         counts = map_batches(rows, partial(_count_cells, context.broadcast(tree)), "cell int, rows bigint")
         cells, totals = counts.groupBy("cell").sum("rows").toArrow().columns
         sizes = np.bincount(cells, totals, len(tree.children)).astype(np.int64)
@@ -230,12 +233,14 @@ def _split_cell(branching: int, cell_rows: int, sample: pa.Table) -> pa.Table:
     """A sample that is too thin to tell cells of the final size makes larger ones, which are split again."""
     points = directions(sample.sort_by("vec_id")["embedding"], len(sample["embedding"][0]))
     subtree = KMeansTree.fit(points, branching, min(cell_rows, _SAMPLE_PER_CELL))
-    return pa.table({"cell": sample["cell"][:1], "size": [subtree.centres.size], "subtree": [subtree.to_bytes()]})
+    stored = {"size": [subtree.centres.size], "subtree": [subtree.to_bytes()]}
+    return pa.table({"cell": sample["cell"][:1], **stored})
 
 
 def _count_cells(tree: Broadcast, batches: Batches) -> Batches:
     for rows in batches:
-        yield pa.record_batch(list(np.unique(_cells_of(tree.value, rows), return_counts=True)), ["cell", "rows"])
+        cells, counts = np.unique(_cells_of(tree.value, rows), return_counts=True)
+        yield pa.record_batch({"cell": cells, "rows": counts})
 
 
 def _assign_shards(shared: Broadcast, batches: Batches) -> Batches:
@@ -262,4 +267,5 @@ def _probe(shared: Broadcast, k: int, reach: Reach, batches: Batches) -> Batches
             turns = spread_ranges(np.ones_like(lengths), lengths).repeat(copies).astype(np.int32)
             probes = queries.take(np.arange(len(walks)).repeat(lengths).repeat(copies))
             added = [spread_ranges(top.shard_bounds[cells], copies), turns, -(-reach.leaves // turns)]
-            yield pa.record_batch([*probes.columns, *added], [*probes.column_names, "shard", "cell_visit", "visits"])
+            names = [*probes.column_names, "shard", "cell_visit", "visits"]
+            yield pa.record_batch([*probes.columns, *added], names)

@@ -65,7 +65,8 @@ class Examples:
         sizes = np.diff(self.bounds)
         filled = np.flatnonzero(sizes)
         runs = (filled[first:end] for first, end in runs_of_weight(sizes[filled], _FEATURES_AT_ONCE))
-        return [(run, self.features[self.bounds[run[0]] : self.bounds[run[-1] + 1]], sizes[run]) for run in runs]
+        spans = ((run, slice(self.bounds[run[0]], self.bounds[run[-1] + 1])) for run in runs)
+        return [(run, self.features[span], sizes[run]) for run, span in spans]
 
 
 def tail_probabilities(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:

@@ -85,7 +85,8 @@ def pack(pieces: DataFrame, capacity: int, partition_pieces: int = 20_000) -> Pa
                 break
             trades |= (F.col("exchange") == partner.exchange) & (F.col("partition") == partner.partition)
         moves = trades & (F.col("fill") < capacity)
-        waiting = _dealt(_union(settled).where(moves), F.xxhash64("draw", F.lit(exchange)), 2 * partition_pieces)
+        bin_draw = F.xxhash64("draw", F.lit(exchange))
+        waiting = _dealt(_union(settled).where(moves), bin_draw, 2 * partition_pieces)
         settled = [each.where(~moves) for each in settled]
 
     places = materialize(_union(settled).select("row_key", *_ADDED))

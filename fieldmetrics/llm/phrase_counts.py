@@ -107,7 +107,8 @@ def _count_words(docs: DataFrame, min_count: int) -> tuple[DataFrame, DataFrame]
     """Each language's total, and the frequent words, numbered from the most frequent one."""
     sums = map_batches(docs, _word_counts, "lang string, word binary, count bigint").groupBy("lang", "word")
     is_total = F.isnull("word")
-    kept = materialize(sums.agg(F.sum("count").alias("count")).where(is_total | (F.col("count") >= min_count)))
+    counts = sums.agg(F.sum("count").alias("count"))
+    kept = materialize(counts.where(is_total | (F.col("count") >= min_count)))
     words = number_rows(kept.where(~is_total), [F.desc("count"), F.asc("lang"), F.asc("word")], "word_id")
     return kept.where(is_total).select("lang", F.col("count").alias("n")), materialize(words)
 
@@ -195,7 +196,7 @@ def _encode(sent: Broadcast, is_partial: bool, id_type: str, batches: Batches) -
         unknown = np.flatnonzero((ids == 0) & is_partial)
         ids[unknown] = -1 - np.arange(len(unknown))
         yield pa.record_batch(
-            {"ids": [ids[codes].tobytes()], "unknown": as_lists(np.array([0, len(unknown)]), terms.take(unknown))}
+            {"ids": [ids[codes].tobytes()], "unknown": as_lists([0, len(unknown)], terms.take(unknown))}
         )
 
 
@@ -269,7 +270,7 @@ def _filters_in(rows: pa.Table) -> list[CountingFilter]:
 
 
 def _as_rows(filters: list[CountingFilter]) -> pa.RecordBatch:
-    rows = [{"stripe": each.stripe, "n_keys": len(each.counts), "filter": each.to_bytes()} for each in filters]
+    rows = [{"stripe": own.stripe, "n_keys": len(own.counts), "filter": own.to_bytes()} for own in filters]
     return pa.RecordBatch.from_pylist(rows)
 
 

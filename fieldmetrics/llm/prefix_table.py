@@ -47,7 +47,10 @@ class PrefixTable:
         last_tokens, ids, end = self._last_tokens(text), [], len(text) - 1
         while end >= 0:
             token = last_tokens[end]
-            size, own = (1, self._bytes_backwards(text[end])) if token is None else self._backward_steps[token]
+            if token is None:
+                size, own = 1, self._bytes_backwards(text[end])
+            else:
+                size, own = self._backward_steps[token]
             ids += own
             end -= size
         return ids[::-1]

@@ -97,7 +97,8 @@ def _stops(text: Column, formats: Sequence[Format]) -> Column:
     def from_windows(windows: Column) -> Column:
         gaps = F.slice(F.split(padded, scanner), 1, F.size(windows))
         stops = F.arrays_zip(gaps, F.regexp_extract_all(padded, F.lit(scanner), 0), windows)
-        return F.when(F.size(windows) > 0, stops.cast("array<struct<gap string, taken string, window string>>"))
+        named = stops.cast("array<struct<gap string, taken string, window string>>")
+        return F.when(F.size(windows) > 0, named)
 
     return F.when(text.rlike(_ANY_SIGN), let(F.regexp_extract_all(padded, F.lit(scanner), 1), from_windows))
 
@@ -149,7 +150,7 @@ def _readings(stop: Column, formats: Sequence[Format]) -> Column:
 def _beginnings(match: Column, each: Format) -> Column:
     """The match, and its beginnings that end before a space and are still of its format."""
     groups = F.sequence(F.size(F.split(match, " ")), F.lit(1))
-    beginnings = F.transform(groups, lambda count: F.call_function("substring_index", match, F.lit(" "), count))
+    beginnings = F.transform(groups, lambda n: F.call_function("substring_index", match, F.lit(" "), n))
     return F.filter(beginnings, lambda text: text.rlike(rf"\A(?:{each.pattern})\z"))
 
 
@@ -161,7 +162,8 @@ def _worthwhile(candidates: Column) -> Column:
     """
 
     def plan(start: Column, best: Column, is_worthwhile: Column) -> Column:
-        return F.array(F.struct(start.alias("start"), best.alias("best"), is_worthwhile.alias("is_worthwhile")))
+        fields = start.alias("start"), best.alias("best"), is_worthwhile.alias("is_worthwhile")
+        return F.array(F.struct(*fields))
 
     def weigh(later: Column, own: Column) -> Column:
         with_it = own["worth"] + F.filter(later, lambda other: other["start"] >= own["end"])[0]["best"]

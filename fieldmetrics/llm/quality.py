@@ -94,7 +94,8 @@ class QualityModel:
                 return cls(np.zeros(0, np.int64), np.zeros(0), everything, everything)
 
             buckets, counts, spreads = _movable_buckets(examples, totals)
-            narrowed = map_batches(examples, partial(_narrow, buckets), "fold int, grade int, features binary")
+            narrow = partial(_narrow, buckets)
+            narrowed = map_batches(examples, narrow, "fold int, grade int, features binary")
             is_small = counts.sum() <= _COLLECTED_FEATURES * (_FOLDS - 1)
             held = (_CollectedExamples if is_small else _StoredExamples)(narrowed, len(buckets))
             priors = [ordinal.Prior(_TOLL / spread**2, (2 * spread) ** -2.0) for spread in spreads]
@@ -248,7 +249,8 @@ def _place_type(n_weights: int) -> str:
 
 
 def _unpacked(rows: pa.RecordBatch, n_weights: int, without_fold: int | None = None) -> ordinal.Examples:
-    examples = ordinal.Examples(*from_binary(rows["features"], _place_type(n_weights)), rows["grade"].to_numpy())
+    bounds, features = from_binary(rows["features"], _place_type(n_weights))
+    examples = ordinal.Examples(bounds, features, rows["grade"].to_numpy())
     return examples if without_fold is None else examples.only(rows["fold"].to_numpy() != without_fold)
 
 
@@ -278,7 +280,10 @@ def _score(shared: Broadcast, min_grade: int, min_probability: float | None, bat
         scores = np.bincount(owners, weights[buckets], len(docs)).astype(np.float64)
         tails = ordinal.tail_probabilities(scores, model.thresholds)
         tail = tails[:, min_grade - 1]
-        is_likely = scores >= model.cutoffs[min_grade - 1] if min_probability is None else tail >= min_probability
+        if min_probability is None:
+            is_likely = scores >= model.cutoffs[min_grade - 1]
+        else:
+            is_likely = tail >= min_probability
         yield pa.record_batch(
             {
                 "doc_id": docs["doc_id"],

@@ -148,7 +148,8 @@ class CountingFilter:
             np.minimum(self.counts, _FULL_COUNTER).astype(np.uint8),
             self.counts[self.counts >= _FULL_COUNTER].astype("<i8"),
         )
-        header = _HEADER.pack(self.stripe, self.key_bits, self.key_bits - self._remainder_bits, columns, slots)
+        quotient_bits = self.key_bits - self._remainder_bits
+        header = _HEADER.pack(self.stripe, self.key_bits, quotient_bits, columns, slots)
         return header + b"".join(part.tobytes() for part in parts)
 
     def keys(self) -> np.ndarray:

@@ -51,7 +51,7 @@ class SequenceStore:
 
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
         """The ``sequence_id``, ``n_tokens`` and ``ids`` of all sequences, or of those in ``wanted``."""
-        entries = wanted and wanted.select(F.col("sequence_id").alias("doc_id"))
+        entries = None if wanted is None else wanted.select(F.col("sequence_id").alias("doc_id"))
         sequences = TokenStore(self.spark, self.folder).read(entries)
         return sequences.select(F.col("doc_id").alias("sequence_id"), "n_tokens", "ids")
 
@@ -61,4 +61,5 @@ class SequenceStore:
         if wanted is not None:
             pieces = pieces.join(wanted.select("doc_id"), "doc_id", "left_semi")
         own_ids = F.substring("ids", F.col("offset") * _ID_BYTES + 1, F.col("length") * _ID_BYTES)
-        return pieces.join(self.read(wanted and pieces), "sequence_id").select(*pieces.columns, own_ids.alias("ids"))
+        sequences = self.read(None if wanted is None else pieces)
+        return pieces.join(sequences, "sequence_id").select(*pieces.columns, own_ids.alias("ids"))

@@ -1,5 +1,6 @@
 """What a task does with one shard of vectors: fit its subtree, and search it for a block of queries."""
 
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -27,7 +28,7 @@ def directions(embeddings: pa.Array | pa.ChunkedArray, dimension: int) -> np.nda
 
 
 def fit_shard(branching: int, leaf_rows: int, rows: pa.Table) -> pa.Table:
-    """Add each row's ``leaf`` in a subtree that is fitted on all of them, and that ``subtree`` to the first."""
+    """Add each row's ``leaf`` in a subtree fitted on all of them, and that ``subtree`` to the first row."""
     rows = rows.sort_by("vec_id")
     points = directions(rows["embedding"], len(rows["embedding"][0]))
     subtree = KMeansTree.fit(points, branching, leaf_rows)
@@ -36,7 +37,7 @@ def fit_shard(branching: int, leaf_rows: int, rows: pa.Table) -> pa.Table:
 
 
 def best_leaves(tree: KMeansTree, sizes: np.ndarray, query: np.ndarray, visits: int, k: int) -> list[int]:
-    """A query's best ``visits`` leaves that hold any rows, and more if it needs them to see over ``k`` rows."""
+    """A query's best ``visits`` leaves that hold any rows, and more until it has seen over ``k`` rows."""
     leaves, seen = [], 0
     for leaf in tree.best_bins(query):
         if sizes[leaf]:
@@ -83,9 +84,11 @@ def search_shard(rows: pa.Table, probes: pa.Table, k: int) -> pa.Table:
     return pa.table([*asked, ids[row[best]], turn[best], scores[best]], schema=FOUND)
 
 
-def _visits_by_leaf(tree: KMeansTree, sizes: np.ndarray, targets: np.ndarray, allowed: pa.ChunkedArray, k: int):
+def _visits_by_leaf(
+    tree: KMeansTree, sizes: np.ndarray, targets: np.ndarray, allowed: pa.ChunkedArray, k: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Each visited leaf with its visitors, and the number of that visit for each of them."""
-    walks = [best_leaves(tree, sizes, target, visits, k) for target, visits in zip(targets, allowed.to_pylist())]
+    walks = [best_leaves(tree, sizes, *query, k) for query in zip(targets, allowed.to_pylist())]
     leaves = np.fromiter(chain.from_iterable(walks), np.int64)
     visitors = np.repeat(np.arange(len(walks)), list(map(len, walks)))
     turns = np.arange(len(leaves)) - np.searchsorted(visitors, visitors) + 1

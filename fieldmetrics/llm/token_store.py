@@ -83,7 +83,7 @@ class TokenStore:
 
     @classmethod
     def write_encoded(cls, rows: DataFrame, folder: str, id_type: str) -> "TokenStore":
-        """Store rows that have a ``doc_id`` and ``ids`` like those of :meth:`read`, in the order they lie in."""
+        """Store rows with a ``doc_id`` and ``ids`` like those of :meth:`read`, in the order they lie in."""
         return cls._write(rows.select("doc_id", "ids"), _given_ids, folder, _Layout(id_type))
 
     @classmethod

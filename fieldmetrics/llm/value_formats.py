@@ -42,7 +42,8 @@ _DATE_FIELDS = {
 }
 # Where a date can be read in two ways, the earlier layout counts.
 _DATE_LAYOUTS = (
-    "yyyy-MM-dd", "yyyy/MM/dd", "MM/dd/yyyy", "dd/MM/yyyy", "M/d/yyyy", "d/M/yyyy", "MM-dd-yyyy", "dd-MM-yyyy",
+    "yyyy-MM-dd", "yyyy/MM/dd",
+    "MM/dd/yyyy", "dd/MM/yyyy", "M/d/yyyy", "d/M/yyyy", "MM-dd-yyyy", "dd-MM-yyyy",
     "dd.MM.yyyy", "d.M.yyyy", "MMMM d, yyyy", "d MMMM yyyy",
 )
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
@@ -199,7 +200,7 @@ def _date(layout: str) -> Format:
     def to_places(match: Column) -> Column:
         return let(
             F.datediff(F.try_to_date(match, layout), F.lit(_FIRST_DAY)),
-            lambda day: F.when(day.isNotNull(), F.array(place(F.floor(day / low), high), place(day % low, low))),
+            lambda day: F.when(day >= 0, F.array(place(F.floor(day / low), high), place(day % low, low))),
         )
 
     def from_places(match: Column, places: Column) -> Column:
@@ -239,13 +240,15 @@ _EMAIL = r"(?<![._%+-])[\p{L}\p{M}\p{N}._%+-]++@(?!\.)[\p{L}\p{M}\p{N}.-]+\.\p{L
 _ACCESS_KEY = r"A[KS]IA[A-Z\d]{16}(?!\w)|" + _KEY_PREFIX + _with_digit(r"[\w-]", _KEY_PREFIX) + r"[\w-]{20,}+"
 # After a colon, a plain word is more likely prose than a secret.
 _IN_SECRET = r"""[^\s"',;]"""
-_ASSIGNED_SECRET = rf"""{_SECRET_NAME}(?:(?<=[="']|= )|{_with_digit(_IN_SECRET, _SECRET_NAME)}){_IN_SECRET}{{6,}}+"""
+_LOOKS_SECRET = rf"""(?:(?<=[="']|= )|{_with_digit(_IN_SECRET, _SECRET_NAME)})"""
+_ASSIGNED_SECRET = f"{_SECRET_NAME}{_LOOKS_SECRET}{_IN_SECRET}{{6,}}+"
+_BEFORE_SECRET = f"{_SECRET_NAME}{_KEY_PREFIX}?"
 
 FORMATS = (
     _characters("email", _EMAIL, _LETTERS, tail=r"\.[^.]++", is_open_ended=True),
-    _characters("secret", _ASSIGNED_SECRET, _PASSWORD_CHARACTERS, f"{_SECRET_NAME}{_KEY_PREFIX}?", is_open_ended=True),
+    _characters("secret", _ASSIGNED_SECRET, _PASSWORD_CHARACTERS, _BEFORE_SECRET, is_open_ended=True),
     _characters("secret", _ACCESS_KEY, _KEY_CHARACTERS, _KEY_PREFIX, is_open_ended=True),
-    _characters("bank_account", _IBAN, _CAPITALS, ".{4}", with_checksum=_with_iban_digits, may_end_early=True),
+    _characters("bank_account", _IBAN, _CAPITALS, ".{4}", "", _with_iban_digits, may_end_early=True),
     _characters("phone", "|".join(_PHONES), _DIGITS, f"1-|{_COUNTRY_CODE}"),
     _characters("phone", _FOREIGN_PHONE, _DIGITS, _COUNTRY_CODE, may_end_early=True),
     _characters("card", "|".join(_CARDS), _DIGITS, r"\d", r"\d", _with_luhn_digit, usual="[3-6]"),

@@ -161,8 +161,8 @@ def pattern(wrapper: Wrapper) -> str:
         parents_first.extend(wrapper[slot].content.tokens)
     for slot in reversed(parents_first):
         node = wrapper[slot]
-        optional = node.content.optional
-        inner = [("({})?" if child in optional else "{}").format(written.pop(child)) for child in node.content.tokens]
+        children, optional = node.content.tokens, node.content.optional
+        inner = [("({})?" if own in optional else "{}").format(written.pop(own)) for own in children]
         written[slot] = "".join(node.content.terms(inner))
         if node.tag == TEXT:
             written[slot] = "#SLOT" if node.varies else "#FIXED"

@@ -72,7 +72,7 @@ def _permuted(symbols, alphabets: list, kind: str, key: str) -> list:
     values = [alphabet.index(symbol) for symbol, alphabet in zip(symbols, alphabets)]
     for number in range(10):
         shifted = range(number % 2, len(values), 2)
-        seen = [f"{'null' if at in shifted else value}/{len(alphabets[at])}" for at, value in enumerate(values)]
+        seen = [f"{'null' if at in shifted else own}/{len(alphabets[at])}" for at, own in enumerate(values)]
         digest = _sha(_sha(key), kind, number, *seen, _sha(key))
         for at in shifted:
             values[at] = (values[at] + int(_sha(digest, at)[:12], 16)) % len(alphabets[at])

@@ -119,4 +119,5 @@ def test_scores_are_exact_beyond_64_bits(spark):
     a, n, left, right = 10**13 + 7, 10**15 - 11, 10**13 + 7, 10**15 - 10
     cut = F.struct(F.lit(1).alias("place"), F.lit(left).alias("l"), F.lit(right).alias("r"))
     counts = spark.createDataFrame([(a, n)], "a bigint, n bigint")
-    assert counts.select(collocations._scored(cut)["score"]).first()[0] == 1000 * a * n // (left * right) == 999
+    [score] = counts.select(collocations._scored(cut)["score"]).first()
+    assert score == 1000 * a * n // (left * right) == 999

@@ -138,7 +138,8 @@ HARD_CASES = {
     "notices within": f"""<article><h1>[+6]</h1>{STORY}<div><p>{SUBSCRIBE}</p></div><p>[+30]</p>
         <p class="plea">{SUBSCRIBE}</p><p>[+30]</p></article>""",
     "related links within": f"""<article><h1>[+6]</h1>{STORY}
-        <div class="more"><h3>See also</h3><ul><li><a>[-8]</a><li><a>[-8]</a></ul></div><p>[+30]</p></article>""",
+        <div class="more"><h3>See also</h3><ul><li><a>[-8]</a><li><a>[-8]</a></ul></div>
+        <p>[+30]</p></article>""",
 }
 
 
@@ -167,7 +168,8 @@ def test_an_expression_accepts_its_streams_and_just_what_its_notation_says():
 
 def test_a_wrapper_matches_all_its_pages_and_their_order_changes_no_text():
     rng = random.Random(0)
-    soup = "<p> </p> <div> </div> <h2>t</h2> <ul><li> </ul> <pre>x</pre> a b <br> <article> <nav> <td>".split()
+    soup = "<p> </p> <div> </div> <h2>t</h2> <ul><li> </ul> <pre>x</pre> a b <br>".split()
+    soup += ["<article>", "<nav>", "<td>"]
     soup += ["<h1>", "</h1>", "<section>", "<header>", '<div class="ad">', "<a>", "<table>", "<form>"]
     for _ in range(600):
         pages = ["".join(rng.choices(soup, k=rng.randrange(14))) for _ in range(6)]
@@ -270,12 +272,14 @@ def test_merged_rows_have_all_the_nodes_and_figures_of_aligning_page_by_page(spa
     rows = [(n, f"//{host}/", *page) for host, own in sites.items() for n, page in enumerate(own)]
     pages = table(spark, "pages", [row[:3] for row in rows]).repartition(partitions)
     learnt = extraction.infer_wrappers(pages)
-    assert_rows(extraction.extract_main_text(pages, learnt), [(n, url, text, True) for n, url, _, text in rows])
+    texts = extraction.extract_main_text(pages, learnt)
+    assert_rows(texts, [(n, url, text, True) for n, url, _, text in rows])
     figures = "size(witnesses), size(constants), pages, count, chars, prose"
     assert_rows(
         learnt.selectExpr("host", "slot", *figures.split(",")),
         [
-            (host, slot, len(node.witnesses), len(node.constants), node.pages, node.count, node.chars, node.prose)
+            (host, slot, len(node.witnesses), len(node.constants))
+            + (node.pages, node.count, node.chars, node.prose)
             for host, own in sites.items()
             for slot, node in learn(page for page, _ in own).items()
         ],
@@ -315,7 +319,8 @@ def test_a_full_task_hands_over_all_its_nodes(spark, monkeypatch):
     handed = list(extraction._infer(slices))
     assert len(handed) > 5
     learnt = extraction._merged(spark.createDataFrame(pa.Table.from_batches(handed)))
-    found = extraction.extract_main_text(table(spark, "pages", [(0, "//a/", page) for page, _ in pages]), learnt)
+    rows = table(spark, "pages", [(0, "//a/", page) for page, _ in pages])
+    found = extraction.extract_main_text(rows, learnt)
     assert_rows(found, [(0, "//a/", text, True) for _, text in pages])
 
 

@@ -118,7 +118,12 @@ def test_odd_rows_are_counted_exactly_and_held_out_text_teaches_nothing(spark):
 
 def test_the_score_is_the_trained_networks_probability_shared_out_by_word_counts(spark, monkeypatch):
     networks, train = [], language_model._train
-    monkeypatch.setattr(language_model, "_train", lambda *given: networks.append(train(*given)) or networks[0])
+
+    def train_and_note(*given) -> Network:
+        networks.append(train(*given))
+        return networks[0]
+
+    monkeypatch.setattr(language_model, "_train", train_and_note)
     docs = [(n, prose(n, 5 * n, vocabulary=20 + n)) for n in range(30)]
     scored = score_documents(table(spark, "documents", docs), F.col("doc_id") >= 25, SMALL)
 

@@ -62,7 +62,7 @@ def test_the_query_matches_the_plain_tree(spark, sample_dir):
 @pytest.mark.parametrize("shape", [Shape(), Shape(3, 2), Shape(8, 1)], ids=str)
 def test_odd_rows_and_groups_on_both_sides_of_every_boundary(spark, shape):
     sizes = {None: 2, "": 1, "a": 8, "B": 9, "é": 64, "￿": 65, "\U0001f525": 10, "x": 3, "y": 28, "z": 513}
-    rows = [(n * 7919 % 1000 - 5, f"text {n}", lang, "", n) for lang, size in sizes.items() for n in range(size)]
+    rows = [(n * 7919 % 1000 - 5, f"text {n}", lang, "", n) for lang in sizes for n in range(sizes[lang])]
     rows += [(*row, "odd") for row in [*odd_documents(), (3, "shares an id")]]
     with settings(spark, MANY_PARTITIONS):
         manifest = build_manifest(table(spark, "documents", rows), shape=shape)

@@ -81,7 +81,8 @@ def documents_of(pieces) -> dict[int, list[int]]:
 def test_a_stage_takes_odd_rows_and_any_other_columns(spark, tmp_path, name, dropped):
     rows = odd_documents()
     clashing = ["doc", "pseudonyms", "keep", "n_hit", "digest", "store", "gap", "component_id", "dotted.name"]
-    docs = table(spark, "documents", rows).drop("n_chars").withColumns(dict.fromkeys(clashing, F.lit("clash")))
+    docs = table(spark, "documents", rows).drop("n_chars")
+    docs = docs.withColumns(dict.fromkeys(clashing, F.lit("clash")))
     data_dir = write_tables(tmp_path, {"benchmark": [(1, "two words")]})
     result = dict(corpus_pipeline.STAGES)[name](spark, docs, data_dir)
     if name == "best_fit_packing":

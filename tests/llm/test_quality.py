@@ -52,7 +52,7 @@ def plain_buckets(text: str | None) -> set[int]:
     return {
         *found,
         *(bucket(hashed_text.REPEAT, each << 8) for each, count in found.items() if count > 1),
-        *(bucket(hashed_text.RATIO, n + len(reached) * (not is_met) << 8) for n, is_met in enumerate(reached)),
+        *(bucket(hashed_text.RATIO, n + len(reached) * (not met) << 8) for n, met in enumerate(reached)),
     }
 
 
@@ -158,7 +158,8 @@ def test_scores_and_probabilities_are_those_of_a_plain_scorer(spark):
         for n, text in docs:
             score = math.fsum(weights.get(bucket, 0) for bucket in plain_buckets(text))
             tails = [1 / (1 + math.exp(threshold - score)) for threshold in each.thresholds]
-            expected.append((n, score, sum(tails), tails[1], bool(plain_buckets(text) and score >= each.cutoffs[1])))
+            keep = bool(plain_buckets(text) and score >= each.cutoffs[1])
+            expected.append((n, score, sum(tails), tails[1], keep))
         assert_rows(each.score(table(spark, "documents", docs)), expected)
 
 

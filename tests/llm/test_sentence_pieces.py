@@ -62,7 +62,8 @@ def test_ids_are_the_librarys_for_jumbled_pieces_and_blanks(model_file, library,
     pieces = [library.id_to_piece(n) for n in range(library.vocab_size())]
     extras = [" ", "  ", " " * 15, "\n", "\t", "\x00", "<s>", "</s>", "\U0001f9ec", "�", "====", "aaaa"]
     texts = [" " * n + "x" for n in range(70)] + pieces
-    texts += ["".join(rng.choice(rng.choice([pieces, pieces[:900], extras])) for _ in range(12)) for _ in pieces]
+    sources = [pieces, pieces[:900], extras]
+    texts += ["".join(rng.choice(rng.choice(sources)) for _ in range(12)) for _ in pieces]
     model = PieceModel(model_file)
     for first in range(0, len(texts), 8000):
         some = texts[first : first + 8000]
