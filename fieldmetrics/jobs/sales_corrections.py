@@ -1,26 +1,30 @@
 """Keeping the stored extract equal to the latest snapshot of the orders, and reporting from it.
 
 Nobody says what changed between two snapshots, so a run compares the snapshot with the stored
-extract, extracts only the orders that differ, and rewrites only the dates that they touch.
+extract, extracts only the orders that differ, and writes each date that they touch once.
 """
 
 import datetime as dt
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldmetrics import storage
-from fieldmetrics.functions.columns import row_sum
+from fieldmetrics.functions.columns import constant, row_sum
 from fieldmetrics.functions.dates import Period
 from fieldmetrics.jobs.incremental_load import dated_extract, stored_extract
 from fieldmetrics.plans.sales import assets, daily
 from fieldmetrics.plans.sales.extract import FLAT_COLUMNS, OUTRIGHTS, REFILLS, unflatten
-from fieldmetrics.sources.datasets import Bundle, write_dataset
+from fieldmetrics.sources.datasets import Bundle, run_together, write_dataset
 from fieldmetrics.sources.stored_tables import DatedTable, distinct_dates
 from fieldmetrics.sources.tables import SalesTables
 
 # What the extract keeps of an order, besides its id.
 _ORDER_COLUMNS = ("trip_id", "customer_id", "trans_time", "trans_amount")
+# A hash passes over nulls, so it is told where they are.
+_ROW_HASH = f"xxhash64({', '.join(f'{name}, isnull({name})' for name in FLAT_COLUMNS)})"
 
 
 def run_sales_corrections(
@@ -40,18 +44,19 @@ def run_sales_corrections(
     stored = stored_extract(snapshot, period, output_dir)
     stored.recover()
     run = len(storage.list_names(spark, f"{output_dir}/changes")) + 1
+    write_log = partial(write_dataset, path=f"{output_dir}/changes/run={run}")
+
+    def publish(extract: DatedTable) -> None:
+        Bundle(spark, f"{output_dir}/reports").publish(reports_from(extract, run_date))
+
+    if stored.is_new():
+        # There is nothing to compare with, and the revision is all that the table will hold.
+        with stored.revision(dated_extract(snapshot, period)) as loaded:
+            inserted = partial(write_log, _changes(stored.read(), loaded.read()))
+            return run_together(spark, {"log": inserted, "reports": partial(publish, loaded)})["log"]
     with storage.scratch(spark):
-        orders = snapshot.sale_orders.where(period.holds_time("trans_time"))
-        suspects = storage.materialize(_differing(orders, stored.read(), recheck_all))
-        current = suspects.dropna(subset="current").select("sale_id", "current.*").distinct()
-        fresh = storage.materialize(dated_extract(snapshot.narrowed_to(current), period))
-        stored_dates = _dates(suspects, "earlier.trans_time")
-        stale = stored.read_dates(stored_dates).join(suspects, "sale_id", "left_semi")
-        log = write_dataset(_changes(stale, fresh), f"{output_dir}/changes/run={run}")
-        if dates := _dates(stale.join(log, "sale_id", "left_semi"), "trans_time") | _dates(log, "new_time"):
-            untouched = stored.read_dates(dates).join(log, "sale_id", "left_anti")
-            stored.rewrite_dates(dates, untouched.unionByName(fresh.join(log, "sale_id", "left_semi")))
-    Bundle(spark, f"{output_dir}/reports").publish(reports_from(stored, run_date))
+        log = _mend(stored, snapshot, period, write_log, recheck_all)
+    publish(stored)
     return log
 
 
@@ -64,6 +69,30 @@ def reports_from(stored: DatedTable, run_date: dt.date) -> dict[str, DataFrame]:
     }
 
 
+def _mend(
+    stored: DatedTable,
+    snapshot: SalesTables,
+    period: Period,
+    write_log: Callable[[DataFrame], DataFrame],
+    take_all: bool,
+) -> DataFrame:
+    rows = stored.read()
+    orders = snapshot.sale_orders.where(period.holds_time("trans_time"))
+    suspects = storage.materialize(_differing(orders, rows, take_all))
+    current = suspects.dropna(subset="current").select("sale_id", "current.*")
+    fresh = storage.materialize(dated_extract(snapshot.narrowed_to(current), period))
+
+    def on_dates(dates: set[dt.date]) -> DataFrame:
+        return rows.where(F.array_contains(constant([*map(str, dates)], "array<date>"), F.col("sale_date")))
+
+    stale = on_dates(_dates(suspects, "earlier.trans_time")).join(suspects, "sale_id", "left_semi")
+    log = write_log(_changes(stale, fresh))
+    if dates := _dates(log, "old_time", "new_time"):
+        untouched, changed = on_dates(dates).join(log, "sale_id", "anti"), fresh.join(log, "sale_id", "semi")
+        stored.revise(untouched.unionByName(changed), dates)
+    return log
+
+
 def _differing(orders: DataFrame, stored: DataFrame, take_all: bool) -> DataFrame:
     """The sales whose ``current`` order isn't the ``earlier`` one; either is null if there is none."""
     order = F.struct(*_ORDER_COLUMNS)
@@ -80,7 +109,7 @@ def _changes(stale: DataFrame, fresh: DataFrame) -> DataFrame:
             F.min("trans_time").alias("time"),
             F.count("*").alias("rows"),
             F.sum(row_sum(REFILLS + OUTRIGHTS)).alias("cylinders"),
-            F.sum(F.xxhash64(F.to_json(F.struct(*FLAT_COLUMNS))).cast("decimal(28,0)")).alias("digest"),
+            F.sum(F.expr(_ROW_HASH).cast("decimal(28,0)")).alias("digest"),
         )
         return rows.groupBy("sale_id").agg(summary.alias(name))
 
@@ -101,5 +130,5 @@ def _changes(stale: DataFrame, fresh: DataFrame) -> DataFrame:
     )
 
 
-def _dates(rows: DataFrame, time: str) -> set[dt.date]:
-    return distinct_dates(rows.select(F.col(time).cast("date").alias("date")), "date")
+def _dates(rows: DataFrame, *times: str) -> set[dt.date]:
+    return distinct_dates(rows.select(F.explode(F.array(*times).cast("array<date>")).alias("date")), "date")

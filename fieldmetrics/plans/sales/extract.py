@@ -112,8 +112,11 @@ def flatten(fact: DataFrame) -> DataFrame:
 
 
 def unflatten(flat: DataFrame) -> DataFrame:
-    """The fact that a stored flat table came from, so that reports can run without the sources."""
-    fact = flat.groupBy(*FLAT_COLUMNS).agg(F.count("*").alias("loadings"))
+    """A stored flat table as a fact, so that reports can run without the sources.
+
+    Each loading stays a row of its own, which lets a report read just the columns that it needs.
+    """
+    fact = flat.select(*FLAT_COLUMNS, F.lit(1).cast("bigint").alias("loadings"))
     return fact.withColumns(
         {**_terminal_flags("sale_id"), **_sale_moment(), "cylinders": row_sum(REFILLS + OUTRIGHTS)}
     )

@@ -4,7 +4,8 @@ Each table has one writer at a time. Every change can be repeated after a stop w
 """
 
 import datetime as dt
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,6 +88,11 @@ class DatedTable(StoredTable):
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, date_column: str):
         super().__init__(spark, path, schema, [date_column])
         self._date_column = date_column
+        self._revisions = f"{self._path}.revisions"
+
+    def is_new(self) -> bool:
+        """Whether no date has been stored yet."""
+        return not self._date_folders(self._path)
 
     def read_dates(self, dates: Collection[dt.date]) -> DataFrame:
         """The rows of some dates, without listing any other date's files."""
@@ -104,14 +110,56 @@ class DatedTable(StoredTable):
             for emptied in dates - distinct_dates(copy, self._date_column):
                 write_parquet(nothing, f"{self._path}/{self._date_column}={emptied}")
 
+    @contextmanager
+    def revision(self, rows: DataFrame, dates: Collection[dt.date] = ()) -> Iterator["DatedTable"]:
+        """Make ``rows``, which may stem from this table, all that their own dates and ``dates`` hold.
+
+        The rows are written just once, as a table beside this one, which is yielded. If the block ends
+        normally, a marker commits the revision and its folders are renamed into place. Those that they
+        replace are kept in ``<table>.revisions/<number>/replaced``, as the record of what was stored before.
+        """
+        folder = f"{self._revisions}/{self._latest_revision() + 1:08d}"
+        revised = DatedTable(self._spark, f"{folder}/new", self._schema, self._date_column)
+        revised.append(rows)
+        written = self._date_folders(f"{folder}/new")
+        for emptied in {f"{self._date_column}={date}" for date in dates} - written:
+            storage.touch(self._spark, f"{folder}/new/{emptied}/_EMPTY")
+        yield revised
+        storage.touch(self._spark, f"{folder}/_READY")
+        self._switch_to(folder)
+
+    def revise(self, rows: DataFrame, dates: Collection[dt.date] = ()) -> None:
+        """Write a :meth:`revision` and commit it at once."""
+        with self.revision(rows, dates):
+            pass
+
     def compact(self, dates: Collection[dt.date], max_writes: int) -> None:
         """Rewrite those of these dates whose files stem from more than ``max_writes`` writes."""
         if crowded := {date for date in dates if self._writes_in(date) > max_writes}:
             self.rewrite_dates(crowded, self.read_dates(crowded))
 
     def recover(self) -> None:
-        """Finish a rewrite that an earlier run stopped in. Call it before reading for a change."""
+        """Finish a change that an earlier run stopped in. Call it before reading for another."""
         self._finish_interrupted(self.overwrite_dates)
+        folder = f"{self._revisions}/{self._latest_revision():08d}"
+        markers = storage.list_names(self._spark, folder)
+        if "_READY" in markers and "_APPLIED" not in markers:
+            self._switch_to(folder)
+
+    def _switch_to(self, revision: str) -> None:
+        """A date that is still waiting hasn't been switched, so this can go on from any point."""
+        waiting = self._date_folders(f"{revision}/new")
+        outdated = waiting & self._date_folders(self._path)
+        storage.move_entries(self._spark, sorted(outdated), self._path, f"{revision}/replaced")
+        storage.move_entries(self._spark, sorted(waiting), f"{revision}/new", self._path)
+        storage.touch(self._spark, f"{revision}/_APPLIED")
+
+    def _latest_revision(self) -> int:
+        return max(map(int, storage.list_names(self._spark, self._revisions)), default=0)
+
+    def _date_folders(self, path: str) -> set[str]:
+        names = storage.list_names(self._spark, path)
+        return {name for name in names if name.startswith(f"{self._date_column}=")}
 
     def _writes_in(self, date: dt.date) -> int:
         names = storage.list_names(self._spark, f"{self._path}/{self._date_column}={date}")

@@ -6,7 +6,7 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -62,6 +62,16 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def move_entries(spark: SparkSession, names: Iterable[str], source: str, target: str) -> None:
+    """Rename entries of one folder into another, which must not have any of their names."""
+    file_system, target_location = _resolve(spark, target)
+    file_system.mkdirs(target_location)
+    location_of = spark._jvm.org.apache.hadoop.fs.Path
+    for name in names:
+        if not file_system.rename(location_of(source, name), location_of(target, name)):
+            raise OSError(f"{source}/{name} can't be moved to {target}")
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """A location's path from the root of its file system, without scheme or host."""
     file_system, location = _resolve(spark, path)

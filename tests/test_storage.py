@@ -82,6 +82,40 @@ def test_rewriting_dates_leaves_the_other_dates_files_alone(spark, tmp_path):
     assert not any((tmp_path / "table.recovery").iterdir())
 
 
+@pytest.mark.parametrize("moves", range(4))
+def test_a_revision_is_written_once_and_survives_a_stop_at_any_rename(spark, tmp_path, moves):
+    schema = "id bigint, day date"
+    table = DatedTable(spark, f"{tmp_path}/table", schema, "day")
+    table.append(frame(spark, schema, [(1, MONDAY), (2, TUESDAY), (3, FRIDAY)]))
+    move_entries, allowed = storage.move_entries, iter(range(moves))
+
+    def move_until_stopped(session, names, source, target):
+        for name in names:
+            if next(allowed, None) is None:
+                raise InterruptedError
+            move_entries(session, [name], source, target)
+
+    moved = table.read_dates([MONDAY, TUESDAY]).withColumn("day", F.lit(TUESDAY))
+    with patch.object(storage, "move_entries", move_until_stopped), pytest.raises(InterruptedError):
+        table.revise(moved, [MONDAY])
+    files = sorted(file.name for file in tmp_path.rglob("part-*"))
+    table.recover()
+    assert_rows(table.read(), [(1, TUESDAY), (2, TUESDAY), (3, FRIDAY)])
+    assert table.read_dates([MONDAY]).isEmpty()
+    assert sorted(file.name for file in tmp_path.rglob("part-*")) == files and len(files) == 4
+
+
+def test_a_revision_that_stops_before_its_marker_changes_nothing(spark, tmp_path):
+    schema = "id bigint, day date"
+    table = DatedTable(spark, f"{tmp_path}/table", schema, "day")
+    table.revise(frame(spark, schema, [(1, MONDAY)]))
+    with pytest.raises(InterruptedError), table.revision(frame(spark, schema, [(2, MONDAY)])):
+        raise InterruptedError
+    table.recover()
+    table.revise(frame(spark, schema, [(3, FRIDAY)]))
+    assert_rows(table.read(), [(1, MONDAY), (3, FRIDAY)])
+
+
 def test_staged_rows_live_in_the_shared_folder_until_the_block_ends(spark):
     with storage.staged(spark.range(3)) as rows:
         file = Path(urlparse(rows.inputFiles()[0]).path)
