@@ -56,6 +56,12 @@ def sum_columns(*columns: ColumnOrName, skip_nulls: bool = False) -> Column:
     return F.when(F.count(per_row) == F.count("*"), known_sum(per_row))
 
 
+def sketched_median(value: ColumnOrName) -> Column:
+    """The median from a mergeable sketch. Of two middle values it takes the mean, favouring neither."""
+    middles = F.percentile_approx(value, [0.4999, 0.5001])
+    return (middles[0] + middles[1]) / 2
+
+
 def varies(value: ColumnOrName) -> Column:
     """Whether a group holds two different values; null if it holds none."""
     return F.min(value) < F.max(value)

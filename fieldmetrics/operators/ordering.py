@@ -4,14 +4,14 @@ A window puts each of its partitions in a single task. These operators cut the o
 instead, work on the slices in parallel, and pass only one summary per slice between them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fieldmetrics.functions.columns import ascending
 from fieldmetrics.operators.joins import align_by_key, lookup
-from fieldmetrics.storage import checkpoint
+from fieldmetrics.storage import checkpoint, materialize
 
 # Pages that end within this many rows are served by a top-k scan, without sorting the table.
 TOP_K_ROWS = 10_000
@@ -96,6 +96,32 @@ def with_previous(rows: DataFrame, key: str, columns: Sequence[str], name: str)
     return _lag_in_blocks(valued, _BLOCK_BITS).select(*rows.columns, F.col("_previous").alias(name))
 
 
+def with_nearby(
+    rows: DataFrame,
+    describe: Callable[[WindowSpec], Mapping[str, Column]],
+    reach: int,
+    partition_by: Sequence[str],
+    block: str,
+    order: Sequence[str],
+) -> DataFrame:
+    """Add columns that look, by ``lag`` and ``lead``, up to ``reach`` rows either way in a partition.
+
+    ``block`` cuts the order into stretches, such as hours, which are worked on apart. Only the few rows
+    at the ends of each are then put in order across the partition. The order must have no ties or nulls.
+    """
+    within_block = Window.partitionBy(*partition_by, block).orderBy(*order)
+
+    def is_near_an_end(distance: int) -> Column:
+        before, after = (F.lag(order[0], step).over(within_block) for step in (distance, -distance))
+        return before.isNull() | after.isNull()
+
+    nearness = {"_is_cut_off": is_near_an_end(reach), "_is_seen_across": is_near_an_end(2 * reach)}
+    described = materialize(rows.withColumns({**describe(within_block), **nearness}))
+    across_blocks = Window.partitionBy(*partition_by).orderBy(*order)
+    mended = described.where("_is_seen_across").withColumns(dict(describe(across_blocks)))
+    return described.where("NOT _is_cut_off").union(mended.where("_is_cut_off")).drop(*nearness)
+
+
 def page(rows: DataFrame, order: Sequence[Column], number: int, size: int, name: str) -> DataFrame:
     """One page of the sorted rows, with their places. The order must leave no ties."""
     if number < 1 or size < 1:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldmetrics import storage
+from fieldmetrics.functions.aggregates import sketched_median
 from fieldmetrics.functions.dates import hour_start, month_start
 from fieldmetrics.operators.joins import lookup
 from fieldmetrics.operators.ordering import sum_to_date
@@ -46,7 +47,7 @@ class FaultLimits:
     calibration_days: int = 28
 
 
-def sensor_fault_detection(
+def fault_spells(
     readings: DataFrame, limits: FaultLimits = FaultLimits(), witnesses: DataFrame | None = None
 ) -> DataFrame:
     """One row per fault, with its probe, time span, readings, and observed and expected temperature.
@@ -191,23 +192,17 @@ def _shared_weather(days: DataFrame, limits: FaultLimits) -> DataFrame:
     """
     first_guess = (
         days.groupBy("date")
-        .agg(_middle(F.col("step")).alias("weather_step"))
+        .agg(sketched_median("step").alias("weather_step"))
         .withColumn("weather", F.zeroifnull(sum_to_date("weather_step", "date")))
     )
     implied = F.col("weather") + F.try_divide("excess", "gain")
     return (
         _with_excess(days, first_guess, limits)
         .groupBy("date", "weather_step")
-        .agg(_middle(implied).alias("weather"), F.count(implied).alias("probes"))
+        .agg(sketched_median(implied).alias("weather"), F.count(implied).alias("probes"))
     )
 
 
-def _middle(value: Column) -> Column:
-    """The median from a mergeable sketch. Of two middle values it takes the mean, favouring neither."""
-    middles = F.percentile_approx(value, [0.4999, 0.5001])
-    return (middles[0] + middles[1]) / 2
-
-
 def _daily_levels(hours: DataFrame) -> DataFrame:
     """Each probe's ``observed`` level per date, and its ``step`` from the day before."""
     in_time = Window.partitionBy(*_PROBE).orderBy("date")

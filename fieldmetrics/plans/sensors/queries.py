@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmetrics.functions.dates import Period
-from fieldmetrics.plans.sensors import faults, logger_files, means, quality, series, statistics
+from fieldmetrics.plans.sensors import fault_labels, faults, logger_files, means, quality, series, statistics
 from fieldmetrics.sources.tables import read_table
 
 # The view that the temperature charts open with.
@@ -98,14 +98,20 @@ def sensor_channel_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_fault_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spikes, stuck spells and drift of every probe."""
-    return faults.sensor_fault_detection(_readings(spark, data_dir))
+    """Every reading of both archives, labelled if it is stuck, a spike or drifting."""
+    worn = read_table(spark, data_dir, "worn_readings")
+    return fault_labels.label_readings(_readings(spark, data_dir).unionByName(worn))
+
+
+def sensor_fault_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per spike, stuck spell and drift of the main archive, with the temperature expected."""
+    return faults.fault_spells(_readings(spark, data_dir))
 
 
 def worn_probe_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faults in the archive of worn probes, with the main archive's sites as further witnesses."""
     worn = read_table(spark, data_dir, "worn_readings")
-    return faults.sensor_fault_detection(worn, witnesses=_readings(spark, data_dir))
+    return faults.fault_spells(worn, witnesses=_readings(spark, data_dir))
 
 
 def sensor_file_columns(spark: SparkSession, data_dir: str) -> DataFrame:

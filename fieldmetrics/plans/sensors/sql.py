@@ -165,6 +165,47 @@ FROM (
 WHERE gap_seconds > 21600
 """
 
+# The faults that anyone would see in a chart of both archives. Detection is held against these.
+EVIDENT_FAULTS_SQL = f"""
+WITH reading AS ({parsed_readings_sql("(FROM sensor_readings UNION ALL FROM worn_readings)")}),
+value AS (
+    SELECT DISTINCT * FROM (
+        SELECT site, unnest([1, 2]) AS channel, reading_time, unnest([temperature1, temperature2]) AS t
+        FROM reading
+    ) WHERE t IS NOT NULL AND reading_time IS NOT NULL
+), compared AS (
+    SELECT *, count(*) OVER six = 6 AND min(t) OVER six = max(t) OVER six AS ends_a_run,
+           t - lag(t) OVER in_time AS rise, t - lead(t) OVER in_time AS fall,
+           date_diff('second', lag(reading_time) OVER in_time, reading_time) <= 7200
+               AND date_diff('second', reading_time, lead(reading_time) OVER in_time) <= 7200 AS is_close
+    FROM value
+    WINDOW in_time AS (PARTITION BY site, channel ORDER BY reading_time, t), six AS (in_time ROWS 5 PRECEDING)
+), judged AS (
+    SELECT *, reading_time::DATE AS day,
+           CASE WHEN bool_or(ends_a_run) OVER (PARTITION BY site, channel ORDER BY reading_time, t
+                                               ROWS BETWEEN 0 PRECEDING AND 5 FOLLOWING) THEN 'stuck'
+                WHEN t IN (-127, 85) OR is_close AND (least(rise, fall) > 15 OR greatest(rise, fall) < -15)
+                THEN 'spike' END AS fault
+    FROM compared
+), daily AS (
+    SELECT site, channel, day, avg(t) AS mean, median(avg(t)) OVER (PARTITION BY day) AS weather
+    FROM judged WHERE fault IS NULL GROUP BY site, channel, day
+), fitted AS (
+    SELECT *, mean - regr_intercept(mean, weather) OVER probe
+                   - regr_slope(mean, weather) OVER probe * weather AS residual
+    FROM daily WINDOW probe AS (PARTITION BY site, channel)
+), astray AS (
+    SELECT *, sign(residual) AS side,
+           day - (row_number() OVER (PARTITION BY site, channel, sign(residual) ORDER BY day))::INT AS spell
+    FROM fitted WHERE isfinite(residual) AND abs(residual) > 7
+), drifting AS (
+    SELECT site, channel, day, 'drift' AS drift FROM astray
+    QUALIFY count(*) OVER (PARTITION BY site, channel, side, spell) >= 3
+)
+SELECT site, channel, reading_time, t AS temperature, coalesce(fault, drift) AS fault
+FROM judged LEFT JOIN drifting USING (site, channel, day)
+"""
+
 SENSOR_CHANNEL_FILL_SQL = f"""{_WITH_READINGS}, line AS (
     SELECT site, channel, count(*) AS training_rows, count(DISTINCT sibling) > 1 AS is_determined,
            regr_slope(temperature, sibling) AS slope,

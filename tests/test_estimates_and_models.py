@@ -18,7 +18,8 @@ from fieldmetrics.plans.sales import sql as sales_sql
 from fieldmetrics.plans.sales.extract import extract_sales
 from fieldmetrics.plans.sensors import queries as sensors
 from fieldmetrics.plans.sensors import sql as sensors_sql
-from fieldmetrics.plans.sensors.faults import sensor_fault_detection
+from fieldmetrics.plans.sensors.fault_labels import label_readings
+from fieldmetrics.plans.sensors.faults import fault_spells
 from fieldmetrics.sources.tables import SalesTables
 from tests.building import at, frame, on, reading
 from tests.comparing import assert_matches_sql, assert_rows, run_sql
@@ -177,7 +178,7 @@ def simulated_readings() -> list[tuple]:
 def test_planted_faults_are_found_and_nothing_else(spark):
     rows = simulated_readings()
     damaged = [("site_4", "a.csv", "no time", None, None, None, 500.0, math.nan), *rows[:100]]
-    found = sensor_fault_detection(frame(spark, "sensor_readings", rows + damaged)).orderBy("site").collect()
+    found = fault_spells(frame(spark, "sensor_readings", rows + damaged)).orderBy("site").collect()
     assert [(row.site, row.channel, row.fault) for row in found] == [
         ("site_0", 1, "spike"),
         ("site_1", 1, "spike"),
@@ -211,7 +212,7 @@ def test_drift_is_blamed_on_the_right_probe_or_else_on_the_pair(spark, sites, ev
         drift = max(hour - 1440, 0) / 24 * per_day * (site == 0)
         temperatures = air + rng.gauss(0, 0.3), 1.3 * air + rng.gauss(0, 0.5) + drift
         rows.append(reading(f"site_{site}", str(at("2021-01-01") + dt.timedelta(hours=hour)), *temperatures))
-    found = sensor_fault_detection(frame(spark, "sensor_readings", rows)).collect()
+    found = fault_spells(frame(spark, "sensor_readings", rows)).collect()
     blamed = {(row.site, row.channel, row.fault, row.observed > row.expected) for row in found}
     if sites == 1:
         assert blamed == {
@@ -221,15 +222,53 @@ def test_drift_is_blamed_on_the_right_probe_or_else_on_the_pair(spark, sites, ev
         assert blamed == {("site_0", 2, "drift", per_day > 0)}
 
 
-def test_worn_probes_show_every_kind_of_fault_and_witnesses_are_not_reported(spark, sample_dir):
-    found = sensors.worn_probe_faults(spark, sample_dir).collect()
-    assert {row.fault for row in found} == {"spike", "stuck", "drift"}
+def against_evident_faults(labels: dict[tuple, str | None], evident: list[tuple]) -> dict[str, float]:
+    """The share of each evident fault that is so labelled, and of other readings that have any label."""
+    drifting = {row[:2] for row in evident if row[4] == "drift"}
+    outcomes = defaultdict(list)
+    for *key, fault in evident:
+        group = fault or ("beside drift" if tuple(key[:2]) in drifting else "elsewhere")
+        outcomes[group].append(labels[tuple(key)] == fault if fault else labels[tuple(key)] is not None)
+    return {group: float(np.mean(own)) for group, own in outcomes.items()}
+
+
+def test_every_reading_is_judged_and_the_evident_faults_are_labelled(spark, data_dir):
+    evident = run_sql(data_dir, sensors_sql.EVIDENT_FAULTS_SQL)[1]
+    found = sensors.sensor_fault_detection(spark, data_dir).collect()
+    assert sorted(row[:4] for row in found) == sorted(row[:4] for row in evident)
+    shares = against_evident_faults({row[:4]: row.fault for row in found}, evident)
+    assert max(shares.pop("elsewhere"), shares.pop("beside drift", 0)) < 0.005 and min(shares.values()) > 0.97
+
+
+def test_the_daily_pattern_exposes_a_spike_without_close_neighbours(spark):
+    """Made up: a panel that is 30 degrees warmer at noon, read twice a day, is once as warm at midnight."""
+    rows = []
+    for step in range(120):
+        air, time = 10 + step / 20, at("2021-01-01") + dt.timedelta(hours=12 * step)
+        rows.append(reading("panel", str(time), air, air + 30 * (step % 2 or step == 40)))
+        rows.append(reading("shade", str(time), air + 1, air - 1))
+    found = label_readings(frame(spark, "sensor_readings", rows)).dropna()
+    assert_rows(found, [("panel", 2, at("2021-01-21"), 42.0, "spike")])
+
+
+def test_the_spells_of_worn_probes_cover_the_evident_faults_and_little_else(spark, sample_dir):
+    spells = defaultdict(list)
+    for spell in sorted(sensors.worn_probe_faults(spark, sample_dir).collect(), key=lambda row: row.fault):
+        spells[spell[:2]].insert(0, spell)
     worn_sites = {site for (site,) in run_sql(sample_dir, "SELECT DISTINCT site FROM worn_readings")[1]}
-    assert {row.site for row in found} <= worn_sites
+    assert {site for site, _ in spells} <= worn_sites
+    evident = [row for row in run_sql(sample_dir, sensors_sql.EVIDENT_FAULTS_SQL)[1] if row[0] in worn_sites]
+    labels = {
+        row[:4]: next((it.fault for it in spells[row[:2]] if it.start_time <= row[2] <= it.end_time), None)
+        for row in evident
+    }
+    shares = against_evident_faults(labels, evident)
+    assert min(shares[fault] for fault in ("stuck", "spike", "drift")) > 0.9, shares
+    assert shares["elsewhere"] < 0.005 and shares["beside drift"] < 0.2, shares
 
 
 def test_healthy_probes_raise_almost_no_alarms(spark, sample_dir):
-    faults = sensors.sensor_fault_detection(spark, sample_dir)
+    faults = sensors.sensor_fault_spells(spark, sample_dir)
     is_code = F.col("observed").isin(-127.0, 85.0)
     counts = dict(faults.groupBy(F.when(is_code, "code").otherwise(F.col("fault"))).count().collect())
     assert counts["code"] > 0 and counts["stuck"] > 0

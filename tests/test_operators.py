@@ -7,6 +7,7 @@ import string
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fieldmetrics.functions.columns import ascending
@@ -217,3 +218,15 @@ def test_digest_lists_rows_in_order_inside_the_template(spark):
     )
     with pytest.raises(ValueError, match="exactly once"):
         MessageTemplate("Hello", "no place for it")
+
+
+def test_nearby_rows_are_seen_across_blocks_of_any_size(spark):
+    blocks = [block for block, size in enumerate([1, 20, 2, 1, 1, 7, 13, 12, 1]) for _ in range(size)]
+    listed = [(site, block, n) for site in "ab" for n, block in enumerate(blocks)]
+    rows = frame(spark, "site string, block int, n int", listed).repartition(3)
+
+    def around(in_order):
+        return {"before": F.lag("n", 3).over(in_order), "after": F.lead("n", 2).over(in_order)}
+
+    found = ordering.with_nearby(rows, around, 3, ["site"], "block", ["n"])
+    assert_rows(found, rows.withColumns(around(Window.partitionBy("site").orderBy("n"))))
