@@ -13,6 +13,7 @@ FIELD_TYPES = ("empty", "integer", "double", "string")
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 _INTEGER = r"\A *[+-]?\d+ *\z"
 _DECIMAL = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
+_NOT_FINITE = r"\A(?:NaN|[+-]?(?i:inf|infinity))\z"
 
 
 def split_fields(line: ColumnOrName) -> Column:
@@ -48,13 +49,14 @@ def typed_value(text: ColumnOrName, data_type: str) -> Column:
     return F.when(~text.isin("", MISSING_TEXT), text.try_cast(data_type))
 
 
-def field_type_rank(text: ColumnOrName) -> Column:
+def field_type_rank(text: ColumnOrName, with_infinities: bool = False) -> Column:
     """The place in :data:`FIELD_TYPES` of the narrowest type that holds a field's value."""
+    special = _NOT_FINITE if with_infinities else r"\ANaN\z"
     value = F.trim(text)
     return (
         F.when(value.isNull() | value.isin("", MISSING_TEXT), FIELD_TYPES.index("empty"))
         .when(value.rlike(_INTEGER), FIELD_TYPES.index("integer"))
-        .when(value.rlike(_DECIMAL) | (value == "NaN"), FIELD_TYPES.index("double"))
+        .when(value.rlike(_DECIMAL) | value.rlike(special), FIELD_TYPES.index("double"))
         .otherwise(FIELD_TYPES.index("string"))
     )
 

@@ -7,40 +7,73 @@ closes it. Only those records are put together again, and Spark's own parser doe
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from fieldmetrics.functions.fields import header_names
 from fieldmetrics.functions.text import MISSING_TEXT
 from fieldmetrics.sources.csv_files import DIALECT
 from fieldmetrics.storage import materialize
 
+_OPTIONS = {**DIALECT, "emptyValue": MISSING_TEXT, "mode": "FAILFAST"}
 _SPLIT = ["file", "split"]
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"(?=,|\r?\z)'
 
 
-def read_large_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_large_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a headed CSV file, or a folder of them, in the dialect of ``csv_files``.
 
-    A header that disagrees with the schema, a value that doesn't fit its type, and a stray or
-    unclosed quote all stop the read.
+    Without a schema, names and types are inferred from all records, just as ``read_csv`` does it.
+    A header that disagrees with the schema or with another file's, a value that doesn't fit its type,
+    and a stray or unclosed quote all stop the read.
     """
+    headers, records = _headers_and_records(spark, path)
+    if schema is None:
+        header, _ = _common_header(headers, path)
+        schema = _inferred_schema(spark.range(1).select(F.lit(header)).union(records))
+    else:
+        _check_headers(headers, schema.names)
+    return _parsed(records, schema)
+
+
+def read_as_text(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`read_large_csv`, with every column as text under its header, even if that is repeated."""
+    headers, records = _headers_and_records(spark, path)
+    _, names = _common_header(headers, path)
+    schema = StructType([StructField(f"field{place}", StringType()) for place in range(len(names))])
+    return _parsed(records, schema).toDF(*names)
+
+
+def _headers_and_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Each ``file`` with its first record as ``line``, and the ``line`` of every other record."""
     lines = _numbered_lines(spark, path)
-    _check_headers(lines.where("is_header"), schema)
-    tagged = lines.where("NOT is_header").join(_spanned_lines(lines), ["file", "line_no"], "left")
+    tagged = lines.join(_spanned_lines(lines), ["file", "line_no"], "left")
     parts = F.sort_array(F.collect_list(F.struct("line_no", "line")))
     rejoined = tagged.dropna(subset="record").groupBy("file", "record").agg(
-        F.array_join(parts["line"], "\n").alias("line")
+        F.bool_or("is_header").alias("is_header"), F.array_join(parts["line"], "\n").alias("line")
     )
-    records = tagged.where(F.isnull("record")).select("line").union(
-        rejoined.select(_if_well_quoted(F.col("line")))
+    records = (
+        tagged.where(F.isnull("record"))
+        .select("file", "is_header", "line")
+        .union(rejoined.select("file", "is_header", _if_well_quoted(F.col("line"))))
+        .where(~F.col("line").isin("", "\r"))
+        .withColumn("line", F.regexp_replace("line", r"\r\z", ""))
     )
+    return materialize(records.where("is_header")), records.where("NOT is_header").select("line")
+
 
-    options = {**DIALECT, "header": False, "emptyValue": MISSING_TEXT, "mode": "FAILFAST"}
+def _parsed(records: DataFrame, schema: StructType) -> DataFrame:
     # The parser would take a U+FEFF at the very start for a byte-order mark, so a blank field leads.
-    text = F.concat(F.lit(","), F.regexp_replace("line", r"\r\z", ""))
-    parsed = F.from_csv(text, f"_blank string, {schema.toDDL()}", options)
+    text = F.concat(F.lit(","), "line")
+    parsed = F.from_csv(text, f"_blank string, {schema.toDDL()}", {**_OPTIONS, "header": False})
     # Behind a generator a record is parsed once, and not once for each column.
-    return records.where(~F.col("line").isin("", "\r")).select(F.inline(F.array(parsed))).drop("_blank")
+    return records.select(F.inline(F.array(parsed))).drop("_blank")
+
+
+def _inferred_schema(header_and_records: DataFrame) -> StructType:
+    """Spark's own inference. Python could hand it the records only by way of Python workers."""
+    spark = header_and_records.sparkSession
+    texts = getattr(header_and_records._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(spark.read.options(**_OPTIONS, inferSchema=True)._jreader.csv(texts), spark).schema
 
 
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -102,7 +135,15 @@ def _if_well_quoted(record: Column) -> Column:
     return F.when(breaks_outside_quotes, F.raise_error(complaint)).otherwise(record)
 
 
-def _check_headers(headers: DataFrame, schema: StructType) -> None:
-    names = header_names(F.lower(F.regexp_replace("line", r"\r\z", "")))
-    if wrong := headers.where(names != F.lit([name.lower() for name in schema.names])).first():
-        raise ValueError(f"the header of {wrong['file']} does not conform to {schema.names}: {wrong['line']}")
+def _common_header(headers: DataFrame, path: str) -> tuple[str, list[str]]:
+    """The first file's header and the names in it, which all other files must have too."""
+    if not (first := headers.orderBy("file").select("line", header_names("line")).first()):
+        raise ValueError(f"{path} has no header")
+    _check_headers(headers, first[1])
+    return first[0], first[1]
+
+
+def _check_headers(headers: DataFrame, names: list[str]) -> None:
+    expected = F.transform(F.lit(names), lambda name: F.lower(name))
+    if wrong := headers.where(header_names(F.lower("line")) != expected).first():
+        raise ValueError(f"the header of {wrong['file']} does not conform to {names}: {wrong['line']}")
