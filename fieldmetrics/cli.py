@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldmetrics import view_options
 from fieldmetrics.functions.dates import Period
 from fieldmetrics.jobs import dashboard_views, restatement, sales_exports, sensor_archive, temperature_charts
+from fieldmetrics.jobs.csv_load import run_csv_load
 from fieldmetrics.jobs.dashboard_refresh import run_dashboard_refresh
 from fieldmetrics.jobs.database_extract import run_database_extract
 from fieldmetrics.jobs.incremental_load import backfill_sales_fact
@@ -116,6 +117,7 @@ def _parser() -> argparse.ArgumentParser:
     for command in (temperature, folder_merge):
         command.add_argument("--time-pattern", help="for times that aren't ISO, such as 'dd/MM/yyyy HH:mm'")
 
+    add("load-csv", _load_csv, "input", "output")
     add("database-extract", _database_extract, "sources", "output", dated=True)
     add("backfill", _backfill, "tables", "output", dated=True)
 
@@ -127,6 +129,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 minute'")
     for command in (temperature, folder_merge, file_feed):
         command.add_argument("--strip-mark", action="store_true", help="drop a file's byte-order mark")
+        command.add_argument("--exclude", nargs="+", default=(), metavar="NAME", help="folders not to read")
     return parser
 
 
@@ -139,14 +142,8 @@ def _sales_report(spark: SparkSession, options: argparse.Namespace) -> DataFrame
 
 def _sales_corrections(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Bring the stored extract up to a snapshot of the orders, log the changes and report from it."""
-    return run_sales_corrections(
-        _sales_tables(spark,
-        options),
-        _period(options),
-        _run_date(options),
-        options.output,
-        options.recheck_all,
-    )
+    tables, period = _sales_tables(spark, options), _period(options)
+    return run_sales_corrections(tables, period, _run_date(options), options.output, options.recheck_all)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -172,14 +169,19 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _temperature_report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Merge the sites' folders of logger files and publish the temperature report."""
-    return run_temperature_report(
-        spark, options.input, options.output, options.main_sites, options.time_pattern, options.strip_mark
-    )
+    reading = options.time_pattern, options.strip_mark, options.exclude
+    return run_temperature_report(spark, options.input, options.output, options.main_sites, *reading)
 
 
 def _merge_folders(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Merge the sites' folders of logger files into one typed table."""
-    return run_folder_merge(spark, options.input, options.output, options.time_pattern, options.strip_mark)
+    reading = options.time_pattern, options.strip_mark, options.exclude
+    return run_folder_merge(spark, options.input, options.output, *reading)
+
+
+def _load_csv(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Load a CSV export whose columns nobody declared as a typed table."""
+    return run_csv_load(spark, options.input, options.output).columns()
 
 
 def _database_extract(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -204,7 +206,7 @@ def _sales_feed(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _logger_feed(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Ingest logger files as they appear in the sites' folders."""
-    folders = CsvFolders(spark, options.inbox, strip_mark=options.strip_mark)
+    folders = CsvFolders(spark, options.inbox, strip_mark=options.strip_mark, excluded=options.exclude)
     return LoggerFileFeed(spark, options.output, folders.read_arrivals).run(folders.arrivals(), options.every)
 
 

@@ -2,10 +2,11 @@
 
 The input is laid out as ``<input_dir>/<site>/*.csv``; a file outside any site's folder has the
 empty text as its site. ``time_pattern`` makes times readable that loggers write in another form,
-and ``strip_mark`` drops the byte-order mark that spreadsheets put before the first header.
+``strip_mark`` drops the byte-order mark that spreadsheets put before the first header, and ``excluded``
+names folders that aren't read, such as those of backups.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,10 +25,11 @@ def run_folder_merge(
     output_dir: str,
     time_pattern: str | None = None,
     strip_mark: bool = False,
+    excluded: Collection[str] = (),
 ) -> DataFrame:
     """Merge the folders into one table in ``readings/``, laid out by site, and return it."""
     with storage.scratch(spark):
-        return store_by_site(read_sites(spark, input_dir, time_pattern, strip_mark), output_dir)
+        return store_by_site(read_sites(spark, input_dir, time_pattern, strip_mark, excluded), output_dir)
 
 
 def run_temperature_report(
@@ -37,17 +39,24 @@ def run_temperature_report(
     main_sites: Sequence[str] = MAIN_SITES,
     time_pattern: str | None = None,
     strip_mark: bool = False,
+    excluded: Collection[str] = (),
 ) -> DataFrame:
     """Parse the folders once, publish the four tables of the report, and return the daily means."""
     with storage.scratch(spark):
-        return publish_report(read_sites(spark, input_dir, time_pattern, strip_mark), output_dir, main_sites)
+        readings = read_sites(spark, input_dir, time_pattern, strip_mark, excluded)
+        return publish_report(readings, output_dir, main_sites)
 
 
 def read_sites(
-    spark: SparkSession, input_dir: str, time_pattern: str | None = None, strip_mark: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    time_pattern: str | None = None,
+    strip_mark: bool = False,
+    excluded: Collection[str] = (),
 ) -> DataFrame:
     """Every data line of every site's files as a typed reading."""
-    readings = merge_logger_files(CsvFolders(spark, input_dir, strip_mark=strip_mark).read())
+    folders = CsvFolders(spark, input_dir, strip_mark=strip_mark, excluded=excluded)
+    readings = merge_logger_files(folders.read())
     return with_iso_times(readings, time_pattern) if time_pattern else readings
 
 

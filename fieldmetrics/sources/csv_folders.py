@@ -7,7 +7,7 @@ or CRLF, empty lines are skipped, and fields never span lines. These rules are t
 any size, and for files that are rows of a table.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -117,6 +117,7 @@ class CsvFolders:
 
     Spark hides names that start with ``_`` or ``.``. Such folders are read all the same, except by a
     stream. What can't be read is never passed over: it stops the job with an error that names it.
+    Folders with a name in ``excluded``, such as those of backups, are left out at any depth.
     """
 
     spark: SparkSession
@@ -124,10 +125,11 @@ class CsvFolders:
     glob: str = "*.csv"
     strip_mark: bool = False
     whole_file_bytes: int = WHOLE_FILE_BYTES
+    excluded: Collection[str] = ()
 
     def read(self) -> CsvFiles:
         """All the files."""
-        hidden_folders, hidden_files = storage.hidden_paths(self.spark, self.root, self.glob)
+        hidden_folders, hidden_files = self._hidden_paths()
         _refuse(hidden_files)
         return self._read([self.root, *hidden_folders])
 
@@ -150,7 +152,20 @@ class CsvFolders:
 
     def _files(self, paths: Sequence[str]) -> DataFrame:
         reader = self.spark.read.format("binaryFile").schema(_FILE_SCHEMA).options(**self._listing)
-        return reader.load([storage.literal_glob(path) for path in paths])
+        return self._without_excluded(reader.load([storage.literal_glob(path) for path in paths]))
+
+    def _without_excluded(self, scan: DataFrame) -> DataFrame:
+        if not self.excluded:
+            return scan
+        _, file_path = _origin(self.spark, self.root)
+        return scan.where(~F.arrays_overlap(F.split(file_path, "/"), F.lit(list(self.excluded))))
+
+    def _hidden_paths(self) -> list[list[str]]:
+        depth = storage.qualified_path(self.spark, self.root).count("/") + 1
+        return [
+            [path for path in paths if set(self.excluded).isdisjoint(path.split("/")[depth:])]
+            for paths in storage.hidden_paths(self.spark, self.root, self.glob)
+        ]
 
     def _read(self, paths: Sequence[str]) -> CsvFiles:
         files, origin = self._files(paths), _origin(self.spark, self.root)
@@ -160,11 +175,12 @@ class CsvFolders:
         if not files.where(is_large).select("length").isEmpty():
             reader = self.spark.read.options(**self._listing)
             lines = reader.text([storage.literal_glob(path) for path in paths], lineSep="\n")
-            split = _attach_headers(_exact_lines(lines.where(is_large), origin, self.strip_mark))
+            lines = self._without_excluded(lines).where(is_large)
+            split = _attach_headers(_exact_lines(lines, origin, self.strip_mark))
         return CsvFiles(whole, split, small=True, strip_mark=self.strip_mark)
 
     def _refuse_hidden(self) -> None:
-        folders, files = storage.hidden_paths(self.spark, self.root, self.glob)
+        folders, files = self._hidden_paths()
         _refuse(files or folders and [row.path for row in self._files(folders).select("path").take(1)])
 
 

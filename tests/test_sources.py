@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldmetrics.functions.fields import plain_name
+from fieldmetrics.jobs.csv_load import run_csv_load
 from fieldmetrics.jobs.database_extract import run_database_extract
 from fieldmetrics.plans.sales.queries import HALF_YEAR
 from fieldmetrics.plans.sensors.logger_files import merge_logger_files, uploaded_files
@@ -100,6 +101,73 @@ def test_a_damaged_large_file_stops_the_read(spark, tmp_path, content, complaint
         read_large_csv(spark, f"{tmp_path}/export.csv", StructType.fromDDL("n int, area string")).collect()
 
 
+def test_without_a_schema_a_large_file_gets_the_types_of_the_single_task_reader(spark, tmp_path):
+    lines = ['n,"two\nlines",wide,late,day,time,flag,nothing']
+    lines += [f'{n},"a\n{n},""b""",{n**5},{n},2021-03-01,2021-03-01 10:00:00,true,NA' for n in range(300)]
+    (tmp_path / "export.csv").write_text("\n".join([*lines, ",,,0.5,,,,"]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2048", **MANY_PARTITIONS}):
+        loaded, whole = (read(spark, f"{tmp_path}/export.csv") for read in (read_large_csv, read_csv))
+        assert loaded.select(F.spark_partition_id()).distinct().count() > 5
+    assert loaded.dtypes == whole.dtypes
+    assert [kind for _, kind in loaded.dtypes][:6] == "int string bigint double date timestamp".split()
+    assert_rows(loaded, whole)
+
+
+def test_an_undeclared_export_is_typed_by_all_its_records(spark, tmp_path):
+    lines = ['Row No,"Net\nSales",Code,code,Blank,Ratio,Serial']
+    lines += [f'{n}, {n},007," a,""b""\n", ,1e3,{n}' for n in range(200)]
+    (tmp_path / "export.csv").write_text("\r\n".join([*lines, f'200,0.5,x7,"NA",NA,-Infinity,{10**30}']))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2048"}):
+        loaded = run_csv_load(spark, f"{tmp_path}/export.csv", f"{tmp_path}/out")
+    assert_rows(
+        loaded.columns(),
+        [
+            (1, "Row No", "row_no", 201, "integer"),
+            (2, "Net\nSales", "net_sales", 201, "double"),
+            (3, "Code", "code", 201, "string"),
+            (4, "code", "code__2", 200, "string"),
+            (5, "Blank", "blank", 0, "empty"),
+            (6, "Ratio", "ratio", 201, "double"),
+            (7, "Serial", "serial", 201, "integer"),
+        ],
+    )
+    rows = [(n, float(n), "007", ' a,"b"\n', None, 1000.0, str(n)) for n in range(200)]
+    assert_rows(loaded.table(), [*rows, (200, 0.5, "x7", None, None, -math.inf, str(10**30))])
+    assert_rows(
+        loaded.cells().where("record_id = 200 AND column_no IN (1, 2, 3, 5)"),
+        [
+            (200, 1, "row_no", "integer", 200, None, None),
+            (200, 2, "net_sales", "double", None, 0.5, None),
+            (200, 3, "code", "string", None, None, "x7"),
+            (200, 5, "blank", "empty", None, None, None),
+        ],
+    )
+
+
+def test_an_undeclared_export_needs_one_header_in_all_its_files(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.csv").write_text("")
+    with pytest.raises(ValueError, match="no header"):
+        run_csv_load(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    (tmp_path / "in/b.csv").write_text("n\n")
+    only_a_header = run_csv_load(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert_rows(only_a_header.columns(), [(1, "n", "n", 0, "empty")])
+    (tmp_path / "in/c.csv").write_text("m\n1\n")
+    with pytest.raises(ValueError, match="does not conform"):
+        run_csv_load(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+
+
+@pytest.mark.parametrize("whole_file_bytes", [0, 1000])
+def test_excluded_folders_are_not_read_at_any_depth(spark, tmp_path, whole_file_bytes):
+    root = tmp_path / "backup"
+    for path in ("a/x.csv", "a/_new/y.csv", "a/.snapshot/x.csv", "a/.snapshot/_z.csv", "b/c/backup/x.csv"):
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_text("T1\n1\n")
+    excluded = [".snapshot", "backup"]
+    folders = CsvFolders(spark, str(root), whole_file_bytes=whole_file_bytes, excluded=excluded)
+    assert_rows(folders.read().records().select("file_path"), [("a/x.csv",), ("a/_new/y.csv",)])
+
+
 def test_headers_become_plain_unique_names(spark):
     headers = ["Sales.Area Name", "VRegNo", "Battery (V)", "", "6Kg", "Größe", "Note", "note", "NOTE"]
     plain = ["sales_area_name", "vreg_no", "battery_v", "x", "x6kg", "gr_e", "note", "note", "note"]
