@@ -30,10 +30,12 @@ _LABEL_CHARS = 60
 _REGULAR_SHARE = 0.8
 # A box is a menu if its own text is at most this share of its links.
 _MENU_SHARE = 0.25
-# A further ``article`` element with this share of the first one's text is its continuation, not a teaser.
+# A further ``article`` element is no teaser if it has this share of the first one's text, or goes straight
+# on with paragraphs like those.
 _CONTINUATION_SHARE = 0.25
 
 _PAGE_TAGS = ("", "body")
+_SOURCE_OF_A_QUOTE = ("footer", "blockquote")
 _LISTS = ("dl", "ol", "ul")
 
 
@@ -252,12 +254,17 @@ class _Article:
         page, own = self._page, self._page.nodes[self._region]
         if own.tag != "article":
             return []
-        least_chars = _CONTINUATION_SHARE * own.chars / own.count
+
+        def goes_on(place: int) -> bool:
+            node, first = page.nodes[place], page.parts[self._first_text(place)]
+            is_long = node.chars / node.count >= _CONTINUATION_SHARE * own.chars / own.count
+            return is_long or not (first.level or first.linked) and node.block_chars >= own.block_chars / 2
+
         return [
             place
             for place in page.children(page.parts[self._region].parent)
             if page.parts[place].tag == "article" and place not in (self._region, page.doubted[place])
-            if not page.record[place] and page.nodes[place].chars >= least_chars * page.nodes[place].count
+            if not page.record[place] and goes_on(place)
         ]
 
     def _is_prose(self, place: int) -> bool:
@@ -270,7 +277,7 @@ class _Article:
         """Whether a mark settles it. A name doesn't where the figures show a division of the article."""
         page, part = self._page, self._page.parts[place]
         if part.mark != FURNITURE:
-            return part.mark == DECLARED
+            return part.mark == DECLARED and (part.tag, page.parts[part.parent].tag) != _SOURCE_OF_A_QUOTE
         if part.tag == "header":
             return place < self._start
         is_inner_section = part.tag == "section" and self._start < place < self._last
@@ -283,29 +290,35 @@ class _Article:
         is_beside = self._is_shared and part.parent in self._spine
         is_beside &= part.parent == self._region or page.slots[part.parent] != page.slots[self._body.boxes[0]]
         if self._is_prose(place) or not page.within(place, page.plain_blocks):
-            is_masthead = is_beside and place < self._start and (self._is_titled or part.level == 1)
+            # A fixed first-level heading is the site's name, unless it is all the title that an article has.
+            is_sites_name = page.parts[part.end - 1].level == 1 and not page.article[place]
+            is_sites_name &= is_beside or self._start == self._body.headline
+            is_masthead = place < self._start and (is_sites_name or is_beside and self._is_titled)
             return is_masthead or self._is_by_line(place) or self._is_notice(place)
         if page.within(place, page.own_chars) <= _MENU_SHARE * page.within(place, page.linked_chars):
             return True
-        if place > self._last and self._is_listing(place):
+        if place > self._last and (part.tag == "article" or self._is_listing(place)):
             return True
         if is_beside and not self._start <= place <= self._last:
             return not (part.tag == "section" and page.parts[self._first_text(place)].level)
         return self._is_by_line(place) or self._is_advert(place)
 
     def _is_template(self, place: int, blocks: list[int]) -> bool:
-        """Whether a passage is all fixed text, or a list of nothing but links."""
-        page = self._page
-        is_menu = page.parts[place].tag in _LISTS and not page.within(place, page.own_chars)
-        return is_menu or all(page.is_fixed[block] for block in blocks)
+        """Whether a passage other than a table is all fixed text, or a list of nothing but links."""
+        page, tag = self._page, self._page.parts[place].tag
+        is_menu = tag in _LISTS and not page.within(place, page.own_chars)
+        return is_menu or tag not in TABLE_TAGS and all(page.is_fixed[block] for block in blocks)
 
     def _is_notice(self, place: int) -> bool:
-        """A paragraph in a slot of its own that reads the same on every page."""
-        page, part = self._page, self._page.parts[place]
-        return part.tag in (TEXT, "p") and page.is_fixed[part.end - 1] and not page.nodes[part.end - 1].varies
+        """A paragraph that is on every page, and has a slot of its own or is a sentence and not a label."""
+        page, text = self._page, self._page.parts[place].end - 1
+        if page.parts[place].tag not in (TEXT, "p") or not page.is_fixed[text]:
+            return False
+        is_sentence = page.parts[text].text.endswith(wrappers.SENTENCE_ENDS)
+        return (is_sentence or not page.nodes[text].varies) and not page.within(place, page.own_chars)
 
     def _is_by_line(self, place: int) -> bool:
-        """A slot for a label between the headline and the body."""
+        """A label between the headline and the body. In an ``article`` it must always begin alike, too."""
         page, part = self._page, self._page.parts[place]
         text = page.nodes[part.end - 1]
         return (
@@ -315,6 +328,7 @@ class _Article:
             and ARTICLE not in (part.mark, part.parent not in self._spine and page.parts[part.parent].mark)
             and page.nodes[place].block_chars < min(_LABEL_CHARS, self._body_block_chars / 2)
             and 2 * text.sentences < text.count
+            and (not page.article[place] or text.pages > 1 and text.opening is not None)
         )
 
     def _is_listing(self, place: int) -> bool:
@@ -325,7 +339,7 @@ class _Article:
     def _is_advert(self, place: int) -> bool:
         """A box that the template puts on every page, with one text that is much shorter than the body's."""
         page, part, node = self._page, self._page.parts[place], self._page.nodes[place]
-        is_bare = page.parts[page.parts[part.end - 1].parent].tag not in PROSE_TAGS
+        around_text = page.parts[page.parts[part.end - 1].parent].tag
         return (
             part.tag == "div"
             and part.mark != ARTICLE
@@ -334,12 +348,13 @@ class _Article:
             and node.pages >= _REGULAR_SHARE * page.nodes[part.parent].pages
             and node.blocks <= node.count
             and node.block_chars < self._body_block_chars / 2
-            and place > (self._body.first if is_bare else self._last)
+            and around_text in ("div", "p")
+            and place > (self._last if around_text == "p" else self._body.first)
         )
 
     def _has_own_heading(self, place: int) -> bool:
         page, first = self._page, self._first_text(place)
-        return bool(page.parts[first].level) and not (page.is_fixed[first] or page.record[first])
+        return bool(page.parts[first].level) and not (page.is_fixed[first] or page.record[first] > place)
 
     def _first_text(self, place: int) -> int:
         parts = self._page.parts

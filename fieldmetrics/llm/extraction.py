@@ -28,7 +28,7 @@ from fieldmetrics.storage import materialize, settled
 _SUMS = ("pages", "count", "chars", "blocks", "prose", "sentences", "distinct")
 _NODES = (
     "host string, slot bigint, tag string, name string, content string, constants array<bigint>,"
-    f" witnesses array<bigint>, {', '.join(f'{name} bigint' for name in _SUMS)}"
+    f" opening bigint, witnesses array<bigint>, {', '.join(f'{name} bigint' for name in _SUMS)}"
 )
 # A name belongs to the template if it is on two pages, and on at least this share of the host's pages.
 _TEMPLATE_SHARE = 0.001
@@ -84,11 +84,12 @@ def _template_names(pages: DataFrame) -> DataFrame:
 
 
 def _merged(nodes: DataFrame, *further_keys: str) -> DataFrame:
-    constants = F.collect_set("constants")
+    constants, opening = F.collect_set("constants"), F.coalesce("opening", F.lit(-1))
     witnesses = F.sort_array(F.array_distinct(F.flatten(F.collect_set("witnesses"))))
     summed = nodes.groupBy("host", "slot", "tag", "name", *further_keys).agg(
         F.sort_array(F.collect_set("content")).alias("content"),
         F.aggregate(constants, constants[0], F.array_intersect).alias("constants"),
+        F.when(F.min(opening) == F.max(opening), F.max("opening")).alias("opening"),
         F.slice(witnesses, 1, 2 * wrappers.WITNESSES).alias("witnesses"),
         *[F.sum(name).alias(name) for name in _SUMS],
     )
@@ -148,6 +149,7 @@ def _as_rows(learnt: dict[str, Wrapper]) -> pa.RecordBatch:
             "name": [node.name for node in nodes],
             "content": [str(node.content) for node in nodes],
             "constants": pa.array([sorted(node.constants) for node in nodes], digests),
+            "opening": pa.array([node.opening for node in nodes], pa.int64()),
             "witnesses": pa.array([node.witnesses for node in nodes], digests),
             **{name: [getattr(node, name) for node in nodes] for name in _SUMS},
         }
@@ -160,7 +162,8 @@ def _names(rows: list[dict]) -> set[str] | None:
 
 def _wrapper_and_names(rows: list[dict]) -> tuple[Wrapper, set[str] | None]:
     def node_of(row: dict) -> Node:
-        learnt = Expression.parse(row["content"]), frozenset(row["constants"]), row["witnesses"]
-        return Node(row["tag"], row["name"], *learnt, **{name: row[name] for name in _SUMS})
+        as_stored = {name: row[name] for name in ("tag", "name", "opening", "witnesses", *_SUMS)}
+        content = Expression.parse(row["content"])
+        return Node(content=content, constants=frozenset(row["constants"]), **as_stored)
 
     return {row["slot"]: node_of(row) for row in rows}, _names(rows)

@@ -21,11 +21,11 @@ ROOT = 0
 # A slot's figures are trusted once it was seen with this many different articles. A text that shares its
 # slot with varying ones may recur by chance, and needs twice as many to count as fixed.
 WITNESSES = 3
+SENTENCE_ENDS = tuple(".!?…\"”»。！？")
 
 # Unnamed elements with these tags are told apart by how they begin, up to this many tags deep.
 _GENERIC_TAGS = frozenset({"article", "div", "section", "table", "td", "tr", "ul"})
-_OPENING_TAGS = 3
-_SENTENCE_ENDS = tuple(".!?…\"”»。！？")
+_LEADING_TAGS = 3
 
 
 @dataclass(slots=True)
@@ -34,13 +34,15 @@ class Node:
 
     ``chars`` and ``blocks`` measure all text at or below the slot, and ``prose`` weighs a box's own.
     For a text slot, ``sentences`` counts the texts that end like one, ``distinct`` each page's different
-    texts, and ``constants`` has the digests of those that are on every page.
+    texts, and ``constants`` has the digests of those that are on every page. ``opening`` is the digest of
+    the word that they all begin with, if there is one.
     """
 
     tag: str
     name: str
     content: Expression
     constants: frozenset[int]
+    opening: int | None
     witnesses: list[int] = field(default_factory=list)
     pages: int = 0
     count: int = 0
@@ -83,7 +85,7 @@ def slots_of(page: list[Part]) -> list[int]:
     slots = [ROOT]
     for place, part in enumerate(page[1:], 1):
         key, outer = f"{part.tag} {part.name} {part.mark}", part
-        for inner in range(place + 1, place + 1 + _OPENING_TAGS):
+        for inner in range(place + 1, place + 1 + _LEADING_TAGS):
             if outer.tag not in _GENERIC_TAGS or outer.name or outer.end == inner:
                 break
             outer = page[inner]
@@ -115,15 +117,17 @@ def align(wrapper: Wrapper, page: list[Part], slots: list[int]) -> Wrapper:
 
     for place, (part, slot, stream) in enumerate(zip(page, slots, _streams(page, slots))):
         if (node := wrapper.get(slot)) is None:
-            constants = frozenset(texts.get(slot, ()))
-            node = wrapper[slot] = Node(part.tag, part.name, Expression.of_stream(stream), constants)
+            unchanged = frozenset(texts.get(slot, ())), _opening(part.text)
+            node = wrapper[slot] = Node(part.tag, part.name, Expression.of_stream(stream), *unchanged)
         elif not node.content.accepts(stream):
             node.content = node.content.aligned(Expression.of_stream(stream))
         node.count += 1
         node.chars += chars[place]
         node.blocks += blocks[place]
         if part.text:
-            node.sentences += part.text.endswith(_SENTENCE_ENDS)
+            node.sentences += part.text.endswith(SENTENCE_ENDS)
+            if node.opening is not None and node.opening != _opening(part.text):
+                node.opening = None
             wrapper[slots[part.box]].prose += prose_weight(page, part)
 
     witness = _digest("".join(heapq.nlargest(3, (part.text for part in page), len)))
@@ -179,5 +183,9 @@ def _streams(page: list[Part], slots: list[int]) -> list[list[int]]:
     return streams
 
 
+def _opening(text: str) -> int:
+    return _digest(text.partition(" ")[0])
+
+
 def _digest(text: str) -> int:
     return zlib.crc32(text.encode(errors="replace"))

@@ -137,6 +137,15 @@ HARD_CASES = {
     "a notice under the headline": f"<article><h1>[+6]</h1><p>{SUBSCRIBE}</p>{STORY}</article>",
     "notices within": f"""<article><h1>[+6]</h1>{STORY}<div><p>{SUBSCRIBE}</p></div><p>[+30]</p>
         <p class="plea">{SUBSCRIBE}</p><p>[+30]</p></article>""",
+    "a notice between paragraphs": f"<div><h1>[+6]</h1>{STORY}<p>{SUBSCRIBE}<p><b>[=Method]</b>{STORY}</div>",
+    "a short lead": f"<article><header><h1>[+6]</h1><p>[+8]</p></header>{STORY}</article>",
+    "a short second part": f"<article><h1>[+6]</h1>{STORY}{STORY}</article><article><p>[+40]</p></article>",
+    "code, a quote and a fixed table": f"""<article><h1>[+6]</h1>{STORY}
+        <blockquote><p>[+9]</p><footer>[+2]</footer></blockquote><div><pre>[+4]</pre></div>
+        <table><tr><th>[=Price]<tr><td>[=5]</table></article>""",
+    "steps": f"<article><h1>[+6]</h1>{STORY}{'<div><h4>[+3]</h4><p>[+30]</p></div>' * 4}</article>",
+    "comments as articles": f"""<article><h1>[+6]</h1>{STORY}
+        <section><h2>Comments</h2>{'<article><p>[-30]</p></article>' * 3}</section></article>""",
     "related links within": f"""<article><h1>[+6]</h1>{STORY}
         <div class="more"><h3>See also</h3><ul><li><a>[-8]</a><li><a>[-8]</a></ul></div>
         <p>[+30]</p></article>""",
