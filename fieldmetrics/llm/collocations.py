@@ -4,12 +4,13 @@ A phrase is only as strong as its weakest seam: every way of cutting it in two i
 more frequent the whole is than its two parts predict, and the lowest score counts.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldmetrics.llm.phrase_counts import Limits, count_phrases
 from fieldmetrics.operators.joins import lookup
-from fieldmetrics.session import shuffle_partitions
 
 
 def mine_collocations(
@@ -31,14 +32,15 @@ def mine_collocations(
     A null text is empty and a null ``lang`` is ``und``. Other columns, ``doc_id`` among them, are
     ignored. An empty table, or one without frequent phrases, gives no rows.
     """
-    if max_words < 2 or min_count < 1:
-        raise ValueError("a phrase has at least two words and occurs at least once")
+    if max_words < 2 or min(min_count, top) < 1:
+        raise ValueError("max_words must be at least 2, and min_count and top at least 1")
     counted = count_phrases(docs, max_words, min_count, limits)
     candidates = counted.phrases.where(F.size("ids") > 1).withColumnRenamed("count", "a")
     cut = _with_cuts(_not_absorbed(candidates, absorbed_percent), counted.phrases, counted.words)
     weakest = F.array_min(F.transform("cuts", _scored))
     scored = lookup(cut, counted.totals, ["lang"]).withColumn("weakest", weakest)
-    return _best(scored.select("lang", "phrase", "a", "weakest.l", "weakest.r", "n", "weakest.score"), top)
+    columns = "lang", "phrase", "a", "weakest.l", "weakest.r", "n", "weakest.score"
+    return _best(scored.select(*columns), top, shares=math.isqrt(candidates.count() // top) + 1)
 
 
 def _not_absorbed(candidates: DataFrame, percent: int) -> DataFrame:
@@ -76,14 +78,14 @@ def _scored(cut: Column) -> Column:
     return F.struct(score.alias("score"), *[cut[name].alias(name) for name in ("place", "l", "r")])
 
 
-def _best(scored: DataFrame, top: int) -> DataFrame:
+def _best(scored: DataFrame, top: int, shares: int) -> DataFrame:
     """A language's phrases are first ranked in shares, so that only each share's best meet in one task."""
 
     def rank_within(*keys: Column | str) -> Column:
         order = Window.partitionBy(*keys).orderBy(F.desc("score"), F.desc("a"), "phrase")
         return F.row_number().over(order).cast("bigint")
 
-    share = F.pmod(F.xxhash64("phrase"), F.lit(shuffle_partitions(scored.sparkSession)))
+    share = F.pmod(F.xxhash64("phrase"), F.lit(shares))
     ranked = scored.withColumn("rank", rank_within("lang", share)).where(F.col("rank") <= top)
     ranked = ranked.withColumn("rank", rank_within("lang")).where(F.col("rank") <= top)
     return ranked.select("lang", "rank", *scored.columns[1:])

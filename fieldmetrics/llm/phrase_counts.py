@@ -43,6 +43,8 @@ _SLICE_BYTES = 1 << 20
 # Longer words aren't broadcast, so that a number of words bounds the bytes too.
 _BROADCAST_TERM_BYTES = 64
 _FILTERS = "stripe bigint, n_keys bigint, filter binary"
+# A filter's origin tells it from others, even from equal ones, as copies of whole files give.
+_TRACED_FILTERS = f"{_FILTERS}, origin bigint"
 
 
 @dataclass(frozen=True)
@@ -93,7 +95,8 @@ def count_phrases(docs: DataFrame, max_words: int, min_count: int, limits: Limit
     for length in range(2, max_words + 1):
         layout = KeyLayout(length, max(n_words.bit_length(), 1))
         count = partial(_count_in_filters, layout, dict(sieves), limits.filter_keys)
-        with staged(map_batches(streams, count, _FILTERS)) as filters:
+        counted = map_batches(streams, count, _FILTERS).withColumn("origin", F.monotonically_increasing_id())
+        with staged(counted) as filters:
             frequent = materialize(_merged(filters, min_count, limits))
         if not (n_frequent := _total_keys(frequent)):
             break
@@ -146,10 +149,10 @@ def _merged(filters: DataFrame, min_count: int, limits: Limits) -> DataFrame:
     while bits_left:
         bits = min(bits_left, limits.split_bits)
         bits_left -= bits
-        parts = map_batches(filters, partial(_split, bits), _FILTERS)
-        shares = parts.withColumn("share", F.pmod(F.xxhash64("filter"), F.lit(1 << bits_left)))
+        parts = map_batches(filters, partial(_split, bits), _TRACED_FILTERS)
+        shares = parts.withColumn("share", F.pmod(F.xxhash64("origin"), F.lit(1 << bits_left)))
         merge = partial(_merge, 1 if bits_left else min_count)
-        filters = map_groups(shares, ["stripe", "share"], merge, _FILTERS)
+        filters = map_groups(shares, ["stripe", "share"], merge, _TRACED_FILTERS)
     return filters
 
 
@@ -245,13 +248,15 @@ def _candidate_keys(ids: np.ndarray, layout: KeyLayout, sieves: Mapping[int, Bro
 
 
 def _split(bits: int, batches: Batches) -> Batches:
-    for each in _each_filter(batches):
-        if parts := list(each.split(bits)):
-            yield _as_rows(parts)
+    for batch in batches:
+        for each, origin in zip(_each_filter([batch]), batch["origin"]):
+            if parts := list(each.split(bits)):
+                yield _as_rows(parts).append_column("origin", pa.repeat(origin, len(parts)))
 
 
 def _merge(min_count: int, parts: pa.Table) -> pa.Table:
-    return pa.table(_as_rows([CountingFilter.merge(_filters_in(parts), min_count)]))
+    merged = _as_rows([CountingFilter.merge(_filters_in(parts), min_count)])
+    return pa.table(merged.append_column("origin", pa.repeat(pc.min(parts["origin"]), 1)))
 
 
 def _list_phrases(layout: KeyLayout, batches: Batches) -> Batches:
