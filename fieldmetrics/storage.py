@@ -85,8 +85,12 @@ def qualified_path(spark: SparkSession, path: str) -> str:
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the rows' size, which is close for stored tables and high after joins."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    """About how large the rows are. Spark guesses far too high after joins, so their inputs cap that."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    inputs = plan.collectLeaves()
+    parts = [plan, *map(inputs.apply, range(inputs.size()))]
+    guess, *input_sizes = (int(str(part.stats().sizeInBytes())) for part in parts)
+    return min(guess, sum(input_sizes))
 
 
 def checkpoint_root(spark: SparkSession) -> str:
