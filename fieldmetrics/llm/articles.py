@@ -129,8 +129,7 @@ def _bodies(page: _Matched) -> Iterator[_Body]:
 
     headlines, prose_before = _latest_headlines(page), _sums(prose_at)
     for slot, weight in weights.items():
-        own, first = boxes[slot], firsts[slot]
-        box, node = own[0], page.nodes[own[0]]
+        box, first = boxes[slot][0], firsts[slot]
         headline = _headline_over(page, headlines, box, first)
         # The more other prose comes between the two, the less a headline speaks for a body.
         distance = max(prose_before[first] - prose_before[headline], 0) / weight
@@ -138,15 +137,19 @@ def _bodies(page: _Matched) -> Iterator[_Body]:
         if headline < box and distance > _HEADLINE_REACH.get(level, 0):
             headline = 0
         factor = max(_HEADLINE_FACTORS[level] * (1 - distance), 1) if headline else 1
-        if doubted := page.doubted[box]:
-            is_declared = page.parts[doubted].mark == DECLARED and page.parts[doubted].tag != "form"
-            is_prose = not is_declared and node.is_attested and box in page.with_paragraphs
-            if not (is_prose or page.holds(doubted, headline)):
-                continue
-            factor *= _FURNITURE_FACTOR
-        elif page.article[box] or page.parts[box].mark == ARTICLE:
-            factor *= _ARTICLE_FACTOR
-        yield _Body(own, first, headline, weight * factor)
+        if by_marks := _factor_of_marks(page, box, headline):
+            yield _Body(boxes[slot], first, headline, weight * factor * by_marks)
+
+
+def _factor_of_marks(page: _Matched, box: int, headline: int) -> float:
+    """A box in furniture is in the running only with a headline, or if the figures show prose in it."""
+    doubted, node = page.doubted[box], page.nodes[box]
+    if not doubted:
+        return _ARTICLE_FACTOR if page.article[box] or page.parts[box].mark == ARTICLE else 1
+    # Some sites put a form around the whole page.
+    is_declared = page.parts[doubted].mark == DECLARED and page.parts[doubted].tag != "form"
+    is_prose = box in page.with_paragraphs and (node.is_attested or node.blocks > node.count)
+    return _FURNITURE_FACTOR if page.holds(doubted, headline) or is_prose and not is_declared else 0
 
 
 def _latest_headlines(page: _Matched) -> list[int]:

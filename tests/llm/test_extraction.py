@@ -218,6 +218,12 @@ def test_names_decide_between_an_advert_and_next_to_no_article(article, count):
     assert extract(pages[0][0], learn(page for page, _ in pages)) == pages[0][1]
 
 
+@pytest.mark.parametrize("frame", ["<form>", '<div class="content-sidebar-wrap">'])
+def test_a_lone_page_that_is_all_inside_furniture_keeps_its_prose(frame):
+    page, text = filled_in(f"{frame}<nav>[-9]</nav><div>{STORY}</div>", 0)
+    assert extract(page, {}) == text
+
+
 def test_hidden_and_advertising_spans_leave_their_paragraph_whole():
     page = """<p>One <span class="ad">buy <span>now</span> too</span>two<span hidden>no</span>
         <b style="display: none">no</b><img hidden><span class="ad-hoc">three</span><p><i hidden>no<p>four"""
