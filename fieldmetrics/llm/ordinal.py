@@ -74,15 +74,16 @@ def tail_probabilities(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray
     return _sigmoid(scores[:, None] - thresholds)
 
 
-def fit(loss: Objective, prior: Prior, counts: np.ndarray, n_grades: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most probable weights and thresholds.
+def fit(loss: Objective, prior: Prior, counts: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """The most probable unknowns, sought from ``start``.
 
     ``loss`` sums :meth:`Examples.loss` over the examples, wherever they are held, and ``counts`` says
     how many of them have each feature.
     """
-    precisions = np.append(prior.precisions, [_THRESHOLD_PRECISION] * (n_grades - 1))
+    n_marks = len(start) - len(counts)
+    precisions = np.append(prior.precisions, [_THRESHOLD_PRECISION] * n_marks)
     # Scaling each unknown by its curvature lets rare and common features converge alike.
-    examples = np.append(counts, [counts.max(initial=100) / 100] * (n_grades - 1))
+    examples = np.append(counts, [counts.max(initial=100) / 100] * n_marks)
     scales = (precisions + examples / 100) ** -0.5
 
     def objective(scaled: np.ndarray) -> tuple[float, np.ndarray]:
@@ -90,9 +91,17 @@ def fit(loss: Objective, prior: Prior, counts: np.ndarray, n_grades: int) -> tup
         value, gradient = loss(unknowns)
         return value + precisions @ unknowns**2 / 2, (gradient + precisions * unknowns) * scales
 
-    tolls = np.append(prior.tolls, [0.0] * (n_grades - 1))
-    weights, marks = np.split(_minimize(objective, tolls * scales) * scales, [len(counts)])
-    return weights, _thresholds(marks)
+    return _minimize(objective, np.append(prior.tolls, [0.0] * n_marks) * scales, start / scales) * scales
+
+
+def sure_gains(slopes: np.ndarray, prior: Prior, counts: np.ndarray) -> np.ndarray:
+    """How much the log posterior rises, at the least, if any one weight is let go from zero."""
+    return np.maximum(np.abs(slopes) - prior.tolls, 0) ** 2 / (2 * prior.precisions + counts)
+
+
+def thresholds_of(marks: np.ndarray) -> np.ndarray:
+    """The ascending thresholds that marks stand for."""
+    return np.cumsum(np.append(marks[0], np.logaddexp(0, np.diff(marks)) + 1e-6))
 
 
 def fit_thresholds(scores: np.ndarray, grades: np.ndarray, n_grades: int) -> np.ndarray:
@@ -103,12 +112,12 @@ def fit_thresholds(scores: np.ndarray, grades: np.ndarray, n_grades: int) -> np.
         return value, by_mark
 
     nothing = np.zeros(0)
-    return fit(loss, Prior(nothing, nothing), nothing, n_grades)[1]
+    return thresholds_of(fit(loss, Prior(nothing, nothing), nothing, np.zeros(n_grades - 1)))
 
 
 def _grade_loss(scores: np.ndarray, grades: np.ndarray, marks: np.ndarray) -> tuple:
     """The negative log likelihood, with its slopes by each score and by each mark."""
-    edges = np.concatenate([[-np.inf], _thresholds(marks), [np.inf]])
+    edges = np.concatenate([[-np.inf], thresholds_of(marks), [np.inf]])
     below, above = edges[grades] - scores, edges[grades + 1] - scores
     width = np.diff(edges)[grades]
     # sigmoid(above) - sigmoid(below), as a product whose factors never cancel.
@@ -120,20 +129,16 @@ def _grade_loss(scores: np.ndarray, grades: np.ndarray, marks: np.ndarray) -> tu
     return losses.sum(), -by_above - by_below, -np.diff(by_step, append=0)
 
 
-def _thresholds(marks: np.ndarray) -> np.ndarray:
-    return np.cumsum(np.append(marks[0], np.logaddexp(0, np.diff(marks)) + 1e-6))
-
-
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
 
-def _minimize(objective: Objective, tolls: np.ndarray, iterations: int = 200) -> np.ndarray:
+def _minimize(objective: Objective, tolls: np.ndarray, point: np.ndarray, steps: int = 200) -> np.ndarray:
     """Minimise ``objective(x) + tolls @ |x|`` by orthant-wise L-BFGS (Andrew and Gao, 2007)."""
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)
-    point = np.zeros(len(tolls))
     loss, gradient = objective(point)
-    for _ in range(iterations):
+    loss += tolls @ np.abs(point)
+    for _ in range(steps):
         slope = gradient + np.where(point != 0, tolls * np.sign(point), -np.clip(gradient, -tolls, tolls))
         orthant = np.sign(np.where(point != 0, point, -slope))
         step = -_by_inverse_curvature(slope, history)

@@ -36,6 +36,8 @@ JUNK, TOXIC, CLEAN = range(3)
 _FOLDS = 3
 # What a weight costs, in log likelihood per unit, if its spread is 1.
 _TOLL = 10.0
+# The buckets that are fitted first, and the gain in log posterior for which no other is added to them.
+_FIRST_BUCKETS, _NEGLIGIBLE_GAIN = 256, 0.01
 # Examples with more features than this between them stay on the executors, which sum the same gradient.
 _COLLECTED_FEATURES = 1 << 25
 _SLICE_BYTES = 1 << 20
@@ -93,15 +95,11 @@ class QualityModel:
                 everything = np.full(n_grades - 1, -np.inf)
                 return cls(np.zeros(0, np.int64), np.zeros(0), everything, everything)
 
-            buckets, counts, spreads = _movable_buckets(examples, totals)
-            narrow = partial(_narrow, buckets)
-            narrowed = map_batches(examples, narrow, "fold int, grade int, features binary")
-            is_small = counts.sum() <= _COLLECTED_FEATURES * (_FOLDS - 1)
-            held = (_CollectedExamples if is_small else _StoredExamples)(narrowed, len(buckets))
-            priors = [ordinal.Prior(_TOLL / spread**2, (2 * spread) ** -2.0) for spread in spreads]
-            fits = [ordinal.fit(held.loss_without(n), priors[n], counts[n], n_grades) for n in range(_FOLDS)]
-            weights, thresholds = map(np.array, zip(*fits))
-            limits = _calibrated(held.scores(weights), thresholds, max_loss)
+            buckets, unknowns = _fit_folds(examples, totals)
+            weights, marks = np.hsplit(unknowns, [len(buckets)])
+            score = partial(_fold_scores, buckets, weights)
+            scored = map_batches(examples, score, "fold int, grade int, scores array<double>").toArrow()
+        limits = _calibrated(scored, np.array([ordinal.thresholds_of(own) for own in marks]), max_loss)
         is_weighted = weights.any(axis=0)
         return cls(buckets[is_weighted], weights.mean(axis=0)[is_weighted], *limits)
 
@@ -125,43 +123,6 @@ class QualityModel:
         )
 
 
-class _CollectedExamples:
-    """Narrowed examples that are few enough for one process."""
-
-    def __init__(self, narrowed: DataFrame, n_weights: int):
-        in_order = narrowed.toArrow().sort_by([(name, "ascending") for name in narrowed.columns])
-        [self._rows] = in_order.combine_chunks().to_batches()
-        self._n_weights = n_weights
-
-    def loss_without(self, fold: int) -> ordinal.Objective:
-        return partial(_unpacked(self._rows, self._n_weights, fold).loss, self._n_weights)
-
-    def scores(self, weights: np.ndarray) -> pa.Table:
-        return pa.Table.from_batches(_fold_scores(weights, [self._rows]))
-
-
-class _StoredExamples:
-    """Narrowed examples in a table, over which Spark sums the loss and its gradient at every step."""
-
-    def __init__(self, narrowed: DataFrame, n_weights: int):
-        self._rows = materialize(narrowed)
-        self._n_weights = n_weights
-
-    def loss_without(self, fold: int) -> ordinal.Objective:
-        def loss(unknowns: np.ndarray) -> tuple[float, np.ndarray]:
-            of_task = partial(_loss_terms, self._n_weights, fold, unknowns)
-            terms = map_batches(self._rows, of_task, "place int, term double")
-            summed = terms.groupBy("place").agg(F.sum("term").alias("term")).toArrow()
-            sums = np.bincount(summed["place"].to_numpy(), summed["term"].to_numpy(), 1 + len(unknowns))
-            return sums[0], sums[1:]
-
-        return loss
-
-    def scores(self, weights: np.ndarray) -> pa.Table:
-        schema = "fold int, grade int, scores array<double>"
-        return map_batches(self._rows, partial(_fold_scores, weights), schema).toArrow()
-
-
 def _hashed_sample(docs: DataFrame, ratings: DataFrame, size: int) -> DataFrame:
     """The ``fold``, lowest ``grade`` and ``buckets`` of up to ``size`` different rated texts."""
     docs = docs.withColumn("digest", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)))
@@ -175,6 +136,54 @@ def _hashed_sample(docs: DataFrame, ratings: DataFrame, size: int) -> DataFrame:
     return materialize(hashed.dropDuplicates(["digest"]).select(fold.alias("fold"), "grade", "buckets"))
 
 
+def _fit_folds(examples: DataFrame, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that were let go from zero, and for each fold the unknowns of the fit that leaves it out.
+
+    Few weights end up other than zero. Spark therefore works out the slopes of all buckets, the most
+    promising ones are fitted, and so on until no other bucket has anything worth gaining.
+    """
+    buckets, counts, spreads = _movable_buckets(examples, totals)
+    prior = ordinal.Prior(_TOLL / spreads**2, (2 * spreads) ** -2.0)
+    unknowns = np.zeros((_FOLDS, len(buckets) + totals.shape[1] - 1))
+    is_free = np.arange(unknowns.shape[1]) >= len(buckets)
+    while True:
+        chosen = is_free[: len(buckets)]
+        losses = _fold_losses(examples, buckets[chosen], counts[:, chosen].sum() / (_FOLDS - 1))
+        for fold, loss in enumerate(losses):
+            own = ordinal.Prior(prior.tolls[fold, chosen], prior.precisions[fold, chosen])
+            unknowns[fold, is_free] = ordinal.fit(loss, own, counts[fold, chosen], unknowns[fold, is_free])
+
+        slopes = _summed_losses(examples, buckets, dict(enumerate(unknowns)))[:, 1 : 1 + len(buckets)]
+        gains = ordinal.sure_gains(slopes, prior, counts).max(axis=0) * ~chosen
+        if gains.max(initial=0) < _NEGLIGIBLE_GAIN:
+            return buckets[chosen], unknowns[:, is_free]
+        best_gains = np.sort(gains)[-max(_FIRST_BUCKETS, 2 * chosen.sum()) :]
+        chosen |= gains >= max(best_gains[0], _NEGLIGIBLE_GAIN / 100)
+
+
+def _fold_losses(examples: DataFrame, buckets: np.ndarray, n_features: float) -> list[ordinal.Objective]:
+    """For each fold, the loss of the other folds' examples as a function of these buckets' weights."""
+
+    def on_executors(fold: int, unknowns: np.ndarray) -> tuple[float, np.ndarray]:
+        [sums] = _summed_losses(examples, buckets, {fold: unknowns})
+        return sums[0], sums[1:]
+
+    if n_features > _COLLECTED_FEATURES:
+        return [partial(on_executors, fold) for fold in range(_FOLDS)]
+    narrowed = map_batches(examples, partial(_narrow, buckets), "fold int, grade int, features binary")
+    in_order = narrowed.toArrow().sort_by([(name, "ascending") for name in narrowed.columns])
+    [rows] = in_order.combine_chunks().to_batches()
+    return [partial(_unpacked(rows, len(buckets), fold).loss, len(buckets)) for fold in range(_FOLDS)]
+
+
+def _summed_losses(examples: DataFrame, buckets: np.ndarray, unknowns: dict[int, np.ndarray]) -> np.ndarray:
+    """For each left-out fold and its unknowns, a row with the loss and then its gradient."""
+    terms = map_batches(examples, partial(_loss_terms, buckets, unknowns), "place int, term double")
+    places, sums = terms.groupBy("place").sum("term").toArrow().columns
+    size = sum(1 + len(own) for own in unknowns.values())
+    return np.bincount(places.to_numpy(), sums.to_numpy(), size).reshape(len(unknowns), -1)
+
+
 def _movable_buckets(examples: DataFrame, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The buckets whose weight may leave zero, with each fit's count of them and its prior's spread.
 
@@ -254,18 +263,19 @@ def _unpacked(rows: pa.RecordBatch, n_weights: int, without_fold: int | None = N
     return examples if without_fold is None else examples.only(rows["fold"].to_numpy() != without_fold)
 
 
-def _loss_terms(n_weights: int, without_fold: int, unknowns: np.ndarray, batches: Batches) -> Batches:
-    """A task's share of the loss, at place 0, and of the gradient, at the places after it."""
-    sums = np.zeros(1 + len(unknowns))
-    for rows in batches:
-        sums += np.append(*_unpacked(rows, n_weights, without_fold).loss(n_weights, unknowns))
+def _loss_terms(buckets: np.ndarray, unknowns: dict[int, np.ndarray], batches: Batches) -> Batches:
+    """A task's share of :func:`_summed_losses`, with the rows end to end and without the zeros."""
+    sums = np.zeros((len(unknowns), 1 + max(map(len, unknowns.values()))))
+    for rows in _narrow(buckets, batches):
+        for own_sums, (fold, own) in zip(sums, unknowns.items()):
+            own_sums += np.append(*_unpacked(rows, len(buckets), fold).loss(len(buckets), own))
     places = np.flatnonzero(sums)
-    yield pa.record_batch({"place": places.astype(np.int32), "term": sums[places]})
+    yield pa.record_batch({"place": places.astype(np.int32), "term": sums.ravel()[places]})
 
 
-def _fold_scores(weights: np.ndarray, batches: Batches) -> Batches:
-    for rows in batches:
-        examples = _unpacked(rows, weights.shape[1])
+def _fold_scores(buckets: np.ndarray, weights: np.ndarray, batches: Batches) -> Batches:
+    for rows in _narrow(buckets, batches):
+        examples = _unpacked(rows, len(buckets))
         scores = np.stack([examples.scores(own) for own in weights], axis=1)
         lists = as_lists(np.arange(len(rows) + 1) * len(weights), scores.ravel())
         yield rows.select(["fold", "grade"]).append_column("scores", lists)

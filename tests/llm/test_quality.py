@@ -30,7 +30,9 @@ def simulated_ratings(count: int, weights: np.ndarray, thresholds: np.ndarray) -
 def fit(examples: ordinal.Examples, n_grades: int, spread: float, toll: float = 0.0) -> tuple:
     counts = np.bincount(examples.features)
     prior = ordinal.Prior(np.full(len(counts), toll), np.full(len(counts), spread**-2))
-    return ordinal.fit(partial(examples.loss, len(counts)), prior, counts, n_grades)
+    start = np.zeros(len(counts) + n_grades - 1)
+    unknowns = ordinal.fit(partial(examples.loss, len(counts)), prior, counts, start)
+    return unknowns[: len(counts)], ordinal.thresholds_of(unknowns[len(counts) :])
 
 
 def plain_buckets(text: str | None) -> set[int]:
@@ -174,11 +176,10 @@ def test_the_gradient_summed_over_tasks_gives_the_same_model(spark, monkeypatch)
     rows = [(n, f"w{n:03} {signs[n % 3]}", int(n % 3 > 0), int(n % 3 == 1)) for n in range(90)]
     rows += [(n + 100, f"v{text[1:]}", *rows[n // 3][2:]) for n, text, *_ in rows]
     # Every step is a Spark job, and equal gradients show as well in a few steps as in many.
-    monkeypatch.setattr(ordinal, "_minimize", partial(ordinal._minimize, iterations=5))
+    monkeypatch.setattr(ordinal, "_minimize", partial(ordinal._minimize, steps=4))
     collected = fitted(spark, rows)
     assert len(collected.weights) > 0
     monkeypatch.setattr(quality, "_COLLECTED_FEATURES", 0)
-    monkeypatch.delattr(quality, "_CollectedExamples")
     with settings(spark, MANY_PARTITIONS | {"spark.sql.shuffle.partitions": "2"}):
         summed = fitted(spark, rows)
     assert summed.weights == pytest.approx(collected.weights, abs=1e-4)
