@@ -132,7 +132,7 @@ HARD_CASES = {
         <article><p>[+30]</p><p>[+30]</p></article><div><p>[-30]</p></div>""",
     "two equal parts": f"<main><article>{STORY}</article><article>{STORY}</article></main>",
     "named parts": f"""<div class="post"><h1>[+6]</h1><div class="intro"><p>[+30]</p></div>
-        <div class="text">{STORY}</div><div class="verdict"><h3>[=Verdict]</h3><p>[+15]</p></div></div>""",
+        <div class="text">{STORY}</div><div class="ending"><h3>[=In short]</h3><p>[+15]</p></div></div>""",
     "a notice among the paragraphs": f"<article><h1>[+6]</h1>{STORY}<p>{SUBSCRIBE}</p></article>",
     "a notice under the headline": f"<article><h1>[+6]</h1><p>{SUBSCRIBE}</p>{STORY}</article>",
     "notices within": f"""<article><h1>[+6]</h1>{STORY}<div><p>{SUBSCRIBE}</p></div><p>[+30]</p>
