@@ -1,4 +1,4 @@
-"""A verdict on every reading, so that charts and means can leave the faulty ones out.
+"""A label for every reading, so that charts and means can leave the faulty ones out.
 
 Stuck spells and most spikes show beside a reading's neighbours. From the other readings each probe's
 normal behaviour is learnt:
