@@ -7,6 +7,7 @@ anew. That goes on until no gap is left or an exchange saves nothing.
 """
 
 import math
+import zlib
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import count
@@ -43,17 +44,18 @@ class Packing:
     certificates: DataFrame
 
 
-def cut_pieces(docs: DataFrame, encoder: DocumentEncoder, capacity: int) -> DataFrame:
+def cut_pieces(docs: DataFrame, encoder: DocumentEncoder, capacity: int, id_type: str = "<u4") -> DataFrame:
     """Encode whole texts, and cut only those longer than ``capacity``, into pieces of that length.
 
-    Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and
-    ``ids``, as little-endian unsigned 32-bit integers. A null or empty text is one piece with the
-    end id. Every row is a document, even if its id is null or repeated; other columns are ignored.
+    Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``,
+    ``ids_crc32`` (of the ids as little-endian unsigned 32-bit integers) and the ``ids``, as the bytes of
+    ``id_type``, which must hold them all. A null or empty text is one piece with the end id. Every row is
+    a document, even if its id is null or repeated; other columns are ignored.
     """
     return map_batches(
         id_and_text(docs),
-        partial(_cut, docs.sparkSession.sparkContext.broadcast(encoder), capacity),
-        "doc_id bigint, piece int, start bigint, length bigint, ids binary",
+        partial(_cut, docs.sparkSession.sparkContext.broadcast(encoder), capacity, id_type),
+        "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, ids binary",
     )
 
 
@@ -106,7 +108,7 @@ def assemble(placed: DataFrame) -> DataFrame:
     )
 
 
-def _cut(encoder: Broadcast, capacity: int, batches: Batches) -> Batches:
+def _cut(encoder: Broadcast, capacity: int, id_type: str, batches: Batches) -> Batches:
     for docs in text_slices(batches):
         bounds, ids = encoder.value.encode(docs["text"])
         counts = -(-np.diff(bounds) // capacity)
@@ -119,7 +121,8 @@ def _cut(encoder: Broadcast, capacity: int, batches: Batches) -> Batches:
                 "piece": numbers.astype(np.int32),
                 "start": numbers * capacity,
                 "length": np.diff(piece_bounds),
-                "ids": as_binary(piece_bounds, ids),
+                "ids_crc32": [zlib.crc32(own) for own in np.split(ids, piece_bounds[1:-1])],
+                "ids": as_binary(piece_bounds, ids.astype(id_type, copy=False)),
             }
         )
 

@@ -118,7 +118,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
     docs = read_table(spark, data_dir, "documents")
     pieces = packing.cut_pieces(docs, sequence_encoder(tokenizer_dir), SEQUENCE_TOKENS)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS).pieces
+    return packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS).pieces
 
 
 @run_to_the_end

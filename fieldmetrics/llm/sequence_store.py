@@ -33,8 +33,7 @@ class SequenceStore:
         ``pieces`` is written last, so a store that has it is whole. An earlier one is never overwritten.
         """
         with scratch(docs.sparkSession):
-            pieces = packing.cut_pieces(docs, encoder, capacity).withColumn("ids_crc32", F.crc32("ids"))
-            packed = packing.pack(pieces, capacity)
+            packed = packing.pack(packing.cut_pieces(docs, encoder, capacity, encoder.id_type), capacity)
             sequences = packing.assemble(packed.pieces).withColumnRenamed("sequence_id", "doc_id")
             TokenStore.write_encoded(sequences, folder, encoder.id_type)
             packed.certificates.write.parquet(f"{folder}/certificates")

@@ -83,8 +83,9 @@ class TokenStore:
 
     @classmethod
     def write_encoded(cls, rows: DataFrame, folder: str, id_type: str) -> "TokenStore":
-        """Store rows with a ``doc_id`` and ``ids`` like those of :meth:`read`, in the order they lie in."""
-        return cls._write(rows.select("doc_id", "ids"), _given_ids, folder, _Layout(id_type))
+        """Store rows with a ``doc_id`` and ``ids``, as the bytes of ``id_type``, in the order they lie in."""
+        given = partial(_given_ids, id_type)
+        return cls._write(rows.select("doc_id", "ids"), given, folder, _Layout(id_type))
 
     @classmethod
     def _write(cls, rows: DataFrame, encode: _Encode, folder: str, layout: _Layout) -> "TokenStore":
@@ -149,9 +150,9 @@ def _encoded_texts(encoder: Broadcast, batches: Batches) -> _Runs:
         yield docs["doc_id"].to_numpy(), *encoder.value.encode(docs["text"])
 
 
-def _given_ids(batches: Batches) -> _Runs:
+def _given_ids(id_type: str, batches: Batches) -> _Runs:
     for docs in text_slices(batches, "ids"):
-        yield docs["doc_id"].to_numpy(), *from_binary(docs["ids"], "<u4")
+        yield docs["doc_id"].to_numpy(), *from_binary(docs["ids"], id_type)
 
 
 def _by_file(runs: _Runs, file_tokens: int) -> Iterator[tuple]:
