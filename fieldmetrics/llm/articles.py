@@ -34,6 +34,8 @@ _MENU_SHARE = 0.25
 # on with paragraphs like those.
 _CONTINUATION_SHARE = 0.25
 
+# How by-lines usually begin, which decides where there is no other page to compare with.
+_BY_LINE_OPENINGS = ("By ", "Posted ", "Published ", "Updated ")
 _PAGE_TAGS = ("", "body")
 _SOURCE_OF_A_QUOTE = ("footer", "blockquote")
 _LISTS = ("dl", "ol", "ul")
@@ -323,7 +325,8 @@ class _Article:
     def _is_by_line(self, place: int) -> bool:
         """A label between the headline and the body. In an ``article`` it must always begin alike, too."""
         page, part = self._page, self._page.parts[place]
-        text = page.nodes[part.end - 1]
+        text, words = page.nodes[part.end - 1], page.parts[part.end - 1].text
+        begins_alike = text.opening is not None if text.pages > 1 else words.startswith(_BY_LINE_OPENINGS)
         return (
             0 < self._body.headline < place < self._body.first
             and part.tag in (TEXT, "address", "div", "p")
@@ -331,7 +334,7 @@ class _Article:
             and ARTICLE not in (part.mark, part.parent not in self._spine and page.parts[part.parent].mark)
             and page.nodes[place].block_chars < min(_LABEL_CHARS, self._body_block_chars / 2)
             and 2 * text.sentences < text.count
-            and (not page.article[place] or text.pages > 1 and text.opening is not None)
+            and (begins_alike or not page.article[place])
         )
 
     def _is_listing(self, place: int) -> bool:
