@@ -4,6 +4,7 @@ Each table has one writer at a time. Every change can be repeated after a stop w
 """
 
 import datetime as dt
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -135,7 +136,7 @@ class DatedTable(StoredTable):
 
     def compact(self, dates: Collection[dt.date], max_writes: int) -> None:
         """Rewrite those of these dates whose files stem from more than ``max_writes`` writes."""
-        if crowded := {date for date in dates if self._writes_in(date) > max_writes}:
+        if crowded := {date for date, writes in self._writes_in(dates).items() if writes > max_writes}:
             self.rewrite_dates(crowded, self.read_dates(crowded))
 
     def recover(self) -> None:
@@ -161,10 +162,12 @@ class DatedTable(StoredTable):
         names = storage.list_names(self._spark, path)
         return {name for name in names if name.startswith(f"{self._date_column}=")}
 
-    def _writes_in(self, date: dt.date) -> int:
-        names = storage.list_names(self._spark, f"{self._path}/{self._date_column}={date}")
+    def _writes_in(self, dates: Collection[dt.date]) -> Counter[dt.date]:
+        glob = f"{self._date_column}={{{','.join(map(str, dates))}}}/part-*"
+        files = [path.split("/")[-2:] for path in storage.matching_paths(self._spark, self._path, glob)]
         # Spark names a file after its task and then after the write that it belongs to.
-        return len({name.split("-")[2] for name in names if name.startswith("part-")})
+        writes = {(folder.partition("=")[2], name.split("-")[2]) for folder, name in files}
+        return Counter(dt.date.fromisoformat(date) for date, _ in writes)
 
 
 class BatchLog(StoredTable):

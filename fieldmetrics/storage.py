@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 # The tables and checkpoints made within the innermost ``scratch`` block, if there is one.
 _scratch_folders: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
 _shipping = threading.Lock()
+# Hadoop collapses repeated slashes, so no path holds this.
+_PATH_SEPARATOR = "////"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -29,7 +31,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    return sorted(path.rpartition("/")[2] for path in _paths_of(spark, file_system.listStatus(location)))
+
+
+def matching_paths(spark: SparkSession, folder: str, glob: str) -> list[str]:
+    """The qualified paths below a folder that match ``glob``, which may span several levels."""
+    file_system, pattern = _resolve(spark, f"{literal_glob(qualified_path(spark, folder))}/{glob}")
+    entries = file_system.globStatus(pattern)
+    return sorted(_paths_of(spark, entries)) if entries else []
 
 
 def hidden_paths(spark: SparkSession, root: str, glob: str) -> tuple[list[str], list[str]]:
@@ -66,7 +75,7 @@ def move_entries(spark: SparkSession, names: Iterable[str], source: str, target:
     """Rename entries of one folder into another, which must not have any of their names."""
     file_system, target_location = _resolve(spark, target)
     file_system.mkdirs(target_location)
-    location_of = spark._jvm.org.apache.hadoop.fs.Path
+    location_of = _java_class(spark, "org.apache.hadoop.fs.Path")
     for name in names:
         if not file_system.rename(location_of(source, name), location_of(target, name)):
             raise OSError(f"{source}/{name} can't be moved to {target}")
@@ -137,6 +146,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, _as_scratch(new_folder(rows.sparkSession, "table")))
 
 
+def materialize_parts(rows: DataFrame, part_column: str) -> Iterator[tuple[int, DataFrame]]:
+    """Like :func:`materialize`, but yield each number in ``part_column``, in order, with its rows.
+
+    The numbers must not be null. A part is read without listing or opening any other part's files.
+    """
+    spark, prefix = rows.sparkSession, f"{part_column}="
+    folder = _as_scratch(new_folder(spark, "parts"))
+    rows.write.parquet(folder, partitionBy=part_column)
+    reader = spark.read.schema(rows.drop(part_column).schema)
+    parts = [int(name.removeprefix(prefix)) for name in list_names(spark, folder) if name.startswith(prefix)]
+    return ((part, reader.parquet(f"{folder}/{prefix}{part}")) for part in sorted(parts))
+
+
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[None]:
     """Remove, when the block ends, what :func:`checkpoint` and :func:`materialize` made within it.
@@ -243,7 +265,18 @@ def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def _paths_of(spark: SparkSession, entries) -> list[str]:
+    """Fetch a listing as one string, where asking for each entry would take several calls to the JVM."""
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    joined = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString(_PATH_SEPARATOR)
+    return joined.split(_PATH_SEPARATOR) if joined else []
+
+
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     hadoop_settings = spark.sparkContext._jsc.hadoopConfiguration()
     return location.getFileSystem(hadoop_settings), location

@@ -116,6 +116,28 @@ def test_a_revision_that_stops_before_its_marker_changes_nothing(spark, tmp_path
     assert_rows(table.read(), [(1, MONDAY), (3, FRIDAY)])
 
 
+def test_listings_keep_odd_names_whole(spark, tmp_path):
+    folder, names = tmp_path / "[a] {b,c}", ["a, b", "line\nbreak", "x=1%20", "é #?"]
+    (folder / "empty").mkdir(parents=True)
+    (folder / "full").mkdir()
+    for name in names:
+        (folder / "full" / name).touch()
+    assert storage.list_names(spark, f"{folder}/full") == names
+    assert storage.list_names(spark, f"{folder}/empty") == storage.list_names(spark, f"{folder}/none") == []
+    assert storage.matching_paths(spark, str(folder), "{empty,full,none}/a*") == [f"file:{folder}/full/a, b"]
+    assert storage.matching_paths(spark, f"{tmp_path}/none", "a") == []
+
+
+def test_parts_come_in_order_and_each_reads_only_its_own_files(spark):
+    with storage.scratch(spark):
+        parts = dict(storage.materialize_parts(spark.range(6).selectExpr("id", "id % 3 * 5 AS part"), "part"))
+        assert list(parts) == [0, 5, 10]
+        assert_rows(parts[5], [(1,), (4,)])
+        (folder,) = {Path(urlparse(file).path).parent for file in parts[5].inputFiles()}
+        assert list(storage.materialize_parts(spark.range(0).selectExpr("id", "id AS part"), "part")) == []
+    assert folder.name == "part=5" and not folder.parent.exists()
+
+
 def test_staged_rows_live_in_the_shared_folder_until_the_block_ends(spark):
     with storage.staged(spark.range(3)) as rows:
         file = Path(urlparse(rows.inputFiles()[0]).path)
