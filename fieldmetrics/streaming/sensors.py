@@ -2,6 +2,7 @@
 
 import datetime as dt
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from fieldmetrics.plans.sensors import means, statistics
 from fieldmetrics.plans.sensors.logger_files import merge_logger_files, uploaded_files
 from fieldmetrics.plans.sensors.readings import TEMPERATURES, timed
 from fieldmetrics.sources.csv_folders import CsvFiles
+from fieldmetrics.sources.datasets import run_together
 from fieldmetrics.sources.schemas import SCHEMAS
 from fieldmetrics.sources.stored_tables import BatchLog, DatedTable, SummaryTable, distinct_dates
 from fieldmetrics.streaming.feed import Feed
@@ -77,8 +79,9 @@ class SensorHourlyFeed(Feed):
 
     A batch looks up its own span of time in ``readings/`` and adds only what is new there. Those
     readings' sums are merged into the stored hours, and only their dates are rewritten. Readings and
-    hours both remember their batch, so a replay finds the same news and merges it just once. A date's
-    readings are compacted once they lie in the files of more than ``max_writes`` batches.
+    hours both remember their batch, so they are written side by side, and whichever a stop cuts short,
+    a replay finds the same news and merges it just once. A date's readings are compacted once they lie
+    in the files of more than ``max_writes`` batches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_writes: int = 32):
@@ -90,12 +93,13 @@ class SensorHourlyFeed(Feed):
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
         self._readings.recover()
         self._hourly.recover()
-        with storage.scratch(rows.sparkSession):
-            news = storage.materialize(self._first_seen_in(rows, batch_id))
+        with storage.staged(self._first_seen_in(rows, batch_id)) as news:
             if dates := distinct_dates(news, "reading_date"):
-                unlogged = news.where(F.isnull("first_batch"))
-                self._readings.append(unlogged.withColumn("first_batch", F.lit(batch_id).cast("bigint")))
-                self._add_to_hours(means.hourly_sums(news), dates, batch_id)
+                steps = {
+                    "readings": partial(self._add_to_readings, news, batch_id),
+                    "hours": partial(self._add_to_hours, means.hourly_sums(news), dates, batch_id),
+                }
+                run_together(rows.sparkSession, steps)
                 self._readings.compact(dates, self._max_writes)
 
     def read(self) -> DataFrame:
@@ -104,19 +108,22 @@ class SensorHourlyFeed(Feed):
     def _first_seen_in(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """The batch's distinct readings that no earlier batch had."""
         time = F.col("reading_time")
-        received = storage.materialize(
+        received = (
             timed(rows)
             .select("site", time, *TEMPERATURES)
-            .distinct()
             .withColumns({"second": time_slot(time, 1), "reading_date": time.cast("date")})
         )
         first, last, dates = received.agg(
             F.min("second"), F.max("second"), F.collect_set("reading_date")
         ).first()
         logged = self._readings.read_dates(dates).where(F.col("second").between(first, last))
-        known = align_by_key(received, [logged.drop("reading_date")], _READING_KEY)
+        known = align_by_key(received.distinct(), [logged.drop("reading_date")], _READING_KEY)
         return known.where(F.isnull("first_batch") | (F.col("first_batch") == batch_id))
 
+    def _add_to_readings(self, news: DataFrame, batch_id: int) -> None:
+        unlogged = news.where(F.isnull("first_batch"))
+        self._readings.append(unlogged.withColumn("first_batch", F.lit(batch_id).cast("bigint")))
+
     def _add_to_hours(self, sums: DataFrame, dates: set[dt.date], batch_id: int) -> None:
         # Once recovered, a rewrite has reached all its dates or none, so one of them tells.
         if not self._hourly.read_dates([min(dates)]).where(F.col("through_batch") >= batch_id).isEmpty():

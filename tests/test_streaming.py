@@ -165,10 +165,11 @@ def test_many_small_batches_keep_few_files_and_leave_other_days_alone(spark, tmp
     )
 
 
-def test_a_batch_that_stops_between_its_two_tables_is_finished_by_its_replay(spark, tmp_path):
+@pytest.mark.parametrize("cut_short", ["_add_to_hours", "_add_to_readings"])
+def test_a_batch_that_stops_between_its_two_tables_is_finished_by_its_replay(spark, tmp_path, cut_short):
     feed = SensorHourlyFeed(spark, str(tmp_path))
     batch = frame(spark, "sensor_readings", [reading("roof", "2021-03-15 09:00:00", 5, 6)])
-    with patch.object(feed, "_add_to_hours", side_effect=RuntimeError), pytest.raises(RuntimeError):
+    with patch.object(feed, cut_short, side_effect=RuntimeError), pytest.raises(RuntimeError):
         feed.apply_batch(batch, 0)
     feed.apply_batch(batch, 0)
     assert_rows(feed.read().select("readings", "mean1"), [(1, 5.0)])
