@@ -2,8 +2,9 @@
 
 import datetime as dt
 from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmetrics import storage
@@ -11,7 +12,21 @@ from fieldmetrics.functions.aggregates import known_sum
 from fieldmetrics.functions.dates import Period, month_start
 from fieldmetrics.plans.sales.extract import extract_fact, flatten, sale_dates
 from fieldmetrics.sources.stored_tables import DatedTable, distinct_dates
-from fieldmetrics.sources.tables import SalesTables
+from fieldmetrics.sources.tables import SalesTables, order_span
+
+
+@dataclass(frozen=True)
+class Batch:
+    """Orders that are loaded together, with a digest of their rows and, unless empty, their span."""
+
+    orders: DataFrame
+    digest: str = "0_0"
+    span: Row | None = None
+
+    @classmethod
+    def of(cls, orders: "Batch | DataFrame") -> "Batch":
+        """Measure some orders in one pass, unless that has been done."""
+        return orders if isinstance(orders, cls) else cls(orders, *orders.agg(*_measures(orders)).first())
 
 
 class IncrementalLoad:
@@ -31,39 +46,39 @@ class IncrementalLoad:
         self._id_ranges = f"{output_dir}/id_ranges"
         self._stored = stored_extract(tables, period, output_dir)
 
-    def run(self, batches: Mapping[str, DataFrame]) -> DataFrame:
+    def run(self, batches: Mapping[str, Batch | DataFrame]) -> DataFrame:
         """Merge, in order, the named batches that are new or have changed; return the stored table."""
         for name, orders in batches.items():
+            batch = Batch.of(orders)
             records = storage.list_names(self._spark, f"{self._ledger}/{name}")
-            digest = _digest(orders)
-            if not records or records[-1].partition("_")[2] != digest:
-                self.merge(orders)
-                storage.touch(self._spark, f"{self._ledger}/{name}/{len(records):08d}_{digest}")
+            if not records or records[-1].partition("_")[2] != batch.digest:
+                self.merge(batch)
+                storage.touch(self._spark, f"{self._ledger}/{name}/{len(records):08d}_{batch.digest}")
         return self._stored.read()
 
     def finished_batches(self) -> set[str]:
         """The names of the batches that are recorded as done."""
         return set(storage.list_names(self._spark, self._ledger))
 
-    def merge(self, orders: DataFrame) -> None:
+    def merge(self, orders: Batch | DataFrame) -> None:
         """Store the extract of some orders in place of any stored rows of the same sales.
 
         New sales, late ones too, are appended. Dates are rewritten only if the batch holds a sale
         that is stored already, which may have moved to another date or dropped out since.
         """
         self._stored.recover()
-        ids = orders.select("sale_id")
-        first, last = ids.agg(F.min("sale_id"), F.max("sale_id")).first()
-        if first is None:
+        batch = Batch.of(orders)
+        if batch.span is None:
             return
+        ids, first, last = batch.orders.select("sale_id"), batch.span.first_sale, batch.span.last_sale
         stale_dates = self._dates_holding(ids, first, last)
         storage.touch(self._spark, f"{self._id_ranges}/{first}_{last}")
 
-        rows = dated_extract(self._tables.narrowed_to(orders), self._period)
+        rows = dated_extract(self._tables.narrowed_to(batch.orders, batch.span), self._period)
         if not stale_dates:
             self._stored.append(rows)
             return
-        dates = stale_dates | sale_dates(orders, self._period)
+        dates = stale_dates | sale_dates(batch.orders, self._period)
         others = self._stored.read_dates(dates).join(ids, "sale_id", "left_anti")
         self._stored.rewrite_dates(dates, others.unionByName(rows))
 
@@ -86,14 +101,20 @@ def stored_extract(tables: SalesTables, period: Period, output_dir: str) -> Date
     return DatedTable(tables.sale_orders.sparkSession, f"{output_dir}/sales_fact", schema, "sale_date")
 
 
-def monthly_batches(sale_orders: DataFrame) -> dict[str, DataFrame]:
-    """A backlog of orders by the month in which they arrived, then those without an arrival time."""
-    arrivals = sale_orders.select(month_start(F.col("synced_at").cast("date")).alias("month"))
+def monthly_batches(sale_orders: DataFrame) -> dict[str, Batch]:
+    """A backlog of orders by the month in which they arrived, then those without an arrival time.
+
+    One grouped pass measures all months, so a month that hasn't changed is never read again.
+    """
+    arrival = month_start(F.col("synced_at").cast("date"))
+    by_month = sale_orders.groupBy(arrival).agg(*_measures(sale_orders))
+    measured = {first_day: measures for first_day, *measures in by_month.collect()}
+    unsynced = Batch(sale_orders.where(F.isnull("synced_at")), *measured.pop(None, ()))
     batches = {
-        f"{first_day:%Y-%m}": sale_orders.where(Period.month_of(first_day).holds_time("synced_at"))
-        for first_day in sorted(distinct_dates(arrivals, "month"))
+        f"{month:%Y-%m}": Batch(sale_orders.where(Period.month_of(month).holds_time("synced_at")), *measures)
+        for month, measures in sorted(measured.items())
     }
-    return {**batches, "unsynced": sale_orders.where(F.isnull("synced_at"))}
+    return {**batches, "unsynced": unsynced}
 
 
 def backfill_sales_fact(spark: SparkSession, data_dir: str, output_dir: str, period: Period) -> DataFrame:
@@ -105,7 +126,8 @@ def backfill_sales_fact(spark: SparkSession, data_dir: str, output_dir: str, per
     return IncrementalLoad(tables, period, output_dir).run(monthly_batches(tables.sale_orders))
 
 
-def _digest(orders: DataFrame) -> str:
-    """The number of rows and the sum of their hashes, which no order of the rows changes."""
+def _measures(orders: DataFrame) -> list[Column]:
+    """A batch's digest and span. The digest counts rows and sums their hashes, which no order changes."""
     row_hash = F.xxhash64(*orders.columns, *map(F.isnull, orders.columns)).cast("decimal(28,0)")
-    return "{}_{}".format(*orders.agg(F.count("*"), known_sum(row_hash)).first())
+    digest = F.concat_ws("_", F.count("*").cast("string"), known_sum(row_hash).cast("string"))
+    return [digest, F.when(F.count("sale_id") > 0, order_span())]

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, fields, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,6 +47,14 @@ def stream_table(
     return reader.parquet(inbox)
 
 
+def order_span() -> Column:
+    """An aggregate over orders: their number, and the ranges of their sale and trip ids."""
+    return F.expr(
+        """struct(count(*) AS orders, min(sale_id) AS first_sale, max(sale_id) AS last_sale,
+        min(trip_id) AS first_trip, max(trip_id) AS last_trip)"""
+    )
+
+
 @dataclass(frozen=True)
 class SalesTables:
     """The nine tables of the sales database.
@@ -84,16 +92,15 @@ class SalesTables:
         """The tables under their names."""
         return {table.name: getattr(self, table.name) for table in fields(self)}
 
-    def narrowed_to(self, orders: DataFrame) -> "SalesTables":
+    def narrowed_to(self, orders: DataFrame, span: Row | None = None) -> "SalesTables":
         """The same database with only these orders, and little more than their lines and trips.
 
         Ids usually rise with time, so a day or a batch of orders spans a thin range of them, and
         the scans can skip everything outside it. Where a few orders are scattered over a wide
-        range, their ids are broadcast to drop the other lines before the shuffle.
+        range, their ids are broadcast to drop the other lines before the shuffle. A caller that has
+        their :func:`order_span` saves a pass over them by giving it.
         """
-        count, first_sale, last_sale, first_trip, last_trip = orders.agg(
-            F.count("*"), F.min("sale_id"), F.max("sale_id"), F.min("trip_id"), F.max("trip_id")
-        ).first()
+        count, first_sale, last_sale, first_trip, last_trip = span or orders.agg(order_span()).first()[0]
         are_scattered = 0 < count <= _BROADCAST_IDS and last_sale - first_sale > _SPARSE_RANGE * count
 
         def their_lines(lines: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from fieldmetrics.functions.dates import Period, midnight
 from fieldmetrics.jobs import sales_exports
 from fieldmetrics.jobs import sql as jobs_sql
 from fieldmetrics.jobs.dashboard_refresh import run_dashboard_refresh
-from fieldmetrics.jobs.incremental_load import IncrementalLoad, monthly_batches
+from fieldmetrics.jobs.incremental_load import Batch, IncrementalLoad, monthly_batches
 from fieldmetrics.jobs.restatement import DailyTotalsTable, daily_totals_restatement
 from fieldmetrics.jobs.sales_report import sales_report_job
 from fieldmetrics.jobs.sensor_archive import SensorArchive, sensor_archive_upsert, sensor_reading_validation
@@ -144,7 +144,16 @@ def test_monthly_batches_hold_every_order_once(spark, awkward_dir):
     assert list(batches) == [
         "2020-12", "2021-01", "2021-03", "2021-04", "2021-05", "2021-06", "2021-07", "unsynced"
     ]
-    assert_rows(orders, [row for batch in batches.values() for row in batch.collect()])
+    assert_rows(orders, [row for batch in batches.values() for row in batch.orders.collect()])
+
+
+def test_months_measured_together_are_as_if_measured_alone(spark, awkward_dir):
+    orders = SalesTables.read(spark, awkward_dir).sale_orders
+    batches = monthly_batches(orders.where(F.month("synced_at").isin(3, 4)))
+    assert list(batches) == ["2021-03", "2021-04", "unsynced"]
+    for together in batches.values():
+        alone = Batch.of(together.orders)
+        assert (together.digest, together.span) == (alone.digest, alone.span)
 
 
 def test_an_interrupted_load_resumes_with_the_unrecorded_batch(spark, awkward_dir, tmp_path):
