@@ -10,6 +10,7 @@ takes the hot keys out of the join that finds all the others.
 
 import math
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import repeat
@@ -23,17 +24,9 @@ from pyspark.sql import functions as F
 
 from fieldmetrics.llm.gru import END, Network
 from fieldmetrics.llm.tables import with_row_keys
-from fieldmetrics.llm.tasks import (
-    Batches,
-    as_binary,
-    as_lists,
-    from_binary,
-    map_batches,
-    map_groups,
-    text_slices,
-)
+from fieldmetrics.llm.tasks import Batches, as_binary, as_lists, from_binary, map_batches, text_slices
 from fieldmetrics.llm.words import WHITE_SPACE, Words
-from fieldmetrics.storage import materialize
+from fieldmetrics.storage import materialize, materialize_parts
 
 # No word is empty, so the empty word can stand for the end of a text.
 _END_WORD = b""
@@ -48,8 +41,8 @@ _SLICE_BYTES = 6 << 20
 class Settings:
     """The model's size and how it is trained.
 
-    Training is one pass over all training text, in ``stages``. In each, tasks improve copies of the
-    network on shares of about ``task_tokens`` tokens, and the copies are averaged. ``window`` is the
+    Training is one pass over all training text, in ``stages`` or more. In each, tasks improve copies of
+    the network on shares of about ``task_tokens`` tokens, and the copies are averaged. ``window`` is the
     number of steps that gradients flow back. ``common_words`` doesn't affect any result.
     """
 
@@ -67,6 +60,15 @@ class Settings:
         if not 0 < self.word_units < units <= 65536 or self.common_words < self.word_units:
             raise ValueError("there must be units of both kinds, 65,536 at most, and common words for them")
 
+    def schedule(self, tokens: int) -> tuple[int, int]:
+        """The number of stages for this much training text, and of shares in each.
+
+        Both grow with its square root: more text gives more updates in a row, not just more copies.
+        """
+        shares = tokens / self.task_tokens
+        stages = max(self.stages, int(math.sqrt(shares)))
+        return stages, max(1, math.ceil(shares / stages))
+
 
 def score_documents(docs: DataFrame, held_out: Column, settings: Settings = Settings()) -> DataFrame:
     """Learn from the documents that aren't ``held_out``, and score all of them.
@@ -192,23 +194,24 @@ def _endings(words: pa.BinaryArray, units: int) -> np.ndarray:
 
 
 def _train(encoded: DataFrame, lexicon: _Lexicon, settings: Settings) -> Network:
+    """Texts are dealt into shares by one shuffle, and each stage then reads only its own."""
+    context = encoded.sparkSession.sparkContext
     network = Network.untrained(lexicon.masses, settings.hidden)
-    shares = max(1, math.ceil(lexicon.tokens / settings.stages / settings.task_tokens))
-    draw = F.xxhash64(F.lit("training"), "doc_id")
-    share = F.pmod(F.shiftright(draw, 16), F.lit(shares)).cast("int")
-    dealt = encoded.select(draw.alias("draw"), share.alias("share"), "units")
-    for stage in range(settings.stages):
-        rate = settings.learning_rate * (1 - stage / settings.stages)
-        improve = partial(
-            _improve, encoded.sparkSession.sparkContext.broadcast(network), settings.window, rate
-        )
-        # A share is few bytes but much work, so each gets a task to itself.
-        own = dealt.where(F.pmod("draw", F.lit(settings.stages)) == stage).repartitionById(shares, "share")
-        copies = map_groups(own, ["share"], improve, "place int, weight float, tokens bigint")
+    stages, shares = settings.schedule(lexicon.tokens)
+    dealt = (
+        encoded.select(F.xxhash64(F.lit("training"), "doc_id", "units").alias("draw"), "units")
+        .withColumn("share", F.pmod("draw", F.lit(stages * shares)).cast("int"))
+        .repartitionById(stages * shares, "share")
+        .withColumn("stage", F.col("share") % stages)
+        .sortWithinPartitions("stage", "draw")
+    )
+    for stage, own in materialize_parts(dealt, "stage"):
+        rate = settings.learning_rate * (1 - stage / stages)
+        improve = partial(_improve, context.broadcast(network), settings, rate)
+        copies = map_batches(own.select("share", "units"), improve, "place int, weight float, tokens bigint")
         mean = F.sum(F.col("weight").cast("double") * F.col("tokens")) / F.sum("tokens")
         averaged = copies.groupBy("place").agg(mean.alias("weight")).toArrow().sort_by("place")
-        if len(averaged):
-            network = network.with_weights(averaged["weight"].to_numpy())
+        network = network.with_weights(averaged["weight"].to_numpy())
     return network
 
 
@@ -240,12 +243,28 @@ def _encode(shared: Broadcast, batches: Batches) -> Batches:
         )
 
 
-def _improve(network: Broadcast, window: int, rate: float, share: pa.Table) -> pa.Table:
-    shuffled = share.sort_by([("draw", "ascending"), ("units", "ascending")])
-    _, units = from_binary(shuffled["units"].combine_chunks(), "<u2")
-    weights = network.value.trained(units, window, rate).flat
-    places = np.arange(len(weights), dtype=np.int32)
-    return pa.table({"place": places, "weight": weights, "tokens": np.full(len(weights), len(units))})
+def _improve(network: Broadcast, settings: Settings, rate: float, batches: Batches) -> Batches:
+    for units in _share_units(batches, 2 * settings.task_tokens):
+        weights = network.value.trained(units, settings.window, rate).flat
+        places, tokens = np.arange(len(weights), dtype=np.int32), np.full(len(weights), len(units))
+        yield pa.record_batch({"place": places, "weight": weights, "tokens": tokens})
+
+
+def _share_units(batches: Batches, enough: int) -> Iterator[np.ndarray]:
+    """The units of each run of rows with one share, ended early at the text that makes them ``enough``.
+
+    A share that is swollen by copies of one row thus trains several networks, and never fills memory.
+    """
+    held, current = bytearray(), None
+    for batch in batches:
+        for share, units in zip(batch["share"].to_pylist(), batch["units"].to_pylist()):
+            if held and (share != current or len(held) >= 2 * enough):
+                yield np.frombuffer(held, "<u2")
+                held = bytearray()
+            held += units
+            current = share
+    if held:
+        yield np.frombuffer(held, "<u2")
 
 
 def _score(network: Broadcast, log_masses: np.ndarray, batches: Batches) -> Batches:

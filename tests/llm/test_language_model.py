@@ -146,6 +146,37 @@ def test_the_score_is_the_trained_networks_probability_shared_out_by_word_counts
     assert dict(scored.select("doc_id", "score").collect()) == pytest.approx(expected, rel=1e-4)
 
 
+def test_more_text_gives_more_stages_and_shares_of_the_same_size():
+    sizes = (0, 10**6, 2 * 10**8, 2 * 10**12)
+    assert [Settings().schedule(tokens) for tokens in sizes] == [(4, 1), (4, 1), (10, 10), (1000, 1000)]
+
+
+def test_a_swollen_share_is_cut_between_texts_and_loses_nothing():
+    def batch(*rows: tuple[int, list[int]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist(
+            [{"share": share, "units": np.array(units, "<u2").tobytes()} for share, units in rows]
+        )
+
+    copy = (3, [7, 8, END])
+    batches = [batch((1, [5, END]), copy), batch(copy, copy, (2, [END]))]
+    found = [units.tolist() for units in language_model._share_units(iter(batches), enough=4)]
+    assert found == [[5, END], [7, 8, END, 7, 8, END], [7, 8, END], [END]]
+
+
+def test_the_stages_read_every_training_token_once(spark, monkeypatch):
+    tokens, materialize_parts = [], language_model.materialize_parts
+
+    def count_and_pass_on(*given):
+        for stage, rows in materialize_parts(*given):
+            tokens.append(rows.agg(F.sum(F.octet_length("units"))).first()[0] // 2)
+            yield stage, rows
+
+    monkeypatch.setattr(language_model, "materialize_parts", count_and_pass_on)
+    docs = table(spark, "documents", [(None, prose(n, 9)) for n in range(90)])
+    scored = score_documents(docs, F.lit(False), replace(SMALL, task_tokens=100))
+    assert len(tokens) == 3 and sum(tokens) == scored.first().train_tokens == 900
+
+
 def test_texts_are_scored_even_with_nothing_to_learn_from(spark):
     row = score_documents(table(spark, "documents", [(1, "a b")]), F.lit(True), SMALL).first()
     assert row[:7] == pytest.approx((1, True, 3, 0, 0, 0.0, -3 * math.log10(9)))
