@@ -108,6 +108,7 @@ def with_nearby(
 
     ``block`` cuts the order into stretches, such as hours, which are worked on apart. Only the few rows
     at the ends of each are then put in order across the partition. The order must have no ties or nulls.
+    The result is stored, so reading it again repeats none of the work.
     """
     within_block = Window.partitionBy(*partition_by, block).orderBy(*order)
 
@@ -119,7 +120,8 @@ def with_nearby(
     described = materialize(rows.withColumns({**describe(within_block), **nearness}))
     across_blocks = Window.partitionBy(*partition_by).orderBy(*order)
     mended = described.where("_is_seen_across").withColumns(dict(describe(across_blocks)))
-    return described.where("NOT _is_cut_off").union(mended.where("_is_cut_off")).drop(*nearness)
+    ends = materialize(mended.where("_is_cut_off"))
+    return described.where("NOT _is_cut_off").union(ends).drop(*nearness)
 
 
 def page(rows: DataFrame, order: Sequence[Column], number: int, size: int, name: str) -> DataFrame:

@@ -7,8 +7,8 @@ normal behaviour is learnt:
 * through the day, as the usual distance of each hour from that line, month by month.
 
 Days that leave the line are drift, and the daily pattern exposes spikes that have no close neighbours.
-All that is learnt has one row per probe and hour, which the calendar bounds. ``faults`` lists whole
-spells instead, down to subtler ones.
+The readings are shuffled once, by site and week. All is learnt from one row per probe and day, which the
+calendar bounds. ``faults`` lists whole spells instead, down to subtler ones.
 """
 
 from dataclasses import dataclass
@@ -18,15 +18,17 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fieldmetrics import storage
-from fieldmetrics.functions.aggregates import sketched_median
+from fieldmetrics.functions.aggregates import day_mask, sketched_median
 from fieldmetrics.functions.columns import first_match
-from fieldmetrics.functions.dates import hour_start, month_start, seconds_between
+from fieldmetrics.functions.dates import month_start, seconds_between, week_start
 from fieldmetrics.operators.joins import lookup
 from fieldmetrics.operators.ordering import with_nearby
-from fieldmetrics.plans.sensors.readings import ERROR_CODES, by_probe, timed
+from fieldmetrics.plans.sensors.readings import ERROR_CODES, TEMPERATURES, by_probe, timed
+from fieldmetrics.session import tasks_for
 
 _PROBE = ("site", "channel")
 _READING = (*_PROBE, "reading_time", "temperature")
+_READINGS_PER_TASK = 400_000
 
 
 @dataclass(frozen=True)
@@ -58,25 +60,31 @@ def label_readings(readings: DataFrame, limits: LabelLimits = LabelLimits()) ->
 
 
 def _labelled(readings: DataFrame, limits: LabelLimits) -> DataFrame:
-    values = by_probe(timed(readings), "reading_time").dropna(subset="temperature")
-    hourly = values.select(*_READING, hour_start("reading_time").alias("hour")).repartition(*_PROBE, "hour")
+    tasks = tasks_for(readings.sparkSession, readings.count(), _READINGS_PER_TASK)
+    judged = _judged_by_neighbours(readings, limits, tasks)
+    days = _seasonal_days(storage.materialize(_probe_days(judged.where(F.isnull("fault")))), limits, tasks)
+    labelled = _with_drift(judged, days)
+
+    # Only a lone reading is held against the daily pattern, so the others stay out of that join.
+    learnt = _with_daily_pattern(_hours_of(days), limits).where("has_lone_readings")
+    is_unusual = F.abs(F.col("temperature") - F.col("usual")) > F.col("tolerance")
+    lone = lookup(labelled.where("is_alone"), learnt, [*_PROBE, "date", "hour"], "left").select(
+        *_READING, F.coalesce("fault", F.when(is_unusual, "spike")).alias("fault")
+    )
+    return labelled.where("NOT is_alone").select(*_READING, "fault").union(lone)
+
+
+def _judged_by_neighbours(readings: DataFrame, limits: LabelLimits, tasks: int) -> DataFrame:
+    """The distinct readings of each probe, with the ``fault`` that shows beside their neighbours."""
+    date = F.col("reading_time").cast("date")
+    # Both channels travel in one row, and a week is long enough for few readings to lie at its ends.
+    weekly = timed(readings).select("site", "reading_time", *TEMPERATURES, week_start(date).alias("week"))
+    values = by_probe(weekly.repartition(tasks, "site", "week"), "reading_time", "week")
+    distinct = values.dropna(subset="temperature").select(*_READING, "week").distinct()
     judge, reach = partial(_beside_neighbours, limits), max(limits.stuck_readings - 1, 1)
-    judged = storage.materialize(with_nearby(hourly.distinct(), judge, reach, _PROBE, "hour", _READING[2:]))
-
-    hours = storage.materialize(
-        judged.where(F.isnull("fault"))
-        .groupBy(*_PROBE, "hour", F.col("hour").cast("date").alias("date"))
-        .agg(
-            F.count("*").alias("readings"),
-            F.avg("temperature").alias("mean"),
-            F.bool_or("is_alone").alias("has_lone_readings"),
-        )
+    return with_nearby(distinct, judge, reach, _PROBE, "week", _READING[2:]).withColumns(
+        {"month": month_start(date), "date": date, "hour": F.hour("reading_time")}
     )
-    learnt = _with_daily_pattern(hours.join(_seasonal_days(hours, limits), [*_PROBE, "date"]), limits)
-    telling = learnt.where("is_drifting OR has_lone_readings")
-    is_unusual = F.col("is_alone") & (F.abs(F.col("temperature") - F.col("usual")) > F.col("tolerance"))
-    fault = F.coalesce("fault", first_match({"drift": F.col("is_drifting"), "spike": is_unusual}))
-    return lookup(judged, telling, [*_PROBE, "hour"], "left").select(*_READING, fault.alias("fault"))
 
 
 def _beside_neighbours(limits: LabelLimits, in_time: WindowSpec) -> dict[str, Column]:
@@ -101,11 +109,36 @@ def _beside_neighbours(limits: LabelLimits, in_time: WindowSpec) -> dict[str, Co
     return {"fault": first_match(faults), "is_alone": ~has_neighbours.eqNullSafe(True)}
 
 
-def _seasonal_days(hours: DataFrame, limits: LabelLimits) -> DataFrame:
-    """Each probe's dates, with the ``level`` that its line gives them and whether it ``is_drifting``."""
-    daily_mean = F.sum(F.col("mean") * F.col("readings")) / F.sum("readings")
-    days = hours.groupBy(*_PROBE, "date").agg(daily_mean.alias("mean"))
-    weather = days.groupBy("date").agg(sketched_median("mean").alias("weather"))
+def _probe_days(values: DataFrame) -> DataFrame:
+    """Per probe and date, the ``mean``, the 24 ``hour_means``, and a bit for each of the ``lone_hours``."""
+    hour_means = [F.avg(F.when(F.col("hour") == hour, F.col("temperature"))) for hour in range(24)]
+    return values.groupBy(*_PROBE, "date").agg(
+        F.avg("temperature").alias("mean"),
+        F.array(*hour_means).alias("hour_means"),
+        F.expr("bit_or(shiftleft(int(is_alone), hour)) AS lone_hours"),
+    )
+
+
+def _hours_of(days: DataFrame) -> DataFrame:
+    """The hours that have readings, each with its own ``mean`` and its day's ``level``."""
+    hours = days.drop("mean").select("*", F.posexplode("hour_means").alias("hour", "mean"))
+    has_lone = (F.bit_get("lone_hours", "hour") == 1).alias("has_lone_readings")
+    return hours.where(F.isnotnull("mean")).select(*_PROBE, "date", "hour", "mean", "level", has_lone)
+
+
+def _with_drift(values: DataFrame, days: DataFrame) -> DataFrame:
+    """Label what has no fault yet on drifting days. At one bit each, those can usually be broadcast."""
+    by_month = days.where("is_drifting").groupBy(*_PROBE, month_start("date").alias("month"))
+    drifting = storage.materialize(by_month.agg(day_mask("date").alias("drift_days")))
+    is_drifting = F.bit_get("drift_days", F.dayofmonth("date") - 1) == 1
+    return lookup(values, drifting, [*_PROBE, "month"], "left").withColumn(
+        "fault", F.coalesce("fault", F.when(is_drifting, "drift"))
+    )
+
+
+def _seasonal_days(days: DataFrame, limits: LabelLimits, tasks: int) -> DataFrame:
+    """Add the ``level`` that a probe's line gives each of its days, and whether it ``is_drifting``."""
+    weather = storage.materialize(days.groupBy("date").agg(sketched_median("mean").alias("weather")))
 
     probe = Window.partitionBy(*_PROBE)
     slope = F.zeroifnull(F.regr_slope("mean", "weather").over(probe))
@@ -117,16 +150,17 @@ def _seasonal_days(hours: DataFrame, limits: LabelLimits) -> DataFrame:
     is_long = F.count("side").over(Window.partitionBy(*_PROBE, "side", "spell")) >= limits.drift_days
     return (
         lookup(days, weather, ["date"])
+        .repartition(tasks, *_PROBE)
         .withColumn("level", level)
         .withColumn("side", side)
         .withColumn("spell", spell)
-        .select(*_PROBE, "date", "level", is_long.alias("is_drifting"))
+        .select(*days.columns, "level", is_long.alias("is_drifting"))
     )
 
 
 def _with_daily_pattern(hours: DataFrame, limits: LabelLimits) -> DataFrame:
     """Add each hour's ``usual`` temperature and the ``tolerance`` around it, from medians."""
-    same_hour_of_month = Window.partitionBy(*_PROBE, month_start(F.col("date")), F.hour("hour"))
+    same_hour_of_month = Window.partitionBy(*_PROBE, month_start(F.col("date")), "hour")
     usual = F.col("level") + F.median(F.col("mean") - F.col("level")).over(same_hour_of_month)
     spread = F.median(F.abs(F.col("mean") - F.col("usual"))).over(same_hour_of_month)
     tolerance = F.greatest(limits.spike_spreads * spread, F.lit(limits.spike_degrees))

@@ -1,5 +1,6 @@
 """Starting a Spark session, and reading its settings."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -35,3 +36,11 @@ def build_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tasks_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """Enough tasks to use every core and to give each no more than about ``rows_per_task``.
+
+    Spark sizes tasks by compressed bytes, which says little about the memory that their sorts take.
+    """
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task))

@@ -5,11 +5,13 @@ import math
 import random
 from collections import Counter, defaultdict
 from itertools import product
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fieldmetrics import storage
 from fieldmetrics.functions.dates import Period
 from fieldmetrics.jobs.sales_exports import customer_reorder_model
 from fieldmetrics.plans.sales import forecast, reorder
@@ -251,6 +253,33 @@ def test_the_daily_pattern_exposes_a_spike_without_close_neighbours(spark):
     assert_rows(found, [("panel", 2, at("2021-01-21"), 42.0, "spike")])
 
 
+def test_labelling_keeps_one_copy_of_the_readings_and_sees_across_weeks_and_months(spark):
+    """Made up: one probe sticks from Sunday night into Monday, and one drifts from January into February."""
+    stuck, drifting = range(237, 243), range(29 * 24, 33 * 24)
+    times = [at("2021-01-01") + dt.timedelta(hours=hour) for hour in range(60 * 24)]
+    rows = []
+    for hour, time in enumerate(times):
+        air = 10 + hour / 100
+        rows.append(reading("roof", str(time), 12.0 if hour in stuck else air, air + 12 * (hour in drifting)))
+        rows.append(reading("shade", str(time), air + 1, air - 1))
+    stored, write = [], storage._write_and_read
+
+    def counting(*args):
+        table = write(*args)
+        stored.append(table.count())
+        return table
+
+    with patch.object(storage, "_write_and_read", counting):
+        found = label_readings(frame(spark, "sensor_readings", rows))
+    assert_rows(
+        found.dropna().drop("temperature"),
+        [("roof", 1, times[hour], "stuck") for hour in stuck]
+        + [("roof", 2, times[hour], "drift") for hour in drifting],
+    )
+    *steps, result = stored
+    assert result == 2 * len(rows) and sum(steps) < 1.2 * result
+
+
 def test_the_spells_of_worn_probes_cover_the_evident_faults_and_little_else(spark, sample_dir):
     spells = defaultdict(list)
     for spell in sorted(sensors.worn_probe_faults(spark, sample_dir).collect(), key=lambda row: row.fault):
