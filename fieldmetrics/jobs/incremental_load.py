@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 from fieldmetrics import storage
 from fieldmetrics.functions.aggregates import known_sum
 from fieldmetrics.functions.dates import Period, month_start
+from fieldmetrics.operators.joins import sift
 from fieldmetrics.plans.sales.extract import extract_fact, flatten, sale_dates
 from fieldmetrics.sources.stored_tables import DatedTable, distinct_dates
 from fieldmetrics.sources.tables import SalesTables, order_span
 
+# Up to so many orders a day, an extract is shuffled by date before it is stored.
+_REGROUPED_ORDERS = 25_000
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -75,12 +79,14 @@ class IncrementalLoad:
         storage.touch(self._spark, f"{self._id_ranges}/{first}_{last}")
 
         rows = dated_extract(self._tables.narrowed_to(batch.orders, batch.span), self._period)
+        regroup = batch.span.orders <= _REGROUPED_ORDERS or is_worth_regrouping(batch.orders, self._period)
         if not stale_dates:
-            self._stored.append(rows)
+            self._stored.append(rows, regroup)
             return
         dates = stale_dates | sale_dates(batch.orders, self._period)
-        others = self._stored.read_dates(dates).join(ids, "sale_id", "left_anti")
-        self._stored.rewrite_dates(dates, others.unionByName(rows))
+        with storage.scratch(self._spark):
+            others = _other_sales(self._stored.read_dates(dates), ids, first, last)
+            self._stored.rewrite_dates(dates, others.unionByName(rows), regroup)
 
     def _dates_holding(self, ids: DataFrame, first: int, last: int) -> set[dt.date]:
         noted = [map(int, name.split("_")) for name in storage.list_names(self._spark, self._id_ranges)]
@@ -101,6 +107,17 @@ def stored_extract(tables: SalesTables, period: Period, output_dir: str) -> Date
     return DatedTable(tables.sale_orders.sparkSession, f"{output_dir}/sales_fact", schema, "sale_date")
 
 
+def is_worth_regrouping(orders: DataFrame, period: Period) -> bool:
+    """Whether the extract of these orders is shuffled by date before it is stored.
+
+    That keeps quiet dates from falling into tiny files. For busy ones it would be the costliest shuffle
+    of all, as the rows are then at their widest, so they get a file from each task instead.
+    """
+    sold = orders.where(period.holds_time("trans_time"))
+    count, dates = sold.agg(F.count("*"), F.size(F.collect_set(F.col("trans_time").cast("date")))).first()
+    return count <= _REGROUPED_ORDERS * dates
+
+
 def monthly_batches(sale_orders: DataFrame) -> dict[str, Batch]:
     """A backlog of orders by the month in which they arrived, then those without an arrival time.
 
@@ -126,6 +143,13 @@ def backfill_sales_fact(spark: SparkSession, data_dir: str, output_dir: str, per
     return IncrementalLoad(tables, period, output_dir).run(monthly_batches(tables.sale_orders))
 
 
+def _other_sales(stored: DataFrame, ids: DataFrame, first: int, last: int) -> DataFrame:
+    """The stored rows of all sales but ``ids``, which span ``first`` to ``last``. Only ids are compared."""
+    in_range = F.col("sale_id").between(first, last)
+    in_between = stored.where(in_range).select("sale_id").join(ids, "sale_id", "left_anti")
+    return stored.where(~in_range).unionByName(sift(stored.where(in_range), in_between, "semi"))
+
+
 def _measures(orders: DataFrame) -> list[Column]:
     """A batch's digest and span. The digest counts rows and sums their hashes, which no order changes."""
     row_hash = F.xxhash64(*orders.columns, *map(F.isnull, orders.columns)).cast("decimal(28,0)")

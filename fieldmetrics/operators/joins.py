@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldmetrics.session import shuffle_partitions
+from fieldmetrics.storage import materialize
+
+# The most ids that ``sift`` broadcasts: 32 MB of 64-bit integers.
+_SIFTING_IDS = 4_000_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -19,6 +23,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumns(recomputed), list(keys), how).withColumns(recomputed)
 
 
+def sift(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Keep (``semi``) or drop (``anti``) the rows that a table of one integer column lists.
+
+    The ids are stored and counted first. Unless they are very many they are broadcast, so that wide rows
+    stay where they are; Spark would have shuffled those before it knew the number of ids.
+    """
+    listed = materialize(ids.distinct())
+    return rows.join(F.broadcast(listed) if listed.count() <= _SIFTING_IDS else listed, ids.columns, how)
+
+
 def with_group_value(
     rows: DataFrame,
     name: str,

@@ -45,20 +45,25 @@ def write_parquet(
     mode: str = "overwrite",
     overwrite_mode: str = "static",
     is_small: bool = False,
+    regroup: bool = True,
+    compression: str | None = None,
 ) -> None:
     """Write with each folder's rows brought together, so that files are few but a hot folder is split.
 
     Opening a file takes longer than filling a small one. The folders of a result that ``is_small``
-    are therefore dealt to all cores, where Spark would leave them to one.
+    are therefore dealt to all cores, where Spark would leave them to one. Without ``regroup`` the rows
+    aren't shuffled, and each task writes a file to every folder that it has rows for.
     """
     if (mode, overwrite_mode) == ("overwrite", "static"):
         require_replaceable(rows.sparkSession, path)
     if not partition_by:
-        rows.write.parquet(path, mode)
+        rows.write.parquet(path, mode, compression=compression)
         return
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    grouped = rows.repartition(cores, *partition_by) if is_small else rows.hint("rebalance", *partition_by)
-    grouped.write.option("partitionOverwriteMode", overwrite_mode).parquet(path, mode, list(partition_by))
+    if regroup:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        rows = rows.repartition(cores, *partition_by) if is_small else rows.hint("rebalance", *partition_by)
+    writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
+    writer.parquet(path, mode, list(partition_by), compression)
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:

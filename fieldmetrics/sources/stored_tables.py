@@ -1,6 +1,9 @@
 """Parquet tables that jobs keep up to date from one run or batch to the next.
 
 Each table has one writer at a time. Every change can be repeated after a stop without harm.
+
+A change is shuffled by folder, to keep files few. ``regroup=False`` saves that shuffle, for rows that
+lie together already or are so many that every task has plenty for each of its folders.
 """
 
 import datetime as dt
@@ -40,9 +43,9 @@ class StoredTable:
         """All stored rows; none before the first write."""
         return self._scan([self._path] if storage.exists(self._spark, self._path) else [])
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, regroup: bool = True) -> None:
         """Add rows beside the stored ones."""
-        self._write(rows, "append")
+        self._write(rows, "append", regroup=regroup)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all stored rows with rows that weren't computed from them."""
@@ -59,10 +62,12 @@ class StoredTable:
         reader = self._spark.read.schema(self._schema).option("basePath", self._path)
         return reader.parquet(*paths).select(*self._schema.names)
 
-    def _write(self, rows: DataFrame, mode: str, overwrite_mode: str = "static") -> None:
+    def _write(
+        self, rows: DataFrame, mode: str, overwrite_mode: str = "static", regroup: bool = True
+    ) -> None:
         rows = rows.select(*self._schema.names)
-        is_small = bool(self._folders) and storage.estimated_bytes(rows) <= _SMALL_CHANGE_BYTES
-        write_parquet(rows, self._path, self._folders, mode, overwrite_mode, is_small)
+        is_small = regroup and bool(self._folders) and storage.estimated_bytes(rows) <= _SMALL_CHANGE_BYTES
+        write_parquet(rows, self._path, self._folders, mode, overwrite_mode, is_small, regroup, "zstd")
 
     def _finish_interrupted(self, apply: Callable[[DataFrame], None]) -> None:
         for copy in self._copies.unfinished():
@@ -99,20 +104,22 @@ class DatedTable(StoredTable):
         """The rows of some dates, without listing any other date's files."""
         return self._read_folders([f"{self._date_column}={date}" for date in dates])
 
-    def overwrite_dates(self, rows: DataFrame) -> None:
+    def overwrite_dates(self, rows: DataFrame, regroup: bool = True) -> None:
         """Replace the dates that occur in ``rows``, which weren't computed from this table."""
-        self._write(rows, "overwrite", "dynamic")
+        self._write(rows, "overwrite", "dynamic", regroup)
 
-    def rewrite_dates(self, dates: set[dt.date], rows: DataFrame) -> None:
+    def rewrite_dates(self, dates: set[dt.date], rows: DataFrame, regroup: bool = True) -> None:
         """Make ``rows``, which may have been computed from them, all that these dates hold."""
         with self._copies.holding(rows) as copy:
-            self.overwrite_dates(copy)
+            self.overwrite_dates(copy, regroup)
             nothing = copy.drop(self._date_column).limit(0)
             for emptied in dates - distinct_dates(copy, self._date_column):
                 write_parquet(nothing, f"{self._path}/{self._date_column}={emptied}")
 
     @contextmanager
-    def revision(self, rows: DataFrame, dates: Collection[dt.date] = ()) -> Iterator["DatedTable"]:
+    def revision(
+        self, rows: DataFrame, dates: Collection[dt.date] = (), regroup: bool = True
+    ) -> Iterator["DatedTable"]:
         """Make ``rows``, which may stem from this table, all that their own dates and ``dates`` hold.
 
         The rows are written just once, as a table beside this one, which is yielded. If the block ends
@@ -121,7 +128,7 @@ class DatedTable(StoredTable):
         """
         folder = f"{self._revisions}/{self._latest_revision() + 1:08d}"
         revised = DatedTable(self._spark, f"{folder}/new", self._schema, self._date_column)
-        revised.append(rows)
+        revised.append(rows, regroup)
         written = self._date_folders(f"{folder}/new")
         for emptied in {f"{self._date_column}={date}" for date in dates} - written:
             storage.touch(self._spark, f"{folder}/new/{emptied}/_EMPTY")
@@ -129,9 +136,9 @@ class DatedTable(StoredTable):
         storage.touch(self._spark, f"{folder}/_READY")
         self._switch_to(folder)
 
-    def revise(self, rows: DataFrame, dates: Collection[dt.date] = ()) -> None:
+    def revise(self, rows: DataFrame, dates: Collection[dt.date] = (), regroup: bool = True) -> None:
         """Write a :meth:`revision` and commit it at once."""
-        with self.revision(rows, dates):
+        with self.revision(rows, dates, regroup):
             pass
 
     def compact(self, dates: Collection[dt.date], max_writes: int) -> None:

@@ -14,8 +14,8 @@ from fieldmetrics.sources.schemas import SCHEMAS
 # A Parquet path (it holds a slash), the name of a catalog table, or a table in a database.
 Location = str | DatabaseTable
 
-# The most sale ids that are ever broadcast, and how much wider than their number a range must be
-# for that to pay.
+# The most ids that are broadcast to narrow a table, and how much wider than their number a range
+# must be for that to pay.
 _BROADCAST_IDS = 1_000_000
 _SPARSE_RANGE = 20
 
@@ -48,10 +48,10 @@ def stream_table(
 
 
 def order_span() -> Column:
-    """An aggregate over orders: their number, and the ranges of their sale and trip ids."""
+    """An aggregate over orders: their number, their ranges of sale and trip ids, and about how many trips."""
     return F.expr(
         """struct(count(*) AS orders, min(sale_id) AS first_sale, max(sale_id) AS last_sale,
-        min(trip_id) AS first_trip, max(trip_id) AS last_trip)"""
+        min(trip_id) AS first_trip, max(trip_id) AS last_trip, approx_count_distinct(trip_id) AS trips)"""
     )
 
 
@@ -97,10 +97,12 @@ class SalesTables:
 
         Ids usually rise with time, so a day or a batch of orders spans a thin range of them, and
         the scans can skip everything outside it. Where a few orders are scattered over a wide
-        range, their ids are broadcast to drop the other lines before the shuffle. A caller that has
-        their :func:`order_span` saves a pass over them by giving it.
+        range, their ids are broadcast to drop the other lines before the shuffle. Scattered trips, as
+        one mistyped id makes them, are picked by their ids too. A caller that has the orders'
+        :func:`order_span` saves a pass over them by giving it.
         """
-        count, first_sale, last_sale, first_trip, last_trip = span or orders.agg(order_span()).first()[0]
+        span = span or orders.agg(order_span()).first()[0]
+        count, first_sale, last_sale, first_trip, last_trip, trips = span
         are_scattered = 0 < count <= _BROADCAST_IDS and last_sale - first_sale > _SPARSE_RANGE * count
 
         def their_lines(lines: DataFrame) -> DataFrame:
@@ -109,12 +111,18 @@ class SalesTables:
                 return lines.join(F.broadcast(orders.select("sale_id")), "sale_id", "left_semi")
             return lines
 
-        their_trips = F.col("trip_id").between(first_trip, last_trip)
+        def of_their_trips(rows: DataFrame) -> DataFrame:
+            rows = rows.where(F.col("trip_id").between(first_trip, last_trip))
+            if trips and last_trip - first_trip > _SPARSE_RANGE * trips:
+                ids = orders.select("trip_id").distinct()
+                return rows.join(F.broadcast(ids) if trips <= _BROADCAST_IDS else ids, "trip_id", "left_semi")
+            return rows
+
         return replace(
             self,
             sale_orders=orders,
             sale_details=their_lines(self.sale_details),
             refill_exchanges=their_lines(self.refill_exchanges),
-            stock_movements=self.stock_movements.where(their_trips),
-            trip_plans=self.trip_plans.where(their_trips),
+            stock_movements=of_their_trips(self.stock_movements),
+            trip_plans=of_their_trips(self.trip_plans),
         )

@@ -18,6 +18,8 @@ _scratch_folders: ContextVar[list[str] | None] = ContextVar("scratch_folders", d
 _shipping = threading.Lock()
 # Hadoop collapses repeated slashes, so no path holds this.
 _PATH_SEPARATOR = "////"
+# Spark gives a task only so many files, so short ones bound the rows that it sorts to apply a copy.
+_COPY_OPTIONS = {"compression": "zstd", "maxRecordsPerFile": "65536"}
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -224,7 +226,7 @@ class RecoveryCopies:
     def holding(self, rows: DataFrame) -> Iterator[DataFrame]:
         """Yield a new copy of the rows, and discard it if the block ends normally."""
         copy = f"{self._folder}/{uuid.uuid4().hex}"
-        copied_rows = _write_and_read(rows, copy)
+        copied_rows = _write_and_read(rows, copy, **_COPY_OPTIONS)
         touch(self._spark, f"{copy}/_READY")
         yield copied_rows
         # The marker goes first, so that a half-removed copy is never taken for a whole one.
@@ -260,8 +262,8 @@ def _as_scratch(own_folder: str) -> str:
     return own_folder
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+def _write_and_read(rows: DataFrame, folder: str, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,10 +1,13 @@
 """Comparing Spark results with DuckDB's and with hand-written rows."""
 
 import math
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from fieldmetrics.sources.schemas import SCHEMAS
 
@@ -35,6 +38,21 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
 
 
+@contextmanager
+def planned_shuffles() -> Iterator[list[set[str]]]:
+    """Collects the column names of every shuffle that is planned for a Parquet write within the block."""
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *args, **options):
+        plan = writer._spark._jvm.PythonSQLUtils.explainString(writer._df._jdf.queryExecution(), "formatted")
+        inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+        shuffles.extend([set(re.findall(r"(\w+)#", columns)) for columns in inputs])
+        write(writer, *args, **options)
+
+    with patch.object(DataFrameWriter, "parquet", noting):
+        yield shuffles
+
+
 def assert_rows(result: DataFrame, expected: DataFrame | Iterable[tuple]) -> None:
     """Both hold the same rows equally often. Doubles may differ by rounding error."""
     found, wanted = _sorted_rows(result), _sorted_rows(expected)

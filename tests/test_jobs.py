@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldmetrics.functions.dates import Period, midnight
-from fieldmetrics.jobs import sales_exports
+from fieldmetrics.jobs import incremental_load, sales_exports
 from fieldmetrics.jobs import sql as jobs_sql
 from fieldmetrics.jobs.dashboard_refresh import run_dashboard_refresh
 from fieldmetrics.jobs.incremental_load import Batch, IncrementalLoad, monthly_batches
@@ -24,8 +24,9 @@ from fieldmetrics.plans.sensors.sql import MERGED_LOGGER_FILES_SQL, parsed_readi
 from fieldmetrics.sources.csv_files import read_csv
 from fieldmetrics.sources.datasets import Bundle
 from fieldmetrics.sources.tables import SalesTables, read_table
-from tests.building import at, on, reading, write_tables
-from tests.comparing import assert_matches_sql, assert_rows
+from tests.building import at, frame, on, reading, write_tables
+from tests.comparing import assert_matches_sql, assert_rows, planned_shuffles
+from tests.sessions import settings
 
 MARCH = Period.month_of(on("2021-03-01"))
 
@@ -171,6 +172,28 @@ def test_an_interrupted_load_resumes_with_the_unrecorded_batch(spark, awkward_di
     assert_matches_sql(stored.drop("sale_date"), awkward_dir, sales_sql.SALES_FACT_SQL)
 
 
+def test_a_large_batch_is_merged_twice_without_shuffling_whole_rows(spark, awkward_dir, tmp_path):
+    tables = SalesTables.read(spark, awkward_dir)
+    load = IncrementalLoad(tables, HALF_YEAR, str(tmp_path))
+    is_repeated = F.expr("sale_id % 2 = 0 AND sale_id BETWEEN 200 AND 400")
+    with (
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        patch.object(incremental_load, "_REGROUPED_ORDERS", 0),
+        planned_shuffles() as shuffles,
+    ):
+        load.merge(tables.sale_orders)
+        stored = load.run({"again": tables.sale_orders.where(is_repeated)})
+    assert_matches_sql(stored.drop("sale_date"), awkward_dir, sales_sql.SALES_FACT_SQL)
+    assert shuffles and not any({"customer_name", "driver_name"} <= columns for columns in shuffles)
+
+
+def test_one_stray_trip_id_does_not_bring_in_all_other_trips(spark, awkward_dir):
+    tables = SalesTables.read(spark, awkward_dir)
+    narrowed = tables.narrowed_to(frame(spark, "sale_orders", [(1, 1), (2, 1), (3, 10**12), (4, None)]))
+    assert_rows(narrowed.trip_plans, tables.trip_plans.where("trip_id = 1"))
+    assert_rows(narrowed.stock_movements, tables.stock_movements.where("trip_id = 1"))
+
+
 def test_a_later_backfill_merges_just_the_batches_that_changed(spark, awkward_dir, tmp_path):
     tables = SalesTables.read(spark, awkward_dir)
     month = F.month("synced_at")
