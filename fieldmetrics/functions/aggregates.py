@@ -94,18 +94,17 @@ def exact_sum(value: ColumnOrName) -> Column:
     taken apart without loss: into a ``large`` multiple of a power of two, whole units that join the
     hundredths, and a decimal ``fraction`` of 24 places. Values too ``tiny`` for that only break ties.
     """
-    value = as_column(value)
-    size, hundredths = F.abs(value), F.rint(value * 100)
-    plain = (hundredths / 100 == value) & (size < _PLAIN_MAGNITUDE)
-    rest = F.when(size < _LARGE_UNIT, value).otherwise(value % _LARGE_UNIT)
-    fraction = F.when(size < 1, value.try_cast("decimal(26,24)"))
-    fraction = fraction.otherwise(value.try_cast("decimal(34,17)") % 1)
+    hundredths, fraction, tiny, large = _exact_parts(as_column(value))
+    return _as_exact_sum(
+        F.count(value), known_sum(hundredths), F.sum(fraction), known_sum(tiny), known_sum(large)
+    )
+
+
+def exact_term(value: ColumnOrName) -> Column:
+    """What :func:`exact_sum` gives for this row alone, so that it can be merged with other sums."""
+    hundredths, fraction, tiny, large = _exact_parts(as_column(value))
     return _as_exact_sum(
-        F.count(value),
-        known_sum(F.when(plain, hundredths.cast("bigint")).otherwise(rest.cast("bigint") * 100)),
-        F.sum(F.when(~plain, fraction)),
-        known_sum(F.when(size < 5e-25, value)),
-        known_sum(value - rest),
+        F.isnotnull(value), F.zeroifnull(hundredths), fraction, F.zeroifnull(tiny), F.zeroifnull(large)
     )
 
 
@@ -140,6 +139,20 @@ def rounded_mean(sums: ColumnOrName) -> Column:
     return F.coalesce(finite(mean), F.try_divide(sums["large"], sums["values"])) + 0.0
 
 
+def _exact_parts(value: Column) -> tuple[Column, Column, Column, Column]:
+    size, hundredths = F.abs(value), F.rint(value * 100)
+    plain = (hundredths / 100 == value) & (size < _PLAIN_MAGNITUDE)
+    rest = F.when(size < _LARGE_UNIT, value).otherwise(value % _LARGE_UNIT)
+    fraction = F.when(size < 1, value.try_cast("decimal(26,24)"))
+    fraction = fraction.otherwise(value.try_cast("decimal(34,17)") % 1)
+    return (
+        F.when(plain, hundredths.cast("bigint")).otherwise(rest.cast("bigint") * 100),
+        F.when(~plain, fraction),
+        F.when(size < 5e-25, value),
+        value - rest,
+    )
+
+
 def _as_exact_sum(*parts: Column) -> Column:
     # Spark can pick a field out of a new struct, but would copy a cast struct whole for every use.
     named = zip(parts, _SUM_PARTS.items(), strict=True)

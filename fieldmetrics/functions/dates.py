@@ -117,6 +117,11 @@ def time_slot(time: ColumnOrName, seconds: int) -> Column:
     return F.floor(seconds_between(midnight(_EPOCH), time) / seconds)
 
 
+def slot_start(slot: ColumnOrName, seconds: int) -> Column:
+    """The wall-clock time at which a :func:`time_slot` begins."""
+    return midnight(_EPOCH) + as_column(slot) * seconds * F.expr("INTERVAL 1 SECOND")
+
+
 def week_start(date: ColumnOrName) -> Column:
     """The Monday on or before a date."""
     return F.trunc(date, "week")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldmetrics.functions.aggregates import (
     exact_sum,
+    exact_term,
     merge_exact_sums,
     rounded_mean,
     subtract_exact_sums,
@@ -14,6 +15,9 @@ from fieldmetrics.functions.aggregates import (
 from fieldmetrics.functions.dates import hour_start, month_start, parse_date
 from fieldmetrics.plans.sensors.readings import CHANNELS, TEMPERATURES, blank_missing, timed
 
+# What is kept of an hour so that later readings can be added to it.
+HOURLY_SUMS = ("readings", "min1", "max1", "min2", "max2", *TEMPERATURES)
+
 
 def daily_mean(readings: DataFrame, keys: Sequence[str] = ("site",), skip_nulls: bool = False) -> DataFrame:
     """Both channels' means per key and ``reading_date``; unreadable dates form one null date.
@@ -79,17 +83,24 @@ def sensor_hourly_profile(readings: DataFrame) -> DataFrame:
     )
 
 
-def hourly_sums(readings: DataFrame) -> DataFrame:
-    """Per site and hour of ``reading_time``, the readings and each channel's range and exact sum."""
-    hours = readings.groupBy("site", hour_start("reading_time").alias("hour_start"))
-    return hours.agg(F.count("*").alias("readings"), *_ranges(of_readings=True), *_exact_sums())
+def hourly_sums(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per key, site and hour of ``reading_time``, the readings and each channel's range and exact sum.
+
+    A row is one reading, unless it holds the ``HOURLY_SUMS`` of many in a struct named ``earlier``.
+    """
+    own = {"readings": F.lit(1).cast("bigint")}
+    for channel, name in CHANNELS.items():
+        own |= {f"min{channel}": F.col(name), f"max{channel}": F.col(name), name: exact_term(name)}
+    if "earlier" in rows.columns:
+        own = {name: F.coalesce(f"earlier.{name}", value) for name, value in own.items()}
+    return merge_hourly_sums(rows.withColumns({**own, "hour_start": hour_start("reading_time")}), keys)
 
 
-def merge_hourly_sums(sums: DataFrame) -> DataFrame:
+def merge_hourly_sums(sums: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Combine rows of :func:`hourly_sums` that cover different readings of the same hours."""
-    return sums.groupBy("site", "hour_start").agg(
+    return sums.groupBy(*keys, "site", "hour_start").agg(
         F.sum("readings").alias("readings"),
-        *_ranges(of_readings=False),
+        *_ranges(),
         *[merge_exact_sums(name).alias(name) for name in TEMPERATURES],
     )
 
@@ -99,10 +110,10 @@ def with_hourly_means(sums: DataFrame) -> DataFrame:
     return sums.withColumns({f"mean{channel}": rounded_mean(name) for channel, name in CHANNELS.items()})
 
 
-def _ranges(of_readings: bool) -> list[Column]:
+def _ranges() -> list[Column]:
     return [
-        bound(name if of_readings else f"{label}{channel}").alias(f"{label}{channel}")
-        for channel, name in CHANNELS.items()
+        bound(f"{label}{channel}").alias(f"{label}{channel}")
+        for channel in CHANNELS
         for label, bound in (("min", F.min), ("max", F.max))
     ]
 

@@ -1,23 +1,25 @@
 """Feeds on logger uploads and on live readings."""
 
 import datetime as dt
+import math
+from collections import Counter
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmetrics import storage
 from fieldmetrics.functions.aggregates import EXACT_SUM_TYPE
-from fieldmetrics.functions.dates import time_slot
-from fieldmetrics.operators.joins import align_by_key
+from fieldmetrics.functions.dates import slot_start, time_slot
 from fieldmetrics.plans.sensors import means, statistics
 from fieldmetrics.plans.sensors.logger_files import merge_logger_files, uploaded_files
 from fieldmetrics.plans.sensors.readings import TEMPERATURES, timed
+from fieldmetrics.session import tasks_for
 from fieldmetrics.sources.csv_folders import CsvFiles
 from fieldmetrics.sources.datasets import run_together
 from fieldmetrics.sources.schemas import SCHEMAS
-from fieldmetrics.sources.stored_tables import BatchLog, DatedTable, SummaryTable, distinct_dates
+from fieldmetrics.sources.stored_tables import BatchLog, DatedTable, SummaryTable
 from fieldmetrics.streaming.feed import Feed
 
 _SITE_SUMMARY = """
@@ -37,6 +39,7 @@ _HOURLY = f"""
     min1 double, max1 double, mean1 double, min2 double, max2 double, mean2 double,
     temperature1 {EXACT_SUM_TYPE}, temperature2 {EXACT_SUM_TYPE}, through_batch bigint, reading_date date
 """
+_ROWS_PER_TASK = 250_000
 
 
 class LoggerFileFeed(Feed):
@@ -82,6 +85,8 @@ class SensorHourlyFeed(Feed):
     hours both remember their batch, so they are written side by side, and whichever a stop cuts short,
     a replay finds the same news and merges it just once. A date's readings are compacted once they lie
     in the files of more than ``max_writes`` batches.
+
+    Finding the news and merging them take one shuffle each. Both go by date, so the writes need none.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_writes: int = 32):
@@ -94,10 +99,10 @@ class SensorHourlyFeed(Feed):
         self._readings.recover()
         self._hourly.recover()
         with storage.staged(self._first_seen_in(rows, batch_id)) as news:
-            if dates := distinct_dates(news, "reading_date"):
+            if dates := _date_sizes(news):
                 steps = {
                     "readings": partial(self._add_to_readings, news, batch_id),
-                    "hours": partial(self._add_to_hours, means.hourly_sums(news), dates, batch_id),
+                    "hours": partial(self._add_to_hours, news, dates, batch_id),
                 }
                 run_together(rows.sparkSession, steps)
                 self._readings.compact(dates, self._max_writes)
@@ -110,29 +115,55 @@ class SensorHourlyFeed(Feed):
         time = F.col("reading_time")
         received = (
             timed(rows)
-            .select("site", time, *TEMPERATURES)
             .withColumns({"second": time_slot(time, 1), "reading_date": time.cast("date")})
+            .select(*_READING_KEY, "reading_date")
+        )
+        days = received.groupBy("reading_date").agg(F.count("*"), F.min("second"), F.max("second")).collect()
+        sizes = Counter({date: size for date, size, *_ in days})
+        ends = [second for _, _, *span in days for second in span]
+        in_span = F.col("second").between(min(ends, default=0), max(ends, default=0))
+        logged = self._readings.read_dates(sizes).where(in_span)
+
+        both = received.unionByName(logged, allowMissingColumns=True)
+        is_unlogged = F.isnull("first_batch")
+        return (
+            _dealt_by_date(both, sizes + _date_sizes(logged), F.xxhash64("site", "second"))
+            .groupBy("reading_date", "share", *_READING_KEY)
+            .agg(F.bool_or(is_unlogged).alias("is_received"), F.min("first_batch").alias("first_batch"))
+            .where(F.col("is_received") & (is_unlogged | (F.col("first_batch") == batch_id)))
+            .select(*logged.columns)
+            .sortWithinPartitions("reading_date", "site", "second")
         )
-        first, last, dates = received.agg(
-            F.min("second"), F.max("second"), F.collect_set("reading_date")
-        ).first()
-        logged = self._readings.read_dates(dates).where(F.col("second").between(first, last))
-        known = align_by_key(received.distinct(), [logged.drop("reading_date")], _READING_KEY)
-        return known.where(F.isnull("first_batch") | (F.col("first_batch") == batch_id))
 
     def _add_to_readings(self, news: DataFrame, batch_id: int) -> None:
         unlogged = news.where(F.isnull("first_batch"))
-        self._readings.append(unlogged.withColumn("first_batch", F.lit(batch_id).cast("bigint")))
+        stamped = unlogged.withColumn("first_batch", F.lit(batch_id).cast("bigint"))
+        self._readings.append(stamped, regroup=False)
 
-    def _add_to_hours(self, sums: DataFrame, dates: set[dt.date], batch_id: int) -> None:
+    def _add_to_hours(self, news: DataFrame, dates: Counter[dt.date], batch_id: int) -> None:
         # Once recovered, a rewrite has reached all its dates or none, so one of them tells.
         if not self._hourly.read_dates([min(dates)]).where(F.col("through_batch") >= batch_id).isEmpty():
             return
-        merged = means.merge_hourly_sums(self._hourly.read_dates(dates).select(sums.columns).union(sums))
-        updated = means.with_hourly_means(merged).withColumns(
-            {
-                "through_batch": F.lit(batch_id).cast("bigint"),
-                "reading_date": F.col("hour_start").cast("date"),
-            }
+        stored = self._hourly.read_dates(dates).withColumnRenamed("hour_start", "reading_time")
+        place = ["reading_date", "site", "reading_time"]
+        added = news.withColumn("reading_time", slot_start("second", 1)).select(*place, *TEMPERATURES)
+        earlier = stored.select(*place, F.struct(*means.HOURLY_SUMS).alias("earlier"))
+        both = added.unionByName(earlier, allowMissingColumns=True)
+        dealt = _dealt_by_date(both, dates + _date_sizes(stored), F.xxhash64("site", F.hour("reading_time")))
+        updated = (
+            means.with_hourly_means(means.hourly_sums(dealt, ["reading_date", "share"]).drop("share"))
+            .withColumn("through_batch", F.lit(batch_id).cast("bigint"))
+            .sortWithinPartitions("reading_date", "site", "hour_start")
         )
-        self._hourly.rewrite_dates(dates, updated)
+        self._hourly.rewrite_dates(set(dates), updated, regroup=False)
+
+
+def _date_sizes(rows: DataFrame) -> Counter[dt.date]:
+    return Counter(dict(rows.groupBy("reading_date").count().collect()))
+
+
+def _dealt_by_date(rows: DataFrame, sizes: Counter[dt.date], spread: Column) -> DataFrame:
+    """Bring each date's rows together. If one is too large for a task, ``spread`` picks a row's ``share``."""
+    shares = math.ceil(max(sizes.values(), default=1) / _ROWS_PER_TASK)
+    tasks = tasks_for(rows.sparkSession, sizes.total(), _ROWS_PER_TASK)
+    return rows.withColumn("share", F.pmod(spread, F.lit(shares))).repartition(tasks, "reading_date", "share")

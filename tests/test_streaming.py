@@ -18,7 +18,7 @@ from fieldmetrics.sources.tables import SalesTables, read_table, stream_table
 from fieldmetrics.streaming.sales import LongDayAlertFeed, ScorecardFeed
 from fieldmetrics.streaming.sensors import LoggerFileFeed, SensorHourlyFeed
 from tests.building import at, frame, reading
-from tests.comparing import assert_matches_sql, assert_rows
+from tests.comparing import assert_matches_sql, assert_rows, planned_shuffles
 from tests.sessions import settings
 
 
@@ -146,6 +146,16 @@ def test_hourly_figures_do_not_depend_on_the_batches(spark, awkward_dir, replay)
     assert_matches_sql(feed.read(), awkward_dir, sensors_sql.HOURLY_FIGURES_SQL)
 
 
+def test_a_batch_is_stored_with_two_shuffles_and_a_crowded_date_is_split(spark, awkward_dir, tmp_path):
+    readings = read_table(spark, awkward_dir, "sensor_readings")
+    feed = SensorHourlyFeed(spark, str(tmp_path))
+    feed.apply_batch(readings.where("source_file = 'a.csv'"), 0)
+    with patch("fieldmetrics.streaming.sensors._ROWS_PER_TASK", 25), planned_shuffles() as shuffles:
+        feed.apply_batch(readings, 1)
+    assert_matches_sql(feed.read(), awkward_dir, sensors_sql.HOURLY_FIGURES_SQL)
+    assert len(shuffles) == 2 and all("share" in columns for columns in shuffles)
+
+
 def test_many_small_batches_keep_few_files_and_leave_other_days_alone(spark, tmp_path):
     def files(table: str, date: str) -> set:
         return set(tmp_path.glob(f"{table}/reading_date={date}/part-*"))
