@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from fieldmetrics import storage
 from fieldmetrics.functions.columns import constant, row_sum
 from fieldmetrics.functions.dates import Period
-from fieldmetrics.jobs.incremental_load import dated_extract, stored_extract
+from fieldmetrics.jobs.incremental_load import dated_extract, is_worth_regrouping, stored_extract
+from fieldmetrics.operators.joins import sift
 from fieldmetrics.plans.sales import assets, daily
 from fieldmetrics.plans.sales.extract import FLAT_COLUMNS, OUTRIGHTS, REFILLS, unflatten
 from fieldmetrics.sources.datasets import Bundle, run_together, write_dataset
@@ -51,7 +52,8 @@ def run_sales_corrections(
 
     if stored.is_new():
         # There is nothing to compare with, and the revision is all that the table will hold.
-        with stored.revision(dated_extract(snapshot, period)) as loaded:
+        regroup = is_worth_regrouping(snapshot.sale_orders, period)
+        with stored.revision(dated_extract(snapshot, period), regroup=regroup) as loaded:
             inserted = partial(write_log, _changes(stored.read(), loaded.read()))
             return run_together(spark, {"log": inserted, "reports": partial(publish, loaded)})["log"]
     with storage.scratch(spark):
@@ -85,11 +87,17 @@ def _mend(
     def on_dates(dates: set[dt.date]) -> DataFrame:
         return rows.where(F.array_contains(constant([*map(str, dates)], "array<date>"), F.col("sale_date")))
 
-    stale = on_dates(_dates(suspects, "earlier.trans_time")).join(suspects, "sale_id", "left_semi")
+    stored_suspects = suspects.dropna(subset="earlier").select("sale_id")
+    stale = sift(on_dates(_dates(suspects, "earlier.trans_time")), stored_suspects, "semi")
     log = write_log(_changes(stale, fresh))
     if dates := _dates(log, "old_time", "new_time"):
-        untouched, changed = on_dates(dates).join(log, "sale_id", "anti"), fresh.join(log, "sale_id", "semi")
-        stored.revise(untouched.unionByName(changed), dates)
+        untouched = sift(on_dates(dates), log.where("outcome != 'inserted'").select("sale_id"), "anti")
+        changed = sift(fresh, log.select("sale_id"), "semi")
+        if is_worth_regrouping(orders, period):
+            stored.revise(untouched.unionByName(changed), dates)
+        else:
+            # The untouched rows come out of their dates' files, so only the others need bringing together.
+            stored.revise(untouched.unionByName(changed.hint("rebalance", "sale_date")), dates, regroup=False)
     return log
 
 

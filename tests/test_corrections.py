@@ -1,11 +1,13 @@
 """The stored extract follows each snapshot of the orders, and the reports follow the extract."""
 
 from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from fieldmetrics.functions.dates import midnight
+from fieldmetrics.jobs import incremental_load
 from fieldmetrics.jobs.incremental_load import stored_extract
 from fieldmetrics.jobs.sales_corrections import reports_from, run_sales_corrections
 from fieldmetrics.plans.sales import sql
@@ -13,7 +15,8 @@ from fieldmetrics.plans.sales.queries import HALF_YEAR, RUN_DATE
 from fieldmetrics.sources.datasets import Bundle
 from fieldmetrics.sources.tables import SalesTables
 from tests.building import at, on
-from tests.comparing import assert_matches_sql, assert_rows, run_sql
+from tests.comparing import assert_matches_sql, assert_rows, planned_shuffles, run_sql
+from tests.sessions import settings
 
 
 @pytest.fixture(scope="module")
@@ -77,3 +80,16 @@ def test_a_repeated_snapshot_changes_nothing(tables, corrected):
     files = set(folder.glob("sales_fact/*/part-*"))
     assert run_sales_corrections(tables, HALF_YEAR, RUN_DATE, str(folder), recheck_all=True).isEmpty()
     assert set(folder.glob("sales_fact/*/part-*")) == files
+
+
+def test_a_large_extract_is_mended_without_shuffling_its_stored_rows(spark, tables, awkward_dir, tmp_path):
+    misdated = F.when(F.col("sale_id") % 5 == 0, midnight(on("2021-02-02"))).otherwise(F.col("trans_time"))
+    earlier = tables.sale_orders.where("sale_id % 7 != 0").withColumn("trans_time", misdated)
+    with patch.object(incremental_load, "_REGROUPED_ORDERS", 0):
+        run_sales_corrections(replace(tables, sale_orders=earlier), HALF_YEAR, RUN_DATE, str(tmp_path))
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), planned_shuffles() as shuffles:
+            run_sales_corrections(tables, HALF_YEAR, RUN_DATE, str(tmp_path))
+    stored = stored_extract(tables, HALF_YEAR, str(tmp_path))
+    assert_matches_sql(stored.read().drop("sale_date"), awkward_dir, sql.SALES_FACT_SQL)
+    # The one shuffle of whole rows takes the changed sales to their dates.
+    assert sum({"customer_name", "driver_name"} <= columns for columns in shuffles) == 1
