@@ -22,9 +22,12 @@ from fieldmetrics.functions.dates import hour_start, month_start
 from fieldmetrics.operators.joins import lookup
 from fieldmetrics.operators.ordering import sum_to_date
 from fieldmetrics.operators.reshape import union_by_name
-from fieldmetrics.plans.sensors.readings import ERROR_CODES, by_probe, timed
+from fieldmetrics.plans.sensors.readings import ERROR_CODES, TEMPERATURES, by_probe, timed
+from fieldmetrics.session import tasks_for
 
 _PROBE = ("site", "channel")
+# A task sorts its hours several times over, and a row of readings makes at most two of them.
+_READINGS_PER_TASK = 100_000
 # The hours on either side of an hour that its level is the median of.
 _LEVEL_REACH = 4
 # It takes this many probes for the healthy ones to outvote one that drifts.
@@ -63,11 +66,11 @@ def fault_spells(
 
 
 def _faults(readings: DataFrame, limits: FaultLimits, witnesses: DataFrame | None) -> DataFrame:
-    values = _probe_values(readings)
-    hours = storage.materialize(_probe_hours(values, limits))
+    values = _probe_values(_with_hour(readings))
+    hours = storage.materialize(_probe_hours(readings, limits))
     days = _daily_levels(hours).withColumn("is_witness", F.lit(False))
     if witnesses is not None:
-        others = _daily_levels(_probe_hours(_probe_values(witnesses), limits))
+        others = _daily_levels(_probe_hours(witnesses, limits))
         days = days.unionByName(
             others.join(
                 hours.select("site").distinct(), "site", "left_anti"
@@ -93,13 +96,21 @@ def _faults(readings: DataFrame, limits: FaultLimits, witnesses: DataFrame | Non
     )
 
 
-def _probe_values(readings: DataFrame) -> DataFrame:
-    values = by_probe(timed(readings), "reading_time").dropna(subset="temperature")
-    return values.withColumn("hour", hour_start("reading_time"))
+def _with_hour(readings: DataFrame) -> DataFrame:
+    hour = hour_start("reading_time").alias("hour")
+    return timed(readings).select("site", "reading_time", hour, *TEMPERATURES)
 
 
-def _probe_hours(values: DataFrame, limits: FaultLimits) -> DataFrame:
-    return _with_expectation(_with_stuck_spells(_hourly(values), limits))
+def _probe_values(rows: DataFrame) -> DataFrame:
+    return by_probe(rows, "reading_time", "hour").dropna(subset="temperature")
+
+
+def _probe_hours(readings: DataFrame, limits: FaultLimits) -> DataFrame:
+    """One row per probe and hour. More readings make more tasks, for adding up and for learning alike."""
+    tasks = tasks_for(readings.sparkSession, readings.count(), _READINGS_PER_TASK)
+    values = _probe_values(_with_hour(readings).repartition(tasks, "site", "hour"))
+    hours = _hourly(values).repartition(tasks, *_PROBE)
+    return _with_expectation(_with_stuck_spells(hours, limits))
 
 
 def _hourly(values: DataFrame) -> DataFrame:

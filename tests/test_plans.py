@@ -8,12 +8,15 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from fieldmetrics import storage
 from fieldmetrics.operators import ordering
 from fieldmetrics.plans.dashboard import queries as dashboard
 from fieldmetrics.plans.sales import daily, extract, regions
 from fieldmetrics.plans.sales import queries as sales
+from fieldmetrics.plans.sensors import faults
 from fieldmetrics.plans.sensors import queries as sensors
 from fieldmetrics.sources.tables import SalesTables
+from tests.building import frame, reading
 from tests.comparing import assert_rows, executed_plan
 from tests.sessions import settings
 
@@ -105,3 +108,19 @@ def test_a_hot_customer_and_a_hot_trip_are_split_over_tasks(spark, sample_dir, r
 def test_sales_are_added_up_before_distinct_counts_multiply_them(spark, sample_dir, report):
     plan = executed_plan(report(spark, sample_dir))
     assert "Aggregate" in plan[plan.rindex("Expand") : plan.index("Join")]
+
+
+def test_more_probes_mean_more_tasks_for_their_hours_and_not_larger_ones(spark):
+    sites = 8 * spark.sparkContext.defaultParallelism
+    rows = [
+        reading(f"site_{site}", f"2021-01-01 {hour:02d}:00:00", hour / 10, hour / 20)
+        for site in range(sites)
+        for hour in range(10)
+    ]
+    with (
+        patch.object(faults, "_READINGS_PER_TASK", 20),
+        patch.object(storage, "materialize", wraps=storage.materialize) as materialize,
+    ):
+        assert faults.fault_spells(frame(spark, "sensor_readings", rows)).isEmpty()
+    hours = materialize.call_args_list[0].args[0]
+    assert hours.count() == 2 * len(rows) and hours.rdd.getNumPartitions() == len(rows) // 20
